@@ -3,15 +3,20 @@
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField
 
 from reelhouse.jobs.lake import Lake
 from reelhouse.operators.columns import conform
 from reelhouse.operators.materialize import materialize, materialized
-from reelhouse.schema import TITLE_COLUMNS
+from reelhouse.schema import RECORD_KEY, TITLE_COLUMNS
 from reelhouse.sources.catalog import registered_schema
 from reelhouse.sources.discovery import evolve_schema, found_types, profile_columns
-from reelhouse.sources.records import malformed_records, read_records, records_as_table
+from reelhouse.sources.records import (
+    malformed_records,
+    read_records,
+    records_as_table,
+    with_record_key,
+)
 
 RAW_TABLE = "raw_titles"
 MALFORMED_TABLE = "malformed_records"
@@ -42,7 +47,8 @@ def discover_raw_table(
 
     Columns that an earlier run registered stay, as nulls, and so do the `required` ones. Types
     are inferred, except for the columns kept `as_text`; None keeps them all as text. Each row
-    carries its file's `file_key`, and malformed records go to a table of their own.
+    also gets its file's `file_key`, and a `drop_id` and a `line_no` unless the files have such
+    columns themselves. Malformed records go to a table of their own.
 
     Returns the profile of the columns found.
     """
@@ -52,12 +58,14 @@ def discover_raw_table(
     with materialized(read_records(files, [file_key])) as records:
         profile = materialize(profile_columns(files, records, file_key))
         found = found_types(profile)
-        evolved = evolve_schema(
-            StructType(list(known.values())), found, found if as_text is None else as_text
-        )
-        fields = [field for field in evolved if field.name != file_key]
-        texts = records_as_table(records, [file_key], [field.name for field in fields])
+        schema = evolve_schema(known.values(), found, found if as_text is None else as_text)
+
+        keyed = with_record_key(records, file_key)
+        origin = [file_key, *(column for column in RECORD_KEY if column not in found)]
+        fields = [field for field in schema if field.name not in origin]
+        texts = records_as_table(keyed, origin, [field.name for field in fields])
+        typed = conform(texts, [*fields, *(keyed.schema[column] for column in origin)])
         lake.publish(MALFORMED_TABLE, malformed_records(records))
-        stored = lake.publish(RAW_TABLE, conform(texts, [files.schema[file_key], *fields]))
+        stored = lake.publish(RAW_TABLE, typed)
     lake.register(RAW_TABLE, lake.table(RAW_TABLE, stored.schema))
     return profile

@@ -17,7 +17,7 @@ from reelhouse.schema import DEFAULTED_COLUMNS, RECORD_KEY
 
 @dataclass(frozen=True)
 class Merge:
-    """What a merge did: the id and Gold dimensions of the rows it removed, and the rows it added."""
+    """The id and Gold dimensions of the rows that a merge removed, and the rows it added."""
 
     removed: DataFrame
     added: DataFrame

@@ -40,7 +40,9 @@ def publish_accepted_drops(
         publish_with_markers(
             lake,
             as_silver(gated.where(is_published).drop("accepted", "is_valid", "validation_error")),
-            gated.where(~is_published).withColumn("validation_error", reasons).drop("accepted", "is_valid"),
+            gated.where(~is_published)
+            .withColumn("validation_error", reasons)
+            .drop("accepted", "is_valid"),
         )
 
 

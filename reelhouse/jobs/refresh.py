@@ -7,10 +7,10 @@ from reelhouse.functions.times import as_of_year
 from reelhouse.jobs.ingest import RAW_TABLE, discover_raw_table
 from reelhouse.jobs.lake import Lake
 from reelhouse.operators.materialize import materialized
+from reelhouse.operators.parallelism import use_all_cores
 from reelhouse.plans.gold import gold_totals
-from reelhouse.plans.silver import build_silver
+from reelhouse.plans.silver import rejected_titles, silver_rows
 from reelhouse.schema import TITLE_COLUMNS
-from reelhouse.sources.datasets import use_all_cores
 from reelhouse.sources.landing import read_folder
 
 # Holds the version of Silver that the stored Gold was counted from.
@@ -64,9 +64,9 @@ def refresh_silver(
     The raw table is scanned once for each, which costs less than caching it. `run_year` is by
     default the current year.
     """
-    raw = use_all_cores(lake.spark.table(raw_table))
-    silver, quarantine = build_silver(raw, run_year or as_of_year(), lossless)
-    publish_with_markers(lake, silver, quarantine, quarantine_files)
+    raw, run_year = lake.spark.table(raw_table), run_year or as_of_year()
+    silver = silver_rows(use_all_cores(raw), run_year)
+    publish_with_markers(lake, silver, rejected_titles(raw, run_year, lossless), quarantine_files)
 
 
 def publish_with_markers(

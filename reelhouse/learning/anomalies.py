@@ -62,7 +62,7 @@ def score_drops(raw: DataFrame, run_year: int) -> DataFrame:
 
 
 def _drop_signals(raw: DataFrame, run_year: int) -> DataFrame:
-    """Per delivery and `signal`: its `records`, each counted once, and the `hits` with the trait."""
+    """Per delivery and `signal`: its different `records`, and the `hits` with the trait."""
     traits = _traits(run_year)
     identity = ("drop_id", "provider", "arrived_at", "records")
     drops = (
@@ -77,14 +77,18 @@ def _drop_signals(raw: DataFrame, run_year: int) -> DataFrame:
             *(F.count_if(name).alias(name) for name in traits),
         )
     )
-    return drops.unpivot(identity, list(traits), "signal", "hits").withColumn("day", utc_day("arrived_at"))
+    return drops.unpivot(identity, list(traits), "signal", "hits").withColumn(
+        "day", utc_day("arrived_at")
+    )
 
 
 def _history(signals: DataFrame) -> DataFrame:
     """Per provider, day and signal: the `past_hits` among the `past_records` of earlier days."""
 
     def before_each_day(prefix: str, *keys: str) -> DataFrame:
-        earlier = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = (
+            Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        )
         return signals.groupBy(*keys, "day").agg(
             *(
                 F.coalesce(F.sum(F.sum(name)).over(earlier), F.lit(0)).alias(f"{prefix}_{name}")
@@ -98,7 +102,10 @@ def _history(signals: DataFrame) -> DataFrame:
         "provider",
         "day",
         "signal",
-        *((F.col(f"own_{name}") + scale * F.col(f"all_{name}")).alias(f"past_{name}") for name in ("hits", "records")),
+        *(
+            (F.col(f"own_{name}") + scale * F.col(f"all_{name}")).alias(f"past_{name}")
+            for name in ("hits", "records")
+        ),
     )
 
 

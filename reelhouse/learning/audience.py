@@ -7,36 +7,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import distinct_entries
-from reelhouse.learning.features import hashed_tokens, is_held_out, one_row_per_title, saved, tagged, words
+from reelhouse.learning.features import (
+    hashed_tokens,
+    is_held_out,
+    one_row_per_title,
+    saved,
+    tagged,
+    words,
+)
 from reelhouse.plans.audience import KNOWN_AUDIENCES
 
+# The L2 penalty in all. It is spread over the examples, so that more data may outweigh it.
+PENALTY = 7.0
+
 
 def audience_examples(silver: DataFrame) -> DataFrame:
-    """Per title: its `tokens`, `held_out`, and as `label` the known group that all its rows have."""
+    """Per title: its `tokens`, `held_out`, and as `label` the known group its rows agree on."""
     group = F.coalesce(F.trim("audience_group"), F.lit(""))
-    agreed = F.when((F.min(group) == F.max(group)) & F.min(group).isin(*KNOWN_AUDIENCES), F.min(group))
-    titles = one_row_per_title(silver, ("type", "title", "listed_in", "description"), agreed.alias("label"))
+    agreed = F.when(
+        (F.min(group) == F.max(group)) & F.min(group).isin(*KNOWN_AUDIENCES), F.min(group)
+    )
+    titles = one_row_per_title(
+        silver, ("type", "title", "listed_in", "description"), agreed.alias("label")
+    )
     tokens = F.concat(
         words("title", "description"),
         tagged("genre", distinct_entries("listed_in")),
         tagged("type", F.array("type")),
     )
-    return titles.select("show_id", "label", is_held_out().alias("held_out"), tokens.alias("tokens"))
+    return titles.select(
+        "show_id", "label", is_held_out().alias("held_out"), tokens.alias("tokens")
+    )
 
 
 def train_audience_model(examples: DataFrame, folder: str) -> PipelineModel:
     """Learn from the labelled titles that are not held out, and save the model."""
     target = F.array_position(F.lit(list(KNOWN_AUDIENCES)), F.col("label")) - 1
-    training = examples.where(F.isnotnull("label") & ~F.col("held_out")).select("tokens", target.alias("target"))
+    training = examples.where(F.isnotnull("label") & ~F.col("held_out")).select(
+        "tokens", target.alias("target")
+    )
     # One example without tokens per group is a weak prior that keeps every group possible.
     prior = examples.sparkSession.range(len(KNOWN_AUDIENCES), numPartitions=1).select(
         F.array().cast("array<string>").alias("tokens"), F.col("id").alias("target")
     )
+    training = training.unionByName(prior)
     # Without standardization the penalty falls hardest on rare words, which are mostly names.
     classifier = LogisticRegression(
-        labelCol="target", family="multinomial", regParam=0.005, standardization=False, maxIter=30, tol=1e-4
+        labelCol="target",
+        family="multinomial",
+        regParam=PENALTY / training.count(),
+        standardization=False,
+        maxIter=30,
+        tol=1e-4,
     )
-    model = Pipeline(stages=[hashed_tokens(2**14), classifier]).fit(training.unionByName(prior))
+    model = Pipeline(stages=[hashed_tokens(2**14), classifier]).fit(training)
     return saved(model, folder)
 
 

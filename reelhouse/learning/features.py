@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.schema import UNKNOWN
 
+# Rarer words are mostly names, and commoner ones are filler that says nothing about the subject.
+RAREST_SHARE, COMMONEST_SHARE = 0.002, 0.05
+VOCABULARY_SIZE = 20_000
+
 
 def is_held_out() -> Column:
     """True for the fifth of the titles that is kept out of training, to measure models on."""
@@ -18,7 +22,9 @@ def is_held_out() -> Column:
 def words(*texts: str) -> Column:
     """The different lower-cased words of the whole texts; UNKNOWN is no text."""
     known = (F.nullif(text, F.lit(UNKNOWN)) for text in texts)
-    return F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" ", *known)), F.lit(r"\p{L}+"), 0))
+    return F.array_distinct(
+        F.regexp_extract_all(F.lower(F.concat_ws(" ", *known)), F.lit(r"\p{L}+"), 0)
+    )
 
 
 def tagged(tag: Column | str, values: Column) -> Column:
@@ -32,6 +38,20 @@ def hashed_tokens(features: int) -> HashingTF:
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)
 
 
+def telling_words(examples: DataFrame) -> CountVectorizerModel:
+    """Tokens to vectors of `counts`, over the words that are neither rare nor everywhere."""
+    titles = examples.count()
+    columns = {"inputCol": "tokens", "outputCol": "counts"}
+    counter = CountVectorizer(
+        minDF=max(2, RAREST_SHARE * titles),
+        maxDF=max(10, COMMONEST_SHARE * titles),
+        vocabSize=VOCABULARY_SIZE,
+        **columns,
+    ).fit(examples)
+    # Models need at least one feature, if only a word that never occurs.
+    return counter if counter.vocabulary else CountVectorizerModel.from_vocabulary([""], **columns)
+
+
 def one_row_per_title(silver: DataFrame, inputs: Sequence[str], *labels: Column) -> DataFrame:
     """Per id: the `inputs` of its row with the most text in them, and the aggregates `labels`.
 

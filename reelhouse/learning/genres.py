@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import list_entries
-from reelhouse.learning.features import hashed_tokens, is_held_out, one_row_per_title, saved, words
+from reelhouse.learning.features import is_held_out, one_row_per_title, saved, telling_words, words
 
 # The model holds one weight per genre and feature. More genres than this mean a broken column.
 MAX_GENRES = 1_000
@@ -22,13 +22,20 @@ def genre_examples(silver: DataFrame) -> DataFrame:
     )
     titles = one_row_per_title(silver, ("title", "description")).join(genres, "show_id")
     return titles.select(
-        "show_id", "genres", is_held_out().alias("held_out"), words("title", "description").alias("tokens")
+        "show_id",
+        "genres",
+        is_held_out().alias("held_out"),
+        words("title", "description").alias("tokens"),
     )
 
 
 def train_genre_model(examples: DataFrame, folder: str) -> PipelineModel | None:
     """Learn from the titles that are not held out, and save the model; None if none has a genre."""
-    training = examples.where(~F.col("held_out")).select("tokens", F.explode("genres").alias("genre"))
+    titles = examples.where(~F.col("held_out") & (F.size("genres") > 0))
+    # A title with several genres is an example of each, with a part of its weight.
+    training = titles.select(
+        "tokens", (1 / F.size("genres")).alias("weight"), F.explode("genres").alias("genre")
+    )
     genres = sorted(row.genre for row in training.select("genre").distinct().take(MAX_GENRES + 1))
     if len(genres) > MAX_GENRES:
         raise ValueError(f"The titles are listed in more than {MAX_GENRES} different genres.")
@@ -36,8 +43,8 @@ def train_genre_model(examples: DataFrame, folder: str) -> PipelineModel | None:
         return None
     target = F.array_position(F.lit(genres), F.col("genre")) - 1
     stages = [
-        hashed_tokens(2**14),
-        NaiveBayes(labelCol="target", smoothing=0.3),
+        telling_words(titles),
+        NaiveBayes(featuresCol="counts", labelCol="target", weightCol="weight"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=genres),
     ]
     return saved(Pipeline(stages=stages).fit(training.withColumn("target", target)), folder)
@@ -45,6 +52,8 @@ def train_genre_model(examples: DataFrame, folder: str) -> PipelineModel | None:
 
 def suggest_genre(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Per title: its listed `genres` as text, and the one `predicted`."""
-    scored = model.transform(examples) if model else examples.withColumn("predicted", F.lit(None).cast("string"))
+    scored = model.transform(examples) if model else examples.withColumn(
+        "predicted", F.lit(None).cast("string")
+    )
     listed = F.when(F.size("genres") > 0, F.array_join("genres", ", "))
     return scored.select("show_id", listed.alias("genres"), "held_out", "predicted")

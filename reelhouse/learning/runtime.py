@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import distinct_entries
-from reelhouse.learning.features import hashed_tokens, is_held_out, one_row_per_title, saved, tagged, words
+from reelhouse.learning.features import (
+    hashed_tokens,
+    is_held_out,
+    one_row_per_title,
+    saved,
+    tagged,
+    words,
+)
 from reelhouse.schema import MOVIE
 
 # Stored times outside these bounds are mostly typing errors, and would pull the fit their way.
@@ -17,7 +24,7 @@ TYPICAL_MINUTES = 100
 
 
 def runtime_examples(silver: DataFrame) -> DataFrame:
-    """Per movie: its `tokens`, `held_out`, and the smallest of its stored times in `known_minutes`."""
+    """Per movie: its `tokens`, `held_out`, and its smallest stored time as `known_minutes`."""
     movies = one_row_per_title(
         silver.where(F.col("type") == MOVIE),
         ("listed_in", "description", "country", "rating", "release_year"),
@@ -33,7 +40,9 @@ def runtime_examples(silver: DataFrame) -> DataFrame:
         tagged("rating", F.array(F.trim("rating"))),
         tagged("decade", F.array(F.floor(F.col("release_year") / 10))),
     )
-    return movies.select("show_id", "known_minutes", is_held_out().alias("held_out"), tokens.alias("tokens"))
+    return movies.select(
+        "show_id", "known_minutes", is_held_out().alias("held_out"), tokens.alias("tokens")
+    )
 
 
 def train_runtime_model(examples: DataFrame, folder: str) -> PipelineModel:
@@ -43,9 +52,12 @@ def train_runtime_model(examples: DataFrame, folder: str) -> PipelineModel:
     )
     # One typical movie without tokens gives an answer even where no time is known.
     prior = examples.sparkSession.range(1, numPartitions=1).select(
-        F.array().cast("array<string>").alias("tokens"), F.lit(math.log(TYPICAL_MINUTES)).alias("target")
+        F.array().cast("array<string>").alias("tokens"),
+        F.lit(math.log(TYPICAL_MINUTES)).alias("target"),
+    )
+    regression = LinearRegression(
+        labelCol="target", regParam=0.0002, standardization=False, maxIter=30, tol=1e-4
     )
-    regression = LinearRegression(labelCol="target", regParam=0.0002, standardization=False, maxIter=30, tol=1e-4)
     model = Pipeline(stages=[hashed_tokens(2**14), regression]).fit(training.unionByName(prior))
     return saved(model, folder)
 
@@ -53,7 +65,9 @@ def train_runtime_model(examples: DataFrame, folder: str) -> PipelineModel:
 def suggest_runtime(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Per movie: its `predicted_minutes`, always within the plausible range."""
     minutes = _plausible(F.exp("prediction"))
-    return model.transform(examples).select("show_id", "known_minutes", "held_out", minutes.alias("predicted_minutes"))
+    return model.transform(examples).select(
+        "show_id", "known_minutes", "held_out", minutes.alias("predicted_minutes")
+    )
 
 
 def _plausible(minutes: Column) -> Column:

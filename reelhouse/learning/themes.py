@@ -3,16 +3,12 @@
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IDF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.learning.features import one_row_per_title, saved, words
+from reelhouse.learning.features import one_row_per_title, saved, telling_words, words
 
-# Rarer words are mostly names, and commoner ones are filler that says nothing about a theme.
-RAREST_SHARE, COMMONEST_SHARE = 0.002, 0.05
-VOCABULARY_SIZE = 20_000
 WORDS_PER_THEME = 6
 
 
@@ -22,20 +18,19 @@ def theme_examples(silver: DataFrame) -> DataFrame:
     return titles.select("show_id", words("description").alias("tokens"))
 
 
-def train_theme_model(examples: DataFrame, folder: str, themes: int = 40, seed: int = 1) -> PipelineModel | None:
+def train_theme_model(
+    examples: DataFrame, folder: str, themes: int = 40, seed: int = 1
+) -> PipelineModel | None:
     """Find up to `themes` themes and save the model; None if no word is shared by a few titles."""
-    titles = examples.count()
-    counter = CountVectorizer(
-        inputCol="tokens",
-        outputCol="counts",
-        minDF=max(2, RAREST_SHARE * titles),
-        maxDF=max(10, COMMONEST_SHARE * titles),
-        vocabSize=VOCABULARY_SIZE,
-    ).fit(examples)
-    if not counter.vocabulary:
+    counter = telling_words(examples)
+    if not any(counter.vocabulary):
         return None
     weighting = Pipeline(
-        stages=[counter, IDF(inputCol="counts", outputCol="weights"), Normalizer(inputCol="weights", outputCol="features")]
+        stages=[
+            counter,
+            IDF(inputCol="counts", outputCol="weights"),
+            Normalizer(inputCol="weights", outputCol="features"),
+        ]
     ).fit(examples)
     vectors = weighting.transform(examples).where(_has_known_word())
     clusters = KMeans(k=themes, seed=seed, maxIter=15).fit(vectors.select("features"))
@@ -45,15 +40,23 @@ def train_theme_model(examples: DataFrame, folder: str, themes: int = 40, seed:
 def assign_themes(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Per title: its `theme` and the theme's leading words; null if its text has no known word."""
     if not model:
-        return examples.selectExpr("show_id", "CAST(NULL AS INT) AS theme", "CAST(NULL AS STRING) AS theme_words")
+        return examples.selectExpr(
+            "show_id", "CAST(NULL AS INT) AS theme", "CAST(NULL AS STRING) AS theme_words"
+        )
     vocabulary = model.stages[0].vocabulary
     names = [
-        ", ".join(vocabulary[word] for word in np.argsort(-centre, kind="stable")[:WORDS_PER_THEME] if centre[word] > 0)
+        ", ".join(
+            vocabulary[word]
+            for word in np.argsort(-centre, kind="stable")[:WORDS_PER_THEME]
+            if centre[word] > 0
+        )
         for centre in model.stages[-1].clusterCenters()
     ]
     theme = F.when(_has_known_word(), F.col("prediction"))
-    return model.transform(examples).select("show_id", theme.alias("theme"), F.get(F.lit(names), theme).alias("theme_words"))
+    return model.transform(examples).select(
+        "show_id", theme.alias("theme"), F.get(F.lit(names), theme).alias("theme_words")
+    )
 
 
 def _has_known_word() -> Column:
-    return F.array_max(vector_to_array(F.col("counts"), "float32")) > 0
+    return F.size(F.unwrap_udt("counts")["indices"]) > 0

@@ -9,9 +9,10 @@ members drop the shared segment and are bucketed again by what remains, until ev
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.columns import quoted
 from reelhouse.operators.materialize import materialize, materialize_measuring
 
 
@@ -32,10 +33,12 @@ def close_texts(
     surplus = F.explode(F.lit([None, *range(max_distance + 1)]))
     length = F.length(text) - F.coalesce("surplus", F.lit(0))
     entries = (
-        texts.select(*block, text, surplus.alias("surplus"))
+        texts.select(*block, text, _character_parity(text).alias("parity"))
+        .withColumn("surplus", surplus)
         .select(
             F.struct(*block).alias("block"),
             F.col(text).alias("text"),
+            "parity",
             F.col(text).alias("rest"),
             "surplus",
             length.alias("length"),
@@ -58,6 +61,12 @@ def close_texts(
     return pairs.select("block.*", "text_a", "text_b", "distance")
 
 
+def _character_parity(text: str) -> Column:
+    """64 bits, of which each character flips one. An edit therefore changes at most two."""
+    flip = "(bits, char) -> bits ^ shiftleft(1L, hash(char))"
+    return F.expr(f"aggregate(split({quoted(text)}, ''), 0L, {flip})")
+
+
 def _cut_segment(entries: DataFrame, max_distance: int) -> DataFrame:
     """Put each entry into one bucket per segment that it may share, and cut that segment out.
 
@@ -65,7 +74,9 @@ def _cut_segment(entries: DataFrame, max_distance: int) -> DataFrame:
     how far the segment can have shifted in the probe.
     """
     segments = max_distance + 1
-    moves = [[segment, shift] for segment in range(segments) for shift in range(-segment, segment + 1)]
+    moves = [
+        [segment, shift] for segment in range(segments) for shift in range(-segment, segment + 1)
+    ]
     segment, shift, length = F.col("move")[0], F.col("move")[1], F.col("length")
     begin = F.floor(length * segment / segments).cast("int")
     size = F.floor(length * (segment + 1) / segments).cast("int") - begin
@@ -79,6 +90,7 @@ def _cut_segment(entries: DataFrame, max_distance: int) -> DataFrame:
         .select(
             "block",
             "text",
+            "parity",
             F.concat(F.left("rest", start), F.substr("rest", start + size + 1)).alias("rest"),
             "surplus",
             (length - size).alias("length"),
@@ -94,17 +106,18 @@ def _crowded_buckets(entries: DataFrame, max_distance: int, limit: int) -> DataF
 
 
 def _compare(entries: DataFrame, max_distance: int) -> DataFrame:
-    listings = entries.where(F.isnull("surplus")).select(
-        "bucket", F.col("block").alias("listed_block"), F.col("text").alias("text_a")
+    listings = entries.where(F.isnull("surplus")).selectExpr(
+        "bucket", "block AS block_a", "text AS text_a", "parity AS parity_a"
     )
-    probes = entries.where(F.isnotnull("surplus")).select(
-        "bucket", "block", "surplus", F.col("text").alias("text_b")
+    probes = entries.where(F.isnotnull("surplus")).selectExpr(
+        "bucket", "block", "surplus", "text AS text_b", "parity AS parity_b"
     )
-    first_of_pair = (F.col("surplus") > 0) | (F.col("text_a") < F.col("text_b"))
     distance = F.levenshtein("text_a", "text_b", max_distance)
-    return (
-        probes.join(listings, "bucket")
-        .where(first_of_pair & (distance >= 0))
-        .where(F.when(F.col("block") == F.col("listed_block"), True))
-        .select("block", "text_a", "text_b", distance.alias("distance"))
+    # The cheap tests come first. Blocks are compared only in case two bucket hashes collide.
+    worth_measuring = F.expr(
+        f"bit_count(parity_a ^ parity_b) <= {2 * max_distance}"
+        " AND (surplus > 0 OR text_a < text_b) AND block = block_a"
+    )
+    return probes.join(listings, "bucket").where(F.when(worth_measuring, distance >= 0)).select(
+        "block", "text_a", "text_b", distance.alias("distance")
     )

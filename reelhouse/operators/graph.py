@@ -1,12 +1,13 @@
 """Connected components and PageRank as repeated joins. Each step is stored before the next."""
 
-from itertools import count
+import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize, materialize_measuring
+from reelhouse.operators.parallelism import shuffle_tasks
 
 # A long member list is paired up in slices of this many members, each in a task of its own.
 _SLICE = 32
@@ -65,10 +66,9 @@ def member_pairs(groups: DataFrame) -> DataFrame:
     For results that are defined by such pairs. Long lists are sliced and shared out first.
     """
     starts = F.sequence(F.lit(1), F.greatest(F.size("members"), F.lit(1)), F.lit(_SLICE))
-    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         groups.withColumn("_start", F.explode(starts))
-        .repartition(tasks)
+        .repartition(shuffle_tasks(groups))
         .withColumn("node", F.explode(F.slice("members", F.col("_start"), _SLICE)))
         .withColumn("partner", F.explode("members"))
         .where(F.col("node") != F.col("partner"))
@@ -81,61 +81,66 @@ def clique_pagerank(
 ) -> DataFrame:
     """The `score` of every `node` of an undirected graph that is given as weighted cliques.
 
-    A row of `cliques` adds its `weight` to the link between any two of its `members`, an array of
-    at least two different nodes. A step costs one row per member rather than one per pair: a member
-    receives what its whole clique sends, less its own part.
+    A row of `cliques`, which must come from storage, adds its `weight` to the link between any two
+    of its `members`, an array of at least two different nodes. A step costs one row per member
+    rather than one per pair: a member receives what its whole clique sends, less its own part.
 
-    Steps are Chebyshev-accelerated, which takes a third as many as plain power iteration. They end
-    when no node's residual exceeds `tolerance` times the teleport term, which proves that every
-    single score is within `tolerance` of the exact solution, relatively.
+    On an undirected graph the scores solve a symmetric system, so the steps are those of conjugate
+    gradients, in the one-pass form of Chronopoulos and Gear (1989): about a dozen, where power
+    iteration needs forty. They end when no node's residual exceeds `tolerance` times the teleport
+    term, which proves that every single score is that close to the exact one, relatively.
     """
-    memberships = materialize(
-        cliques.select(
-            F.monotonically_increasing_id().alias("clique"),
-            "weight",
-            (F.size("members") - 1).alias("others"),
-            F.explode("members").alias("node"),
-        )
+    memberships = cliques.withColumn("clique", F.monotonically_increasing_id()).select(
+        "clique",
+        "weight",
+        (F.size("members") - 1).alias("others"),
+        F.explode("members").alias("node"),
+    )
+    # The steps join and group on numbers, which is much cheaper than on names.
+    nodes, node_count = materialize_measuring(
+        memberships.groupBy("node")
+        .agg(F.sum(F.col("weight") * F.col("others")).alias("strength"))
+        .withColumn("id", F.monotonically_increasing_id()),
+        F.count("*"),
     )
+    memberships = materialize(memberships.join(nodes, "node").select("clique", "weight", "id"))
+
     # Scores are kept scaled to a mean of 1, which makes the teleport term 1 - damping.
     teleport = 1 - damping
-    strengths = memberships.groupBy("node").agg(
-        F.sum(F.col("weight") * F.col("others")).alias("strength")
+    state = nodes.selectExpr(
+        "id", "strength", "0D AS score", f"{teleport}D AS residual", "0D AS heading", "0D AS drift"
     )
-    state, nodes = materialize_measuring(
-        strengths.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)}), F.count("*")
+    sums = F.expr(
+        "struct(max(abs(residual)), sum(residual * residual / strength),"
+        " sum(residual * effect / strength))"
     )
-    score, previous, plain_step = F.col("score"), F.col("previous"), F.col("plain_step")
-    boost = 1.0
-    for step in count(1):
-        stepped = _with_inflow(state, memberships).withColumn(
-            "plain_step", teleport + damping * F.col("inflow")
+    last_norm = stride = math.inf
+    while True:
+        effects = _with_inflow(state, memberships).selectExpr(
+            "*", f"residual - {damping}D * inflow AS effect"
         )
-        state, residual = materialize_measuring(
-            stepped.select(
-                "node",
-                "strength",
-                plain_step,
-                (previous + boost * (plain_step - previous)).alias("score"),
-                score.alias("previous"),
-            ),
-            F.max(F.abs(plain_step - previous)),
+        state, (worst, norm, curvature) = materialize_measuring(effects.drop("inflow"), sums)
+        if not node_count or worst <= tolerance * teleport:
+            score = (F.col("score") + F.col("residual")) / max(node_count, 1)
+            return nodes.join(state, "id").select("node", score.alias("score"))
+        turn = norm / last_norm
+        stride, last_norm = norm / (curvature - turn * norm / stride), norm
+        heading, drift = f"(residual + {turn}D * heading)", f"(effect + {turn}D * drift)"
+        state = state.selectExpr(
+            "id",
+            "strength",
+            f"score + {stride}D * {heading} AS score",
+            f"residual - {stride}D * {drift} AS residual",
+            f"{heading} AS heading",
+            f"{drift} AS drift",
         )
-        if (residual or 0.0) <= tolerance * teleport:
-            return state.select("node", (plain_step / max(nodes, 1)).alias("score"))
-        boost = 1 / (1 - damping**2 * (0.5 if step == 1 else boost / 4))
 
 
 def _with_inflow(state: DataFrame, memberships: DataFrame) -> DataFrame:
-    """The state, with the score that flows to each node along its links."""
-    sent = state.select("node", (F.col("score") / F.col("strength")).alias("sent"))
-    from_others = F.sum("sent").over(Window.partitionBy("clique")) - F.col("sent")
-    received = memberships.join(sent, "node").select(
-        "node", (F.col("weight") * from_others).alias("inflow")
-    )
-    columns = ("strength", "score", "previous", "inflow")
-    return (
-        received.unionByName(state, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(*(F.sum(name).alias(name) for name in columns))
+    """The state, with the `inflow` to each node when all send their residual along their links."""
+    sent = state.selectExpr("id", "residual / strength AS sent")
+    received = memberships.join(sent, "id").selectExpr(
+        "id", "weight * (sum(sent) OVER (PARTITION BY clique) - sent) AS inflow"
     )
+    sums = (F.expr(f"sum({name}) AS {name}") for name in (*state.columns, "inflow") if name != "id")
+    return received.unionByName(state, allowMissingColumns=True).groupBy("id").agg(*sums)

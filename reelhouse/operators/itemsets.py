@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize, materialize_measuring
+from reelhouse.operators.parallelism import shuffle_tasks
 
 
 def frequent_itemsets(contents: DataFrame, min_share: Fraction, min_baskets: int = 2) -> DataFrame:
@@ -30,11 +31,12 @@ def frequent_itemsets(contents: DataFrame, min_share: Fraction, min_baskets: int
         F.count("*"),
     )
     if not mined:
-        return baskets.select("items", F.lit(0).cast("long").alias("baskets"), F.lit(0.0).alias("lift"))
+        return baskets.select(
+            "items", F.lit(0).cast("long").alias("baskets"), F.lit(0.0).alias("lift")
+        )
 
-    # FP-growth multiplies its share by the baskets and takes the ceiling; the half keeps that exact.
-    tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    miner = FPGrowth(minSupport=(needed - 0.5) / mined, numPartitions=tasks)
+    # FP-growth takes the ceiling of its share times the baskets; the half keeps that exact.
+    miner = FPGrowth(minSupport=(needed - 0.5) / mined, numPartitions=shuffle_tasks(baskets))
     sets = miner.fit(baskets).freqItemsets.where(F.size("items") > 1)
     members = sets.select(
         F.sort_array("items").alias("items"),

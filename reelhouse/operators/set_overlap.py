@@ -64,18 +64,21 @@ def most_similar_sets(
     long_overlaps = _long_overlaps(signatures)
 
     rare = members.where(~is_common & (F.col("holders") > 1))
-    candidates = _through_rare_members(rare, items, short, long_overlaps, min_shared).unionByName(
-        _through_signatures(items, short, long_overlaps, count, min_shared)
-    )
+    by_rare = _best(_through_rare_members(rare, items, short, long_overlaps, min_shared), count)
+    by_common = _through_signatures(items, short, long_overlaps, count, min_shared)
     # A pair that also shares rare members comes twice, and only the larger overlap is its true one.
-    shared = F.col("shared")
     pairs = (
-        candidates.groupBy("item", "size", "other", "other_size")
+        by_rare.select(*_CANDIDATE_COLUMNS)
+        .unionByName(by_common)
+        .groupBy("item", "size", "other", "other_size")
         .agg(F.max("shared").alias("shared"))
-        .withColumn("similarity", shared / (F.col("size") + F.col("other_size") - shared))
     )
-    best = top_per_group(pairs, ["item"], [F.desc("similarity"), "other"], count)
-    return best.select("item", "place", "other", "shared", "similarity")
+    return _best(pairs, count).select("item", "place", "other", "shared", "similarity")
+
+
+def _best(candidates: DataFrame, count: int) -> DataFrame:
+    scored = candidates.withColumn("similarity", F.expr("shared / (size + other_size - shared)"))
+    return top_per_group(scored, ["item"], [F.desc("similarity"), "other"], count)
 
 
 def _as_other(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -49,5 +49,7 @@ def with_audience(rows: DataFrame) -> DataFrame:
 
 def audience_of(rating: Column) -> Column:
     """The same lookup as an expression, for use beside a stored `audience_group`."""
-    groups = (F.when(rating.isin(*ratings), group) for group, ratings in RATINGS_BY_AUDIENCE.items())
+    groups = (
+        F.when(rating.isin(*ratings), group) for group, ratings in RATINGS_BY_AUDIENCE.items()
+    )
     return F.coalesce(*groups, F.lit(UNKNOWN_AUDIENCE))

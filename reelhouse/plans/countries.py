@@ -1,7 +1,7 @@
 """Summaries by single country: co-productions are split and spellings unified.
 
-The lookup `names` has a unique `spelling`, its standard `country` and a `region_name`. Joins with it
-carry no hint; Spark broadcasts it after checking its size.
+The lookup `names` has a unique `spelling`, its standard `country` and a `region_name`. Joins with
+it carry no hint; Spark broadcasts it after checking its size.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -37,7 +37,7 @@ def split_countries(rows: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def titles_by_country(silver: DataFrame, names: DataFrame) -> DataFrame:
-    """Per country: its rows, in full and split evenly among co-producers, and its regional share."""
+    """Per country: its rows, in full and split among co-producers, and its regional share."""
     # Far fewer different lists than rows exist, so each list is split only once.
     lists = silver.groupBy("country").count().withColumn("listed_as", F.col("country"))
     places = (
@@ -60,7 +60,7 @@ def titles_by_country(silver: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def coproductions(silver: DataFrame, names: DataFrame) -> DataFrame:
-    """Per pair of countries with a title in common: how many, and their share of either's titles."""
+    """Per pair of countries: the titles in common, also as a share of the titles of either."""
     # A title's set is bounded by the countries there are, and equal sets are paired up only once.
     line_ups = materialize(
         split_countries(silver.select("show_id", "country"), names)
@@ -81,7 +81,9 @@ def coproductions(silver: DataFrame, names: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("shared_titles"))
     )
     for side in "ab":
-        pairs = join_per_key(pairs, totals.toDF(f"country_{side}", f"titles_{side}"), f"country_{side}")
+        pairs = join_per_key(
+            pairs, totals.toDF(f"country_{side}", f"titles_{side}"), f"country_{side}"
+        )
     shared = F.col("shared_titles")
     overlap = shared / (F.col("titles_a") + F.col("titles_b") - shared)
     return pairs.select("country_a", "country_b", shared, overlap.alias("overlap"))

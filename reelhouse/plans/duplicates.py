@@ -61,7 +61,10 @@ def near_duplicates(silver: DataFrame, max_distance: int = 2) -> DataFrame:
     )
     texts = materialize(listings.groupBy(*_EDITION, "text").count())
     repeated = texts.where(F.col("count") > 1).select(
-        *_EDITION, F.col("text").alias("text_a"), F.col("text").alias("text_b"), F.lit(0).alias("distance")
+        *_EDITION,
+        F.col("text").alias("text_a"),
+        F.col("text").alias("text_b"),
+        F.lit(0).alias("distance"),
     )
     pairs = close_texts(texts, _EDITION, "text", max_distance).unionByName(repeated)
     for side in "ab":
@@ -70,7 +73,8 @@ def near_duplicates(silver: DataFrame, max_distance: int = 2) -> DataFrame:
     return (
         pairs.where(F.col("id_a") != F.col("id_b"))
         .groupBy(
-            F.least("id_a", "id_b").alias("show_id_a"), F.greatest("id_a", "id_b").alias("show_id_b")
+            F.least("id_a", "id_b").alias("show_id_a"),
+            F.greatest("id_a", "id_b").alias("show_id_b"),
         )
         .agg(F.min("distance").alias("distance"))
     )

@@ -65,7 +65,10 @@ def rolling_distinct_titles(raw: DataFrame, spans: Sequence[int] = (1, 7, 30)) -
         .groupBy("arrival_day")
         .agg(
             F.sum(F.when(age == 0, F.col("rows")).otherwise(0)).alias("row_count"),
-            *(_estimate(F.when(age < span, F.col("sketch"))).alias(f"titles_{span}d") for span in spans),
+            *(
+                _estimate(F.when(age < span, F.col("sketch"))).alias(f"titles_{span}d")
+                for span in spans
+            ),
         )
     )
 
@@ -106,13 +109,14 @@ def hot_values(
             for name in columns
         ),
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for an empty table, where there is nothing to combine.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("_rows").alias("_rows"),
         *(
             F.call_function("approx_top_k_combine", F.col(name), F.lit(tracked)).alias(name)
             for name in columns
         ),
-    ).where(F.col("_rows") > 0)
+    )
     tops = merged.select(
         "_rows",
         *(
@@ -124,5 +128,7 @@ def hot_values(
         tops.unpivot("_rows", list(columns), "column_name", "top")
         .select("_rows", "column_name", F.inline("top"))
         .where(F.isnotnull("item") & (F.col("count") >= 0.75 * min_share * F.col("_rows")))
-        .select("column_name", F.col("item").alias("hot_value"), F.col("count").alias("estimated_rows"))
+        .select(
+            "column_name", F.col("item").alias("hot_value"), F.col("count").alias("estimated_rows")
+        )
     )

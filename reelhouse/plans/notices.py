@@ -18,7 +18,7 @@ GOLD_STATUS_PREFIX = "gold/_SUCCESS"
 
 
 def creation_notices(events: DataFrame, bucket: str = LAKE_BUCKET) -> DataFrame:
-    """The notices of objects created in the bucket: `event_id`, `noticed_at`, `object_key`, `size`."""
+    """The objects created in the bucket: `event_id`, `noticed_at`, `object_key`, `size`."""
     return events.where(
         (F.col("event_source") == "object_store")
         & (F.col("detail_type") == "Object Created")
@@ -43,7 +43,9 @@ def hourly_triggers(notices: DataFrame) -> DataFrame:
         .where(F.isnotnull("stage"))
         .dropDuplicates(["event_id"])
         .groupBy("stage", utc_hour("noticed_at").alias("hour_start"))
-        .agg(F.count("*").alias("triggers"), F.sum(F.coalesce("size", F.lit(0))).alias("total_bytes"))
+        .agg(
+            F.count("*").alias("triggers"), F.sum(F.coalesce("size", F.lit(0))).alias("total_bytes")
+        )
     )
 
 
@@ -51,19 +53,30 @@ def publication_latency(notices: DataFrame) -> DataFrame:
     """Per raw upload: the next Silver run's end, the Gold run's end after that, and the wait."""
     key = F.col("object_key")
     uploads = notices.where(key.startswith(RAW_PREFIX)).drop("size").distinct()
-    silver_runs = notices.where(key == SILVER_MARKER_KEY).select(F.col("noticed_at").alias("silver_at"))
-    gold_runs = notices.where(key.startswith(GOLD_STATUS_PREFIX)).select(F.col("noticed_at").alias("gold_at"))
+    silver_runs = notices.where(key == SILVER_MARKER_KEY).select(
+        F.col("noticed_at").alias("silver_at")
+    )
+    gold_runs = notices.where(key.startswith(GOLD_STATUS_PREFIX)).select(
+        F.col("noticed_at").alias("gold_at")
+    )
     runs = materialize(join_next(silver_runs.distinct(), "silver_at", gold_runs, "gold_at"))
     wait = F.floor(micros_between("noticed_at", "gold_at") / MICROS_PER_SECOND)
     return join_next(materialize(uploads), "noticed_at", runs, "silver_at").select(
-        "event_id", "object_key", "noticed_at", "silver_at", "gold_at", wait.alias("latency_seconds")
+        "event_id",
+        "object_key",
+        "noticed_at",
+        "silver_at",
+        "gold_at",
+        wait.alias("latency_seconds"),
     )
 
 
 def match_notices(uploads: DataFrame, notices: DataFrame, limit_seconds: int) -> DataFrame:
-    """Each upload with the first notice of its key from then until the limit, or else as `missed`."""
+    """Each upload with the first notice of its key within the limit, or else as `missed`."""
     notice_times = notices.select("object_key", F.col("noticed_at").alias("notice_at"))
-    matched = join_next(uploads, "uploaded_at", notice_times, "notice_at", ["object_key"], inclusive=True)
+    matched = join_next(
+        uploads, "uploaded_at", notice_times, "notice_at", ["object_key"], inclusive=True
+    )
     in_time = micros_between("uploaded_at", "notice_at") <= limit_seconds * MICROS_PER_SECOND
     return matched.withColumn("notice_at", F.when(in_time, F.col("notice_at"))).withColumn(
         "missed", F.isnull("notice_at")

@@ -14,7 +14,7 @@ ROLES = ("director", "cast")
 
 
 def credits(silver: DataFrame) -> DataFrame:
-    """One row per title, role and person, with the best `billing` and the person's titles in all."""
+    """One row per title, role and person, with the best `billing` and all the person's titles."""
     named = to_long(silver, ROLES, ["show_id"]).select(
         "show_id",
         F.col("column_name").alias("role"),
@@ -54,9 +54,10 @@ def collaborations(silver: DataFrame, min_titles: int = 3) -> DataFrame:
 
 
 def titles_with_same_people(silver: DataFrame, count: int = 5) -> DataFrame:
-    """For each title, the `count` titles whose people overlap most with its own, by at least two."""
+    """Per title: the `count` titles whose people overlap most with its own, by at least two."""
     people = silver.select(
-        F.col("show_id").alias("item"), F.explode(distinct_entries(*ROLES)).alias("member")
+        F.col("show_id").alias("item"),
+        F.explode(list_entries(F.concat_ws(",", *ROLES))).alias("member"),
     )
     return most_similar_sets(materialize(people.distinct()), count).toDF(
         "show_id", "place", "similar_show_id", "shared_people", "similarity"
@@ -69,7 +70,9 @@ def cast_centrality(silver: DataFrame) -> DataFrame:
     Two people's link weighs as much as the number of titles that have them in one cast.
     """
     cliques = materialize(_cast_cliques(silver))
-    partners = member_pairs(cliques).groupBy("node").agg(F.count_distinct("partner").alias("partners"))
+    partners = (
+        member_pairs(cliques).groupBy("node").agg(F.count_distinct("partner").alias("partners"))
+    )
     return partners.join(clique_pagerank(cliques), "node").withColumnRenamed("node", "person")
 
 

@@ -67,7 +67,10 @@ def unparsed_shapes(raw: DataFrame) -> DataFrame:
         "duration": F.coalesce("duration_minutes", "seasons"),
     }
     missed = converted.select(
-        *(F.when(result.isNull(), F.col(f"{name}_raw")).alias(name) for name, result in parsed.items())
+        *(
+            F.when(result.isNull(), F.col(f"{name}_raw")).alias(name)
+            for name, result in parsed.items()
+        )
     )
     return (
         to_long(missed, parsed)
@@ -92,11 +95,15 @@ def distribution_drift(
     counts = (
         to_long(side(stored, True).unionByName(side(incoming, False)), dimensions, ["is_stored"])
         .groupBy(F.col("column_name").alias("dimension"), F.col("value").alias("dimension_value"))
-        .agg(F.count_if("is_stored").alias("stored"), F.count_if(~F.col("is_stored")).alias("incoming"))
+        .agg(
+            F.count_if("is_stored").alias("stored"),
+            F.count_if(~F.col("is_stored")).alias("incoming"),
+        )
     )
     dimension = Window.partitionBy("dimension")
     shares = (
-        F.coalesce(F.try_divide(name, F.sum(name).over(dimension)), F.lit(0.0)).alias(f"{name}_share")
+        F.coalesce(F.try_divide(name, F.sum(name).over(dimension)), F.lit(0.0))
+        .alias(f"{name}_share")
         for name in ("stored", "incoming")
     )
     gap = F.abs(F.col("stored_share") - F.col("incoming_share"))

@@ -75,7 +75,7 @@ def daily_quality(
     alert_from_rows: int = 20,
     alert_above_percent: int = 20,
 ) -> DataFrame:
-    """Per provider and UTC day of editing: all, invalid and late rows, and whether to raise an alert.
+    """Per provider and UTC day of editing: all, invalid and late rows, and whether to alert.
 
     A row without an edit time counts on the day of its arrival.
     """
@@ -90,7 +90,9 @@ def daily_quality(
             F.count_if(~F.col("is_valid")).alias("invalid_rows"),
             F.count_if(is_late).alias("late_rows"),
         )
-        .withColumn("alert", (total >= alert_from_rows) & (invalid * 100 > total * alert_above_percent))
+        .withColumn(
+            "alert", (total >= alert_from_rows) & (invalid * 100 > total * alert_above_percent)
+        )
     )
 
 

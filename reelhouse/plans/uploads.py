@@ -13,7 +13,7 @@ from reelhouse.sources.records import csv_header, is_csv, read_records
 
 
 def audit_uploads(history: DataFrame) -> DataFrame:
-    """Each upload's state, size, good and malformed records, and the earlier file that it copies."""
+    """Each upload's state, size, good and malformed records, and the earlier file it copies."""
     size = F.octet_length("body").cast("long")
     uploads = materialize(
         history.select(
@@ -25,7 +25,9 @@ def audit_uploads(history: DataFrame) -> DataFrame:
     )
     newest = newest_upload_ids(uploads).withColumn("is_newest", F.lit(True))
     originals = (
-        uploads.where(F.isnotnull("content")).groupBy("content").agg(F.min("file_id").alias("original"))
+        uploads.where(F.isnotnull("content"))
+        .groupBy("content")
+        .agg(F.min("file_id").alias("original"))
     )
     counts = (
         read_records(history, ["file_id"])
@@ -33,7 +35,9 @@ def audit_uploads(history: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("records"), F.count("malformed_text").alias("malformed_records"))
     )
     state = (
-        F.when(F.isnull("size_bytes"), "deletion").when(F.col("is_newest"), "current").otherwise("superseded")
+        F.when(F.isnull("size_bytes"), "deletion")
+        .when(F.col("is_newest"), "current")
+        .otherwise("superseded")
     )
     return (
         join_per_key(uploads, originals, "content", "left")
@@ -54,7 +58,9 @@ def audit_uploads(history: DataFrame) -> DataFrame:
 
 def column_changes(history: DataFrame) -> DataFrame:
     """The columns that each CSV upload has added or deprecated since its provider's last one."""
-    headers = history.where(is_csv()).select("provider", *UPLOAD_ORDER, csv_header("body").alias("names"))
+    headers = history.where(is_csv()).select(
+        "provider", *UPLOAD_ORDER, csv_header("body").alias("names")
+    )
     compared = with_previous(
         materialize(headers).where(F.isnotnull("names")),
         ["provider"],

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.times import WEEK
-from reelhouse.operators.columns import conform, to_long
+from reelhouse.operators.columns import conform
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize
 from reelhouse.operators.ranking import latest_per_key
@@ -33,7 +33,6 @@ COMPARED_COLUMNS = (
     "title",
     "type",
 )
-_SHA256_HEX_LENGTH = 64
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
@@ -102,45 +101,45 @@ def compare_catalogs(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Per id: whether it is added, removed, changed or unchanged, and in which columns.
 
     A column has changed if the id's sets of values differ, that is, if some value occurs on one
-    side only. That is found by grouping on the values, so no set is ever gathered.
+    side only. That is found by grouping on 64-bit hashes of the values, so no text is shuffled and
+    no set is gathered, and only for the ids that both sides have.
     """
 
-    def side(rows: DataFrame, is_stored: bool) -> DataFrame:
-        texts = (F.col(name).cast("string").alias(name) for name in COMPARED_COLUMNS)
-        return rows.select("show_id", F.lit(is_stored).alias("is_stored"), *texts)
-
-    value = F.col("value")
-    short_value = F.when(F.octet_length(value) < _SHA256_HEX_LENGTH, value).otherwise(F.sha2(value, 256))
-    both = side(stored, True).unionByName(side(new, False))
-    values = (
-        to_long(both, COMPARED_COLUMNS, ["show_id", "is_stored"])
-        .groupBy("show_id", "column_name", short_value)
-        .agg(F.count_if("is_stored").alias("stored"), F.count_if(~F.col("is_stored")).alias("new"))
+    def fingerprints(rows: DataFrame, is_stored: bool) -> DataFrame:
+        hashes = F.array(*map(F.xxhash64, COMPARED_COLUMNS))
+        return rows.select("show_id", F.lit(is_stored).alias("is_stored"), hashes.alias("hashes"))
+
+    rows = materialize(fingerprints(stored, True).unionByName(fingerprints(new, False)))
+    stored_rows, new_rows = F.col("stored_rows"), F.col("new_rows")
+    ids = rows.groupBy("show_id").agg(
+        F.count_if("is_stored").alias("stored_rows"),
+        F.count_if(~F.col("is_stored")).alias("new_rows"),
     )
-    one_sided = (F.col("stored") == 0) | (F.col("new") == 0)
-    column_bit = F.expr(f"shiftleft(1, find_in_set(column_name, '{','.join(COMPARED_COLUMNS)}'))")
-    ids = values.groupBy("show_id").agg(
-        F.bit_or(F.when(one_sided, column_bit)).alias("differing"),
-        *(
-            F.expr(f"sum({name}) div {len(COMPARED_COLUMNS)}").alias(f"{name}_rows")
-            for name in ("stored", "new")
-        ),
+    differences = (
+        join_per_key(rows, ids.where((stored_rows > 0) & (new_rows > 0)), "show_id", "semi")
+        .select("show_id", "is_stored", F.posexplode("hashes").alias("place", "hash"))
+        .groupBy("show_id", "place", "hash")
+        .agg((F.min("is_stored") == F.max("is_stored")).alias("one_sided"))
+        .where("one_sided")
+        .groupBy("show_id")
+        .agg(F.expr("bit_or(shiftleft(1, place))").alias("differing"))
     )
     status = (
-        F.when(F.col("stored_rows") == 0, "added")
-        .when(F.col("new_rows") == 0, "removed")
+        F.when(stored_rows == 0, "added")
+        .when(new_rows == 0, "removed")
         .when(F.isnull("differing"), "unchanged")
         .otherwise("changed")
     )
-    names = F.filter(
-        F.lit(list(COMPARED_COLUMNS)), lambda _, place: F.bit_get("differing", place + 1) == 1
-    )
-    return ids.select(
+    names = [
+        F.when(F.bit_get("differing", F.lit(place)) == 1, name)
+        for place, name in enumerate(COMPARED_COLUMNS)
+    ]
+    return ids.join(differences, "show_id", "left").select(
         "show_id",
         status.alias("status"),
-        F.when(status == "changed", F.array_join(names, ",")).alias("changed_columns"),
-        "stored_rows",
-        "new_rows",
+        F.nullif(F.concat_ws(",", *names), F.lit("")).alias("changed_columns"),
+        stored_rows,
+        new_rows,
     )
 
 

@@ -33,7 +33,9 @@ from reelhouse.schema import RECORD_KEY, SILVER_COLUMNS, VERSION_ORDER
 from reelhouse.sources.datasets import load_table
 
 
-def latest_title_versions(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
+def latest_title_versions(
+    spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
+) -> DataFrame:
     """Reduce repeated deliveries to each title's newest valid row."""
     versions = silver_rows(raw_titles_spread(spark, data_folder), run_year)
     return current_versions_counted(versions).select(*SILVER_COLUMNS, *VERSION_ORDER, "versions")
@@ -68,7 +70,9 @@ def silver_upsert(spark: SparkSession, data_folder: str, run_year: int = RUN_YEA
     return merge.label(lake.silver.read())
 
 
-def gold_incremental_update(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
+def gold_incremental_update(
+    spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
+) -> DataFrame:
     """Shift the stored Gold by the rows that a merge removes and adds; return both counts."""
     lake = Lake.scratch(spark)
     refresh_gold(lake, registered(lake, data_folder, "silver_titles"))
@@ -81,7 +85,9 @@ def silver_apply_corrections(spark: SparkSession, data_folder: str) -> DataFrame
     """Apply editors' corrections and withdrawals to the stored Silver, and return it."""
     lake = lake_with_stored_silver(spark, data_folder)
     corrected = apply_corrections(lake, load_table(spark, data_folder, "title_corrections"))
-    return join_per_key(lake.silver.read(), corrected, "show_id", "left").fillna({"corrected_fields": 0})
+    return join_per_key(lake.silver.read(), corrected, "show_id", "left").fillna(
+        {"corrected_fields": 0}
+    )
 
 
 def silver_partition_backfill(
@@ -98,16 +104,22 @@ def silver_partition_backfill(
     return compare_partition_sizes(before, partition_sizes(lake.silver.read()))
 
 
-def quarantine_auto_repair(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
+def quarantine_auto_repair(
+    spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
+) -> DataFrame:
     """Mend quarantined rows whose duration slipped into the rating, and release those that pass."""
     repaired = release_repaired(_refreshed_lake(spark, data_folder, run_year), run_year)
     return _release_report(repaired, "duration", "duration_minutes", "seasons")
 
 
-def quarantine_correction_replay(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
+def quarantine_correction_replay(
+    spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
+) -> DataFrame:
     """Apply editors' corrections to the quarantined records, and release those that now pass."""
     corrections = load_table(spark, data_folder, "title_corrections")
-    replayed = release_corrected(_refreshed_lake(spark, data_folder, run_year), corrections, run_year)
+    replayed = release_corrected(
+        _refreshed_lake(spark, data_folder, run_year), corrections, run_year
+    )
     return _release_report(replayed, "fields_set").distinct()
 
 

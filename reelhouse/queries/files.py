@@ -20,13 +20,17 @@ def _uploads(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def csv_ingest(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Store the titles of all CSV uploads, each read by its own header; set malformed ones aside."""
-    return ingest_titles(Lake.scratch(spark), _uploads(spark, data_folder), ["file_id"], csv_records)
+    """Store the titles of all CSV uploads, each read by its own header; set bad ones aside."""
+    return ingest_titles(
+        Lake.scratch(spark), _uploads(spark, data_folder), ["file_id"], csv_records
+    )
 
 
 def jsonl_ingest(spark: SparkSession, data_folder: str) -> DataFrame:
     """Store the titles of all JSON-lines uploads; set corrupt lines aside."""
-    return ingest_titles(Lake.scratch(spark), _uploads(spark, data_folder), ["file_id"], jsonl_records)
+    return ingest_titles(
+        Lake.scratch(spark), _uploads(spark, data_folder), ["file_id"], jsonl_records
+    )
 
 
 def raw_table_discovery(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -49,7 +53,7 @@ def schema_change_log(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def landing_file_audit(spark: SparkSession, data_folder: str) -> DataFrame:
-    """List every upload with its state, its good and malformed records, and what it is a copy of."""
+    """List every upload with its state, its good and malformed records, and what it copies."""
     return audit_uploads(_uploads(spark, data_folder))
 
 

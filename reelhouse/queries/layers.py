@@ -15,7 +15,9 @@ from reelhouse.sources.landing import current_files
 from reelhouse.storage import WorkFolder
 
 
-def titles_by_year_type(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
+def titles_by_year_type(
+    spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
+) -> DataFrame:
     """Count the valid raw titles per release year and type, without writing a lake."""
     valid = valid_titles(raw_titles(spark, data_folder), run_year)
     keys = (F.col("release_year").alias("year_part"), F.col("type").alias("type_part"))
@@ -29,7 +31,9 @@ def silver_refresh(spark: SparkSession, data_folder: str, run_year: int = RUN_YE
     return lake.silver.read()
 
 
-def quarantine_refresh(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
+def quarantine_refresh(
+    spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
+) -> DataFrame:
     """Publish the raw rows that break a rule, with their reasons, as Quarantine."""
     rejects = rejected_titles(raw_titles(spark, data_folder), run_year)
     return Lake.scratch(spark).publish("quarantine", rejects)
@@ -44,7 +48,9 @@ def quarantine_even_files(
     return file_statistics(stored).withColumnRenamed("row_count", "total_rows")
 
 
-def lossless_validation(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
+def lossless_validation(
+    spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
+) -> DataFrame:
     """Publish every raw row in either Silver or Quarantine, and return each row's verdict."""
     lake = Lake.scratch(spark)
     refresh_silver(lake, registered(lake, data_folder, "raw_titles"), run_year, lossless=True)

@@ -36,6 +36,8 @@ def description_themes(spark: SparkSession, data_folder: str) -> DataFrame:
     return themes.assign_themes(examples, model)
 
 
-def drop_anomaly_scores(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
+def drop_anomaly_scores(
+    spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
+) -> DataFrame:
     """Score how unusual each delivery is, given what its provider sent before."""
     return anomalies.score_drops(raw_titles_spread(spark, data_folder), run_year)

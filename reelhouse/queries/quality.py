@@ -6,19 +6,24 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import tidy_text
 from reelhouse.jobs.lake import Lake
 from reelhouse.jobs.quarantine import gate_report, publish_accepted_drops, screen_corrections
+from reelhouse.operators.parallelism import use_all_cores
 from reelhouse.plans import duplicates, estimates, profiling, quality, summaries
 from reelhouse.plans.silver import rejected_titles, silver_rows
 from reelhouse.queries.inputs import RUN_YEAR, raw_titles, raw_titles_spread, silver_titles
 from reelhouse.schema import RECORD_KEY
-from reelhouse.sources.datasets import load_table, use_all_cores
+from reelhouse.sources.datasets import load_table
 
 
-def drop_reconciliation(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
+def drop_reconciliation(
+    spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
+) -> DataFrame:
     """Account for every raw row of every delivery: published, quarantined or lost."""
     return quality.reconcile_drops(raw_titles(spark, data_folder), run_year)
 
 
-def rule_failure_summary(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
+def rule_failure_summary(
+    spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
+) -> DataFrame:
     """Show which rules each provider breaks, and how many rows fixing one rule would save."""
     return quality.rule_failures(raw_titles(spark, data_folder), run_year)
 
@@ -44,17 +49,25 @@ def validate_corrections(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def quarantine_review_sample(
-    spark: SparkSession, data_folder: str, per_reason: int = 20, seed: int = 1, run_year: int = RUN_YEAR
+    spark: SparkSession,
+    data_folder: str,
+    per_reason: int = 20,
+    seed: int = 1,
+    run_year: int = RUN_YEAR,
 ) -> DataFrame:
     """Draw a repeatable sample of quarantined records for each combination of reasons."""
     rejects = rejected_titles(raw_titles(spark, data_folder), run_year)
     return quality.review_sample(rejects, per_reason, seed)
 
 
-def year_rollover_release(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
+def year_rollover_release(
+    spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
+) -> DataFrame:
     """List the rows that become valid when the run year advances by one."""
     released = quality.released_by_new_year(raw_titles(spark, data_folder), run_year, run_year + 1)
-    return released.select(*RECORD_KEY, "show_id", "type", "title", "release_year", "rating", "audience_group")
+    return released.select(
+        *RECORD_KEY, "show_id", "type", "title", "release_year", "rating", "audience_group"
+    )
 
 
 def unmapped_ratings(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
@@ -62,7 +75,9 @@ def unmapped_ratings(spark: SparkSession, data_folder: str, run_year: int = RUN_
     return quality.ratings_without_audience(raw_titles(spark, data_folder), run_year)
 
 
-def conflicting_show_ids(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
+def conflicting_show_ids(
+    spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
+) -> DataFrame:
     """Find the ids that are used for more than one work."""
     return quality.ids_of_several_works(raw_titles(spark, data_folder), run_year)
 
@@ -112,7 +127,7 @@ def runtime_outliers(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def duplicate_title_clusters(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Group the ids under which one work is listed, following matches through any number of steps."""
+    """Group the ids under which one work is listed, through chains of matches of any length."""
     return duplicates.duplicate_clusters(silver_titles(spark, data_folder))
 
 

@@ -44,17 +44,23 @@ def length_by_decade(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def country_region_summary(spark: SparkSession, data_folder: str) -> DataFrame:
     """Count titles per single country and region."""
-    return countries.titles_by_country(silver_titles(spark, data_folder), _country_names(spark, data_folder))
+    return countries.titles_by_country(
+        silver_titles(spark, data_folder), _country_names(spark, data_folder)
+    )
 
 
 def coproduction_pairs(spark: SparkSession, data_folder: str) -> DataFrame:
     """Measure which countries make titles together."""
-    return countries.coproductions(silver_titles(spark, data_folder), _country_names(spark, data_folder))
+    return countries.coproductions(
+        silver_titles(spark, data_folder), _country_names(spark, data_folder)
+    )
 
 
 def top_cast_by_country(spark: SparkSession, data_folder: str) -> DataFrame:
     """Find the ten most credited cast members of each country."""
-    return countries.leading_cast(silver_titles(spark, data_folder), _country_names(spark, data_folder))
+    return countries.leading_cast(
+        silver_titles(spark, data_folder), _country_names(spark, data_folder)
+    )
 
 
 def title_credits(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -24,14 +24,18 @@ from reelhouse.schema import DEFAULTED_COLUMNS, RECORD_KEY, UNKNOWN
 
 
 def _effect(spark: SparkSession, data_folder: str, source: str, **results: Column) -> DataFrame:
-    return raw_titles(spark, data_folder).select(*RECORD_KEY, source, *(c.alias(n) for n, c in results.items()))
+    return raw_titles(spark, data_folder).select(
+        *RECORD_KEY, source, *(c.alias(n) for n, c in results.items())
+    )
 
 
 def _checked(spark: SparkSession, data_folder: str) -> DataFrame:
     return silver.convert_checked_columns(raw_titles(spark, data_folder))
 
 
-def _verdicts(spark: SparkSession, data_folder: str, checks: Sequence[rules.Rule], *shown: str) -> DataFrame:
+def _verdicts(
+    spark: SparkSession, data_folder: str, checks: Sequence[rules.Rule], *shown: str
+) -> DataFrame:
     judged = rules.with_verdict(_checked(spark, data_folder), checks, null_fails=False)
     return judged.select(*RECORD_KEY, *shown, "is_valid", "validation_error")
 
@@ -95,7 +99,9 @@ def lenient_int(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def extract_minutes(spark: SparkSession, data_folder: str) -> DataFrame:
     """Read running times from the durations."""
-    return _effect(spark, data_folder, "duration", duration_minutes=parsing.extract_minutes("duration"))
+    return _effect(
+        spark, data_folder, "duration", duration_minutes=parsing.extract_minutes("duration")
+    )
 
 
 def extract_seasons(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -110,7 +116,9 @@ def clean_titles(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def fill_defaults(spark: SparkSession, data_folder: str) -> DataFrame:
     """Fill the optional columns that are null after tidying with UNKNOWN."""
-    cleaned = silver.clean_titles(raw_titles_spread(spark, data_folder)).select(*RECORD_KEY, *DEFAULTED_COLUMNS)
+    cleaned = silver.clean_titles(raw_titles_spread(spark, data_folder)).select(
+        *RECORD_KEY, *DEFAULTED_COLUMNS
+    )
     return columns.fill_defaults(cleaned, dict.fromkeys(DEFAULTED_COLUMNS, UNKNOWN))
 
 
@@ -122,7 +130,9 @@ def derive_year_part(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def derive_type_part(spark: SparkSession, data_folder: str) -> DataFrame:
     """Give every raw row, valid or not, its type partition."""
-    return _effect(spark, data_folder, "type", type_part=silver.derive_type_part(silver.tidied("type")))
+    return _effect(
+        spark, data_folder, "type", type_part=silver.derive_type_part(silver.tidied("type"))
+    )
 
 
 def drop_helpers(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import join_per_key
+from reelhouse.operators.parallelism import MEBIBYTE, input_bytes, shuffle_tasks, small_input_tasks
+
+_TINY_INPUT_BYTES = 16 * MEBIBYTE
 
 
 def cluster_by_keys(rows: DataFrame, *keys: str) -> DataFrame:
     """Bring equal keys together, so that a partitioned write makes few files per folder.
 
-    Spark splits a key that outgrows the advisory partition size over several tasks.
+    Spark splits a key that outgrows the advisory partition size over several tasks. It would also
+    give a tiny input to a single task, which would then open every folder's file in turn.
     """
+    if keys and input_bytes(rows) < _TINY_INPUT_BYTES:
+        return rows.repartition(small_input_tasks(rows), *keys)
     return rows.hint("rebalance", *keys)
 
 
@@ -32,7 +38,7 @@ def pack_into_files(stored: DataFrame, keys: Sequence[str], max_rows: int) -> Da
     placed = stored.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     return (
         join_per_key(placed, shares, keys)
-        .repartition(*keys, F.pmod("_place", "_shares"))
+        .repartition(shuffle_tasks(stored), *keys, F.pmod("_place", "_shares"))
         .drop("_place", "_shares")
     )
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reelhouse import storage
 from reelhouse.operators.columns import conform, quoted
@@ -34,7 +34,7 @@ class Table:
     max_rows_per_file: int = 0
 
     def capped(self, max_rows_per_file: int) -> "Table":
-        """The same table, written with a cap on each file's rows. A rewrite also fills its files."""
+        """The same table, with a cap on each file's rows. A rewrite fills its files up to it."""
         return dataclasses.replace(self, max_rows_per_file=max_rows_per_file)
 
     def stored_schema(self) -> StructType:
@@ -68,6 +68,8 @@ class Table:
         """Append the rows whose key is not stored yet, so that doing it twice does no harm."""
         if storage.any_data_file(self.spark, self.path):
             stored = self.read()
+            if not set(key) <= set(stored.columns):
+                raise ValueError(f"{self.path} lacks the columns that identify a row: {key}.")
             missing = join_per_key(rows, stored.select(*key), key, "anti")
             rows = conform(missing, stored.schema)
         self.append(rows)
@@ -155,12 +157,15 @@ class Table:
         """Empty whole partitions, which a dynamic overwrite cannot do."""
         if not partitions or not storage.any_data_file(self.spark, self.path):
             return
-        schema = self.stored_schema()
-        target = self.spark.read.schema(schema).options(**self._options).parquet(self.path)
-        no_rows = conform(self.spark.range(0), schema).drop(*self.partition_by)
+        data_fields = [f for f in self.stored_schema() if f.name not in self.partition_by]
+        no_rows = conform(self.spark.range(0), data_fields)
+        # Spark can name the folder of a null value only if its column is text.
+        folder_levels = [StructField(name, StringType()) for name in self.partition_by]
+        reader = self.spark.read.schema(StructType(data_fields + folder_levels))
+        target = reader.options(**self._options).parquet(self.path)
         spec = ", ".join(f"{quoted(name)} = :{name}" for name in self.partition_by)
+        statement = f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{no_rows}}"
         for partition in partitions:
-            statement = f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{no_rows}}"
             self.spark.sql(statement, args=partition, target=target, no_rows=no_rows)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from reelhouse import storage
 from reelhouse.operators.columns import quoted
 
 
@@ -47,7 +48,7 @@ def register_table(
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
     spark.sql(" ".join([*clauses, f"LOCATION {_text(path)}"]))
-    if partition_by:
+    if partition_by and storage.exists(spark, path):
         spark.catalog.recoverPartitions(name)
 
 

@@ -1,14 +1,7 @@
 """The input tables of a data folder, each stored as `<name>.parquet`, a file or a folder."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse import storage
-
-_ROW_GROUP_BYTES = 128 * 2**20
-_WORTH_SPREADING_BYTES = 2**20
-
 
 def table_path(data_folder: str, name: str) -> str:
     return f"{data_folder.rstrip('/')}/{name}.parquet"
@@ -16,19 +9,3 @@ def table_path(data_folder: str, name: str) -> str:
 
 def load_table(spark: SparkSession, data_folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_folder, name))
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan before expensive row-wise work if it has too few row groups for the cluster.
-
-    One task reads a whole row group. A table of any real size has enough of them and is returned
-    as it is, without a shuffle.
-    """
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = scan.inputFiles()
-    if len(files) >= cores:
-        return scan
-    size = sum(storage.size_of(spark, unquote(file)) for file in files)
-    worth_it = _WORTH_SPREADING_BYTES < size < cores * _ROW_GROUP_BYTES / 2
-    return scan.repartition(cores) if worth_it else scan

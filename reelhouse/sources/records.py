@@ -4,8 +4,9 @@ Spark's CSV reader binds columns by position and takes one header for all files,
 reorders columns would silently swap values. Here every file is read by its own header.
 
 The input has one row per file, with its `object_key` and its whole text in `body`. The output has
-one row per record: `fields` maps the column names to their text, and is null for a malformed
-record, whose text is kept in `malformed_text` instead.
+one row per record: `line_no` is its place among the file's records, from 1, and `fields` maps the
+column names to their text. That is null for a malformed record, whose text is kept in
+`malformed_text` instead.
 """
 
 from collections.abc import Iterable, Sequence
@@ -56,8 +57,8 @@ def csv_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     records = (
         files.where(is_csv())
         .select(*keep, "body", csv_header("body").alias("_header"))
-        .select(*keep, "_header", F.posexplode(texts).alias("_position", "_text"))
-        .where(F.col("_position") > 0)
+        .select(*keep, "_header", F.posexplode(texts).alias("line_no", "_text"))
+        .where(F.col("line_no") > 0)
     )
     split = _spread(records).withColumn("_values", _csv_fields(F.col("_text")))
     width = F.size("_header")
@@ -72,7 +73,11 @@ def jsonl_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     that differ only in case or outer spaces, the first counts.
     """
     lines = F.regexp_extract_all("body", F.lit(_NON_BLANK_LINE), 0)
-    records = files.where(is_jsonl()).select(*keep, F.explode(lines).alias("_text"))
+    records = (
+        files.where(is_jsonl())
+        .select(*keep, F.posexplode(lines).alias("line_no", "_text"))
+        .withColumn("line_no", F.col("line_no") + 1)
+    )
     wrapped = F.concat(F.lit("["), "_text", F.lit(f',{{"{_END_KEY}":""}}]'))
     parsed = _spread(records).withColumn(
         "_parsed", F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
@@ -101,6 +106,11 @@ def field_value(name: str) -> Column:
     return F.nullif(F.try_element_at("fields", F.lit(name)), F.lit(""))
 
 
+def with_record_key(records: DataFrame, file_key: str) -> DataFrame:
+    """Treat each file as one delivery, whose `drop_id` is a hash of its key."""
+    return records.withColumn("drop_id", F.xxhash64(file_key))
+
+
 def records_as_table(records: DataFrame, keep: Sequence[str], columns: Iterable[str]) -> DataFrame:
     """The well-formed records as rows, with the given columns as untrimmed text."""
     values = [field_value(name).alias(name) for name in columns]
@@ -130,5 +140,5 @@ def _column_name(name: Column) -> Column:
 def _as_records(rows: DataFrame, keep: Sequence[str], fields: Column) -> DataFrame:
     malformed_text = F.when(F.isnull("fields"), F.col("_text"))
     return rows.withColumn("fields", fields).select(
-        *keep, "fields", malformed_text.alias("malformed_text")
+        *keep, "line_no", "fields", malformed_text.alias("malformed_text")
     )

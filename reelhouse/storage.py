@@ -24,11 +24,6 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getModificationTime()
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     file_system, location = _resolve(spark, folder)

@@ -9,9 +9,14 @@ from reelhouse.jobs.lake import Lake
 from reelhouse.operators.materialize import materialized
 from reelhouse.plans.gold import gold_totals
 from reelhouse.plans.silver import build_silver
-from reelhouse.schema import SILVER_SCHEMA, TITLE_COLUMNS
+from reelhouse.schema import RECORD_KEY, SILVER_SCHEMA, TITLE_COLUMNS
 from reelhouse.sources.landing import FOLDER_OPTIONS, as_files
-from reelhouse.sources.records import malformed_records, read_records, records_as_table
+from reelhouse.sources.records import (
+    malformed_records,
+    read_records,
+    records_as_table,
+    with_record_key,
+)
 from reelhouse.streaming.runner import append_to, await_all, on_each_batch, watch_folder
 
 _COMMIT_LOG = "_spark_metadata"
@@ -39,7 +44,9 @@ def ingest_files_on_arrival(
     """As `ingest_on_arrival`, for a stream of raw files. Malformed records are set aside."""
     records = read_records(files, ["object_key"])
     malformed = malformed_records(records)
-    titles = records_as_table(records, ["object_key"], TITLE_COLUMNS)
+    titles = records_as_table(
+        with_record_key(records, "object_key"), ["object_key", *RECORD_KEY], TITLE_COLUMNS
+    )
     return [
         *ingest_on_arrival(titles, lake, run_year, every, lossless),
         append_to(malformed, lake.table(MALFORMED_TABLE, malformed.schema), lake, every),

@@ -24,7 +24,12 @@ def watch_folder(
     """The rows of the files that appear in a folder, read with a declared schema."""
     # By default Spark skips files that are a week older than the newest it has seen.
     defaults = {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**(defaults | options)).format(file_format).load(folder)
+    return (
+        spark.readStream.schema(schema)
+        .options(**(defaults | options))
+        .format(file_format)
+        .load(folder)
+    )
 
 
 def append_to(rows: DataFrame, table: Table, lake: Lake, every: str | None) -> StreamingQuery:

@@ -24,7 +24,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_folder: str) -> None:
     assert _types(actual) == _types(expected)
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
-    actual_rows, expected_rows = (_sorted_rows(table, exact + doubles) for table in (actual, expected))
+    actual_rows, expected_rows = (
+        _sorted_rows(table, exact + doubles) for table in (actual, expected)
+    )
     for found, wanted in zip(actual_rows, expected_rows):
         assert all(map(_same, found, wanted)), f"{exact + doubles}: {found} != {wanted}"
     assert len(actual_rows) == len(expected_rows)
