@@ -9,6 +9,16 @@ MONTH_NAMES = (
     "January|February|March|April|May|June|July|August|September|October|November|December"
 )
 
+# Further formats that turn up and leave no doubt about day and month, each with its layout.
+_YEAR = r"(?!0000)\d{4}"
+_SHORT_MONTH_NAMES = "Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
+OTHER_DATE_FORMATS = {
+    "yyyy-MM-dd": rf"{_YEAR}-\d\d-\d\d",
+    "MMM d, yyyy": rf"(?:{_SHORT_MONTH_NAMES}) \d\d?, {_YEAR}",
+    "MMMM d yyyy": rf"(?:{MONTH_NAMES}) \d\d? {_YEAR}",
+    "d MMMM yyyy": rf"\d\d? (?:{MONTH_NAMES}) {_YEAR}",
+}
+
 # The words that mark a duration as a running time or as a number of seasons.
 MINUTES_UNIT = "min"
 SEASONS_UNIT = "season"
@@ -16,9 +26,15 @@ SEASONS_UNIT = "season"
 
 def parse_long_date(text: Column | str) -> Column:
     """Parse a tidied date with a full month name in any case and a four-digit year."""
-    # Checking the layout first spares the parser an exception for every other kind of text.
-    is_long_date = F.rlike(text, F.lit(rf"(?i)\A(?:{MONTH_NAMES}) \d\d?, (?!0000)\d{{4}}\z"))
-    return F.when(is_long_date, F.try_to_date(text, LONG_DATE_FORMAT))
+    return _parse_date(text, LONG_DATE_FORMAT, rf"(?:{MONTH_NAMES}) \d\d?, {_YEAR}")
+
+
+def parse_other_dates(text: Column | str) -> dict[str, Column]:
+    """A tidied date as each of `OTHER_DATE_FORMATS` reads it; at most one of them does."""
+    return {
+        date_format: _parse_date(text, date_format, layout)
+        for date_format, layout in OTHER_DATE_FORMATS.items()
+    }
 
 
 def lenient_int(value: Column | str) -> Column:
@@ -42,6 +58,11 @@ def extract_seasons(duration: Column | str) -> Column:
     return extract_quantity(duration, SEASONS_UNIT)
 
 
+def _parse_date(text: Column | str, date_format: str, layout: str) -> Column:
+    # Checking the layout first spares the parser an exception for every other kind of text.
+    return F.when(F.rlike(text, F.lit(rf"(?i)\A{layout}\z")), F.try_to_date(text, date_format))
+
+
 def _to_int(digits: Column) -> Column:
     # A failed cast costs an exception inside Spark, and "no match" is the common case.
     return F.nullif(digits, F.lit("")).try_cast("int")

@@ -1,71 +1,68 @@
-"""From raw files to a registered raw table."""
+"""From raw files to a registered raw table. The files are read once."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reelhouse.jobs.lake import Lake
 from reelhouse.operators.columns import conform
 from reelhouse.operators.materialize import materialize, materialized
 from reelhouse.schema import RECORD_KEY, TITLE_COLUMNS
-from reelhouse.sources.catalog import registered_schema
+from reelhouse.sinks.layout import gather_into_files
 from reelhouse.sources.discovery import evolve_schema, found_types, profile_columns
-from reelhouse.sources.records import (
-    malformed_records,
-    read_records,
-    records_as_table,
-    with_record_key,
-)
+from reelhouse.sources.records import malformed_records, read_records, records_as_table
 
 RAW_TABLE = "raw_titles"
 MALFORMED_TABLE = "malformed_records"
 
-RecordReader = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-
-def ingest_titles(
-    lake: Lake, files: DataFrame, keep: Sequence[str], reader: RecordReader = read_records
-) -> DataFrame:
+def ingest_titles(lake: Lake, files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Store the files' records with just the title columns, and set malformed records aside.
 
     Both tables carry the files' `keep` columns. Returns the titles as stored.
     """
-    with materialized(reader(files, keep)) as records:
-        lake.publish(MALFORMED_TABLE, malformed_records(records))
-        return lake.publish(RAW_TABLE, records_as_table(records, keep, TITLE_COLUMNS))
+    with materialized(read_records(files, keep)) as records:
+        return _publish(lake, records, records_as_table(records, keep, TITLE_COLUMNS))
 
 
 def discover_raw_table(
     lake: Lake,
-    files: DataFrame,
+    deliveries: DataFrame,
     file_key: str = "object_key",
+    *,
     required: Sequence[str] = (),
     as_text: Collection[str] | None = (),
+    keep_vanished: bool = True,
 ) -> DataFrame:
-    """Store all records of the files as the raw table, and register it with the columns found.
+    """Store all records as the raw table, and register it with the columns found.
+
+    `deliveries` comes from `sources.folder.read_folder` or `sources.records.read_deliveries`.
 
-    Columns that an earlier run registered stay, as nulls, and so do the `required` ones. Types
-    are inferred, except for the columns kept `as_text`; None keeps them all as text. Each row
-    also gets its file's `file_key`, and a `drop_id` and a `line_no` unless the files have such
-    columns themselves. Malformed records go to a table of their own.
+    The `required` columns exist even if no file has them, and with `keep_vanished` so do those of
+    earlier runs. Types are inferred, except for the columns kept `as_text`; None keeps them all as
+    text. Each row also gets its file's `file_key`, and a `drop_id` and a `line_no` unless the files
+    have such columns themselves. Malformed records go to a table of their own.
 
     Returns the profile of the columns found.
     """
-    name = lake.catalog_name(RAW_TABLE)
-    known = {column: StructField(column, StringType()) for column in required}
-    known |= {field.name: field for field in registered_schema(lake.spark, name)}
-    with materialized(read_records(files, [file_key])) as records:
-        profile = materialize(profile_columns(files, records, file_key))
+    known = [StructField(column, StringType()) for column in required]
+    if keep_vanished:
+        known += lake.table(RAW_TABLE, StructType()).stored_schema()
+    with materialized(deliveries) as records:
+        profile = materialize(profile_columns(records, file_key))
         found = found_types(profile)
-        schema = evolve_schema(known.values(), found, found if as_text is None else as_text)
+        schema = evolve_schema(known, found, found if as_text is None else as_text)
 
-        keyed = with_record_key(records, file_key)
         origin = [file_key, *(column for column in RECORD_KEY if column not in found)]
         fields = [field for field in schema if field.name not in origin]
-        texts = records_as_table(keyed, origin, [field.name for field in fields])
-        typed = conform(texts, [*fields, *(keyed.schema[column] for column in origin)])
-        lake.publish(MALFORMED_TABLE, malformed_records(records))
-        stored = lake.publish(RAW_TABLE, typed)
-    lake.register(RAW_TABLE, lake.table(RAW_TABLE, stored.schema))
+        texts = records_as_table(records, origin, [field.name for field in fields])
+        typed = conform(texts, [*fields, *(records.schema[column] for column in origin)])
+        _publish(lake, records, typed)
+    lake.register(RAW_TABLE, lake.table(RAW_TABLE, typed.schema))
     return profile
+
+
+def _publish(lake: Lake, records: DataFrame, titles: DataFrame) -> DataFrame:
+    lake.publish(MALFORMED_TABLE, gather_into_files(malformed_records(records)))
+    return lake.publish(RAW_TABLE, titles)

@@ -46,10 +46,10 @@ class Lake:
     def table(self, name: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> Table:
         return Table(self.spark, self.path(name), schema, partition_by)
 
-    def publish(self, name: str, rows: DataFrame, files: int | None = None) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace an unpartitioned table, mark it complete and return it as stored."""
         table = self.table(name, rows.schema)
-        table.replace(rows, files)
+        table.replace(rows)
         table.mark_complete()
         return table.read(rows.schema)
 

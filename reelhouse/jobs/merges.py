@@ -13,6 +13,7 @@ from reelhouse.plans.gold import DIMENSIONS
 from reelhouse.plans.silver import build_silver
 from reelhouse.plans.versions import merge_changes
 from reelhouse.schema import DEFAULTED_COLUMNS, RECORD_KEY
+from reelhouse.sinks.layout import gather_into_files
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ def upsert_silver(lake: Lake, raw: DataFrame, run_year: int) -> Merge:
         kept = join_per_key(
             stored.where(silver.in_partitions(touched)), added.select("show_id"), "show_id", "anti"
         )
-        lake.quarantine.append_missing(rejects, RECORD_KEY)
+        lake.quarantine.append_missing(gather_into_files(rejects), RECORD_KEY)
         lake.quarantine.mark_complete()
         silver.rewrite(kept.unionByName(added), touched)
     return Merge(removed, added)

@@ -11,7 +11,9 @@ from reelhouse.operators.parallelism import use_all_cores
 from reelhouse.plans.gold import gold_totals
 from reelhouse.plans.silver import rejected_titles, silver_rows
 from reelhouse.schema import TITLE_COLUMNS
-from reelhouse.sources.landing import read_folder
+from reelhouse.sinks.layout import gather_into_files
+from reelhouse.sources.folder import read_folder
+from reelhouse.sources.records import read_deliveries
 
 # Holds the version of Silver that the stored Gold was counted from.
 _SILVER_VERSION_FILE = "gold/_silver_version"
@@ -28,14 +30,17 @@ def refresh_lake(
 ) -> Lake:
     """Rebuild the whole lake from the raw folder as it is now.
 
-    `raw_folder` is the folder's path, or its files as a table (see `sources.landing`). Every table
-    is replaced, so files that were rewritten or deleted leave no trace. A stage that fails raises,
-    and the later stages do not run.
+    `raw_folder` is the folder's path, or its files as a table of `object_key` and `body`. Every
+    table is replaced, so files that were rewritten or deleted leave no trace. A stage that fails
+    raises, and the later stages do not run.
     """
     lake = Lake(spark, lake_folder, database)
-    files = read_folder(spark, raw_folder) if isinstance(raw_folder, str) else raw_folder
+    is_path = isinstance(raw_folder, str)
+    deliveries = read_folder(spark, raw_folder) if is_path else read_deliveries(raw_folder)
     # The title columns stay text, so that an id like 007 is not mistaken for a number.
-    discover_raw_table(lake, files, required=TITLE_COLUMNS, as_text=TITLE_COLUMNS)
+    discover_raw_table(
+        lake, deliveries, required=TITLE_COLUMNS, as_text=TITLE_COLUMNS, keep_vanished=False
+    )
     refresh_from_table(lake, lake.catalog_name(RAW_TABLE), run_year, lossless=lossless)
     return lake
 
@@ -78,7 +83,7 @@ def publish_with_markers(
     comes last. So whenever that marker exists, both tables are whole and from the same run.
     """
     lake.silver.replace(silver)
-    lake.quarantine.replace(quarantine, quarantine_files)
+    lake.quarantine.replace(gather_into_files(quarantine, quarantine_files))
     lake.quarantine.mark_complete()
     lake.silver.mark_complete()
 

@@ -71,5 +71,5 @@ def suggest_audience(examples: DataFrame, model: PipelineModel) -> DataFrame:
         "label",
         "held_out",
         F.get(F.lit(list(KNOWN_AUDIENCES)), F.col("prediction").cast("int")).alias("predicted"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        F.round(F.array_max(vector_to_array(F.col("probability"))), 4).alias("confidence"),
     )

@@ -64,7 +64,7 @@ def train_runtime_model(examples: DataFrame, folder: str) -> PipelineModel:
 
 def suggest_runtime(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Per movie: its `predicted_minutes`, always within the plausible range."""
-    minutes = _plausible(F.exp("prediction"))
+    minutes = F.round(_plausible(F.exp("prediction")), 1)
     return model.transform(examples).select(
         "show_id", "known_minutes", "held_out", minutes.alias("predicted_minutes")
     )

@@ -36,7 +36,7 @@ def close_texts(
         texts.select(*block, text, _character_parity(text).alias("parity"))
         .withColumn("surplus", surplus)
         .select(
-            F.struct(*block).alias("block"),
+            F.struct(F.lit(True).alias("_any"), *block).alias("block"),
             F.col(text).alias("text"),
             "parity",
             F.col(text).alias("rest"),
@@ -58,7 +58,7 @@ def close_texts(
             break
         entries = materialize(entries.join(crowded, "bucket", "semi"))
     pairs = reduce(DataFrame.unionByName, matches).distinct()
-    return pairs.select("block.*", "text_a", "text_b", "distance")
+    return pairs.select(*(f"block.{name}" for name in block), "text_a", "text_b", "distance")
 
 
 def _character_parity(text: str) -> Column:

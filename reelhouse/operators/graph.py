@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import join_per_key
-from reelhouse.operators.materialize import materialize, materialize_measuring
+from reelhouse.operators.materialize import Iteration, materialize, materialize_measuring
 from reelhouse.operators.parallelism import shuffle_tasks
 
 # A long member list is paired up in slices of this many members, each in a task of its own.
@@ -32,9 +32,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(
         F.greatest("node", "target").alias("high"), F.least("node", "target").alias("low")
     )
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+    passes = Iteration()
+    edges = passes.store(edges.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = passes.store(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -114,12 +115,12 @@ def clique_pagerank(
         "struct(max(abs(residual)), sum(residual * residual / strength),"
         " sum(residual * effect / strength))"
     )
-    last_norm = stride = math.inf
+    steps, last_norm, stride = Iteration(), math.inf, math.inf
     while True:
         effects = _with_inflow(state, memberships).selectExpr(
             "*", f"residual - {damping}D * inflow AS effect"
         )
-        state, (worst, norm, curvature) = materialize_measuring(effects.drop("inflow"), sums)
+        state, (worst, norm, curvature) = steps.store_measuring(effects.drop("inflow"), sums)
         if not node_count or worst <= tolerance * teleport:
             score = (F.col("score") + F.col("residual")) / max(node_count, 1)
             return nodes.join(state, "id").select("node", score.alias("score"))

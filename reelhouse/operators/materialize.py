@@ -6,6 +6,7 @@ true size, which it then checks before it broadcasts anything.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
@@ -14,17 +15,12 @@ from reelhouse.storage import WorkFolder
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them from storage. They last until the application ends."""
-    folder = WorkFolder(rows.sparkSession, "intermediate")
-    stored = _store(rows, folder)
-    folder.remove_at_exit()
-    return stored
+    return Iteration().store(rows)
 
 
-def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """As `materialize`, and also return one aggregate that is taken in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    return Iteration().store_measuring(rows, measure)
 
 
 @contextmanager
@@ -37,6 +33,28 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class Iteration:
+    """Stores the steps of a loop. Each step's rows are removed once the next step is stored."""
+
+    def __init__(self) -> None:
+        self._folder: WorkFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = WorkFolder(rows.sparkSession, "intermediate")
+        stored = _store(rows, folder)
+        folder.remove_at_exit()
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return stored
+
+    def store_measuring(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Also return one aggregate of the rows, which is taken in the same pass."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, measure.alias("measure")))
+        return stored, observation.get["measure"]
+
+
 def _store(rows: DataFrame, folder: WorkFolder) -> DataFrame:
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

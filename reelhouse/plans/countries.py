@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import distinct_entries
+from reelhouse.operators.edit_distance import close_texts
 from reelhouse.operators.graph import member_pairs
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize
@@ -36,6 +37,35 @@ def split_countries(rows: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
+def unlisted_spellings(silver: DataFrame, names: DataFrame, max_distance: int = 2) -> DataFrame:
+    """The spellings that the lookup lacks, their rows, and the listed country that is closest.
+
+    Spellings are compared in lower case. Without one within `max_distance` edits, the suggestion
+    is null; of equally close ones, the first country counts.
+    """
+    unlisted = materialize(
+        silver.select(F.explode(distinct_entries("country")).alias("spelling"))
+        .groupBy("spelling")
+        .agg(F.count("*").alias("row_count"))
+        .join(names, "spelling", "anti")
+        .withColumn("text", F.lower("spelling"))
+    )
+    listed = names.select(F.lower("spelling").alias("listed"), "country")
+    texts = materialize(unlisted.select("text").union(listed.select("listed")).distinct())
+    pairs = close_texts(texts, [], "text", max_distance).selectExpr(
+        "stack(2, text_a, text_b, text_b, text_a) AS (text, listed)", "distance"
+    )
+    closest = (
+        pairs.unionByName(texts.selectExpr("text", "text AS listed", "0 AS distance"))
+        .join(listed, "listed")
+        .groupBy("text")
+        .agg(F.min(F.struct("distance", "country")).alias("closest"))
+    )
+    return join_per_key(unlisted, closest, "text", "left").selectExpr(
+        "spelling", "row_count", "closest.country AS suggested_country", "closest.distance"
+    )
+
+
 def titles_by_country(silver: DataFrame, names: DataFrame) -> DataFrame:
     """Per country: its rows, in full and split among co-producers, and its regional share."""
     # Far fewer different lists than rows exist, so each list is split only once.

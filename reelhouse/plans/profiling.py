@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.functions.parsing import parse_other_dates
 from reelhouse.functions.text import has_content, normalize_text, text_shape, tidy_text
 from reelhouse.operators.columns import to_long
 from reelhouse.plans.silver import CODE_COLUMNS, convert_titles
-from reelhouse.schema import DEFAULTED_COLUMNS, TITLE_COLUMNS, UNKNOWN
+from reelhouse.schema import DEFAULTED_COLUMNS, RECORD_KEY, TITLE_COLUMNS, UNKNOWN
 
 CLEANED_COLUMNS = ("show_id", "type", "title", *DEFAULTED_COLUMNS)
 DRIFT_DIMENSIONS = ("type", "rating", "audience_group", "release_year")
@@ -80,6 +81,18 @@ def unparsed_shapes(raw: DataFrame) -> DataFrame:
     )
 
 
+def dates_in_other_formats(raw: DataFrame) -> DataFrame:
+    """The records whose date Silver leaves null, although another plain format reads it."""
+    readings = parse_other_dates("date_added_raw")
+    date_format = F.coalesce(*(F.when(day.isNotNull(), name) for name, day in readings.items()))
+    return (
+        raw.select(*RECORD_KEY, "provider", tidy_text("date_added").alias("date_added_raw"))
+        .withColumns({"date_format": date_format, "date_added": F.coalesce(*readings.values())})
+        .where(F.isnotnull("date_added"))
+        .distinct()
+    )
+
+
 def distribution_drift(
     stored: DataFrame, incoming: DataFrame, dimensions: Sequence[str] = DRIFT_DIMENSIONS
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize
 from reelhouse.operators.timeline import with_previous
 from reelhouse.sources.landing import UPLOAD_ORDER, newest_upload_ids
-from reelhouse.sources.records import csv_header, is_csv, read_records
+from reelhouse.sources.records import csv_header, is_csv, malformed_records, read_records
 
 
 def audit_uploads(history: DataFrame) -> DataFrame:
@@ -56,6 +56,21 @@ def audit_uploads(history: DataFrame) -> DataFrame:
     )
 
 
+def malformed_by_provider(history: DataFrame) -> DataFrame:
+    """Per provider and fault: the malformed records, their files, and where to find the first."""
+    first = F.min(F.struct("file_id", "line_no"))
+    return (
+        malformed_records(read_records(history, ["provider", "file_id"]))
+        .groupBy("provider", "fault")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("file_id").alias("files"),
+            first["file_id"].alias("first_file_id"),
+            first["line_no"].alias("first_line_no"),
+        )
+    )
+
+
 def column_changes(history: DataFrame) -> DataFrame:
     """The columns that each CSV upload has added or deprecated since its provider's last one."""
     headers = history.where(is_csv()).select(

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.jobs.ingest import RAW_TABLE, discover_raw_table, ingest_titles
 from reelhouse.jobs.lake import Lake
 from reelhouse.plans.notices import creation_notices, publication_latency
-from reelhouse.plans.uploads import audit_uploads, column_changes
+from reelhouse.plans.uploads import audit_uploads, column_changes, malformed_by_provider
 from reelhouse.schema import TITLE_COLUMNS
 from reelhouse.sources.datasets import load_table
 from reelhouse.sources.landing import current_files
-from reelhouse.sources.records import csv_records, jsonl_records
+from reelhouse.sources.records import is_csv, is_jsonl, read_deliveries
 
 # The columns that providers have added over time and that reports use.
 ADDED_COLUMNS = ("audio_language", "critic_score", "episodes")
@@ -19,31 +19,32 @@ def _uploads(spark: SparkSession, data_folder: str) -> DataFrame:
     return load_table(spark, data_folder, "landing_files")
 
 
+def _current_records(spark: SparkSession, data_folder: str) -> DataFrame:
+    return read_deliveries(current_files(_uploads(spark, data_folder)), "file_id")
+
+
 def csv_ingest(spark: SparkSession, data_folder: str) -> DataFrame:
     """Store the titles of all CSV uploads, each read by its own header; set bad ones aside."""
-    return ingest_titles(
-        Lake.scratch(spark), _uploads(spark, data_folder), ["file_id"], csv_records
-    )
+    files = _uploads(spark, data_folder).where(is_csv())
+    return ingest_titles(Lake.scratch(spark), files, ["file_id"])
 
 
 def jsonl_ingest(spark: SparkSession, data_folder: str) -> DataFrame:
     """Store the titles of all JSON-lines uploads; set corrupt lines aside."""
-    return ingest_titles(
-        Lake.scratch(spark), _uploads(spark, data_folder), ["file_id"], jsonl_records
-    )
+    files = _uploads(spark, data_folder).where(is_jsonl())
+    return ingest_titles(Lake.scratch(spark), files, ["file_id"])
 
 
 def raw_table_discovery(spark: SparkSession, data_folder: str) -> DataFrame:
     """Register the current raw files as a table with inferred types, and list its columns."""
-    files = current_files(_uploads(spark, data_folder))
-    return discover_raw_table(Lake.scratch(spark), files, "file_id")
+    return discover_raw_table(Lake.scratch(spark), _current_records(spark, data_folder), "file_id")
 
 
 def schema_drift_union(spark: SparkSession, data_folder: str) -> DataFrame:
     """Register the current raw files as one table of text with the union of their columns."""
     lake, shown = Lake.scratch(spark), (*TITLE_COLUMNS, *ADDED_COLUMNS)
-    files = current_files(_uploads(spark, data_folder))
-    discover_raw_table(lake, files, "file_id", required=shown, as_text=None)
+    records = _current_records(spark, data_folder)
+    discover_raw_table(lake, records, "file_id", required=shown, as_text=None)
     return spark.table(lake.catalog_name(RAW_TABLE)).select("file_id", *shown)
 
 
@@ -57,6 +58,11 @@ def landing_file_audit(spark: SparkSession, data_folder: str) -> DataFrame:
     return audit_uploads(_uploads(spark, data_folder))
 
 
+def malformed_record_summary(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Show each provider why its records could not be read, and where to find an example."""
+    return malformed_by_provider(_uploads(spark, data_folder))
+
+
 def upload_to_gold_latency(spark: SparkSession, data_folder: str) -> DataFrame:
     """Measure how long each upload waited for the next Silver run and the Gold run after it."""
     return publication_latency(creation_notices(load_table(spark, data_folder, "storage_events")))

@@ -9,7 +9,7 @@ from reelhouse.jobs.refresh import refresh_gold, refresh_lake, refresh_silver
 from reelhouse.plans.silver import rejected_titles, valid_titles
 from reelhouse.queries.inputs import RUN_YEAR, lake_with_stored_silver, raw_titles, registered
 from reelhouse.schema import MOVIE, PARTITION_COLUMNS, RECORD_KEY
-from reelhouse.sinks.layout import file_statistics
+from reelhouse.sinks.layout import file_statistics, gather_into_files
 from reelhouse.sources.datasets import load_table
 from reelhouse.sources.landing import current_files
 from reelhouse.storage import WorkFolder
@@ -36,7 +36,7 @@ def quarantine_refresh(
 ) -> DataFrame:
     """Publish the raw rows that break a rule, with their reasons, as Quarantine."""
     rejects = rejected_titles(raw_titles(spark, data_folder), run_year)
-    return Lake.scratch(spark).publish("quarantine", rejects)
+    return Lake.scratch(spark).publish("quarantine", gather_into_files(rejects))
 
 
 def quarantine_even_files(
@@ -44,7 +44,7 @@ def quarantine_even_files(
 ) -> DataFrame:
     """Publish Quarantine as evenly filled files, and describe the files as stored."""
     rejects = rejected_titles(raw_titles(spark, data_folder), run_year)
-    stored = Lake.scratch(spark).publish("quarantine", rejects, files)
+    stored = Lake.scratch(spark).publish("quarantine", gather_into_files(rejects, files))
     return file_statistics(stored).withColumnRenamed("row_count", "total_rows")
 
 

@@ -7,7 +7,7 @@ from reelhouse.functions.text import tidy_text
 from reelhouse.jobs.lake import Lake
 from reelhouse.jobs.quarantine import gate_report, publish_accepted_drops, screen_corrections
 from reelhouse.operators.parallelism import use_all_cores
-from reelhouse.plans import duplicates, estimates, profiling, quality, summaries
+from reelhouse.plans import countries, duplicates, estimates, profiling, quality, summaries
 from reelhouse.plans.silver import rejected_titles, silver_rows
 from reelhouse.queries.inputs import RUN_YEAR, raw_titles, raw_titles_spread, silver_titles
 from reelhouse.schema import RECORD_KEY
@@ -115,6 +115,17 @@ def unparsed_value_shapes(spark: SparkSession, data_folder: str) -> DataFrame:
     return profiling.unparsed_shapes(raw_titles(spark, data_folder))
 
 
+def recoverable_dates(spark: SparkSession, data_folder: str) -> DataFrame:
+    """List the dates that Silver leaves null although their meaning is clear, with that meaning."""
+    return profiling.dates_in_other_formats(raw_titles(spark, data_folder))
+
+
+def unlisted_country_spellings(spark: SparkSession, data_folder: str) -> DataFrame:
+    """List the country spellings that the lookup lacks, each with the closest listed country."""
+    names = load_table(spark, data_folder, "country_names")
+    return countries.unlisted_spellings(silver_titles(spark, data_folder), names)
+
+
 def catalog_drift(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
     """Compare the make-up of the incoming valid titles with that of the stored catalog."""
     incoming = silver_rows(raw_titles(spark, data_folder), run_year)

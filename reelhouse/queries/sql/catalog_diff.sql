@@ -1,10 +1,14 @@
 WITH sets AS (
     SELECT is_stored, show_id, count(*) AS row_count,
-        list_sort(list(DISTINCT to_json([COLUMNS(['cast', 'country', 'date_added', 'description', 'director', 'duration_minutes', 'listed_in', 'rating', 'release_year', 'seasons', 'title', 'type'])])::VARCHAR))
-    FROM (SELECT *, true AS is_stored FROM silver_titles UNION ALL BY NAME SELECT *, false AS is_stored FROM @valid_rows)
+        list_sort(list(DISTINCT to_json([COLUMNS(['cast', 'country', 'date_added', 'description',
+            'director', 'duration_minutes', 'listed_in', 'rating', 'release_year', 'seasons',
+            'title', 'type'])])::VARCHAR))
+    FROM (SELECT *, true AS is_stored FROM silver_titles
+        UNION ALL BY NAME SELECT *, false AS is_stored FROM @valid_rows)
     GROUP BY is_stored, show_id
 ), compared AS (
-    SELECT show_id, coalesce(stored.row_count, 0) AS stored_rows, coalesce(fresh.row_count, 0) AS new_rows,
+    SELECT show_id, coalesce(stored.row_count, 0) AS stored_rows,
+        coalesce(fresh.row_count, 0) AS new_rows,
         nullif(concat_ws(',',
             CASE WHEN stored."cast" != fresh."cast" THEN 'cast' END,
             CASE WHEN stored.country != fresh.country THEN 'country' END,
@@ -19,7 +23,8 @@ WITH sets AS (
             CASE WHEN stored.title != fresh.title THEN 'title' END,
             CASE WHEN stored.type != fresh.type THEN 'type' END
         ), '') AS changed_columns
-    FROM (FROM sets WHERE is_stored) AS stored FULL JOIN (FROM sets WHERE NOT is_stored) AS fresh USING (show_id)
+    FROM (FROM sets WHERE is_stored) AS stored
+    FULL JOIN (FROM sets WHERE NOT is_stored) AS fresh USING (show_id)
 )
 SELECT *, CASE WHEN stored_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed'
     WHEN changed_columns IS NULL THEN 'unchanged' ELSE 'changed' END AS status

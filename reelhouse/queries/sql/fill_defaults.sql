@@ -1 +1,2 @@
-SELECT drop_id, line_no, director, "cast", country, rating, listed_in, description FROM @converted_titles
+SELECT drop_id, line_no, director, "cast", country, rating, listed_in, description
+FROM @converted_titles

@@ -1 +1,2 @@
-SELECT rating, drop_id, line_no, audience_group FROM @valid_rows LEFT JOIN @rating_dimension USING (rating)
+SELECT rating, drop_id, line_no, audience_group FROM @valid_rows
+LEFT JOIN @rating_dimension USING (rating)

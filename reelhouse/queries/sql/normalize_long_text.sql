@@ -1,3 +1,5 @@
-SELECT doc_id, nullif(trim(regexp_replace(translate(text, '“”', '""'), '[ \t-\r]+', ' ', 'g'), ' '), '') AS clean_text,
+SELECT doc_id,
+    nullif(trim(regexp_replace(translate(text, '“”', '""'), '[ \t-\r]+', ' ', 'g'), ' '),
+    '') AS clean_text,
     clean_text IS DISTINCT FROM text AS changed
 FROM documents

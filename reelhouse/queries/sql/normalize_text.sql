@@ -1,2 +1,4 @@
-SELECT drop_id, line_no, description, trim(regexp_replace(translate(description, '“”', '""'), '[ \t-\r]+', ' ', 'g'), ' ') AS normalized
+SELECT drop_id, line_no, description,
+    trim(regexp_replace(translate(description, '“”', '""'), '[ \t-\r]+', ' ', 'g'),
+    ' ') AS normalized
 FROM raw_titles

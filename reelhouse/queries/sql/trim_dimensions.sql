@@ -1,2 +1,3 @@
-SELECT year_part, type_part, trim(rating, ' ') AS rating, trim(audience_group, ' ') AS audience_group, trim(country, ' ') AS country
+SELECT year_part, type_part, trim(rating, ' ') AS rating,
+    trim(audience_group, ' ') AS audience_group, trim(country, ' ') AS country
 FROM silver_titles

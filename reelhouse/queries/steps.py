@@ -20,7 +20,8 @@ from reelhouse.queries.inputs import (
     registered,
     silver_titles,
 )
-from reelhouse.schema import DEFAULTED_COLUMNS, RECORD_KEY, UNKNOWN
+from reelhouse.schema import DEFAULTED_COLUMNS, RECORD_KEY, SILVER_SCHEMA, UNKNOWN
+from reelhouse.sinks.layout import file_statistics
 
 
 def _effect(spark: SparkSession, data_folder: str, source: str, **results: Column) -> DataFrame:
@@ -71,6 +72,13 @@ def write_summary_flat(spark: SparkSession, data_folder: str) -> DataFrame:
     return _published_summary(spark, data_folder, "country_summary")
 
 
+def cap_file_rows(spark: SparkSession, data_folder: str, max_rows: int = 1_000) -> DataFrame:
+    """Write the stored catalog with a cap on each file's rows, and describe the files."""
+    table = Lake.scratch(spark).table("capped", SILVER_SCHEMA).capped(max_rows)
+    table.replace(silver_titles(spark, data_folder))
+    return file_statistics(table.read(SILVER_SCHEMA))
+
+
 def normalize_text(spark: SparkSession, data_folder: str) -> DataFrame:
     """Collapse whitespace, straighten double quotes and trim the descriptions."""
     return _effect(spark, data_folder, "description", normalized=text.normalize_text("description"))

@@ -17,7 +17,7 @@ def cluster_by_keys(rows: DataFrame, *keys: str) -> DataFrame:
     Spark splits a key that outgrows the advisory partition size over several tasks. It would also
     give a tiny input to a single task, which would then open every folder's file in turn.
     """
-    if keys and input_bytes(rows) < _TINY_INPUT_BYTES:
+    if input_bytes(rows) < _TINY_INPUT_BYTES:
         return rows.repartition(small_input_tasks(rows), *keys)
     return rows.hint("rebalance", *keys)
 
@@ -27,6 +27,14 @@ def spread_round_robin(rows: DataFrame, tasks: int) -> DataFrame:
     return rows.repartition(tasks)
 
 
+def gather_into_files(rows: DataFrame, files: int | None = None) -> DataFrame:
+    """Gather the few rows that a filter leaves in each task into even files.
+
+    Their number is `files`, or else as many as Spark finds right for their size.
+    """
+    return spread_round_robin(rows, files) if files else rows.hint("rebalance")
+
+
 def pack_into_files(stored: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
     """Arrange rows read from files so that each key fills as few files of `max_rows` as it can.
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from reelhouse import storage
 from reelhouse.operators.columns import conform, quoted
 from reelhouse.operators.joins import join_per_key
-from reelhouse.sinks.layout import cluster_by_keys, pack_into_files, spread_round_robin
+from reelhouse.sinks.layout import cluster_by_keys, pack_into_files
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -21,7 +21,7 @@ Partition = dict[str, object]
 
 @dataclasses.dataclass(frozen=True)
 class Table:
-    """A stored table. `schema` types its partition columns and describes it while it is empty.
+    """A stored table. `schema` types its partition columns and describes it until it is written.
 
     Writes leave no marker of their own. The job calls `mark_complete` once everything that belongs
     together is written.
@@ -39,8 +39,12 @@ class Table:
 
     def stored_schema(self) -> StructType:
         """The columns of the stored files, extra ones included, then the partition columns."""
-        sample = storage.any_data_file(self.spark, self.path)
-        found = self.spark.read.parquet(sample).schema if sample else self.schema
+        if sample := storage.any_data_file(self.spark, self.path):
+            found = self.spark.read.parquet(sample).schema
+        elif last_written := storage.read_text(self.spark, self._schema_file):
+            found = StructType.fromJson(json.loads(last_written))
+        else:
+            found = self.schema
         data_fields = [field for field in found if field.name not in self.partition_by]
         return StructType(data_fields + [self.schema[name] for name in self.partition_by])
 
@@ -51,33 +55,34 @@ class Table:
             return conform(self.spark.range(0), schema)
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def replace(self, rows: DataFrame, files: int | None = None) -> None:
-        """Replace the whole table, and its marker, with rows that do not depend on it.
-
-        With `files`, the rows are dealt out evenly to that many write tasks.
-        """
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table, and its marker, with rows that do not depend on it."""
         self.finish_interrupted_change()
-        arranged = spread_round_robin(rows, files) if files else self._balanced(rows)
-        self._overwrite(arranged, "static")
+        self._overwrite(self.clustered(rows), "static")
 
     def append(self, rows: DataFrame) -> None:
         self.finish_interrupted_change()
-        self._writer(self._balanced(rows)).mode("append").parquet(self.path)
+        self._writer(self.clustered(rows)).mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet, so that doing it twice does no harm."""
+        """Append the rows whose key is not stored yet, so that doing it twice does no harm.
+
+        The keys are looked for only in the partitions that the rows belong in.
+        """
         if storage.any_data_file(self.spark, self.path):
             stored = self.read()
             if not set(key) <= set(stored.columns):
                 raise ValueError(f"{self.path} lacks the columns that identify a row: {key}.")
-            missing = join_per_key(rows, stored.select(*key), key, "anti")
+            if self.partition_by:
+                stored = stored.where(self.in_partitions(self.partitions_of(rows)))
+            missing = join_per_key(rows, stored.select(*key).distinct(), key, "anti")
             rows = conform(missing, stored.schema)
         self.append(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows belong in, with rows that do not depend on them."""
         self.finish_interrupted_change()
-        self._overwrite(self._balanced(rows), "dynamic")
+        self._overwrite(self.clustered(rows), "dynamic")
 
     def rewrite(self, rows: DataFrame, partitions: Sequence[Partition] = ()) -> None:
         """Replace part of the table with rows that may be derived from it.
@@ -111,6 +116,10 @@ class Table:
             return None
         return storage.modified_at(self.spark, f"{self.path}/{SUCCESS_MARKER}")
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows arranged to give few files per partition; as they are if there are none."""
+        return cluster_by_keys(rows, *self.partition_by) if self.partition_by else rows
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that the rows belong in: one small record per folder."""
         found = rows.select(*self.partition_by).distinct().collect()
@@ -125,6 +134,10 @@ class Table:
         wanted = F.from_json(F.lit(json.dumps(list(partitions))), f"array<{key_type}>")
         return F.array_contains(wanted, F.struct(*self.partition_by))
 
+    @property
+    def _schema_file(self) -> str:
+        return f"{self.path}/_schema.json"
+
     @property
     def _staging_folder(self) -> str:
         parent, _, name = self.path.rstrip("/").rpartition("/")
@@ -146,7 +159,7 @@ class Table:
         if self.max_rows_per_file and self.partition_by:
             arranged = pack_into_files(rows, self.partition_by, self.max_rows_per_file)
         else:
-            arranged = self._balanced(rows)
+            arranged = self.clustered(rows)
         self._overwrite(arranged, "dynamic" if self.partition_by else "static")
         if plan["partitions"]:
             filled = self.partitions_of(rows)
@@ -168,12 +181,12 @@ class Table:
         for partition in partitions:
             self.spark.sql(statement, args=partition, target=target, no_rows=no_rows)
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        return cluster_by_keys(rows, *self.partition_by)
-
     def _overwrite(self, rows: DataFrame, partition_mode: str) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", partition_mode)
         writer.mode("overwrite").parquet(self.path)
+        # A partitioned table without rows has no file that would tell its columns.
+        if self.partition_by:
+            storage.write_text(self.spark, self._schema_file, rows.schema.json())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(*self.partition_by).options(**self._options)

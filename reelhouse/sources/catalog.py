@@ -18,11 +18,6 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_text(location)}")
 
 
-def registered_schema(spark: SparkSession, name: str) -> StructType:
-    """The table's columns; none if there is no such table."""
-    return spark.table(name).schema if spark.catalog.tableExists(name) else StructType()
-
-
 def register_table(
     spark: SparkSession,
     name: str,

@@ -1,32 +1,16 @@
-"""The raw folder as a table of files: `object_key`, and the file's whole text in `body`.
+"""The upload history of the raw folder: a table with one row per upload or deletion.
 
-The files come either from the folder itself or from its upload history, a table with one row per
-upload or deletion: `file_id`, `object_key`, `provider`, `uploaded_at` and `body`, which is null for
-a deletion.
+Its columns are `file_id`, `object_key`, `provider`, `uploaded_at`, and the file's whole text in
+`body`, which is null for a deletion.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.ranking import latest_per_key
 
 UPLOAD_ORDER = ("uploaded_at", "file_id")
 
-# The files that hold records. Spark also skips names that start with a dot or an underscore.
-FOLDER_OPTIONS = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.{csv,jsonl}"}
-
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV and JSON-lines files under a folder, at any depth."""
-    return as_files(spark.read.options(**FOLDER_OPTIONS).format("text").load(folder))
-
-
-def as_files(texts: DataFrame) -> DataFrame:
-    """Name the rows of a whole-file text scan, batch or streaming, after their files."""
-    return texts.select(
-        F.col("_metadata.file_path").alias("object_key"), F.col("value").alias("body")
-    )
-
 
 def newest_upload_ids(history: DataFrame) -> DataFrame:
     """The `file_id` of each key's last upload or deletion."""

@@ -6,7 +6,7 @@ reorders columns would silently swap values. Here every file is read by its own
 The input has one row per file, with its `object_key` and its whole text in `body`. The output has
 one row per record: `line_no` is its place among the file's records, from 1, and `fields` maps the
 column names to their text. That is null for a malformed record, whose text is kept in
-`malformed_text` instead.
+`malformed_text` instead, and the reason in `fault`.
 """
 
 from collections.abc import Iterable, Sequence
@@ -41,60 +41,51 @@ def is_jsonl() -> Column:
 
 def csv_header(body: Column | str) -> Column:
     """The trimmed, lower-cased names in a CSV text's first record; null if it has no record."""
-    first = F.regexp_substr(F.regexp_replace(body, _BYTE_ORDER_MARK, ""), F.lit(_CSV_RECORD))
+    first = F.regexp_substr(_without_byte_order_mark(body), F.lit(_CSV_RECORD))
     return F.transform(_csv_fields(first), _column_name)
 
 
-def csv_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The records of the CSV files, beside the files' `keep` columns.
+def read_records(files: DataFrame, keep: Sequence[str], with_headers: bool = False) -> DataFrame:
+    """The records of all CSV and JSON-lines files, in one pass, beside the files' `keep` columns.
 
-    A record is malformed if it has more or fewer fields than its header. So are all records under
-    a header that names a column twice, since their values cannot be told apart.
+    Files with other endings are ignored. `with_headers` adds each CSV header as line 0, with null
+    for every value.
     """
-    texts = F.regexp_extract_all(
-        F.regexp_replace("body", _BYTE_ORDER_MARK, ""), F.lit(_CSV_RECORD), 0
-    )
-    records = (
-        files.where(is_csv())
-        .select(*keep, "body", csv_header("body").alias("_header"))
-        .select(*keep, "_header", F.posexplode(texts).alias("line_no", "_text"))
-        .where(F.col("line_no") > 0)
-    )
-    split = _spread(records).withColumn("_values", _csv_fields(F.col("_text")))
-    width = F.size("_header")
-    fits = (F.size("_values") == width) & (F.size(F.array_distinct("_header")) == width)
-    return _as_records(split, keep, F.when(fits, F.map_from_arrays("_header", "_values")))
-
-
-def jsonl_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The records of the JSON-lines files, beside the files' `keep` columns.
-
-    A line is malformed unless it is one complete JSON object. Numbers become their digits. Of keys
-    that differ only in case or outer spaces, the first counts.
-    """
-    lines = F.regexp_extract_all("body", F.lit(_NON_BLANK_LINE), 0)
+    texts = F.when(
+        is_csv(), F.regexp_extract_all(_without_byte_order_mark("body"), F.lit(_CSV_RECORD), 0)
+    ).otherwise(F.regexp_extract_all("body", F.lit(_NON_BLANK_LINE), 0))
     records = (
-        files.where(is_jsonl())
-        .select(*keep, F.posexplode(lines).alias("line_no", "_text"))
-        .withColumn("line_no", F.col("line_no") + 1)
+        files.where(is_csv() | is_jsonl())
+        .withColumn("_header", F.when(is_csv(), csv_header("body")))
+        .select(*keep, "_header", F.posexplode(texts).alias("_place", "_text"))
+        .withColumn("line_no", F.col("_place") + F.isnull("_header").cast("int"))
+        .where(F.col("line_no") >= (0 if with_headers else 1))
     )
-    wrapped = F.concat(F.lit("["), "_text", F.lit(f',{{"{_END_KEY}":""}}]'))
-    parsed = _spread(records).withColumn(
-        "_parsed", F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
+    return parse_records(share_out(records), keep)
+
+
+def share_out(texts: DataFrame) -> DataFrame:
+    """Spread record texts evenly before they are parsed, so that a huge file delays no task."""
+    return texts.hint("rebalance")
+
+
+def parse_records(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Records from their `line_no`, `_text` and CSV `_header`, which is null for a JSON line."""
+    in_csv = F.isnotnull("_header")
+    split = texts.withColumns(
+        {
+            "_values": F.when(in_csv, _csv_fields(F.col("_text"))),
+            "_parsed": F.when(~in_csv, _parse_json_line("_text")),
+        }
+    ).withColumn("_keys", F.transform(F.map_keys(F.get("_parsed", 0)), _column_name))
+    fields = F.when(in_csv, _csv_record()).otherwise(_json_record())
+    return split.withColumn("fields", fields).select(
+        *keep,
+        "line_no",
+        "fields",
+        F.when(F.isnull("fields"), F.col("_text")).alias("malformed_text"),
+        F.when(F.isnull("fields"), _fault()).alias("fault"),
     )
-    is_one_value = (F.size("_parsed") == 2) & F.map_contains_key(F.get("_parsed", 1), _END_KEY)
-    objects = parsed.withColumn("_object", F.when(is_one_value, F.get("_parsed", 0)))
-    named = objects.withColumn("_names", F.transform(F.map_keys("_object"), _column_name))
-    entries = F.filter(
-        F.arrays_zip("_names", F.map_values("_object")),
-        lambda entry, index: F.array_position("_names", entry["_names"]) == index + 1,
-    )
-    return _as_records(named, keep, F.map_from_entries(entries))
-
-
-def read_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The records of all CSV and JSON-lines files. Files with other endings are ignored."""
-    return csv_records(files, keep).unionByName(jsonl_records(files, keep))
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
@@ -106,20 +97,25 @@ def field_value(name: str) -> Column:
     return F.nullif(F.try_element_at("fields", F.lit(name)), F.lit(""))
 
 
-def with_record_key(records: DataFrame, file_key: str) -> DataFrame:
-    """Treat each file as one delivery, whose `drop_id` is a hash of its key."""
-    return records.withColumn("drop_id", F.xxhash64(file_key))
+def read_deliveries(files: DataFrame, file_key: str = "object_key") -> DataFrame:
+    """The files' records and headers, with each file as one delivery: a hash of it is `drop_id`."""
+    keyed = files.withColumn("drop_id", F.xxhash64(file_key))
+    return read_records(keyed, [file_key, "drop_id"], with_headers=True)
 
 
 def records_as_table(records: DataFrame, keep: Sequence[str], columns: Iterable[str]) -> DataFrame:
     """The well-formed records as rows, with the given columns as untrimmed text."""
     values = [field_value(name).alias(name) for name in columns]
-    return records.where(F.isnull("malformed_text")).select(*keep, *values)
+    well_formed = F.isnull("malformed_text") & (F.col("line_no") > 0)
+    return records.where(well_formed).select(*keep, *values)
 
 
-def _spread(records: DataFrame) -> DataFrame:
-    """Share out the record texts before they are parsed, so that a huge file delays no task."""
-    return records.hint("rebalance")
+def _without_byte_order_mark(body: Column | str) -> Column:
+    return F.regexp_replace(body, _BYTE_ORDER_MARK, "")
+
+
+def _column_name(name: Column) -> Column:
+    return F.lower(F.trim(name))
 
 
 def _csv_fields(record: Column) -> Column:
@@ -133,12 +129,41 @@ def _unquote(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _column_name(name: Column) -> Column:
-    return F.lower(F.trim(name))
+def _csv_record() -> Column:
+    """The `_values` by the names of their `_header`, if they are as many.
+
+    Under a header that names a column twice, values cannot be told apart and no record is sound.
+    """
+    names = F.array_distinct("_header")
+    no_values = F.array_repeat(F.lit(None).cast("string"), F.size(names))
+    fits = (F.size("_values") == F.size("_header")) & (F.size(names) == F.size("_header"))
+    return F.when(F.col("line_no") == 0, F.map_from_arrays(names, no_values)).when(
+        fits, F.map_from_arrays("_header", "_values")
+    )
 
 
-def _as_records(rows: DataFrame, keep: Sequence[str], fields: Column) -> DataFrame:
-    malformed_text = F.when(F.isnull("fields"), F.col("_text"))
-    return rows.withColumn("fields", fields).select(
-        *keep, "line_no", "fields", malformed_text.alias("malformed_text")
+def _fault() -> Column:
+    return (
+        F.when(F.isnull("_header"), "NOT_ONE_JSON_OBJECT")
+        .when(F.size("_values") < F.size("_header"), "TOO_FEW_FIELDS")
+        .when(F.size("_values") > F.size("_header"), "TOO_MANY_FIELDS")
+        .otherwise("REPEATED_COLUMN_NAME")
+    )
+
+
+def _parse_json_line(line: str) -> Column:
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_KEY}":""}}]'))
+    return F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
+
+
+def _json_record() -> Column:
+    """The `_parsed` line by its `_keys`, if it is exactly one object. Numbers become their digits.
+
+    Of keys that differ only in case or outer spaces, the first counts.
+    """
+    is_one_value = (F.size("_parsed") == 2) & F.map_contains_key(F.get("_parsed", 1), _END_KEY)
+    entries = F.filter(
+        F.arrays_zip("_keys", F.map_values(F.get("_parsed", 0))),
+        lambda entry, index: F.array_position("_keys", entry["_keys"]) == index + 1,
     )
+    return F.when(is_one_value, F.map_from_entries(entries))

@@ -10,13 +10,8 @@ from reelhouse.operators.materialize import materialized
 from reelhouse.plans.gold import gold_totals
 from reelhouse.plans.silver import build_silver
 from reelhouse.schema import RECORD_KEY, SILVER_SCHEMA, TITLE_COLUMNS
-from reelhouse.sources.landing import FOLDER_OPTIONS, as_files
-from reelhouse.sources.records import (
-    malformed_records,
-    read_records,
-    records_as_table,
-    with_record_key,
-)
+from reelhouse.sources.folder import WHOLE_FILES, as_files
+from reelhouse.sources.records import malformed_records, read_deliveries, records_as_table
 from reelhouse.streaming.runner import append_to, await_all, on_each_batch, watch_folder
 
 _COMMIT_LOG = "_spark_metadata"
@@ -24,7 +19,7 @@ _COMMIT_LOG = "_spark_metadata"
 
 def watch_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV and JSON-lines files that appear under a folder, as a stream of whole files."""
-    return as_files(watch_folder(spark, folder, "value string", "text", **FOLDER_OPTIONS))
+    return as_files(watch_folder(spark, folder, "value string", "text", **WHOLE_FILES))
 
 
 def ingest_on_arrival(
@@ -42,11 +37,9 @@ def ingest_files_on_arrival(
     files: DataFrame, lake: Lake, run_year: int, every: str | None = None, lossless: bool = False
 ) -> list[StreamingQuery]:
     """As `ingest_on_arrival`, for a stream of raw files. Malformed records are set aside."""
-    records = read_records(files, ["object_key"])
+    records = read_deliveries(files)
     malformed = malformed_records(records)
-    titles = records_as_table(
-        with_record_key(records, "object_key"), ["object_key", *RECORD_KEY], TITLE_COLUMNS
-    )
+    titles = records_as_table(records, ["object_key", *RECORD_KEY], TITLE_COLUMNS)
     return [
         *ingest_on_arrival(titles, lake, run_year, every, lossless),
         append_to(malformed, lake.table(MALFORMED_TABLE, malformed.schema), lake, every),

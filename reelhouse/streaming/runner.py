@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from reelhouse.jobs.lake import Lake
-from reelhouse.sinks.layout import cluster_by_keys
 from reelhouse.sinks.table import Table
 
 # A backlog is worked off in batches of this size, which also bounds what one hot key can bring.
@@ -35,7 +34,7 @@ def watch_folder(
 def append_to(rows: DataFrame, table: Table, lake: Lake, every: str | None) -> StreamingQuery:
     """Append a stream to a table exactly once. Readers see only files in the table's commit log."""
     writer = (
-        (cluster_by_keys(rows, *table.partition_by) if table.partition_by else rows)
+        table.clustered(rows)
         .writeStream.format("parquet")
         .options(path=table.path, compression="snappy")
         .partitionBy(*table.partition_by)

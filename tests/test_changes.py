@@ -198,6 +198,11 @@ def test_the_gate_passes_a_fifth_of_bad_rows_and_no_more(spark, lake):
     assert sorted(tuples(gate_report(lake))) == [(1, 5, 1, True, 4, 1), (2, 4, 1, False, 0, 4)]
 
 
+def test_the_gate_may_hold_back_everything(spark, lake):
+    publish_accepted_drops(lake, raw_frame(spark, {}, {"title": None}), RUN_YEAR)
+    assert tuples(gate_report(lake)) == [(1, 2, 1, False, 0, 2)]
+
+
 def test_slipped_durations_are_released_once_even_after_a_stop(spark, lake, monkeypatch):
     slipped = {"rating": "74 min", "duration": None, "line_no": 1}
     still_bad = {"rating": "2 seasons", "duration": " ", "line_no": 2}

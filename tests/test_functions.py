@@ -98,7 +98,8 @@ def test_the_run_year_follows_the_given_day():
     assert times.as_of_year(date(2025, 12, 31)) == 2025
 
 
-messy_text = st.text(st.sampled_from(" \t\n\r\x0b\x0c\u00a0“”’.,+-019aMinSeason😀"), max_size=30)
+MESSY_CHARACTERS = " \t\n\r\x0b\x0c\u00a0“”’.,+-019aMinSeason😀"
+messy_text = st.text(st.sampled_from(MESSY_CHARACTERS), max_size=30)
 
 
 @settings(max_examples=5, deadline=None, database=None)

@@ -97,7 +97,7 @@ def test_there_is_an_answer_even_with_nothing_to_learn_from(spark, tmp_path):
         examples, audience.train_audience_model(examples, str(tmp_path / "a"))
     )
     assert sorted(tuples(suggested, "label", "confidence"), key=str) == [
-        ("Teen", pytest.approx(1 / 3)), (None, pytest.approx(1 / 3))
+        ("Teen", 0.3333), (None, 0.3333)
     ]
 
     examples = genres.genre_examples(silver)

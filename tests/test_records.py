@@ -3,15 +3,19 @@
 import csv
 import io
 import json
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelhouse.jobs.ingest import MALFORMED_TABLE, RAW_TABLE, discover_raw_table, ingest_titles
+from reelhouse.sources.datasets import load_table
 from reelhouse.sources.discovery import register_uniform_files
-from reelhouse.sources.landing import current_files, read_folder
-from reelhouse.sources.records import read_records
+from reelhouse.sources.folder import read_folder
+from reelhouse.sources.landing import current_files
+from reelhouse.sources.records import read_deliveries, read_records
 from tests.builders import UPLOAD_SCHEMA, at, bag, frame, tuples
 
 
@@ -117,7 +121,7 @@ def test_discovery_infers_types_and_keeps_vanished_columns(spark, lake):
         "b.jsonl": '{"n": 2, "x": "1.5"}',
         "c.csv": "unused\n",
     }
-    assert sorted(tuples(discover_raw_table(lake, files_of(spark, first)))) == [
+    assert sorted(tuples(discover_raw_table(lake, read_deliveries(files_of(spark, first))))) == [
         ("", "string", 1, 1),
         ("big", "double", 1, 1),
         ("n", "bigint", 2, 2),
@@ -128,7 +132,8 @@ def test_discovery_infers_types_and_keeps_vanished_columns(spark, lake):
     name = lake.catalog_name(RAW_TABLE)
     assert bag(spark.table(name), "n", "x") == {(-1, 1.0): 1, (2, 1.5): 1}
 
-    discover_raw_table(lake, files_of(spark, {"d.csv": "added,n\nnew,text\n"}))
+    second = {"d.csv": "added,n\nnew,text\n"}
+    discover_raw_table(lake, read_deliveries(files_of(spark, second)))
     assert tuples(spark.table(name), "n", "x", "added") == [("text", None, "new")]
 
 
@@ -147,10 +152,28 @@ def test_a_folder_is_read_at_any_depth(spark, tmp_path):
     (tmp_path / "north" / "a.csv").write_text("\ufeffa\n1\n", encoding="utf-8")
     (tmp_path / "b.jsonl").write_text('{"a": 2}\n')
     (tmp_path / "notes.txt").write_text("a\n3\n")
-    records = read_records(read_folder(spark, str(tmp_path)), [])
+    records = read_folder(spark, str(tmp_path)).where("line_no > 0")
     assert sorted(row.fields["a"] for row in records.collect()) == ["1", "2"]
 
 
+def test_large_files_give_the_same_records_as_whole_ones(spark, data_root, tmp_path):
+    uploads = load_table(spark, f"{data_root}/sf0.01", "landing_files").where("body IS NOT NULL")
+    bodies = {f"{row.file_id}-{Path(row.object_key).name}": row.body for row in uploads.collect()}
+    bodies[
+        "odd [1].csv"
+    ] = '\r\n"A", b\r\n1,"x\r\n\ny"\r\n\r\n\r\n"",\r\n# no comment,5" disk\r\n1,2,3'
+    bodies["narrow.csv"] = 'a\n"say ""hi"""\n \\ \n'
+    for name, body in bodies.items():
+        (tmp_path / name).write_text(body, encoding="utf-8", newline="")
+
+    def content(limit: int) -> Counter:
+        records = read_folder(spark, str(tmp_path), limit).where("line_no > 0")
+        assert max(bag(records, "drop_id", "line_no").values()) == 1
+        return bag(records.selectExpr("object_key", "to_json(fields)", "fault"))
+
+    assert content(limit=0) == content(limit=2**30)
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
 def test_uniform_files_are_registered_where_they_lie(spark, lake, file_format):
     rows = frame(spark, [("s1", ' a, "b"\nc ')], "show_id string, title string")

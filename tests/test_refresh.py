@@ -69,6 +69,7 @@ def test_a_refresh_follows_added_rewritten_and_deleted_files(spark, tmp_path):
     refresh_lake(spark, str(raw), folder, RUN_YEAR)
 
     assert partition_folders(lake) == ["year_part=2003/type_part=MOVIE"]
+    assert "episodes" not in lake.silver.read().columns
     assert lake.quarantine.read().isEmpty()
     assert tuples(lake.gold.read_summary("titles_by_year_type")) == [(2003, "MOVIE", 2)]
     assert tuples(lake.gold.read_summary("country_summary")) == [("UNKNOWN", 2)]
