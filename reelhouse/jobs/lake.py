@@ -1,8 +1,6 @@
 """Where a lake keeps its tables, and under which names the catalog knows them."""
 
 import hashlib
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,15 +56,16 @@ class Lake:
         self.silver.replace(rows)
         self.silver.mark_complete()
 
-    @contextmanager
-    def changing_silver(self) -> Iterator[DataFrame]:
-        """The stored Silver, for a job that changes part of it; marked anew if the job succeeds."""
-        silver = self.silver
-        silver.finish_interrupted_change()
-        if silver.version() is None:
-            raise RuntimeError(f"{silver.path} is not marked complete; refresh it first.")
-        yield silver.read()
-        silver.mark_complete()
+    def ready_silver_for_change(self) -> None:
+        """Complete an interrupted change, and refuse a Silver that no refresh has finished."""
+        self.silver.finish_interrupted_change()
+        if self.silver.version() is None:
+            raise RuntimeError(f"{self.silver.path} is not marked complete; refresh it first.")
+
+    def open_silver(self) -> DataFrame:
+        """The stored Silver, for a job that is about to change part of it."""
+        self.ready_silver_for_change()
+        return self.silver.read()
 
     def catalog_name(self, name: str) -> str:
         """A table's full name in the catalog. The database is created if it is missing."""

@@ -13,10 +13,11 @@ from reelhouse.sinks.layout import file_statistics
 
 def backfill_years(lake: Lake, raw: DataFrame, first: int, last: int, run_year: int) -> None:
     """Rebuild the partitions of the years `first` to `last`, both inclusive, from raw rows."""
-    in_range = F.col("year_part").between(first, last)
-    with lake.changing_silver() as stored:
-        rebuilt = conform(silver_rows(raw, run_year).where(in_range), stored.schema)
-        lake.silver.rewrite(rebuilt, lake.silver.partitions_of(stored.where(in_range)))
+    stored = lake.open_silver()
+    stale = lake.silver.partitions_of(stored.where(F.col("year_part").between(first, last)))
+    # A valid row's partition is its release year, which Spark can test before cleaning the row.
+    rebuilt = silver_rows(raw, run_year).where(F.col("release_year").between(first, last))
+    lake.silver.rewrite(conform(rebuilt, stored.schema), stale)
 
 
 def compact_silver(lake: Lake, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
@@ -25,14 +26,14 @@ def compact_silver(lake: Lake, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> No
     Afterwards a partition has at most twice the files that it needs, and as a rule no spare one.
     """
     silver = lake.silver.capped(max_rows_per_file)
-    with lake.changing_silver() as stored:
-        needed = F.ceil(F.col("row_count") / max_rows_per_file)
-        untidy = file_statistics(stored, PARTITION_COLUMNS).where(
-            (F.col("file_count") > needed) | (F.col("largest_file_rows") > max_rows_per_file)
-        )
-        partitions = silver.partitions_of(untidy)
-        if partitions:
-            silver.rewrite(stored.where(silver.in_partitions(partitions)))
+    stored = lake.open_silver()
+    needed = F.ceil(F.col("row_count") / max_rows_per_file)
+    untidy = file_statistics(stored, PARTITION_COLUMNS).where(
+        (F.col("file_count") > needed) | (F.col("largest_file_rows") > max_rows_per_file)
+    )
+    partitions = silver.partitions_of(untidy)
+    if partitions:
+        silver.rewrite(stored.where(silver.in_partitions(partitions)))
 
 
 def partition_sizes(silver: DataFrame) -> DataFrame:

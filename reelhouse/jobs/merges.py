@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from reelhouse.jobs.lake import Lake
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize
-from reelhouse.plans.corrections import correct_silver, count_edits, edits_per_title
+from reelhouse.plans.corrections import correct_silver, silver_edits
 from reelhouse.plans.gold import DIMENSIONS
 from reelhouse.plans.silver import build_silver
 from reelhouse.plans.versions import merge_changes
-from reelhouse.schema import DEFAULTED_COLUMNS, RECORD_KEY
+from reelhouse.schema import RECORD_KEY
 from reelhouse.sinks.layout import gather_into_files
 
 
@@ -41,16 +41,16 @@ def upsert_silver(lake: Lake, raw: DataFrame, run_year: int) -> Merge:
     """
     silver = lake.silver
     versions, rejects = build_silver(raw, run_year)
-    with lake.changing_silver() as stored:
-        replaced, added = merge_changes(stored, versions)
-        removed = materialize(replaced.select("show_id", *DIMENSIONS))
-        touched = silver.partitions_of(removed.unionByName(added.select(*removed.columns)))
-        kept = join_per_key(
-            stored.where(silver.in_partitions(touched)), added.select("show_id"), "show_id", "anti"
-        )
-        lake.quarantine.append_missing(gather_into_files(rejects), RECORD_KEY)
-        lake.quarantine.mark_complete()
-        silver.rewrite(kept.unionByName(added), touched)
+    stored = lake.open_silver()
+    replaced, added = merge_changes(stored, versions)
+    removed = materialize(replaced.select("show_id", *DIMENSIONS))
+    touched = silver.partitions_of(removed.unionByName(added.select(*removed.columns)))
+    kept = join_per_key(
+        stored.where(silver.in_partitions(touched)), added.select("show_id"), "show_id", "anti"
+    )
+    lake.quarantine.append_missing(gather_into_files(rejects), RECORD_KEY)
+    lake.quarantine.mark_complete()
+    silver.rewrite(kept.unionByName(added), touched)
     return Merge(removed, added)
 
 
@@ -61,8 +61,8 @@ def apply_corrections(lake: Lake, corrections: DataFrame) -> DataFrame:
     number of `corrected_fields`.
     """
     silver = lake.silver
-    edits = materialize(edits_per_title(corrections, DEFAULTED_COLUMNS))
-    with lake.changing_silver() as stored:
-        touched = silver.partitions_of(join_per_key(stored, edits, "show_id", "semi"))
-        silver.rewrite(correct_silver(stored.where(silver.in_partitions(touched)), edits), touched)
-    return edits.select("show_id", count_edits().alias("corrected_fields"))
+    edits = materialize(silver_edits(corrections))
+    stored = lake.open_silver()
+    touched = silver.partitions_of(join_per_key(stored, edits, "show_id", "semi"))
+    silver.rewrite(correct_silver(stored.where(silver.in_partitions(touched)), edits), touched)
+    return edits.select("show_id", F.col("fields_set").alias("corrected_fields"))

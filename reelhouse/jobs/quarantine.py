@@ -37,13 +37,9 @@ def publish_accepted_drops(
         reasons = F.concat_ws(
             REASON_SEPARATOR, "validation_error", F.when(~F.col("accepted"), REJECTED_DROP)
         )
-        publish_with_markers(
-            lake,
-            as_silver(gated.where(is_published).drop("accepted", "is_valid", "validation_error")),
-            gated.where(~is_published)
-            .withColumn("validation_error", reasons)
-            .drop("accepted", "is_valid"),
-        )
+        published = gated.where(is_published).drop("accepted", "is_valid", "validation_error")
+        held = gated.where(~is_published).withColumn("validation_error", reasons)
+        publish_with_markers(lake, as_silver(published), held.drop("accepted", "is_valid"))
 
 
 def gate_report(lake: Lake) -> DataFrame:
@@ -115,9 +111,9 @@ def _release(lake: Lake, judged: DataFrame, untouched: DataFrame) -> None:
     Silver gets them first, and only if it lacks them, so a run that stops between the two writes
     neither loses a row nor adds it twice when it is repeated.
     """
-    with lake.changing_silver():
-        released = conform(judged.where("is_valid"), untouched.schema).drop("validation_error")
-        lake.silver.append_missing(as_silver(released), RECORD_KEY)
-        remaining = conform(judged.where("NOT is_valid"), untouched.schema)
-        lake.quarantine.rewrite(untouched.unionByName(remaining))
-        lake.quarantine.mark_complete()
+    released = conform(judged.where("is_valid"), untouched.schema).drop("validation_error")
+    lake.ready_silver_for_change()
+    lake.silver.append_missing(as_silver(released), RECORD_KEY)
+    lake.silver.mark_complete()
+    remaining = conform(judged.where("NOT is_valid"), untouched.schema)
+    lake.quarantine.rewrite(untouched.unionByName(remaining))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.lists import list_entries
 from reelhouse.learning.features import is_held_out, one_row_per_title, saved, telling_words, words
 
-# The model holds one weight per genre and feature. More genres than this mean a broken column.
+# The model holds one weight per genre and feature. Only this many genres can be suggested.
 MAX_GENRES = 1_000
 
 
@@ -36,9 +36,8 @@ def train_genre_model(examples: DataFrame, folder: str) -> PipelineModel | None:
     training = titles.select(
         "tokens", (1 / F.size("genres")).alias("weight"), F.explode("genres").alias("genre")
     )
-    genres = sorted(row.genre for row in training.select("genre").distinct().take(MAX_GENRES + 1))
-    if len(genres) > MAX_GENRES:
-        raise ValueError(f"The titles are listed in more than {MAX_GENRES} different genres.")
+    commonest = training.groupBy("genre").count().orderBy(F.desc("count"), "genre")
+    genres = [row.genre for row in commonest.take(MAX_GENRES)]
     if not genres:
         return None
     target = F.array_position(F.lit(genres), F.col("genre")) - 1
@@ -47,13 +46,15 @@ def train_genre_model(examples: DataFrame, folder: str) -> PipelineModel | None:
         NaiveBayes(featuresCol="counts", labelCol="target", weightCol="weight"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=genres),
     ]
-    return saved(Pipeline(stages=stages).fit(training.withColumn("target", target)), folder)
+    numbered = training.withColumn("target", target).where(F.col("target") >= 0)
+    return saved(Pipeline(stages=stages).fit(numbered), folder)
 
 
 def suggest_genre(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Per title: its listed `genres` as text, and the one `predicted`."""
-    scored = model.transform(examples) if model else examples.withColumn(
-        "predicted", F.lit(None).cast("string")
-    )
+    if model:
+        scored = model.transform(examples)
+    else:
+        scored = examples.withColumn("predicted", F.lit(None).cast("string"))
     listed = F.when(F.size("genres") > 0, F.array_join("genres", ", "))
     return scored.select("show_id", listed.alias("genres"), "held_out", "predicted")

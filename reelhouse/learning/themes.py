@@ -44,19 +44,17 @@ def assign_themes(examples: DataFrame, model: PipelineModel | None) -> DataFrame
             "show_id", "CAST(NULL AS INT) AS theme", "CAST(NULL AS STRING) AS theme_words"
         )
     vocabulary = model.stages[0].vocabulary
-    names = [
-        ", ".join(
-            vocabulary[word]
-            for word in np.argsort(-centre, kind="stable")[:WORDS_PER_THEME]
-            if centre[word] > 0
-        )
-        for centre in model.stages[-1].clusterCenters()
-    ]
+    names = [_leading_words(centre, vocabulary) for centre in model.stages[-1].clusterCenters()]
     theme = F.when(_has_known_word(), F.col("prediction"))
     return model.transform(examples).select(
         "show_id", theme.alias("theme"), F.get(F.lit(names), theme).alias("theme_words")
     )
 
 
+def _leading_words(centre: np.ndarray, vocabulary: list[str]) -> str:
+    heaviest = np.argsort(-centre, kind="stable")[:WORDS_PER_THEME]
+    return ", ".join(vocabulary[word] for word in heaviest if centre[word] > 0)
+
+
 def _has_known_word() -> Column:
     return F.size(F.unwrap_udt("counts")["indices"]) > 0

@@ -59,9 +59,12 @@ def failure_reasons(rules: Sequence[Rule], null_fails: bool = True) -> Column:
 
 def with_verdict(rows: DataFrame, rules: Sequence[Rule], null_fails: bool = True) -> DataFrame:
     """Add `is_valid` and `validation_error` to every row."""
-    return rows.withColumns(
-        {"is_valid": passes_all(rules), "validation_error": failure_reasons(rules, null_fails)}
+    verdict = F.struct(
+        passes_all(rules).alias("is_valid"),
+        failure_reasons(rules, null_fails).alias("validation_error"),
     )
+    judged = _evaluate_once(rows.drop("is_valid", "validation_error"), "_verdict", verdict)
+    return judged.select("*", "_verdict.*").drop("_verdict")
 
 
 def valid_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

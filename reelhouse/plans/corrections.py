@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.text import has_content
+from reelhouse.functions.text import has_content, tidy_code, tidy_text
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.rules import Rule, rule_allowed_values, with_verdict
 from reelhouse.plans.audience import audience_of
-from reelhouse.plans.silver import judge_titles, tidied
+from reelhouse.plans.silver import CODE_COLUMNS, judge_titles, tidied
 from reelhouse.schema import DEFAULTED_COLUMNS, DERIVED_COLUMNS, TITLE_COLUMNS, UNKNOWN
 
 SET, DELETE = "set", "delete"
@@ -48,39 +48,41 @@ def judge_corrections(corrections: DataFrame, silver: DataFrame, raw: DataFrame)
 
 
 def edits_per_title(corrections: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per corrected id: whether it is `withdrawn`, and the winning `edits`.
+    """One row per corrected id: whether it is `withdrawn`, its `edits` and their `fields_set`.
 
-    `edits` maps those of `fields` that were set to their new raw text, which may be null. The last
-    issued correction of a field wins.
+    `edits` has an entry for each of `fields`: null if nobody set it, and else the last issued
+    request, whose `new_value` may be null.
     """
-    op = F.col("op")
-    field = F.when((op == SET) & F.col("field_name").isin(*fields), F.col("field_name"))
-    winners = (
-        corrections.where(F.isnotnull("show_id") & (field.isNotNull() | (op == DELETE)))
-        .groupBy("show_id", field.alias("field"))
-        .agg(F.max_by("new_value", F.struct("issued_at", "correction_id")).alias("value"))
-    )
-    entry = F.when(F.isnotnull("field"), F.struct("field", "value"))
-    return winners.groupBy("show_id").agg(
-        F.bool_or(F.isnull("field")).alias("withdrawn"),
-        F.map_from_entries(F.collect_list(entry)).alias("edits"),
+    is_set = (F.col("op") == SET) & F.col("field_name").isin(*fields)
+    request = F.struct("issued_at", "correction_id", "new_value")
+    winners = [F.max(F.when(is_set & (F.col("field_name") == name), request)) for name in fields]
+    return (
+        corrections.where(F.isnotnull("show_id") & (is_set | (F.col("op") == DELETE)))
+        .groupBy("show_id")
+        .agg(
+            F.bool_or(F.col("op") == DELETE).alias("withdrawn"),
+            F.struct(*(last.alias(name) for name, last in zip(fields, winners))).alias("edits"),
+            F.array_size(F.array_compact(F.array(*winners))).alias("fields_set"),
+        )
     )
 
 
+def silver_edits(corrections: DataFrame) -> DataFrame:
+    """The edits of Silver's optional text columns, with their values cleaned like raw ones."""
+    is_code = F.col("field_name").isin(*CODE_COLUMNS)
+    cleaned = F.when(is_code, tidy_code("new_value")).otherwise(tidy_text("new_value"))
+    tidy = corrections.withColumn("new_value", F.coalesce(cleaned, F.lit(UNKNOWN)))
+    return edits_per_title(tidy, DEFAULTED_COLUMNS)
+
+
 def correct_silver(silver: DataFrame, edits: DataFrame) -> DataFrame:
-    """Silver without the withdrawn titles, and with the edits of its optional text columns."""
+    """Silver without the withdrawn titles, and with the `silver_edits` of the others."""
     joined = join_per_key(silver, edits, "show_id", "left").where("withdrawn IS NOT TRUE")
-    is_edited = {name: F.map_contains_key("edits", name) for name in DEFAULTED_COLUMNS}
-    with_raw_text = _apply_edits(joined, DEFAULTED_COLUMNS)
-    cleaned = with_raw_text.withColumns(
-        {
-            name: F.when(edited, F.coalesce(tidied(name), F.lit(UNKNOWN))).otherwise(F.col(name))
-            for name, edited in is_edited.items()
-        }
-    )
-    audience = F.when(is_edited["rating"], audience_of(F.col("rating")))
-    return cleaned.withColumn("audience_group", F.coalesce(audience, "audience_group")).drop(
-        "withdrawn", "edits"
+    audience = F.when(F.isnotnull("edits.rating"), audience_of(F.col("rating")))
+    return (
+        _apply_edits(joined, DEFAULTED_COLUMNS)
+        .withColumn("audience_group", F.coalesce(audience, "audience_group"))
+        .drop("withdrawn", "edits", "fields_set")
     )
 
 
@@ -118,20 +120,14 @@ def replay_corrections(quarantine: DataFrame, corrections: DataFrame, run_year:
     """
     edits = edits_per_title(corrections, CORRECTABLE_FIELDS).drop("withdrawn")
     joined = join_per_key(reopen(quarantine), edits, "show_id", "left")
-    corrected = _apply_edits(joined, CORRECTABLE_FIELDS).withColumn("fields_set", count_edits())
+    corrected = _apply_edits(joined, CORRECTABLE_FIELDS).fillna({"fields_set": 0})
     return judge_titles(corrected.drop("edits"), run_year, lossless=True)
 
 
-def count_edits() -> Column:
-    return F.when(F.isnotnull("edits"), F.size("edits")).otherwise(0)
-
-
 def _apply_edits(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return rows.withColumns(
         {
-            name: F.when(F.map_contains_key("edits", name), F.col("edits")[name]).otherwise(
-                F.col(name)
-            )
+            name: F.expr(f"nvl2(edits.`{name}`, edits.`{name}`.new_value, `{name}`)")
             for name in fields
         }
     )

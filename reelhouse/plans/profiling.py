@@ -83,11 +83,13 @@ def unparsed_shapes(raw: DataFrame) -> DataFrame:
 
 def dates_in_other_formats(raw: DataFrame) -> DataFrame:
     """The records whose date Silver leaves null, although another plain format reads it."""
-    readings = parse_other_dates("date_added_raw")
-    date_format = F.coalesce(*(F.when(day.isNotNull(), name) for name, day in readings.items()))
+    readings = [
+        F.struct(F.lit(name).alias("date_format"), day.alias("date_added"))
+        for name, day in parse_other_dates("date_added_raw").items()
+    ]
     return (
         raw.select(*RECORD_KEY, "provider", tidy_text("date_added").alias("date_added_raw"))
-        .withColumns({"date_format": date_format, "date_added": F.coalesce(*readings.values())})
+        .select("*", F.inline(F.array(*readings)))
         .where(F.isnotnull("date_added"))
         .distinct()
     )

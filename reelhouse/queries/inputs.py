@@ -7,7 +7,7 @@ from reelhouse.operators.parallelism import use_all_cores
 from reelhouse.sources.catalog import register_table
 from reelhouse.sources.datasets import load_table, table_path
 
-# Queries judge release years as of this year unless told otherwise, so their results repeat.
+# Queries check release years as of this year unless told otherwise, so their results repeat.
 RUN_YEAR = 2025
 
 

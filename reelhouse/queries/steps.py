@@ -6,7 +6,6 @@ Row-wise steps return every raw record's key with the step's input and output.
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.functions import parsing, text
 from reelhouse.jobs.lake import Lake

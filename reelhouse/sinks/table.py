@@ -2,6 +2,7 @@
 
 import dataclasses
 import json
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -23,8 +24,8 @@ Partition = dict[str, object]
 class Table:
     """A stored table. `schema` types its partition columns and describes it until it is written.
 
-    Writes leave no marker of their own. The job calls `mark_complete` once everything that belongs
-    together is written.
+    Only `rewrite` renews the completion marker by itself. After other writes the job calls
+    `mark_complete`, once everything that belongs together is written.
     """
 
     spark: SparkSession
@@ -69,6 +70,7 @@ class Table:
 
         The keys are looked for only in the partitions that the rows belong in.
         """
+        self.finish_interrupted_change()
         if storage.any_data_file(self.spark, self.path):
             stored = self.read()
             if not set(key) <= set(stored.columns):
@@ -164,6 +166,7 @@ class Table:
         if plan["partitions"]:
             filled = self.partitions_of(rows)
             self._overwrite_with_nothing([p for p in plan["partitions"] if p not in filled])
+        self.mark_complete()
         storage.write_text(self.spark, f"{stage}/_PUBLISHED")
 
     def _overwrite_with_nothing(self, partitions: Sequence[Partition]) -> None:
@@ -197,4 +200,6 @@ class Table:
             "compression": "snappy",
             "maxRecordsPerFile": self.max_rows_per_file,
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+            # With the usual id, a commit would also take in the files left by a write that died.
+            "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
         }

@@ -76,11 +76,9 @@ def flag_missed_notices(
     def match(batch: DataFrame) -> None:
         with materialized(batch) as arrived:
             ledger.append(arrived)
-            touched = ledger.read(ledger.schema).where(
-                ledger.in_partitions(ledger.partitions_of(arrived))
-            )
+            touched = ledger.in_partitions(ledger.partitions_of(arrived))
         # A batch that is run again appends its rows again, so the uploads are made distinct.
-        with materialized(touched.distinct()) as known:
+        with materialized(ledger.read(ledger.schema).where(touched).distinct()) as known:
             matched = match_notices(
                 known.where(F.isnotnull("file_id")).drop("noticed_at"),
                 known.where(F.isnull("file_id")),

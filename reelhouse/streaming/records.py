@@ -41,10 +41,8 @@ def keep_current_titles(
     def merge(batch: DataFrame) -> None:
         table.finish_interrupted_change()
         with materialized(current_versions(batch)) as arrived:
-            stored = table.read(table.schema).where(
-                table.in_partitions(table.partitions_of(arrived))
-            )
+            touched = table.in_partitions(table.partitions_of(arrived))
+            stored = table.read(table.schema).where(touched)
             table.rewrite(current_versions(stored.unionByName(arrived)))
-        table.mark_complete()
 
     return [on_each_batch(versions, merge, lake, CURRENT_TITLES, every)]

@@ -138,6 +138,15 @@ def test_a_change_that_stops_halfway_is_finished_by_the_next_run(spark, lake, mo
     assert lake.silver.version() is not None
 
 
+def test_an_append_ignores_what_a_killed_write_left_behind(spark, lake):
+    lake.store_silver(silver_frame(spark, {}))
+    leftover = Path(lake.silver.path, "_temporary/0/task_1_0001_m_000000/year_part=1/type_part=X")
+    leftover.mkdir(parents=True)
+    shutil.copy(next(iter(data_files(lake.silver.path))), leftover / "part-killed.parquet")
+    lake.silver.append(silver_frame(spark, {"show_id": "s2"}))
+    assert bag(lake.silver.read(), "show_id") == {("s1",): 1, ("s2",): 1}
+
+
 def test_an_unmarked_silver_is_not_changed(spark, lake):
     lake.silver.replace(silver_frame(spark, {}))
     with pytest.raises(RuntimeError, match="not marked complete"):
