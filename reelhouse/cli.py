@@ -12,10 +12,26 @@ from reelhouse.jobs.maintenance import backfill_years, compact_silver
 from reelhouse.jobs.merges import apply_corrections, upsert_silver
 from reelhouse.jobs.quarantine import release_corrected, release_repaired
 from reelhouse.jobs.refresh import refresh_from_table, refresh_gold_if_due, refresh_lake
+from reelhouse.learning.tasks import TASKS
 from reelhouse.queries import all_queries
+from reelhouse.schema import EVENT_SCHEMA, RAW_SCHEMA, UPLOAD_SCHEMA
 from reelhouse.session import build_session
 from reelhouse.sources.discovery import register_uniform_files
+from reelhouse.streaming import monitors, records
 from reelhouse.streaming.layers import ingest_files_on_arrival, run_chain, watch_raw_folder
+from reelhouse.streaming.runner import await_all, watch_folder
+
+INPUT_SCHEMAS = {"raw": RAW_SCHEMA, "uploads": UPLOAD_SCHEMA, "events": EVENT_SCHEMA}
+
+# The tables that `watch` can keep: each one's job, its input folders, and its further settings.
+STREAMED_TABLES = {
+    records.UNIQUE_RECORDS: (records.drop_redelivered, ["raw"], []),
+    records.CURRENT_TITLES: (records.keep_current_titles, ["raw"], ["run_year"]),
+    monitors.DAILY_QUALITY: (monitors.monitor_quality, ["raw"], ["run_year"]),
+    monitors.HOURLY_TRIGGERS: (monitors.count_triggers, ["events"], []),
+    monitors.UPLOAD_BURSTS: (monitors.group_upload_bursts, ["uploads"], []),
+    monitors.UPLOAD_NOTICES: (monitors.flag_missed_notices, ["uploads", "events"], []),
+}
 
 
 def refresh(lake: Lake, args: argparse.Namespace) -> None:
@@ -45,6 +61,24 @@ def stream(lake: Lake, args: argparse.Namespace) -> None:
     )
 
 
+def watch(lake: Lake, args: argparse.Namespace) -> None:
+    """Keep one table current from folders in which Parquet files of rows arrive."""
+    job, inputs, settings = STREAMED_TABLES[args.table]
+    missing = [f"--{name}" for name in inputs if not getattr(args, name)]
+    if missing:
+        raise SystemExit(f"{args.table} needs {' and '.join(missing)}.")
+    streams = (
+        watch_folder(lake.spark, getattr(args, name), INPUT_SCHEMAS[name]) for name in inputs
+    )
+    await_all(job(*streams, lake, **{name: getattr(args, name) for name in ("every", *settings)}))
+
+
+def suggest(lake: Lake, args: argparse.Namespace) -> None:
+    """Store learned suggestions for Silver's titles. The first call trains and saves the model."""
+    model_folder = args.model or lake.path(f"models/{args.task}")
+    lake.publish(f"{args.task}_suggestions", TASKS[args.task].run(lake.silver.read(), model_folder))
+
+
 def upsert(lake: Lake, args: argparse.Namespace) -> None:
     """Merge a Parquet table of raw rows into Silver by id."""
     upsert_silver(lake, lake.spark.read.parquet(args.raw), args.run_year)
@@ -92,7 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     jobs = {}
-    for job in (refresh, stream, upsert, backfill, correct, repair, compact):
+    for job in (refresh, stream, watch, upsert, backfill, correct, repair, compact, suggest):
         command = jobs[job] = commands.add_parser(
             job.__name__, help=job.__doc__, description=job.__doc__
         )
@@ -113,7 +147,13 @@ def build_parser() -> argparse.ArgumentParser:
         choices=["csv", "json", "parquet"],
         help="all files have this format and one layout",
     )
-    jobs[stream].add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")
+    for job in (stream, watch):
+        jobs[job].add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")
+    jobs[watch].add_argument("table", choices=STREAMED_TABLES)
+    for name in INPUT_SCHEMAS:
+        jobs[watch].add_argument(f"--{name}", help=f"the folder in which {name} rows arrive")
+    jobs[suggest].add_argument("task", choices=TASKS)
+    jobs[suggest].add_argument("--model", help="the model's folder; name a new one to train again")
     jobs[backfill].add_argument(
         "--years", type=int, nargs=2, required=True, metavar=("FIRST", "LAST")
     )

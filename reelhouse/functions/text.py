@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 # The characters that become a straight double quote. Single curly quotes are kept.
 CURLY_DOUBLE_QUOTES = ("“", "”")
 
+# Any run of whitespace but a lone space, which would only be replaced by itself.
+_UNTIDY_WHITESPACE = r"\s(?:\s+|(?<! ))"
+
 
 def normalize_text(text: Column | str) -> Column:
     """Collapse each run of whitespace to one space, straighten double quotes and trim."""
-    result = F.regexp_replace(text, r"\s+", " ")
+    result = F.regexp_replace(text, _UNTIDY_WHITESPACE, " ")
     # Two byte-wise replacements take half the time of one call to translate.
     for quote in CURLY_DOUBLE_QUOTES:
         result = F.replace(result, F.lit(quote), F.lit('"'))

@@ -23,13 +23,13 @@ def backfill_years(lake: Lake, raw: DataFrame, first: int, last: int, run_year:
 def compact_silver(lake: Lake, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
     """Rewrite the partitions whose files are too many or too large, keeping exactly their rows.
 
-    Afterwards a partition has at most twice the files that it needs, and as a rule no spare one.
+    Afterwards a partition has fewer than twice the files that it needs, and as a rule no spare one.
     """
     silver = lake.silver.capped(max_rows_per_file)
     stored = lake.open_silver()
     needed = F.ceil(F.col("row_count") / max_rows_per_file)
     untidy = file_statistics(stored, PARTITION_COLUMNS).where(
-        (F.col("file_count") > needed) | (F.col("largest_file_rows") > max_rows_per_file)
+        (F.col("file_count") >= 2 * needed) | (F.col("largest_file_rows") > max_rows_per_file)
     )
     partitions = silver.partitions_of(untidy)
     if partitions:

@@ -70,35 +70,38 @@ def release_repaired(lake: Lake, run_year: int) -> DataFrame:
 
     Returns the mended rows, with `error_before`, `validation_error` and `is_valid`.
     """
-    quarantine = _open_quarantine(lake)
+    chosen, others = _open_quarantine(lake, has_slipped_duration())
     repaired, count = materialize_measuring(
-        repair_slipped_durations(quarantine, run_year), F.count("*")
+        repair_slipped_durations(chosen, run_year), F.count("*")
     )
     if count:
-        _release(lake, repaired, untouched=quarantine.where(~has_slipped_duration()))
+        _release(lake, repaired, others)
     return repaired
 
 
 def release_corrected(lake: Lake, corrections: DataFrame, run_year: int) -> DataFrame:
     """Apply editors' corrections to the quarantined rows, and release those that pass.
 
-    Returns all rows of Quarantine as they were judged again, with `fields_set`, `error_before`,
-    `validation_error` and `is_valid`.
+    Returns the rows as they were checked again, corrected or not, with `fields_set`,
+    `error_before`, `validation_error` and `is_valid`.
     """
-    quarantine = _open_quarantine(lake)
-    content = _row_hash(quarantine.columns)
+    chosen, others = _open_quarantine(lake, F.lit(True))
+    content = _row_hash(chosen.columns)
     replayed, changed = materialize_measuring(
-        replay_corrections(quarantine.withColumn("_stored", content), corrections, run_year),
+        replay_corrections(chosen.withColumn("_stored", content), corrections, run_year),
         F.count_if(content != F.col("_stored")),
     )
     if changed:
-        _release(lake, replayed, untouched=quarantine.where(F.lit(False)))
+        _release(lake, replayed, others)
     return replayed.drop("_stored")
 
 
-def _open_quarantine(lake: Lake) -> DataFrame:
+def _open_quarantine(lake: Lake, wanted: Column) -> tuple[DataFrame, DataFrame]:
+    """The wanted rows and the others. A delivery that is held back as a whole stays so."""
     lake.quarantine.finish_interrupted_change()
-    return lake.quarantine.read()
+    stored = lake.quarantine.read()
+    is_chosen = wanted & ~F.col("validation_error").endswith(REJECTED_DROP)
+    return stored.where(is_chosen), stored.where(~is_chosen)
 
 
 def _row_hash(columns: list[str]) -> Column:

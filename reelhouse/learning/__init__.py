@@ -1,5 +1,5 @@
 """Jobs that learn from the catalog, with Spark MLlib.
 
-The supervised ones each have a `train_*` function that saves a model in a new folder, and a
-`suggest_*` function that scores any Silver rows with it, so that later deliveries need no training.
+Each model's module turns Silver rows into examples, trains and saves a model, and scores examples
+with it, so that later deliveries need no training. `tasks` puts the three steps together.
 """

@@ -38,10 +38,21 @@ def _traits(run_year: int) -> dict[str, Column]:
 
 
 def score_drops(raw: DataFrame, run_year: int) -> DataFrame:
-    """Per delivery: its `score`, the `signal` behind it with its observed and expected share."""
+    """Per delivery: its `score`, the `signal` behind it with its observed and expected share.
+
+    Deliveries are scored twice. The second time, those that stood out are left out of the history,
+    or one large bad delivery would make the provider's next good ones look odd.
+    """
     signals = materialize(_drop_signals(raw, run_year))
-    compared = join_per_key(signals, _history(signals), ["provider", "day", "signal"])
+    odd = _score(signals, signals).where("is_anomalous").select("drop_id", "is_anomalous")
+    usual = signals.join(odd, "drop_id", "left").withColumns(
+        {name: F.when(F.isnull("is_anomalous"), F.col(name)) for name in ("hits", "records")}
+    )
+    return _score(signals, materialize(usual))
+
 
+def _score(signals: DataFrame, learned_from: DataFrame) -> DataFrame:
+    compared = join_per_key(signals, _history(learned_from), ["provider", "day", "signal"])
     hits, records = F.col("hits"), F.col("records")
     past_hits, past_records = F.col("past_hits"), F.col("past_records")
     pooled = (hits + past_hits) / (records + past_records)

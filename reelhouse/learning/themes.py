@@ -1,9 +1,9 @@
-"""Discover themes by k-means over the TF-IDF vectors of the descriptions."""
+"""Discover themes by spherical k-means over the TF-IDF vectors of the descriptions."""
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer
+from pyspark.ml.feature import IDF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,30 +25,29 @@ def train_theme_model(
     counter = telling_words(examples)
     if not any(counter.vocabulary):
         return None
-    weighting = Pipeline(
-        stages=[
-            counter,
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
-        ]
-    ).fit(examples)
-    vectors = weighting.transform(examples).where(_has_known_word())
-    clusters = KMeans(k=themes, seed=seed, maxIter=15).fit(vectors.select("features"))
-    return saved(PipelineModel([*weighting.stages, clusters]), folder)
+    counts = counter.transform(examples).where(_has_known_word())
+    # By plain distance, short descriptions would all fall to one centre near the origin.
+    stages = [
+        IDF(inputCol="counts", outputCol="features"),
+        KMeans(k=themes, distanceMeasure="cosine", seed=seed, maxIter=15),
+    ]
+    return saved(PipelineModel([counter, *Pipeline(stages=stages).fit(counts).stages]), folder)
 
 
 def assign_themes(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Per title: its `theme` and the theme's leading words; null if its text has no known word."""
+    no_theme = ("show_id", "CAST(NULL AS INT) AS theme", "CAST(NULL AS STRING) AS theme_words")
     if not model:
-        return examples.selectExpr(
-            "show_id", "CAST(NULL AS INT) AS theme", "CAST(NULL AS STRING) AS theme_words"
-        )
-    vocabulary = model.stages[0].vocabulary
-    names = [_leading_words(centre, vocabulary) for centre in model.stages[-1].clusterCenters()]
-    theme = F.when(_has_known_word(), F.col("prediction"))
-    return model.transform(examples).select(
-        "show_id", theme.alias("theme"), F.get(F.lit(names), theme).alias("theme_words")
+        return examples.selectExpr(*no_theme)
+    counter, weights, clusters = model.stages
+    names = [_leading_words(centre, counter.vocabulary) for centre in clusters.clusterCenters()]
+    counts = counter.transform(examples)
+    themed = clusters.transform(weights.transform(counts.where(_has_known_word()))).select(
+        "show_id",
+        F.col("prediction").alias("theme"),
+        F.get(F.lit(names), "prediction").alias("theme_words"),
     )
+    return themed.unionByName(counts.where(~_has_known_word()).selectExpr(*no_theme))
 
 
 def _leading_words(centre: np.ndarray, vocabulary: list[str]) -> str:

@@ -12,6 +12,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """An SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def move_to_end(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Put those of `columns` that the table has last, in the given order."""
     present = rows.columns

@@ -105,9 +105,9 @@ def has_slipped_duration() -> Column:
     return F.isnull("duration_raw") & F.col("rating").rlike(_SLIPPED_DURATION).eqNullSafe(True)
 
 
-def repair_slipped_durations(quarantine: DataFrame, run_year: int) -> DataFrame:
-    """The rows with a slipped duration, mended and judged again without loss."""
-    repaired = reopen(quarantine.where(has_slipped_duration())).withColumns(
+def repair_slipped_durations(slipped: DataFrame, run_year: int) -> DataFrame:
+    """Rows with a slipped duration, mended and checked again without loss."""
+    repaired = reopen(slipped).withColumns(
         {"duration": F.col("rating"), "rating": F.lit(UNKNOWN)}
     )
     return judge_titles(repaired, run_year, lossless=True)

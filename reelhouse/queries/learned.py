@@ -1,43 +1,54 @@
-"""Suggestions and scores that are learned from the data. Models are saved in the shared folder."""
+"""Suggestions and scores that are learned from the data.
+
+A model is trained and saved in `model_folder`, by default a new folder in `spark.checkpoint.dir`.
+If that folder holds a model already, it is used as it is.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.learning import anomalies, audience, genres, runtime, themes
-from reelhouse.operators.materialize import materialize
+from reelhouse.learning.anomalies import score_drops
+from reelhouse.learning.tasks import TASKS
 from reelhouse.queries.inputs import RUN_YEAR, raw_titles_spread, silver_titles
 from reelhouse.storage import WorkFolder
 
 
-def predict_audience_group(spark: SparkSession, data_folder: str) -> DataFrame:
+def _suggest(
+    spark: SparkSession, data_folder: str, task: str, model_folder: str | None
+) -> DataFrame:
+    model_folder = model_folder or WorkFolder(spark, f"{task}-model").path
+    return TASKS[task].run(silver_titles(spark, data_folder), model_folder)
+
+
+def predict_audience_group(
+    spark: SparkSession, data_folder: str, model_folder: str | None = None
+) -> DataFrame:
     """Suggest an audience group for every title, learned from the rated ones."""
-    examples = materialize(audience.audience_examples(silver_titles(spark, data_folder)))
-    model = audience.train_audience_model(examples, WorkFolder(spark, "audience-model").path)
-    return audience.suggest_audience(examples, model)
+    return _suggest(spark, data_folder, "audience", model_folder)
 
 
-def predict_genres(spark: SparkSession, data_folder: str) -> DataFrame:
+def predict_genres(
+    spark: SparkSession, data_folder: str, model_folder: str | None = None
+) -> DataFrame:
     """Suggest a genre for every title from its name and description."""
-    examples = materialize(genres.genre_examples(silver_titles(spark, data_folder)))
-    model = genres.train_genre_model(examples, WorkFolder(spark, "genre-model").path)
-    return genres.suggest_genre(examples, model)
+    return _suggest(spark, data_folder, "genre", model_folder)
 
 
-def impute_runtime(spark: SparkSession, data_folder: str) -> DataFrame:
+def impute_runtime(
+    spark: SparkSession, data_folder: str, model_folder: str | None = None
+) -> DataFrame:
     """Estimate the running time of every movie, learned from those that have one."""
-    examples = materialize(runtime.runtime_examples(silver_titles(spark, data_folder)))
-    model = runtime.train_runtime_model(examples, WorkFolder(spark, "runtime-model").path)
-    return runtime.suggest_runtime(examples, model)
+    return _suggest(spark, data_folder, "runtime", model_folder)
 
 
-def description_themes(spark: SparkSession, data_folder: str) -> DataFrame:
+def description_themes(
+    spark: SparkSession, data_folder: str, model_folder: str | None = None
+) -> DataFrame:
     """Discover themes in the descriptions, and give each title the one that fits it best."""
-    examples = materialize(themes.theme_examples(silver_titles(spark, data_folder)))
-    model = themes.train_theme_model(examples, WorkFolder(spark, "theme-model").path)
-    return themes.assign_themes(examples, model)
+    return _suggest(spark, data_folder, "theme", model_folder)
 
 
 def drop_anomaly_scores(
     spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
 ) -> DataFrame:
     """Score how unusual each delivery is, given what its provider sent before."""
-    return anomalies.score_drops(raw_titles_spread(spark, data_folder), run_year)
+    return score_drops(raw_titles_spread(spark, data_folder), run_year)

@@ -76,6 +76,15 @@ RAW_SCHEMA = _schema(
     },
 )
 
+# The raw folder's upload history, and the storage notices.
+UPLOAD_SCHEMA = (
+    "file_id bigint, object_key string, provider string, uploaded_at timestamp, body string"
+)
+EVENT_SCHEMA = (
+    "event_id bigint, event_time timestamp, event_source string, detail_type string, "
+    "detail struct<bucket: struct<name: string>, object: struct<key: string, size: bigint>>"
+)
+
 SILVER_COLUMNS = (
     "rating",
     *(name for name in TITLE_COLUMNS if name != "rating"),

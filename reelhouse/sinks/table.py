@@ -2,6 +2,7 @@
 
 import dataclasses
 import json
+import re
 import secrets
 from collections.abc import Sequence
 
@@ -20,6 +21,13 @@ SUCCESS_MARKER = "_SUCCESS"
 Partition = dict[str, object]
 
 
+def _folder_name(column: str, value: object) -> str:
+    """The name that Spark gives the folder of a partition value."""
+    text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+    escaped = re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", text)
+    return f"{column}={escaped}"
+
+
 @dataclasses.dataclass(frozen=True)
 class Table:
     """A stored table. `schema` types its partition columns and describes it until it is written.
@@ -165,24 +173,28 @@ class Table:
         self._overwrite(arranged, "dynamic" if self.partition_by else "static")
         if plan["partitions"]:
             filled = self.partitions_of(rows)
-            self._overwrite_with_nothing([p for p in plan["partitions"] if p not in filled])
+            for partition in plan["partitions"]:
+                if partition not in filled:
+                    self._overwrite_with_nothing(partition, rows.schema)
         self.mark_complete()
         storage.write_text(self.spark, f"{stage}/_PUBLISHED")
 
-    def _overwrite_with_nothing(self, partitions: Sequence[Partition]) -> None:
-        """Empty whole partitions, which a dynamic overwrite cannot do."""
-        if not partitions or not storage.any_data_file(self.spark, self.path):
+    def _overwrite_with_nothing(self, partition: Partition, schema: StructType) -> None:
+        """Empty a whole partition, which a dynamic overwrite cannot do."""
+        *outer, last = self.partition_by
+        parent = "/".join([self.path, *(_folder_name(name, partition[name]) for name in outer)])
+        if not storage.any_data_file(self.spark, f"{parent}/{_folder_name(last, partition[last])}"):
             return
-        data_fields = [f for f in self.stored_schema() if f.name not in self.partition_by]
-        no_rows = conform(self.spark.range(0), data_fields)
-        # Spark can name the folder of a null value only if its column is text.
-        folder_levels = [StructField(name, StringType()) for name in self.partition_by]
-        reader = self.spark.read.schema(StructType(data_fields + folder_levels))
-        target = reader.options(**self._options).parquet(self.path)
-        spec = ", ".join(f"{quoted(name)} = :{name}" for name in self.partition_by)
-        statement = f"INSERT OVERWRITE {{target}} PARTITION ({spec}) SELECT * FROM {{no_rows}}"
-        for partition in partitions:
-            self.spark.sql(statement, args=partition, target=target, no_rows=no_rows)
+        # The statement runs on the parent folder alone, so that Spark lists no other folder, and
+        # takes the last level as text, the only type for which it can name a null value's folder.
+        data_fields = [field for field in schema if field.name not in self.partition_by]
+        reader = self.spark.read.schema(StructType([*data_fields, StructField(last, StringType())]))
+        self.spark.sql(
+            f"INSERT OVERWRITE {{target}} PARTITION ({quoted(last)} = :value) TABLE {{no_rows}}",
+            args={"value": partition[last]},
+            target=reader.options(**self._options).parquet(parent),
+            no_rows=conform(self.spark.range(0), data_fields),
+        )
 
     def _overwrite(self, rows: DataFrame, partition_mode: str) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", partition_mode)

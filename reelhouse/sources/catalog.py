@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from reelhouse import storage
-from reelhouse.operators.columns import quoted
+from reelhouse.operators.columns import quoted, sql_text
 
 
 def qualified(database: str, table: str) -> str:
@@ -15,7 +15,7 @@ def qualified(database: str, table: str) -> str:
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database if it is missing."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_text(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_text(location)}")
 
 
 def register_table(
@@ -38,15 +38,10 @@ def register_table(
         spark.sql(f"DROP TABLE {name}")
     clauses = [f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING {file_format}"]
     if options:
-        pairs = (f"{_text(key)} = {_text(str(value))}" for key, value in options.items())
+        pairs = (f"{sql_text(key)} = {sql_text(str(value))}" for key, value in options.items())
         clauses.append(f"OPTIONS ({', '.join(pairs)})")
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
-    spark.sql(" ".join([*clauses, f"LOCATION {_text(path)}"]))
+    spark.sql(" ".join([*clauses, f"LOCATION {sql_text(path)}"]))
     if partition_by and storage.exists(spark, path):
         spark.catalog.recoverPartitions(name)
-
-
-def _text(value: str) -> str:
-    """An SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

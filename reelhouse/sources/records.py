@@ -14,6 +14,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.columns import quoted, sql_text
+
 CSV_SUFFIX = ".csv"
 JSONL_SUFFIX = ".jsonl"
 
@@ -92,11 +94,6 @@ def malformed_records(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("malformed_text")).drop("fields")
 
 
-def field_value(name: str) -> Column:
-    """One column of a record; null if it is absent or empty."""
-    return F.nullif(F.try_element_at("fields", F.lit(name)), F.lit(""))
-
-
 def read_deliveries(files: DataFrame, file_key: str = "object_key") -> DataFrame:
     """The files' records and headers, with each file as one delivery: a hash of it is `drop_id`."""
     keyed = files.withColumn("drop_id", F.xxhash64(file_key))
@@ -104,10 +101,9 @@ def read_deliveries(files: DataFrame, file_key: str = "object_key") -> DataFrame
 
 
 def records_as_table(records: DataFrame, keep: Sequence[str], columns: Iterable[str]) -> DataFrame:
-    """The well-formed records as rows, with the given columns as untrimmed text."""
-    values = [field_value(name).alias(name) for name in columns]
-    well_formed = F.isnull("malformed_text") & (F.col("line_no") > 0)
-    return records.where(well_formed).select(*keep, *values)
+    """The well-formed records as rows of untrimmed text; null where a field is absent or empty."""
+    values = (f"nullif(fields[{sql_text(name)}], '') AS {quoted(name)}" for name in columns)
+    return records.where("malformed_text IS NULL AND line_no > 0").selectExpr(*keep, *values)
 
 
 def _without_byte_order_mark(body: Column | str) -> Column:

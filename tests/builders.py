@@ -15,17 +15,10 @@ from reelhouse.schema import RAW_SCHEMA, SILVER_SCHEMA
 RUN_YEAR = 2025
 START = datetime(2025, 10, 1, tzinfo=UTC)
 
-UPLOAD_SCHEMA = (
-    "file_id bigint, object_key string, provider string, uploaded_at timestamp, body string"
-)
 CORRECTION_SCHEMA = (
     "correction_id bigint, show_id string, op string, field_name string, new_value string, "
     "issued_at timestamp"
 )
-EVENT_SCHEMA = (
-    "event_id bigint, event_time timestamp, event_source string, detail_type string, "
-    "detail struct<bucket: struct<name: string>, object: struct<key: string, size: bigint>>"
-)
 
 RAW_ROW = {
     "show_id": "s1",

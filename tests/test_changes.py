@@ -69,6 +69,15 @@ def test_a_backfill_replaces_only_its_years(spark, lake):
     assert not list(Path(lake.silver.path).glob("year_part=2016/*=*"))
 
 
+def test_partitions_with_odd_values_can_be_emptied(spark, lake):
+    odd = [("a/b=c%", 1), ("a/b=c%", None), (None, 1), ("it's [x]", 2), ("kept", 1)]
+    rows = frame(spark, [("row", *partition) for partition in odd], "v string, a string, b int")
+    table = lake.table("odd", rows.schema, ("a", "b"))
+    table.replace(rows)
+    table.rewrite(rows.limit(0), table.partitions_of(rows.where("a IS DISTINCT FROM 'kept'")))
+    assert tuples(table.read()) == [("row", "kept", 1)]
+
+
 def test_compaction_fills_files_up_to_the_cap(spark, lake):
     lake.store_silver(silver_frame(spark, {"year_part": 1999}))
     tidy_files = data_files(lake.silver.path)
@@ -209,6 +218,7 @@ def test_the_gate_passes_a_fifth_of_bad_rows_and_no_more(spark, lake):
 
 def test_the_gate_may_hold_back_everything(spark, lake):
     publish_accepted_drops(lake, raw_frame(spark, {}, {"title": None}), RUN_YEAR)
+    release_corrected(lake, corrections(spark, ("s1", "set", "title", "Found")), RUN_YEAR)
     assert tuples(gate_report(lake)) == [(1, 2, 1, False, 0, 2)]
 
 

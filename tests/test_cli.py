@@ -1,7 +1,7 @@
 import pytest
 
 from reelhouse import cli
-from tests.builders import CORRECTION_SCHEMA, at, bag, frame, raw_frame, tuples
+from tests.builders import CORRECTION_SCHEMA, at, bag, frame, raw_frame, silver_frame, tuples
 
 
 @pytest.fixture
@@ -47,6 +47,22 @@ def test_a_parquet_export_is_refreshed_in_place(spark, run, lake, tmp_path):
     assert lake.silver.read().count() == lake.quarantine.read().count() == 1
 
 
+def test_a_table_is_kept_from_arriving_rows(spark, run, lake, tmp_path):
+    raw_frame(spark, {}, {"title": "Newer"}).write.parquet(str(tmp_path / "inbox"))
+    run("watch", "current_titles", "--lake", lake.folder, "--raw", tmp_path / "inbox")
+    assert tuples(spark.read.parquet(lake.path("current_titles")), "title") == [("Newer",)]
+    with pytest.raises(SystemExit, match="needs --uploads and --events"):
+        run("watch", "upload_notices", "--lake", lake.folder)
+
+
+def test_later_titles_are_scored_with_the_saved_model(spark, run, lake):
+    for genre in ("Learned", "Later"):
+        lake.store_silver(silver_frame(spark, {"listed_in": genre}))
+        run("suggest", "genre", "--lake", lake.folder)
+    suggestions = spark.read.parquet(lake.path("genre_suggestions"))
+    assert tuples(suggestions, "genres", "predicted") == [("Later", "Learned")]
+
+
 def test_queries_are_listed_and_run(spark, run, data_root, tmp_path, capsys):
     run("list")
     assert "titles_by_year_type" in capsys.readouterr().out

@@ -168,8 +168,8 @@ def test_a_delivery_is_judged_by_its_own_providers_past(spark):
         for row in (*drop(day, "careful", 0.05), *drop(100 + day, "sloppy", 0.6))
     ]
     tiny = drop(21, "careful", 1)[:1]
-    scores = anomalies.score_drops(
-        raw_frame(spark, *usual, *drop(20, "careful", 0.6), *tiny), RUN_YEAR
-    )
+    huge_and_odd = [row for _ in range(15) for row in drop(20, "careful", 0.6)]
+    raw = raw_frame(spark, *usual, *huge_and_odd, *tiny, *drop(22, "careful", 0))
+    scores = anomalies.score_drops(raw, RUN_YEAR)
     assert tuples(scores.where("is_anomalous"), "drop_id", "signal") == [(20, "no_director")]
-    assert scores.count() == 42
+    assert scores.count() == 43

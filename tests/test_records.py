@@ -11,12 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelhouse.jobs.ingest import MALFORMED_TABLE, RAW_TABLE, discover_raw_table, ingest_titles
+from reelhouse.schema import UPLOAD_SCHEMA
 from reelhouse.sources.datasets import load_table
 from reelhouse.sources.discovery import register_uniform_files
 from reelhouse.sources.folder import read_folder
 from reelhouse.sources.landing import current_files
 from reelhouse.sources.records import read_deliveries, read_records
-from tests.builders import UPLOAD_SCHEMA, at, bag, frame, tuples
+from tests.builders import at, bag, frame, tuples
 
 
 def files_of(spark, bodies: dict[str, str | None]):

@@ -9,21 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from reelhouse.plans.gold import gold_totals
 from reelhouse.plans.silver import build_silver
+from reelhouse.schema import EVENT_SCHEMA, UPLOAD_SCHEMA
 from reelhouse.sinks.table import Table
 from reelhouse.streaming import layers, monitors, records
 from reelhouse.streaming.runner import await_all, watch_folder
-from tests.builders import (
-    EVENT_SCHEMA,
-    RUN_YEAR,
-    UPLOAD_SCHEMA,
-    at,
-    bag,
-    data_files,
-    frame,
-    notice,
-    raw_frame,
-    tuples,
-)
+from tests.builders import RUN_YEAR, at, bag, data_files, frame, notice, raw_frame, tuples
 
 
 @pytest.fixture
