@@ -7,7 +7,7 @@ from reelhouse.jobs.lake import Lake
 from reelhouse.jobs.refresh import publish_with_markers
 from reelhouse.operators.columns import conform, quoted
 from reelhouse.operators.joins import join_per_key
-from reelhouse.operators.materialize import materialize_measuring, materialized
+from reelhouse.operators.materialize import materialize, materialize_measuring, materialized
 from reelhouse.operators.rules import REASON_SEPARATOR
 from reelhouse.plans.corrections import (
     has_slipped_duration,
@@ -15,7 +15,7 @@ from reelhouse.plans.corrections import (
     repair_slipped_durations,
     replay_corrections,
 )
-from reelhouse.plans.quality import accepted_drops
+from reelhouse.plans.quality import rejected_drops
 from reelhouse.plans.silver import as_silver, judge_titles
 from reelhouse.schema import RECORD_KEY
 
@@ -32,14 +32,18 @@ def publish_accepted_drops(
     """
     records = raw.dropDuplicates(list(RECORD_KEY))
     with materialized(judge_titles(records, run_year, lossless=True)) as judged:
-        gated = join_per_key(judged, accepted_drops(judged, max_invalid_percent), "drop_id")
-        is_published = F.col("accepted") & F.col("is_valid")
+        rejected = materialize(rejected_drops(judged, max_invalid_percent))
         reasons = F.concat_ws(
-            REASON_SEPARATOR, "validation_error", F.when(~F.col("accepted"), REJECTED_DROP)
+            REASON_SEPARATOR, "validation_error", F.when(F.col("rejected"), REJECTED_DROP)
         )
-        published = gated.where(is_published).drop("accepted", "is_valid", "validation_error")
-        held = gated.where(~is_published).withColumn("validation_error", reasons)
-        publish_with_markers(lake, as_silver(published), held.drop("accepted", "is_valid"))
+        gated = (
+            join_per_key(judged, rejected, "drop_id", "left")
+            .withColumn("validation_error", reasons)
+            .drop("rejected", "is_valid")
+        )
+        is_published = F.col("validation_error") == ""
+        published = as_silver(gated.where(is_published).drop("validation_error"))
+        publish_with_markers(lake, published, gated.where(~is_published))
 
 
 def gate_report(lake: Lake) -> DataFrame:

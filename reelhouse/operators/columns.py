@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -17,6 +17,15 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that filters are not pushed through.
+
+    Spark would otherwise copy all the parsing behind the column into a filter on it, once for
+    every mention. Filters on other columns still reach the scan.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def move_to_end(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Put those of `columns` that the table has last, in the given order."""
     present = rows.columns

@@ -23,7 +23,7 @@ def frequent_itemsets(contents: DataFrame, min_share: Fraction, min_baskets: int
     needed = max(min_baskets, math.ceil(min_share * total))
 
     # Only frequent items are gathered into baskets, which bounds the size of every basket.
-    frequent = contents.groupBy("item").count().where(F.col("count") >= needed)
+    frequent = materialize(contents.groupBy("item").count().where(F.col("count") >= needed))
     baskets, mined = materialize_measuring(
         join_per_key(contents, frequent, "item", "semi")
         .groupBy("basket")

@@ -1,7 +1,8 @@
 """Store an intermediate result as a table in the shared folder.
 
 This cuts the lineage, survives the loss of any executor, and tells the optimizer the result's
-true size, which it then checks before it broadcasts anything.
+true size. A small result is then broadcast, where an estimate would have had the large side of a
+join shuffled, and a large one is not.
 """
 
 from collections.abc import Iterator

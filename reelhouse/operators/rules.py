@@ -13,6 +13,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.columns import evaluate_once
+
 REASON_SEPARATOR = ";"
 
 
@@ -63,25 +65,16 @@ def with_verdict(rows: DataFrame, rules: Sequence[Rule], null_fails: bool = True
         passes_all(rules).alias("is_valid"),
         failure_reasons(rules, null_fails).alias("validation_error"),
     )
-    judged = _evaluate_once(rows.drop("is_valid", "validation_error"), "_verdict", verdict)
+    judged = evaluate_once(rows.drop("is_valid", "validation_error"), "_verdict", verdict)
     return judged.select("*", "_verdict.*").drop("_verdict")
 
 
 def valid_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that pass every rule."""
-    return _evaluate_once(rows, "_valid", passes_all(rules)).where("_valid").drop("_valid")
+    return evaluate_once(rows, "_valid", passes_all(rules)).where("_valid").drop("_valid")
 
 
 def quarantine_rows(rows: DataFrame, rules: Sequence[Rule], null_fails: bool = True) -> DataFrame:
     """The rows that fail a rule, with their reasons in `validation_error`."""
-    judged = _evaluate_once(rows, "validation_error", failure_reasons(rules, null_fails))
+    judged = evaluate_once(rows, "validation_error", failure_reasons(rules, null_fails))
     return judged.where(F.isnotnull("validation_error"))
-
-
-def _evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that filters are not pushed through.
-
-    Spark would otherwise copy the cleaning and parsing of a column into the filter, once for
-    every check that mentions it. Filters on other columns still reach the scan.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))

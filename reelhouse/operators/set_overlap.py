@@ -61,7 +61,7 @@ def most_similar_sets(
         .groupBy("signature")
         .agg(F.sort_array(F.collect_list("member")).alias("listed"))
     )
-    long_overlaps = _long_overlaps(signatures)
+    long_overlaps = materialize(_long_overlaps(signatures))
 
     rare = members.where(~is_common & (F.col("holders") > 1))
     by_rare = _best(_through_rare_members(rare, items, short, long_overlaps, min_shared), count)

@@ -52,16 +52,14 @@ def hourly_triggers(notices: DataFrame) -> DataFrame:
 def publication_latency(notices: DataFrame) -> DataFrame:
     """Per raw upload: the next Silver run's end, the Gold run's end after that, and the wait."""
     key = F.col("object_key")
-    uploads = notices.where(key.startswith(RAW_PREFIX)).drop("size").distinct()
-    silver_runs = notices.where(key == SILVER_MARKER_KEY).select(
-        F.col("noticed_at").alias("silver_at")
-    )
-    gold_runs = notices.where(key.startswith(GOLD_STATUS_PREFIX)).select(
-        F.col("noticed_at").alias("gold_at")
-    )
-    runs = materialize(join_next(silver_runs.distinct(), "silver_at", gold_runs, "gold_at"))
+    is_upload = key.startswith(RAW_PREFIX)
+    ends_silver, ends_gold = key == SILVER_MARKER_KEY, key.startswith(GOLD_STATUS_PREFIX)
+    steps = materialize(notices.where(is_upload | ends_silver | ends_gold).drop("size").distinct())
+    silver_runs = steps.where(ends_silver).selectExpr("noticed_at AS silver_at")
+    gold_runs = steps.where(ends_gold).selectExpr("noticed_at AS gold_at")
+    runs = materialize(join_next(silver_runs, "silver_at", gold_runs, "gold_at"))
     wait = F.floor(micros_between("noticed_at", "gold_at") / MICROS_PER_SECOND)
-    return join_next(materialize(uploads), "noticed_at", runs, "silver_at").select(
+    return join_next(steps.where(is_upload), "noticed_at", runs, "silver_at").select(
         "event_id",
         "object_key",
         "noticed_at",

@@ -87,7 +87,7 @@ def _cast_cliques(silver: DataFrame) -> DataFrame:
         .where(F.size("members") > 1)
         .distinct()
     )
-    recast = casts.groupBy("show_id").count().where(F.col("count") > 1).select("show_id")
+    recast = materialize(casts.groupBy("show_id").count().where(F.col("count") > 1).drop("count"))
     pairs = (
         member_pairs(join_per_key(casts, recast, "show_id", "semi"))
         .where(F.col("node") < F.col("partner"))

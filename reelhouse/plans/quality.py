@@ -96,10 +96,10 @@ def daily_quality(
     )
 
 
-def accepted_drops(judged: DataFrame, max_invalid_percent: int) -> DataFrame:
-    """Per delivery of judged rows: whether few enough are invalid for it to be `accepted`."""
-    accepted = F.count_if(~F.col("is_valid")) * 100 <= F.count("*") * max_invalid_percent
-    return judged.groupBy("drop_id").agg(accepted.alias("accepted"))
+def rejected_drops(judged: DataFrame, max_invalid_percent: int) -> DataFrame:
+    """The deliveries with too many invalid rows, each with `rejected` set."""
+    too_many = F.count_if(~F.col("is_valid")) * 100 > F.count("*") * max_invalid_percent
+    return judged.groupBy("drop_id").agg(too_many.alias("rejected")).where("rejected")
 
 
 def review_sample(quarantine: DataFrame, per_reason: int = 20, seed: int = 1) -> DataFrame:

@@ -161,7 +161,7 @@ def implausible_runtimes(silver: DataFrame, fence: int = 3, min_rows: int = 20)
     """Movies more than `fence` interquartile ranges outside the quartiles of their first genre."""
     genre = F.coalesce(F.get(list_entries("listed_in"), 0), F.lit(UNKNOWN))
     movies = timed_movies(silver).select("show_id", genre.alias("genre"), "duration_minutes")
-    quartiles = (
+    quartiles = materialize(
         cumulative_histogram(movies, ["genre"], "duration_minutes")
         .where(F.col("group_rows") >= min_rows)
         .groupBy("genre")

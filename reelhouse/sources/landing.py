@@ -7,6 +7,7 @@ Its columns are `file_id`, `object_key`, `provider`, `uploaded_at`, and the file
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.materialize import materialize
 from reelhouse.operators.ranking import latest_per_key
 
 UPLOAD_ORDER = ("uploaded_at", "file_id")
@@ -21,6 +22,8 @@ def newest_upload_ids(history: DataFrame) -> DataFrame:
 def current_files(history: DataFrame) -> DataFrame:
     """What the raw folder holds after these uploads and deletions.
 
-    The winners are picked from three small columns, so no file body is sorted for it.
+    The superseded uploads are found from three small columns and stored. Spark then knows how few
+    they are and, unless they are too many to broadcast, drops them without shuffling any body.
     """
-    return history.where(F.isnotnull("body")).join(newest_upload_ids(history), "file_id", "semi")
+    superseded = history.select("file_id").join(newest_upload_ids(history), "file_id", "anti")
+    return history.where(F.isnotnull("body")).join(materialize(superseded), "file_id", "anti")

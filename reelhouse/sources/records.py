@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.columns import quoted, sql_text
+from reelhouse.operators.columns import evaluate_once, quoted, sql_text
 
 CSV_SUFFIX = ".csv"
 JSONL_SUFFIX = ".jsonl"
@@ -81,7 +81,7 @@ def parse_records(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
         }
     ).withColumn("_keys", F.transform(F.map_keys(F.get("_parsed", 0)), _column_name))
     fields = F.when(in_csv, _csv_record()).otherwise(_json_record())
-    return split.withColumn("fields", fields).select(
+    return evaluate_once(split, "fields", fields).select(
         *keep,
         "line_no",
         "fields",

@@ -12,7 +12,13 @@ from reelhouse.plans.silver import build_silver
 from reelhouse.schema import RECORD_KEY, SILVER_SCHEMA, TITLE_COLUMNS
 from reelhouse.sources.folder import WHOLE_FILES, as_files
 from reelhouse.sources.records import malformed_records, read_deliveries, records_as_table
-from reelhouse.streaming.runner import append_to, await_all, on_each_batch, watch_folder
+from reelhouse.streaming.runner import (
+    append_to,
+    await_all,
+    on_each_batch,
+    small_state,
+    watch_folder,
+)
 
 _COMMIT_LOG = "_spark_metadata"
 
@@ -60,7 +66,8 @@ def refresh_gold_on_commit(lake: Lake, every: str | None = None) -> list[Streami
             lake.gold.publish(totals)
 
     committed = watch_folder(lake.spark, lake.silver.path, SILVER_SCHEMA)
-    return [on_each_batch(gold_totals(committed), publish, lake, "gold", every, "complete")]
+    with small_state(lake.spark):
+        return [on_each_batch(gold_totals(committed), publish, lake, "gold", every, "complete")]
 
 
 def run_chain(ingesting: list[StreamingQuery], lake: Lake, every: str | None = None) -> None:

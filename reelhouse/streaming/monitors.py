@@ -1,5 +1,7 @@
 """Streams that watch the deliveries and the notices, each keeping one small table current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from reelhouse.operators.materialize import materialized
 from reelhouse.plans.notices import LAKE_BUCKET, creation_notices, hourly_triggers, match_notices
 from reelhouse.plans.quality import daily_quality
 from reelhouse.plans.uploads import merge_into_bursts, upload_slots
-from reelhouse.streaming.runner import keep_published, on_each_batch
+from reelhouse.streaming.runner import keep_published, on_each_batch, small_state
 
 DAILY_QUALITY = "daily_quality"
 HOURLY_TRIGGERS = "hourly_triggers"
@@ -22,7 +24,8 @@ def monitor_quality(
     raw: DataFrame, lake: Lake, run_year: int, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep `daily_quality` current. The state is three counters per provider and day."""
-    return [keep_published(daily_quality(raw, run_year), lake, DAILY_QUALITY, every)]
+    with small_state(lake.spark):
+        return [keep_published(daily_quality(raw, run_year), lake, DAILY_QUALITY, every)]
 
 
 def count_triggers(
@@ -30,7 +33,8 @@ def count_triggers(
 ) -> list[StreamingQuery]:
     """Keep `hourly_triggers` current. The state is the ids of the notices that start a run."""
     triggers = hourly_triggers(creation_notices(events, bucket))
-    return [keep_published(triggers, lake, HOURLY_TRIGGERS, every)]
+    with small_state(lake.spark):
+        return [keep_published(triggers, lake, HOURLY_TRIGGERS, every)]
 
 
 def group_upload_bursts(
@@ -42,11 +46,9 @@ def group_upload_bursts(
     session window would send every upload of a provider to one task.
     """
     slots = upload_slots(history, gap_seconds)
-    return [
-        keep_published(
-            slots, lake, UPLOAD_BURSTS, every, lambda batch: merge_into_bursts(batch, gap_seconds)
-        )
-    ]
+    bursts = partial(merge_into_bursts, gap_seconds=gap_seconds)
+    with small_state(lake.spark):
+        return [keep_published(slots, lake, UPLOAD_BURSTS, every, finish=bursts)]
 
 
 def flag_missed_notices(

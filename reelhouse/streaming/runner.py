@@ -1,6 +1,7 @@
 """Sources, sinks and lifecycle shared by the streaming jobs."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +12,7 @@ from reelhouse.sinks.table import Table
 
 # A backlog is worked off in batches of this size, which also bounds what one hot key can bring.
 MAX_BYTES_PER_BATCH = 64 * 2**30
+SMALL_STATE_PARTITIONS = 16
 
 
 def watch_folder(
@@ -68,6 +70,22 @@ def keep_published(
     )
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Give the queries started inside few state stores, for state far smaller than the data.
+
+    A query keeps one store per shuffle partition for good, and commits each after every batch,
+    so a width chosen for the large tables would mean thousands of nearly empty stores.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    width = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(width), SMALL_STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, width)
+
+
 def await_all(queries: Iterable[StreamingQuery], poll_seconds: float = 5) -> None:
     """Wait until the queries end. If one fails, stop the others and raise its error."""
     running = list(queries)

@@ -12,8 +12,10 @@ from reelhouse.plans.gold import gold_totals
 from reelhouse.plans.silver import silver_rows
 from reelhouse.plans.versions import current_versions
 from reelhouse.queries.layers import titles_by_year_type
+from reelhouse.schema import TITLE_COLUMNS
 from reelhouse.sinks.layout import cluster_by_keys
 from reelhouse.sources.datasets import load_table
+from reelhouse.sources.records import read_records, records_as_table
 from tests.builders import RUN_YEAR, final_plan
 
 # The JVM interprets longer methods instead of compiling them, which is several times slower.
@@ -72,6 +74,12 @@ def test_counting_valid_titles_reads_and_cleans_only_what_the_rules_need(spark,
     assert plan.count("regexp_replace(type") == 1
 
 
+def test_raw_files_are_scanned_and_parsed_once(spark, folder):
+    records = read_records(load_table(spark, folder, "landing_files"), ["file_id"])
+    plan = final_plan(records_as_table(records, ["file_id"], TITLE_COLUMNS))
+    assert plan.count("FileScan") == plan.count("from_json(") == 1
+
+
 def test_gold_takes_one_narrow_scan_and_one_shuffle(spark, folder):
     plan = final_plan(gold_totals(load_table(spark, folder, "silver_titles")))
     assert plan.count("FileScan") == plan.count("Exchange") == 1
