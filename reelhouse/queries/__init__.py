@@ -3,7 +3,8 @@
 A data folder holds the input tables as `<name>.parquet`; the README lists them. Queries that
 publish tables do so in a new lake inside `spark.checkpoint.dir` and return what they read back.
 
-`sql/` states what most of them compute in DuckDB's SQL, and the tests hold them to it.
+`sql/` states what most of them compute in DuckDB's SQL, and the tests hold them to it. A name
+that a statement binds with WITH also stands in for that table in the statements it includes.
 """
 
 import importlib
@@ -37,5 +38,16 @@ def equivalent_sql(name: str) -> str | None:
 
 
 def expand_sql(text: str) -> str:
-    """Replace each `@name` with the statement in `sql/name.sql`, as a subquery."""
-    return re.sub(r"@(\w+)", lambda match: f"(\n{equivalent_sql(match[1]).rstrip()}\n)", text)
+    """Replace each `@name` with the content of `sql/name.sql`, in brackets.
+
+    That is a subquery, or for `@name(a, b)` an expression in which `$1` and `$2` stand for a and b.
+    """
+
+    def include(call: re.Match) -> str:
+        arguments = (call[2] or "").split(",")
+        body = re.sub(
+            r"\$(\d)", lambda place: arguments[int(place[1]) - 1], equivalent_sql(call[1])
+        )
+        return f"(\n{body.rstrip()}\n)"
+
+    return re.sub(r"@(\w+)(?:\(([^()]*)\))?", include, text)

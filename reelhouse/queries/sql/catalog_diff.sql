@@ -1,3 +1,4 @@
+-- `sets` holds, per side and id, each compared column as the sorted list of its values.
 WITH sets AS (
     SELECT is_stored, show_id, count(*) AS row_count,
         list_sort(list(DISTINCT to_json([COLUMNS(['cast', 'country', 'date_added', 'description',

@@ -1,27 +1,15 @@
--- The raw rows with their text tidied. DuckDB's \s lacks the vertical tab, hence the range.
 SELECT
     * REPLACE (
-        nullif(trim(regexp_replace(translate(show_id, '“”', '""'), '[ \t-\r]+', ' ', 'g'), ' '),
-            '') AS show_id,
-        upper(replace(nullif(trim(regexp_replace(translate(type, '“”', '""'), '[ \t-\r]+', ' ',
-            'g'), ' '), ''), 'ß', 'SS')) AS type,
-        nullif(trim(regexp_replace(translate(title, '“”', '""'), '[ \t-\r]+', ' ', 'g'), ' '),
-            '') AS title,
-        nullif(trim(regexp_replace(translate(director, '“”', '""'), '[ \t-\r]+', ' ', 'g'), ' '),
-            '') AS director,
-        nullif(trim(regexp_replace(translate("cast", '“”', '""'), '[ \t-\r]+', ' ', 'g'), ' '),
-            '') AS "cast",
-        nullif(trim(regexp_replace(translate(country, '“”', '""'), '[ \t-\r]+', ' ', 'g'), ' '),
-            '') AS country,
-        upper(replace(nullif(trim(regexp_replace(translate(rating, '“”', '""'), '[ \t-\r]+', ' ',
-            'g'), ' '), ''), 'ß', 'SS')) AS rating,
-        nullif(trim(regexp_replace(translate(listed_in, '“”', '""'), '[ \t-\r]+', ' ', 'g'), ' '),
-            '') AS listed_in,
-        nullif(trim(regexp_replace(translate(description, '“”', '""'), '[ \t-\r]+', ' ', 'g'), ' '),
-            '') AS description
+        @tidied(show_id) AS show_id,
+        @tidied_code(type) AS type,
+        @tidied(title) AS title,
+        @tidied(director) AS director,
+        @tidied("cast") AS "cast",
+        @tidied(country) AS country,
+        @tidied_code(rating) AS rating,
+        @tidied(listed_in) AS listed_in,
+        @tidied(description) AS description
     ),
-    nullif(trim(regexp_replace(translate(duration, '“”', '""'), '[ \t-\r]+', ' ', 'g'), ' '),
-        '') AS duration_raw,
-    nullif(trim(regexp_replace(translate(date_added, '“”', '""'), '[ \t-\r]+', ' ', 'g'), ' '),
-        '') AS date_added_raw
+    @tidied(duration) AS duration_raw,
+    @tidied(date_added) AS date_added_raw
 FROM raw_titles

@@ -1,4 +1,5 @@
--- Each CSV record's fields, the header being record 1. A line ends a record if the quotes so far are even.
+-- Each CSV record's fields, the header being record 1.
+-- A line ends a record if the quotes so far are even.
 WITH lines AS (
     SELECT file_id, unnest(parts) AS line, unnest(range(len(parts))) AS place, len(parts) AS last
     FROM (SELECT file_id, string_split(regexp_replace(body, '^\x{FEFF}', ''), chr(10)) AS parts

@@ -1,11 +1,8 @@
 -- The stored catalog with its lists split into their kept entries.
-SELECT *,
-    list_filter(list_transform(string_split(director, ','), lambda e: trim(e, ' ')),
-        lambda e: e NOT IN ('', 'UNKNOWN')) AS directors,
-    list_filter(list_transform(string_split("cast", ','), lambda e: trim(e, ' ')),
-        lambda e: e NOT IN ('', 'UNKNOWN')) AS cast_members,
-    list_filter(list_transform(string_split(country, ','), lambda e: trim(e, ' ')),
-        lambda e: e NOT IN ('', 'UNKNOWN')) AS spellings,
-    list_filter(list_transform(string_split(listed_in, ','), lambda e: trim(e, ' ')),
-        lambda e: e NOT IN ('', 'UNKNOWN')) AS genres
+SELECT
+    *,
+    @list_entries(director) AS directors,
+    @list_entries("cast") AS cast_members,
+    @list_entries(country) AS spellings,
+    @list_entries(listed_in) AS genres
 FROM silver_titles

@@ -1,17 +1,9 @@
--- DuckDB counts edits in bytes, so each character is first replaced by one byte of its own.
-WITH titles AS (SELECT DISTINCT show_id, type, release_year, lower(title) AS text
-    FROM silver_titles), candidates AS (
-    SELECT a.show_id AS show_id_a, b.show_id AS show_id_b, a.text AS text_a, b.text AS text_b
+WITH titles AS (
+    SELECT DISTINCT show_id, type, release_year, lower(title) AS text FROM silver_titles
+), pairs AS (
+    -- Two edits of four-byte characters change at most eight bytes.
+    SELECT a.show_id AS show_id_a, b.show_id AS show_id_b, @edits_between(a.text, b.text) AS edits
     FROM titles AS a JOIN titles AS b USING (type, release_year)
-    WHERE a.show_id < b.show_id AND abs(length(a.text) - length(b.text)) <= 2
-        AND levenshtein(a.text, b.text) <= 8
-), measured AS (
-    SELECT *, array_to_string(list_distinct(string_split(text_a || text_b, '')), '') AS alphabet,
-        array_to_string(list_transform(range(1, 128), lambda code: chr(code::INT)), '') AS bytes
-    FROM candidates
-), edited AS (
-    SELECT *,
-        levenshtein(translate(text_a, alphabet, bytes), translate(text_b, alphabet, bytes)) AS edits
-    FROM measured
+    WHERE a.show_id < b.show_id AND levenshtein(a.text, b.text) <= 8
 )
-SELECT show_id_a, show_id_b, min(edits)::INT AS distance FROM edited WHERE edits <= 2 GROUP BY ALL
+SELECT show_id_a, show_id_b, min(edits) AS distance FROM pairs WHERE edits <= 2 GROUP BY ALL

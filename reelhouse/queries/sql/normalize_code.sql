@@ -1,4 +1,2 @@
-SELECT drop_id, line_no, rating,
-    upper(replace(trim(regexp_replace(translate(rating, '“”', '""'), '[ \t-\r]+', ' ', 'g'), ' '),
-    'ß', 'SS')) AS normalized
+SELECT drop_id, line_no, rating, upper(replace(@normalized(rating), 'ß', 'SS')) AS normalized
 FROM raw_titles

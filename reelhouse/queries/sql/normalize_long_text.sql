@@ -1,5 +1,2 @@
-SELECT doc_id,
-    nullif(trim(regexp_replace(translate(text, '“”', '""'), '[ \t-\r]+', ' ', 'g'), ' '),
-    '') AS clean_text,
-    clean_text IS DISTINCT FROM text AS changed
+SELECT doc_id, @tidied(text) AS clean_text, clean_text IS DISTINCT FROM text AS changed
 FROM documents

@@ -1,4 +1 @@
-SELECT drop_id, line_no, description,
-    trim(regexp_replace(translate(description, '“”', '""'), '[ \t-\r]+', ' ', 'g'),
-    ' ') AS normalized
-FROM raw_titles
+SELECT drop_id, line_no, description, @normalized(description) AS normalized FROM raw_titles

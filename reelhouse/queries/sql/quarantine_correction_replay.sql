@@ -3,29 +3,29 @@ WITH rejected AS MATERIALIZED (
     FROM @quarantine_rows LEFT JOIN @winning_corrections USING (show_id)
 ), corrected AS (
     SELECT * REPLACE (
-        CASE WHEN map_contains(edits, 'type') THEN edits['type'] ELSE type END AS type,
-        CASE WHEN map_contains(edits, 'title') THEN edits['title'] ELSE title END AS title,
-        CASE WHEN map_contains(edits, 'director') THEN edits['director']
-            ELSE director END AS director,
-        CASE WHEN map_contains(edits, 'cast') THEN edits['cast'] ELSE "cast" END AS "cast",
-        CASE WHEN map_contains(edits, 'country') THEN edits['country'] ELSE country END AS country,
-        CASE WHEN map_contains(edits, 'date_added') THEN edits['date_added']
-            ELSE date_added END AS date_added,
-        CASE WHEN map_contains(edits, 'release_year') THEN edits['release_year']
-            ELSE release_year END AS release_year,
-        CASE WHEN map_contains(edits, 'rating') THEN edits['rating'] ELSE rating END AS rating,
-        CASE WHEN map_contains(edits, 'duration') THEN edits['duration']
-            ELSE duration END AS duration,
-        CASE WHEN map_contains(edits, 'listed_in') THEN edits['listed_in']
-            ELSE listed_in END AS listed_in,
-        CASE WHEN map_contains(edits, 'description') THEN edits['description']
-            ELSE description END AS description
+        @edited('type', type) AS type,
+        @edited('title', title) AS title,
+        @edited('director', director) AS director,
+        @edited('cast', "cast") AS "cast",
+        @edited('country', country) AS country,
+        @edited('date_added', date_added) AS date_added,
+        @edited('release_year', release_year) AS release_year,
+        @edited('rating', rating) AS rating,
+        @edited('duration', duration) AS duration,
+        @edited('listed_in', listed_in) AS listed_in,
+        @edited('description', description) AS description
     )
     FROM raw_titles JOIN rejected USING (drop_id, line_no)
 ), raw_titles AS (FROM corrected)
-SELECT DISTINCT drop_id, line_no, show_id, error_before, lossless_error AS error_after,
-    is_valid AS released,
-    coalesce(len(list_intersect(map_keys(edits),
-        ['type', 'title', 'director', 'cast', 'country', 'date_added', 'release_year', 'rating',
-        'duration', 'listed_in', 'description'])), 0)::INT AS fields_set
+SELECT DISTINCT
+    drop_id,
+    line_no,
+    show_id,
+    coalesce(len(list_intersect(map_keys(edits), [
+        'type', 'title', 'director', 'cast', 'country', 'date_added', 'release_year', 'rating',
+        'duration', 'listed_in', 'description'
+    ])), 0)::INT AS fields_set,
+    error_before,
+    lossless_error AS error_after,
+    is_valid AS released
 FROM @judged_titles

@@ -1,34 +1,24 @@
-WITH corrected AS (
+WITH withdrawn AS (
+    SELECT show_id FROM title_corrections WHERE op = 'delete' AND show_id IS NOT NULL
+), corrected AS (
     SELECT * REPLACE (
-        CASE WHEN map_contains(edits, 'director')
-            THEN coalesce(nullif(trim(regexp_replace(translate(edits['director'], '“”', '""'),
-            '[ \t-\r]+', ' ', 'g'), ' '), ''), 'UNKNOWN') ELSE director END AS director,
-        CASE WHEN map_contains(edits, 'cast')
-            THEN coalesce(nullif(trim(regexp_replace(translate(edits['cast'], '“”', '""'),
-            '[ \t-\r]+', ' ', 'g'), ' '), ''), 'UNKNOWN') ELSE "cast" END AS "cast",
-        CASE WHEN map_contains(edits, 'country')
-            THEN coalesce(nullif(trim(regexp_replace(translate(edits['country'], '“”', '""'),
-            '[ \t-\r]+', ' ', 'g'), ' '), ''), 'UNKNOWN') ELSE country END AS country,
+        @edited_tidily('director', director) AS director,
+        @edited_tidily('cast', "cast") AS "cast",
+        @edited_tidily('country', country) AS country,
         CASE WHEN map_contains(edits, 'rating')
-            THEN coalesce(upper(nullif(trim(regexp_replace(translate(edits['rating'], '“”', '""'),
-            '[ \t-\r]+', ' ', 'g'), ' '), '')), 'UNKNOWN') ELSE rating END AS rating,
-        CASE WHEN map_contains(edits, 'listed_in')
-            THEN coalesce(nullif(trim(regexp_replace(translate(edits['listed_in'], '“”', '""'),
-            '[ \t-\r]+', ' ', 'g'), ' '), ''), 'UNKNOWN') ELSE listed_in END AS listed_in,
-        CASE WHEN map_contains(edits, 'description')
-            THEN coalesce(nullif(trim(regexp_replace(translate(edits['description'], '“”', '""'),
-            '[ \t-\r]+', ' ', 'g'), ' '), ''), 'UNKNOWN') ELSE description END AS description
+            THEN coalesce(@tidied_code(edits['rating']), 'UNKNOWN') ELSE rating END AS rating,
+        @edited_tidily('listed_in', listed_in) AS listed_in,
+        @edited_tidily('description', description) AS description
     )
     FROM @scan_silver_table LEFT JOIN @winning_corrections USING (show_id)
-    WHERE show_id NOT IN (SELECT show_id FROM title_corrections
-        WHERE op = 'delete' AND show_id IS NOT NULL)
+    WHERE show_id NOT IN (FROM withdrawn)
 )
 SELECT
     corrected.* EXCLUDE (edits) REPLACE (
         CASE WHEN map_contains(edits, 'rating') THEN coalesce(ratings.audience_group, 'Unknown')
             ELSE corrected.audience_group END AS audience_group
     ),
-    coalesce(len(list_intersect(map_keys(edits),
-        ['director', 'cast', 'country', 'rating', 'listed_in', 'description'])),
-        0)::INT AS corrected_fields
+    coalesce(len(list_intersect(
+        map_keys(edits), ['director', 'cast', 'country', 'rating', 'listed_in', 'description']
+    )), 0)::INT AS corrected_fields
 FROM corrected LEFT JOIN @rating_dimension AS ratings USING (rating)

@@ -1,18 +1,16 @@
--- DuckDB counts edits in bytes, so each character is first replaced by one byte of its own.
 WITH unlisted AS (
-    SELECT spelling, count(*) AS row_count
+    SELECT spelling, lower(spelling) AS text, count(*) AS row_count
     FROM (SELECT unnest(list_distinct(spellings)) AS spelling FROM @listed_titles)
-    WHERE spelling NOT IN (SELECT spelling FROM country_names) GROUP BY spelling
+    WHERE spelling NOT IN (SELECT spelling FROM country_names)
+    GROUP BY spelling
 ), pairs AS (
-    SELECT unlisted.spelling, country, lower(unlisted.spelling) AS a, lower(names.spelling) AS b,
-        array_to_string(list_distinct(string_split(a || b, '')), '') AS alphabet,
-        array_to_string(list_transform(range(1, 128), lambda code: chr(code::INT)), '') AS bytes
+    SELECT spelling, country AS suggested_country, @edits_between(text, listed) AS distance
     FROM unlisted
-    JOIN country_names AS names ON abs(length(unlisted.spelling) - length(names.spelling)) <= 2
+    JOIN (SELECT lower(spelling) AS listed, country FROM country_names)
+        ON abs(length(text) - length(listed)) <= 2
 ), closest AS (
-    SELECT spelling, country AS suggested_country,
-        levenshtein(translate(a, alphabet, bytes), translate(b, alphabet, bytes))::INT AS distance
-    FROM pairs WHERE distance <= 2
-    QUALIFY row_number() OVER (PARTITION BY spelling ORDER BY distance, country) = 1
+    FROM pairs
+    WHERE distance <= 2
+    QUALIFY row_number() OVER (PARTITION BY spelling ORDER BY distance, suggested_country) = 1
 )
-SELECT * FROM unlisted LEFT JOIN closest USING (spelling)
+SELECT * EXCLUDE (text) FROM unlisted LEFT JOIN closest USING (spelling)
