@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from reelhouse.functions.times import as_of_year
 from reelhouse.jobs.lake import Lake
 from reelhouse.jobs.maintenance import backfill_years, compact_silver
-from reelhouse.jobs.merges import apply_corrections, upsert_silver
+from reelhouse.jobs.merges import apply_corrections, upsert_lake
 from reelhouse.jobs.quarantine import release_corrected, release_repaired
 from reelhouse.jobs.refresh import refresh_from_table, refresh_gold_if_due, refresh_lake
 from reelhouse.learning.tasks import TASKS
@@ -81,8 +81,7 @@ def suggest(lake: Lake, args: argparse.Namespace) -> None:
 
 def upsert(lake: Lake, args: argparse.Namespace) -> None:
     """Merge a Parquet table of raw rows into Silver by id."""
-    upsert_silver(lake, lake.spark.read.parquet(args.raw), args.run_year)
-    refresh_gold_if_due(lake)
+    upsert_lake(lake, lake.spark.read.parquet(args.raw), args.run_year)
 
 
 def backfill(lake: Lake, args: argparse.Namespace) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.jobs.lake import Lake
+from reelhouse.jobs.refresh import refresh_gold_if_due
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize
 from reelhouse.plans.corrections import correct_silver, silver_edits
@@ -54,6 +55,23 @@ def upsert_silver(lake: Lake, raw: DataFrame, run_year: int) -> Merge:
     return Merge(removed, added)
 
 
+def upsert_lake(lake: Lake, raw: DataFrame, run_year: int) -> None:
+    """Merge deliveries into Silver, and bring Gold up to date from the changed rows alone.
+
+    That is sound only if Gold matched Silver before. If it did not, as after a run that stopped
+    between the two, Gold is counted afresh.
+    """
+    lake.ready_silver_for_change()
+    before = lake.silver.version()
+    merge = upsert_silver(lake, raw, run_year)
+    if lake.gold.silver_version() != before:
+        refresh_gold_if_due(lake)
+        return
+    lake.register_silver()
+    lake.gold.update(f"after-{before}", merge.removed, merge.added)
+    lake.gold.record_silver_version(lake.silver.version())
+
+
 def apply_corrections(lake: Lake, corrections: DataFrame) -> DataFrame:
     """Withdraw titles and overwrite their optional text columns as the editors ask.
 

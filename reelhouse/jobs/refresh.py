@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse import storage
 from reelhouse.functions.times import as_of_year
 from reelhouse.jobs.ingest import RAW_TABLE, discover_raw_table
 from reelhouse.jobs.lake import Lake
@@ -15,9 +14,6 @@ from reelhouse.sinks.layout import gather_into_files
 from reelhouse.sources.folder import read_folder
 from reelhouse.sources.records import read_deliveries
 
-# Holds the version of Silver that the stored Gold was counted from.
-_SILVER_VERSION_FILE = "gold/_silver_version"
-
 
 def refresh_lake(
     spark: SparkSession,
@@ -100,9 +96,8 @@ def refresh_gold_if_due(lake: Lake) -> bool:
     Data files alone start nothing, so after a failed Silver run Gold keeps its last good state.
     """
     version = lake.silver.version()
-    version_file = lake.path(_SILVER_VERSION_FILE)
-    if version is None or storage.read_text(lake.spark, version_file) == str(version):
+    if version is None or lake.gold.silver_version() == version:
         return False
     refresh_gold(lake, lake.register_silver())
-    storage.write_text(lake.spark, version_file, str(version))
+    lake.gold.record_silver_version(version)
     return True

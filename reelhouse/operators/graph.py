@@ -11,6 +11,7 @@ from reelhouse.operators.parallelism import shuffle_tasks
 
 # A long member list is paired up in slices of this many members, each in a task of its own.
 _SLICE = 32
+_MAX_STEPS = 500
 
 
 def link_by_shared_key(keyed: DataFrame, node: str, key: str) -> DataFrame:
@@ -107,6 +108,8 @@ def clique_pagerank(
     memberships = materialize(memberships.join(nodes, "node").select("clique", "weight", "id"))
 
     # Scores are kept scaled to a mean of 1, which makes the teleport term 1 - damping.
+    # `heading` is the direction in which the scores move. `effect` and `drift` are the system's
+    # matrix times the residual and times the heading.
     teleport = 1 - damping
     state = nodes.selectExpr(
         "id", "strength", "0D AS score", f"{teleport}D AS residual", "0D AS heading", "0D AS drift"
@@ -116,7 +119,7 @@ def clique_pagerank(
         " sum(residual * effect / strength))"
     )
     steps, last_norm, stride = Iteration(), math.inf, math.inf
-    while True:
+    for _ in range(_MAX_STEPS):
         effects = _with_inflow(state, memberships).selectExpr(
             "*", f"residual - {damping}D * inflow AS effect"
         )
@@ -135,6 +138,7 @@ def clique_pagerank(
             f"{heading} AS heading",
             f"{drift} AS drift",
         )
+    raise RuntimeError(f"PageRank did not settle within {_MAX_STEPS} steps.")
 
 
 def _with_inflow(state: DataFrame, memberships: DataFrame) -> DataFrame:

@@ -12,10 +12,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM would interpret longer generated methods, which is slower than not fusing them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streams that remember every record they have seen keep that state on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # Streams with large state then upload what a batch changed, not a snapshot per batch.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -81,6 +81,18 @@ class Gold:
         status_file = storage.any_data_file(self.spark, self._status_folder)
         return status_file and storage.read_text(self.spark, status_file).strip()
 
+    def silver_version(self) -> int | None:
+        """The version of Silver that the stored counts were last recorded to match."""
+        recorded = storage.read_text(self.spark, self._silver_version_file)
+        return int(recorded) if recorded else None
+
+    def record_silver_version(self, version: int) -> None:
+        storage.write_text(self.spark, self._silver_version_file, str(version))
+
+    @property
+    def _silver_version_file(self) -> str:
+        return f"{self.path}/_silver_version"
+
     @property
     def _status_folder(self) -> str:
         return f"{self.path}/{SUCCESS_MARKER}"

@@ -15,8 +15,8 @@ from reelhouse.sources.records import malformed_records, read_deliveries, record
 from reelhouse.streaming.runner import (
     append_to,
     await_all,
+    few_state_stores,
     on_each_batch,
-    small_state,
     watch_folder,
 )
 
@@ -66,7 +66,7 @@ def refresh_gold_on_commit(lake: Lake, every: str | None = None) -> list[Streami
             lake.gold.publish(totals)
 
     committed = watch_folder(lake.spark, lake.silver.path, SILVER_SCHEMA)
-    with small_state(lake.spark):
+    with few_state_stores(lake.spark):
         return [on_each_batch(gold_totals(committed), publish, lake, "gold", every, "complete")]
 
 

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelhouse.functions.times import MINUTE, WEEK, time_slot
+from reelhouse.functions.times import DAY, MINUTE, time_slot
 from reelhouse.jobs.lake import Lake
 from reelhouse.operators.materialize import materialized
 from reelhouse.plans.notices import LAKE_BUCKET, creation_notices, hourly_triggers, match_notices
 from reelhouse.plans.quality import daily_quality
 from reelhouse.plans.uploads import merge_into_bursts, upload_slots
-from reelhouse.streaming.runner import keep_published, on_each_batch, small_state
+from reelhouse.streaming.runner import (
+    few_state_stores,
+    keep_published,
+    on_each_batch,
+    state_on_disk,
+)
 
 DAILY_QUALITY = "daily_quality"
 HOURLY_TRIGGERS = "hourly_triggers"
@@ -24,7 +29,7 @@ def monitor_quality(
     raw: DataFrame, lake: Lake, run_year: int, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep `daily_quality` current. The state is three counters per provider and day."""
-    with small_state(lake.spark):
+    with few_state_stores(lake.spark):
         return [keep_published(daily_quality(raw, run_year), lake, DAILY_QUALITY, every)]
 
 
@@ -33,7 +38,7 @@ def count_triggers(
 ) -> list[StreamingQuery]:
     """Keep `hourly_triggers` current. The state is the ids of the notices that start a run."""
     triggers = hourly_triggers(creation_notices(events, bucket))
-    with small_state(lake.spark):
+    with state_on_disk(lake.spark):
         return [keep_published(triggers, lake, HOURLY_TRIGGERS, every)]
 
 
@@ -47,7 +52,7 @@ def group_upload_bursts(
     """
     slots = upload_slots(history, gap_seconds)
     bursts = partial(merge_into_bursts, gap_seconds=gap_seconds)
-    with small_state(lake.spark):
+    with few_state_stores(lake.spark):
         return [keep_published(slots, lake, UPLOAD_BURSTS, every, finish=bursts)]
 
 
@@ -58,22 +63,25 @@ def flag_missed_notices(
     every: str | None = None,
     limit_seconds: int = 10 * MINUTE,
     bucket: str = LAKE_BUCKET,
+    period_seconds: int = DAY,
 ) -> list[StreamingQuery]:
     """Keep `upload_notices` current: each upload with its notice, or flagged as missed.
 
     An outer join of two streams would need a watermark and drop late rows. Instead both streams
-    are appended to a ledger, partitioned by week, and the weeks that a batch touches are matched
-    again. A notice is also filed under the week before if it can match an upload there.
+    are appended to a ledger, partitioned by period, and the periods that a batch touches are
+    matched again. A notice is also filed under the period before if it can match an upload there.
+    Choose `period_seconds` once: the more uploads there are, the shorter.
     """
+    period = partial(time_slot, seconds=period_seconds)
     uploads = history.where(F.isnotnull("body")).select(
-        "file_id", "object_key", "uploaded_at", time_slot("uploaded_at", WEEK).alias("week")
+        "file_id", "object_key", "uploaded_at", period("uploaded_at").alias("period")
     )
     earliest_upload = F.timestamp_add("SECOND", F.lit(-limit_seconds), "noticed_at")
-    weeks = F.sequence(time_slot(earliest_upload, WEEK), time_slot("noticed_at", WEEK))
+    periods = F.sequence(period(earliest_upload), period("noticed_at"))
     notices = creation_notices(events, bucket).where(F.isnotnull("object_key"))
-    notices = notices.select("object_key", "noticed_at", F.explode(weeks).alias("week"))
+    notices = notices.select("object_key", "noticed_at", F.explode(periods).alias("period"))
     signals = uploads.unionByName(notices, allowMissingColumns=True)
-    ledger = lake.table("notice_ledger", signals.schema, ("week",))
+    ledger = lake.table("notice_ledger", signals.schema, ("period",))
 
     def match(batch: DataFrame) -> None:
         with materialized(batch) as arrived:
@@ -86,7 +94,7 @@ def flag_missed_notices(
                 known.where(F.isnull("file_id")),
                 limit_seconds,
             )
-            result = lake.table(UPLOAD_NOTICES, matched.schema, ("week",))
+            result = lake.table(UPLOAD_NOTICES, matched.schema, ("period",))
             result.replace_partitions(matched)
         result.mark_complete()
 

@@ -9,7 +9,7 @@ from reelhouse.operators.materialize import materialized
 from reelhouse.plans.silver import silver_rows
 from reelhouse.plans.versions import current_versions
 from reelhouse.schema import RECORD_KEY
-from reelhouse.streaming.runner import append_to, on_each_batch
+from reelhouse.streaming.runner import append_to, on_each_batch, state_on_disk
 
 UNIQUE_RECORDS = "unique_records"
 CURRENT_TITLES = "current_titles"
@@ -18,11 +18,11 @@ CURRENT_TITLES = "current_titles"
 def drop_redelivered(raw: DataFrame, lake: Lake, every: str | None = None) -> list[StreamingQuery]:
     """Append each raw record once to `unique_records`, however late it is delivered again.
 
-    The state is the two numbers of every record's key, kept for good; use the RocksDB state store,
-    as `session.build_session` does.
+    The state is the two numbers of every record's key, kept for good on disk.
     """
     table = lake.table(UNIQUE_RECORDS, raw.schema)
-    return [append_to(raw.dropDuplicates(list(RECORD_KEY)), table, lake, every)]
+    with state_on_disk(lake.spark):
+        return [append_to(raw.dropDuplicates(list(RECORD_KEY)), table, lake, every)]
 
 
 def keep_current_titles(

@@ -1,7 +1,7 @@
 """Sources, sinks and lifecycle shared by the streaming jobs."""
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,7 +12,13 @@ from reelhouse.sinks.table import Table
 
 # A backlog is worked off in batches of this size, which also bounds what one hot key can bring.
 MAX_BYTES_PER_BATCH = 64 * 2**30
-SMALL_STATE_PARTITIONS = 16
+
+SMALL_STATE_STORES = 16
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 def watch_folder(
@@ -70,20 +76,32 @@ def keep_published(
     )
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
+def few_state_stores(spark: SparkSession) -> AbstractContextManager[None]:
     """Give the queries started inside few state stores, for state far smaller than the data.
 
     A query keeps one store per shuffle partition for good, and commits each after every batch,
     so a width chosen for the large tables would mean thousands of nearly empty stores.
     """
     setting = "spark.sql.shuffle.partitions"
-    width = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(width), SMALL_STATE_PARTITIONS))
+    return _starting_with(spark, {setting: min(int(spark.conf.get(setting)), SMALL_STATE_STORES)})
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the queries started inside keep their state in RocksDB, on disk, not on the heap."""
+    return _starting_with(spark, _ROCKSDB)
+
+
+@contextmanager
+def _starting_with(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they can be restored at once."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, width)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def await_all(queries: Iterable[StreamingQuery], poll_seconds: float = 5) -> None:

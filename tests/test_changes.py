@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from reelhouse.jobs.maintenance import backfill_years, compact_silver
-from reelhouse.jobs.merges import apply_corrections, upsert_silver
+from reelhouse.jobs.merges import apply_corrections, upsert_lake, upsert_silver
 from reelhouse.jobs.quarantine import (
     gate_report,
     publish_accepted_drops,
@@ -208,6 +208,15 @@ def test_gold_takes_each_set_of_changes_once(spark, lake, monkeypatch):
     assert tuples(record.where("country = 'Peru'"), "total_before", "total_after") == [(1, 0)]
 
 
+def test_gold_is_shifted_if_it_was_current_and_else_recounted(spark, lake):
+    lake.store_silver(silver_frame(spark, {}))
+    for rating, is_shifted in (("R", False), ("G", True)):
+        upsert_lake(lake, raw_frame(spark, {"rating": rating}, {"show_id": rating}), RUN_YEAR)
+        assert bag(lake.gold.read()) == bag(gold_totals(lake.silver.read()))
+        assert Path(lake.gold.path, "_updates").exists() == is_shifted
+    assert not refresh_gold_if_due(lake)
+
+
 def test_the_gate_passes_a_fifth_of_bad_rows_and_no_more(spark, lake):
     bad = {"type": None}
     at_limit = [{"line_no": 1}, {"line_no": 1}, {}, {}, {}, bad]

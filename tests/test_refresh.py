@@ -122,6 +122,13 @@ def test_quarantine_is_dealt_evenly_even_if_all_rows_are_copies(spark, lake):
     assert tuples(file_statistics(lake.quarantine.read())) == [(1003, 10, 100, 101)]
 
 
+def test_a_capped_table_splits_its_files(spark, lake):
+    table = lake.silver.capped(4)
+    table.replace(silver_frame(spark, *[{}] * 10))
+    assert tuples(file_statistics(table.read())) == [(10, 3, 2, 4)]
+    assert lake.gold.table("country_summary").max_rows_per_file == 500_000
+
+
 def test_registration_finds_odd_and_new_partitions(spark, lake):
     assert spark.table(lake.register_silver()).isEmpty()
     odd = [(None, "TV SHOW"), (2020, None), (2020, ""), (-5, "007"), (2021, "a/b=c%")]

@@ -83,6 +83,8 @@ def test_a_record_is_stored_once_however_late_it_returns(spark, lake, arrive):
         records.drop_redelivered(arrive(raw_frame(spark, {}, {"arrived_at": at(days=-900)})), lake)
     )
     assert bag(stored(lake, records.UNIQUE_RECORDS), "line_no") == {(1,): 1, (2,): 1}
+    assert "RocksDB" in Path(lake.path("_checkpoints/unique_records/offsets/1")).read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_the_newest_version_wins_even_after_a_failed_batch(spark, lake, arrive, monkeypatch):
@@ -166,12 +168,12 @@ def test_a_late_upload_unites_two_bursts(spark, lake, arrive):
 
 
 def test_notices_find_their_uploads_in_either_order(spark, lake, arrive):
-    week_ends = at(days=1)
-    before_week_ends = at(days=1, minutes=-10)
+    midnight = at(days=1)
+    before_midnight = at(days=1, minutes=-10)
     arrivals = [
         (
             [
-                (1, "a", "p", before_week_ends, "x"),
+                (1, "a", "p", before_midnight, "x"),
                 (2, "b", "p", at(), "x"),
                 (3, "b", "p", at(), None),
             ],
@@ -181,7 +183,7 @@ def test_notices_find_their_uploads_in_either_order(spark, lake, arrive):
                 notice(3, at(seconds=-1), "b"),
             ],
         ),
-        ([(4, "c", "p", at(days=30), "")], [notice(4, week_ends, "a"), notice(4, week_ends, "a")]),
+        ([(4, "c", "p", at(days=30), "")], [notice(4, midnight, "a"), notice(4, midnight, "a")]),
     ]
     for uploads, events in arrivals:
         history, notices = arrive(frame(spark, uploads, UPLOAD_SCHEMA)), arrive(
@@ -191,7 +193,7 @@ def test_notices_find_their_uploads_in_either_order(spark, lake, arrive):
     assert sorted(
         tuples(stored(lake, monitors.UPLOAD_NOTICES), "file_id", "notice_at", "missed")
     ) == [
-        (1, week_ends, False),
+        (1, midnight, False),
         (2, None, True),
         (4, at(days=30), False),
     ]
