@@ -51,10 +51,15 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a small file. With no text it is a marker."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small binary file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
