@@ -50,14 +50,20 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tup
             yield first, texts.slice(first, last - first)
 
 
-def per_text(docs: DataFrame, compute: Callable[[pa.Array], Sequence], result: str) -> Column:
+def per_text(
+    docs: DataFrame,
+    compute: Callable[[pa.Array], Sequence],
+    result: str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> Column:
     """A column of type `result`; `compute` takes a chunk of texts and gives a value for each."""
     ship_package(docs.sparkSession)
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
     def over_chunks(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(compute(chunk), arrow_type) for _, chunk in text_chunks(texts)]
+        chunks = text_chunks(texts, chunk_bytes)
+        parts = [pa.array(compute(chunk), arrow_type) for _, chunk in chunks]
         return pa.concat_arrays(parts) if parts else pa.array([], arrow_type)
 
     return F.arrow_udf(over_chunks, spark_type)(F.col("text"))
@@ -96,6 +102,12 @@ def map_texts(
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), over_chunks, columns)
 
 
+def by_column(rows: Sequence[tuple], columns: str) -> Iterator[dict]:
+    """Tuples in the order of `columns`, as `map_batches` wants them. No rows give no batch."""
+    if rows:
+        yield dict(zip((column.split()[0] for column in columns.split(",")), zip(*rows)))
+
+
 def binary_slices(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of `values[bounds[i]:bounds[i + 1]]` for each i, without a copy."""
     offsets = (bounds * values.itemsize).astype(np.int32)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import per_text
 from reelhouse.llm.deobfuscation import DISGUISE_HINT, Deobfuscated
+from reelhouse.llm.verdicts import with_new_text
 
 
 class Span(NamedTuple):
@@ -81,16 +82,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     Spans that overlap get one mark, that of the first. Other texts, null included, stay as they
     are. Where a text changes, a column `n_chars` gets its new length.
     """
-    rows = docs.select(F.struct("*").alias("row"), per_text(docs, _chunk_masks, "string").alias("masked"))
-    changed = {"text": F.col("masked"), "n_chars": F.length("masked")}
-    return rows.select(
-        *(
-            F.coalesce(changed[field.name].cast(field.dataType), F.col("row")[field.name]).alias(field.name)
-            if field.name in changed
-            else F.col("row")[field.name].alias(field.name)
-            for field in docs.schema
-        )
-    )
+    masked = per_text(docs, _chunk_masks, "string")
+    return with_new_text(docs.select(F.struct("*").alias("row"), masked.alias("new_text")))
 
 
 def personal_spans(text: str) -> list[Span]:

@@ -11,7 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import packing, pii, quality, secret_scan, sharding, simhash, tokens
+from reelhouse.llm import (
+    decontamination,
+    language_model,
+    licenses,
+    packing,
+    passages,
+    pii,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    tokens,
+)
 from reelhouse.sources.datasets import load_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -26,6 +38,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing_layout(load_table(spark, folder, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents quote benchmark items. Clean documents have no row."""
+    docs, benchmark = (load_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark)
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot, with shards of near equal size."""
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
@@ -63,12 +81,38 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages of 50 words or more that a document shares with an earlier one."""
+    return passages.find_repeated_passages(load_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability. A seventh of them is held out of the training."""
+    docs = load_table(spark, folder, "documents")
+    held_out = F.expr("crc32(CAST(doc_id AS string)) % 7 <=> 2")
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The email addresses, IP addresses, card numbers and phone numbers in each document."""
     found = pii.find_personal_data(load_table(spark, folder, "documents"))
     return _span_report(found, pii.KINDS, F.filter("spans", lambda span: ~span["disguised"]))
 
 
+def license_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The license texts and notices in the documents, with their spans and coverage."""
+    return licenses.find_licenses(load_table(spark, folder, "documents"))
+
+
 def packing_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Pack the documents, with a checksum in place of each piece's ids.
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from reelhouse.operators.materialize import materialize_measuring
 
@@ -34,3 +35,14 @@ def join_listed(docs: DataFrame, listed: DataFrame, digest: Column, how: str) ->
         F.col("digest") == F.col("listed_digest")
     )
     return rows.join(keys, same, how).select("row.*")
+
+
+def with_new_text(rows: DataFrame) -> DataFrame:
+    """Unpack the struct `row`. Where `new_text` is not null, it sets `text` and any `n_chars`."""
+    new = {"text": F.col("new_text"), "n_chars": F.length("new_text")}
+
+    def column(field: StructField) -> Column:
+        old = F.col("row")[field.name]
+        return F.coalesce(new[field.name].cast(field.dataType), old) if field.name in new else old
+
+    return rows.select(*(column(field).alias(field.name) for field in rows.schema["row"].dataType))
