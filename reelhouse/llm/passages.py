@@ -87,7 +87,11 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         return joined.select(*rows.columns, cut.alias(f"{side}stretch"))
 
     stretches = with_words(with_words(chains, "doc_id", ""), "source_id", "source_")
-    return map_batches(stretches, partial(_align, rules), _PASSAGE).distinct()
+    found = map_batches(stretches, partial(_align, rules), _PASSAGE)
+    # Seeds at a passage's edge may have been chosen only in later copies, and so lead to it again.
+    span, source = ["doc_id", "start", "end"], ["source_id", *found.columns[4:]]
+    earliest = found.groupBy(*span).agg(F.min(F.struct(*source)).alias("source"))
+    return earliest.select(*span, "source.*").select(*found.columns)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
