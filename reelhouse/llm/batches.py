@@ -18,13 +18,21 @@ from pyspark.sql.types import DataType
 from reelhouse import storage
 
 CHUNK_BYTES = 2 * 2**20
+BATCH_BYTES = 8 * 2**20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied = weakref.WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so they need no installation."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Have the session send Arrow batches of bounded size, and this package, to Python workers.
+
+    Spark holds several copies of a batch outside the heap, and by default a batch may be 64 MB. A
+    limit that the user has set stands. The package is sent once, so executors need no installation.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
     context = spark.sparkContext
     if context in _supplied or not _PACKAGE.is_dir():
         return
@@ -57,7 +65,7 @@ def per_text(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """A column of type `result`; `compute` takes a chunk of texts and gives a value for each."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
@@ -75,7 +83,7 @@ def map_batches(
     columns: str,
 ) -> DataFrame:
     """Rows with the given `columns`, which `compute` yields by name for each batch of `rows`."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     spark_type = DataType.fromDDL(columns)
     schema = pa.schema(list(to_arrow_type(spark_type)))
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.batches import ship_package
+from reelhouse.llm.batches import prepare_workers
 from reelhouse.llm.bin_completion import complete_bins
 from reelhouse.operators.materialize import materialize_measuring
 
@@ -33,7 +33,7 @@ def pack_pieces(
     `group_size` is the number of pieces that a task packs together, and `steps_per_piece` the
     search's budget. More of either may save sequences; neither changes which pieces are packed.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     length = F.col("length").cast("long")
     numbered = pieces.drop("sequence_id", "offset").select(
         F.struct("*").alias("piece"), length.alias("length"), F.monotonically_increasing_id().alias("row")
