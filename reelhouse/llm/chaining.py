@@ -81,7 +81,9 @@ def chain_fragments(fragments: Sequence[Fragment], seed_words: int) -> list[list
         while passing[-1][0] < fragment.x:
             x_end, i = passing.pop()
             y_end = fragments[i].y + fragments[i].spread
-            passed.raise_to(bisect_right(y_ends, y_end), (scores[i] + GAP_COST * (x_end + y_end), i))
+            passed.raise_to(
+                bisect_right(y_ends, y_end), (scores[i] + GAP_COST * (x_end + y_end), i)
+            )
         credit, best = passed.up_to(bisect_right(y_ends, fragment.y - 1))
         gain = credit - GAP_COST * (fragment.x + fragment.y)
         scores.append(fragment.spread + seed_words + max(gain, 0))
@@ -129,8 +131,8 @@ def _extend(
 ) -> tuple[int, int, int]:
     """Where the best alignment from (x, y) ends, and its edits.
 
-    The greedy X-drop method of Zhang et al. (2000): for each number of edits, keep the furthest x on
-    each diagonal, and forget the diagonals that fall too far behind the best score.
+    The greedy X-drop method of Zhang et al. (2000): for each number of edits, keep the furthest x
+    on each diagonal, and forget the diagonals that fall too far behind the best score.
     """
     front, edits, best, best_score = {x - y: x}, 0, (x, y, 0), float("-inf")
     while front:

@@ -47,10 +47,10 @@ class LeakRules:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """A row (doc_id, item_id, part, start, end, edits) per occurrence of a part of an item.
 
-    `benchmark` has an integer `item_id` and a `text`. Places count code points of the document's own
-    text, and the end is exclusive. Null and empty texts, on either side, match nothing. Each row of
-    `docs` is searched, whatever its id; repeated rows of `benchmark` count once. Items with equal
-    texts are all reported, and of overlapping occurrences that tie in edits, the first.
+    `benchmark` has an integer `item_id` and a `text`. Places count code points of the document's
+    own text, and the end is exclusive. Null and empty texts, on either side, match nothing. Each
+    row of `docs` is searched, whatever its id; repeated rows of `benchmark` count once. Items with
+    equal texts are all reported, and of overlapping occurrences that tie in edits, the first.
     """
     found = (
         map_texts(docs, partial(_chunk_leaks, block), _LEAK, _CHUNK_BYTES)
@@ -72,7 +72,8 @@ def _blocks(benchmark: DataFrame, rules: LeakRules) -> Iterator[Broadcast]:
     """Broadcasts of an index and of the table of the parts in it."""
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text")
     parts, count = materialize_measuring(
-        map_texts(items, partial(_cut_items, rules), "item_id long, part int, pattern string").distinct(),
+        map_texts(items, partial(_cut_items, rules), "item_id long, part int, pattern string")
+        .distinct(),
         F.count("*"),
     )
     blocks = -(-count // rules.block_parts)
@@ -80,7 +81,9 @@ def _blocks(benchmark: DataFrame, rules: LeakRules) -> Iterator[Broadcast]:
         block = parts.where(F.pmod(F.xxhash64(*parts.columns), F.lit(blocks)) == number).toArrow()
         if len(block):
             index = QGramIndex(block["pattern"].to_pylist(), rules.error_rate)
-            yield benchmark.sparkSession.sparkContext.broadcast((index, block.drop_columns("pattern")))
+            yield benchmark.sparkSession.sparkContext.broadcast(
+                (index, block.drop_columns("pattern"))
+            )
 
 
 def _cut_items(rules: LeakRules, item_ids: pa.Array, texts: pa.Array) -> dict:

@@ -21,6 +21,9 @@ class Folded(NamedTuple):
     origins: np.ndarray
     starts: np.ndarray
 
+    def text(self, start: int, end: int) -> str:
+        return self.codes[start:end].tobytes().decode("utf-32-le")
+
     def rows_at(self, places: np.ndarray) -> np.ndarray:
         """The number of the text that each place lies in, or follows."""
         return np.searchsorted(self.starts, self.origins[places], "right") - 1
@@ -51,7 +54,7 @@ def fold_texts(texts: list[str], gap: int = 1) -> Folded:
 
 def fold_text(text: str) -> str:
     """One folded text, without spaces at its ends."""
-    return fold_texts([text]).codes[1:-1].tobytes().decode("utf-32-le").strip(" ")
+    return fold_texts([text]).text(1, -1).strip(" ")
 
 
 @cache

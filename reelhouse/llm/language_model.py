@@ -71,7 +71,9 @@ def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings())
     )
     frequent = max(settings.support * tokens, settings.min_count)
     hidden = F.when(is_word, 0).otherwise(settings.support * tokens / 2)
-    candidates = _levels(counts.where(F.col("count") + hidden >= frequent), settings.max_context + 1)
+    candidates = _levels(
+        counts.where(F.col("count") + hidden >= frequent), settings.max_context + 1
+    )
 
     keys = docs.sparkSession.sparkContext.broadcast([level.keys for level in candidates])
     columns = "length int, key long, count long, context long, suffix long"
@@ -98,14 +100,17 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     tree = docs.sparkSession.sparkContext.broadcast(model.tree)
     columns = "doc_id long, n_tokens long, log_counts double, lift double, rare array<long>"
     walked = materialize(
-        map_texts(docs, partial(_walk, tree), columns).withColumn("row", F.monotonically_increasing_id())
+        map_texts(docs, partial(_walk, tree), columns)
+        .withColumn("row", F.monotonically_increasing_id())
     )
     # No rare word is hot: each has less than the support of the training tokens.
     rare = (
         walked.select("row", F.explode("rare").alias("key"))
         .join(model.rare_words.hint("shuffle_hash"), "key")
         .groupBy("row")
-        .agg(F.count("*").alias("known_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+        .agg(
+            F.count("*").alias("known_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
+        )
     )
     per_token = math.log10(model.train_tokens + model.distinct_tokens + 1)
     base = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0)) - F.col("n_tokens") * per_token
@@ -124,7 +129,11 @@ def _levels(runs: DataFrame, lengths: int) -> list[Runs]:
     length, keys, counts, *links = (column.to_numpy() for column in runs.toArrow().columns)
     order = np.argsort(keys.view(np.uint64))
     return [
-        Runs(keys[rows].view(np.uint64), counts[rows], *(link[rows].view(np.uint64) for link in links))
+        Runs(
+            keys[rows].view(np.uint64),
+            counts[rows],
+            *(link[rows].view(np.uint64) for link in links),
+        )
         for rows in (order[length[order] == n] for n in range(1, lengths + 1))
     ]
 

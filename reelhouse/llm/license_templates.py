@@ -33,9 +33,10 @@ _NAMES = (
 )
 _NOTICES = ("Licensed under {}", "Released under {}", "This work is licensed under {}")
 
-_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification,
-    are permitted provided that the following conditions are met: 1. Redistributions of source code
-    must retain the above copyright notice, this list of conditions and the following disclaimer.
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+    modification, are permitted provided that the following conditions are met:
+    1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer.
     2. Redistributions in binary form must reproduce the above copyright notice, this list of
     conditions and the following disclaimer in the documentation and/or other materials provided
     with the distribution."""

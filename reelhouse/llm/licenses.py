@@ -22,6 +22,7 @@ from reelhouse.llm.license_templates import TEMPLATES, Template
 # Several times the length of all licenses on the SPDX list together.
 MAX_TEMPLATE_CHARS = 20_000_000
 
+_MATCH = "doc_id long, license string, start long, end long, coverage double, matched_words int"
 _GRAM, _WINDOW = 12, 6
 _BAND_WORDS = 24
 _SIEVE_BITS = 20
@@ -53,8 +54,7 @@ def find_licenses(
     if not 0 < sum(len(template.text) for template in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates must have 1 to {MAX_TEMPLATE_CHARS} characters in all.")
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates, min_coverage))
-    columns = "doc_id long, license string, start long, end long, coverage double, matched_words int"
-    return map_texts(docs, partial(_chunk_matches, index), columns, _CHUNK_BYTES)
+    return map_texts(docs, partial(_chunk_matches, index), _MATCH, _CHUNK_BYTES)
 
 
 class TemplateIndex:
@@ -92,7 +92,7 @@ class TemplateIndex:
         for row, template, low, high in self._candidate_bands(folded, starts):
             pattern = self.words[template]
             first, last = max(low, row_bounds[row]), min(high + len(pattern), row_bounds[row + 1])
-            region = folded.codes[starts[first] : ends[last - 1]].tobytes().decode("utf-32-le").split(" ")
+            region = folded.text(starts[first], ends[last - 1]).split(" ")
             if not self.keywords[template] <= set(region):
                 continue
             score, matched, start, end = align_locally(pattern, region, low - first, high - first)
@@ -157,7 +157,7 @@ def _word_spans(folded: Folded) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _without_overlaps(matches: list[Match]) -> list[Match]:
-    """Keep each match that overlaps no better one which was kept. Matches rival only in clusters."""
+    """Keep each match that overlaps no better one which was kept, cluster by cluster."""
     clusters, reach = [], (-1, 0)
     for match in sorted(matches):
         if (match.row, match.start) >= reach:

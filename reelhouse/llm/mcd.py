@@ -66,7 +66,9 @@ def squared_distance(features: list[str]) -> Column:
     """A row's squared Mahalanobis distance, where it is joined with its stratum's estimate."""
     size = len(features)
     whitened = (
-        " + ".join(f"whitening[{i * size + j}] * ({features[j]} - center[{j}])" for j in range(i + 1))
+        " + ".join(
+            f"whitening[{i * size + j}] * ({features[j]} - center[{j}])" for j in range(i + 1)
+        )
         for i in range(size)
     )
     return F.expr(" + ".join(f"pow({coordinate}, 2)" for coordinate in whitened))
@@ -84,7 +86,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 100.0 + 10 * degrees
     while high - low > 1e-6:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        too_low = chi_square_cdf(middle, degrees) < probability
+        low, high = (middle, high) if too_low else (low, middle)
     return high
 
 

@@ -9,7 +9,7 @@ from collections import defaultdict
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import prepare_workers
@@ -36,11 +36,15 @@ def pack_pieces(
     prepare_workers(pieces.sparkSession)
     length = F.col("length").cast("long")
     numbered = pieces.drop("sequence_id", "offset").select(
-        F.struct("*").alias("piece"), length.alias("length"), F.monotonically_increasing_id().alias("row")
+        F.struct("*").alias("piece"),
+        length.alias("length"),
+        F.monotonically_increasing_id().alias("row"),
     )
     stored, (valid, total, short) = materialize_measuring(
         numbered,
-        F.array(F.count_if(length.between(1, capacity)), F.count("*"), F.count_if(length < capacity)),
+        F.array(
+            F.count_if(length.between(1, capacity)), F.count("*"), F.count_if(length < capacity)
+        ),
     )
     if valid < total:
         raise ValueError(f"{total - valid} pieces have no length between 1 and {capacity}.")
@@ -49,7 +53,9 @@ def pack_pieces(
         "row", "length", "row AS sequence_id", "0L AS offset", f"length < {capacity} AS loose"
     )
     repack = partial(_repack, capacity, steps_per_piece)
-    layout, short = materialize_measuring(_pass(layout, short, group_size, repack), F.count_if("loose"))
+    layout, short = materialize_measuring(
+        _pass(layout, short, group_size, repack), F.count_if("loose")
+    )
     layout = _pass(layout, short, group_size, repack)
     return stored.join(layout, "row").select("piece.*", "sequence_id", "offset")
 
@@ -57,15 +63,19 @@ def pack_pieces(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """For packed `token_pieces`: each sequence's `ids`, its `length` and its pieces' `doc_ids`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("length"))
+    sequences = packed.groupBy("sequence_id").agg(
+        in_order.alias("pieces"), F.sum("length").alias("length")
+    )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda done, more: F.concat(done, more))
-    return sequences.select("sequence_id", ids.alias("ids"), "length", F.col("pieces.doc_id").alias("doc_ids"))
+    return sequences.select(
+        "sequence_id", ids.alias("ids"), "length", F.col("pieces.doc_id").alias("doc_ids")
+    )
 
 
 def _pass(layout: DataFrame, loose_pieces: int, group_size: int, repack: partial) -> DataFrame:
     """Deal the loose sequences, each as a whole, into groups and pack those anew."""
     groups = max(round(loose_pieces / group_size), 1)
-    group: Column = F.pmod(F.xxhash64("sequence_id"), F.lit(groups))
+    group = F.pmod(F.xxhash64("sequence_id"), F.lit(groups))
     dealt = layout.where("loose").withColumn("group", group).groupBy("group")
     return layout.where("NOT loose").union(dealt.applyInArrow(lambda rows: repack(rows), _LAYOUT))
 

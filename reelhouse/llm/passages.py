@@ -10,7 +10,7 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +56,9 @@ class PassageRules:
 
     def __post_init__(self) -> None:
         if self.min_spread < 1 or self.reach < self.min_words or not 0 < self.min_similarity < 1:
-            raise ValueError("A passage must span two windows, lie within reach and allow for edits.")
+            raise ValueError(
+                "A passage must span two windows, lie within reach and allow for edits."
+            )
 
     @property
     def min_spread(self) -> int:
@@ -69,10 +71,13 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
 
     `start`, `end`, `source_start` and `source_end` count words, and ends are exclusive. `edits` are
     the words changed, added or left out, and `similarity` is the share of the others. Passages may
-    overlap. The source is the first document with the passage's seeds, so copies name the first copy.
+    overlap. The source is the first document with the passage's seeds, so copies name the first
+    copy. A passage can be missed only if each of its seeds is first found elsewhere, in too short a
+    match.
 
-    Null, empty and short texts have no passages. Rows without an id cannot be named and take no part.
-    Rows that share an id are one document: they are not compared, and repeated rows add nothing.
+    Null, empty and short texts have no passages. Rows without an id cannot be named and take no
+    part. Rows that share an id are one document: they are not compared, and repeated rows add
+    nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     chains = materialize(map_batches(_anchors(docs, rules), partial(_chains, rules), _CHAIN))
@@ -147,24 +152,51 @@ def _seeds(rules: PassageRules, doc_ids: pa.Array, texts: pa.Array) -> dict:
     runs = np.where(inside, runs * GOLDEN, 0)
     chosen = winnow(runs, rules.window)
     chosen = chosen[inside[chosen]]
-    seed, row = runs[chosen], row[chosen]
-    place = chosen - words.bounds[row]
-    # In a text that repeats itself every run may tie. One seed per window is enough.
-    fresh = np.ones(len(chosen), bool)
-    fresh[1:] = (np.diff(seed) != 0) | (np.diff(row) != 0) | (np.diff(place // rules.window) != 0)
-    seed, row, place = seed[fresh], row[fresh], place[fresh]
-    is_first = np.zeros(len(seed), bool)
-    is_first[np.unique(combine(seed, row.view(np.uint64)), return_index=True)[1]] = True
-    return {"seed": seed.view(np.int64), "doc_id": doc_ids.take(row), "place": place, "is_first": is_first}
+    whole, whole_seeds = _whole_passage_seeds(rules, runs, row, chosen)
+    starts, seeds = np.concatenate((chosen, whole)), np.concatenate((runs[chosen], whole_seeds))
+    rows = row[starts]
+    places = starts - words.bounds[rows]
+    in_text = combine(seeds, rows.view(np.uint64))
+    # In a text that repeats itself every run may tie. One of each seed per window is enough.
+    in_window = combine(in_text, (places // rules.window).view(np.uint64))
+    kept = np.sort(np.unique(in_window, return_index=True)[1])
+    is_first = np.zeros(len(kept), bool)
+    is_first[np.unique(in_text[kept], return_index=True)[1]] = True
+    return {
+        "seed": seeds[kept].view(np.int64),
+        "doc_id": doc_ids.take(rows[kept]),
+        "place": places[kept],
+        "is_first": is_first,
+    }
+
+
+def _whole_passage_seeds(
+    rules: PassageRules, runs: np.ndarray, row: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and hashes of the stretches of `min_words` in which a chosen seed recurs.
+
+    Such text has few different seeds, and their first occurrences may all be too short to match.
+    """
+    last = rules.min_words - rules.seed_words
+    by_seed = chosen[np.argsort(runs[chosen], kind="stable")]
+    earlier, later = by_seed[:-1], by_seed[1:]
+    recurs = (runs[earlier] == runs[later]) & (later - earlier <= last)
+    opens, closes = np.maximum(later[recurs] - last, 0), earlier[recurs] + 1
+    opened, closed = (np.bincount(edges, minlength=len(runs) + 1) for edges in (opens, closes))
+    starts = np.flatnonzero(np.cumsum(opened - closed)[: max(len(runs) - last, 0)])
+    starts = starts[row[starts] == row[starts + rules.min_words - 1]]
+    shifts = [*range(0, last, rules.seed_words), last]
+    return starts, reduce(combine, (runs[starts + shift] for shift in shifts))
 
 
 def _chains(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[dict]:
-    """Chains in the stretches where a document's anchors, whatever their source, lie dense enough."""
+    """Chains wherever a document's anchors, whatever their source, lie dense enough."""
     chains = []
     for doc_id, listed in zip(batch["doc_id"].to_pylist(), batch["anchors"]):
         anchors = listed.values.flatten().to_numpy().reshape(-1, 3)
         by_source = defaultdict(list)
-        for dense in np.split(anchors, np.flatnonzero(np.diff(anchors[:, 0]) > rules.min_words) + 1):
+        gaps = np.flatnonzero(np.diff(anchors[:, 0]) > rules.min_words) + 1
+        for dense in np.split(anchors, gaps):
             if dense[-1, 0] - dense[0, 0] >= rules.min_spread:
                 for place, source_id, source_place in dense.tolist():
                     by_source[source_id].append((place, source_place))
@@ -173,7 +205,9 @@ def _chains(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[dict]:
                 x, y = max(chain[0].x - rules.reach, 0), max(chain[0].y - rules.reach, 0)
                 beyond = chain[-1].spread + rules.seed_words + rules.reach
                 fragments = [[one.x - x, one.y - y, one.spread] for one in chain]
-                chains.append((doc_id, source_id, x, chain[-1].x + beyond, y, chain[-1].y + beyond, fragments))
+                chains.append(
+                    (doc_id, source_id, x, chain[-1].x + beyond, y, chain[-1].y + beyond, fragments)
+                )
     yield from by_column(chains, _CHAIN)
 
 
@@ -187,11 +221,15 @@ def _align(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[dict]:
     # With this penalty, a stretch scores zero at exactly the least similarity.
     penalty, passages = 1 / (1 - rules.min_similarity), []
     for chain in batch.to_pylist():
-        first, second = (np.frombuffer(chain[side], _WORD).tolist() for side in ("stretch", "source_stretch"))
+        first, second = (
+            np.frombuffer(chain[side], _WORD).tolist() for side in ("stretch", "source_stretch")
+        )
         x, y = chain["start"], chain["source_start"]
         for found in align_chain(first, second, chain["fragments"], penalty):
             if found.words() >= rules.min_words and found.score(penalty) > -1e-9:
                 span = x + found.x, x + found.x_end, y + found.y, y + found.y_end
                 similarity = 1 - found.edits / found.words()
-                passages.append((chain["doc_id"], chain["source_id"], *span, found.edits, similarity))
+                passages.append(
+                    (chain["doc_id"], chain["source_id"], *span, found.edits, similarity)
+                )
     yield from by_column(passages, _PASSAGE)

@@ -51,8 +51,12 @@ def near_links(fingerprints: DataFrame, max_distance: int, bucket_size: int = 51
             entries = entries.where(F.col("count").isNull())
         settled.append(entries.select(*_BUCKET, "fingerprint"))
 
-    buckets = reduce(DataFrame.union, settled).groupBy(*_BUCKET)
-    members = buckets.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
+    members = (
+        reduce(DataFrame.union, settled)
+        .groupBy(*_BUCKET)
+        .agg(F.collect_list("fingerprint").alias("members"))
+        .where(F.size("members") > 1)
+    )
     link = partial(_link_buckets, np.array(rings, np.int64).view(np.uint64), max_distance)
     return map_batches(members.select("ring", "members"), link, "node long, target long")
 
@@ -60,7 +64,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, bucket_size: int = 51
 def _rings(free: int, segments: int) -> list[list[int]]:
     """The masks of the segments of the `free` bits as signed longs, once from each start."""
     bits = np.array([1 << place for place in range(64) if free >> place & 1], np.uint64)
-    masks = np.array([part.sum() for part in np.array_split(bits, segments)]).view(np.int64).tolist()
+    masks = [int(part.sum().view(np.int64)) for part in np.array_split(bits, segments)]
     return [masks[start:] + masks[:start] for start in range(segments)]
 
 

@@ -3,7 +3,8 @@
 If a pattern of m characters occurs with at most k edits, then at least m + 1 - q * (k + 1) of its
 q-grams occur unchanged, on at most k + 1 neighbouring diagonals (Jokinen and Ukkonen, 1991). Shared
 q-grams are counted in overlapping bands of diagonals, as in Rasmussen, Stoye and Myers (2006), and
-only bands that reach the bound are aligned. Hash collisions add to the counts, so nothing is missed.
+only bands that reach the bound are aligned. Hash collisions add to the counts, so nothing is
+missed.
 """
 
 from collections.abc import Iterator
@@ -43,7 +44,8 @@ class QGramIndex:
 
         folded = fold_texts(patterns)
         self.characters = np.full((len(patterns), self.longest), _NO_CHARACTER, np.uint32)
-        self.characters[np.arange(self.longest) < self.lengths[:, None]] = folded.codes[folded.codes > 0]
+        in_pattern = np.arange(self.longest) < self.lengths[:, None]
+        self.characters[in_pattern] = folded.codes[folded.codes > 0]
 
         counts = self.lengths - self.q + 1
         pattern, offset = run_numbers(counts), ranges(np.zeros_like(counts), counts)
@@ -54,7 +56,7 @@ class QGramIndex:
         self.first = bounds_of(np.bincount(slots, minlength=2**self.slot_bits)).astype(np.int32)
 
     def search(self, texts: list[str]) -> list[Occurrence]:
-        """The occurrences within budget. Of those of a pattern that overlap, the closest is given."""
+        """The occurrences within budget. Where a pattern's overlap, the closest is given."""
         # No alignment within budget can bridge a gap longer than the budget.
         folded = fold_texts(texts, gap=int(self.budgets.max()) + 1)
         bands = np.unique(np.concatenate([np.zeros(0, int), *self._promising_bands(folded)]))
@@ -108,7 +110,8 @@ class QGramIndex:
         table = np.tile(across, (len(bands), 1))
         final = np.empty_like(table)
         for done in range(lengths.max()):
-            step = table + (text[:, done : done + width] != characters[:, done, None]) * np.int32(width)
+            differs = text[:, done : done + width] != characters[:, done, None]
+            step = table + differs * np.int32(width)
             np.minimum(step[:, :-1], table[:, 1:] + width, out=step[:, :-1])
             table = np.minimum.accumulate(step - across * width, axis=1) + across * width
             final[lengths == done + 1] = table[lengths == done + 1]

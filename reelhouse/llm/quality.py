@@ -71,8 +71,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     A null or empty text has no words and fails the fixed limits; such rows take no part in the
     estimates and have no distance. A null language or source is one like any other. Repeated rows
-    count again and get equal verdicts, whatever their id. A document exactly on the cut-off is kept,
-    and so is one whose pooled stratum has too few rows for an estimate.
+    count again and get equal verdicts, whatever their id. A document exactly on the cut-off is
+    kept, and so is one whose pooled stratum has too few rows for an estimate.
     """
     return _assessed(docs, rules).drop("digest")
 
@@ -88,7 +88,8 @@ def text_statistics(text: bytes) -> tuple[int, ...]:
     words, solid = text.split(), text.translate(None, _WHITESPACE)
     lines = [line for line in text.split(b"\n") if line.strip()]
     symbols, capitals, marks = (
-        len(solid) - len(solid.translate(None, members)) for members in (_SYMBOLS, _CAPITALS, _MARKS)
+        len(solid) - len(solid.translate(None, members))
+        for members in (_SYMBOLS, _CAPITALS, _MARKS)
     )
     repeats = len(lines) - len(set(lines)), _repeated_words(words)
     return len(words), len(solid.decode()), symbols, *repeats, len(lines), capitals, marks
@@ -114,14 +115,23 @@ def _assessed(docs: DataFrame, rules: QualityRules) -> DataFrame:
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
     measured = materialize(
-        docs.select("doc_id", "lang", "source", row_digest(_IDENTITY).alias("digest"), counts.alias("counts"))
+        docs.select(
+            "doc_id",
+            "lang",
+            "source",
+            row_digest(_IDENTITY).alias("digest"),
+            counts.alias("counts"),
+        )
         .select("doc_id", "lang", "source", "digest", "counts.*")
         .withColumn("base_failed", base_failed)
     )
     vectors = join_per_key(measured, _strata(measured, rules.min_rows), ["lang", "source"], "left")
     vectors = materialize(
         vectors.withColumns(
-            {name: F.when(~F.col("base_failed"), F.expr(sql)) for name, (sql, _) in FEATURES.items()}
+            {
+                name: F.when(~F.col("base_failed"), F.expr(sql))
+                for name, (sql, _) in FEATURES.items()
+            }
         )
     )
     estimates = fit_mcd(
@@ -143,5 +153,6 @@ def _strata(measured: DataFrame, min_rows: int) -> DataFrame:
     sizes = measured.where("NOT base_failed").groupBy("lang", "source").count()
     own, pool = (F.to_json(F.array(*names)) for names in (("lang", "source"), ("lang",)))
     named = sizes.withColumn("stratum", F.when(F.col("count") >= min_rows, own).otherwise(pool))
-    large = named.groupBy("stratum").agg(F.sum("count").alias("rows")).where(F.col("rows") >= min_rows)
+    pooled = named.groupBy("stratum").agg(F.sum("count").alias("rows"))
+    large = pooled.where(F.col("rows") >= min_rows)
     return join_per_key(named, large, "stratum").select("lang", "source", "stratum")

@@ -120,7 +120,9 @@ def packing_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> Data
     """
     file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokens.token_pieces(docs, file, SEQUENCE_TOKENS)
-    digested = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    digested = pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
+    )
     return packing.pack_pieces(digested, SEQUENCE_TOKENS)
 
 
@@ -128,7 +130,9 @@ def _span_report(found: DataFrame, kinds: Sequence[str], base: Column) -> DataFr
     """Counts per kind and a digest of the `base` spans, and all spans as text."""
 
     def listed(spans: str) -> Column:
-        parts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        parts = F.transform(
+            spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+        )
         return F.array_join(parts, ",")
 
     def count(kind: str) -> Column:

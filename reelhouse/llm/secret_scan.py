@@ -35,7 +35,8 @@ class SecretRule:
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=12,
     ),
@@ -83,7 +84,9 @@ def find_secrets(
     spans = F.transform(
         F.sort_array(F.concat(none, *per_rule)),
         lambda span: F.struct(
-            kinds[span["rule"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
+            kinds[span["rule"]].alias("kind"),
+            span["start"].alias("start"),
+            span["end"].alias("end"),
         ),
     )
     return rows.select("doc_id", F.coalesce(spans, F.array()).alias("spans"))
@@ -145,7 +148,8 @@ def _verified_spans(rule: SecretRule, number: int) -> Column:
         parts = F.arrays_zip(
             _running_sums(steps).alias("end"),
             matches.alias("match"),
-            (F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches).alias("key"),
+            (F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches)
+            .alias("key"),
         )
         return F.transform(
             F.filter(parts, lambda part: F.length(part["key"]) >= rule.min_length),
@@ -166,7 +170,9 @@ def _running_sums(values: Column) -> Column:
 
     def add_earlier(sums: Column, level: Column) -> Column:
         stride = F.pow(F.lit(2), level).cast("int")
-        return F.transform(sums, lambda sum_, i: sum_ + F.coalesce(F.get(sums, i - stride), F.lit(0)))
+        return F.transform(
+            sums, lambda sum_, i: sum_ + F.coalesce(F.get(sums, i - stride), F.lit(0))
+        )
 
     levels = F.sequence(F.lit(0), F.floor(F.log2(F.size(values))).cast("int"))
     return F.aggregate(levels, values, add_earlier)

@@ -9,6 +9,7 @@ reach the driver, at most about `10 * bundles_per_shard * shards` rows whatever
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,13 +58,19 @@ def assign_shards(
 
     rows = _with_cells(rows, totals, shards * bundles_per_shard)
     cells = rows.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in _DIMENSIONS))
+    placed = _plan(cells.toArrow().to_pandas(), totals / shards, shards)
     plan = docs.sparkSession.createDataFrame(
-        _plan(cells.toArrow().to_pandas(), totals / shards, shards).to_records(index=False).tolist(),
+        pa.Table.from_pandas(placed, preserve_index=False),
         "heavy boolean, item long, part long, shard int, first_slot long",
     )
     rank = F.row_number().over(Window.partitionBy(*_CELL).orderBy("doc_id", "group"))
     return rows.join(F.broadcast(plan), _CELL).select(
-        "doc_id", "size", "tokens", "shard", (F.col("first_slot") + rank - 1).alias("slot"), *carried
+        "doc_id",
+        "size",
+        "tokens",
+        "shard",
+        (F.col("first_slot") + rank - 1).alias("slot"),
+        *carried,
     )
 
 

@@ -3,8 +3,9 @@
 Level n holds the frequent runs of n tokens, by hash. A run is both an entry, the probability of its
 last token after the others, and a context for the next level. A context is retained if its
 next-token counts diverge from what its suffix predicts by more than the Bayesian information
-criterion allows. Retained counts are smoothed towards the suffix's distribution, and the tokens that
-are not listed share the remaining mass in its proportions, so every state's distribution sums to 1.
+criterion allows. Retained counts are smoothed towards the suffix's distribution, and the tokens
+that are not listed share the remaining mass in its proportions, so every state's distribution sums
+to 1.
 
 Probabilities are kept as lifts: log10 of their ratio to the token's probability at the root.
 """
@@ -67,9 +68,11 @@ def locate_runs(tokens: Tokens, levels: Sequence[np.ndarray]) -> Iterator[np.nda
 
 
 class SuffixTree:
-    """Built from each level's exact counts; `denominator` is that of the root's add-one estimate."""
+    """Built from each level's exact counts; `denominator` is that of the root's estimate."""
 
-    def __init__(self, levels: Sequence[Runs], denominator: int, smoothing: float, strictness: float):
+    def __init__(
+        self, levels: Sequence[Runs], denominator: int, smoothing: float, strictness: float
+    ):
         self.keys, self.word_counts = [level.keys for level in levels], levels[0].counts
         self.lifts, self.backoffs = [np.zeros(len(levels[0].keys))], []
         self.retained_contexts = []
@@ -85,7 +88,9 @@ class SuffixTree:
             # The tokens that are not listed after a context count as one further outcome.
             rest, rest_inherited = seen - per_context(level.counts), 1 - per_context(inherited)
             rest_inherited = np.maximum(rest_inherited, 1e-15)
-            divergence = per_context(level.counts * np.log(level.counts / seen[context] / inherited))
+            divergence = per_context(
+                level.counts * np.log(level.counts / seen[context] / inherited)
+            )
             divergence = divergence + rest * np.log(np.maximum(rest, 1) / seen / rest_inherited)
             listed = per_context(np.ones(len(context)))
             retained = (listed > 0) & (2 * divergence > strictness * listed * np.log(denominator))

@@ -111,7 +111,9 @@ def _encodes_words_alone(definition: dict) -> bool:
     return all(parts(gap + gap.join(words) + gap) == alone for gap in [*" \t\n\v\f\r", " \n "])
 
 
-def _cut(encoder: Broadcast, max_tokens: int, end_id: int, doc_ids: pa.Array, texts: pa.Array) -> dict:
+def _cut(
+    encoder: Broadcast, max_tokens: int, end_id: int, doc_ids: pa.Array, texts: pa.Array
+) -> dict:
     ids, bounds = encoder.value.encode(texts)
     ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
     counts = -(-totals // max_tokens)

@@ -7,7 +7,14 @@ from reelhouse.llm.decontamination import LeakRules, drop_contaminated, find_lea
 from reelhouse.llm.folding import fold_text
 from tests.llm.corpus import as_tuples, documents, edit_distance, odd_rows, ordered, prose
 
-ITEMS = [(1, prose(101, 25)), (2, prose(102, 100)), (3, None), (4, ""), (5, "ba de"), (None, prose(103, 20))]
+ITEMS = [
+    (1, prose(101, 25)),
+    (2, prose(102, 100)),
+    (3, None),
+    (4, ""),
+    (5, "ba de"),
+    (None, prose(103, 20)),
+]
 
 
 def benchmark(spark, items=ITEMS):
@@ -31,7 +38,9 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, error_r
     draw = random.Random(1)
     patterns = [prose(n, 6 + 2 * n) for n in range(5)] + ["ab" * 20]
     texts = [
-        prose(n, n % 4) + edited(pattern, draw.randint(0, int(len(pattern) * error_rate * 1.6) + 1), draw) + prose(n, n % 3)
+        prose(n, n % 4) + edited(
+            pattern, draw.randint(0, int(len(pattern) * error_rate * 1.6) + 1), draw
+        ) + prose(n, n % 3)
         for n in range(20, 40)
         for pattern in patterns
     ]
@@ -40,7 +49,9 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, error_r
     best = {}
     for found in qgram_filter.QGramIndex(patterns, error_rate).search(texts):
         best[found[:2]] = min(found.edits, best.get(found[:2], found.edits))
-    folded = [qgram_filter.fold_texts([text]).codes[1:-1].tobytes().decode("utf-32-le") for text in texts]
+    folded = [
+        qgram_filter.fold_texts([text]).codes[1:-1].tobytes().decode("utf-32-le") for text in texts
+    ]
     distances = {
         (number, row): edit_distance(pattern, text, free_ends=True)
         for number, pattern in enumerate(patterns)
@@ -60,12 +71,16 @@ def test_leaks_are_found_where_they_are_and_dropped(spark, block_parts):
         (12, long[100:450]),
         (None, ITEMS[5][1]),
     ]
-    docs, rules = documents(spark, [*odd_rows(), *leaking, leaking[0]]), LeakRules(block_parts=block_parts)
+    docs, rules = documents(
+        spark, [*odd_rows(), *leaking, leaking[0]]
+    ), LeakRules(block_parts=block_parts)
     items = benchmark(spark, [*ITEMS, ITEMS[0]])
     leaks = find_leaks(docs, items, rules).cache()
     assert set(as_tuples(leaks, "doc_id", "item_id")) == {(10, 1), (11, 1), (12, 2), (None, None)}
     assert as_tuples(leaks.where("doc_id = 10")) == [(10, 1, 0, 2, 2 + len(disguised), 0)] * 2
-    assert as_tuples(drop_contaminated(docs, items, rules)) == as_tuples(documents(spark, odd_rows()))
+    assert as_tuples(drop_contaminated(docs, items, rules)) == as_tuples(
+        documents(spark, odd_rows())
+    )
 
 
 def test_either_table_may_be_empty(spark):
@@ -77,7 +92,9 @@ def test_either_table_may_be_empty(spark):
 
 def test_the_query_finds_exactly_the_quoted_items(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    docs, items = (spark.read.parquet(f"{folder}/{t}.parquet").collect() for t in ("documents", "benchmark"))
+    docs, items = (
+        spark.read.parquet(f"{folder}/{t}.parquet").collect() for t in ("documents", "benchmark")
+    )
     quoted = [(doc.doc_id, item.item_id) for doc in docs for item in items if item.text in doc.text]
     found = queries.benchmark_leaks(spark, folder).select("doc_id", "item_id").distinct()
     assert quoted and as_tuples(found) == ordered(quoted)

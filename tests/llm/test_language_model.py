@@ -52,7 +52,10 @@ class PlainTree:
     def row(self, text: str | None) -> tuple:
         tokens = tokens_of(text)
         scores = (
-            sum(math.log10(self.probability(tuple(tokens[max(i - depth, 0) : i]), t)) for i, t in enumerate(tokens))
+            sum(
+                math.log10(self.probability(tuple(tokens[max(i - depth, 0) : i]), t))
+                for i, t in enumerate(tokens)
+            )
             for depth in (0, self.settings.max_context)
         )
         return len(tokens), sum((token,) in self.counts for token in tokens), *scores
@@ -61,7 +64,9 @@ class PlainTree:
 def markov_text(seed: int) -> str:
     """After "a b" comes "c", after "d b" comes "e", and all else is chance."""
     draw = random.Random(seed)
-    return " ".join(draw.choices(["a b c", "D b e", "f", "g", "h", f"rare{draw.randrange(400)}"], k=12))
+    return " ".join(
+        draw.choices(["a b c", "D b e", "f", "g", "h", f"rare{draw.randrange(400)}"], k=12)
+    )
 
 
 @pytest.mark.parametrize("support", [1e-6, 2e-3])
@@ -99,12 +104,16 @@ def test_an_empty_table_gives_a_model_that_knows_nothing(spark):
 
 def test_the_query_learns_from_the_training_part_alone(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    texts = dict(
+        spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    )
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     plain = PlainTree([texts[n] for n in texts.keys() - held_out], TreeSettings(max_context=0))
     rows = queries.language_model_scores(spark, folder).collect()
     assert {row.doc_id for row in rows if row.held_out} == held_out and len(rows) == len(texts)
     for row in rows:
         assert row.train_tokens == plain.counts.total()
-        assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(plain.row(texts[row.doc_id])[:3])
+        assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(
+            plain.row(texts[row.doc_id])[:3]
+        )
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0

@@ -17,13 +17,22 @@ def test_a_wide_band_scores_as_full_local_alignment(pattern, text):
     for word in pattern:
         above, row = row, [0]
         for place, other in enumerate(text):
-            row.append(max(0, above[place] + (2 if word == other else -1), above[place + 1] - 1, row[-1] - 1))
+            row.append(
+                max(
+                    0,
+                    above[place] + (2 if word == other else -1),
+                    above[place + 1] - 1,
+                    row[-1] - 1,
+                )
+            )
         best = max(best, *row)
     assert align_locally(pattern, text, -len(pattern), len(text))[0] == best
 
 
 def test_every_template_is_found_as_its_own_license():
-    texts = [f"{prose(n, n % 9)} {one.text.upper()} {prose(n, n % 4)}" for n, one in enumerate(TEMPLATES)]
+    texts = [
+        f"{prose(n, n % 9)} {one.text.upper()} {prose(n, n % 4)}" for n, one in enumerate(TEMPLATES)
+    ]
     found = [(match.row, match.license, match.coverage) for match in INDEX.search(texts)]
     assert found == [(row, template.license, 1.0) for row, template in enumerate(TEMPLATES)]
 
@@ -37,7 +46,12 @@ def test_an_edited_license_has_its_span_and_coverage():
 
 
 @pytest.mark.parametrize(
-    "text", ["Released under the Zlib License.", "Permission is hereby granted to park here.", "All rights"]
+    "text",
+    [
+        "Released under the Zlib License.",
+        "Permission is hereby granted to park here.",
+        "All rights",
+    ],
 )
 def test_similar_wording_is_no_license(text):
     assert INDEX.search([text, "reserved"]) == []
@@ -63,5 +77,12 @@ def test_the_query_finds_the_tables_license_lines(spark, data_root):
     marks = {"MIT License": "MIT", "Apache License": "Apache-2.0", "CC BY-NC 4.0": "CC-BY-NC-4.0"}
     marks |= {"Public License, version 3": "GPL-3.0", "All rights reserved": TEMPLATES[8].license}
     docs = spark.read.parquet(f"{folder}/documents.parquet").collect()
-    expected = [(doc.doc_id, marks[mark]) for doc in docs for mark in marks for _ in range(doc.text.count(mark))]
-    assert expected and as_tuples(queries.license_matches(spark, folder), "doc_id", "license") == ordered(expected)
+    expected = [
+        (doc.doc_id, marks[mark])
+        for doc in docs
+        for mark in marks
+        for _ in range(doc.text.count(mark))
+    ]
+    assert expected and as_tuples(
+        queries.license_matches(spark, folder), "doc_id", "license"
+    ) == ordered(expected)

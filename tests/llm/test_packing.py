@@ -80,7 +80,9 @@ def test_pieces_are_the_whole_texts_tokens(spark, name):
 def test_groups_pack_as_tightly_as_one_best_fit_of_everything(spark):
     draw = random.Random(1)
     lengths = [min(int(draw.lognormvariate(4, 1)) + 1, 256) for _ in range(3000)] + [1] * 1500
-    pieces = spark.createDataFrame([(n, "x", "x") for n in lengths], "length int, row string, offset string")
+    pieces = spark.createDataFrame(
+        [(n, "x", "x") for n in lengths], "length int, row string, offset string"
+    )
     packed = pack_pieces(pieces, 256, group_size=300).cache()
     assert packed.columns == ["length", "row", "sequence_id", "offset"]
     assert as_tuples(packed, "length") == ordered((n,) for n in lengths)

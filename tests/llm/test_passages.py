@@ -14,13 +14,20 @@ from tests.llm.corpus import as_tuples, documents, edit_distance, odd_rows, pros
 
 @given(st.lists(st.integers(0, 9), min_size=1, max_size=40), st.integers(1, 12))
 def test_winnowing_chooses_the_minima_of_all_windows(values, window):
-    windows = [range(i, min(i + window, len(values))) for i in range(max(len(values) - window, 0) + 1)]
+    windows = [
+        range(i, min(i + window, len(values))) for i in range(max(len(values) - window, 0) + 1)
+    ]
     minima = {i for span in windows for i in span if values[i] == min(values[j] for j in span)}
     assert winnow(np.array(values, np.uint64), window).tolist() == sorted(minima)
 
 
 @settings(deadline=None)
-@given(st.sets(st.builds(Fragment, st.integers(0, 200), st.integers(0, 200), st.integers(0, 30)), min_size=1))
+@given(
+    st.sets(
+        st.builds(Fragment, st.integers(0, 200), st.integers(0, 200), st.integers(0, 30)),
+        min_size=1,
+    )
+)
 def test_the_best_chain_scores_as_in_quadratic_chaining(fragments):
     def gap(before: Fragment, after: Fragment) -> float:
         dx, dy = after.x - before.x - before.spread, after.y - before.y - before.spread
@@ -28,7 +35,9 @@ def test_the_best_chain_scores_as_in_quadratic_chaining(fragments):
 
     fragments, scores = sorted(fragments), {}
     for one in fragments:
-        scores[one] = one.spread + 8 + max([0, *(scores[other] - gap(other, one) for other in scores)])
+        scores[one] = one.spread + 8 + max(
+            [0, *(scores[other] - gap(other, one) for other in scores)]
+        )
     chains = chain_fragments(fragments, 8)
     score = sum(one.spread + 8 for one in chains[0]) - sum(map(gap, chains[0], chains[0][1:]))
     assert score == pytest.approx(max(scores.values()))
@@ -40,7 +49,10 @@ def test_fifty_words_are_always_found_and_fewer_never(spark):
     for n in range(60):
         length = 50 - n % 2
         shared = prose(1000 + n, length)
-        rows += [(n, f"{'x ' * n}{shared} left"), (100 + n, f"{'y ' * 3}{shared.upper().replace('É', 'é')}")]
+        rows += [
+            (n, f"{f'x{n} ' * n}{shared} left"),
+            (100 + n, f"{'y ' * 3}{shared.upper().replace('É', 'é')}"),
+        ]
         if length == 50:
             expected.append((100 + n, n, 3, 53, n, n + 50, 0, 1.0))
     assert sorted(find_repeated_passages(documents(spark, rows)).collect()) == expected
@@ -59,11 +71,22 @@ def test_edited_passages_are_aligned(spark):
 
 
 def test_a_passage_in_many_documents_gives_no_pairs_among_them(spark):
-    rows = [(n, f"{prose(n, 40)} a{n} {prose(-1000, 60)} b{n} {prose(n + 500, 9)}") for n in range(300)]
+    rows = [
+        (n, f"{prose(n, 40)} a{n} {prose(-1000, 60)} b{n} {prose(n + 500, 9)}") for n in range(300)
+    ]
     found = find_repeated_passages(documents(spark, rows))
     assert sorted(found.select("doc_id", "source_id").collect()) == [(n, 0) for n in range(1, 300)]
 
 
+def test_a_run_of_one_word_is_found_past_a_shorter_first_run(spark):
+    rows = [
+        (n, f"{prose(n, 20)} a{n} {'la ' * length}b{n}")
+        for n, length in enumerate((30, 49, 50, 70))
+    ]
+    found = find_repeated_passages(documents(spark, rows))
+    assert set(as_tuples(found, "doc_id", "source_id")) == {(3, 2)}
+
+
 def test_odd_rows_and_removal(spark):
     long, periodic = prose(5, 30_000), "again and " * 400
     extra = [(10, f"Before\n{long}  after\n"), (11, periodic), (12, periodic), (13, prose(1, 70))]
@@ -80,7 +103,9 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_covers_every_exact_repeat_with_true_passages(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    docs = sorted(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    docs = sorted(
+        spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    )
     words = {doc_id: text.encode().lower().split() for doc_id, text in docs}
     first, repeated = {}, set()
     for doc_id, text in words.items():

@@ -47,7 +47,9 @@ def plain_scan(text: str) -> list[tuple]:
     return [(KINDS[number], start, end) for start, number, end in found]
 
 
-_BITS = [*"@._- +a(1", "a@b.c", "1.2", ".255", ".0256", "4111 1111", "11111111", "+1 555", " dot ", "é"]
+_BITS = [
+    *"@._- +a(1", "a@b.c", "1.2", ".255", ".0256", "4111 1111", "11111111", "+1 555", " dot ", "é"
+]
 
 
 @settings(max_examples=1000, deadline=None)
@@ -62,7 +64,9 @@ def test_disguises_are_mapped_back_to_their_characters(spark):
     rows += [(n, f"{text};") for n, (_, text) in enumerate(DISGUISED, len(rows))]
     found = dict(find_personal_data(documents(spark, rows)).collect())
     for (doc_id, whole), (kind, text) in zip(rows, DISGUISED * 2):
-        assert [(s.kind, whole[s.start : s.end]) for s in found[doc_id] if s.disguised] == [(kind, text)]
+        assert [
+            (s.kind, whole[s.start : s.end]) for s in found[doc_id] if s.disguised
+        ] == [(kind, text)]
 
 
 @pytest.mark.parametrize(

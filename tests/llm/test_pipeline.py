@@ -1,6 +1,6 @@
-import corpus_pipeline
 import pytest
 
+import corpus_pipeline
 from tests.llm.corpus import as_tuples, documents, odd_rows, ordered, prose
 
 ITEM = prose(900, 30)
@@ -34,7 +34,9 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, folder, stage, rows):
     _, apply = stage
     result = apply(spark, documents(spark, odd_rows()), folder)
     if rows is None:
-        assert as_tuples(result.where("piece = 0"), "doc_id") == ordered(row[:1] for row in odd_rows())
+        assert as_tuples(result.where("piece = 0"), "doc_id") == ordered(
+            row[:1] for row in odd_rows()
+        )
     else:
         assert result.count() == rows
     assert apply(spark, documents(spark, []), folder).count() == 0

@@ -67,6 +67,8 @@ def test_the_query_agrees_with_sql_and_with_the_labels(spark, data_root):
     folder = f"{data_root}/sf0.01"
     verdicts = queries.quality_verdicts(spark, folder).cache()
     assert_matches_sql(verdicts.drop("kept", "distance"), reference_sql("text_statistics"), folder)
-    labelled = verdicts.where("NOT base_failed").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    labelled = verdicts.where("NOT base_failed").join(
+        spark.read.parquet(f"{folder}/labels.parquet"), "doc_id"
+    )
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.05

@@ -26,10 +26,14 @@ def test_an_item_goes_where_the_dot_product_is_highest():
 
 
 def test_all_three_measures_are_balanced_and_equal_texts_stay_together(spark):
-    rows = [(n, prose(n % 900, 5 + n % 900 % 90) if n % 3 else "x" * (n % 600)) for n in range(2000)]
+    rows = [
+        (n, prose(n % 900, 5 + n % 900 % 90) if n % 3 else "x" * (n % 600)) for n in range(2000)
+    ]
     docs = documents(spark, rows)
     placed = assign_shards(docs, 5, F.col("text"), bundles_per_shard=32).collect()
-    for measure, spread in ((lambda r: r.size, 1.02), (lambda r: r.tokens, 1.1), (lambda r: 1, 1.1)):
+    for measure, spread in (
+        (lambda r: r.size, 1.02), (lambda r: r.tokens, 1.1), (lambda r: 1, 1.1)
+    ):
         sums = loads(placed, measure)
         assert len(sums) == 5 and sums.max() <= spread * sums.mean()
     assert len({(row.payload, row.shard) for row in placed}) == len({text for _, text in rows})

@@ -37,7 +37,10 @@ def test_links_connect_what_all_pairs_connect(spark, distance, bucket_size):
     draw, values = random.Random(distance), set()
     # Dense clouds, which crowd buckets at several levels, and walks in steps around the limit.
     for centre in (0, draw.getrandbits(64)):
-        values |= {centre ^ sum(1 << b for b in draw.sample(range(64), draw.randint(1, 4))) for _ in range(250)}
+        values |= {
+            centre ^ sum(1 << b for b in draw.sample(range(64), draw.randint(1, 4)))
+            for _ in range(250)
+        }
     for _ in range(40):
         value = draw.getrandbits(64)
         for _ in range(5):
@@ -55,7 +58,9 @@ def test_odd_rows_get_fingerprints_and_groups(spark):
     found = near_duplicate_groups(documents(spark, rows)).collect()
     fingerprints = ordered((row.doc_id, row.fingerprint % 2**64) for row in found)
     assert fingerprints == ordered((row[0], plain_fingerprint(row[1])) for row in rows)
-    moved = ordered((row.doc_id, row.component_id) for row in found if row.doc_id != row.component_id)
+    moved = ordered(
+        (row.doc_id, row.component_id) for row in found if row.doc_id != row.component_id
+    )
     assert moved == ordered([(2, 1), (3, 1), (None, 1), (7, 6), (None, 9)])
 
 
@@ -76,8 +81,12 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_agrees_with_brute_force(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.col("text")).collect()
+    docs = spark.read.parquet(
+        f"{folder}/documents.parquet"
+    ).select("doc_id", F.col("text")).collect()
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in docs}
-    roots = components(prints, [(a, b) for a in prints for b in prints if close(prints[a], prints[b], 2)])
+    roots = components(
+        prints, [(a, b) for a in prints for b in prints if close(prints[a], prints[b], 2)]
+    )
     expected = ordered((doc_id, f"{prints[doc_id]:016x}", roots[doc_id]) for doc_id in prints)
     assert as_tuples(queries.simhash_groups(spark, folder)) == expected
