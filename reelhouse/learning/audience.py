@@ -10,9 +10,9 @@ from reelhouse.functions.lists import distinct_entries
 from reelhouse.learning.features import (
     hashed_tokens,
     is_held_out,
-    one_row_per_title,
     saved,
     tagged,
+    tokens_per_title,
     words,
 )
 from reelhouse.plans.audience import KNOWN_AUDIENCES
@@ -27,17 +27,14 @@ def audience_examples(silver: DataFrame) -> DataFrame:
     agreed = F.when(
         (F.min(group) == F.max(group)) & F.min(group).isin(*KNOWN_AUDIENCES), F.min(group)
     )
-    titles = one_row_per_title(
-        silver, ("type", "title", "listed_in", "description"), agreed.alias("label")
-    )
     tokens = F.concat(
         words("title", "description"),
         tagged("genre", distinct_entries("listed_in")),
         tagged("type", F.array("type")),
     )
-    return titles.select(
-        "show_id", "label", is_held_out().alias("held_out"), tokens.alias("tokens")
-    )
+    labels = silver.groupBy("show_id").agg(agreed.alias("label"))
+    titles = labels.join(tokens_per_title(silver, tokens), "show_id")
+    return titles.withColumn("held_out", is_held_out())
 
 
 def train_audience_model(examples: DataFrame, folder: str) -> PipelineModel:
@@ -60,7 +57,7 @@ def train_audience_model(examples: DataFrame, folder: str) -> PipelineModel:
         maxIter=30,
         tol=1e-4,
     )
-    model = Pipeline(stages=[hashed_tokens(2**14), classifier]).fit(training)
+    model = Pipeline(stages=[hashed_tokens(), classifier]).fit(training)
     return saved(model, folder)
 
 

@@ -1,17 +1,17 @@
-"""Turning Silver rows into one example per title."""
-
-from collections.abc import Sequence
+"""Turning Silver rows into one example per title, from all of its rows."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.schema import UNKNOWN
 
-# Rarer words are mostly names, and commoner ones are filler that says nothing about the subject.
-RAREST_SHARE, COMMONEST_SHARE = 0.002, 0.05
-VOCABULARY_SIZE = 20_000
+FEATURES = 2**14
+
+# Tokens of one title that share one of this many hash values count as one, as in feature hashing.
+# That bounds the example of an id, such as the placeholder, that holds a large share of all rows.
+_TOKEN_SLOTS = 2**20
 
 
 def is_held_out() -> Column:
@@ -33,33 +33,21 @@ def tagged(tag: Column | str, values: Column) -> Column:
     return F.transform(values, lambda value: F.concat_ws("=", prefix, value))
 
 
-def hashed_tokens(features: int) -> HashingTF:
-    """Tokens to vectors of a fixed size, so that no vocabulary has to be gathered."""
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)
-
+def hashed_tokens(vectors: str = "features") -> HashingTF:
+    """Tokens to vectors of a fixed size, so that no vocabulary has to be gathered or cut."""
+    return HashingTF(inputCol="tokens", outputCol=vectors, numFeatures=FEATURES, binary=True)
 
-def telling_words(examples: DataFrame) -> CountVectorizerModel:
-    """Tokens to vectors of `counts`, over the words that are neither rare nor everywhere."""
-    titles = examples.count()
-    columns = {"inputCol": "tokens", "outputCol": "counts"}
-    counter = CountVectorizer(
-        minDF=max(2, RAREST_SHARE * titles),
-        maxDF=max(10, COMMONEST_SHARE * titles),
-        vocabSize=VOCABULARY_SIZE,
-        **columns,
-    ).fit(examples)
-    # Models need at least one feature, if only a word that never occurs.
-    return counter if counter.vocabulary else CountVectorizerModel.from_vocabulary([""], **columns)
 
-
-def one_row_per_title(silver: DataFrame, inputs: Sequence[str], *labels: Column) -> DataFrame:
-    """Per id: the `inputs` of its row with the most text in them, and the aggregates `labels`.
-
-    The choice looks at the inputs only, so no label can influence a title's features.
-    """
-    fullest = F.max(F.struct(F.length(F.concat_ws("", *inputs)).alias("_length"), *inputs))
-    titles = silver.groupBy("show_id").agg(fullest.alias("_fullest"), *labels)
-    return titles.select("*", "_fullest.*").drop("_fullest", "_length")
+def tokens_per_title(silver: DataFrame, tokens: Column, name: str = "tokens") -> DataFrame:
+    """Per id: the different `tokens` of all its rows, sorted, in a column called `name`."""
+    slot = F.pmod(F.xxhash64("token"), F.lit(_TOKEN_SLOTS))
+    return (
+        silver.select("show_id", F.explode_outer(tokens).alias("token"))
+        .groupBy("show_id", slot)
+        .agg(F.min("token").alias("token"))
+        .groupBy("show_id")
+        .agg(F.sort_array(F.collect_list("token")).alias(name))
+    )
 
 
 def saved(model: PipelineModel, folder: str) -> PipelineModel:

@@ -1,16 +1,34 @@
-"""Suggest a genre from a title's name and description, by naive Bayes."""
+"""Suggest a genre from a title's name and description, by naive Bayes.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString
-from pyspark.sql import DataFrame
+The model is two tables and scoring is a join, so there is no limit on genres or words.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import list_entries
-from reelhouse.learning.features import is_held_out, one_row_per_title, saved, telling_words, words
+from reelhouse.learning.features import is_held_out, tokens_per_title, words
+from reelhouse.operators.joins import join_per_key
+from reelhouse.operators.materialize import materialize_measuring, materialized
+from reelhouse.operators.ranking import top_per_group
+
+# A word's genres are shrunk towards those of all titles, as if by this many further examples.
+SMOOTHING_TITLES = 40
+_UNTRUSTED_TITLES = 5
+
 
-# The model holds one weight per genre and feature. Only this many genres can be suggested.
-MAX_GENRES = 1_000
+@dataclass(frozen=True)
+class GenreModel:
+    """`priors` holds each `genre`'s `share`, and `evidence` each `token`'s log odds for it."""
+
+    priors: DataFrame
+    evidence: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "GenreModel":
+        return cls(*(spark.read.parquet(f"{folder}/{table}") for table in ("priors", "evidence")))
 
 
 def genre_examples(silver: DataFrame) -> DataFrame:
@@ -20,41 +38,67 @@ def genre_examples(silver: DataFrame) -> DataFrame:
         .groupBy("show_id")
         .agg(F.sort_array(F.collect_set("genre")).alias("genres"))
     )
-    titles = one_row_per_title(silver, ("title", "description")).join(genres, "show_id")
-    return titles.select(
-        "show_id",
-        "genres",
-        is_held_out().alias("held_out"),
-        words("title", "description").alias("tokens"),
-    )
+    titles = tokens_per_title(silver, words("title", "description")).join(genres, "show_id")
+    return titles.withColumn("held_out", is_held_out())
 
 
-def train_genre_model(examples: DataFrame, folder: str) -> PipelineModel | None:
+def train_genre_model(examples: DataFrame, folder: str) -> GenreModel | None:
     """Learn from the titles that are not held out, and save the model; None if none has a genre."""
-    titles = examples.where(~F.col("held_out") & (F.size("genres") > 0))
     # A title with several genres is an example of each, with a part of its weight.
-    training = titles.select(
+    training = examples.where(~F.col("held_out") & (F.size("genres") > 0)).select(
         "tokens", (1 / F.size("genres")).alias("weight"), F.explode("genres").alias("genre")
     )
-    commonest = training.groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    genres = [row.genre for row in commonest.take(MAX_GENRES)]
-    if not genres:
+    weight = F.sum("weight").alias("weight")
+    weights, titles = materialize_measuring(training.groupBy("genre").agg(weight), weight)
+    if not titles:
         return None
-    target = F.array_position(F.lit(genres), F.col("genre")) - 1
-    stages = [
-        telling_words(titles),
-        NaiveBayes(featuresCol="counts", labelCol="target", weightCol="weight"),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=genres),
-    ]
-    numbered = training.withColumn("target", target).where(F.col("target") >= 0)
-    return saved(Pipeline(stages=stages).fit(numbered), folder)
+    priors = weights.select("genre", (F.col("weight") / titles).alias("share"))
+    pairs = training.withColumn("token", F.explode("tokens")).groupBy("token", "genre").agg(weight)
+    with materialized(join_per_key(pairs, priors, "genre")) as counts:
+        _evidence(counts).write.parquet(f"{folder}/evidence")
+    priors.write.parquet(f"{folder}/priors")
+    return GenreModel.load(examples.sparkSession, folder)
 
 
-def suggest_genre(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
+def suggest_genre(examples: DataFrame, model: GenreModel | None) -> DataFrame:
     """Per title: its listed `genres` as text, and the one `predicted`."""
     if model:
-        scored = model.transform(examples)
+        scored = examples.join(_likeliest(examples, model), "show_id")
     else:
         scored = examples.withColumn("predicted", F.lit(None).cast("string"))
     listed = F.when(F.size("genres") > 0, F.array_join("genres", ", "))
     return scored.select("show_id", listed.alias("genres"), "held_out", "predicted")
+
+
+def _evidence(counts: DataFrame) -> DataFrame:
+    """Log odds, weighted by how far a word's genres diverge from those of all titles.
+
+    Filler, and words too rare to judge, then say next to nothing without being thrown away.
+    """
+    titles = F.sum("weight")
+    surprise = F.sum(F.expr("weight * ln(weight / share)")) - titles * F.log(titles)
+    divergence = F.greatest(surprise, F.lit(0)) / (titles + _UNTRUSTED_TITLES)
+    tokens = counts.groupBy("token").agg((2 * divergence / (divergence + 1)).alias("trust"))
+    log_odds = F.col("trust") * F.log1p(F.col("weight") / F.col("share") / SMOOTHING_TITLES)
+    return join_per_key(counts, tokens, "token").select(
+        "token", "genre", log_odds.alias("log_odds")
+    )
+
+
+def _likeliest(examples: DataFrame, model: GenreModel) -> DataFrame:
+    """Of the genres that no word speaks for, only the commonest can win, so only it is added."""
+    commonest = model.priors.orderBy(F.desc("share"), "genre").first().genre
+    fallback = examples.select(
+        "show_id", F.lit(commonest).alias("genre"), F.lit(0.0).alias("log_odds")
+    )
+    tokens = examples.select("show_id", F.explode("tokens").alias("token"))
+    sums = (
+        join_per_key(tokens, model.evidence, "token")
+        .drop("token")
+        .unionByName(fallback)
+        .groupBy("show_id", "genre")
+        .agg(F.sum("log_odds").alias("log_odds"))
+    )
+    order = [F.desc(F.round(F.col("log_odds") + F.log("share"), 9)), "genre"]
+    best = top_per_group(join_per_key(sums, model.priors, "genre"), ["show_id"], order, 1)
+    return best.select("show_id", F.col("genre").alias("predicted"))

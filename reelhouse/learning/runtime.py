@@ -1,74 +1,100 @@
-"""Estimate a movie's running time from its genres, countries, rating and decade."""
+"""Estimate a movie's running time from its genres, countries, rating, decade and description."""
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import distinct_entries
 from reelhouse.learning.features import (
-    hashed_tokens,
+    FEATURES,
     is_held_out,
-    one_row_per_title,
     saved,
     tagged,
+    tokens_per_title,
     words,
 )
+from reelhouse.operators.materialize import materialized
 from reelhouse.schema import MOVIE
 
-# Stored times outside these bounds are mostly typing errors, and would pull the fit their way.
-SHORTEST_MINUTES, LONGEST_MINUTES = 15, 240
 TYPICAL_MINUTES = 100
 
+# Huber's loss is quadratic up to this miss in the logarithm, about a fifth, and linear beyond.
+ORDINARY_MISS = 0.2
+_FITS = 3
+
+# A fact counts this many times as much as a word of the description, so it is penalised less.
+_FACT_WEIGHT = 10
+
 
 def runtime_examples(silver: DataFrame) -> DataFrame:
     """Per movie: its `tokens`, `held_out`, and its smallest stored time as `known_minutes`."""
-    movies = one_row_per_title(
-        silver.where(F.col("type") == MOVIE),
-        ("listed_in", "description", "country", "rating", "release_year"),
-        F.min("duration_minutes").alias("known_minutes"),
-    ).withColumn("genres", distinct_entries("listed_in"))
+    movies = silver.where(F.col("type") == MOVIE).withColumn(
+        "genres", distinct_entries("listed_in")
+    )
     genres = F.col("genres")
-    tokens = F.concat(
+    facts = F.concat(
         # A genre weighs less the more others stand beside it, and the first one weighs most.
         tagged(F.concat(F.lit("genre of "), F.size(genres)), genres),
         tagged("first genre", F.slice(genres, 1, 1)),
-        F.when(F.size(genres) == 0, words("description")).otherwise(F.array()),
         tagged("country", distinct_entries("country")),
         tagged("rating", F.array(F.trim("rating"))),
         tagged("decade", F.array(F.floor(F.col("release_year") / 10))),
     )
-    return movies.select(
-        "show_id", "known_minutes", is_held_out().alias("held_out"), tokens.alias("tokens")
+    return (
+        movies.groupBy("show_id")
+        .agg(F.min("duration_minutes").alias("known_minutes"))
+        .join(tokens_per_title(movies, facts, "facts"), "show_id")
+        .join(tokens_per_title(movies, words("description"), "words"), "show_id")
+        .select(
+            "show_id",
+            "known_minutes",
+            is_held_out().alias("held_out"),
+            F.concat(F.flatten(F.array_repeat("facts", _FACT_WEIGHT)), "words").alias("tokens"),
+        )
     )
 
 
 def train_runtime_model(examples: DataFrame, folder: str) -> PipelineModel:
-    """Fit the logarithm of the time, which aims at the median, and save the model."""
-    training = examples.where(F.isnotnull("known_minutes") & ~F.col("held_out")).select(
-        "tokens", F.log(_plausible(F.col("known_minutes"))).alias("target")
+    """Fit the logarithm of the time, and save the model.
+
+    Huber's loss lets a mistyped time pull no harder than an ordinary miss, so none is cut off.
+    It is minimised by least squares, reweighted after each fit.
+    """
+    minutes = F.col("known_minutes").cast("double")
+    log_ratio = F.signum(minutes) * F.log1p(F.abs(minutes)) - math.log1p(TYPICAL_MINUTES)
+    training = examples.where(minutes.isNotNull() & ~F.col("held_out")).select(
+        "tokens", log_ratio.alias("target")
     )
     # One typical movie without tokens gives an answer even where no time is known.
     prior = examples.sparkSession.range(1, numPartitions=1).select(
-        F.array().cast("array<string>").alias("tokens"),
-        F.lit(math.log(TYPICAL_MINUTES)).alias("target"),
+        F.array().cast("array<string>").alias("tokens"), F.lit(0.0).alias("target")
     )
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES)
     regression = LinearRegression(
-        labelCol="target", regParam=0.0002, standardization=False, maxIter=30, tol=1e-4
+        labelCol="target",
+        weightCol="weight",
+        regParam=0.05,
+        standardization=False,
+        maxIter=20,
+        tol=1e-3,
     )
-    model = Pipeline(stages=[hashed_tokens(2**14), regression]).fit(training.unionByName(prior))
-    return saved(model, folder)
+    weight = ORDINARY_MISS / F.greatest(F.expr("abs(target - prediction)"), F.lit(ORDINARY_MISS))
+    vectors = hashing.transform(training.unionByName(prior))
+    with materialized(vectors.select("features", "target")) as stored:
+        scored = stored.withColumn("prediction", F.lit(0.0))
+        for _ in range(_FITS):
+            fitted = regression.fit(scored.select("features", "target", weight.alias("weight")))
+            scored = fitted.transform(stored)
+    return saved(PipelineModel([hashing, fitted]), folder)
 
 
 def suggest_runtime(examples: DataFrame, model: PipelineModel) -> DataFrame:
-    """Per movie: its `predicted_minutes`, always within the plausible range."""
-    minutes = F.round(_plausible(F.exp("prediction")), 1)
+    """Per movie: its `predicted_minutes`, which are positive."""
+    minutes = TYPICAL_MINUTES * F.exp("prediction")
     return model.transform(examples).select(
         "show_id", "known_minutes", "held_out", minutes.alias("predicted_minutes")
     )
-
-
-def _plausible(minutes: Column) -> Column:
-    return F.least(F.greatest(minutes, F.lit(SHORTEST_MINUTES)), F.lit(LONGEST_MINUTES))

@@ -1,59 +1,74 @@
-"""Discover themes by spherical k-means over the TF-IDF vectors of the descriptions."""
+"""Discover themes by spherical k-means over hashed, IDF-weighted words of the descriptions."""
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import IDF, ElementwiseProduct, IndexToString
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.learning.features import one_row_per_title, saved, telling_words, words
+from reelhouse.learning.features import hashed_tokens, saved, tokens_per_title, words
+from reelhouse.operators.joins import join_per_key
+from reelhouse.operators.ranking import top_per_group
 
 WORDS_PER_THEME = 6
 
+# A word in this many titles gets half its weight. Rarer ones are mostly names.
+_HALF_TRUSTED_TITLES = 10
+
 
 def theme_examples(silver: DataFrame) -> DataFrame:
-    """Per title: the words of its description as `tokens`."""
-    titles = one_row_per_title(silver, ["description"])
-    return titles.select("show_id", words("description").alias("tokens"))
+    """Per title: the words of all its descriptions as `tokens`."""
+    return tokens_per_title(silver, words("description"))
 
 
 def train_theme_model(
     examples: DataFrame, folder: str, themes: int = 40, seed: int = 1
 ) -> PipelineModel | None:
-    """Find up to `themes` themes and save the model; None if no word is shared by a few titles."""
-    counter = telling_words(examples)
-    if not any(counter.vocabulary):
+    """Find up to `themes` themes and save the model; None if no two titles share a word."""
+    described, hashing = examples.where(F.size("tokens") > 0), hashed_tokens(vectors="counts")
+    if described.isEmpty():
+        return None
+    frequencies = IDF(inputCol="counts").fit(hashing.transform(described))
+    titles = np.maximum(frequencies.docFreq, 1)
+    if titles.max() < 2:
         return None
-    counts = counter.transform(examples).where(_has_known_word())
+    # Every weight is positive, so every title with a word has a direction and gets a theme.
+    idf = np.log((frequencies.numDocs + 1) / titles)
+    weights = idf**2 * titles / (titles + _HALF_TRUSTED_TITLES)
+    weighing = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    vectors = weighing.transform(hashing.transform(described))
     # By plain distance, short descriptions would all fall to one centre near the origin.
-    stages = [
-        IDF(inputCol="counts", outputCol="features"),
-        KMeans(k=themes, distanceMeasure="cosine", seed=seed, maxIter=15),
-    ]
-    return saved(PipelineModel([counter, *Pipeline(stages=stages).fit(counts).stages]), folder)
+    clusters = KMeans(k=themes, distanceMeasure="cosine", seed=seed, maxIter=15).fit(vectors)
+    names = _leading_words(clusters.transform(vectors))
+    naming = IndexToString(
+        inputCol="prediction",
+        outputCol="theme_words",
+        labels=[names.get(theme, "") for theme in range(themes)],
+    )
+    return saved(PipelineModel([hashing, weighing, clusters, naming]), folder)
 
 
 def assign_themes(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Per title: its `theme` and the theme's leading words; null if its text has no known word."""
+    """Per title: its `theme` and the theme's leading words; null if it has no description."""
     no_theme = ("show_id", "CAST(NULL AS INT) AS theme", "CAST(NULL AS STRING) AS theme_words")
     if not model:
         return examples.selectExpr(*no_theme)
-    counter, weights, clusters = model.stages
-    names = [_leading_words(centre, counter.vocabulary) for centre in clusters.clusterCenters()]
-    counts = counter.transform(examples)
-    themed = clusters.transform(weights.transform(counts.where(_has_known_word()))).select(
-        "show_id",
-        F.col("prediction").alias("theme"),
-        F.get(F.lit(names), "prediction").alias("theme_words"),
+    has_words = F.size("tokens") > 0
+    themed = model.transform(examples.where(has_words))
+    return themed.select("show_id", F.col("prediction").alias("theme"), "theme_words").unionByName(
+        examples.where(~has_words).selectExpr(*no_theme)
     )
-    return themed.unionByName(counts.where(~_has_known_word()).selectExpr(*no_theme))
 
 
-def _leading_words(centre: np.ndarray, vocabulary: list[str]) -> str:
-    heaviest = np.argsort(-centre, kind="stable")[:WORDS_PER_THEME]
-    return ", ".join(vocabulary[word] for word in heaviest if centre[word] > 0)
-
-
-def _has_known_word() -> Column:
-    return F.size(F.unwrap_udt("counts")["indices"]) > 0
+def _leading_words(assigned: DataFrame) -> dict[int, str]:
+    """Per theme: the words that are both frequent in it and mostly found there."""
+    uses = assigned.select("prediction", F.explode("tokens").alias("word"))
+    counts = uses.groupBy("prediction", "word").count()
+    totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
+    order = [F.desc(F.pow("count", 3) / F.pow("total", 2)), "word"]
+    leading = top_per_group(
+        join_per_key(counts, totals, "word"), ["prediction"], order, WORDS_PER_THEME
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return dict(leading.groupBy("prediction").agg(F.array_join(in_order, ", ")).collect())

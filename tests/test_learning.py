@@ -59,11 +59,12 @@ def test_audience_suggestions_beat_the_commonest_group(spark, catalog, tmp_path)
     )
 
 
-def test_genre_suggestions_beat_the_commonest_genre(catalog, tmp_path):
+def test_genre_suggestions_beat_the_commonest_genre(spark, catalog, tmp_path):
     examples = genres.genre_examples(catalog)
     genres.train_genre_model(examples, str(tmp_path / "model"))
     trained, held_out = split(
-        genres.suggest_genre(examples, PipelineModel.load(str(tmp_path / "model"))), "genres"
+        genres.suggest_genre(examples, genres.GenreModel.load(spark, str(tmp_path / "model"))),
+        "genres",
     )
     commonest = statistics.mode(genre for row in trained for genre in row.genres.split(", "))
     hit_rate = statistics.mean(row.predicted in row.genres.split(", ") for row in held_out)
@@ -72,6 +73,31 @@ def test_genre_suggestions_beat_the_commonest_genre(catalog, tmp_path):
     ) + 0.25
 
 
+def test_any_genre_can_be_suggested_from_a_word_in_any_row(spark, tmp_path):
+    def word(number: int) -> str:
+        return "".join("abcdefghij"[int(digit)] for digit in str(number))
+
+    plain = {"title": "A Title", "description": "the long story of nothing in particular"}
+    rows = [plain | {"show_id": f"s{n}1", "listed_in": f"genre {n}"} for n in range(1200)]
+    shorter = [row | {"description": f"x{word(n)}"} for n, row in enumerate(rows)]
+    asked = [row | {"show_id": f"s{n}5"} for n, row in enumerate(shorter)]
+    examples = genres.genre_examples(silver_frame(spark, *rows, *shorter, *asked)).cache()
+    model = genres.train_genre_model(examples, str(tmp_path / "model"))
+    suggested = genres.suggest_genre(examples.where("held_out"), model)
+    assert suggested.where("predicted = genres").count() == 1200
+
+
+def test_runtimes_are_not_clamped_and_shrug_off_mistyped_ones(spark, tmp_path):
+    kinds = [("Epics", 400), ("Shorts", 6)] * 300 + [("Shorts", 90_000), ("Epics", 0)] * 5
+    silver = silver_frame(spark, *({"listed_in": g, "duration_minutes": m} for g, m in kinds))
+    examples = runtime.runtime_examples(silver).cache()
+    model = runtime.train_runtime_model(examples, str(tmp_path / "model"))
+    estimates = dict(
+        tuples(runtime.suggest_runtime(examples, model), "show_id", "predicted_minutes")
+    )
+    assert (estimates["s1"], estimates["s2"]) == pytest.approx((400, 6), rel=0.2)
+
+
 def test_runtime_estimates_beat_the_median(catalog, tmp_path):
     examples = runtime.runtime_examples(catalog)
     runtime.train_runtime_model(examples, str(tmp_path / "model"))
