@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,13 @@ from reelhouse.jobs.lake import Lake
 from reelhouse.jobs.maintenance import backfill_years, compact_silver
 from reelhouse.jobs.merges import apply_corrections, upsert_lake
 from reelhouse.jobs.quarantine import release_corrected, release_repaired
-from reelhouse.jobs.refresh import refresh_from_table, refresh_gold_if_due, refresh_lake
+from reelhouse.jobs.refresh import (
+    refresh_from_table,
+    refresh_gold_if_due,
+    refresh_lake,
+    refresh_lake_if_changed,
+)
+from reelhouse.jobs.rollback import retract_deliveries
 from reelhouse.learning.tasks import TASKS
 from reelhouse.queries import all_queries
 from reelhouse.schema import EVENT_SCHEMA, RAW_SCHEMA, UPLOAD_SCHEMA
@@ -19,6 +26,7 @@ from reelhouse.session import build_session
 from reelhouse.sources.discovery import register_uniform_files
 from reelhouse.streaming import monitors, records
 from reelhouse.streaming.layers import ingest_files_on_arrival, run_chain, watch_raw_folder
+from reelhouse.streaming.markers import refresh_gold_on_marker
 from reelhouse.streaming.runner import await_all, watch_folder
 
 INPUT_SCHEMAS = {"raw": RAW_SCHEMA, "uploads": UPLOAD_SCHEMA, "events": EVENT_SCHEMA}
@@ -40,6 +48,10 @@ def refresh(lake: Lake, args: argparse.Namespace) -> None:
         table = lake.catalog_name("raw_export")
         register_uniform_files(lake.spark, table, args.raw, args.uniform)
         refresh_from_table(lake, table, args.run_year, lossless=args.lossless)
+    elif args.watch:
+        while True:
+            refresh_lake_if_changed(lake, args.raw, args.run_year, lossless=args.lossless)
+            time.sleep(args.watch)
     else:
         refresh_lake(
             lake.spark,
@@ -61,6 +73,11 @@ def stream(lake: Lake, args: argparse.Namespace) -> None:
     )
 
 
+def follow(lake: Lake, args: argparse.Namespace) -> None:
+    """Rebuild Gold whenever a batch run has marked Silver as complete."""
+    await_all(refresh_gold_on_marker(lake, args.every))
+
+
 def watch(lake: Lake, args: argparse.Namespace) -> None:
     """Keep one table current from folders in which Parquet files of rows arrive."""
     job, inputs, settings = STREAMED_TABLES[args.table]
@@ -81,7 +98,14 @@ def suggest(lake: Lake, args: argparse.Namespace) -> None:
 
 def upsert(lake: Lake, args: argparse.Namespace) -> None:
     """Merge a Parquet table of raw rows into Silver by id."""
-    upsert_lake(lake, lake.spark.read.parquet(args.raw), args.run_year)
+    upsert_lake(lake, lake.spark.read.parquet(args.raw), args.run_year, args.keep_history)
+
+
+def retract(lake: Lake, args: argparse.Namespace) -> None:
+    """Take deliveries back out of Silver. They must have been merged with --keep-history."""
+    drops = lake.spark.createDataFrame([(drop,) for drop in args.drops], "drop_id long")
+    retract_deliveries(lake, drops)
+    refresh_gold_if_due(lake)
 
 
 def backfill(lake: Lake, args: argparse.Namespace) -> None:
@@ -125,7 +149,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     jobs = {}
-    for job in (refresh, stream, watch, upsert, backfill, correct, repair, compact, suggest):
+    changes = (upsert, retract, backfill, correct, repair, compact)
+    for job in (refresh, stream, follow, watch, *changes, suggest):
         command = jobs[job] = commands.add_parser(
             job.__name__, help=job.__doc__, description=job.__doc__
         )
@@ -146,7 +171,12 @@ def build_parser() -> argparse.ArgumentParser:
         choices=["csv", "json", "parquet"],
         help="all files have this format and one layout",
     )
-    for job in (stream, watch):
+    jobs[refresh].add_argument(
+        "--watch", type=float, metavar="SECONDS", help="keep running, and refresh when files change"
+    )
+    jobs[upsert].add_argument("--keep-history", action="store_true", help="allow a later retract")
+    jobs[retract].add_argument("drops", type=int, nargs="+", metavar="DROP_ID")
+    for job in (stream, follow, watch):
         jobs[job].add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")
     jobs[watch].add_argument("table", choices=STREAMED_TABLES)
     for name in INPUT_SCHEMAS:

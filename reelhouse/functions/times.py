@@ -30,9 +30,14 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def today() -> date:
+    """The current day in UTC."""
+    return datetime.now(UTC).date()
+
+
 def as_of_year(day: date | None = None) -> int:
     """The year of a day, by default of today in UTC.
 
     A run reads it once and passes it on, so that all its tables agree even across New Year.
     """
-    return (day or datetime.now(UTC)).year
+    return (day or today()).year

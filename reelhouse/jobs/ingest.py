@@ -3,18 +3,26 @@
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from reelhouse import storage
 from reelhouse.jobs.lake import Lake
 from reelhouse.operators.columns import conform
 from reelhouse.operators.materialize import materialize, materialized
 from reelhouse.schema import RECORD_KEY, TITLE_COLUMNS
 from reelhouse.sinks.layout import gather_into_files
-from reelhouse.sources.discovery import evolve_schema, found_types, profile_columns
-from reelhouse.sources.records import malformed_records, read_records, records_as_table
+from reelhouse.sources.discovery import MAX_COLUMNS, evolve_schema, found_types, profile_columns
+from reelhouse.sources.records import (
+    SURPLUS_FIELDS,
+    malformed_records,
+    read_records,
+    records_as_table,
+)
 
 RAW_TABLE = "raw_titles"
 MALFORMED_TABLE = "malformed_records"
+SURPLUS_TABLE = "files_with_surplus_fields"
 
 
 def ingest_titles(lake: Lake, files: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -34,6 +42,7 @@ def discover_raw_table(
     required: Sequence[str] = (),
     as_text: Collection[str] | None = (),
     keep_vanished: bool = True,
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
     """Store all records as the raw table, and register it with the columns found.
 
@@ -44,6 +53,9 @@ def discover_raw_table(
     text. Each row also gets its file's `file_key`, and a `drop_id` and a `line_no` unless the files
     have such columns themselves. Malformed records go to a table of their own.
 
+    Beyond `max_columns` names, those that the fewest files use get no column. Their fields are kept
+    in the map `_surplus_fields`, and their files are listed in `files_with_surplus_fields`.
+
     Returns the profile of the columns found.
     """
     known = [StructField(column, StringType()) for column in required]
@@ -51,18 +63,33 @@ def discover_raw_table(
         known += lake.table(RAW_TABLE, StructType()).stored_schema()
     with materialized(deliveries) as records:
         profile = materialize(profile_columns(records, file_key))
-        found = found_types(profile)
+        found, has_surplus = found_types(profile, max_columns)
         schema = evolve_schema(known, found, found if as_text is None else as_text)
 
         origin = [file_key, *(column for column in RECORD_KEY if column not in found)]
-        fields = [field for field in schema if field.name not in origin]
-        texts = records_as_table(records, origin, [field.name for field in fields])
-        typed = conform(texts, [*fields, *(records.schema[column] for column in origin)])
-        _publish(lake, records, typed)
+        fields = [field for field in schema if field.name not in (*origin, SURPLUS_FIELDS)]
+        texts = records_as_table(records, origin, [field.name for field in fields], has_surplus)
+        carried = [*origin, *([SURPLUS_FIELDS] if has_surplus else [])]
+        typed = conform(texts, [*fields, *(texts.schema[column] for column in carried)])
+        stored = _publish(lake, records, typed)
+    if has_surplus or storage.exists(lake.spark, lake.path(SURPLUS_TABLE)):
+        affected = stored.where(F.isnotnull(SURPLUS_FIELDS) if has_surplus else F.lit(False))
+        lake.publish(SURPLUS_TABLE, affected.groupBy(file_key).agg(F.count("*").alias("records")))
     lake.register(RAW_TABLE, lake.table(RAW_TABLE, typed.schema))
     return profile
 
 
+def records_with_all_columns(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The files' well-formed records as text, with the title columns and any others found in them.
+
+    Each row also has its file's `keep` columns and its `line_no`; fields of those names give way.
+    """
+    records, origin = materialize(read_records(files, keep, with_headers=True)), [*keep, "line_no"]
+    found, has_surplus = found_types(profile_columns(records, keep[0]))
+    extra = [name for name in found if name not in (*TITLE_COLUMNS, *origin, SURPLUS_FIELDS)]
+    return records_as_table(records, origin, [*TITLE_COLUMNS, *extra], has_surplus)
+
+
 def _publish(lake: Lake, records: DataFrame, titles: DataFrame) -> DataFrame:
     lake.publish(MALFORMED_TABLE, gather_into_files(malformed_records(records)))
     return lake.publish(RAW_TABLE, titles)

@@ -4,6 +4,7 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelhouse.schema import PARTITION_COLUMNS, QUARANTINE_SCHEMA, SILVER_SCHEMA
@@ -12,6 +13,9 @@ from reelhouse.sinks.table import Table
 from reelhouse.sources import catalog
 from reelhouse.storage import WorkFolder
 
+# A folder name cannot tell an empty partition value from null, so this column does.
+_EMPTY_TYPE = "_type_part_is_empty"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -30,6 +34,11 @@ class Lake:
     def silver(self) -> Table:
         return self.table("silver", SILVER_SCHEMA, PARTITION_COLUMNS)
 
+    @property
+    def silver_history(self) -> Table:
+        """Per `merge` that kept its history: the rows it replaced and all versions delivered."""
+        return self.table("silver_history", StructType.fromDDL("merge long"), ("merge",))
+
     @property
     def quarantine(self) -> Table:
         return self.table("quarantine", QUARANTINE_SCHEMA)
@@ -51,11 +60,24 @@ class Lake:
         table.mark_complete()
         return table.read(rows.schema)
 
-    def store_silver(self, rows: DataFrame) -> None:
-        """Take over finished Silver rows, such as an earlier catalog, as this lake's Silver."""
+    def store_silver(self, rows: DataFrame, keep_empty_types: bool = False) -> None:
+        """Take over finished Silver rows, such as an earlier catalog, as this lake's Silver.
+
+        An empty `type_part` is stored as null. With `keep_empty_types`, `as_delivered` restores it.
+        """
+        if keep_empty_types:
+            rows = rows.withColumn(_EMPTY_TYPE, F.col("type_part") == "")
         self.silver.replace(rows)
         self.silver.mark_complete()
 
+    @staticmethod
+    def as_delivered(stored: DataFrame) -> DataFrame:
+        """Stored Silver rows with each empty `type_part` as it was taken over."""
+        if _EMPTY_TYPE not in stored.columns:
+            return stored
+        type_part = F.when(F.col(_EMPTY_TYPE), "").otherwise(F.col("type_part"))
+        return stored.withColumn("type_part", type_part).drop(_EMPTY_TYPE)
+
     def ready_silver_for_change(self) -> None:
         """Complete an interrupted change, and refuse a Silver that no refresh has finished."""
         self.silver.finish_interrupted_change()

@@ -1,20 +1,24 @@
 """Changing stored Silver by id. Only the partitions that hold or receive such ids are rewritten."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.jobs.ingest import records_with_all_columns
 from reelhouse.jobs.lake import Lake
 from reelhouse.jobs.refresh import refresh_gold_if_due
+from reelhouse.operators.columns import conform, widened
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize
 from reelhouse.plans.corrections import correct_silver, silver_edits
 from reelhouse.plans.gold import DIMENSIONS
 from reelhouse.plans.silver import build_silver
 from reelhouse.plans.versions import merge_changes
-from reelhouse.schema import RECORD_KEY
+from reelhouse.schema import RECORD_KEY, VERSION_ORDER
 from reelhouse.sinks.layout import gather_into_files
+from reelhouse.sources.landing import UPLOAD_ORDER
 
 
 @dataclass(frozen=True)
@@ -35,27 +39,57 @@ class Merge:
         return join_per_key(merged, actions, "show_id", "left").fillna({"action": "kept"})
 
 
-def upsert_silver(lake: Lake, raw: DataFrame, run_year: int) -> Merge:
+def upsert_silver(
+    lake: Lake,
+    raw: DataFrame,
+    run_year: int,
+    *,
+    order: Sequence[str] = VERSION_ORDER,
+    record_key: Sequence[str] = RECORD_KEY,
+    keep_history: bool = False,
+) -> Merge:
     """Let each delivered id's newest valid row replace its stored rows; quarantine failing rows.
 
+    The newest row is the greatest in `order`, and `record_key` tells one record from another.
+    Columns that Silver or Quarantine lack are added, and those that the rows lack are null in them.
+    With `keep_history` the merge can later be undone by `rollback.retract_deliveries`.
+
     Merging the same rows again changes nothing. The result is what `Gold.update` needs.
     """
     silver = lake.silver
     versions, rejects = build_silver(raw, run_year)
     stored = lake.open_silver()
-    replaced, added = merge_changes(stored, versions)
+    stored = conform(stored, widened(stored.schema, versions.schema))
+    replaced, added = merge_changes(stored, versions, order)
+    if keep_history:
+        delivered = conform(versions, stored.schema).withColumn("was_delivered", F.lit(True))
+        history = delivered.unionByName(replaced.withColumn("was_delivered", F.lit(False)))
+        merge = F.lit(silver.version()).cast("long")
+        lake.silver_history.replace_partitions(history.withColumn("merge", merge))
     removed = materialize(replaced.select("show_id", *DIMENSIONS))
     touched = silver.partitions_of(removed.unionByName(added.select(*removed.columns)))
     kept = join_per_key(
         stored.where(silver.in_partitions(touched)), added.select("show_id"), "show_id", "anti"
     )
-    lake.quarantine.append_missing(gather_into_files(rejects), RECORD_KEY)
+    lake.quarantine.append_missing(gather_into_files(rejects), record_key)
     lake.quarantine.mark_complete()
     silver.rewrite(kept.unionByName(added), touched)
     return Merge(removed, added)
 
 
-def upsert_lake(lake: Lake, raw: DataFrame, run_year: int) -> None:
+def upsert_uploads(lake: Lake, uploads: DataFrame, run_year: int) -> Merge:
+    """Merge the records of uploaded files, with whatever columns they bring, and register Silver.
+
+    Of an id's valid records the one uploaded last counts, and within a file the one written last.
+    """
+    raw = records_with_all_columns(uploads, ["file_id", "uploaded_at"])
+    order, record_key = (*UPLOAD_ORDER, "line_no"), ("file_id", "line_no")
+    merge = upsert_silver(lake, raw, run_year, order=order, record_key=record_key)
+    lake.register_silver()
+    return merge
+
+
+def upsert_lake(lake: Lake, raw: DataFrame, run_year: int, keep_history: bool = False) -> None:
     """Merge deliveries into Silver, and bring Gold up to date from the changed rows alone.
 
     That is sound only if Gold matched Silver before. If it did not, as after a run that stopped
@@ -63,7 +97,7 @@ def upsert_lake(lake: Lake, raw: DataFrame, run_year: int) -> None:
     """
     lake.ready_silver_for_change()
     before = lake.silver.version()
-    merge = upsert_silver(lake, raw, run_year)
+    merge = upsert_silver(lake, raw, run_year, keep_history=keep_history)
     if lake.gold.silver_version() != before:
         refresh_gold_if_due(lake)
         return

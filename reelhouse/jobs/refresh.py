@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse import storage
 from reelhouse.functions.times import as_of_year
 from reelhouse.jobs.ingest import RAW_TABLE, discover_raw_table
 from reelhouse.jobs.lake import Lake
 from reelhouse.operators.materialize import materialized
-from reelhouse.operators.parallelism import use_all_cores
 from reelhouse.plans.gold import gold_totals
 from reelhouse.plans.silver import rejected_titles, silver_rows
 from reelhouse.schema import TITLE_COLUMNS
 from reelhouse.sinks.layout import gather_into_files
-from reelhouse.sources.folder import read_folder
+from reelhouse.sources.folder import folder_fingerprint, read_folder
 from reelhouse.sources.records import read_deliveries
 
 
@@ -41,6 +41,23 @@ def refresh_lake(
     return lake
 
 
+def refresh_lake_if_changed(
+    lake: Lake, raw_folder: str, run_year: int | None = None, *, lossless: bool = False
+) -> bool:
+    """Rebuild the lake if files were added, rewritten or deleted since, and say whether it did.
+
+    The folder's state is noted only after a whole refresh, so one that failed is tried again.
+    """
+    seen_file, state = lake.path("_raw_folder_state"), folder_fingerprint(lake.spark, raw_folder)
+    if storage.read_text(lake.spark, seen_file) == state:
+        return False
+    refresh_lake(
+        lake.spark, raw_folder, lake.folder, run_year, database=lake.database, lossless=lossless
+    )
+    storage.write_text(lake.spark, seen_file, state)
+    return True
+
+
 def refresh_from_table(
     lake: Lake, raw_table: str, run_year: int | None = None, *, lossless: bool = False
 ) -> None:
@@ -66,7 +83,7 @@ def refresh_silver(
     default the current year.
     """
     raw, run_year = lake.spark.table(raw_table), run_year or as_of_year()
-    silver = silver_rows(use_all_cores(raw), run_year)
+    silver = silver_rows(raw, run_year)
     publish_with_markers(lake, silver, rejected_titles(raw, run_year, lossless), quarantine_files)
 
 
@@ -94,10 +111,14 @@ def refresh_gold_if_due(lake: Lake) -> bool:
     """Refresh Gold if Silver has a marker that Gold has not seen yet, and say whether it did.
 
     Data files alone start nothing, so after a failed Silver run Gold keeps its last good state.
+    So it does if a run begins to replace Silver while it is being counted.
     """
     version = lake.silver.version()
     if version is None or lake.gold.silver_version() == version:
         return False
-    refresh_gold(lake, lake.register_silver())
+    with materialized(gold_totals(lake.spark.table(lake.register_silver()))) as totals:
+        if lake.silver.version() != version:
+            return False
+        lake.gold.publish(totals)
     lake.gold.record_silver_version(version)
     return True

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 
 def quoted(name: str) -> str:
@@ -46,6 +46,12 @@ def conform(rows: DataFrame, fields: Iterable[StructField]) -> DataFrame:
     )
 
 
+def widened(known: Iterable[StructField], more: Iterable[StructField]) -> StructType:
+    """The known columns as they are, followed by those of `more` that are new."""
+    fields = {field.name: field for field in known}
+    return StructType([*fields.values(), *(field for field in more if field.name not in fields)])
+
+
 def fill_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace null with a default value, per column."""
     return rows.withColumns(

@@ -1,22 +1,11 @@
-"""Keeping the cores busy on small inputs. Inputs of any real size pass through as they are."""
+"""Sharing out work whose input is small but whose output is not, which Spark cannot foresee."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MEBIBYTE = 2**20
-_ROW_GROUP_BYTES = 128 * MEBIBYTE
-_SMALLEST_SPLIT_BYTES = 4 * MEBIBYTE
-_MAX_EXTRA_TASKS = 16
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the tables behind the rows, which Spark knows from listing them.
-
-    Where it knows none, as for a stream, it assumes a huge one.
-    """
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
-    return sum(int(str(size)) for size in sizes)
+from reelhouse.operators.joins import join_per_key
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
@@ -24,22 +13,22 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def small_input_tasks(rows: DataFrame) -> int:
-    """How many tasks to give a small input."""
-    return min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_EXTRA_TASKS)
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan before expensive row-wise work if its rows lie in only a few row groups.
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256
+) -> DataFrame:
+    """An inner join, for results that consist of all pairs of a key's rows.
 
-    One task reads a whole row group, and would otherwise do all the work on it as well.
+    A key's right rows are cut into tiles of about `tile_rows`, and its left rows go to every tile.
+    The pairs of a crowded key are so made by many tasks. `right` is read twice.
     """
-    size, tasks = input_bytes(scan), small_input_tasks(scan)
-    if not MEBIBYTE < size < 2 * _ROW_GROUP_BYTES:
-        return scan
-    # Asking which tasks get rows reads no column, only the files' footers.
-    if size > _SMALLEST_SPLIT_BYTES * 2 and scan.select(
-        F.spark_partition_id()
-    ).distinct().count() * 3 > tasks:
-        return scan
-    return scan.repartition(tasks)
+    tiles = right.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
+    own_tile = F.pmod(F.xxhash64(*right.columns), "_tiles")
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
+    left, right = (
+        join_per_key(rows, tiles, keys)
+        .withColumn("_tile", tile)
+        .drop("_tiles")
+        .repartition(shuffle_tasks(rows), *keys, "_tile")
+        for rows, tile in ((left, every_tile), (right, own_tile))
+    )
+    return left.join(right, [*keys, "_tile"]).drop("_tile")

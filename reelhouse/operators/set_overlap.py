@@ -6,7 +6,7 @@ set form its signature, and sets that overlap in common members alone are matche
 - Among sets with the same overlap, the smallest are the most similar. So of each signature only
   the few smallest sets, its leaders, can be anyone's best match, and copies cost nothing.
 - Short signatures meet through their subsets, each of which keeps only its own few leaders.
-- Long signatures, which have too many subsets, are joined with other signatures directly.
+- Long signatures, which have too many subsets, are joined with other signatures directly, in tiles.
 
 The split by size follows Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical
 Guarantees" (2018).
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize
+from reelhouse.operators.parallelism import tiled_join
 from reelhouse.operators.ranking import top_per_group
 
 _CANDIDATE_COLUMNS = ("item", "size", "other", "other_size", "shared")
@@ -89,11 +90,19 @@ def _as_other(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def _long_overlaps(signatures: DataFrame) -> DataFrame:
     """The `overlap` of every two signatures that meet, if one is long; in both directions."""
-    long, short = signatures.where("NOT is_short"), signatures.where("is_short")
-    meetings = long.join(_as_other(signatures, ["member"]), "member").unionByName(
-        short.join(_as_other(long, ["member"]), "member")
+    long = signatures.where("NOT is_short").drop("is_short")
+    overlaps = (
+        tiled_join(long, _as_other(signatures, ["member"]), ["member"])
+        .where(F.col("other_is_short") | (F.col("signature") <= F.col("other_signature")))
+        .groupBy("signature", "other_signature")
+        .agg(F.count("*").alias("overlap"))
     )
-    return meetings.groupBy("signature", "other_signature").agg(F.count("*").alias("overlap"))
+    ends = ("signature", "other_signature")
+    directions = [
+        F.struct(*(F.col(source).alias(name) for source, name in zip(order, ends)))
+        for order in (ends, ends[::-1])
+    ]
+    return overlaps.select(F.inline(F.array_distinct(F.array(*directions))), "overlap")
 
 
 def _through_rare_members(

@@ -8,6 +8,7 @@ from reelhouse.operators.edit_distance import close_texts
 from reelhouse.operators.graph import connected_components, link_by_shared_key
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize
+from reelhouse.operators.parallelism import tiled_join
 from reelhouse.schema import UNKNOWN
 
 _EDITION = ("type", "release_year")
@@ -67,9 +68,11 @@ def near_duplicates(silver: DataFrame, max_distance: int = 2) -> DataFrame:
         F.lit(0).alias("distance"),
     )
     pairs = close_texts(texts, _EDITION, "text", max_distance).unionByName(repeated)
-    for side in "ab":
-        ids = listings.withColumnsRenamed({"text": f"text_{side}", "show_id": f"id_{side}"})
-        pairs = pairs.join(ids, [*_EDITION, f"text_{side}"])
+    ids_a, ids_b = (
+        listings.withColumnsRenamed({"text": f"text_{side}", "show_id": f"id_{side}"})
+        for side in "ab"
+    )
+    pairs = tiled_join(pairs.join(ids_a, [*_EDITION, "text_a"]), ids_b, [*_EDITION, "text_b"])
     return (
         pairs.where(F.col("id_a") != F.col("id_b"))
         .groupBy(

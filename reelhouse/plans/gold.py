@@ -90,3 +90,27 @@ def shift_totals(totals: DataFrame, removed: DataFrame, added: DataFrame) -> Dat
         .groupBy(*TOTALS_KEY)
         .agg(F.sum("_before").alias("total_before"), F.sum("total_titles").alias("total_after"))
     )
+
+
+def verify_totals(stored: DataFrame, silver: DataFrame) -> DataFrame:
+    """The groups whose stored total differs from a recount of Silver, with both and a `status`.
+
+    A group's stored total is the sum of all its rows, taken as they are. The status is missing if
+    it has none, orphaned if Silver has no row for it, and otherwise miscounted.
+    """
+    claimed = stored.select(*TOTALS_KEY, F.coalesce("total_titles", F.lit(0)).alias("stored"))
+    counted = gold_totals(silver).withColumnRenamed("total_titles", "actual")
+    groups = (
+        claimed.unionByName(counted, allowMissingColumns=True)
+        .groupBy(*TOTALS_KEY)
+        .agg(F.sum("stored").alias("stored"), F.sum("actual").alias("actual"))
+    )
+    stored_total, actual_total = (F.coalesce(side, F.lit(0)) for side in ("stored", "actual"))
+    status = F.when(F.isnull("stored"), "missing").when(F.isnull("actual"), "orphaned")
+    return groups.where(stored_total != actual_total).select(
+        *TOTALS_KEY,
+        stored_total.alias("stored_total"),
+        actual_total.alias("actual_total"),
+        (stored_total - actual_total).alias("difference"),
+        status.otherwise("miscounted").alias("status"),
+    )

@@ -1,15 +1,26 @@
 """Where deliveries and the stored catalog fall short of the rules."""
 
+from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.times import DAY, MICROS_PER_SECOND, micros_between, utc_day
-from reelhouse.operators.materialize import materialize
+from reelhouse.functions.times import (
+    DAY,
+    MICROS_PER_SECOND,
+    as_of_year,
+    micros_between,
+    today,
+    utc_day,
+)
+from reelhouse.operators.joins import join_per_key
+from reelhouse.operators.materialize import materialize, materialize_measuring
 from reelhouse.operators.ranking import sample_per_group
-from reelhouse.operators.rules import REASON_SEPARATOR, valid_rows
+from reelhouse.operators.rules import REASON_SEPARATOR, failure_reasons, passes_all, valid_rows
+from reelhouse.operators.timeline import join_next
 from reelhouse.plans.audience import KNOWN_RATINGS, audience_of
 from reelhouse.plans.gold import TEXT_DIMENSIONS
 from reelhouse.plans.silver import (
@@ -47,6 +58,70 @@ def reconcile_drops(raw: DataFrame, run_year: int) -> DataFrame:
     )
 
 
+def failing_drops(raw: DataFrame, run_year: int, max_invalid_percent: int) -> DataFrame:
+    """The `drop_id`s in which more than this share of the different records is not valid."""
+    records = judge_titles(raw, run_year).select(*RECORD_KEY, "is_valid").distinct()
+    too_many = 100 * F.count_if(~F.col("is_valid")) > max_invalid_percent * F.count("*")
+    return records.groupBy("drop_id").agg(too_many.alias("fails")).where("fails").drop("fails")
+
+
+def outcomes_by_run_date(raw: DataFrame, run_dates: Sequence[date | None] = (None,)) -> DataFrame:
+    """Per run date: where a run on that day would send the raw rows. None stands for today.
+
+    The rows are read and converted once, however many dates there are.
+    """
+    checked = convert_checked_columns(raw)
+
+    def outcomes(run_date: date) -> Column:
+        run_year = as_of_year(run_date)
+        rules = title_rules(run_year)
+        valid, rejected = F.count_if(passes_all(rules)), F.count(failure_reasons(rules, False))
+        return F.struct(
+            F.lit(run_date).alias("run_date"),
+            F.lit(run_year).alias("run_year"),
+            F.lit(run_year + 1).alias("max_release_year"),
+            valid.alias("silver_rows"),
+            rejected.alias("quarantine_rows"),
+            (F.count("*") - valid - rejected).alias("lost_rows"),
+            F.count_if(F.col("release_year") > run_year + 1).alias("too_new_rows"),
+        )
+
+    days = sorted({run_date or today() for run_date in run_dates})
+    return checked.agg(F.array(*map(outcomes, days)).alias("days")).select(F.inline("days"))
+
+
+def rejection_backlog(raw: DataFrame, silver: DataFrame, run_year: int) -> DataFrame:
+    """Each rejected record with the first later valid row of its id, and how long it has waited.
+
+    Without such a row it waits until the last arrival, and its title is outdated if the lake knows
+    the id at all, else absent.
+    """
+    columns = (*RECORD_KEY, "show_id", "provider", "arrived_at", "validation_error", "is_valid")
+    judged, last_arrival = materialize_measuring(
+        judge_titles(raw, run_year).select(*columns), F.max(F.unix_micros("arrived_at"))
+    )
+    valid = judged.where("is_valid").selectExpr(
+        "show_id", "arrived_at AS settled_at", "drop_id AS settled_drop_id"
+    )
+    rejects = judged.where(F.isnotnull("validation_error")).drop("is_valid").distinct()
+    known = valid.select("show_id").union(silver.select("show_id")).dropna().distinct()
+    followed = join_per_key(
+        join_next(rejects, "arrived_at", valid, "settled_at", ["show_id"]),
+        known.withColumn("known", F.lit(True)),
+        "show_id",
+        "left",
+    )
+    status = F.when(F.isnotnull("settled_at"), "settled").when(F.col("known"), "outdated")
+    until = F.coalesce("settled_at", F.timestamp_micros(F.lit(last_arrival).cast("long")))
+    return followed.select(
+        *columns[:-1],
+        status.otherwise("absent").alias("status"),
+        "settled_at",
+        "settled_drop_id",
+        F.floor(micros_between("arrived_at", until) / MICROS_PER_SECOND).alias("wait_seconds"),
+    )
+
+
 def rule_failures(raw: DataFrame, run_year: int) -> DataFrame:
     """Per provider and rule: the rows that fail it, and those that fail nothing else."""
     codes = F.lit([rule.code for rule in title_rules(run_year)])

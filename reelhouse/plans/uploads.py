@@ -115,14 +115,17 @@ def upload_slots(history: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def merge_into_bursts(slots: DataFrame, gap_seconds: int) -> DataFrame:
-    """One row per burst: a provider's uploads with no more than the gap between any two."""
-    in_order = Window.partitionBy("provider").orderBy("slot")
+def merge_into_bursts(slots: DataFrame, gap_seconds: int, *apart: str) -> DataFrame:
+    """One row per burst: a provider's uploads with no more than the gap between any two.
+
+    The input may also be parts of bursts. Each of the `apart` columns parts bursts like a provider.
+    """
+    in_order = Window.partitionBy("provider", *apart).orderBy("first_at")
     pause = micros_between(F.lag("last_at").over(in_order), "first_at")
     return (
         slots.withColumn("starts_burst", pause > gap_seconds * MICROS_PER_SECOND)
         .withColumn("burst", F.count_if("starts_burst").over(in_order))
-        .groupBy("provider", "burst")
+        .groupBy("provider", *apart, "burst")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),

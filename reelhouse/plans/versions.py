@@ -4,6 +4,7 @@ The input is Silver rows that still carry their delivery's columns. The placehol
 large share of all rows, so nothing here gathers or sorts an id's rows in one task.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, Window
@@ -35,9 +36,9 @@ COMPARED_COLUMNS = (
 )
 
 
-def current_versions(versions: DataFrame) -> DataFrame:
-    """One row per id: the last edited, and among those the last delivered."""
-    return latest_per_key(versions, ["show_id"], VERSION_ORDER)
+def current_versions(versions: DataFrame, order: Sequence[str] = VERSION_ORDER) -> DataFrame:
+    """One row per id: by default the last edited, and among those the last delivered."""
+    return latest_per_key(versions, ["show_id"], order)
 
 
 def current_versions_counted(versions: DataFrame) -> DataFrame:
@@ -143,10 +144,12 @@ def compare_catalogs(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(stored: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_changes(
+    stored: DataFrame, versions: DataFrame, order: Sequence[str] = VERSION_ORDER
+) -> tuple[DataFrame, DataFrame]:
     """The rows that merging deliveries into Silver removes and adds, in the stored columns.
 
     Each delivered id's current version replaces all stored rows with that id.
     """
-    added = materialize(conform(current_versions(versions), stored.schema))
+    added = materialize(conform(current_versions(versions, order), stored.schema))
     return join_per_key(stored, added.select("show_id"), "show_id", "semi"), added

@@ -1,18 +1,22 @@
 """Versions of titles, and changes to a stored lake."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from reelhouse.jobs.lake import Lake
 from reelhouse.jobs.maintenance import backfill_years, compare_partition_sizes, partition_sizes
-from reelhouse.jobs.merges import apply_corrections, upsert_silver
+from reelhouse.jobs.merges import apply_corrections, upsert_silver, upsert_uploads
 from reelhouse.jobs.quarantine import release_corrected, release_repaired
 from reelhouse.jobs.refresh import refresh_gold, refresh_silver
+from reelhouse.jobs.rollback import retract_deliveries
+from reelhouse.operators.columns import conform, widened
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize
 from reelhouse.plans.gold import DIMENSIONS
+from reelhouse.plans.quality import failing_drops
 from reelhouse.plans.silver import silver_rows, valid_titles
 from reelhouse.plans.versions import (
     compare_catalogs,
@@ -21,15 +25,15 @@ from reelhouse.plans.versions import (
     rating_periods,
     weekly_snapshots,
 )
+from reelhouse.queries.files import ADDED_COLUMNS
 from reelhouse.queries.inputs import (
     RUN_YEAR,
     lake_with_stored_silver,
     raw_titles,
-    raw_titles_spread,
     registered,
     silver_titles,
 )
-from reelhouse.schema import RECORD_KEY, SILVER_COLUMNS, VERSION_ORDER
+from reelhouse.schema import RECORD_KEY, SILVER_COLUMNS, SILVER_SCHEMA, VERSION_ORDER
 from reelhouse.sources.datasets import load_table
 
 
@@ -37,7 +41,7 @@ def latest_title_versions(
     spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
 ) -> DataFrame:
     """Reduce repeated deliveries to each title's newest valid row."""
-    versions = silver_rows(raw_titles_spread(spark, data_folder), run_year)
+    versions = silver_rows(raw_titles(spark, data_folder), run_year)
     return current_versions_counted(versions).select(*SILVER_COLUMNS, *VERSION_ORDER, "versions")
 
 
@@ -59,15 +63,43 @@ def catalog_as_of_weeks(
 
 def catalog_diff(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
     """Preview which titles a full refresh would add, remove or change."""
-    new = valid_titles(raw_titles_spread(spark, data_folder), run_year)
+    new = valid_titles(raw_titles(spark, data_folder), run_year)
     return compare_catalogs(silver_titles(spark, data_folder), new)
 
 
 def silver_upsert(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
     """Merge the deliveries into the stored Silver by id, and return it with each row's action."""
-    lake = lake_with_stored_silver(spark, data_folder)
-    merge = upsert_silver(lake, raw_titles_spread(spark, data_folder), run_year)
-    return merge.label(lake.silver.read())
+    lake = lake_with_stored_silver(spark, data_folder, keep_empty_types=True)
+    merge = upsert_silver(lake, raw_titles(spark, data_folder), run_year)
+    return merge.label(lake.as_delivered(lake.silver.read()).select(*SILVER_COLUMNS))
+
+
+def silver_rollback(
+    spark: SparkSession, data_folder: str, max_invalid_percent: int = 20, run_year: int = RUN_YEAR
+) -> DataFrame:
+    """Merge the deliveries, retract those with too many bad rows, and return what Silver holds."""
+    lake = lake_with_stored_silver(spark, data_folder, keep_empty_types=True)
+    raw = raw_titles(spark, data_folder)
+    upsert_silver(lake, raw, run_year, keep_history=True)
+    outcomes = retract_deliveries(lake, failing_drops(raw, run_year, max_invalid_percent))
+    stored = lake.as_delivered(lake.silver.read()).select(*SILVER_COLUMNS)
+    return join_per_key(stored, outcomes, "show_id", "left").fillna({"outcome": "untouched"})
+
+
+def silver_schema_evolution(
+    spark: SparkSession,
+    data_folder: str,
+    second_merge_from: datetime = datetime(2025, 11, 15, tzinfo=UTC),
+    run_year: int = RUN_YEAR,
+) -> DataFrame:
+    """Merge the earlier and the later uploads, new columns and all, into the stored Silver."""
+    lake = lake_with_stored_silver(spark, data_folder, keep_empty_types=True)
+    uploads = load_table(spark, data_folder, "landing_files")
+    is_early = F.col("uploaded_at") < second_merge_from
+    upsert_uploads(lake, uploads.where(is_early), run_year)
+    merge = upsert_uploads(lake, uploads.where(~is_early), run_year)
+    shown = widened(SILVER_SCHEMA, (StructField(name, StringType()) for name in ADDED_COLUMNS))
+    return merge.label(conform(lake.as_delivered(spark.table(lake.catalog_name("silver"))), shown))
 
 
 def gold_incremental_update(
@@ -83,11 +115,10 @@ def gold_incremental_update(
 
 def silver_apply_corrections(spark: SparkSession, data_folder: str) -> DataFrame:
     """Apply editors' corrections and withdrawals to the stored Silver, and return it."""
-    lake = lake_with_stored_silver(spark, data_folder)
+    lake = lake_with_stored_silver(spark, data_folder, keep_empty_types=True)
     corrected = apply_corrections(lake, load_table(spark, data_folder, "title_corrections"))
-    return join_per_key(lake.silver.read(), corrected, "show_id", "left").fillna(
-        {"corrected_fields": 0}
-    )
+    stored = lake.as_delivered(lake.silver.read())
+    return join_per_key(stored, corrected, "show_id", "left").fillna({"corrected_fields": 0})
 
 
 def silver_partition_backfill(

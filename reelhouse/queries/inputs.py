@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.jobs.lake import Lake
-from reelhouse.operators.parallelism import use_all_cores
 from reelhouse.sources.catalog import register_table
 from reelhouse.sources.datasets import load_table, table_path
 
@@ -15,11 +14,6 @@ def raw_titles(spark: SparkSession, data_folder: str) -> DataFrame:
     return load_table(spark, data_folder, "raw_titles")
 
 
-def raw_titles_spread(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The raw rows, for queries that clean their long texts."""
-    return use_all_cores(raw_titles(spark, data_folder))
-
-
 def silver_titles(spark: SparkSession, data_folder: str) -> DataFrame:
     return load_table(spark, data_folder, "silver_titles")
 
@@ -32,8 +26,10 @@ def registered(lake: Lake, data_folder: str, table: str) -> str:
     return name
 
 
-def lake_with_stored_silver(spark: SparkSession, data_folder: str) -> Lake:
+def lake_with_stored_silver(
+    spark: SparkSession, data_folder: str, keep_empty_types: bool = False
+) -> Lake:
     """A new lake whose Silver is the stored catalog, in partitions."""
     lake = Lake.scratch(spark)
-    lake.store_silver(silver_titles(spark, data_folder))
+    lake.store_silver(silver_titles(spark, data_folder), keep_empty_types)
     return lake

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.learning.anomalies import score_drops
 from reelhouse.learning.tasks import TASKS
-from reelhouse.queries.inputs import RUN_YEAR, raw_titles_spread, silver_titles
+from reelhouse.queries.inputs import RUN_YEAR, raw_titles, silver_titles
 from reelhouse.storage import WorkFolder
 
 
@@ -51,4 +51,4 @@ def drop_anomaly_scores(
     spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
 ) -> DataFrame:
     """Score how unusual each delivery is, given what its provider sent before."""
-    return score_drops(raw_titles_spread(spark, data_folder), run_year)
+    return score_drops(raw_titles(spark, data_folder), run_year)

@@ -1,18 +1,23 @@
 """Data quality of the deliveries and of the stored catalog."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import tidy_text
 from reelhouse.jobs.lake import Lake
 from reelhouse.jobs.quarantine import gate_report, publish_accepted_drops, screen_corrections
-from reelhouse.operators.parallelism import use_all_cores
-from reelhouse.plans import countries, duplicates, estimates, profiling, quality, summaries
+from reelhouse.plans import countries, duplicates, estimates, gold, profiling, quality, summaries
 from reelhouse.plans.silver import rejected_titles, silver_rows
-from reelhouse.queries.inputs import RUN_YEAR, raw_titles, raw_titles_spread, silver_titles
+from reelhouse.queries.inputs import RUN_YEAR, raw_titles, silver_titles
 from reelhouse.schema import RECORD_KEY
 from reelhouse.sources.datasets import load_table
 
+# The days either side of two New Years, on which the limit on release years moves.
+RUN_DATES = (date(2024, 12, 31), date(2025, 1, 1), date(2025, 12, 31), date(2026, 1, 1))
+
 
 def drop_reconciliation(
     spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
@@ -37,6 +42,27 @@ def drop_quality_gate(
     return gate_report(lake)
 
 
+def validation_by_run_date(
+    spark: SparkSession, data_folder: str, run_dates: Sequence[date | None] = RUN_DATES
+) -> DataFrame:
+    """Count the valid, rejected and lost raw rows as runs on given dates would; None is today."""
+    return quality.outcomes_by_run_date(raw_titles(spark, data_folder), run_dates)
+
+
+def quarantine_backlog(
+    spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
+) -> DataFrame:
+    """Follow each rejected record until a later valid delivery settles it."""
+    raw, stored = raw_titles(spark, data_folder), silver_titles(spark, data_folder)
+    return quality.rejection_backlog(raw, stored, run_year)
+
+
+def gold_verification(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Recount the stored Silver, and list the groups in which the stored Gold disagrees."""
+    stored = load_table(spark, data_folder, "gold_summaries")
+    return gold.verify_totals(stored, silver_titles(spark, data_folder))
+
+
 def validate_corrections(spark: SparkSession, data_folder: str) -> DataFrame:
     """Check the editors' corrections by rules of their own, and quarantine the failing ones."""
     screened = screen_corrections(
@@ -89,7 +115,7 @@ def silver_audit(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
 
 def normalize_long_text(spark: SparkSession, data_folder: str) -> DataFrame:
     """Apply the titles' text cleaning to whole documents, and say which of them it changes."""
-    documents = use_all_cores(load_table(spark, data_folder, "documents"))
+    documents = load_table(spark, data_folder, "documents")
     return documents.withColumn("clean_text", tidy_text("text")).select(
         "doc_id", "clean_text", (~F.col("clean_text").eqNullSafe(F.col("text"))).alias("changed")
     )
@@ -107,7 +133,7 @@ def approx_hot_values(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def cleaning_impact(spark: SparkSession, data_folder: str) -> DataFrame:
     """Count, per provider and column, the values that cleaning rewrites or empties."""
-    return profiling.cleaning_outcomes(raw_titles_spread(spark, data_folder))
+    return profiling.cleaning_outcomes(raw_titles(spark, data_folder))
 
 
 def unparsed_value_shapes(spark: SparkSession, data_folder: str) -> DataFrame:

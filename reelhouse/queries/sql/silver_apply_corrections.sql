@@ -10,7 +10,7 @@ WITH withdrawn AS (
         @edited_tidily('listed_in', listed_in) AS listed_in,
         @edited_tidily('description', description) AS description
     )
-    FROM @scan_silver_table LEFT JOIN @winning_corrections USING (show_id)
+    FROM silver_titles LEFT JOIN @winning_corrections USING (show_id)
     WHERE show_id NOT IN (FROM withdrawn)
 )
 SELECT

@@ -1 +1 @@
-SELECT * REPLACE (nullif(type_part, '') AS type_part) FROM @merged_silver
+SELECT * FROM @merged_silver

@@ -15,7 +15,6 @@ from reelhouse.queries.inputs import (
     RUN_YEAR,
     lake_with_stored_silver,
     raw_titles,
-    raw_titles_spread,
     registered,
     silver_titles,
 )
@@ -118,12 +117,12 @@ def extract_seasons(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def clean_titles(spark: SparkSession, data_folder: str) -> DataFrame:
     """Tidy all text columns of the raw rows."""
-    return silver.clean_titles(raw_titles_spread(spark, data_folder))
+    return silver.clean_titles(raw_titles(spark, data_folder))
 
 
 def fill_defaults(spark: SparkSession, data_folder: str) -> DataFrame:
     """Fill the optional columns that are null after tidying with UNKNOWN."""
-    cleaned = silver.clean_titles(raw_titles_spread(spark, data_folder)).select(
+    cleaned = silver.clean_titles(raw_titles(spark, data_folder)).select(
         *RECORD_KEY, *DEFAULTED_COLUMNS
     )
     return columns.fill_defaults(cleaned, dict.fromkeys(DEFAULTED_COLUMNS, UNKNOWN))
@@ -144,7 +143,7 @@ def derive_type_part(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def drop_helpers(spark: SparkSession, data_folder: str) -> DataFrame:
     """Convert every raw row, and drop the tidied copies of its date and duration."""
-    return silver.drop_helpers(silver.convert_titles(raw_titles_spread(spark, data_folder)))
+    return silver.drop_helpers(silver.convert_titles(raw_titles(spark, data_folder)))
 
 
 def rule_required(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -179,7 +178,7 @@ def failure_reasons(spark: SparkSession, data_folder: str, run_year: int = RUN_Y
 
 def valid_rows(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
     """Keep the converted rows that pass every rule."""
-    return silver.valid_titles(raw_titles_spread(spark, data_folder), run_year)
+    return silver.valid_titles(raw_titles(spark, data_folder), run_year)
 
 
 def quarantine_rows(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
@@ -199,7 +198,7 @@ def default_audience(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def build_silver(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
     """Compute the Silver rows without writing them."""
-    return silver.silver_rows(raw_titles_spread(spark, data_folder), run_year)
+    return silver.silver_rows(raw_titles(spark, data_folder), run_year)
 
 
 def project_gold_input(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from reelhouse.sinks.table import SUCCESS_MARKER, Table
 
 # What consumers of Gold expect: the status text, the cap on a file's rows, and the folder levels.
 GOLD_STATUS = "GOLD_SUCCESS"
+GOLD_INCOMPLETE = "GOLD_INCOMPLETE"
 MAX_ROWS_PER_FILE = 500_000
 PARTITIONING = {"titles_by_year_type": ("year_part",)}
 
@@ -46,8 +47,9 @@ class Gold:
         return Table(self.spark, f"{self.path}/{summary}", schema, partition_by, MAX_ROWS_PER_FILE)
 
     def publish(self, totals: DataFrame) -> None:
-        """Replace the four summaries, and only then write the status.
+        """Withdraw the status, replace the four summaries, and only then write the status again.
 
+        After a failure in between, the status says GOLD_INCOMPLETE until a refresh has succeeded.
         The totals are read four times, so they should come from storage.
         """
         self._finish_interrupted_update()
@@ -120,6 +122,8 @@ class Gold:
 
     def _write(self, totals: DataFrame) -> None:
         summaries = split_totals(totals)
+        if self.status():
+            write_status_text(self.spark, self._status_folder, GOLD_INCOMPLETE)
 
         @inheritable_thread_target(self.spark)
         def replace(summary: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reelhouse import storage
-from reelhouse.operators.columns import conform, quoted
+from reelhouse.operators.columns import conform, quoted, widened
 from reelhouse.operators.joins import join_per_key
 from reelhouse.sinks.layout import cluster_by_keys, pack_into_files
 
@@ -47,13 +47,8 @@ class Table:
         return dataclasses.replace(self, max_rows_per_file=max_rows_per_file)
 
     def stored_schema(self) -> StructType:
-        """The columns of the stored files, extra ones included, then the partition columns."""
-        if sample := storage.any_data_file(self.spark, self.path):
-            found = self.spark.read.parquet(sample).schema
-        elif last_written := storage.read_text(self.spark, self._schema_file):
-            found = StructType.fromJson(json.loads(last_written))
-        else:
-            found = self.schema
+        """The columns of all stored files, extra ones included, then the partition columns."""
+        found = self._written_schema() or self.schema
         data_fields = [field for field in found if field.name not in self.partition_by]
         return StructType(data_fields + [self.schema[name] for name in self.partition_by])
 
@@ -71,7 +66,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         self.finish_interrupted_change()
-        self._writer(self.clustered(rows)).mode("append").parquet(self.path)
+        self._writer(self.clustered(self._admit(rows))).mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that doing it twice does no harm.
@@ -85,8 +80,7 @@ class Table:
                 raise ValueError(f"{self.path} lacks the columns that identify a row: {key}.")
             if self.partition_by:
                 stored = stored.where(self.in_partitions(self.partitions_of(rows)))
-            missing = join_per_key(rows, stored.select(*key).distinct(), key, "anti")
-            rows = conform(missing, stored.schema)
+            rows = join_per_key(rows, stored.select(*key).distinct(), key, "anti")
         self.append(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -196,12 +190,27 @@ class Table:
             no_rows=conform(self.spark.range(0), data_fields),
         )
 
+    def _written_schema(self) -> StructType | None:
+        """The recorded schema. Without a record, all files are from one write and any will do."""
+        if recorded := storage.read_text(self.spark, self._schema_file):
+            return StructType.fromJson(json.loads(recorded))
+        sample = storage.any_data_file(self.spark, self.path)
+        return sample and self.spark.read.parquet(sample).schema
+
+    def _admit(self, rows: DataFrame) -> DataFrame:
+        """Record the rows' new columns before they join the stored files, and fit their types."""
+        schema = widened(self._written_schema() or [], rows.schema).toNullable()
+        storage.write_text(self.spark, self._schema_file, schema.json())
+        return conform(rows, schema)
+
     def _overwrite(self, rows: DataFrame, partition_mode: str) -> None:
+        if partition_mode == "dynamic":
+            rows = self._admit(rows)
         writer = self._writer(rows).option("partitionOverwriteMode", partition_mode)
         writer.mode("overwrite").parquet(self.path)
         # A partitioned table without rows has no file that would tell its columns.
-        if self.partition_by:
-            storage.write_text(self.spark, self._schema_file, rows.schema.json())
+        if self.partition_by and partition_mode == "static":
+            storage.write_text(self.spark, self._schema_file, rows.schema.toNullable().json())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(*self.partition_by).options(**self._options)

@@ -1,97 +1,153 @@
-"""The records of a raw folder, whatever the size of its files.
+"""The records of a raw folder, the same whatever the size of its files and of Spark's splits.
 
-Most uploads are small and are read whole. Larger ones are never held in memory: JSON lines are
-read in blocks by many tasks, and CSV, which cannot be split because fields may hold line breaks,
-is streamed by one task that only cuts it into records for others to parse.
+Every file is read as lines, in blocks, by as many tasks as there are blocks. A CSV record may span
+lines, and a task cannot know whether its block begins inside quotes. So each block is numbered for
+both cases, a pass over the blocks' summaries settles which case holds and how many records came
+before, and the lines are then put together as records.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelhouse import storage
 from reelhouse.functions.text import has_content
 from reelhouse.operators.joins import join_per_key
-from reelhouse.operators.parallelism import MEBIBYTE
-from reelhouse.sources.records import csv_header, parse_records, read_deliveries, share_out
-
-WHOLE_FILE_LIMIT = 32 * MEBIBYTE
+from reelhouse.operators.materialize import materialize
+from reelhouse.sources.records import csv_header, ends_inside_quotes, is_csv, parse_records
 
 # The files that hold records. Spark also skips names that start with a dot or an underscore.
-WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.{csv,jsonl}"}
+RAW_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,jsonl}"}
+
+_FILE = ["object_key", "drop_id"]
+_BLOCK = [*_FILE, "_block"]
+
+# The two cases: a stretch of lines begins outside quotes, or inside.
+_CASES = ("outside", "inside")
+
 
-# With a schema of one column, Spark's CSV reader hands over any longer record as its whole text.
-_CSV_AS_TEXT = {
-    "header": True,
-    "multiLine": True,
-    "escape": '"',
-    "columnNameOfCorruptRecord": "several_fields",
-    "recursiveFileLookup": True,
-    "pathGlobFilter": "*.csv",
-}
+def as_files(texts: DataFrame, folder: str) -> DataFrame:
+    """A whole-file text scan of a folder, batch or streaming, as `object_key` and `body`."""
+    return texts.select(_object_key(texts.sparkSession, folder), F.col("value").alias("body"))
 
 
-def as_files(texts: DataFrame) -> DataFrame:
-    """A whole-file text scan, batch or streaming, as `object_key` and `body`."""
-    return texts.select(_object_key(), F.col("value").alias("body"))
+def folder_fingerprint(spark: SparkSession, folder: str) -> str:
+    """A text that changes when a raw file is added, rewritten or deleted. No file is opened."""
+    files = spark.read.options(**RAW_FILES).format("binaryFile").load(folder)
+    count, mixed = files.agg(F.count("*"), F.bit_xor(_file_version())).first()
+    return f"{count}:{mixed}"
 
 
-def read_folder(
-    spark: SparkSession, folder: str, whole_file_limit: int = WHOLE_FILE_LIMIT
-) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """As `records.read_deliveries`, for the CSV and JSON-lines files at any depth of a folder.
 
-    In files above the limit, `line_no` only tells the records of a delivery apart, and each block
-    of a JSON-lines file is a delivery of its own.
+    `object_key` is the file's path within the folder. `drop_id` stands for the file as it is now,
+    so a file that is rewritten under the same name is a new delivery.
     """
-    is_large = F.col("_metadata.file_size") > whole_file_limit
-    whole = spark.read.options(**WHOLE_FILES).format("text").load(folder)
-    records = read_deliveries(as_files(whole.where(~is_large)))
-    sizes = spark.read.options(**WHOLE_FILES).format("binaryFile").load(folder).select("length")
-    if sizes.where(F.col("length") > whole_file_limit).isEmpty():
-        return records
-    texts = _json_texts(spark, folder, is_large).unionByName(
-        share_out(_csv_texts(spark, folder, is_large)), allowMissingColumns=True
+    lines = materialize(_numbered_in_blocks(spark, folder))
+    placed = join_per_key(lines, materialize(_block_starts(lines)), _BLOCK)
+    inside = F.col("_block_inside")
+    numbered = placed.where(
+        F.when(inside, F.col("_begins_inside")).otherwise(F.col("_begins_outside")) | ~_is_skipped()
+    ).withColumn(
+        "line_no",
+        (
+            F.col("_records_before")
+            + F.when(inside, F.col("_records_inside")).otherwise(F.col("_records_outside"))
+            - is_csv().cast("int")
+        ).cast("int"),
     )
-    return records.unionByName(parse_records(texts, ["object_key", "drop_id"]))
-
-
-def _object_key() -> Column:
-    return F.col("_metadata.file_path").alias("object_key")
+    headers = _as_texts(numbered.where("line_no = 0")).select(
+        *_FILE, csv_header("_text").alias("_header")
+    )
+    return parse_records(join_per_key(_as_texts(numbered), headers, _FILE, "left"), _FILE)
 
 
-def _numbered(rows: DataFrame, text: Column) -> DataFrame:
-    """Each row's `_text` with its file, a `drop_id` for its block and its place in its task."""
-    return rows.select(
-        _object_key(),
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("drop_id"),
-        (F.monotonically_increasing_id() % 2**33 + 1).cast("int").alias("line_no"),
-        text.alias("_text"),
-    )
+def _object_key(spark: SparkSession, folder: str) -> Column:
+    escaped = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    start = len(storage.absolute_path(spark, folder).rstrip("/")) + 2
+    return F.substr(path, F.lit(start)).alias("object_key")
 
 
-def _lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    return spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+def _file_version() -> Column:
+    facts = ("file_path", "file_size", "file_modification_time")
+    return F.xxhash64(*(f"_metadata.{fact}" for fact in facts))
 
 
-def _json_texts(spark: SparkSession, folder: str, is_large: Column) -> DataFrame:
-    lines = _lines(spark, folder, "*.jsonl").where(is_large & has_content("value"))
-    return _numbered(lines, F.col("value"))
+def _is_skipped() -> Column:
+    """True for a line that, outside quotes, is no record."""
+    return F.when(is_csv(), F.col("_line").isin("", "\r")).otherwise(~has_content("_line"))
 
 
-def _csv_texts(spark: SparkSession, folder: str, is_large: Column) -> DataFrame:
-    first_blocks = _lines(spark, folder, "*.csv").where(
-        is_large & (F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r")
+def _numbered_in_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line with, for both cases of its block, the records that have begun up to it."""
+    lines = spark.read.text(folder, lineSep="\n", **RAW_FILES).select(
+        _object_key(spark, folder),
+        _file_version().alias("drop_id"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_place"),
+        F.col("value").alias("_line"),
     )
-    headers = (
-        _numbered(first_blocks, F.concat("value", F.lit("\n")))
-        .groupBy("object_key")
-        .agg(csv_header(F.min_by("_text", "line_no")).alias("_header"))
+    lines = lines.withColumns(
+        {
+            "_ends_outside": is_csv() & ends_inside_quotes(F.col("_line")),
+            "_ends_inside": is_csv() & ends_inside_quotes(F.concat(F.lit('"'), "_line")),
+        }
     )
-    rows = spark.read.schema("one_field string, several_fields string").options(**_CSV_AS_TEXT)
-    quoted_field = F.format_string(
-        '"%s"', F.replace(F.ifnull("one_field", F.lit("")), F.lit('"'), F.lit('""'))
+    in_block = Window.partitionBy(*_BLOCK).orderBy("_place")
+    return _with_beginnings(lines, in_block).withColumns(
+        {
+            f"_records_{case}": F.count_if(~F.col(f"_begins_{case}") & ~_is_skipped())
+            .over(in_block)
+            for case in _CASES
+        }
     )
-    text = F.coalesce(
-        F.regexp_replace("several_fields", r"\A(\r?\n)+|(\r?\n|\r)\z", ""), quoted_field
+
+
+def _with_beginnings(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add `_begins_<case>`: is a row in quotes at its start, if the window's first is in that case?
+
+    `_ends_<case>` says the same of a row's end, by its own start. A row thus keeps the state, flips
+    it or sets it, and the state is the one last set, flipped as often as has happened since.
+    """
+    flips = F.col("_ends_outside") & ~F.col("_ends_inside")
+    rows = rows.withColumn("_flipped", F.count_if(flips).over(in_order) % 2 == 1)
+    sets = F.col("_ends_outside") == F.col("_ends_inside")
+    last_set = F.last(F.when(sets, F.col("_ends_outside") != F.col("_flipped")), ignorenulls=True)
+    earlier = last_set.over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    flipped_before = F.col("_flipped") != flips
+    return rows.withColumns(
+        {
+            f"_begins_{case}": F.coalesce(earlier, F.lit(case == "inside")) != flipped_before
+            for case in _CASES
+        }
+    ).drop("_flipped")
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Per block: whether it begins inside quotes, and how many records its file has before it."""
+
+    def at_end(case: str) -> Column:
+        ends = F.when(
+            F.col(f"_begins_{case}"), F.col("_ends_inside")
+        ).otherwise(F.col("_ends_outside"))
+        return F.max_by(ends, "_place").alias(f"_ends_{case}")
+
+    counts = (F.max(f"_records_{case}").alias(case) for case in _CASES)
+    in_file = Window.partitionBy(*_FILE).orderBy("_block")
+    blocks = _with_beginnings(lines.groupBy(*_BLOCK).agg(*map(at_end, _CASES), *counts), in_file)
+    records = F.when(F.col("_begins_outside"), F.col("inside")).otherwise(F.col("outside"))
+    return blocks.select(
+        *_BLOCK,
+        F.col("_begins_outside").alias("_block_inside"),
+        (F.sum(records).over(in_file) - records).alias("_records_before"),
+    )
+
+
+def _as_texts(numbered: DataFrame) -> DataFrame:
+    """One row per record, with its lines joined as `_text`. This also spreads a large file."""
+    in_order = F.sort_array(F.collect_list(F.struct("_block", "_place", "_line")))["_line"]
+    records = numbered.groupBy(*_FILE, "line_no").agg(F.array_join(in_order, "\n").alias("_text"))
+    return records.withColumn(
+        "_text", F.when(is_csv(), F.regexp_replace("_text", r"\r\z", "")).otherwise(F.col("_text"))
     )
-    records = _numbered(rows.csv(folder).where(is_large), text)
-    return join_per_key(records, headers, "object_key")

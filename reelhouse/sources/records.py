@@ -9,7 +9,7 @@ column names to their text. That is null for a malformed record, whose text is k
 `malformed_text` instead, and the reason in `fault`.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from reelhouse.operators.columns import evaluate_once, quoted, sql_text
 
 CSV_SUFFIX = ".csv"
 JSONL_SUFFIX = ".jsonl"
+SURPLUS_FIELDS = "_surplus_fields"
 
 # All quantifiers are possessive, so matching takes linear time and no stack, whatever the text.
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -25,6 +26,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _CSV_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _CSV_RECORD = rf"(?!\r?\n|\z){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+_LEAVES_QUOTE_OPEN = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _NON_BLANK_LINE = r"(?<![^\n])[^\S\n]*+[^\n]++"
 
 # Spark's JSON parser stops after the first value of a text. A line is therefore parsed as the first
@@ -47,6 +49,11 @@ def csv_header(body: Column | str) -> Column:
     return F.transform(_csv_fields(first), _column_name)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """True if a line that starts a CSV record ends within a quoted field."""
+    return line.contains('"') & line.rlike(_LEAVES_QUOTE_OPEN)
+
+
 def read_records(files: DataFrame, keep: Sequence[str], with_headers: bool = False) -> DataFrame:
     """The records of all CSV and JSON-lines files, in one pass, beside the files' `keep` columns.
 
@@ -95,14 +102,26 @@ def malformed_records(records: DataFrame) -> DataFrame:
 
 
 def read_deliveries(files: DataFrame, file_key: str = "object_key") -> DataFrame:
-    """The files' records and headers, with each file as one delivery: a hash of it is `drop_id`."""
-    keyed = files.withColumn("drop_id", F.xxhash64(file_key))
+    """The files' records and headers, with each file as one delivery.
+
+    `drop_id` is a hash of the file's key and text, so a rewritten file is a new delivery.
+    """
+    keyed = files.withColumn("drop_id", F.xxhash64(file_key, "body"))
     return read_records(keyed, [file_key, "drop_id"], with_headers=True)
 
 
-def records_as_table(records: DataFrame, keep: Sequence[str], columns: Iterable[str]) -> DataFrame:
-    """The well-formed records as rows of untrimmed text; null where a field is absent or empty."""
-    values = (f"nullif(fields[{sql_text(name)}], '') AS {quoted(name)}" for name in columns)
+def records_as_table(
+    records: DataFrame, keep: Sequence[str], columns: Sequence[str], surplus: bool = False
+) -> DataFrame:
+    """The well-formed records as rows of untrimmed text; null where a field is absent or empty.
+
+    With `surplus`, a record's other fields are kept in the map `SURPLUS_FIELDS`, null if none.
+    """
+    values = [f"nullif(fields[{sql_text(name)}], '') AS {quoted(name)}" for name in columns]
+    if surplus:
+        names = ", ".join(map(sql_text, columns))
+        others = f"map_filter(fields, (name, _) -> name NOT IN ({names}))"
+        values.append(f"if(size({others}) > 0, {others}, NULL) AS {SURPLUS_FIELDS}")
     return records.where("malformed_text IS NULL AND line_no > 0").selectExpr(*keep, *values)
 
 

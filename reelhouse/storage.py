@@ -16,6 +16,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from its file system's root, without scheme or host."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """The file's modification time in epoch milliseconds, or None if there is no such file."""
     file_system, location = _resolve(spark, path)

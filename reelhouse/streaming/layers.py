@@ -10,8 +10,9 @@ from reelhouse.operators.materialize import materialized
 from reelhouse.plans.gold import gold_totals
 from reelhouse.plans.silver import build_silver
 from reelhouse.schema import RECORD_KEY, SILVER_SCHEMA, TITLE_COLUMNS
-from reelhouse.sources.folder import WHOLE_FILES, as_files
+from reelhouse.sources.folder import RAW_FILES, as_files
 from reelhouse.sources.records import malformed_records, read_deliveries, records_as_table
+from reelhouse.streaming.markers import refresh_gold_on_marker
 from reelhouse.streaming.runner import (
     append_to,
     await_all,
@@ -20,12 +21,15 @@ from reelhouse.streaming.runner import (
     watch_folder,
 )
 
+RECORDS_TABLE = "records"
+
 _COMMIT_LOG = "_spark_metadata"
 
 
 def watch_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV and JSON-lines files that appear under a folder, as a stream of whole files."""
-    return as_files(watch_folder(spark, folder, "value string", "text", **WHOLE_FILES))
+    texts = watch_folder(spark, folder, "value string", "text", wholetext=True, **RAW_FILES)
+    return as_files(texts, folder)
 
 
 def ingest_on_arrival(
@@ -42,11 +46,21 @@ def ingest_on_arrival(
 def ingest_files_on_arrival(
     files: DataFrame, lake: Lake, run_year: int, every: str | None = None, lossless: bool = False
 ) -> list[StreamingQuery]:
-    """As `ingest_on_arrival`, for a stream of raw files. Malformed records are set aside."""
-    records = read_deliveries(files)
+    """As `ingest_on_arrival`, for a stream of raw files. Malformed records are set aside.
+
+    Each file is read and parsed once, into the table `records`, whose commits feed the other three.
+    """
+    parsed = read_deliveries(files)
+    table = lake.table(RECORDS_TABLE, parsed.schema)
+    parsing = [append_to(parsed, table, lake, every)]
+    if not every:
+        await_all(parsing)
+    storage.make_folder(lake.spark, f"{table.path}/{_COMMIT_LOG}")
+    records = watch_folder(lake.spark, table.path, table.schema)
     malformed = malformed_records(records)
     titles = records_as_table(records, ["object_key", *RECORD_KEY], TITLE_COLUMNS)
     return [
+        *parsing,
         *ingest_on_arrival(titles, lake, run_year, every, lossless),
         append_to(malformed, lake.table(MALFORMED_TABLE, malformed.schema), lake, every),
     ]
@@ -55,11 +69,12 @@ def ingest_files_on_arrival(
 def refresh_gold_on_commit(lake: Lake, every: str | None = None) -> list[StreamingQuery]:
     """Publish the four summaries and their status after every commit of a streamed Silver.
 
-    The stream follows Silver's commit log, so the files of an unfinished batch are never counted,
-    and without a log nothing starts. Its state is one counter per Gold row.
+    The stream follows Silver's commit log, so the files of an unfinished batch are never counted.
+    Its state is one counter per Gold row. A Silver without a log is followed by its markers
+    instead.
     """
     if not storage.exists(lake.spark, f"{lake.silver.path}/{_COMMIT_LOG}"):
-        return []
+        return refresh_gold_on_marker(lake, every)
 
     def publish(batch: DataFrame) -> None:
         with materialized(batch) as totals:

@@ -5,13 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from reelhouse.functions.times import DAY, MINUTE, time_slot
+from reelhouse.functions.times import DAY, MINUTE, WEEK, time_slot
 from reelhouse.jobs.lake import Lake
 from reelhouse.operators.materialize import materialized
+from reelhouse.operators.ranking import latest_per_key
 from reelhouse.plans.notices import LAKE_BUCKET, creation_notices, hourly_triggers, match_notices
 from reelhouse.plans.quality import daily_quality
 from reelhouse.plans.uploads import merge_into_bursts, upload_slots
+from reelhouse.sinks.table import Table
 from reelhouse.streaming.runner import (
     few_state_stores,
     keep_published,
@@ -43,17 +46,47 @@ def count_triggers(
 
 
 def group_upload_bursts(
-    history: DataFrame, lake: Lake, every: str | None = None, gap_seconds: int = 10 * MINUTE
+    history: DataFrame,
+    lake: Lake,
+    every: str | None = None,
+    gap_seconds: int = 10 * MINUTE,
+    period_seconds: int = WEEK,
 ) -> list[StreamingQuery]:
-    """Keep `upload_bursts` current.
+    """Keep `upload_bursts` current; see `read_upload_bursts`.
 
     The state is one row per provider and busy time slot, summed up before the shuffle, whereas a
-    session window would send every upload of a provider to one task.
+    session window would send every upload of a provider to one task. A batch appends the slots that
+    it changed to a ledger, and only the periods that they lie in are merged into bursts again.
     """
-    slots = upload_slots(history, gap_seconds)
-    bursts = partial(merge_into_bursts, gap_seconds=gap_seconds)
-    with few_state_stores(lake.spark):
-        return [keep_published(slots, lake, UPLOAD_BURSTS, every, finish=bursts)]
+    period = F.floor(F.col("slot") * gap_seconds / period_seconds)
+    slots = upload_slots(history, gap_seconds).withColumn("period", period)
+    ledger = lake.table("upload_slots", slots.schema, ("period",))
+
+    def merge(batch: DataFrame) -> None:
+        with materialized(batch) as changed:
+            ledger.append(changed)
+            touched = ledger.in_partitions(ledger.partitions_of(changed))
+        # A slot's counts only grow, so its fullest row is its newest.
+        known = ledger.read(ledger.schema).where(touched)
+        newest = latest_per_key(known, ["provider", "slot"], ["uploads", "deletions"])
+        _burst_parts(lake).replace_partitions(merge_into_bursts(newest, gap_seconds, "period"))
+        _burst_parts(lake).mark_complete()
+
+    with state_on_disk(lake.spark):
+        return [on_each_batch(slots, merge, lake, UPLOAD_BURSTS, every, "update")]
+
+
+def read_upload_bursts(lake: Lake, gap_seconds: int = 10 * MINUTE) -> DataFrame:
+    """The bursts in `upload_bursts`, where one that spans two periods is stored in two parts."""
+    return merge_into_bursts(_burst_parts(lake).read(), gap_seconds)
+
+
+def _burst_parts(lake: Lake) -> Table:
+    schema = StructType.fromDDL(
+        "provider string, first_at timestamp, last_at timestamp, uploads bigint, deletions bigint, "
+        "total_bytes bigint, period bigint"
+    )
+    return lake.table(UPLOAD_BURSTS, schema, ("period",))
 
 
 def flag_missed_notices(

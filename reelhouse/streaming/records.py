@@ -1,14 +1,14 @@
 """Streams that store each record once, or each title once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelhouse import storage
 from reelhouse.jobs.lake import Lake
-from reelhouse.operators.materialize import materialized
+from reelhouse.operators.columns import widened
 from reelhouse.plans.silver import silver_rows
 from reelhouse.plans.versions import current_versions
-from reelhouse.schema import RECORD_KEY
+from reelhouse.schema import RAW_SCHEMA, RECORD_KEY, SILVER_SCHEMA
 from reelhouse.streaming.runner import append_to, on_each_batch, state_on_disk
 
 UNIQUE_RECORDS = "unique_records"
@@ -26,23 +26,29 @@ def drop_redelivered(raw: DataFrame, lake: Lake, every: str | None = None) -> li
 
 
 def keep_current_titles(
-    raw: DataFrame, lake: Lake, run_year: int, every: str | None = None, buckets: int = 16
+    raw: DataFrame, lake: Lake, run_year: int, every: str | None = None, compact_after: int = 16
 ) -> list[StreamingQuery]:
-    """Keep `current_titles` at one Silver row per id: its newest valid version so far.
+    """Keep each id's newest valid version so far in `current_titles`; see `read_current_titles`.
 
-    The table is its own state. It is partitioned by a hash of the id, and a batch rewrites only the
-    buckets it touches; choose `buckets` once, for the size that the table will reach. Merging a
-    batch twice changes nothing.
+    A batch appends its own winners and touches no stored file. After `compact_after` batches the
+    table is rewritten with one row per id. A batch that is merged twice changes no result.
     """
-    bucket = F.pmod(F.xxhash64("show_id"), F.lit(buckets)).cast("int")
-    versions = silver_rows(raw, run_year).withColumn("bucket", bucket)
-    table = lake.table(CURRENT_TITLES, versions.schema, ("bucket",))
+    versions = silver_rows(raw, run_year)
+    table = lake.table(CURRENT_TITLES, versions.schema)
+    # The count lies among the table's files, so a rewrite takes it away with them.
+    deltas_file = f"{table.path}/_deltas"
 
     def merge(batch: DataFrame) -> None:
-        table.finish_interrupted_change()
-        with materialized(current_versions(batch)) as arrived:
-            touched = table.in_partitions(table.partitions_of(arrived))
-            stored = table.read(table.schema).where(touched)
-            table.rewrite(current_versions(stored.unionByName(arrived)))
+        table.append(current_versions(batch))
+        deltas = int(storage.read_text(lake.spark, deltas_file) or 0) + 1
+        storage.write_text(lake.spark, deltas_file, str(deltas))
+        if deltas >= compact_after:
+            table.rewrite(current_versions(table.read()))
+        table.mark_complete()
 
     return [on_each_batch(versions, merge, lake, CURRENT_TITLES, every)]
+
+
+def read_current_titles(lake: Lake) -> DataFrame:
+    """One row per id from `current_titles`, which may hold several until it is compacted."""
+    return current_versions(lake.table(CURRENT_TITLES, widened(SILVER_SCHEMA, RAW_SCHEMA)).read())

@@ -64,15 +64,11 @@ def on_each_batch(
 
 
 def keep_published(
-    aggregate: DataFrame,
-    lake: Lake,
-    name: str,
-    every: str | None,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    aggregate: DataFrame, lake: Lake, name: str, every: str | None
 ) -> StreamingQuery:
     """Replace a table with a streaming aggregate's whole, small result after each batch."""
     return on_each_batch(
-        aggregate, lambda batch: lake.publish(name, finish(batch)), lake, name, every, "complete"
+        aggregate, lambda batch: lake.publish(name, batch), lake, name, every, "complete"
     )
 
 

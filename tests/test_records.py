@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from reelhouse.jobs.ingest import MALFORMED_TABLE, RAW_TABLE, discover_raw_table, ingest_titles
 from reelhouse.schema import UPLOAD_SCHEMA
@@ -157,22 +158,40 @@ def test_a_folder_is_read_at_any_depth(spark, tmp_path):
     assert sorted(row.fields["a"] for row in records.collect()) == ["1", "2"]
 
 
-def test_large_files_give_the_same_records_as_whole_ones(spark, data_root, tmp_path):
+def test_files_give_the_same_records_and_keys_at_any_split_size(spark, data_root, tmp_path):
     uploads = load_table(spark, f"{data_root}/sf0.01", "landing_files").where("body IS NOT NULL")
     bodies = {f"{row.file_id}-{Path(row.object_key).name}": row.body for row in uploads.collect()}
-    bodies[
-        "odd [1].csv"
-    ] = '\r\n"A", b\r\n1,"x\r\n\ny"\r\n\r\n\r\n"",\r\n# no comment,5" disk\r\n1,2,3'
+    bodies["odd [1] +%20é.csv"] = (
+        '\r\n"A", b\r\n1,"x\r\n\ny"\r\n\r\n\r\n"",\r\n# no comment,5" disk\r\n1,2,3'
+    )
     bodies["narrow.csv"] = 'a\n"say ""hi"""\n \\ \n'
+    # Fields so long that whole splits lie inside them, with lines that look like records.
+    bodies["long.csv"] = "a,b\n" + ('"' + '1,""2""\n\n' * 3000 + '","\n"\n3,4\n') * 3
     for name, body in bodies.items():
         (tmp_path / name).write_text(body, encoding="utf-8", newline="")
 
-    def content(limit: int) -> Counter:
-        records = read_folder(spark, str(tmp_path), limit).where("line_no > 0")
-        assert max(bag(records, "drop_id", "line_no").values()) == 1
-        return bag(records.selectExpr("object_key", "to_json(fields)", "fault"))
-
-    assert content(limit=0) == content(limit=2**30)
+    def content(records: DataFrame, *more: str) -> Counter:
+        texts = ("to_json(fields)", "malformed_text", "fault")
+        return bag(records.selectExpr("object_key", "line_no", *texts, *more))
+
+    whole = read_folder(spark, str(tmp_path))
+    assert content(whole) == content(read_deliveries(files_of(spark, bodies)))
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 9_000)
+    splitting.conf.set("spark.sql.files.openCostInBytes", 1)
+    assert content(read_folder(splitting, str(tmp_path)), "drop_id") == content(whole, "drop_id")
+
+
+def test_a_rewritten_file_is_a_new_delivery(spark, tmp_path):
+    drops = set()
+    for body in ("a\n1\n", "a\n22\n"):
+        (tmp_path / "a.csv").write_text(body)
+        for records in (
+            read_folder(spark, str(tmp_path)),
+            read_deliveries(files_of(spark, {"a.csv": body})),
+        ):
+            drops.update(tuples(records, "drop_id"))
+    assert len(drops) == 4
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])

@@ -1,6 +1,7 @@
 """Each stream, stopped and restarted between arrivals that come late, twice and out of order."""
 
 import shutil
+import time
 from datetime import date
 from pathlib import Path
 
@@ -11,9 +12,19 @@ from reelhouse.plans.gold import gold_totals
 from reelhouse.plans.silver import build_silver
 from reelhouse.schema import EVENT_SCHEMA, UPLOAD_SCHEMA
 from reelhouse.sinks.table import Table
-from reelhouse.streaming import layers, monitors, records
+from reelhouse.streaming import layers, markers, monitors, records
 from reelhouse.streaming.runner import await_all, watch_folder
-from tests.builders import RUN_YEAR, at, bag, data_files, frame, notice, raw_frame, tuples
+from tests.builders import (
+    RUN_YEAR,
+    at,
+    bag,
+    data_files,
+    frame,
+    notice,
+    raw_frame,
+    silver_frame,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -55,7 +66,37 @@ def test_the_chain_equals_one_batch_run(spark, lake, arrive):
 
 def test_data_files_alone_do_not_start_gold(spark, lake):
     lake.silver.replace(build_silver(raw_frame(spark, {}), RUN_YEAR)[0])
-    assert layers.refresh_gold_on_commit(lake) == []
+    lake.quarantine.mark_complete()
+    await_all(layers.refresh_gold_on_commit(lake))
+    assert lake.gold.status() is None
+
+
+def test_gold_follows_each_batch_marker_once(spark, lake):
+    def follow() -> list[tuple]:
+        await_all(markers.refresh_gold_on_marker(lake))
+        return tuples(lake.gold.read_summary("rating_summary"))
+
+    lake.store_silver(silver_frame(spark, {}, {}))
+    assert follow() == [("PG-13", 2)]
+    published = data_files(lake.gold.path)
+    assert follow() == [("PG-13", 2)] and data_files(lake.gold.path) == published
+    lake.silver.replace(silver_frame(spark, {"rating": "R"}))
+    assert follow() == [("PG-13", 2)]
+    lake.silver.mark_complete()
+    assert follow() == [("R", 1)]
+
+
+def test_a_running_follower_sees_a_new_marker(spark, lake):
+    queries = markers.refresh_gold_on_marker(lake, every="1 second")
+    try:
+        lake.store_silver(silver_frame(spark, {}))
+        deadline = time.monotonic() + 120
+        while not lake.gold.silver_version() and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        for query in queries:
+            query.stop()
+    assert tuples(lake.gold.read_summary("rating_summary")) == [("PG-13", 1)]
 
 
 def test_raw_files_are_ingested_as_they_arrive(spark, lake, tmp_path):
@@ -75,6 +116,9 @@ def test_raw_files_are_ingested_as_they_arrive(spark, lake, tmp_path):
     assert tuples(lake.silver.read(), "show_id", "title", "year_part") == [("s1", "A", 2001)]
     assert tuples(lake.quarantine.read(), "show_id") == [("s2",)]
     assert tuples(stored(lake, "malformed_records"), "malformed_text") == [("short line",)]
+    assert bag(stored(lake, layers.RECORDS_TABLE), "object_key") == {
+        ("north/a.csv",): 3, ("b.jsonl",): 1
+    }
 
 
 def test_a_record_is_stored_once_however_late_it_returns(spark, lake, arrive):
@@ -91,7 +135,7 @@ def test_the_newest_version_wins_even_after_a_failed_batch(spark, lake, arrive,
     first = raw_frame(
         spark, {"title": "new", "updated_at": at(days=5)}, {"show_id": "s2", "updated_at": None}
     )
-    await_all(records.keep_current_titles(arrive(first), lake, RUN_YEAR, buckets=2))
+    await_all(records.keep_current_titles(arrive(first), lake, RUN_YEAR, compact_after=2))
 
     def lose_the_files(table, *_):
         for file in data_files(table.path):
@@ -108,14 +152,25 @@ def test_the_newest_version_wins_even_after_a_failed_batch(spark, lake, arrive,
     )
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(Table, "_publish", lose_the_files)
-        await_all(records.keep_current_titles(second, lake, RUN_YEAR, buckets=2))
-    await_all(records.keep_current_titles(second, lake, RUN_YEAR, buckets=2))
-    assert sorted(tuples(stored(lake, records.CURRENT_TITLES), "show_id", "title")) == [
+        await_all(records.keep_current_titles(second, lake, RUN_YEAR, compact_after=2))
+    await_all(records.keep_current_titles(second, lake, RUN_YEAR, compact_after=2))
+    assert sorted(tuples(records.read_current_titles(lake), "show_id", "title")) == [
         ("s1", "new"), ("s2", "dated")
     ]
     assert Path(lake.path(records.CURRENT_TITLES), "_SUCCESS").exists()
 
 
+def test_an_arrival_leaves_stored_titles_untouched_until_they_are_compacted(spark, lake, arrive):
+    folder, files = lake.path(records.CURRENT_TITLES), []
+    for day in range(3):
+        arrival = raw_frame(spark, {"title": f"day {day}", "updated_at": at(days=day)})
+        await_all(records.keep_current_titles(arrive(arrival), lake, RUN_YEAR, compact_after=3))
+        assert tuples(records.read_current_titles(lake), "title") == [(f"day {day}",)]
+        files.append(data_files(folder).items())
+    assert files[0] < files[1]
+    assert tuples(stored(lake, records.CURRENT_TITLES), "title") == [("day 2",)]
+
+
 def test_late_rows_count_for_their_own_day(spark, lake, arrive):
     on_time = [{"arrived_at": at(hours=24)}] * 15 + [
         {"updated_at": None, "arrived_at": at(days=40)}
@@ -161,12 +216,25 @@ def test_a_late_upload_unites_two_bursts(spark, lake, arrive):
     ]
     for uploads in (early, [(4, "d", "p", at(minutes=11), "xyz")]):
         await_all(monitors.group_upload_bursts(arrive(frame(spark, uploads, UPLOAD_SCHEMA)), lake))
-    assert sorted(tuples(stored(lake, monitors.UPLOAD_BURSTS))) == [
+    assert sorted(tuples(monitors.read_upload_bursts(lake))) == [
         ("p", at(minutes=1), at(minutes=21), 2, 1, 5),
         ("p", at(minutes=31, microseconds=1), at(minutes=31, microseconds=1), 1, 0, 0),
     ]
 
 
+def test_a_burst_may_span_periods_and_an_arrival_touches_only_its_own(spark, lake, arrive):
+    def deliver(*uploads: tuple) -> dict:
+        arrival = arrive(frame(spark, uploads, UPLOAD_SCHEMA))
+        await_all(monitors.group_upload_bursts(arrival, lake, period_seconds=86_400))
+        return data_files(lake.path(monitors.UPLOAD_BURSTS))
+
+    before = deliver((1, "a", "p", at(days=1, minutes=-1), "x"))
+    assert before.items() < deliver((2, "b", "p", at(days=1, minutes=1), "y")).items()
+    assert tuples(monitors.read_upload_bursts(lake)) == [
+        ("p", at(days=1, minutes=-1), at(days=1, minutes=1), 2, 0, 2)
+    ]
+
+
 def test_notices_find_their_uploads_in_either_order(spark, lake, arrive):
     midnight = at(days=1)
     before_midnight = at(days=1, minutes=-10)
