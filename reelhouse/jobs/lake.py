@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from reelhouse.schema import PARTITION_COLUMNS, QUARANTINE_SCHEMA, SILVER_SCHEMA
 from reelhouse.sinks.gold import Gold
@@ -14,7 +14,7 @@ from reelhouse.sources import catalog
 from reelhouse.storage import WorkFolder
 
 # A folder name cannot tell an empty partition value from null, so this column does.
-_EMPTY_TYPE = "_type_part_is_empty"
+EMPTY_TYPE = StructField("_type_part_is_empty", BooleanType())
 
 
 @dataclass(frozen=True)
@@ -65,18 +65,21 @@ class Lake:
 
         An empty `type_part` is stored as null. With `keep_empty_types`, `as_delivered` restores it.
         """
-        if keep_empty_types:
-            rows = rows.withColumn(_EMPTY_TYPE, F.col("type_part") == "")
-        self.silver.replace(rows)
+        self.silver.replace(self.noting_empty_types(rows) if keep_empty_types else rows)
         self.silver.mark_complete()
 
+    @staticmethod
+    def noting_empty_types(rows: DataFrame) -> DataFrame:
+        """Silver rows with a column from which `as_delivered` can restore an empty `type_part`."""
+        return rows.withColumn(EMPTY_TYPE.name, F.col("type_part") == "")
+
     @staticmethod
     def as_delivered(stored: DataFrame) -> DataFrame:
         """Stored Silver rows with each empty `type_part` as it was taken over."""
-        if _EMPTY_TYPE not in stored.columns:
+        if EMPTY_TYPE.name not in stored.columns:
             return stored
-        type_part = F.when(F.col(_EMPTY_TYPE), "").otherwise(F.col("type_part"))
-        return stored.withColumn("type_part", type_part).drop(_EMPTY_TYPE)
+        type_part = F.when(F.col(EMPTY_TYPE.name), "").otherwise(F.col("type_part"))
+        return stored.withColumn("type_part", type_part).drop(EMPTY_TYPE.name)
 
     def ready_silver_for_change(self) -> None:
         """Complete an interrupted change, and refuse a Silver that no refresh has finished."""

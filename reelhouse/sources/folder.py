@@ -45,17 +45,11 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = materialize(_numbered_in_blocks(spark, folder))
     placed = join_per_key(lines, materialize(_block_starts(lines)), _BLOCK)
-    inside = F.col("_block_inside")
-    numbered = placed.where(
-        F.when(inside, F.col("_begins_inside")).otherwise(F.col("_begins_outside")) | ~_is_skipped()
-    ).withColumn(
-        "line_no",
-        (
-            F.col("_records_before")
-            + F.when(inside, F.col("_records_inside")).otherwise(F.col("_records_outside"))
-            - is_csv().cast("int")
-        ).cast("int"),
-    )
+    in_record = _in_case("_block_inside", "_begins") | ~_is_skipped()
+    number = F.col("_records_before") + _in_case("_block_inside", "_records")
+    # A CSV file's first record is its header, which is line 0.
+    line_no = (number - is_csv().cast("int")).cast("int")
+    numbered = placed.where(in_record).withColumn("line_no", line_no)
     headers = _as_texts(numbered.where("line_no = 0")).select(
         *_FILE, csv_header("_text").alias("_header")
     )
@@ -74,6 +68,11 @@ def _file_version() -> Column:
     return F.xxhash64(*(f"_metadata.{fact}" for fact in facts))
 
 
+def _in_case(is_inside: str, column: str) -> Column:
+    """Of a column's two cases, the one that the column `is_inside` says holds."""
+    return F.when(F.col(is_inside), F.col(f"{column}_inside")).otherwise(F.col(f"{column}_outside"))
+
+
 def _is_skipped() -> Column:
     """True for a line that, outside quotes, is no record."""
     return F.when(is_csv(), F.col("_line").isin("", "\r")).otherwise(~has_content("_line"))
@@ -126,17 +125,14 @@ def _with_beginnings(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
 
 def _block_starts(lines: DataFrame) -> DataFrame:
     """Per block: whether it begins inside quotes, and how many records its file has before it."""
-
-    def at_end(case: str) -> Column:
-        ends = F.when(
-            F.col(f"_begins_{case}"), F.col("_ends_inside")
-        ).otherwise(F.col("_ends_outside"))
-        return F.max_by(ends, "_place").alias(f"_ends_{case}")
-
-    counts = (F.max(f"_records_{case}").alias(case) for case in _CASES)
+    ends = (
+        F.max_by(_in_case(f"_begins_{case}", "_ends"), "_place").alias(f"_ends_{case}")
+        for case in _CASES
+    )
+    counts = (F.max(f"_records_{case}").alias(f"_records_{case}") for case in _CASES)
     in_file = Window.partitionBy(*_FILE).orderBy("_block")
-    blocks = _with_beginnings(lines.groupBy(*_BLOCK).agg(*map(at_end, _CASES), *counts), in_file)
-    records = F.when(F.col("_begins_outside"), F.col("inside")).otherwise(F.col("outside"))
+    blocks = _with_beginnings(lines.groupBy(*_BLOCK).agg(*ends, *counts), in_file)
+    records = _in_case("_begins_outside", "_records")
     return blocks.select(
         *_BLOCK,
         F.col("_begins_outside").alias("_block_inside"),

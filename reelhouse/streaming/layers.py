@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse import storage
 from reelhouse.jobs.ingest import MALFORMED_TABLE
-from reelhouse.jobs.lake import Lake
+from reelhouse.jobs.lake import EMPTY_TYPE, Lake
+from reelhouse.operators.columns import widened
 from reelhouse.operators.materialize import materialized
 from reelhouse.plans.gold import gold_totals
 from reelhouse.plans.silver import build_silver
@@ -80,7 +81,8 @@ def refresh_gold_on_commit(lake: Lake, every: str | None = None) -> list[Streami
         with materialized(batch) as totals:
             lake.gold.publish(totals)
 
-    committed = watch_folder(lake.spark, lake.silver.path, SILVER_SCHEMA)
+    schema = widened(SILVER_SCHEMA, [EMPTY_TYPE])
+    committed = lake.as_delivered(watch_folder(lake.spark, lake.silver.path, schema))
     with few_state_stores(lake.spark):
         return [on_each_batch(gold_totals(committed), publish, lake, "gold", every, "complete")]
 

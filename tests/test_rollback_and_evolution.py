@@ -90,20 +90,17 @@ def test_a_file_with_data_as_names_stops_nothing_and_loses_nothing(spark, lake,
     (raw / "odd.jsonl").write_text(json.dumps(fields))
     assert refresh_lake_if_changed(lake, str(raw), RUN_YEAR)
     assert tuples(lake.gold.read_summary("rating_summary")) == [("UNKNOWN", 1)]
-    odd = spark.table(lake.catalog_name(RAW_TABLE)).where(
-        "object_key = 'odd.jsonl'"
-    ).first().asDict()
-    assert {
-        name: str(value) for name, value in odd.items() if name in fields
-    } | odd["_surplus_fields"] == fields
+    stored = spark.table(lake.catalog_name(RAW_TABLE))
+    odd = stored.where("object_key = 'odd.jsonl'").first().asDict()
+    in_columns = {name: str(value) for name, value in odd.items() if name in fields}
+    assert in_columns | odd["_surplus_fields"] == fields
     assert tuples(spark.read.parquet(lake.path(SURPLUS_TABLE))) == [("odd.jsonl", 1)]
 
     assert not refresh_lake_if_changed(lake, str(raw), RUN_YEAR)
     (raw / "odd.jsonl").write_text("")
     assert refresh_lake_if_changed(lake, str(raw), RUN_YEAR)
-    assert spark.read.parquet(
-        lake.path(SURPLUS_TABLE)
-    ).count() == lake.quarantine.read().count() == 0
+    assert spark.read.parquet(lake.path(SURPLUS_TABLE)).isEmpty()
+    assert lake.quarantine.read().isEmpty()
 
 
 def test_summaries_of_different_refreshes_never_count_as_a_success(spark, lake, monkeypatch):
