@@ -61,12 +61,15 @@ def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings())
     A null or empty text is just an end. Repeated rows count again, and ids play no part. An empty
     table gives a model that knows no token.
     """
-    surveyed = map_texts(
-        docs, partial(_survey, settings), "length int, key long, count long", _COUNTING_CHUNK_BYTES
+    per_chunk = map_texts(
+        docs,
+        partial(_count_chunk, settings),
+        "length int, key long, count long",
+        _COUNTING_CHUNK_BYTES,
     )
     is_word = F.col("length") == 1
     counts, (tokens, distinct) = materialize_measuring(
-        surveyed.groupBy("length", "key").agg(F.sum("count").alias("count")),
+        per_chunk.groupBy("length", "key").agg(F.sum("count").alias("count")),
         F.array(F.coalesce(F.sum(F.when(is_word, F.col("count"))), F.lit(0)), F.count_if(is_word)),
     )
     frequent = max(settings.support * tokens, settings.min_count)
@@ -145,7 +148,7 @@ def _stacked(names: str, levels: dict[int, tuple[np.ndarray, ...]]) -> dict:
     return {"length": lengths, **dict(zip(names.split(), columns))}
 
 
-def _survey(settings: TreeSettings, _: pa.Array, texts: pa.Array) -> dict:
+def _count_chunk(settings: TreeSettings, _: pa.Array, texts: pa.Array) -> dict:
     """All words of the chunk, and the longer runs that reach half the support in it."""
     tokens = tokenize(texts)
     least = settings.support * len(tokens.codes) / 2
