@@ -1,22 +1,25 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
 import json
+import os
+from array import array
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from reelhouse.llm.arrays import bounds_of, find_sorted, ranges, run_numbers
 from reelhouse.llm.batches import binary_slices, map_texts
-from reelhouse.llm.words import split_words
+from reelhouse.llm.words import Words, split_words
 
 _ID = np.dtype("<u4")
-_STRINGS_PER_CALL = 4096
+_STRINGS_PER_CALL = 512
 _CACHED_WORDS = 2_000_000
+_END_MARKS = ".,!?;:#$%&*"
 
 
 def token_pieces(
@@ -37,9 +40,10 @@ def token_pieces(
 
 
 class Encoder:
-    """A tokenizer that, where it drops whitespace anyway, encodes each different word only once.
+    """A tokenizer that, where it ignores case and spacing, encodes each different word only once.
 
-    The words' ids are remembered in flat arrays, which are emptied when they grow too large.
+    A word's closing marks are encoded apart from it, so "Word," costs nothing after "word". The
+    words' ids are remembered in flat arrays, which are emptied when they grow too large.
     """
 
     def __init__(self, definition: str):
@@ -53,9 +57,10 @@ class Encoder:
             ids, lengths = self._encode_strings(texts)
             return ids, bounds_of(lengths)
         words = split_words(texts)
-        starts, lengths = self._look_up(words.vocabulary, words.vocabulary_hashes())
-        lengths = lengths[words.codes]
-        return self._ids[ranges(starts[words.codes], lengths)], bounds_of(lengths)[words.bounds]
+        parts = _stems_and_marks(words.vocabulary)
+        starts, lengths = self._look_up(parts.vocabulary, parts.vocabulary_hashes())
+        ids, bounds = _spell_out(parts, self._ids, starts, lengths)
+        return _spell_out(words, ids, bounds[:-1], np.diff(bounds))
 
     def _forget(self) -> None:
         self._hashes, self._ids = np.zeros(0, np.uint64), np.zeros(0, _ID)
@@ -78,28 +83,52 @@ class Encoder:
 
     def _encode_strings(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._tokenizer is None:
+            # A task has one core, so the library's own threads would only wait for each other.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.encode_special_tokens = True
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        ids = [
-            encoding.ids
-            for first in range(0, len(strings), _STRINGS_PER_CALL)
-            for encoding in encode(strings.slice(first, _STRINGS_PER_CALL).to_pylist())
-        ]
-        return np.fromiter(chain.from_iterable(ids), _ID), np.fromiter(map(len, ids), np.int64)
+        ids, lengths = array("I"), array("q")
+        for first in range(0, len(strings), _STRINGS_PER_CALL):
+            for encoding in encode(strings.slice(first, _STRINGS_PER_CALL).to_pylist()):
+                ids.extend(encoding.ids)
+                lengths.append(len(encoding))
+        return np.array(ids, _ID), np.array(lengths, np.int64)
+
+
+def _spell_out(
+    words: Words, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' ids and their bounds, given where in `ids` those of each different word lie."""
+    lengths = lengths[words.codes]
+    return ids[ranges(starts[words.codes], lengths)], bounds_of(lengths)[words.bounds]
+
+
+def _stems_and_marks(words: pa.Array) -> Words:
+    """Each word as two, of which the second is the marks after its last ASCII letter, if any.
+
+    Only ASCII words are lower-cased: elsewhere case may decide which characters compose.
+    """
+    words = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
+    stems = pc.ascii_rtrim(words, _END_MARKS)
+    ends_in_letter = pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1))
+    stem_lengths = pc.binary_length(pc.if_else(ends_in_letter, stems, words)).to_numpy()
+    bounds = bounds_of(pc.binary_length(words).to_numpy())
+    cuts = np.insert(bounds, np.arange(1, len(bounds)), bounds[:-1] + stem_lengths)
+    characters = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+    encoded = binary_slices(characters, cuts).cast(pa.string()).dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), 2 * np.arange(len(bounds)))
 
 
 def _encodes_words_alone(definition: dict) -> bool:
-    """True if a text's ids are its words' ids in a row, whatever whitespace lies between them.
+    """True if a text's ids are its words' ids in a row, whatever their case and spacing.
 
     That is a matter of the steps before the model, which are tried on words in every spacing.
     """
     tokenizer = Tokenizer.from_str(json.dumps(definition))
-    if not tokenizer.pre_tokenizer or any(
-        len(token["content"].split()) != 1 for token in definition["added_tokens"]
-    ):
+    if not tokenizer.pre_tokenizer or not all(one["special"] for one in definition["added_tokens"]):
         return False
 
     def parts(text: str) -> list[str]:
@@ -108,7 +137,9 @@ def _encodes_words_alone(definition: dict) -> bool:
 
     words = ["Aa", "b", "1", "23", "'s", "é", ".", "!?", "字", "b", "1", ".", "Aa"]
     alone = [part for word in words for part in parts(word)]
-    return all(parts(gap + gap.join(words) + gap) == alone for gap in [*" \t\n\v\f\r", " \n "])
+    return all(
+        parts(gap + gap.join(words) + gap) == alone for gap in [*" \t\n\v\f\r", " \n "]
+    ) and all(parts(f"Aa{marks}") == parts("aa") + parts(marks) for marks in [*_END_MARKS, ".!!"])
 
 
 def _cut(

@@ -2,8 +2,10 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer
 from reelhouse.llm import queries
 from reelhouse.llm.bin_completion import best_fit_decreasing, complete_bins, fewest_bins_bound
 from reelhouse.llm.packing import assemble_sequences, pack_pieces
-from reelhouse.llm.tokens import token_pieces
+from reelhouse.llm.tokens import Encoder, token_pieces
 from tests.llm.corpus import as_tuples, documents, odd_rows, ordered, prose
 
 
@@ -77,6 +79,25 @@ def test_pieces_are_the_whole_texts_tokens(spark, name):
     assert as_tuples(pieces) == expected_pieces(rows, tokenizer_file(name), 100)
 
 
+_PARTS = [*"aZsé1 .,!*')\n", "'S", "J\u030c", "İ", "Σ", "<|endoftext|>"]
+
+
+@cache
+def encoders() -> tuple[Encoder, Tokenizer]:
+    plain = Tokenizer.from_file(tokenizer_file())
+    plain.encode_special_tokens = True
+    return Encoder(plain.to_str()), plain
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(_PARTS)).map("".join) | st.text(), min_size=1))
+def test_encoding_word_by_word_changes_no_id(texts):
+    encoder, plain = encoders()
+    ids, bounds = encoder.encode(pa.array(texts))
+    found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
+    assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_groups_pack_as_tightly_as_one_best_fit_of_everything(spark):
     draw = random.Random(1)
     lengths = [min(int(draw.lognormvariate(4, 1)) + 1, 256) for _ in range(3000)] + [1] * 1500
