@@ -1,5 +1,7 @@
 """Small NumPy building blocks for runs of values that lie end to end in one array."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 # An odd 64-bit constant with well-mixed bits: 2^64 divided by the golden ratio.
@@ -53,13 +55,14 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     window = min(window, len(hashes))
     if not window:
         return np.zeros(0, np.int64)
-    smallest = np.pad(_sliding(np.minimum, hashes, window), window - 1)
-    return np.flatnonzero(_sliding(np.maximum, smallest, window) == hashes)
+    smallest = np.pad(sliding(np.minimum, hashes, window), window - 1)
+    return np.flatnonzero(sliding(np.maximum, smallest, window) == hashes)
 
 
-def _sliding(choose: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
+def sliding(merge: Callable, values: np.ndarray, window: int) -> np.ndarray:
+    """Merge each `window` values in a row into one, by doubling. Some values take part twice."""
     covered = 1
     while covered < window:
         step = min(covered, window - covered)
-        values, covered = choose(values[:-step], values[step:]), covered + step
+        values, covered = merge(values[:-step], values[step:]), covered + step
     return values

@@ -5,12 +5,13 @@
 2. A document's matches with each earlier one are chained (see `chaining`).
 3. Only then is text read again: the words around each chain are cut out of both documents as
    hashes, and aligned. A common sentence makes no chain and costs nothing here.
+4. Word-for-word repeats of any other occurrence than the first are found exactly by `verbatim`.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,19 @@ from pyspark.sql import functions as F
 from reelhouse.llm.arrays import GOLDEN, combine, run_numbers, winnow
 from reelhouse.llm.batches import binary_slices, by_column, map_batches, map_texts
 from reelhouse.llm.chaining import align_chain, chain_fragments, merge_seeds
+from reelhouse.llm.verbatim import WORD_HASH, possible_starts, remaining_repeats
 from reelhouse.llm.verdicts import lookup_side, with_new_text
 from reelhouse.llm.words import WORD_PATTERN, split_words
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize
 
-_WORD = np.dtype("<u4")
 _CHAIN = (
-    "doc_id long, source_id long, start int, end int, source_start int, source_end int,"
-    " fragments array<array<int>>"
+    "source_id: long, start: int, end: int, source_start: int, source_end: int,"
+    " fragments: array<array<int>>"
+)
+_LEADS = (
+    f"doc_id long, chains array<struct<{_CHAIN}>>,"
+    " shared array<array<int>>, echoed array<array<int>>"
 )
 _PASSAGE = (
     "doc_id long, source_id long, start long, end long, source_start long, source_end long,"
@@ -72,21 +77,22 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     `start`, `end`, `source_start` and `source_end` count words, and ends are exclusive. `edits` are
     the words changed, added or left out, and `similarity` is the share of the others. Passages may
     overlap. The source is the first document with the passage's seeds, so copies name the first
-    copy. A passage can be missed only if each of its seeds is first found elsewhere, in too short a
-    match.
+    copy. Wherever `min_words` words in a row stand in an earlier document too, each of them lies in
+    some passage. An edited passage is found if its seeds lead to a document that has it.
 
     Null, empty and short texts have no passages. Rows without an id cannot be named and take no
     part. Rows that share an id are one document: they are not compared, and repeated rows add
     nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-    chains = materialize(map_batches(_anchors(docs, rules), partial(_chains, rules), _CHAIN))
-    involved = chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
+    leads = materialize(map_batches(_anchors(docs, rules), partial(_leads, rules), _LEADS))
+    chains = leads.select("doc_id", F.inline("chains"))
+    involved = leads.select("doc_id").union(chains.select("source_id")).distinct()
     wanted = docs.join(lookup_side(involved), "doc_id", "semi")
     words = materialize(map_texts(wanted, _word_hashes, "id long, words binary").distinct())
 
     def with_words(rows: DataFrame, key: str, side: str) -> DataFrame:
-        start, end = (F.col(f"{side}{edge}") * _WORD.itemsize for edge in ("start", "end"))
+        start, end = (F.col(f"{side}{edge}") * WORD_HASH.itemsize for edge in ("start", "end"))
         cut = F.substring("words", start + 1, end - start)
         joined = rows.join(words.withColumnRenamed("id", key), key)
         return joined.select(*rows.columns, cut.alias(f"{side}stretch"))
@@ -96,7 +102,11 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     # Seeds at a passage's edge may have been chosen only in later copies, and so lead to it again.
     span, source = ["doc_id", "start", "end"], ["source_id", *found.columns[4:]]
     earliest = found.groupBy(*span).agg(F.min(F.struct(*source)).alias("source"))
-    return earliest.select(*span, "source.*").select(*found.columns)
+    aligned = materialize(earliest.select(*span, "source.*").select(*found.columns))
+
+    texts = leads.drop("chains").join(words.withColumnRenamed("id", "doc_id"), "doc_id")
+    remaining = remaining_repeats(texts, aligned, rules.min_words)
+    return aligned.unionByName(remaining.selectExpr("*", "0L AS edits", "1D AS similarity"))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -117,7 +127,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _anchors(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per document, the seeds that an earlier one has too: (place, source_id, source_place)."""
+    """Per document, the seeds that another one has too: (place, source_id, source_place)."""
     columns = "seed long, doc_id long, place int, is_first boolean"
     seeds = materialize(map_texts(docs, partial(_seeds, rules), columns))
     sources = (
@@ -134,7 +144,6 @@ def _anchors(docs: DataFrame, rules: PassageRules) -> DataFrame:
     anchors = F.sort_array(F.collect_set(F.array("place", "source_id", "source_place")))
     return (
         join_per_key(seeds, sources.hint("shuffle_hash"), "seed")
-        .where("source_id < doc_id")
         .groupBy("doc_id")
         .agg(anchors.alias("anchors"))
         .where(F.size("anchors") > 1)
@@ -151,15 +160,14 @@ def _seeds(rules: PassageRules, doc_ids: pa.Array, texts: pa.Array) -> dict:
     # A run across two texts gets the smallest hash, and so keeps windows from spanning both.
     runs = np.where(inside, runs * GOLDEN, 0)
     chosen = winnow(runs, rules.window)
-    chosen = chosen[inside[chosen]]
-    whole, whole_seeds = _whole_passage_seeds(rules, runs, row, chosen)
-    starts, seeds = np.concatenate((chosen, whole)), np.concatenate((runs[chosen], whole_seeds))
-    rows = row[starts]
+    starts = chosen[inside[chosen]]
+    seeds, rows = runs[starts], row[starts]
     places = starts - words.bounds[rows]
     in_text = combine(seeds, rows.view(np.uint64))
-    # In a text that repeats itself every run may tie. One of each seed per window is enough.
+    # In a text that repeats itself every run may tie. A seed's first and last per window suffice.
     in_window = combine(in_text, (places // rules.window).view(np.uint64))
-    kept = np.sort(np.unique(in_window, return_index=True)[1])
+    firsts, lasts = (np.unique(in_window[::step], return_index=True)[1] for step in (1, -1))
+    kept = np.union1d(firsts, len(in_window) - 1 - lasts)
     is_first = np.zeros(len(kept), bool)
     is_first[np.unique(in_text[kept], return_index=True)[1]] = True
     return {
@@ -170,50 +178,40 @@ def _seeds(rules: PassageRules, doc_ids: pa.Array, texts: pa.Array) -> dict:
     }
 
 
-def _whole_passage_seeds(
-    rules: PassageRules, runs: np.ndarray, row: np.ndarray, chosen: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and hashes of the stretches of `min_words` in which a chosen seed recurs.
-
-    Such text has few different seeds, and their first occurrences may all be too short to match.
-    """
-    last = rules.min_words - rules.seed_words
-    by_seed = chosen[np.argsort(runs[chosen], kind="stable")]
-    earlier, later = by_seed[:-1], by_seed[1:]
-    recurs = (runs[earlier] == runs[later]) & (later - earlier <= last)
-    opens, closes = np.maximum(later[recurs] - last, 0), earlier[recurs] + 1
-    opened, closed = (np.bincount(edges, minlength=len(runs) + 1) for edges in (opens, closes))
-    starts = np.flatnonzero(np.cumsum(opened - closed)[: max(len(runs) - last, 0)])
-    starts = starts[row[starts] == row[starts + rules.min_words - 1]]
-    shifts = [*range(0, last, rules.seed_words), last]
-    return starts, reduce(combine, (runs[starts + shift] for shift in shifts))
-
-
-def _chains(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[dict]:
-    """Chains wherever a document's anchors, whatever their source, lie dense enough."""
-    chains = []
+def _leads(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[dict]:
+    """Per document: its chains, and where a stretch of `min_words` may recur word for word."""
+    leads, runs = [], rules.min_words - rules.seed_words + 1
     for doc_id, listed in zip(batch["doc_id"].to_pylist(), batch["anchors"]):
         anchors = listed.values.flatten().to_numpy().reshape(-1, 3)
-        by_source = defaultdict(list)
-        gaps = np.flatnonzero(np.diff(anchors[:, 0]) > rules.min_words) + 1
-        for dense in np.split(anchors, gaps):
-            if dense[-1, 0] - dense[0, 0] >= rules.min_spread:
-                for place, source_id, source_place in dense.tolist():
-                    by_source[source_id].append((place, source_place))
-        for source_id, seeds in by_source.items():
-            for chain in chain_fragments(merge_seeds(seeds, rules.window), rules.seed_words):
-                x, y = max(chain[0].x - rules.reach, 0), max(chain[0].y - rules.reach, 0)
-                beyond = chain[-1].spread + rules.seed_words + rules.reach
-                fragments = [[one.x - x, one.y - y, one.spread] for one in chain]
-                chains.append(
-                    (doc_id, source_id, x, chain[-1].x + beyond, y, chain[-1].y + beyond, fragments)
-                )
-    yield from by_column(chains, _CHAIN)
+        earlier = anchors[anchors[:, 1] < doc_id]
+        chains = list(_chains(rules, earlier))
+        shared = possible_starts(anchors[:, 0], rules.window, runs)
+        if chains or shared:
+            echoed = possible_starts(earlier[:, 0], rules.window, runs)
+            leads.append((doc_id, chains, shared, echoed))
+    if leads:
+        yield dict(zip(("doc_id", "chains", "shared", "echoed"), zip(*leads)))
+
+
+def _chains(rules: PassageRules, anchors: np.ndarray) -> Iterator[tuple]:
+    """Chains wherever a document's anchors, whatever their source, lie dense enough."""
+    by_source = defaultdict(list)
+    gaps = np.flatnonzero(np.diff(anchors[:, 0]) > rules.min_words) + 1
+    for dense in np.split(anchors, gaps):
+        if len(dense) and dense[-1, 0] - dense[0, 0] >= rules.min_spread:
+            for place, source_id, source_place in dense.tolist():
+                by_source[source_id].append((place, source_place))
+    for source_id, seeds in by_source.items():
+        for chain in chain_fragments(merge_seeds(seeds, rules.window), rules.seed_words):
+            x, y = max(chain[0].x - rules.reach, 0), max(chain[0].y - rules.reach, 0)
+            beyond = chain[-1].spread + rules.seed_words + rules.reach
+            fragments = [[one.x - x, one.y - y, one.spread] for one in chain]
+            yield source_id, x, chain[-1].x + beyond, y, chain[-1].y + beyond, fragments
 
 
 def _word_hashes(doc_ids: pa.Array, texts: pa.Array) -> dict:
     words = split_words(pc.ascii_lower(texts))
-    hashes = words.vocabulary_hashes().astype(_WORD)[words.codes]
+    hashes = words.vocabulary_hashes().astype(WORD_HASH)[words.codes]
     return {"id": doc_ids, "words": binary_slices(hashes, words.bounds)}
 
 
@@ -222,7 +220,7 @@ def _align(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[dict]:
     penalty, passages = 1 / (1 - rules.min_similarity), []
     for chain in batch.to_pylist():
         first, second = (
-            np.frombuffer(chain[side], _WORD).tolist() for side in ("stretch", "source_stretch")
+            np.frombuffer(chain[side], WORD_HASH).tolist() for side in ("stretch", "source_stretch")
         )
         x, y = chain["start"], chain["source_start"]
         for found in align_chain(first, second, chain["fragments"], penalty):

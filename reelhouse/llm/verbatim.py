@@ -1,0 +1,120 @@
+"""The exact search that completes `passages`: word-for-word repeats which no chain has reached.
+
+A seed is chained with its first occurrence only. That may be a short quotation, while the whole
+passage stands in a later document. But a stretch of words can recur only where shared seeds follow
+each other without a break, so these stretches alone are hashed whole and looked up. A stretch that
+is known to be copied is left to the document it was copied from, and so copies cost nothing here.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelhouse.llm.arrays import bounds_of, combine, sliding
+from reelhouse.llm.batches import by_column, map_batches
+from reelhouse.llm.chaining import merge_seeds
+from reelhouse.llm.verdicts import lookup_side
+from reelhouse.operators.joins import join_per_key
+from reelhouse.operators.materialize import materialize
+
+WORD_HASH = np.dtype("<u4")
+
+_STRETCH = "hash long, doc_id long, place int, is_open boolean"
+_REPEAT = "doc_id long, source_id long, start long, end long, source_start long, source_end long"
+
+
+def possible_starts(places: np.ndarray, window: int, runs: int) -> list[list[int]]:
+    """Ranges [start, end) of the stretches of `runs` runs that have a seed in every `window`."""
+    places = np.unique(places)
+    if not len(places):
+        return []
+    breaks = np.flatnonzero(np.diff(places) > window)
+    firsts, lasts = places[np.append(0, breaks + 1)], places[np.append(breaks, -1)]
+    starts = np.stack([np.maximum(firsts - window + 1, 0), lasts - (runs - window) + 1], axis=1)
+    return starts[starts[:, 0] < starts[:, 1]].tolist()
+
+
+def remaining_repeats(texts: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
+    """Passages that cover every word which `found` does not, of any repeat of `min_words` words.
+
+    `texts` has a `doc_id`, the hashes of its `words`, and two lists of `possible_starts`: `shared`
+    for seeds that any other document has too, and `echoed` for those that an earlier one has.
+    """
+    spans = F.collect_list(F.array("start", "end", "edits"))
+    known = found.groupBy("doc_id").agg(spans.alias("known"))
+    stretches = materialize(
+        map_batches(texts.join(known, "doc_id", "left"), partial(_stretches, min_words), _STRETCH)
+    )
+    wanted = stretches.where("is_open")
+    sources = (
+        stretches.join(lookup_side(wanted.select("hash").distinct()), "hash", "semi")
+        .groupBy("hash")
+        .agg(F.min(F.struct("doc_id", "place")).alias("source"))
+    )
+    matches = (
+        join_per_key(wanted, sources, "hash")
+        .where("source.doc_id < doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.array("place", "source.doc_id", "source.place")).alias("matches"))
+    )
+    return map_batches(matches, partial(_repeats, min_words), _REPEAT)
+
+
+def _within(ranges: Sequence[Sequence[int]], size: int) -> np.ndarray:
+    """Which of `size` places lie in one of the ranges [start, end)."""
+    edges = np.clip(np.array(ranges, int).reshape(-1, 2), 0, size)
+    opened, closed = (np.bincount(edge, minlength=size + 1) for edge in edges.T)
+    return np.cumsum(opened - closed)[:size] > 0
+
+
+def _stretches(min_words: int, batch: pa.RecordBatch) -> Iterator[dict]:
+    """The stretches that may recur. One is open if it may repeat words that no passage covers."""
+    parts = []
+    for text in batch.to_pylist():
+        words, known = np.frombuffer(text["words"], WORD_HASH), text["known"] or []
+        count = max(len(words) - min_words + 1, 0)
+        copied = [(start, end - min_words + 1) for start, end, edits in known if not edits]
+        places = np.flatnonzero(_within(text["shared"], count) & ~_within(copied, count))
+        if not len(places):
+            continue
+        uncovered = bounds_of(~_within([span[:2] for span in known], len(words)))
+        is_open = _within(text["echoed"], count) & (uncovered[min_words:] > uncovered[:count])
+        hashes = sliding(combine, words.astype(np.uint64), min_words)[places].view(np.int64)
+        # A later occurrence within the same text is nobody's source.
+        is_first = np.zeros(len(places), bool)
+        is_first[np.unique(hashes, return_index=True)[1]] = True
+        kept = is_first | is_open[places]
+        places = places[kept]
+        parts.append((hashes[kept], np.full(len(places), text["doc_id"]), places, is_open[places]))
+    if parts:
+        yield dict(zip(("hash", "doc_id", "place", "is_open"), map(np.concatenate, zip(*parts))))
+
+
+def _repeats(min_words: int, batch: pa.RecordBatch) -> Iterator[dict]:
+    """Join stretches that continue each other in one source, and leave out superfluous ones."""
+    repeats = []
+    for text in batch.to_pylist():
+        by_source = defaultdict(list)
+        for place, source_id, source_place in text["matches"]:
+            by_source[source_id].append((place, source_place))
+        spans = sorted(
+            (one.x, one.x + one.spread + min_words, source_id, one.y)
+            for source_id, seeds in by_source.items()
+            for one in merge_seeds(seeds, 1)
+        )
+        needed = []
+        for span in spans:
+            if not needed or span[1] > needed[-1][1]:
+                if len(needed) > 1 and span[0] <= needed[-2][1]:
+                    needed.pop()
+                needed.append(span)
+        repeats += [
+            (text["doc_id"], source_id, start, end, y, y + end - start)
+            for start, end, source_id, y in needed
+        ]
+    yield from by_column(repeats, _REPEAT)

@@ -118,3 +118,36 @@ def test_the_query_covers_every_exact_repeat_with_true_passages(spark, data_root
         source = words[row.source_id][row.source_start : row.source_end]
         assert edit_distance(words[row.doc_id][row.start : row.end], source) <= row.edits
         assert row.similarity >= 0.8
+
+
+def _repeated_words(texts: list[str], length: int = 50) -> set[tuple[int, int]]:
+    """(row, place) of each word in a stretch that an earlier text has too, by brute force."""
+    first_row, repeated = {}, set()
+    for row, words in enumerate(text.split() for text in texts):
+        for start in range(len(words) - length + 1):
+            if first_row.setdefault(tuple(words[start : start + length]), row) < row:
+                repeated.update((row, place) for place in range(start, start + length))
+    return repeated
+
+
+def test_a_passage_whose_parts_were_all_quoted_earlier_is_found(spark):
+    passage = prose(1, 90).split()
+    quotations = [" ".join(passage[start : start + 30]) for start in range(0, 70, 10)]
+    texts = [f"{prose(10 + n, 60)} {part} {prose(20 + n, 60)}" for n, part in enumerate(quotations)]
+    texts += [f"{prose(30, 7)} {' '.join(passage)}", f"{' '.join(passage)} {prose(31, 40)}"]
+    found = find_repeated_passages(documents(spark, list(enumerate(texts))))
+    assert as_tuples(found) == [(8, 7, 0, 90, 7, 97, 0, 1.0)]
+
+
+def test_every_word_of_a_repeat_is_covered_in_texts_built_from_stock_phrases(spark):
+    draw = random.Random(3)
+    phrases = [prose(n, draw.randint(9, 24)) for n in range(7)] + ["ha " * 23, "tick tock " * 9]
+    texts = [" ".join(draw.choices(phrases, k=draw.randint(2, 14))) for _ in range(150)]
+    found = find_repeated_passages(documents(spark, list(enumerate(texts)))).collect()
+    covered = {(one.doc_id, place) for one in found for place in range(one.start, one.end)}
+    assert set() < _repeated_words(texts) <= covered
+    for one in found:
+        own = texts[one.doc_id].split()[one.start : one.end]
+        source = texts[one.source_id].split()[one.source_start : one.source_end]
+        assert one.source_id < one.doc_id and max(len(own), len(source)) >= 50
+        assert one.edits > 0 or own == source
