@@ -8,6 +8,7 @@ from reelhouse.operators.columns import to_long
 from reelhouse.operators.graph import clique_pagerank, member_pairs
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize
+from reelhouse.operators.parallelism import shuffle_tasks
 from reelhouse.operators.set_overlap import most_similar_sets
 
 ROLES = ("director", "cast")
@@ -28,26 +29,31 @@ def credits(silver: DataFrame) -> DataFrame:
 
 
 def collaborations(silver: DataFrame, min_titles: int = 3) -> DataFrame:
-    """The directors and cast members who share at least `min_titles` titles."""
-    directed = silver.withColumn("director", F.explode(distinct_entries("director")))
+    """The directors and cast members who share at least `min_titles` titles.
+
+    Directors with too few titles go before any pair is made. The others' rows are dealt evenly over
+    the tasks, so long lists and prolific directors are paired by many, wherever they were stored.
+    """
+    directed = silver.select(
+        "show_id", "release_year", "cast", F.explode(distinct_entries("director")).alias("director")
+    )
     careers = (
         directed.groupBy("director")
         .agg(F.count_distinct("show_id").alias("directed"))
         .where(F.col("directed") >= min_titles)
     )
-    pairs = (
-        directed.withColumn("cast_member", F.explode(distinct_entries("cast")))
+    return (
+        join_per_key(directed, careers, "director")
+        .repartition(shuffle_tasks(silver))
+        .withColumn("cast_member", F.explode(distinct_entries("cast")))
         .where(F.col("director") != F.col("cast_member"))
-        .groupBy("director", "cast_member")
+        .groupBy("director", "cast_member", "directed")
         .agg(
             F.count_distinct("show_id").alias("titles"),
             F.min("release_year").alias("first_year"),
             F.max("release_year").alias("last_year"),
         )
         .where(F.col("titles") >= min_titles)
-    )
-    return (
-        join_per_key(pairs, careers, "director")
         .withColumn("director_share", F.col("titles") / F.col("directed"))
         .drop("directed")
     )
