@@ -1,8 +1,9 @@
 """Quality rules: two fixed limits, then robust outliers per language and source.
 
 A text is reduced to counts, and those to a vector of transformed shares. `mcd` learns from all
-documents what the bulk of each language and source looks like, junk and copies notwithstanding, and
-documents far from it are rejected. The text is read once and never shuffled.
+documents what the bulk of each language and source looks like, junk notwithstanding, and
+documents far from it are rejected. Equal texts count once, since a large group of copies would
+otherwise be that bulk. The text is read once and never shuffled.
 """
 
 import string
@@ -56,7 +57,7 @@ class QualityRules:
     - `false_alarm`: the chance that a normally distributed vector lies beyond the cut-off.
     - `noise_words`: the length at which sampling noise doubles the variance of a text's shares.
       Distances are discounted for it, so that a short text is not rejected for one odd word.
-    - `min_rows`: sources with fewer documents in a language are pooled within it.
+    - `min_rows`: sources with fewer different texts in a language are pooled within it.
     """
 
     min_words: int = 10
@@ -71,8 +72,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     A null or empty text has no words and fails the fixed limits; such rows take no part in the
     estimates and have no distance. A null language or source is one like any other. Repeated rows
-    count again and get equal verdicts, whatever their id. A document exactly on the cut-off is
-    kept, and so is one whose pooled stratum has too few rows for an estimate.
+    count once and get equal verdicts, whatever their id. A document exactly on the cut-off is
+    kept, and so is one whose pooled stratum has too few texts for an estimate.
     """
     return _assessed(docs, rules).drop("digest")
 
@@ -134,8 +135,9 @@ def _assessed(docs: DataFrame, rules: QualityRules) -> DataFrame:
             }
         )
     )
+    usable = vectors.where("NOT base_failed AND stratum IS NOT NULL")
     estimates = fit_mcd(
-        vectors.where("NOT base_failed AND stratum IS NOT NULL"),
+        materialize(usable.select("stratum", "digest", *FEATURES).distinct()),
         {name: floor for name, (_, floor) in FEATURES.items()},
     )
     reliability = F.col("n_words") / F.greatest(F.col("n_words") + rules.noise_words, F.lit(1))
@@ -150,7 +152,8 @@ def _assessed(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _strata(measured: DataFrame, min_rows: int) -> DataFrame:
     """The `stratum` of each language and source that has one: its own, or its language's pool."""
-    sizes = measured.where("NOT base_failed").groupBy("lang", "source").count()
+    texts = measured.where("NOT base_failed").select("lang", "source", "digest").distinct()
+    sizes = texts.groupBy("lang", "source").count()
     own, pool = (F.to_json(F.array(*names)) for names in (("lang", "source"), ("lang",)))
     named = sizes.withColumn("stratum", F.when(F.col("count") >= min_rows, own).otherwise(pool))
     pooled = named.groupBy("stratum").agg(F.sum("count").alias("rows"))

@@ -72,3 +72,12 @@ def test_the_query_agrees_with_sql_and_with_the_labels(spark, data_root):
     )
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.05
+
+
+def test_copies_of_one_odd_text_do_not_become_the_norm_of_their_source(spark):
+    # Made-up junk that passes the fixed limits: long words in capitals, each with symbols.
+    junk = " ".join(f"#{word.upper() * 4}$%" for word in prose(0, 80).split())
+    rows = [(n, prose(n, 150)) for n in range(1, 61)] + [(n, junk) for n in range(100, 500)]
+    verdicts = assess_quality(documents(spark, rows))
+    assert not verdicts.where("base_failed").count()
+    assert {row.doc_id for row in verdicts.where("kept").collect()} == set(range(1, 61))
