@@ -6,23 +6,26 @@ set form its signature, and sets that overlap in common members alone are matche
 - Among sets with the same overlap, the smallest are the most similar. So of each signature only
   the few smallest sets, its leaders, can be anyone's best match, and copies cost nothing.
 - Short signatures meet through their subsets, each of which keeps only its own few leaders.
-- Long signatures, which have too many subsets, are joined with other signatures directly, in tiles.
+- Long signatures have too many subsets. They are first looked up by their rarest member, which
+  tells every set how large an overlap it would take to improve on its matches. A signature that
+  needs n shared members need not be looked up by its n - 1 commonest. The rest is joined in tiles.
 
 The split by size follows Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical
-Guarantees" (2018).
+Guarantees" (2018), and the bound Xiao, Wang, Lin and Shang, "Top-k Set Similarity Joins" (2009).
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import join_per_key
-from reelhouse.operators.materialize import materialize
+from reelhouse.operators.materialize import materialize, materialize_measuring
 from reelhouse.operators.parallelism import tiled_join
 from reelhouse.operators.ranking import top_per_group
 
 _CANDIDATE_COLUMNS = ("item", "size", "other", "other_size", "shared")
+_ENDS = ("signature", "other_signature")
 
 
 def most_similar_sets(
@@ -51,30 +54,41 @@ def most_similar_sets(
             F.concat(F.hex(halves[0]), F.lit("-"), F.hex(halves[1])).alias("signature"),
         )
     )
-    signatures = materialize(
+    is_short = F.col("commons") <= short_up_to
+    rarest_first = Window.partitionBy("signature").orderBy("holders", "member")
+    signatures, has_long = materialize_measuring(
         members.where(is_common)
         .join(items, "item")
-        .select("signature", "member", (F.col("commons") <= short_up_to).alias("is_short"))
+        .select("signature", "member", "holders", "commons", is_short.alias("is_short"))
         .distinct()
+        .withColumn("rank", F.row_number().over(rarest_first))
+        .drop("holders"),
+        F.bool_or(~F.col("is_short")),
     )
     short = (
         signatures.where("is_short")
         .groupBy("signature")
         .agg(F.sort_array(F.collect_list("member")).alias("listed"))
     )
-    long_overlaps = materialize(_long_overlaps(signatures))
-
-    rare = members.where(~is_common & (F.col("holders") > 1))
-    by_rare = _best(_through_rare_members(rare, items, short, long_overlaps, min_shared), count)
-    by_common = _through_signatures(items, short, long_overlaps, count, min_shared)
-    # A pair that also shares rare members comes twice, and only the larger overlap is its true one.
-    pairs = (
-        by_rare.select(*_CANDIDATE_COLUMNS)
-        .unionByName(by_common)
-        .groupBy("item", "size", "other", "other_size")
-        .agg(F.max("shared").alias("shared"))
-    )
-    return _best(pairs, count).select("item", "place", "other", "shared", "similarity")
+    rare = members.where(~is_common & (F.col("holders") > 1)).select("item", "member")
+    beside_rare = _long_overlaps_beside_rare(rare, items, signatures, short_up_to)
+    by_rare = _best(_through_rare_members(rare, items, short, beside_rare, min_shared), count)
+
+    seekers = items.where(F.col("commons") >= min_shared)
+    leaders = _leading(_as_other(seekers.drop("commons")), ["other_signature"], count)
+    offers = _subset_offers(short, leaders, count, min_shared)
+    best = by_rare
+    if has_long:
+        leaders = materialize(leaders)
+        rarest = signatures.where(~is_short & (F.col("rank") == 1)).select(
+            "signature", F.lit(1).alias("prefix"), F.lit(min_shared).alias("needed")
+        )
+        offers = offers.unionByName(_long_offers(signatures, rarest, leaders))
+        best = materialize(_improved(best, seekers, offers, count))
+        prefixes = materialize(_prefixes(seekers, best, count, min_shared))
+        offers = _long_offers(signatures, prefixes, leaders)
+    best = _improved(best, seekers, offers, count)
+    return best.select("item", "place", "other", "shared", "similarity")
 
 
 def _best(candidates: DataFrame, count: int) -> DataFrame:
@@ -88,20 +102,43 @@ def _as_other(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return rows.withColumnsRenamed({old: new for old, new in names.items() if old not in keep})
 
 
-def _long_overlaps(signatures: DataFrame) -> DataFrame:
-    """The `overlap` of every two signatures that meet, if one is long; in both directions."""
-    long = signatures.where("NOT is_short").drop("is_short")
-    overlaps = (
-        tiled_join(long, _as_other(signatures, ["member"]), ["member"])
+def _leading(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    # One more than asked for, since an item may be among the leaders offered to itself.
+    return top_per_group(rows, keys, ["other_size", "other"], count + 1).drop("place")
+
+
+def _completed(pairs: DataFrame, uncounted: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Add to each pair's `overlap` those `uncounted` members of its signature that both have."""
+    held = signatures.select(F.col("signature").alias("other_signature"), "member", "rank")
+    asked = join_per_key(pairs, uncounted.select("signature", "member"), "signature", "left")
+    return (
+        join_per_key(asked, held, ["other_signature", "member"], "left")
+        .groupBy(*pairs.columns)
+        .agg(F.count("rank").alias("more"))
+        .withColumn("overlap", F.col("overlap") + F.col("more"))
+        .drop("more")
+    )
+
+
+def _long_overlaps_beside_rare(
+    rare: DataFrame, items: DataFrame, signatures: DataFrame, short_up_to: int
+) -> DataFrame:
+    """The `overlap` of signatures whose items share a rare member, if one is long; both ways."""
+    holdings = rare.join(items.where("commons > 0"), "item").select(
+        "member", "signature", (F.col("commons") <= short_up_to).alias("is_short")
+    )
+    pairs = (
+        holdings.where("NOT is_short")
+        .join(_as_other(holdings, ["member"]), "member")
         .where(F.col("other_is_short") | (F.col("signature") <= F.col("other_signature")))
-        .groupBy("signature", "other_signature")
-        .agg(F.count("*").alias("overlap"))
+        .select(*_ENDS, F.lit(0).alias("overlap"))
+        .distinct()
     )
-    ends = ("signature", "other_signature")
     directions = [
-        F.struct(*(F.col(source).alias(name) for source, name in zip(order, ends)))
-        for order in (ends, ends[::-1])
+        F.struct(*(F.col(source).alias(name) for source, name in zip(order, _ENDS)))
+        for order in (_ENDS, _ENDS[::-1])
     ]
+    overlaps = _completed(pairs, signatures, signatures)
     return overlaps.select(F.inline(F.array_distinct(F.array(*directions))), "overlap")
 
 
@@ -110,7 +147,7 @@ def _through_rare_members(
 ) -> DataFrame:
     """All pairs that share a rare member, with their whole overlap; in both directions."""
     described = join_per_key(items.drop("commons"), short, "signature", "left")
-    holdings = rare.select("item", "member").join(described, "item")
+    holdings = rare.join(described, "item")
     sides = [*described.columns, *_as_other(described).columns]
     pairs = (
         holdings.join(_as_other(holdings, ["member"]), "member")
@@ -120,7 +157,7 @@ def _through_rare_members(
     )
     common = F.coalesce("overlap", F.array_size(F.array_intersect("listed", "other_listed")))
     kept = (
-        join_per_key(pairs, long_overlaps, ["signature", "other_signature"], "left")
+        join_per_key(pairs, long_overlaps, _ENDS, "left")
         .withColumn("shared", F.col("count") + F.coalesce(common, F.lit(0)))
         .where(F.col("shared") >= min_shared)
     )
@@ -132,18 +169,8 @@ def _through_rare_members(
     return kept.select(F.inline(F.array(*directions)))
 
 
-def _through_signatures(
-    items: DataFrame, short: DataFrame, long_overlaps: DataFrame, count: int, min_shared: int
-) -> DataFrame:
-    """For each item, the only items that can be among its best on common members alone."""
-
-    def leading(rows: DataFrame, *keys: str) -> DataFrame:
-        # One more than asked for, since an item may be among the leaders offered to itself.
-        return top_per_group(rows, keys, ["other_size", "other"], count + 1).drop("place")
-
-    items = items.where(F.col("commons") >= min_shared).drop("commons")
-    leaders = leading(_as_other(items), "other_signature")
-
+def _subset_offers(short: DataFrame, leaders: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """For each short signature, the leaders of each of its subsets."""
     masks = F.expr("explode(sequence(1, shiftleft(1, size(listed)) - 1))")
     subset = F.filter("listed", lambda _, place: F.bit_get("mask", place) == 1)
     subsets = (
@@ -151,21 +178,64 @@ def _through_signatures(
         .where(F.bit_count("mask") >= min_shared)
         .select("signature", subset.alias("subset"))
     )
-    subset_leaders = leading(
-        _as_other(subsets, ["subset"]).join(leaders, "other_signature"), "subset"
+    holding = _as_other(subsets, ["subset"]).join(leaders, "other_signature")
+    return join_per_key(subsets, _leading(holding, ["subset"], count), "subset").select(
+        "signature", F.size("subset").alias("overlap"), "other", "other_size"
     )
-    by_subset = join_per_key(subsets, subset_leaders, "subset").withColumn(
-        "overlap", F.size("subset")
+
+
+def _prefixes(seekers: DataFrame, best: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Per signature, the overlap `needed` to be a match of any of its items, and its `prefix`.
+
+    A set that has so many of the signature's members has one of the `prefix` rarest. Signatures
+    that are too short for that overlap have no row.
+    """
+    # A union is no smaller than the item itself, so a similarity of s takes s * size members.
+    union = F.expr("size + other_size - shared")
+    reach = F.call_function("div", F.col("shared") * F.col("size") + union - 1, union)
+    last = best.where(F.col("place") == count).select("item", reach.alias("reach"))
+    return (
+        seekers.join(last, "item", "left")
+        .groupBy("signature", "commons")
+        .agg(F.min(F.greatest("reach", F.lit(min_shared))).alias("needed"))
+        .selectExpr("signature", "commons - needed + 1 AS prefix", "needed")
+        .where("prefix > 0")
     )
-    directly = join_per_key(
-        long_overlaps.where(F.col("overlap") >= min_shared), leaders, "other_signature"
+
+
+def _long_offers(signatures: DataFrame, prefixes: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The leaders of the signatures that meet a prefix and overlap as needed, if one is long."""
+    own = signatures.join(prefixes, "signature")
+    kinds = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("is_short"))))
+    probes = own.where("rank <= prefix").select(
+        "signature", "needed", "member", kinds.alias("other_is_short")
+    )
+    others = _as_other(signatures.drop("rank"), ["member"])
+    met = (
+        tiled_join(probes, others, ["member", "other_is_short"])
+        .where("other_commons >= needed")
+        .groupBy(*_ENDS, "needed")
+        .agg(F.count("*").alias("overlap"))
+    )
+    overlaps = _completed(met, own.where("rank > prefix"), signatures).where("overlap >= needed")
+    return join_per_key(overlaps, leaders, "other_signature").select(
+        "signature", "overlap", "other", "other_size"
     )
 
-    columns = ("signature", "overlap", "other", "other_size")
-    offers = by_subset.select(*columns).unionByName(directly.select(*columns)).distinct()
-    return (
-        join_per_key(items, leading(offers, "signature", "overlap"), "signature")
+
+def _improved(best: DataFrame, seekers: DataFrame, offers: DataFrame, count: int) -> DataFrame:
+    """The best of each item's matches so far and of the offers to its signature."""
+    leading = _leading(offers.distinct(), ["signature", "overlap"], count)
+    offered = (
+        join_per_key(seekers, leading, "signature")
         .where(F.col("item") != F.col("other"))
         .withColumnRenamed("overlap", "shared")
-        .select(*_CANDIDATE_COLUMNS)
     )
+    # A pair that also shares rare members comes twice, and only the larger overlap is its true one.
+    pairs = (
+        best.select(*_CANDIDATE_COLUMNS)
+        .unionByName(offered.select(*_CANDIDATE_COLUMNS))
+        .groupBy("item", "size", "other", "other_size")
+        .agg(F.max("shared").alias("shared"))
+    )
+    return _best(pairs, count)

@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.functions.times import time_slot
+from reelhouse.operators import set_overlap
 from reelhouse.operators.edit_distance import close_texts
 from reelhouse.operators.graph import clique_pagerank, connected_components, member_pairs
 from reelhouse.operators.itemsets import frequent_itemsets
 from reelhouse.operators.joins import join_per_key
+from reelhouse.operators.parallelism import tiled_join
 from reelhouse.operators.ranking import cumulative_histogram, exact_quantiles, sample_per_group
 from reelhouse.operators.set_overlap import most_similar_sets
 from reelhouse.operators.timeline import join_next, value_periods, with_previous
@@ -174,16 +176,7 @@ def test_close_texts_finds_exactly_the_close_pairs(spark, rng, bucket_limit):
     )
 
 
-@pytest.mark.parametrize(("rare_up_to", "short_up_to"), [(1000, 8), (6, 8), (6, 3), (0, 0)])
-def test_most_similar_sets_are_exact_on_every_route(spark, rng, rare_up_to, short_up_to):
-    stars = [f"star{n}" for n in range(7)]
-    sets = {
-        f"s{n}": {
-            *rng.sample(stars, rng.choice([0, 1, 2, 3, 6])),
-            *(f"p{rng.randrange(90)}" for _ in range(rng.randint(1, 4))),
-        }
-        for n in range(110)
-    } | {f"copy{n}": set(stars[:4]) for n in range(12)}
+def best_matches(sets):
     expected = {}
     for item, own in sets.items():
         matches = [
@@ -195,10 +188,45 @@ def test_most_similar_sets_are_exact_on_every_route(spark, rng, rare_up_to, shor
             (item, place, o, shared, -s): 1
             for place, (s, o, shared) in enumerate(sorted(matches)[:5], 1)
         }
-    members = frame(
-        spark, [(item, m) for item, own in sets.items() for m in own], "item string, member string"
-    )
-    assert bag(most_similar_sets(members, 5, 2, rare_up_to, short_up_to)) == expected
+    return expected
+
+
+def memberships(spark, sets):
+    rows = [(item, member) for item, own in sets.items() for member in own]
+    return frame(spark, rows, "item string, member string")
+
+
+@pytest.mark.parametrize(("rare_up_to", "short_up_to"), [(1000, 8), (6, 8), (6, 3), (0, 0)])
+def test_most_similar_sets_are_exact_on_every_route(spark, rng, rare_up_to, short_up_to):
+    stars = [f"star{n}" for n in range(7)]
+    sets = {
+        f"s{n}": {
+            *rng.sample(stars, rng.choice([0, 1, 2, 3, 6])),
+            *(f"p{rng.randrange(90)}" for _ in range(rng.randint(1, 4))),
+        }
+        for n in range(110)
+    } | {f"copy{n}": set(stars[:4]) for n in range(12)}
+    found = most_similar_sets(memberships(spark, sets), 5, 2, rare_up_to, short_up_to)
+    assert bag(found) == best_matches(sets)
+
+
+def test_most_similar_sets_do_not_pair_up_everyone_in_a_troupe(spark, monkeypatch):
+    troupe = {f"regular{n}" for n in range(10)}
+    sets = {
+        f"s{host}-{guest}": {*troupe, f"host{host}", f"guest{guest}"}
+        for host in range(20)
+        for guest in range(20)
+    }
+    joins = []
+
+    def recorded_join(*arguments):
+        joins.append(tiled_join(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(set_overlap, "tiled_join", recorded_join)
+    assert bag(most_similar_sets(memberships(spark, sets), 5, rare_up_to=6)) == best_matches(sets)
+    # Joining on every member would make 400 * 400 rows for each of the ten regulars.
+    assert 0 < sum(join.count() for join in joins) <= 400 * 20 * 3
 
 
 def test_frequent_itemsets_keep_sets_right_at_the_threshold(spark, rng):
