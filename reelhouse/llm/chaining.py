@@ -4,7 +4,7 @@
 """
 
 from bisect import bisect_right
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 # What each word that a chain skips, in either text, costs; a word in a seed earns 1.
@@ -126,15 +126,46 @@ def align_chain(
     return found
 
 
+def longest_through(
+    first: Sequence[int], second: Sequence[int], x: int, y: int, penalty: float, edits: int
+) -> Alignment:
+    """The longest stretch through (x, y) that scores zero or more, and bears `edits` in a row.
+
+    Near the least similarity, the best-scoring stretch is often only a short piece of this one.
+    It starts and ends at (x, y) or with two equal words, since a single one is often chance.
+    """
+    backs, forths = (
+        [end[:3] for end in _ends(*side, penalty, edits) if end[3] > 1 or not end[2]]
+        for side in ((first[:x][::-1], second[:y][::-1], 0, 0), (first, second, x, y))
+    )
+    stretches = (
+        Alignment(x - back[0], y - back[1], forth[0], forth[1], back[2] + forth[2])
+        for back in backs
+        for forth in forths
+    )
+    return max(
+        (one for one in stretches if one.score(penalty) > -1e-9),
+        key=lambda one: (one.words(), -one.edits),
+    )
+
+
 def _extend(
     first: Sequence[int], second: Sequence[int], x: int, y: int, penalty: float
 ) -> tuple[int, int, int]:
-    """Where the best alignment from (x, y) ends, and its edits.
+    """Where the best alignment from (x, y) ends, and its edits."""
+    ends = _ends(first, second, x, y, penalty, _DROP_EDITS)
+    return max(ends, key=lambda end: (end[0] + end[1]) / 2 - penalty * end[2])[:3]
+
+
+def _ends(
+    first: Sequence[int], second: Sequence[int], x: int, y: int, penalty: float, drop_edits: int
+) -> Iterator[tuple[int, int, int, int]]:
+    """Where alignments from (x, y) may end: x, y, the edits, and the equal words since the last.
 
     The greedy X-drop method of Zhang et al. (2000): for each number of edits, keep the furthest x
     on each diagonal, and forget the diagonals that fall too far behind the best score.
     """
-    front, edits, best, best_score = {x - y: x}, 0, (x, y, 0), float("-inf")
+    front, edits, best_score = {x - y: x}, 0, float("-inf")
     while front:
         following: dict[int, int] = {}
         for diagonal, x in front.items():
@@ -144,10 +175,10 @@ def _extend(
             while x < len(first) and y < len(second) and first[x] == second[y]:
                 x, y = x + 1, y + 1
             score = (x + y) / 2 - penalty * edits
-            if score > best_score:
-                best, best_score = (x, y, edits), score
-            if score >= best_score - penalty * _DROP_EDITS:
+            if x > front[diagonal] or not edits:
+                best_score = max(best_score, score)
+                yield x, y, edits, x - front[diagonal]
+            if score >= best_score - penalty * drop_edits - 1e-9:
                 for moved, reach in ((diagonal, x + 1), (diagonal + 1, x + 1), (diagonal - 1, x)):
                     following[moved] = max(following.get(moved, 0), reach)
         front, edits = following, edits + 1
-    return best

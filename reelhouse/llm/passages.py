@@ -1,17 +1,18 @@
 """Passages that documents share, word for word or nearly, by seeds, chains and alignment.
 
-1. Seeds are the winnowed hashes of runs of words. Each seed is joined with its first occurrence
-   only, so a passage in n documents gives n - 1 matches and not all pairs.
+1. Seeds are the hashes of all runs of a few words, so few that every passage keeps some unedited.
+   Each is joined with its first occurrence, so a passage in n documents gives n - 1 matches.
 2. A document's matches with each earlier one are chained (see `chaining`).
 3. Only then is text read again: the words around each chain are cut out of both documents as
-   hashes, and aligned. A common sentence makes no chain and costs nothing here.
+   hashes, and aligned. A chain with too few equal pairs of words around it is not aligned.
 4. Word-for-word repeats of any other occurrence than the first are found exactly by `verbatim`.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.arrays import GOLDEN, combine, run_numbers, winnow
+from reelhouse.llm.arrays import bounds_of, combine, run_numbers
 from reelhouse.llm.batches import binary_slices, by_column, map_batches, map_texts
-from reelhouse.llm.chaining import align_chain, chain_fragments, merge_seeds
+from reelhouse.llm.chaining import (
+    Alignment,
+    Fragment,
+    align_chain,
+    chain_fragments,
+    longest_through,
+)
 from reelhouse.llm.verbatim import WORD_HASH, possible_starts, remaining_repeats
 from reelhouse.llm.verdicts import lookup_side, with_new_text
 from reelhouse.llm.words import WORD_PATTERN, split_words
@@ -47,28 +54,39 @@ class PassageRules:
     """What counts as a repeated passage. Words are parted by ASCII whitespace; A to Z are folded.
 
     - `min_words`, `min_similarity`: the least length, and the least share of words not edited.
-    - `seed_words`, `window`: a seed is chosen among every `window` runs of `seed_words` words. So
-      whatever is shared word for word has a seed every `window` words. An edited passage is found
-      if two seeds survive.
     - `reach`: how far an alignment may go beyond its chain's outermost seeds.
     """
 
     min_words: int = 50
     min_similarity: float = 0.8
-    seed_words: int = 8
-    window: int = 16
     reach: int = 128
 
     def __post_init__(self) -> None:
-        if self.min_spread < 1 or self.reach < self.min_words or not 0 < self.min_similarity < 1:
-            raise ValueError(
-                "A passage must span two windows, lie within reach and allow for edits."
-            )
+        if not 1 < self.min_words <= self.reach or not 0 < self.min_similarity < 1:
+            raise ValueError("A passage must have two words, lie within reach and allow for edits.")
+
+    def edits(self, words: int) -> int:
+        """The most edits that a passage of so many words may have."""
+        return int(words * (1 - self.min_similarity) + 1e-9)
+
+    def surviving(self, run_words: int) -> int:
+        """How many runs of `run_words` any passage keeps unedited, by the q-gram lemma."""
+        lengths = range(self.min_words, 2 * self.min_words + 1)
+        return min(words + 1 - run_words * (self.edits(words) + 1) for words in lengths)
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The longest runs of which every passage, however long, keeps one."""
+        longest = min(int(1 / (1 - self.min_similarity) + 1e-9), self.min_words)
+        return max(words for words in range(1, longest + 1) if self.surviving(words) > 0)
 
-    @property
-    def min_spread(self) -> int:
-        """How far apart the outermost seeds of an exact passage of `min_words` start at least."""
-        return self.min_words - self.seed_words - 2 * (self.window - 1)
+    @cached_property
+    def min_seeds(self) -> int:
+        return self.surviving(self.seed_words)
+
+    @cached_property
+    def min_pairs(self) -> int:
+        return self.surviving(2)
 
 
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -146,7 +164,7 @@ def _anchors(docs: DataFrame, rules: PassageRules) -> DataFrame:
         join_per_key(seeds, sources.hint("shuffle_hash"), "seed")
         .groupBy("doc_id")
         .agg(anchors.alias("anchors"))
-        .where(F.size("anchors") > 1)
+        .where(F.size("anchors") >= rules.min_seeds)
     )
 
 
@@ -157,23 +175,14 @@ def _seeds(rules: PassageRules, doc_ids: pa.Array, texts: pa.Array) -> dict:
         runs = combine(runs[:-1], hashes[shift:])
     row = run_numbers(np.diff(words.bounds))
     inside = row[: len(runs)] == row[rules.seed_words - 1 :]
-    # A run across two texts gets the smallest hash, and so keeps windows from spanning both.
-    runs = np.where(inside, runs * GOLDEN, 0)
-    chosen = winnow(runs, rules.window)
-    starts = chosen[inside[chosen]]
+    starts = np.flatnonzero(inside)
     seeds, rows = runs[starts], row[starts]
-    places = starts - words.bounds[rows]
-    in_text = combine(seeds, rows.view(np.uint64))
-    # In a text that repeats itself every run may tie. A seed's first and last per window suffice.
-    in_window = combine(in_text, (places // rules.window).view(np.uint64))
-    firsts, lasts = (np.unique(in_window[::step], return_index=True)[1] for step in (1, -1))
-    kept = np.union1d(firsts, len(in_window) - 1 - lasts)
-    is_first = np.zeros(len(kept), bool)
-    is_first[np.unique(in_text[kept], return_index=True)[1]] = True
+    is_first = np.zeros(len(seeds), bool)
+    is_first[np.unique(combine(seeds, rows.view(np.uint64)), return_index=True)[1]] = True
     return {
-        "seed": seeds[kept].view(np.int64),
-        "doc_id": doc_ids.take(rows[kept]),
-        "place": places[kept],
+        "seed": seeds.view(np.int64),
+        "doc_id": doc_ids.take(rows),
+        "place": starts - words.bounds[rows],
         "is_first": is_first,
     }
 
@@ -184,29 +193,40 @@ def _leads(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[dict]:
     for doc_id, listed in zip(batch["doc_id"].to_pylist(), batch["anchors"]):
         anchors = listed.values.flatten().to_numpy().reshape(-1, 3)
         earlier = anchors[anchors[:, 1] < doc_id]
-        chains = list(_chains(rules, earlier))
-        shared = possible_starts(anchors[:, 0], rules.window, runs)
+        chains = list(_chains(rules, _fragments(earlier).tolist()))
+        shared = possible_starts(anchors[:, 0], 1, runs)
         if chains or shared:
-            echoed = possible_starts(earlier[:, 0], rules.window, runs)
+            echoed = possible_starts(earlier[:, 0], 1, runs)
             leads.append((doc_id, chains, shared, echoed))
     if leads:
         yield dict(zip(("doc_id", "chains", "shared", "echoed"), zip(*leads)))
 
 
-def _chains(rules: PassageRules, anchors: np.ndarray) -> Iterator[tuple]:
-    """Chains wherever a document's anchors, whatever their source, lie dense enough."""
+def _fragments(anchors: np.ndarray) -> np.ndarray:
+    """(source_id, x, y, spread) per run of anchors that follow each other in both documents."""
+    steps = np.diff(anchors, axis=0, prepend=anchors[:1])
+    firsts = np.flatnonzero((steps != (1, 0, 1)).any(axis=1))
+    spreads = np.diff(firsts, append=len(anchors)) - 1
+    return np.column_stack([anchors[firsts][:, [1, 0, 2]], spreads])
+
+
+def _chains(rules: PassageRules, fragments: list[list[int]]) -> Iterator[tuple]:
+    """Chains wherever fragments, sorted by x, have enough seeds of one source close together."""
     by_source = defaultdict(list)
-    gaps = np.flatnonzero(np.diff(anchors[:, 0]) > rules.min_words) + 1
-    for dense in np.split(anchors, gaps):
-        if len(dense) and dense[-1, 0] - dense[0, 0] >= rules.min_spread:
-            for place, source_id, source_place in dense.tolist():
-                by_source[source_id].append((place, source_place))
-    for source_id, seeds in by_source.items():
-        for chain in chain_fragments(merge_seeds(seeds, rules.window), rules.seed_words):
-            x, y = max(chain[0].x - rules.reach, 0), max(chain[0].y - rules.reach, 0)
-            beyond = chain[-1].spread + rules.seed_words + rules.reach
-            fragments = [[one.x - x, one.y - y, one.spread] for one in chain]
-            yield source_id, x, chain[-1].x + beyond, y, chain[-1].y + beyond, fragments
+    for source_id, x, y, spread in fragments:
+        groups = by_source[source_id]
+        if not groups or x - groups[-1][-1].x - groups[-1][-1].spread > rules.min_words:
+            groups.append([])
+        groups[-1].append(Fragment(x, y, spread))
+    for source_id, groups in by_source.items():
+        for group in groups:
+            if sum(one.spread + 1 for one in group) < rules.min_seeds:
+                continue
+            for chain in chain_fragments(group, rules.seed_words):
+                x, y = max(chain[0].x - rules.reach, 0), max(chain[0].y - rules.reach, 0)
+                beyond = chain[-1].spread + rules.seed_words + rules.reach
+                moved = [[one.x - x, one.y - y, one.spread] for one in chain]
+                yield source_id, x, chain[-1].x + beyond, y, chain[-1].y + beyond, moved
 
 
 def _word_hashes(doc_ids: pa.Array, texts: pa.Array) -> dict:
@@ -216,18 +236,46 @@ def _word_hashes(doc_ids: pa.Array, texts: pa.Array) -> dict:
 
 
 def _align(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[dict]:
-    # With this penalty, a stretch scores zero at exactly the least similarity.
-    penalty, passages = 1 / (1 - rules.min_similarity), []
+    passages = []
     for chain in batch.to_pylist():
         first, second = (
             np.frombuffer(chain[side], WORD_HASH).tolist() for side in ("stretch", "source_stretch")
         )
+        if not (_may_repeat(rules, first, second) and _may_repeat(rules, second, first)):
+            continue
         x, y = chain["start"], chain["source_start"]
-        for found in align_chain(first, second, chain["fragments"], penalty):
-            if found.words() >= rules.min_words and found.score(penalty) > -1e-9:
-                span = x + found.x, x + found.x_end, y + found.y, y + found.y_end
-                similarity = 1 - found.edits / found.words()
-                passages.append(
-                    (chain["doc_id"], chain["source_id"], *span, found.edits, similarity)
-                )
+        for found in _passages(rules, first, second, chain["fragments"]):
+            span = x + found.x, x + found.x_end, y + found.y, y + found.y_end
+            similarity = 1 - found.edits / found.words()
+            passages.append((chain["doc_id"], chain["source_id"], *span, found.edits, similarity))
     yield from by_column(passages, _PASSAGE)
+
+
+def _may_repeat(rules: PassageRules, words: list[int], others: list[int]) -> bool:
+    """Whether some stretch shares as many pairs of words as a passage must. An edit spoils two."""
+    is_shared = np.fromiter(map(set(pairwise(others)).__contains__, pairwise(words)), bool)
+    shared = bounds_of(is_shared)
+    surplus = shared - max(2 * rules.min_similarity - 1, 0) * np.arange(len(shared))
+    best_from = np.append(np.maximum.accumulate(surplus[::-1])[::-1], -np.inf)
+    enough = np.searchsorted(shared, shared + rules.min_pairs)
+    return bool((best_from[enough] - surplus > -1 - 1e-9).any())
+
+
+def _passages(
+    rules: PassageRules, first: list[int], second: list[int], chain: list[list[int]]
+) -> list[Alignment]:
+    """The best stretches along a chain, and the longest through each fragment that they leave."""
+    # With this penalty, a stretch scores zero at exactly the least similarity.
+    penalty, bridged = 1 / (1 - rules.min_similarity), rules.edits(2 * rules.min_words)
+    found = [
+        one
+        for one in align_chain(first, second, chain, penalty)
+        if one.words() >= rules.min_words and one.score(penalty) > -1e-9
+    ]
+    for x, y, _ in chain:
+        if x < len(first) and y < len(second) and not any(a.x <= x < a.x_end for a in found):
+            longest = longest_through(first, second, x, y, penalty, bridged)
+            if longest.words() >= rules.min_words:
+                found = [a for a in found if a.x < longest.x or longest.x_end < a.x_end]
+                found.append(longest)
+    return found

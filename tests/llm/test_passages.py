@@ -70,6 +70,26 @@ def test_edited_passages_are_aligned(spark):
     assert edit_distance(words, changed) <= found.edits <= edit_distance(words, changed) + 3
 
 
+def test_edited_passages_are_found_down_to_the_least_similarity(spark):
+    draw, rows, expected = random.Random(2), [], set()
+    for n in range(300):
+        words = prose(2000 + n, draw.randint(50, 100)).split()
+        # The edits are made up for the test.
+        changed, edits = list(words), len(words) * (5, 10, 15, 20)[n % 4] // 100
+        for place in sorted(draw.sample(range(2, len(words) - 2), edits), reverse=True):
+            changed[place : place + 1] = draw.choice([[], ["new"], ["new", changed[place]]])
+        rows += [(n, f"{f'x{n} ' * n}{' '.join(words)}"), (1000 + n, f"y {' '.join(changed)} z")]
+        if edit_distance(words, changed) * 5 <= max(len(words), len(changed)):
+            expected.add((1000 + n, n))
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    assert len(expected) == 300 and {row[:2] for row in found} == expected
+    texts = {doc_id: text.split() for doc_id, text in rows}
+    for row in found:
+        source = texts[row.source_id][row.source_start : row.source_end]
+        assert edit_distance(texts[row.doc_id][row.start : row.end], source) <= row.edits
+        assert row.similarity >= 0.8
+
+
 def test_a_passage_in_many_documents_gives_no_pairs_among_them(spark):
     rows = [
         (n, f"{prose(n, 40)} a{n} {prose(-1000, 60)} b{n} {prose(n + 500, 9)}") for n in range(300)
