@@ -1,9 +1,12 @@
 """Finding benchmark items in a corpus, also where they were edited or only partly quoted.
 
-Items are folded (see `folding`) and cut into parts. The parts are broadcast in blocks of bounded
-size as a `QGramIndex`, and every text is searched where it lies: the corpus is never shuffled.
+Items are folded (see `folding`) and cut twice: into parts, which bear edits that lie close
+together, and into short overlapping windows, which find a quotation wherever it starts. Both are
+broadcast in blocks of whole items as a `QGramIndex`, and every text is searched where it lies: the
+corpus is never shuffled.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import map_texts, per_text
 from reelhouse.llm.folding import fold_text
-from reelhouse.llm.qgram_filter import Occurrence, QGramIndex
+from reelhouse.llm.qgram_filter import QGramIndex, distance_within
 from reelhouse.operators.materialize import materialize_measuring
 
 _LEAK = "doc_id long, item_id long, part int, start long, end long, edits int"
@@ -27,9 +30,10 @@ _CHUNK_BYTES = 2**20
 class LeakRules:
     """What counts as a leak. Lengths are those of the folded text.
 
-    - `error_rate`: the edits allowed per character of a part.
-    - `part_chars`: an item is cut into as many equal parts as have this length at least. One part
-      is a leak, so any quotation of four times this length is found.
+    - `error_rate`: the edits allowed per character of a part or a window. Either is a leak.
+    - `part_chars`: an item is cut into as many equal parts as have this length at least.
+    - `window_chars`, `stride`: a window starts every `stride` characters, and one ends the item. So
+      any quotation of `window_chars + stride - 1` characters holds a whole window.
     - `min_chars`: a shorter item is no evidence, as any text might contain it.
     - `block_parts`: about how many parts are broadcast together. The corpus is read once per block.
     """
@@ -38,19 +42,25 @@ class LeakRules:
     part_chars: int = 120
     min_chars: int = 32
     block_parts: int = 4096
+    window_chars: int = 64
+    stride: int = 16
 
     def __post_init__(self) -> None:
-        if not 0 <= self.error_rate < 0.5 or min(self.part_chars, self.min_chars) < 1:
+        lengths = self.part_chars, self.min_chars, self.window_chars, self.stride
+        if not 0 <= self.error_rate < 0.5 or min(lengths) < 1:
             raise ValueError("The error rate must be below one half, and lengths positive.")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """A row (doc_id, item_id, part, start, end, edits) per occurrence of a part of an item.
+    """A row (doc_id, item_id, part, start, end, edits) per quotation of an item, or of some of it.
+
+    Parts and windows that overlap in a text are one quotation. `part` is the item's part in which
+    it begins, and `edits` is its distance from the closest stretch of the item.
 
     `benchmark` has an integer `item_id` and a `text`. Places count code points of the document's
     own text, and the end is exclusive. Null and empty texts, on either side, match nothing. Each
     row of `docs` is searched, whatever its id; repeated rows of `benchmark` count once. Items with
-    equal texts are all reported, and of overlapping occurrences that tie in edits, the first.
+    equal texts are all reported.
     """
     found = (
         map_texts(docs, partial(_chunk_leaks, block), _LEAK, _CHUNK_BYTES)
@@ -68,45 +78,80 @@ def drop_contaminated(
     return docs
 
 
+class _ItemIndex:
+    """The parts and the windows of a table of folded items, in an index each."""
+
+    def __init__(self, items: pa.Table, rules: LeakRules):
+        self.item_ids, self.texts = items["item_id"].to_pylist(), items["text"].to_pylist()
+        parts, windows = [], []
+        for item, text in enumerate(self.texts):
+            count = max(len(text) // rules.part_chars, 1)
+            edges = [len(text) * part // count for part in range(count + 1)]
+            parts += [(item, part, text[edges[part] : edges[part + 1]]) for part in range(count)]
+            last = len(text) - rules.window_chars
+            for start in [*range(0, last, rules.stride), last] if last >= 0 else []:
+                window = text[start : start + rules.window_chars]
+                windows.append((item, bisect_right(edges, start) - 1, window))
+        self.indexes = [
+            (QGramIndex([cut[2] for cut in cuts], rules.error_rate), [cut[:2] for cut in cuts])
+            for cuts in (parts, windows)
+            if cuts
+        ]
+
+    def search(self, texts: list[str]) -> list[list[int]]:
+        """[row, item, start, end, part] per run of an item's occurrences that overlap."""
+        quotations = []
+        for row, item, start, end, part in sorted(
+            (found.row, names[found.pattern][0], found.start, found.end, names[found.pattern][1])
+            for index, names in self.indexes
+            for found in index.search(texts)
+        ):
+            if quotations and quotations[-1][:2] == [row, item] and start < quotations[-1][3]:
+                quotations[-1][3] = max(quotations[-1][3], end)
+            else:
+                quotations.append([row, item, start, end, part])
+        return quotations
+
+
 def _blocks(benchmark: DataFrame, rules: LeakRules) -> Iterator[Broadcast]:
-    """Broadcasts of an index and of the table of the parts in it."""
-    items = benchmark.select(F.col("item_id").alias("doc_id"), "text")
-    parts, count = materialize_measuring(
-        map_texts(items, partial(_cut_items, rules), "item_id long, part int, pattern string")
+    """Broadcasts of an `_ItemIndex` each."""
+    named = benchmark.select(F.col("item_id").alias("doc_id"), "text")
+    parts = F.greatest(F.floor(F.length("text") / rules.part_chars), F.lit(1))
+    items, count = materialize_measuring(
+        map_texts(named, _fold_items, "item_id long, text string")
+        .where(F.length("text") >= rules.min_chars)
         .distinct(),
-        F.count("*"),
+        F.coalesce(F.sum(parts), F.lit(0)),
     )
     blocks = -(-count // rules.block_parts)
     for number in range(blocks):
-        block = parts.where(F.pmod(F.xxhash64(*parts.columns), F.lit(blocks)) == number).toArrow()
+        block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number).toArrow()
         if len(block):
-            index = QGramIndex(block["pattern"].to_pylist(), rules.error_rate)
-            yield benchmark.sparkSession.sparkContext.broadcast(
-                (index, block.drop_columns("pattern"))
-            )
+            yield benchmark.sparkSession.sparkContext.broadcast(_ItemIndex(block, rules))
 
 
-def _cut_items(rules: LeakRules, item_ids: pa.Array, texts: pa.Array) -> dict:
-    cut = {"item_id": [], "part": [], "pattern": []}
-    for item_id, text in zip(item_ids.to_pylist(), map(fold_text, texts.to_pylist())):
-        if len(text) >= rules.min_chars:
-            count = max(len(text) // rules.part_chars, 1)
-            edges = [len(text) * part // count for part in range(count + 1)]
-            cut["item_id"] += [item_id] * count
-            cut["part"] += range(count)
-            cut["pattern"] += [text[start:end] for start, end in zip(edges, edges[1:])]
-    return cut
+def _fold_items(item_ids: pa.Array, texts: pa.Array) -> dict:
+    return {"item_id": item_ids, "text": [fold_text(text) for text in texts.to_pylist()]}
 
 
 def _chunk_leaks(block: Broadcast, doc_ids: pa.Array, texts: pa.Array) -> dict:
-    index, parts = block.value
-    found = np.array(index.search(texts.to_pylist()), int).reshape(-1, len(Occurrence._fields))
-    pattern, row, start, end, edits = found.T
-    named = parts.take(pattern).to_pydict()
-    return {"doc_id": doc_ids.take(row), **named, "start": start, "end": end, "edits": edits}
+    index, texts = block.value, texts.to_pylist()
+    found = index.search(texts)
+    rows, items, starts, ends, parts = np.array(found, int).reshape(-1, 5).T
+    return {
+        "doc_id": doc_ids.take(rows),
+        "item_id": [index.item_ids[item] for item in items],
+        "part": parts,
+        "start": starts,
+        "end": ends,
+        "edits": [
+            distance_within(fold_text(texts[row][start:end]), index.texts[item])
+            for row, item, start, end, _ in found
+        ],
+    }
 
 
 def _chunk_is_clean(block: Broadcast, texts: pa.Array) -> np.ndarray:
     clean = np.ones(len(texts), bool)
-    clean[[found.row for found in block.value[0].search(texts.to_pylist())]] = False
+    clean[[row for row, *_ in block.value.search(texts.to_pylist())]] = False
     return clean

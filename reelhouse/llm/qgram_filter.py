@@ -29,6 +29,26 @@ class Occurrence(NamedTuple):
     edits: int
 
 
+def distance_within(pattern: str, text: str) -> int:
+    """The least edits between the pattern and any stretch of the text (Myers, 1999)."""
+    if pattern in text:
+        return 0
+    masks: dict[str, int] = {}
+    for place, character in enumerate(pattern):
+        masks[character] = masks.get(character, 0) | 1 << place
+    top = len(pattern) - 1
+    whole = rising = (2 << top) - 1
+    falling, edits, best = 0, len(pattern), len(pattern)
+    for character in text:
+        equal = masks.get(character, 0) | falling
+        level = (((equal & rising) + rising) ^ rising) | equal
+        up, down = (falling | ~(level | rising)) & whole, rising & level
+        edits += (up >> top) - (down >> top)
+        best = min(best, edits)
+        rising, falling = (down << 1 | ~(level | up << 1)) & whole, up << 1 & level & whole
+    return best
+
+
 class QGramIndex:
     """The q-grams of folded patterns. Each may occur with `error_rate` edits per character."""
 
@@ -108,13 +128,20 @@ class QGramIndex:
         text = folded.codes.take(origin[:, None] + np.arange(self.longest + width), mode="clip")
         characters, across = self.characters[pattern], np.arange(width, dtype=np.int32)
         table = np.tile(across, (len(bands), 1))
-        final = np.empty_like(table)
+        final, alive = np.full_like(table, (margin + 1) * width), np.arange(len(bands))
         for done in range(lengths.max()):
-            differs = text[:, done : done + width] != characters[:, done, None]
+            # Edits never get fewer, so a band beyond every budget is done with.
+            if done > margin and done % 4 == 0:
+                within = table.min(axis=1) < (margin + 1) * width
+                alive, table, text = alive[within], table[within], text[within]
+                if not len(alive):
+                    break
+            differs = text[:, done : done + width] != characters[alive, done, None]
             step = table + differs * np.int32(width)
             np.minimum(step[:, :-1], table[:, 1:] + width, out=step[:, :-1])
             table = np.minimum.accumulate(step - across * width, axis=1) + across * width
-            final[lengths == done + 1] = table[lengths == done + 1]
+            ended = lengths[alive] == done + 1
+            final[alive[ended]] = table[ended]
         edits, began = np.divmod(final.min(axis=1), width)
         starts, ends = np.maximum(origin + began, 0), origin + lengths + final.argmin(axis=1)
         for band in np.flatnonzero(edits <= self.budgets[pattern]):

@@ -83,6 +83,23 @@ def test_leaks_are_found_where_they_are_and_dropped(spark, block_parts):
     )
 
 
+def test_a_quotation_is_found_at_the_start_middle_and_end_of_an_item(spark):
+    items = [(1, prose(201, 60)[:233]), (2, prose(202, 90)[:394])]
+    cuts = [(1, 0, 180), (1, 53, 233), (2, 47, 347), *((2, n, n + 79) for n in range(0, 315, 7))]
+    quotations = [items[item - 1][1][start:end] for item, start, end in cuts]
+    # The edits are made up for the test.
+    quotations[1] = edited(quotations[1], 9, random.Random(2))
+    texts = [f"{'0' * 20}{quotation}{'0' * 20}" for quotation in quotations]
+    docs = documents(spark, [*enumerate(texts), (-1, items[1][1][100:140])])
+    leaks = sorted(find_leaks(docs, benchmark(spark, items)).collect())
+    assert [leak[:2] for leak in leaks] == [(n, cut[0]) for n, cut in enumerate(cuts)]
+    for leak, text in zip(leaks, texts):
+        assert leak.start < 20 + 16 and leak.end > len(text) - 20 - 16
+        quoted, item = fold_text(text[leak.start : leak.end]), items[leak.item_id - 1][1]
+        assert leak.edits == edit_distance(quoted, item, free_ends=True)
+    assert as_tuples(drop_contaminated(docs, benchmark(spark, items)), "doc_id") == [(-1,)]
+
+
 def test_either_table_may_be_empty(spark):
     docs = documents(spark, odd_rows())
     assert find_leaks(documents(spark, []), benchmark(spark)).count() == 0
