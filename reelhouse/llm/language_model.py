@@ -1,18 +1,17 @@
 """Scoring documents with a probabilistic suffix tree that is learned from the corpus itself.
 
-The model has two parts. The root, the count of every word however rare, is a table that grows with
-the corpus and is only ever joined. The contexts (see `suffix_tree`) are the runs that make up at
-least the share `support` of all tokens. At most 1 / support runs of a length can, which proves that
-they can be broadcast, and a text is then walked through them where it lies.
-
-Those runs are found exactly, in two passes (Savasere, Omiecinski and Navathe, 1995). The first lets
-each chunk name the runs that reach half the support in it; a frequent run cannot hide more than
-that from it. The second counts these candidates everywhere.
+The model is a table that grows with the corpus: every word however rare, and every run that reaches
+`min_count` (see `suffix_tree`). Runs are counted exactly, one length per pass, and only where both
+of their shorter runs may have reached that count.
+
+A text's lift is a sum of one weight per run in it. At most 1 / hot_share runs of a length are hot,
+so these are broadcast, and a text is walked through them where it lies. All others are joined.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.arrays import bounds_of, combine, run_sums
+from reelhouse.llm.arrays import bounds_of, combine, find_sorted, run_numbers, run_sums
 from reelhouse.llm.batches import map_texts
-from reelhouse.llm.suffix_tree import Runs, SuffixTree, locate_runs, tokenize
+from reelhouse.llm.sieve import Sieve
+from reelhouse.llm.suffix_tree import Runs, SuffixTree, Tokens, grow_level, tokenize
 from reelhouse.operators.materialize import materialize, materialize_measuring
 
 _COUNTING_CHUNK_BYTES = 8 * 2**20
@@ -33,24 +33,30 @@ class TreeSettings:
     """How the tree is grown.
 
     - `max_context`: the most tokens that a state remembers.
-    - `support`, `min_count`: the least share of all tokens, and the least count, of a listed run.
+    - `min_count`: the least count of a listed run.
+    - `support`: for a smaller model, the least share of all tokens that a listed run makes up.
     - `smoothing`: the weight, in tokens, of the suffix's distribution in a context's own.
     - `strictness`: a factor on the divergence that a context must show to be retained.
+    - `hot_share`: runs with this share of all tokens are broadcast. It does not affect any score.
     """
 
     max_context: int = 4
-    support: float = 4e-6
+    support: float = 0.0
     min_count: int = 5
     smoothing: float = 10.0
     strictness: float = 1.0
+    hot_share: float = 4e-6
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`rare_words` (key, count) holds the words that the tree's first level does not."""
+    """`cold_runs` (key, word_count, weight) holds the words and runs that `tree` does not.
+
+    `word_count` is null for a longer run, and such a run is left out if it has no weight.
+    """
 
     tree: SuffixTree
-    rare_words: DataFrame
+    cold_runs: DataFrame
     train_tokens: int
     distinct_tokens: int
 
@@ -61,35 +67,40 @@ def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings())
     A null or empty text is just an end. Repeated rows count again, and ids play no part. An empty
     table gives a model that knows no token.
     """
-    per_chunk = map_texts(
-        docs,
-        partial(_count_chunk, settings),
-        "length int, key long, count long",
-        _COUNTING_CHUNK_BYTES,
-    )
-    is_word = F.col("length") == 1
-    counts, (tokens, distinct) = materialize_measuring(
-        per_chunk.groupBy("length", "key").agg(F.sum("count").alias("count")),
-        F.array(F.coalesce(F.sum(F.when(is_word, F.col("count"))), F.lit(0)), F.count_if(is_word)),
-    )
-    frequent = max(settings.support * tokens, settings.min_count)
-    hidden = F.when(is_word, 0).otherwise(settings.support * tokens / 2)
-    candidates = _levels(
-        counts.where(F.col("count") + hidden >= frequent), settings.max_context + 1
+    count, zero = F.col("count"), F.lit(0.0)
+    per_chunk = map_texts(docs, _count_words, "key long, count long", _COUNTING_CHUNK_BYTES)
+    words, (tokens, distinct) = materialize_measuring(
+        per_chunk.groupBy("key").agg(F.sum(count).alias("count")),
+        F.array(F.coalesce(F.sum(count), F.lit(0)), F.count("*")),
     )
-
-    keys = docs.sparkSession.sparkContext.broadcast([level.keys for level in candidates])
-    columns = "length int, key long, count long, context long, suffix long"
-    runs = (
-        map_texts(docs, partial(_count_runs, keys), columns, _COUNTING_CHUNK_BYTES)
-        .groupBy("length", "key")
-        .agg(F.sum("count").alias("count"), F.min("context"), F.min("suffix"))
-        .where(F.col("count") >= frequent)
+    denominator = tokens + distinct + 1
+    listed = max(settings.support * tokens, settings.min_count)
+    root = {"probability": (count + 1) / denominator, "lift": zero, "gain": zero}
+    level = words.withColumns(root)
+    levels, retained_contexts = [], []
+    for length in range(2, settings.max_context + 2):
+        shorter = level.where(count >= listed)
+        longer, contexts, retained = grow_level(
+            shorter,
+            _runs(docs, shorter, length).where(count >= listed),
+            denominator,
+            settings.smoothing,
+            settings.strictness,
+        )
+        levels.append(level.join(contexts, "key", "left").fillna(0.0, "backoff"))
+        retained_contexts.append(retained)
+        level = longer
+    levels.append(level.withColumn("backoff", zero))
+
+    numbered = (level.withColumn("length", F.lit(n)) for n, level in enumerate(levels, 1))
+    runs = materialize(reduce(DataFrame.unionByName, numbered))
+    is_hot, is_word = count >= max(settings.hot_share * tokens, listed), F.col("length") == 1
+    weight = F.col("gain") + F.col("backoff")
+    cold_runs = runs.where(~is_hot & (is_word | (weight != 0))).select(
+        "key", F.when(is_word, count).alias("word_count"), weight.alias("weight")
     )
-    levels = [candidates[0], *_levels(runs, len(candidates))[1:]]
-    tree = SuffixTree(levels, tokens + distinct + 1, settings.smoothing, settings.strictness)
-    rare_words = counts.where(is_word & (F.col("count") < frequent)).select("key", "count")
-    return LanguageModel(tree, rare_words, tokens, distinct)
+    tree = SuffixTree(_levels(runs.where(is_hot), len(levels)), retained_contexts)
+    return LanguageModel(tree, cold_runs, tokens, distinct)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -100,96 +111,102 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `n_known` counts the tokens with c > 0. A null or empty text is the one token that ends it.
     Every row is scored on its own, also if it is repeated or has no id.
     """
-    tree = docs.sparkSession.sparkContext.broadcast(model.tree)
-    columns = "doc_id long, n_tokens long, log_counts double, lift double, rare array<long>"
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    tree, sieve = broadcast(model.tree), broadcast(Sieve(model.cold_runs))
+    columns = (
+        "doc_id long, n_tokens long, n_hot long, log_counts double, lift double, cold array<long>"
+    )
     walked = materialize(
-        map_texts(docs, partial(_walk, tree), columns)
+        map_texts(docs, partial(_walk, tree, sieve), columns)
         .withColumn("row", F.monotonically_increasing_id())
     )
-    # No rare word is hot: each has less than the support of the training tokens.
-    rare = (
-        walked.select("row", F.explode("rare").alias("key"))
-        .join(model.rare_words.hint("shuffle_hash"), "key")
+    cold = (
+        walked.select("row", F.explode("cold").alias("key"))
+        .join(model.cold_runs.hint("shuffle_hash"), "key")
         .groupBy("row")
         .agg(
-            F.count("*").alias("known_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
+            F.count("word_count").alias("n_cold"),
+            F.sum(F.log10(F.col("word_count") + 1)).alias("cold_logs"),
+            F.sum("weight").alias("cold_lift"),
         )
     )
     per_token = math.log10(model.train_tokens + model.distinct_tokens + 1)
-    base = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0)) - F.col("n_tokens") * per_token
-    narrow = walked.withColumn("n_frequent", F.col("n_tokens") - F.size("rare")).drop("rare")
-    return narrow.join(rare, "row", "left").select(
+    base = F.col("log_counts") + F.coalesce("cold_logs", F.lit(0)) - F.col("n_tokens") * per_token
+    return walked.drop("cold").join(cold, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_frequent") + F.coalesce("known_rare", F.lit(0))).alias("n_known"),
+        (F.col("n_hot") + F.coalesce("n_cold", F.lit(0))).alias("n_known"),
         base.alias("base_score"),
-        (base + F.col("lift")).alias("score"),
+        (base + F.col("lift") + F.coalesce("cold_lift", F.lit(0))).alias("score"),
+    )
+
+
+def _runs(docs: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+    """(key, count, context, suffix) of at least all runs whose two `shorter` runs are listed."""
+    sieve = docs.sparkSession.sparkContext.broadcast(Sieve(shorter))
+    columns = "key long, count long, context long, suffix long"
+    return (
+        map_texts(docs, partial(_count_runs, sieve, length), columns, _COUNTING_CHUNK_BYTES)
+        .groupBy("key")
+        .agg(F.sum("count").alias("count"), *(F.min(c).alias(c) for c in ("context", "suffix")))
     )
 
 
 def _levels(runs: DataFrame, lengths: int) -> list[Runs]:
-    """Collect rows of (length, key, count) and perhaps (context, suffix), of a bounded number."""
-    length, keys, counts, *links = (column.to_numpy() for column in runs.toArrow().columns)
+    """Collect runs of a bounded number."""
+    table = runs.select("length", "key", "count", "lift", "backoff").toArrow()
+    length, keys, *values = (column.to_numpy() for column in table.columns)
     order = np.argsort(keys.view(np.uint64))
     return [
-        Runs(
-            keys[rows].view(np.uint64),
-            counts[rows],
-            *(link[rows].view(np.uint64) for link in links),
-        )
+        Runs(keys[rows].view(np.uint64), *(column[rows] for column in values))
         for rows in (order[length[order] == n] for n in range(1, lengths + 1))
     ]
 
 
-def _stacked(names: str, levels: dict[int, tuple[np.ndarray, ...]]) -> dict:
-    """The levels' arrays as signed columns, beside the `length` of their runs."""
-    columns = (np.concatenate(parts).view(np.int64) for parts in zip(*levels.values()))
-    lengths = np.repeat(list(levels), [len(arrays[0]) for arrays in levels.values()])
-    return {"length": lengths, **dict(zip(names.split(), columns))}
+def _run_keys(tokens: Tokens, lengths: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per length: the key of the run that ends at each token, and whether it lies in one text."""
+    keys = hashes = tokens.hashes()
+    inside = np.ones(len(keys), bool)
+    yield keys, inside
+    for _ in range(1, lengths):
+        keys, inside = combine(np.roll(keys, 1), hashes), np.roll(inside, 1)
+        inside[tokens.bounds[:-1]] = False
+        yield keys, inside
 
 
-def _count_chunk(settings: TreeSettings, _: pa.Array, texts: pa.Array) -> dict:
-    """All words of the chunk, and the longer runs that reach half the support in it."""
+def _count_words(_: pa.Array, texts: pa.Array) -> dict:
     tokens = tokenize(texts)
-    least = settings.support * len(tokens.codes) / 2
     counts = np.bincount(tokens.codes, minlength=len(tokens.vocabulary))
-    levels = {1: (tokens.vocabulary[counts > 0], counts[counts > 0])}
-    hashes, keys, common = tokens.hashes(), tokens.hashes(), (counts >= least)[tokens.codes]
-    for length in range(2, settings.max_context + 2):
-        places = tokens.followers(common)
-        keys[places] = combine(keys[places - 1], hashes[places])
-        runs, which, counts = np.unique(keys[places], return_inverse=True, return_counts=True)
-        levels[length] = runs[counts >= least], counts[counts >= least]
-        common = np.zeros(len(keys), bool)
-        common[places] = (counts >= least)[which]
-    return _stacked("key count", levels)
-
-
-def _count_runs(candidates: Broadcast, _: pa.Array, texts: pa.Array) -> dict:
-    keys, levels = candidates.value, {}
-    located = locate_runs(tokenize(texts), keys)
-    shorter = next(located)
-    for level, found in enumerate(located, 1):
-        places = np.flatnonzero(found >= 0)
-        counts = np.bincount(found[places], minlength=len(keys[level]))
-        example = np.zeros(len(counts), int)
-        example[found[places]] = places
-        seen = example[counts > 0]
-        context, suffix = keys[level - 1][shorter[seen - 1]], keys[level - 1][shorter[seen]]
-        levels[level + 1] = keys[level][counts > 0], counts[counts > 0], context, suffix
-        shorter = found
-    return _stacked("key count context suffix", levels)
-
-
-def _walk(tree: Broadcast, doc_ids: pa.Array, texts: pa.Array) -> dict:
+    return {"key": tokens.vocabulary[counts > 0].view(np.int64), "count": counts[counts > 0]}
+
+
+def _count_runs(sieve: Broadcast, length: int, _: pa.Array, texts: pa.Array) -> dict:
+    tokens = tokenize(texts)
+    *_, (shorter, inside) = _run_keys(tokens, length - 1)
+    places = tokens.followers(inside & sieve.value.may_hold(shorter))
+    keys = combine(shorter[places - 1], tokens.hashes()[places])
+    keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+    context, suffix = (shorter[places[first] - back].view(np.int64) for back in (1, 0))
+    return {"key": keys.view(np.int64), "count": counts, "context": context, "suffix": suffix}
+
+
+def _walk(tree: Broadcast, sieve: Broadcast, doc_ids: pa.Array, texts: pa.Array) -> dict:
     tokens = tokenize(texts)
     words, lift = tree.value.walk(tokens)
     log_counts = np.log10(np.append(tree.value.word_counts, 0) + 1)[words]
-    rare = tokens.vocabulary[tokens.codes[words < 0]].view(np.int64)
+    row, rows, cold = run_numbers(np.diff(tokens.bounds)), [], []
+    for hot, (keys, inside) in zip(tree.value.keys, _run_keys(tokens, len(tree.value.keys))):
+        places = np.flatnonzero(inside & sieve.value.may_hold(keys))
+        places = places[find_sorted(hot, keys[places]) < 0]
+        rows.append(row[places])
+        cold.append(keys[places].view(np.int64))
+    rows, cold = np.concatenate(rows), np.concatenate(cold)
+    bounds = bounds_of(np.bincount(rows, minlength=len(texts)))
     return {
         "doc_id": doc_ids,
         "n_tokens": np.diff(tokens.bounds),
+        "n_hot": run_sums(words >= 0, tokens.bounds),
         "log_counts": run_sums(log_counts, tokens.bounds),
         "lift": run_sums(lift, tokens.bounds),
-        "rare": pa.ListArray.from_arrays(bounds_of(words < 0)[tokens.bounds], rare),
+        "cold": pa.ListArray.from_arrays(bounds, cold[np.argsort(rows, kind="stable")]),
     }

@@ -1,6 +1,6 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, "The Power of Amnesia", 1996).
 
-Level n holds the frequent runs of n tokens, by hash. A run is both an entry, the probability of its
+Level n holds the recurring runs of n tokens, by hash. A run is both an entry, the probability of its
 last token after the others, and a context for the next level. A context is retained if its
 next-token counts diverge from what its suffix predicts by more than the Bayesian information
 criterion allows. Retained counts are smoothed towards the suffix's distribution, and the tokens
@@ -8,17 +8,23 @@ that are not listed share the remaining mass in its proportions, so every state'
 to 1.
 
 Probabilities are kept as lifts: log10 of their ratio to the token's probability at the root.
+Levels are grown as tables, and a `SuffixTree` holds their hot runs in memory.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelhouse.llm.arrays import GOLDEN, combine, find_sorted, ranges
 from reelhouse.llm.words import split_words
+from reelhouse.operators.joins import join_per_key
+from reelhouse.operators.materialize import materialize, materialize_measuring
 
 
 class Tokens(NamedTuple):
@@ -39,12 +45,12 @@ class Tokens(NamedTuple):
 
 
 class Runs(NamedTuple):
-    """A level's runs by sorted key, with the keys of each without its last and its first token."""
+    """A level's runs by sorted key, with each one's lift as an entry and backoff as a context."""
 
     keys: np.ndarray
     counts: np.ndarray
-    contexts: np.ndarray | None = None
-    suffixes: np.ndarray | None = None
+    lifts: np.ndarray
+    backoffs: np.ndarray
 
 
 def tokenize(texts: pa.Array) -> Tokens:
@@ -67,43 +73,60 @@ def locate_runs(tokens: Tokens, levels: Sequence[np.ndarray]) -> Iterator[np.nda
         yield found
 
 
+def grow_level(
+    shorter: DataFrame, runs: DataFrame, denominator: int, smoothing: float, strictness: float
+) -> tuple[DataFrame, DataFrame, int]:
+    """The next level, the retained contexts (key, backoff) of the shorter one, and their number.
+
+    A level has a `key`, `count`, `probability`, `lift` and `gain`: what a run's own estimate adds
+    to the lift that backing off would give. `runs` has a `key`, a `count`, and the keys of the run
+    without its last token, `context`, and without its first, `suffix`. `denominator` is that of the
+    root's estimate.
+    """
+    suffixes = shorter.selectExpr("key AS suffix", "probability AS inherited", "lift")
+    entries = materialize(runs.join(suffixes, "suffix").drop("suffix"))
+    count, inherited, seen = F.col("count"), F.col("inherited"), F.col("seen")
+    sums = entries.groupBy("context").agg(
+        F.count("*").alias("listed"),
+        F.sum(count).alias("listed_count"),
+        F.sum(inherited).alias("listed_inherited"),
+        F.sum(count * F.log(count / inherited)).alias("logs"),
+    )
+    # The tokens that are not listed after a context count as one further outcome.
+    rest = seen - F.col("listed_count")
+    rest_inherited = F.greatest(1 - F.col("listed_inherited"), F.lit(1e-15))
+    divergence = F.col("logs") - F.col("listed_count") * F.log(seen)
+    divergence += rest * F.log(F.greatest(rest, F.lit(1)) / seen / rest_inherited)
+    backoff = F.log10((rest / rest_inherited + smoothing) / (seen + smoothing))
+    contexts, retained = materialize_measuring(
+        sums.join(shorter.selectExpr("key AS context", "count AS seen"), "context")
+        .where(2 * divergence > strictness * F.col("listed") * math.log(denominator))
+        .select("context", "seen", backoff.alias("backoff")),
+        F.count("*"),
+    )
+    probability = F.coalesce((count + smoothing * inherited) / (seen + smoothing), inherited)
+    step = F.log10(probability / inherited)
+    level = join_per_key(entries, contexts, "context", "left").select(
+        "key",
+        "count",
+        probability.alias("probability"),
+        (F.col("lift") + step).alias("lift"),
+        F.coalesce(step - F.col("backoff"), F.lit(0.0)).alias("gain"),
+    )
+    return materialize(level), contexts.selectExpr("context AS key", "backoff"), retained
+
+
 class SuffixTree:
-    """Built from each level's exact counts; `denominator` is that of the root's estimate."""
+    """The hot runs of each level. `retained_contexts` counts those of the whole levels."""
 
-    def __init__(
-        self, levels: Sequence[Runs], denominator: int, smoothing: float, strictness: float
-    ):
+    def __init__(self, levels: Sequence[Runs], retained_contexts: Sequence[int]):
         self.keys, self.word_counts = [level.keys for level in levels], levels[0].counts
-        self.lifts, self.backoffs = [np.zeros(len(levels[0].keys))], []
-        self.retained_contexts = []
-        probability = (levels[0].counts + 1) / denominator
-        for shorter, level in zip(levels, levels[1:]):
-            context = find_sorted(shorter.keys, level.contexts)
-            suffix = find_sorted(shorter.keys, level.suffixes)
-            inherited, seen = probability[suffix], shorter.counts
-
-            def per_context(values: np.ndarray) -> np.ndarray:
-                return np.bincount(context, values, len(seen))
-
-            # The tokens that are not listed after a context count as one further outcome.
-            rest, rest_inherited = seen - per_context(level.counts), 1 - per_context(inherited)
-            rest_inherited = np.maximum(rest_inherited, 1e-15)
-            divergence = per_context(
-                level.counts * np.log(level.counts / seen[context] / inherited)
-            )
-            divergence = divergence + rest * np.log(np.maximum(rest, 1) / seen / rest_inherited)
-            listed = per_context(np.ones(len(context)))
-            retained = (listed > 0) & (2 * divergence > strictness * listed * np.log(denominator))
-
-            smoothed = (level.counts + smoothing * inherited) / (seen[context] + smoothing)
-            probability = np.where(retained[context], smoothed, inherited)
-            backoff = (rest / rest_inherited + smoothing) / (seen + smoothing)
-            self.lifts.append(self.lifts[-1][suffix] + np.log10(probability / inherited))
-            self.backoffs.append(np.where(retained, np.log10(backoff), 0))
-            self.retained_contexts.append(int(retained.sum()))
+        self.lifts = [level.lifts for level in levels]
+        self.backoffs = [level.backoffs for level in levels]
+        self.retained_contexts = retained_contexts
 
     def walk(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """For each token: its place in the first level or -1, and its lift in the longest state."""
+        """For each token: its place in the first level or -1, and its lift by the hot runs."""
         levels = locate_runs(tokens, self.keys)
         words = shorter = next(levels)
         lift = np.zeros(len(words))

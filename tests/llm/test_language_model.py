@@ -83,6 +83,25 @@ def test_scores_are_those_of_the_plain_model(spark, support):
     assert found == [pytest.approx(row) for row in expected]
 
 
+def test_runs_too_rare_to_be_broadcast_are_scored_alike(spark):
+    settings = TreeSettings(max_context=3, hot_share=0.02)
+    training = [(n, markov_text(n)) for n in range(300)] + [(n, "p q r s t") for n in range(6)]
+    scored = training[290:] + odd_rows()
+    model = fit_language_model(documents(spark, training), settings)
+    plain = PlainTree([row[1] for row in training], settings)
+    found = ordered(map(tuple, score_documents(documents(spark, scored), model).collect()))
+    expected = ordered((row[0], *plain.row(row[1])) for row in scored)
+    assert found == [pytest.approx(row) for row in expected]
+
+
+def test_a_rare_phrase_is_learned_however_large_the_corpus(spark):
+    phrase = "p q r s t"
+    rows = [(n, "filler " * 20_000) for n in range(100)] + [(n, phrase) for n in range(5)]
+    model = fit_language_model(documents(spark, rows), TreeSettings(max_context=1))
+    scores = score_documents(documents(spark, [(1, phrase)]), model).first()
+    assert scores.score > scores.base_score + 20
+
+
 def test_every_state_has_a_distribution(spark):
     texts = [markov_text(n) for n in range(200)]
     model = fit_language_model(documents(spark, list(enumerate(texts))))
