@@ -1,0 +1,102 @@
+"""Sources of a passage whose pieces stand in earlier documents, so that no seed leads to them.
+
+A fragment is a run of seeds that one document was the first to hold. If all seeds of a passage have
+the same first holder, that one has been aligned already. Otherwise the passage has two fragments
+near each other, and so has its source: such pairs are joined with every earlier document that has
+them. A common sentence alone makes no pair. Of the sources that share the very same seeds with a
+document, the first stands for all.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelhouse.llm.arrays import bounds_of, ranges, run_numbers
+from reelhouse.llm.batches import map_batches
+from reelhouse.llm.verbatim import within
+from reelhouse.operators.materialize import materialize
+
+_PAIR = (
+    "doc_id long, is_open boolean, a long, a_x int, a_y int, a_spread int,"
+    " b long, b_x int, b_y int, b_spread int"
+)
+
+
+def shared_fragments(
+    texts: DataFrame, found: DataFrame, min_words: int, min_seeds: int, max_shift: int
+) -> DataFrame:
+    """Rows of a `doc_id` and sorted `fragments` (source_id, x, y, spread) of one further source.
+
+    `texts` has a `doc_id` and its `fragments` (first holder, x, y, spread), sorted by x. Only pairs
+    that the passages `found` do not cover are looked up. Fragments of one holder make a pair too if
+    their diagonals differ by more than `max_shift`.
+    """
+    known = found.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("known"))
+    compute = partial(_pairs, min_words, max_shift)
+    pairs = materialize(map_batches(texts.join(known, "doc_id", "left"), compute, _PAIR))
+
+    def common(side: str) -> Column:
+        x, y, spread = (
+            [F.col(f"{rows}.{side}_{name}") for rows in ("own", "other")]
+            for name in ("x", "y", "spread")
+        )
+        start, last = F.greatest(*y), F.least(y[0] + spread[0], y[1] + spread[1])
+        return F.array(x[0] + start - y[0], x[1] + start - y[1], last - start)
+
+    matches = (
+        pairs.where("is_open")
+        .alias("own")
+        .join(pairs.alias("other").hint("shuffle_merge"), ["a", "b"])
+        .where("other.doc_id < own.doc_id")
+        .where((common("a")[2] >= 0) & (common("b")[2] >= 0))
+        .select(
+            "own.doc_id",
+            F.col("other.doc_id").alias("source_id"),
+            F.explode(F.array(common("a"), common("b"))).alias("fragment"),
+        )
+        .groupBy("doc_id", "source_id")
+        .agg(F.sort_array(F.collect_set("fragment")).alias("fragments"))
+        .where(F.aggregate("fragments", F.lit(0), lambda n, one: n + one[2] + 1) >= min_seeds)
+    )
+    # Equal seeds at equal distances: places in the source count from its first fragment.
+    layout = F.expr("transform(fragments, f -> array(f[0], f[1] - fragments[0][1], f[2]))")
+    first = matches.groupBy("doc_id", layout).agg(
+        F.min(F.struct("source_id", "fragments")).alias("first")
+    )
+    named = F.transform("first.fragments", lambda one: F.concat(F.array("first.source_id"), one))
+    return first.select("doc_id", named.alias("fragments"))
+
+
+def _unrolled(fragments: np.ndarray) -> np.ndarray:
+    """Text that repeats itself leads to one place again and again. Make that one long fragment."""
+    holder, x, y, spread = fragments.T
+    again = (np.diff(holder) == 0) & (np.diff(y) == 0) & (np.diff(x) == spread[:-1] + 1)
+    firsts, lasts = np.append(True, ~again), np.append(~again, True)
+    return np.column_stack([fragments[firsts, :3], (x + spread)[lasts] - x[firsts]])
+
+
+def _pairs(min_words: int, max_shift: int, batch: pa.RecordBatch) -> Iterator[dict]:
+    """Each two fragments within `min_words`. They are open unless passages cover both."""
+    parts = []
+    texts = zip(batch["doc_id"].to_pylist(), batch["fragments"], batch["known"].to_pylist())
+    for doc_id, listed, known in texts:
+        fragments = _unrolled(listed.values.flatten().to_numpy().reshape(-1, 4))
+        holder, x, y, spread = fragments.T
+        following = np.arange(1, len(x) + 1)
+        counts = np.searchsorted(x, x + spread + min_words, "right") - following
+        a, b = run_numbers(counts), ranges(following, counts)
+        shifted = abs((x - y)[a] - (x - y)[b]) > max_shift
+        apart = (y[a] + spread[a] < y[b]) | (y[b] + spread[b] < y[a])
+        kept = (holder[a] != holder[b]) | (shifted & apart)
+        a, b = a[kept], b[kept]
+        uncovered = bounds_of(~within(known or [], (x + spread).max() + 1))
+        is_new, is_echo = uncovered[x + spread + 1] > uncovered[x], holder < doc_id
+        is_open = (is_new[a] | is_new[b]) & is_echo[a] & is_echo[b]
+        parts.append((np.full(len(a), doc_id), is_open, *fragments[a].T, *fragments[b].T))
+    if parts:
+        names = (column.split()[0] for column in _PAIR.split(","))
+        yield dict(zip(names, map(np.concatenate, zip(*parts))))

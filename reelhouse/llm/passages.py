@@ -6,6 +6,7 @@
 3. Only then is text read again: the words around each chain are cut out of both documents as
    hashes, and aligned. A chain with too few equal pairs of words around it is not aligned.
 4. Word-for-word repeats of any other occurrence than the first are found exactly by `verbatim`.
+5. Seeds that no passage covers yet are chained with their `later_holders`, and aligned likewise.
 """
 
 from collections import defaultdict
@@ -29,6 +30,7 @@ from reelhouse.llm.chaining import (
     chain_fragments,
     longest_through,
 )
+from reelhouse.llm.later_holders import shared_fragments
 from reelhouse.llm.verbatim import WORD_HASH, possible_starts, remaining_repeats
 from reelhouse.llm.verdicts import lookup_side, with_new_text
 from reelhouse.llm.words import WORD_PATTERN, split_words
@@ -41,7 +43,7 @@ _CHAIN = (
 )
 _LEADS = (
     f"doc_id long, chains array<struct<{_CHAIN}>>,"
-    " shared array<array<int>>, echoed array<array<int>>"
+    " fragments array<array<long>>, shared array<array<int>>, echoed array<array<int>>"
 )
 _PASSAGE = (
     "doc_id long, source_id long, start long, end long, source_start long, source_end long,"
@@ -96,7 +98,8 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     the words changed, added or left out, and `similarity` is the share of the others. Passages may
     overlap. The source is the first document with the passage's seeds, so copies name the first
     copy. Wherever `min_words` words in a row stand in an earlier document too, each of them lies in
-    some passage. An edited passage is found if its seeds lead to a document that has it.
+    some passage. An edited passage is aligned with the first document that has all of its unedited
+    seeds; one that has just those seeds, and not the passage, hides a later one that has both.
 
     Null, empty and short texts have no passages. Rows without an id cannot be named and take no
     part. Rows that share an id are one document: they are not compared, and repeated rows add
@@ -105,6 +108,7 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     leads = materialize(map_batches(_anchors(docs, rules), partial(_leads, rules), _LEADS))
     chains = leads.select("doc_id", F.inline("chains"))
+    # A later holder has leads of its own, so these are all the documents that may be aligned.
     involved = leads.select("doc_id").union(chains.select("source_id")).distinct()
     wanted = docs.join(lookup_side(involved), "doc_id", "semi")
     words = materialize(map_texts(wanted, _word_hashes, "id long, words binary").distinct())
@@ -115,16 +119,24 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         joined = rows.join(words.withColumnRenamed("id", key), key)
         return joined.select(*rows.columns, cut.alias(f"{side}stretch"))
 
-    stretches = with_words(with_words(chains, "doc_id", ""), "source_id", "source_")
-    found = map_batches(stretches, partial(_align, rules), _PASSAGE)
-    # Seeds at a passage's edge may have been chosen only in later copies, and so lead to it again.
-    span, source = ["doc_id", "start", "end"], ["source_id", *found.columns[4:]]
-    earliest = found.groupBy(*span).agg(F.min(F.struct(*source)).alias("source"))
-    aligned = materialize(earliest.select(*span, "source.*").select(*found.columns))
+    def align(chains: DataFrame) -> DataFrame:
+        stretches = with_words(with_words(chains, "doc_id", ""), "source_id", "source_")
+        # Aligning costs far more than a chain's size suggests, so every core gets a share.
+        tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
+        dealt = stretches.repartition(max(tasks, len(words.inputFiles())))
+        return map_batches(dealt, partial(_align, rules), _PASSAGE)
+
+    direct = materialize(_earliest(align(chains)))
+    starts = leads.select("doc_id", "shared", "echoed").where(F.size("shared") > 0)
+    texts = starts.join(words.withColumnRenamed("id", "doc_id"), "doc_id")
+    remaining = remaining_repeats(texts, direct, rules.min_words)
+    exact = remaining.selectExpr("*", "0L AS edits", "1D AS similarity")
+    found = materialize(direct.unionByName(exact))
 
-    texts = leads.drop("chains").join(words.withColumnRenamed("id", "doc_id"), "doc_id")
-    remaining = remaining_repeats(texts, aligned, rules.min_words)
-    return aligned.unionByName(remaining.selectExpr("*", "0L AS edits", "1D AS similarity"))
+    limits = rules.min_words, rules.min_seeds, rules.edits(rules.min_words)
+    later = shared_fragments(leads.select("doc_id", "fragments"), found, *limits)
+    further = map_batches(later, partial(_further_chains, rules), f"doc_id long, {_CHAIN}")
+    return _earliest(found.unionByName(align(materialize(further))))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -144,6 +156,13 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return with_new_text(rows.select("row", shortened.alias("new_text")))
 
 
+def _earliest(found: DataFrame) -> DataFrame:
+    """Of the passages with one span, that with the first source."""
+    span, source = ["doc_id", "start", "end"], ["source_id", *found.columns[4:]]
+    earliest = found.groupBy(*span).agg(F.min(F.struct(*source)).alias("source"))
+    return earliest.select(*span, "source.*").select(*found.columns)
+
+
 def _anchors(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """Per document, the seeds that another one has too: (place, source_id, source_place)."""
     columns = "seed long, doc_id long, place int, is_first boolean"
@@ -188,18 +207,27 @@ def _seeds(rules: PassageRules, doc_ids: pa.Array, texts: pa.Array) -> dict:
 
 
 def _leads(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[dict]:
-    """Per document: its chains, and where a stretch of `min_words` may recur word for word."""
+    """Per document: its chains and fragments, and where `min_words` may recur word for word."""
     leads, runs = [], rules.min_words - rules.seed_words + 1
     for doc_id, listed in zip(batch["doc_id"].to_pylist(), batch["anchors"]):
         anchors = listed.values.flatten().to_numpy().reshape(-1, 3)
         earlier = anchors[anchors[:, 1] < doc_id]
-        chains = list(_chains(rules, _fragments(earlier).tolist()))
+        fragments = _fragments(anchors)
+        chains = list(_chains(rules, fragments[fragments[:, 0] < doc_id].tolist()))
         shared = possible_starts(anchors[:, 0], 1, runs)
-        if chains or shared:
-            echoed = possible_starts(earlier[:, 0], 1, runs)
-            leads.append((doc_id, chains, shared, echoed))
+        echoed = possible_starts(earlier[:, 0], 1, runs)
+        leads.append((doc_id, chains, fragments.tolist(), shared, echoed))
     if leads:
-        yield dict(zip(("doc_id", "chains", "shared", "echoed"), zip(*leads)))
+        yield dict(zip(("doc_id", "chains", "fragments", "shared", "echoed"), zip(*leads)))
+
+
+def _further_chains(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[dict]:
+    chains = [
+        (row["doc_id"], *chain)
+        for row in batch.to_pylist()
+        for chain in _chains(rules, row["fragments"])
+    ]
+    yield from by_column(chains, f"doc_id, {_CHAIN.replace(':', '')}")
 
 
 def _fragments(anchors: np.ndarray) -> np.ndarray:

@@ -65,7 +65,7 @@ def remaining_repeats(texts: DataFrame, found: DataFrame, min_words: int) -> Dat
     return map_batches(matches, partial(_repeats, min_words), _REPEAT)
 
 
-def _within(ranges: Sequence[Sequence[int]], size: int) -> np.ndarray:
+def within(ranges: Sequence[Sequence[int]], size: int) -> np.ndarray:
     """Which of `size` places lie in one of the ranges [start, end)."""
     edges = np.clip(np.array(ranges, int).reshape(-1, 2), 0, size)
     opened, closed = (np.bincount(edge, minlength=size + 1) for edge in edges.T)
@@ -79,11 +79,11 @@ def _stretches(min_words: int, batch: pa.RecordBatch) -> Iterator[dict]:
         words, known = np.frombuffer(text["words"], WORD_HASH), text["known"] or []
         count = max(len(words) - min_words + 1, 0)
         copied = [(start, end - min_words + 1) for start, end, edits in known if not edits]
-        places = np.flatnonzero(_within(text["shared"], count) & ~_within(copied, count))
+        places = np.flatnonzero(within(text["shared"], count) & ~within(copied, count))
         if not len(places):
             continue
-        uncovered = bounds_of(~_within([span[:2] for span in known], len(words)))
-        is_open = _within(text["echoed"], count) & (uncovered[min_words:] > uncovered[:count])
+        uncovered = bounds_of(~within([span[:2] for span in known], len(words)))
+        is_open = within(text["echoed"], count) & (uncovered[min_words:] > uncovered[:count])
         hashes = sliding(combine, words.astype(np.uint64), min_words)[places].view(np.int64)
         # A later occurrence within the same text is nobody's source.
         is_first = np.zeros(len(places), bool)

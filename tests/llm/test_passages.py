@@ -159,6 +159,17 @@ def test_a_passage_whose_parts_were_all_quoted_earlier_is_found(spark):
     assert as_tuples(found) == [(8, 7, 0, 90, 7, 97, 0, 1.0)]
 
 
+def test_an_edited_passage_whose_parts_were_all_quoted_earlier_is_found(spark):
+    passage = prose(1, 90).split()
+    quotations = [" ".join(passage[start : start + 30]) for start in range(0, 70, 10)] * 5
+    texts = [f"{prose(50 + n, 60)} {part} {prose(99 + n, 60)}" for n, part in enumerate(quotations)]
+    # The edits are made up for the test.
+    changed = ["new" if place % 30 == 15 else word for place, word in enumerate(passage)]
+    texts += [f"{prose(30, 7)} {' '.join(passage)}", f"{' '.join(changed)} {prose(31, 40)}"]
+    found = find_repeated_passages(documents(spark, list(enumerate(texts))))
+    assert as_tuples(found) == [(36, 35, 0, 90, 7, 97, 3, 1 - 3 / 90)]
+
+
 def test_every_word_of_a_repeat_is_covered_in_texts_built_from_stock_phrases(spark):
     draw = random.Random(3)
     phrases = [prose(n, draw.randint(9, 24)) for n in range(7)] + ["ha " * 23, "tick tock " * 9]
