@@ -50,6 +50,10 @@ def find_licenses(
     points, and the end is exclusive. Of matches that overlap, the one with the best score stands,
     and on a tie the fuller one, then the first license by name. Null and empty texts give no row.
     Every row of `docs` is scanned, also if it is repeated or has no id.
+
+    The default templates hold the whole MIT, BSD, ISC and Unlicense texts beside excerpts and
+    notices. Where one of those matches best, as for a copy without its disclaimer, span and
+    coverage are those of the excerpt or notice.
     """
     if not 0 < sum(len(template.text) for template in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates must have 1 to {MAX_TEMPLATE_CHARS} characters in all.")

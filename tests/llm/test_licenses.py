@@ -37,6 +37,18 @@ def test_every_template_is_found_as_its_own_license():
     assert found == [(row, template.license, 1.0) for row, template in enumerate(TEMPLATES)]
 
 
+def test_a_whole_license_text_is_spanned_with_its_disclaimer():
+    text = f"""{TEMPLATES[0].text}
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+        INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+        PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE
+        FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+        OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+        DEALINGS IN THE SOFTWARE"""
+    (match,) = INDEX.search([f"{text}. {prose(1, 30)}"])
+    assert (match.license, match.start, match.end, match.coverage) == ("MIT", 0, len(text), 1.0)
+
+
 def test_an_edited_license_has_its_span_and_coverage():
     words = TEMPLATES[0].text.split()
     changed = "\n// ".join([*words[:20], "added", "words", *words[20:40], *words[50:]])
