@@ -17,7 +17,9 @@ from reelhouse.llm import (
     licenses,
     packing,
     passages,
+    periodic,
     pii,
+    prefix_trie,
     quality,
     secret_scan,
     sharding,
@@ -32,6 +34,9 @@ SHARDS = 40
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 
+# Any run of ASCII whitespace but a lone space.
+_UNEVEN_SPACE = r"\s(?:\s+|(?<! ))"
+
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
@@ -126,6 +131,30 @@ def packing_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> Data
     return packing.pack_pieces(digested, SEQUENCE_TOKENS)
 
 
+def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' prefix trie, named by its smallest member and its depth."""
+    nodes = prefix_trie.with_end_digests(prefix_trie.build_prefix_trie(turns, conv_ids))
+    counts = "n_convs", "n_children", "n_leaves", "saved_tokens"
+    return nodes.select("conv_id", "depth", "parent_conv_id", *counts, "ends_sha256")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's strongest periodic run, and digests of all runs and of the words kept."""
+    found = periodic.find_periodic_runs(docs)
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+    )
+    kept_words = F.trim(F.regexp_replace(F.coalesce("collapsed", F.lit("")), _UNEVEN_SPACE, " "))
+    return found.withColumn("strongest", periodic.strongest_run(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(kept_words, 256).alias("collapsed_sha256"),
+    )
+
+
 def _span_report(found: DataFrame, kinds: Sequence[str], base: Column) -> DataFrame:
     """Counts per kind and a digest of the `base` spans, and all spans as text."""
 
