@@ -38,6 +38,41 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Mix 64-bit values one to one, so that every bit depends on all others."""
+    for _ in range(2):
+        values = (values ^ values >> np.uint64(32)) * GOLDEN
+    return values ^ values >> np.uint64(29)
+
+
+def group_equal(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts the keys, and the bounds of the runs of equal keys in it."""
+    order = np.argsort(keys)
+    ranked, is_edge = keys[order], np.ones(len(keys) + 1, bool)
+    is_edge[1:-1] = ranked[1:] != ranked[:-1]
+    return order, np.flatnonzero(is_edge)
+
+
+class KeyIndex:
+    """Finds sorted, well-mixed 64-bit keys by their top bits, in a step or two each."""
+
+    def __init__(self, keys: np.ndarray):
+        bits = len(keys).bit_length() + 1
+        self._shift = np.uint64(64 - bits)
+        self._keys = np.append(keys, ~np.uint64(0))
+        slots = (keys >> self._shift).view(np.int64)
+        self._firsts = bounds_of(np.bincount(slots, minlength=2**bits)).astype(np.int32)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each wanted value among the keys, or -1."""
+        places = self._firsts[(wanted >> self._shift).view(np.int64)].astype(np.int64)
+        behind = np.flatnonzero(self._keys[places] < wanted)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._keys[places[behind]] < wanted[behind]]
+        return np.where((self._keys[places] == wanted) & (places < len(self._keys) - 1), places, -1)
+
+
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The place of each wanted value among the sorted `keys`, or -1."""
     if not len(keys):

@@ -5,6 +5,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -48,6 +49,11 @@ def prepare_workers(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def text_bytes(docs: DataFrame) -> int:
+    """The size of the corpus, with a byte for the end of each text."""
+    return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Runs of whole texts of about `chunk_bytes`, each with its first row. Nulls become empty."""
     texts = pc.fill_null(texts, "")
@@ -77,24 +83,32 @@ def per_text(
     return F.arrow_udf(over_chunks, spark_type)(F.col("text"))
 
 
-def map_batches(
+def map_tasks(
     rows: DataFrame,
-    compute: Callable[[pa.RecordBatch], Iterator[Mapping[str, Sequence]]],
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Mapping[str, Sequence]]],
     columns: str,
 ) -> DataFrame:
-    """Rows with the given `columns`, which `compute` yields by name for each batch of `rows`."""
+    """Rows with the given `columns`, which `compute` yields by name from a task's batches."""
     prepare_workers(rows.sparkSession)
     spark_type = DataType.fromDDL(columns)
     schema = pa.schema(list(to_arrow_type(spark_type)))
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for values in compute(batch):
-                yield pa.RecordBatch.from_pydict(values, schema)
+        for values in compute(batches):
+            yield pa.RecordBatch.from_pydict(values, schema)
 
     return rows.mapInArrow(over_batches, spark_type)
 
 
+def map_batches(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Iterator[Mapping[str, Sequence]]],
+    columns: str,
+) -> DataFrame:
+    """As `map_tasks`, for a `compute` that takes one batch at a time."""
+    return map_tasks(rows, lambda batches: chain.from_iterable(map(compute, batches)), columns)
+
+
 def map_texts(
     docs: DataFrame,
     compute: Callable[[pa.Array, pa.Array], Mapping[str, Sequence]],

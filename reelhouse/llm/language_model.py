@@ -2,30 +2,53 @@
 
 The model is a table that grows with the corpus: every word however rare, and every run that reaches
 `min_count` (see `suffix_tree`). Runs are counted exactly, one length per pass, and only where both
-of their shorter runs may have reached that count.
+of their shorter runs may have reached that count. The counts travel in `packs`, only those that
+reach it become rows, and each pass frees its shuffle before the next begins.
 
 A text's lift is a sum of one weight per run in it. At most 1 / hot_share runs of a length are hot,
-so these are broadcast, and a text is walked through them where it lies. All others are joined.
+so these are broadcast, and a text is walked through them where it lies. The others are looked up
+in the bucket of the model that holds them, which answers with one sum per text.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.arrays import bounds_of, combine, find_sorted, run_numbers, run_sums
-from reelhouse.llm.batches import map_texts
+from reelhouse.llm.arrays import KeyIndex, bounds_of, combine, group_equal, run_numbers, run_sums
+from reelhouse.llm.batches import binary_slices, map_batches, map_tasks, map_texts, text_bytes
+from reelhouse.llm.packs import (
+    PACKS,
+    bucket_of,
+    buckets_for,
+    deal,
+    records_of,
+    task_per_bucket,
+    unpack,
+)
+from reelhouse.llm.scratch import Scratch
 from reelhouse.llm.sieve import Sieve
-from reelhouse.llm.suffix_tree import Runs, SuffixTree, Tokens, grow_level, tokenize
-from reelhouse.operators.materialize import materialize, materialize_measuring
+from reelhouse.llm.suffix_tree import Runs, SuffixTree, grow_level, tokenize
+from reelhouse.operators.joins import join_per_key
+from reelhouse.operators.materialize import materialize
 
-_COUNTING_CHUNK_BYTES = 8 * 2**20
+_COUNTING_CHUNK_BYTES = 4 * 2**20
+# A bucket gets at most so many entries, or the different words of so much text.
+_BUCKET_ENTRIES = 2_000_000
+_BUCKET_TEXT_BYTES = 32 * 2**20
+
+_COUNT = np.dtype([("context", "<u8"), ("suffix", "<u8"), ("count", "<u4")])
+_COLD_RUN = np.dtype([("key", "<u8"), ("word_count", "<i8"), ("weight", "<f8")])
+_SUMS = ("n_known", "log_counts", "lift")
+_SHARE = "doc_id long, digest long, n_tokens long, n_known long, log_counts double, lift double"
 
 
 @dataclass(frozen=True)
@@ -64,43 +87,44 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> LanguageModel:
     """Learn from all tokens of all rows: words, with A to Z lower-cased, and an end per text.
 
-    A null or empty text is just an end. Repeated rows count again, and ids play no part. An empty
-    table gives a model that knows no token.
+    A null or empty text is just an end, and a long one counts whole. Repeated rows count again, and
+    ids play no part. An empty table gives a model that knows no token.
     """
-    count, zero = F.col("count"), F.lit(0.0)
-    per_chunk = map_texts(docs, _count_words, "key long, count long", _COUNTING_CHUNK_BYTES)
-    words, (tokens, distinct) = materialize_measuring(
-        per_chunk.groupBy("key").agg(F.sum(count).alias("count")),
-        F.array(F.coalesce(F.sum(count), F.lit(0)), F.count("*")),
-    )
-    denominator = tokens + distinct + 1
-    listed = max(settings.support * tokens, settings.min_count)
-    root = {"probability": (count + 1) / denominator, "lift": zero, "gain": zero}
-    level = words.withColumns(root)
-    levels, retained_contexts = [], []
-    for length in range(2, settings.max_context + 2):
-        shorter = level.where(count >= listed)
-        longer, contexts, retained = grow_level(
-            shorter,
-            _runs(docs, shorter, length).where(count >= listed),
-            denominator,
-            settings.smoothing,
-            settings.strictness,
+    spark, count, zero = docs.sparkSession, F.col("count"), F.lit(0.0)
+    with Scratch(spark) as scratch:
+        counted = _counts(docs, _words, buckets_for(text_bytes(docs), _BUCKET_TEXT_BYTES), 1)
+        words = scratch.store(counted.select("key", "count"))
+        tokens, distinct = words.agg(F.coalesce(F.sum(count), F.lit(0)), F.count("*")).first()
+        denominator = tokens + distinct + 1
+        listed = max(settings.support * tokens, settings.min_count)
+        root = {"probability": (count + 1) / denominator, "lift": zero, "gain": zero}
+        level = words.withColumns(root)
+        levels, retained_contexts = [], []
+        for length in range(2, settings.max_context + 2):
+            shorter = level.where(count >= listed)
+            longer, contexts, retained = grow_level(
+                shorter,
+                _listed_runs(docs, tokens, shorter, length, listed),
+                denominator,
+                settings.smoothing,
+                settings.strictness,
+                scratch,
+            )
+            levels.append(level.join(contexts, "key", "left").fillna(0.0, "backoff"))
+            retained_contexts.append(retained)
+            level = longer
+        levels.append(level.withColumn("backoff", zero))
+
+        numbered = (level.withColumn("length", F.lit(n)) for n, level in enumerate(levels, 1))
+        is_hot, is_word = count >= max(settings.hot_share * tokens, listed), F.col("length") == 1
+        weight = F.col("gain") + F.col("backoff")
+        runs = reduce(DataFrame.unionByName, numbered).where(is_hot | is_word | (weight != 0))
+        runs = scratch.store(runs.drop("probability"))
+        cold_runs = runs.where(~is_hot).select(
+            "key", F.when(is_word, count).alias("word_count"), weight.alias("weight")
         )
-        levels.append(level.join(contexts, "key", "left").fillna(0.0, "backoff"))
-        retained_contexts.append(retained)
-        level = longer
-    levels.append(level.withColumn("backoff", zero))
-
-    numbered = (level.withColumn("length", F.lit(n)) for n, level in enumerate(levels, 1))
-    runs = materialize(reduce(DataFrame.unionByName, numbered))
-    is_hot, is_word = count >= max(settings.hot_share * tokens, listed), F.col("length") == 1
-    weight = F.col("gain") + F.col("backoff")
-    cold_runs = runs.where(~is_hot & (is_word | (weight != 0))).select(
-        "key", F.when(is_word, count).alias("word_count"), weight.alias("weight")
-    )
-    tree = SuffixTree(_levels(runs.where(is_hot), len(levels)), retained_contexts)
-    return LanguageModel(tree, cold_runs, tokens, distinct)
+        tree = SuffixTree(_levels(runs.where(is_hot), len(levels)), retained_contexts)
+        return LanguageModel(tree, materialize(cold_runs), tokens, distinct)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -108,48 +132,84 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     `score` is the text's log10 probability under the tree. `base_score` is that under its root
     alone, where a token has (c + 1) / (N + V + 1) for c of N training tokens, V of them different.
-    `n_known` counts the tokens with c > 0. A null or empty text is the one token that ends it.
-    Every row is scored on its own, also if it is repeated or has no id.
+    `n_known` counts the tokens with c > 0. A null or empty text is the one token that ends it, and
+    a long one is scored whole. Every row gets its result, also if it is repeated or has no id.
     """
     broadcast = docs.sparkSession.sparkContext.broadcast
-    tree, sieve = broadcast(model.tree), broadcast(Sieve(model.cold_runs))
-    columns = (
-        "doc_id long, n_tokens long, n_hot long, log_counts double, lift double, cold array<long>"
-    )
-    walked = materialize(
-        map_texts(docs, partial(_walk, tree, sieve), columns)
-        .withColumn("row", F.monotonically_increasing_id())
+    buckets = max(
+        buckets_for(model.cold_runs.count(), _BUCKET_ENTRIES),
+        buckets_for(text_bytes(docs), 2 * _BUCKET_TEXT_BYTES),
     )
-    cold = (
-        walked.select("row", F.explode("cold").alias("key"))
-        .join(model.cold_runs.hint("shuffle_hash"), "key")
-        .groupBy("row")
-        .agg(
-            F.count("word_count").alias("n_cold"),
-            F.sum(F.log10(F.col("word_count") + 1)).alias("cold_logs"),
-            F.sum("weight").alias("cold_lift"),
-        )
+    walk = partial(_walk, broadcast(model.tree), broadcast(Sieve(model.cold_runs)), buckets)
+    requests = map_texts(docs, walk, f"bucket int, pack binary, {_SHARE}")
+    held = map_batches(model.cold_runs.fillna(0), partial(_deal_cold_runs, buckets), PACKS)
+    together = task_per_bucket(requests.unionByName(held, allowMissingColumns=True), buckets)
+    with Scratch(docs.sparkSession):
+        shares = materialize(map_tasks(together.sortWithinPartitions("digest"), _look_up, _SHARE))
+
+    # Equal texts have one digest, and each of them has brought the same shares.
+    is_row = F.col("n_tokens") > 0
+    sums = shares.groupBy("digest").agg(
+        *((F.sum(name) / F.count_if(is_row)).alias(name) for name in _SUMS)
     )
     per_token = math.log10(model.train_tokens + model.distinct_tokens + 1)
-    base = F.col("log_counts") + F.coalesce("cold_logs", F.lit(0)) - F.col("n_tokens") * per_token
-    return walked.drop("cold").join(cold, "row", "left").select(
+    base = F.col("log_counts") - F.col("n_tokens") * per_token
+    return join_per_key(shares.where(is_row).drop(*_SUMS), sums, "digest").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_hot") + F.coalesce("n_cold", F.lit(0))).alias("n_known"),
+        F.round("n_known").cast("long").alias("n_known"),
         base.alias("base_score"),
-        (base + F.col("lift") + F.coalesce("cold_lift", F.lit(0))).alias("score"),
+        (base + F.col("lift")).alias("score"),
     )
 
 
-def _runs(docs: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
-    """(key, count, context, suffix) of at least all runs whose two `shorter` runs are listed."""
-    sieve = docs.sparkSession.sparkContext.broadcast(Sieve(shorter))
-    columns = "key long, count long, context long, suffix long"
-    return (
-        map_texts(docs, partial(_count_runs, sieve, length), columns, _COUNTING_CHUNK_BYTES)
-        .groupBy("key")
-        .agg(F.sum("count").alias("count"), *(F.min(c).alias(c) for c in ("context", "suffix")))
-    )
+def _listed_runs(
+    docs: DataFrame, tokens: int, shorter: DataFrame, length: int, least: float
+) -> DataFrame:
+    """The runs that occur `least` times, given the `shorter` ones that do."""
+    sieve = Sieve(shorter)
+    # A candidate ends in a listed shorter run, or in one that passes the sieve by chance.
+    candidates = (shorter.agg(F.sum("count")).first()[0] or 0) + int(tokens * sieve.fill())
+    find = partial(_candidates, docs.sparkSession.sparkContext.broadcast(sieve), length)
+    return _counts(docs, find, buckets_for(min(candidates, tokens), _BUCKET_ENTRIES), least)
+
+
+def _counts(docs: DataFrame, occurrences: Callable, buckets: int, least: float) -> DataFrame:
+    """(key, count, context, suffix) of the runs that `occurrences` finds at least `least` times."""
+
+    def count_chunk(_: pa.Array, texts: pa.Array) -> dict:
+        contexts, suffixes = occurrences(texts)
+        keys = combine(contexts, suffixes)
+        order, bounds = group_equal(keys)
+        firsts = order[bounds[:-1]]
+        counts = records_of(_COUNT, contexts[firsts], suffixes[firsts], np.diff(bounds))
+        return deal(counts, bucket_of(keys[firsts], buckets))
+
+    def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        counts = unpack((pack for batch in batches for pack in batch["pack"]), _COUNT)
+        keys = combine(counts["context"], counts["suffix"])
+        order, bounds = group_equal(keys)
+        totals = np.diff(bounds_of(counts["count"][order])[bounds])
+        listed = order[bounds[:-1][totals >= least]]
+        parts = {name: counts[name][listed].view(np.int64) for name in ("context", "suffix")}
+        yield {"key": keys[listed].view(np.int64), "count": totals[totals >= least], **parts}
+
+    packs = task_per_bucket(map_texts(docs, count_chunk, PACKS, _COUNTING_CHUNK_BYTES), buckets)
+    return map_tasks(packs, count_bucket, "key long, count long, context long, suffix long")
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every token as a run. With a context of zero, a run's key is its suffix."""
+    hashes = tokenize(texts).hashes
+    return np.zeros_like(hashes), hashes
+
+
+def _candidates(sieve: Broadcast, length: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The context and the suffix of each run in which both pass the sieve."""
+    tokens = tokenize(texts)
+    *_, (shorter, inside) = tokens.runs(length - 1)
+    places = tokens.followers(inside & sieve.value.may_hold(shorter))
+    return shorter[places - 1], shorter[places]
 
 
 def _levels(runs: DataFrame, lengths: int) -> list[Runs]:
@@ -163,50 +223,59 @@ def _levels(runs: DataFrame, lengths: int) -> list[Runs]:
     ]
 
 
-def _run_keys(tokens: Tokens, lengths: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per length: the key of the run that ends at each token, and whether it lies in one text."""
-    keys = hashes = tokens.hashes()
-    inside = np.ones(len(keys), bool)
-    yield keys, inside
-    for _ in range(1, lengths):
-        keys, inside = combine(np.roll(keys, 1), hashes), np.roll(inside, 1)
-        inside[tokens.bounds[:-1]] = False
-        yield keys, inside
-
-
-def _count_words(_: pa.Array, texts: pa.Array) -> dict:
-    tokens = tokenize(texts)
-    counts = np.bincount(tokens.codes, minlength=len(tokens.vocabulary))
-    return {"key": tokens.vocabulary[counts > 0].view(np.int64), "count": counts[counts > 0]}
-
-
-def _count_runs(sieve: Broadcast, length: int, _: pa.Array, texts: pa.Array) -> dict:
+def _walk(
+    tree: Broadcast, sieve: Broadcast, buckets: int, doc_ids: pa.Array, texts: pa.Array
+) -> dict:
+    """Per text: a row with its sums by the hot runs, then one with its cold keys per bucket."""
     tokens = tokenize(texts)
-    *_, (shorter, inside) = _run_keys(tokens, length - 1)
-    places = tokens.followers(inside & sieve.value.may_hold(shorter))
-    keys = combine(shorter[places - 1], tokens.hashes()[places])
-    keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-    context, suffix = (shorter[places[first] - back].view(np.int64) for back in (1, 0))
-    return {"key": keys.view(np.int64), "count": counts, "context": context, "suffix": suffix}
-
-
-def _walk(tree: Broadcast, sieve: Broadcast, doc_ids: pa.Array, texts: pa.Array) -> dict:
-    tokens = tokenize(texts)
-    words, lift = tree.value.walk(tokens)
-    log_counts = np.log10(np.append(tree.value.word_counts, 0) + 1)[words]
+    levels, lift = tree.value.walk(tokens)
     row, rows, cold = run_numbers(np.diff(tokens.bounds)), [], []
-    for hot, (keys, inside) in zip(tree.value.keys, _run_keys(tokens, len(tree.value.keys))):
-        places = np.flatnonzero(inside & sieve.value.may_hold(keys))
-        places = places[find_sorted(hot, keys[places]) < 0]
+    for found, (keys, inside) in zip(levels, tokens.runs(len(levels))):
+        places = np.flatnonzero(inside & (found < 0) & sieve.value.may_hold(keys))
         rows.append(row[places])
-        cold.append(keys[places].view(np.int64))
-    rows, cold = np.concatenate(rows), np.concatenate(cold)
-    bounds = bounds_of(np.bincount(rows, minlength=len(texts)))
-    return {
-        "doc_id": doc_ids,
+        cold.append(keys[places])
+    cold = np.concatenate(cold)
+    cells = np.concatenate(rows) * buckets + bucket_of(cold, buckets)
+    order, bounds = group_equal(cells)
+    asking, asked = np.divmod(cells[order[bounds[:-1]]], buckets)
+    spelled = texts.cast(pa.binary()).to_pylist()
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(texts))
+    hot = {
         "n_tokens": np.diff(tokens.bounds),
-        "n_hot": run_sums(words >= 0, tokens.bounds),
-        "log_counts": run_sums(log_counts, tokens.bounds),
+        "n_known": run_sums(levels[0] >= 0, tokens.bounds),
+        "log_counts": run_sums(tree.value.log_counts[levels[0]], tokens.bounds),
         "lift": run_sums(lift, tokens.bounds),
-        "cold": pa.ListArray.from_arrays(bounds, cold[np.argsort(rows, kind="stable")]),
     }
+    return {
+        "bucket": np.append(bucket_of(digests, buckets), asked),
+        "pack": binary_slices(cold[order], np.pad(bounds, (len(texts), 0))),
+        "doc_id": pa.concat_arrays([doc_ids, pa.nulls(len(asked), doc_ids.type)]),
+        "digest": np.append(digests, digests[asking]).view(np.int64),
+        **{name: np.pad(values, (0, len(asked))) for name, values in hot.items()},
+    }
+
+
+def _deal_cold_runs(buckets: int, batch: pa.RecordBatch) -> Iterator[dict]:
+    runs = records_of(_COLD_RUN, *(batch[name].to_numpy() for name in _COLD_RUN.names))
+    yield deal(runs, bucket_of(runs["key"], buckets))
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Add to each row what its cold keys bring. The bucket's runs, without a digest, come first."""
+    packs, index = [], None
+    for batch in batches:
+        packs += batch["pack"][: batch["digest"].null_count]
+        batch = batch.slice(batch["digest"].null_count)
+        if not len(batch):
+            continue
+        if index is None:
+            runs = unpack(packs, _COLD_RUN)
+            runs = runs[np.argsort(runs["key"])]
+            index, counts = KeyIndex(runs["key"]), np.append(runs["word_count"], 0)
+            values = counts > 0, np.log10(counts + 1), np.append(runs["weight"], 0)
+        found = index.find(np.frombuffer(b"".join(batch["pack"].to_pylist()), np.uint64))
+        bounds = bounds_of(pc.binary_length(batch["pack"]).to_numpy() // 8)
+        yield {name: batch[name] for name in ("doc_id", "digest", "n_tokens")} | {
+            name: batch[name].to_numpy() + run_sums(column[found], bounds)
+            for name, column in zip(_SUMS, values)
+        }

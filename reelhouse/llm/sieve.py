@@ -25,6 +25,10 @@ class Sieve:
         words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
         self.bitmap = words.view(np.uint8)
 
+    def fill(self) -> float:
+        """The share of all other keys that pass."""
+        return int.from_bytes(self.bitmap.tobytes()).bit_count() / (8 * len(self.bitmap))
+
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         slots = keys.view(np.int64) & (8 * len(self.bitmap) - 1)
         return (self.bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).view(bool)

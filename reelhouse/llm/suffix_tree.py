@@ -17,32 +17,39 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.arrays import GOLDEN, combine, find_sorted, ranges
-from reelhouse.llm.words import split_words
+from reelhouse.llm.arrays import GOLDEN, KeyIndex, combine, ranges
+from reelhouse.llm.scratch import Scratch
+from reelhouse.llm.words import hash_words
 from reelhouse.operators.joins import join_per_key
-from reelhouse.operators.materialize import materialize, materialize_measuring
 
 
 class Tokens(NamedTuple):
     """The tokens of a chunk of texts: lower-cased words, and an end after each text."""
 
-    vocabulary: np.ndarray
-    codes: np.ndarray
+    hashes: np.ndarray
     bounds: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        return self.vocabulary[self.codes]
-
     def followers(self, present: np.ndarray) -> np.ndarray:
         """The places where `present` holds, as it does one token earlier in the same text."""
         both = np.append(False, present[1:] & present[:-1])
         both[self.bounds[:-1]] = False
         return np.flatnonzero(both)
 
+    def runs(self, lengths: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per length: the key of the run that ends at each token, and whether it lies in one text.
+
+        A run's key combines those of its context and its suffix.
+        """
+        keys, inside = self.hashes, np.ones(len(self.hashes), bool)
+        yield keys, inside
+        for _ in range(1, lengths):
+            keys, inside = combine(np.roll(keys, 1), keys), np.roll(inside, 1)
+            inside[self.bounds[:-1]] = False
+            yield keys, inside
+
 
 class Runs(NamedTuple):
     """A level's runs by sorted key, with each one's lift as an entry and backoff as a context."""
@@ -55,26 +62,17 @@ class Runs(NamedTuple):
 
 def tokenize(texts: pa.Array) -> Tokens:
     """Words are known by 64-bit hashes. The end is a token that no word can spell."""
-    words = split_words(pc.ascii_lower(texts))
-    codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
-    vocabulary = np.append(words.vocabulary_hashes(), GOLDEN)
-    return Tokens(vocabulary, codes, words.bounds + np.arange(len(words.bounds)))
-
-
-def locate_runs(tokens: Tokens, levels: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
-    """For each level's sorted keys: which run ends at each token, or -1."""
-    hashes, found = tokens.hashes(), find_sorted(levels[0], tokens.vocabulary)[tokens.codes]
-    yield found
-    for shorter, keys in zip(levels, levels[1:]):
-        places = tokens.followers(found >= 0)
-        longer = combine(shorter[found[places - 1]], hashes[places])
-        found = np.full(len(hashes), -1)
-        found[places] = find_sorted(keys, longer)
-        yield found
+    hashes, bounds = hash_words(texts)
+    return Tokens(np.insert(hashes, bounds[1:], GOLDEN), bounds + np.arange(len(bounds)))
 
 
 def grow_level(
-    shorter: DataFrame, runs: DataFrame, denominator: int, smoothing: float, strictness: float
+    shorter: DataFrame,
+    runs: DataFrame,
+    denominator: int,
+    smoothing: float,
+    strictness: float,
+    scratch: Scratch,
 ) -> tuple[DataFrame, DataFrame, int]:
     """The next level, the retained contexts (key, backoff) of the shorter one, and their number.
 
@@ -84,7 +82,7 @@ def grow_level(
     root's estimate.
     """
     suffixes = shorter.selectExpr("key AS suffix", "probability AS inherited", "lift")
-    entries = materialize(runs.join(suffixes, "suffix").drop("suffix"))
+    entries = scratch.store(runs.join(suffixes, "suffix").drop("suffix"))
     count, inherited, seen = F.col("count"), F.col("inherited"), F.col("seen")
     sums = entries.groupBy("context").agg(
         F.count("*").alias("listed"),
@@ -98,11 +96,10 @@ def grow_level(
     divergence = F.col("logs") - F.col("listed_count") * F.log(seen)
     divergence += rest * F.log(F.greatest(rest, F.lit(1)) / seen / rest_inherited)
     backoff = F.log10((rest / rest_inherited + smoothing) / (seen + smoothing))
-    contexts, retained = materialize_measuring(
+    contexts = scratch.store(
         sums.join(shorter.selectExpr("key AS context", "count AS seen"), "context")
         .where(2 * divergence > strictness * F.col("listed") * math.log(denominator))
-        .select("context", "seen", backoff.alias("backoff")),
-        F.count("*"),
+        .select("context", "seen", backoff.alias("backoff"))
     )
     probability = F.coalesce((count + smoothing * inherited) / (seen + smoothing), inherited)
     step = F.log10(probability / inherited)
@@ -113,28 +110,32 @@ def grow_level(
         (F.col("lift") + step).alias("lift"),
         F.coalesce(step - F.col("backoff"), F.lit(0.0)).alias("gain"),
     )
-    return materialize(level), contexts.selectExpr("context AS key", "backoff"), retained
+    return scratch.store(level), contexts.selectExpr("context AS key", "backoff"), contexts.count()
 
 
 class SuffixTree:
     """The hot runs of each level. `retained_contexts` counts those of the whole levels."""
 
     def __init__(self, levels: Sequence[Runs], retained_contexts: Sequence[int]):
-        self.keys, self.word_counts = [level.keys for level in levels], levels[0].counts
+        self.indexes = [KeyIndex(level.keys) for level in levels]
+        self.log_counts = np.log10(np.append(levels[0].counts, 0) + 1)
         self.lifts = [level.lifts for level in levels]
         self.backoffs = [level.backoffs for level in levels]
         self.retained_contexts = retained_contexts
 
-    def walk(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """For each token: its place in the first level or -1, and its lift by the hot runs."""
-        levels = locate_runs(tokens, self.keys)
-        words = shorter = next(levels)
-        lift = np.zeros(len(words))
+    def walk(self, tokens: Tokens) -> tuple[list[np.ndarray], np.ndarray]:
+        """Per level, the hot run that ends at each token or -1; and each token's lift by those."""
+        keys = tokens.hashes.copy()
+        levels, lift = [self.indexes[0].find(keys)], np.zeros(len(keys))
         later = ranges(tokens.bounds[:-1] + 1, np.diff(tokens.bounds) - 1)
-        for found, lifts, backoffs in zip(levels, self.lifts[1:], self.backoffs):
+        for index, lifts, backoffs in zip(self.indexes[1:], self.lifts[1:], self.backoffs):
+            shorter, found = levels[-1], np.full(len(keys), -1, np.int32)
             later = later[shorter[later - 1] >= 0]
             lift[later] += backoffs[shorter[later - 1]]
-            listed = np.flatnonzero(found >= 0)
+            places = later[shorter[later] >= 0]
+            keys[places] = combine(keys[places - 1], keys[places])
+            found[places] = index.find(keys[places])
+            listed = places[found[places] >= 0]
             lift[listed] = lifts[found[listed]]
-            shorter = found
-        return words, lift
+            levels.append(found)
+        return levels, lift

@@ -7,10 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from reelhouse.llm.arrays import bounds_of
+from reelhouse.llm.arrays import GOLDEN, bounds_of, scramble
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_LONG_WORD_BYTES = 32
+_FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+
 
 class Words(NamedTuple):
     """Text i consists of the words `vocabulary[codes[bounds[i]:bounds[i + 1]]]`."""
@@ -34,3 +37,29 @@ def split_words(texts: pa.Array) -> Words:
     encoded = parts.dictionary_encode()
     bounds = bounds_of(is_word)[lists.offsets.to_numpy()]
     return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], bounds)
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word with A to Z lower-cased, and the bounds of the texts among them.
+
+    All words are hashed at once, eight bytes at a time, which is faster than finding a vocabulary.
+    """
+    spelled = pc.ascii_lower(texts).cast(pa.binary()).to_pylist()
+    joined = b" ".join([b"", *spelled, b" " * 8])
+    data = np.frombuffer(joined, np.uint8)
+    is_space = (data == 32) | (data - np.uint8(9) < 5)
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def bytes_from(done: int, words: np.ndarray | slice) -> np.ndarray:
+        return eights[starts[words] + done] & _FIRST_BYTES[np.minimum(lengths[words] - done, 8)]
+
+    hashes = scramble(bytes_from(0, slice(None)) + lengths.view(np.uint64) * GOLDEN)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        hashes[longer] = scramble(hashes[longer] + bytes_from(done, longer))
+        longer = longer[lengths[longer] > done + 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(joined[starts[word] : starts[word] + lengths[word]])
+    return hashes, np.searchsorted(starts, bounds_of([len(text) + 1 for text in spelled]), "right")

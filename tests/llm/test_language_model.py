@@ -5,10 +5,13 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from reelhouse.llm import queries
+from reelhouse.llm import language_model, queries
 from reelhouse.llm.language_model import TreeSettings, fit_language_model, score_documents
 from reelhouse.llm.suffix_tree import tokenize
+from reelhouse.llm.words import hash_words
 from tests.llm.corpus import documents, odd_rows, ordered
 
 
@@ -69,6 +72,17 @@ def markov_text(seed: int) -> str:
     )
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*"aAé\x00 \n\x0b\x1c", "b" * 7, "c" * 31])), max_size=6))
+def test_words_have_equal_hashes_just_if_they_are_equal(pieces):
+    texts = ["".join(text) for text in pieces]
+    hashes, bounds = hash_words(pa.array(texts, pa.string()))
+    words = [tokens_of(text)[:-1] for text in texts]
+    assert (bounds[1:] - bounds[:-1]).tolist() == list(map(len, words))
+    spellings = [word for text in words for word in text]
+    assert len({*zip(spellings, hashes, strict=True)}) == len({*spellings}) == len({*hashes})
+
+
 @pytest.mark.parametrize("support", [1e-6, 2e-3])
 def test_scores_are_those_of_the_plain_model(spark, support):
     settings = TreeSettings(max_context=3, support=support)
@@ -83,7 +97,9 @@ def test_scores_are_those_of_the_plain_model(spark, support):
     assert found == [pytest.approx(row) for row in expected]
 
 
-def test_runs_too_rare_to_be_broadcast_are_scored_alike(spark):
+def test_runs_too_rare_to_be_broadcast_are_scored_alike(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_BUCKET_ENTRIES", 2000)
+    monkeypatch.setattr(language_model, "_BUCKET_TEXT_BYTES", 8000)
     settings = TreeSettings(max_context=3, hot_share=0.02)
     training = [(n, markov_text(n)) for n in range(300)] + [(n, "p q r s t") for n in range(6)]
     scored = training[290:] + odd_rows()
