@@ -54,18 +54,6 @@ class FenwickMax:
         return best
 
 
-def merge_seeds(seeds: Iterable[tuple[int, int]], max_step: int) -> list[Fragment]:
-    """Join seeds (x, y) that follow each other closely on a diagonal. Fragments are sorted by x."""
-    fragments: list[Fragment] = []
-    for diagonal, x in sorted((x - y, x) for x, y in seeds):
-        last = fragments[-1] if fragments else None
-        if last and last.x - last.y == diagonal and x - last.x - last.spread <= max_step:
-            fragments[-1] = last._replace(spread=x - last.x)
-        else:
-            fragments.append(Fragment(x, x - diagonal, 0))
-    return sorted(fragments)
-
-
 def chain_fragments(fragments: Sequence[Fragment], seed_words: int) -> list[list[Fragment]]:
     """Part fragments, sorted by x, into collinear chains, the best first.
 

@@ -1,94 +1,40 @@
 """Passages that documents share, word for word or nearly, by seeds, chains and alignment.
 
 1. Seeds are the hashes of all runs of a few words, so few that every passage keeps some unedited.
-   Each is joined with its first occurrence, so a passage in n documents gives n - 1 matches.
+   Each is joined with its first occurrence, so a passage in n documents gives n - 1 matches (see
+   `word_blocks`). Further seeds reach the sources that earlier quotations hide (see `seeding`).
 2. A document's matches with each earlier one are chained (see `chaining`).
-3. Only then is text read again: the words around each chain are cut out of both documents as
-   hashes, and aligned. A chain with too few equal pairs of words around it is not aligned.
-4. Word-for-word repeats of any other occurrence than the first are found exactly by `verbatim`.
-5. Seeds that no passage covers yet are chained with their `later_holders`, and aligned likewise.
+3. The words around each chain are cut out of the source, as hashes, and aligned with the document.
+   A chain with too few equal pairs of words around it is not aligned.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.arrays import bounds_of, combine, run_numbers
-from reelhouse.llm.batches import binary_slices, by_column, map_batches, map_texts
-from reelhouse.llm.chaining import (
-    Alignment,
-    Fragment,
-    align_chain,
-    chain_fragments,
-    longest_through,
-)
-from reelhouse.llm.later_holders import shared_fragments
-from reelhouse.llm.verbatim import WORD_HASH, possible_starts, remaining_repeats
-from reelhouse.llm.verdicts import lookup_side, with_new_text
-from reelhouse.llm.words import WORD_PATTERN, split_words
-from reelhouse.operators.joins import join_per_key
-from reelhouse.operators.materialize import materialize
-
-_CHAIN = (
-    "source_id: long, start: int, end: int, source_start: int, source_end: int,"
-    " fragments: array<array<int>>"
-)
-_LEADS = (
-    f"doc_id long, chains array<struct<{_CHAIN}>>,"
-    " fragments array<array<long>>, shared array<array<int>>, echoed array<array<int>>"
-)
+from reelhouse.llm import seeding
+from reelhouse.llm.arrays import bounds_of
+from reelhouse.llm.batches import by_column, map_batches
+from reelhouse.llm.chaining import Alignment, align_chain, longest_through
+from reelhouse.llm.scratch import Scratch
+from reelhouse.llm.seeding import PassageRules
+from reelhouse.llm.verdicts import with_new_text
+from reelhouse.llm.word_blocks import WORD_HASH, WordBlocks
+from reelhouse.llm.words import WORD_PATTERN
+from reelhouse.operators.materialize import materialize, materialize_measuring
+
 _PASSAGE = (
     "doc_id long, source_id long, start long, end long, source_start long, source_end long,"
-    " edits long, similarity double"
+    " edits long, similarity double, is_cut boolean"
 )
-
-
-@dataclass(frozen=True)
-class PassageRules:
-    """What counts as a repeated passage. Words are parted by ASCII whitespace; A to Z are folded.
-
-    - `min_words`, `min_similarity`: the least length, and the least share of words not edited.
-    - `reach`: how far an alignment may go beyond its chain's outermost seeds.
-    """
-
-    min_words: int = 50
-    min_similarity: float = 0.8
-    reach: int = 128
-
-    def __post_init__(self) -> None:
-        if not 1 < self.min_words <= self.reach or not 0 < self.min_similarity < 1:
-            raise ValueError("A passage must have two words, lie within reach and allow for edits.")
-
-    def edits(self, words: int) -> int:
-        """The most edits that a passage of so many words may have."""
-        return int(words * (1 - self.min_similarity) + 1e-9)
-
-    def surviving(self, run_words: int) -> int:
-        """How many runs of `run_words` any passage keeps unedited, by the q-gram lemma."""
-        lengths = range(self.min_words, 2 * self.min_words + 1)
-        return min(words + 1 - run_words * (self.edits(words) + 1) for words in lengths)
-
-    @cached_property
-    def seed_words(self) -> int:
-        """The longest runs of which every passage, however long, keeps one."""
-        longest = min(int(1 / (1 - self.min_similarity) + 1e-9), self.min_words)
-        return max(words for words in range(1, longest + 1) if self.surviving(words) > 0)
-
-    @cached_property
-    def min_seeds(self) -> int:
-        return self.surviving(self.seed_words)
-
-    @cached_property
-    def min_pairs(self) -> int:
-        return self.surviving(2)
+# More words than a text can have.
+_WHOLE_TEXT = 2**29
 
 
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -97,46 +43,35 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     `start`, `end`, `source_start` and `source_end` count words, and ends are exclusive. `edits` are
     the words changed, added or left out, and `similarity` is the share of the others. Passages may
     overlap. The source is the first document with the passage's seeds, so copies name the first
-    copy. Wherever `min_words` words in a row stand in an earlier document too, each of them lies in
-    some passage. An edited passage is aligned with the first document that has all of its unedited
-    seeds; one that has just those seeds, and not the passage, hides a later one that has both.
+    copy, and of several sources for one span the smallest id is given.
 
-    Null, empty and short texts have no passages. Rows without an id cannot be named and take no
-    part. Rows that share an id are one document: they are not compared, and repeated rows add
-    nothing.
+    Wherever `min_words` words in a row stand in an earlier document too, each of them lies in some
+    passage. An edited passage is aligned with its source if that is the first to hold three of its
+    seeds, and else almost always by the further seeds.
+
+    Null, empty and short texts have no passages, and long ones are searched whole. Rows without an
+    id cannot be named and take no part. Rows that share an id are one document: they are not
+    compared, and repeated rows add nothing.
     """
+    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-    leads = materialize(map_batches(_anchors(docs, rules), partial(_leads, rules), _LEADS))
-    chains = leads.select("doc_id", F.inline("chains"))
-    # A later holder has leads of its own, so these are all the documents that may be aligned.
-    involved = leads.select("doc_id").union(chains.select("source_id")).distinct()
-    wanted = docs.join(lookup_side(involved), "doc_id", "semi")
-    words = materialize(map_texts(wanted, _word_hashes, "id long, words binary").distinct())
-
-    def with_words(rows: DataFrame, key: str, side: str) -> DataFrame:
-        start, end = (F.col(f"{side}{edge}") * WORD_HASH.itemsize for edge in ("start", "end"))
-        cut = F.substring("words", start + 1, end - start)
-        joined = rows.join(words.withColumnRenamed("id", key), key)
-        return joined.select(*rows.columns, cut.alias(f"{side}stretch"))
-
-    def align(chains: DataFrame) -> DataFrame:
-        stretches = with_words(with_words(chains, "doc_id", ""), "source_id", "source_")
-        # Aligning costs far more than a chain's size suggests, so every core gets a share.
-        tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
-        dealt = stretches.repartition(max(tasks, len(words.inputFiles())))
-        return map_batches(dealt, partial(_align, rules), _PASSAGE)
-
-    direct = materialize(_earliest(align(chains)))
-    starts = leads.select("doc_id", "shared", "echoed").where(F.size("shared") > 0)
-    texts = starts.join(words.withColumnRenamed("id", "doc_id"), "doc_id")
-    remaining = remaining_repeats(texts, direct, rules.min_words)
-    exact = remaining.selectExpr("*", "0L AS edits", "1D AS similarity")
-    found = materialize(direct.unionByName(exact))
-
-    limits = rules.min_words, rules.min_seeds, rules.edits(rules.min_words)
-    later = shared_fragments(leads.select("doc_id", "fragments"), found, *limits)
-    further = map_batches(later, partial(_further_chains, rules), f"doc_id long, {_CHAIN}")
-    return _earliest(found.unionByName(align(materialize(further))))
+    with Scratch(spark) as scratch:
+        blocks = WordBlocks.of(docs, scratch)
+        with Scratch(spark) as joins:
+            replies = blocks.join_seeds(partial(seeding.word_seeds, rules), joins)
+            more = blocks.join_further_seeds(replies, partial(seeding.further_seeds, rules), joins)
+            chained = blocks.visit([replies, more], partial(seeding.leads, rules), seeding.LEADS)
+            leads = scratch.store(chained)
+
+        near = _aligned(leads.withColumn("reach", F.lit(rules.reach)), blocks.texts(), rules)
+        found, any_cut = materialize_measuring(near, F.bool_or("is_cut"))
+        if any_cut:
+            cut = found.where("is_cut").groupBy("doc_id").agg(F.collect_set("source_id").alias("of"))
+            reach = F.when(F.array_contains("of", F.col("source_id")), _WHOLE_TEXT)
+            again = leads.join(cut, "doc_id").withColumn("reach", reach.otherwise(rules.reach))
+            whole = materialize(_aligned(scratch.store(again.drop("of")), blocks.texts(), rules))
+            found = found.join(cut, "doc_id", "anti").unionByName(whole)
+    return found.drop("is_cut")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -156,127 +91,99 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return with_new_text(rows.select("row", shortened.alias("new_text")))
 
 
-def _earliest(found: DataFrame) -> DataFrame:
-    """Of the passages with one span, that with the first source."""
-    span, source = ["doc_id", "start", "end"], ["source_id", *found.columns[4:]]
-    earliest = found.groupBy(*span).agg(F.min(F.struct(*source)).alias("source"))
-    return earliest.select(*span, "source.*").select(*found.columns)
-
-
-def _anchors(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per document, the seeds that another one has too: (place, source_id, source_place)."""
-    columns = "seed long, doc_id long, place int, is_first boolean"
-    seeds = materialize(map_texts(docs, partial(_seeds, rules), columns))
-    sources = (
-        seeds.where("is_first")
-        .groupBy("seed")
-        .agg(
-            F.min("doc_id").alias("source_id"),
-            F.min_by("place", "doc_id").alias("source_place"),
-            F.max("doc_id").alias("last_id"),
-        )
-        .where("source_id < last_id")
-        .drop("last_id")
+def _aligned(leads: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages along the leads, within each one's `reach`. `is_cut` if that was too little."""
+    size, reach = WORD_HASH.itemsize, F.col("reach")
+    length = (F.octet_length("source_words") / size).cast("int")
+    start = F.greatest(F.col("first") - F.col("source_offset") - reach, F.lit(0))
+    end = F.least(F.col("last") - F.col("source_offset") + reach, length)
+    lead = F.struct(
+        *("offset", "source_id", "source_offset", "reach", "chains"),
+        start.alias("start"),
+        length.alias("length"),
+        F.substring("source_words", start * size + 1, (end - start) * size).alias("words"),
     )
-    anchors = F.sort_array(F.collect_set(F.array("place", "source_id", "source_place")))
-    return (
-        join_per_key(seeds, sources.hint("shuffle_hash"), "seed")
+    fetched = (
+        leads.join(texts.toDF("source_id", "source_offset", "source_words"), "source_id")
+        .where(start < end)
+        .select("doc_id", lead.alias("lead"))
+        .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(anchors.alias("anchors"))
-        .where(F.size("anchors") >= rules.min_seeds)
+        .agg(F.collect_list("lead").alias("leads"))
     )
+    return map_batches(fetched.join(texts, "doc_id"), partial(_align, rules), _PASSAGE)
 
 
-def _seeds(rules: PassageRules, doc_ids: pa.Array, texts: pa.Array) -> dict:
-    words = split_words(pc.ascii_lower(texts))
-    hashes = runs = words.vocabulary_hashes()[words.codes]
-    for shift in range(1, rules.seed_words):
-        runs = combine(runs[:-1], hashes[shift:])
-    row = run_numbers(np.diff(words.bounds))
-    inside = row[: len(runs)] == row[rules.seed_words - 1 :]
-    starts = np.flatnonzero(inside)
-    seeds, rows = runs[starts], row[starts]
-    is_first = np.zeros(len(seeds), bool)
-    is_first[np.unique(combine(seeds, rows.view(np.uint64)), return_index=True)[1]] = True
-    return {
-        "seed": seeds.view(np.int64),
-        "doc_id": doc_ids.take(rows),
-        "place": starts - words.bounds[rows],
-        "is_first": is_first,
-    }
-
-
-def _leads(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[dict]:
-    """Per document: its chains and fragments, and where `min_words` may recur word for word."""
-    leads, runs = [], rules.min_words - rules.seed_words + 1
-    for doc_id, listed in zip(batch["doc_id"].to_pylist(), batch["anchors"]):
-        anchors = listed.values.flatten().to_numpy().reshape(-1, 3)
-        earlier = anchors[anchors[:, 1] < doc_id]
-        fragments = _fragments(anchors)
-        chains = list(_chains(rules, fragments[fragments[:, 0] < doc_id].tolist()))
-        shared = possible_starts(anchors[:, 0], 1, runs)
-        echoed = possible_starts(earlier[:, 0], 1, runs)
-        leads.append((doc_id, chains, fragments.tolist(), shared, echoed))
-    if leads:
-        yield dict(zip(("doc_id", "chains", "fragments", "shared", "echoed"), zip(*leads)))
-
-
-def _further_chains(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[dict]:
+def _align(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[dict]:
+    rows = []
+    for number in range(len(batch)):
+        (text,) = batch.slice(number, 1).to_pylist()
+        by_span = {}
+        for source_id, one, is_cut in sorted(_text_passages(rules, text)):
+            span, similarity = (one.x, one.x_end), 1 - one.edits / one.words()
+            row = text["doc_id"], source_id, *span, one.y, one.y_end, one.edits, similarity, is_cut
+            by_span.setdefault((span, is_cut), row)
+        rows += by_span.values()
+    yield from by_column(rows, _PASSAGE)
+
+
+def _text_passages(rules: PassageRules, text: dict) -> Iterator[tuple[int, Alignment, bool]]:
+    """(source_id, passage, is_cut) along one text's chains, the direct and heavy ones first.
+
+    A direct chain is passed over if passages from its own source hold all its seeds, and any other
+    chain if some passages do.
+    """
+    words = np.frombuffer(text["words"], WORD_HASH)
     chains = [
-        (row["doc_id"], *chain)
-        for row in batch.to_pylist()
-        for chain in _chains(rules, row["fragments"])
+        (chain, lead)
+        for lead in text["leads"]
+        if lead["offset"] == text["offset"]
+        for chain in lead["chains"]
     ]
-    yield from by_column(chains, f"doc_id, {_CHAIN.replace(':', '')}")
-
-
-def _fragments(anchors: np.ndarray) -> np.ndarray:
-    """(source_id, x, y, spread) per run of anchors that follow each other in both documents."""
-    steps = np.diff(anchors, axis=0, prepend=anchors[:1])
-    firsts = np.flatnonzero((steps != (1, 0, 1)).any(axis=1))
-    spreads = np.diff(firsts, append=len(anchors)) - 1
-    return np.column_stack([anchors[firsts][:, [1, 0, 2]], spreads])
-
-
-def _chains(rules: PassageRules, fragments: list[list[int]]) -> Iterator[tuple]:
-    """Chains wherever fragments, sorted by x, have enough seeds of one source close together."""
-    by_source = defaultdict(list)
-    for source_id, x, y, spread in fragments:
-        groups = by_source[source_id]
-        if not groups or x - groups[-1][-1].x - groups[-1][-1].spread > rules.min_words:
-            groups.append([])
-        groups[-1].append(Fragment(x, y, spread))
-    for source_id, groups in by_source.items():
-        for group in groups:
-            if sum(one.spread + 1 for one in group) < rules.min_seeds:
-                continue
-            for chain in chain_fragments(group, rules.seed_words):
-                x, y = max(chain[0].x - rules.reach, 0), max(chain[0].y - rules.reach, 0)
-                beyond = chain[-1].spread + rules.seed_words + rules.reach
-                moved = [[one.x - x, one.y - y, one.spread] for one in chain]
-                yield source_id, x, chain[-1].x + beyond, y, chain[-1].y + beyond, moved
-
-
-def _word_hashes(doc_ids: pa.Array, texts: pa.Array) -> dict:
-    words = split_words(pc.ascii_lower(texts))
-    hashes = words.vocabulary_hashes().astype(WORD_HASH)[words.codes]
-    return {"id": doc_ids, "words": binary_slices(hashes, words.bounds)}
-
 
-def _align(rules: PassageRules, batch: pa.RecordBatch) -> Iterator[dict]:
-    passages = []
-    for chain in batch.to_pylist():
-        first, second = (
-            np.frombuffer(chain[side], WORD_HASH).tolist() for side in ("stretch", "source_stretch")
+    def rank(chain: dict, lead: dict) -> tuple:
+        source = lead["source_id"], lead["source_offset"]
+        return not chain["is_direct"], -chain["weight"], source, chain["fragments"]
+
+    def bits(start: int, count: int) -> int:
+        return (1 << count) - 1 << start
+
+    covered, covered_by = 0, defaultdict(int)
+    for chain, lead in sorted(chains, key=lambda pair: rank(*pair)):
+        source_id, seeds = lead["source_id"], 0
+        for x, _, spread in chain["fragments"]:
+            seeds |= bits(x, spread + rules.seed_words)
+        if seeds & ~(covered_by[source_id] if chain["is_direct"] else covered):
+            for one, is_cut in _chain_passages(rules, words, lead, chain["fragments"]):
+                span = bits(one.x, one.x_end - one.x)
+                if span & ~covered_by[source_id]:
+                    covered, covered_by[source_id] = covered | span, covered_by[source_id] | span
+                    yield source_id, one, is_cut
+
+
+def _chain_passages(
+    rules: PassageRules, words: np.ndarray, lead: dict, fragments: list[list[int]]
+) -> Iterator[tuple[Alignment, bool]]:
+    """The passages along one chain, and whether each comes near an edge of what was compared."""
+    reach, margin = lead["reach"], rules.edits(2 * rules.min_words)
+    (x_first, y_first, _), (x_last, y_last, spread) = fragments[0], fragments[-1]
+    beyond, origin = spread + rules.seed_words + reach, lead["source_offset"]
+    x, y = max(x_first - reach, 0), max(y_first - origin - reach, 0)
+    fetched = np.frombuffer(lead["words"], WORD_HASH)[y - lead["start"] :]
+    first = words[x : x_last + beyond].tolist()
+    second = fetched[: max(y_last - origin + beyond - y, 0)].tolist()
+    if not (_may_repeat(rules, first, second) and _may_repeat(rules, second, first)):
+        return
+    chain = [[a - x, b - origin - y, spread] for a, b, spread in fragments if b >= origin]
+    for one in _passages(rules, first, second, chain):
+        sides = (
+            (one.x, x),
+            (one.y, y),
+            (len(first) - one.x_end, len(words) - x - len(first)),
+            (len(second) - one.y_end, lead["length"] - y - len(second)),
         )
-        if not (_may_repeat(rules, first, second) and _may_repeat(rules, second, first)):
-            continue
-        x, y = chain["start"], chain["source_start"]
-        for found in _passages(rules, first, second, chain["fragments"]):
-            span = x + found.x, x + found.x_end, y + found.y, y + found.y_end
-            similarity = 1 - found.edits / found.words()
-            passages.append((chain["doc_id"], chain["source_id"], *span, found.edits, similarity))
-    yield from by_column(passages, _PASSAGE)
+        is_cut = any(left < margin and outside > 0 for left, outside in sides)
+        yield Alignment(x + one.x, y + one.y, x + one.x_end, y + one.y_end, one.edits), is_cut
 
 
 def _may_repeat(rules: PassageRules, words: list[int], others: list[int]) -> bool:
@@ -292,7 +199,10 @@ def _may_repeat(rules: PassageRules, words: list[int], others: list[int]) -> boo
 def _passages(
     rules: PassageRules, first: list[int], second: list[int], chain: list[list[int]]
 ) -> list[Alignment]:
-    """The best stretches along a chain, and the longest through each fragment that they leave."""
+    """The best stretches along a chain, and the longest through each fragment that they leave.
+
+    Last come the fragments that are passages by themselves, in case those have missed a word.
+    """
     # With this penalty, a stretch scores zero at exactly the least similarity.
     penalty, bridged = 1 / (1 - rules.min_similarity), rules.edits(2 * rules.min_words)
     found = [
@@ -306,4 +216,8 @@ def _passages(
             if longest.words() >= rules.min_words:
                 found = [a for a in found if a.x < longest.x or longest.x_end < a.x_end]
                 found.append(longest)
+    for x, y, spread in chain:
+        words = spread + rules.seed_words
+        if words >= rules.min_words and first[x : x + words] == second[y : y + words]:
+            found.append(Alignment(x, y, x + words, y + words, 0))
     return found

@@ -5,10 +5,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelhouse.llm import queries
+from reelhouse.llm import queries, word_blocks
 from reelhouse.llm.arrays import winnow
 from reelhouse.llm.chaining import GAP_COST, Fragment, chain_fragments
 from reelhouse.llm.passages import find_repeated_passages, remove_passages
+from reelhouse.llm.qgram_filter import distance_within
 from tests.llm.corpus import as_tuples, documents, edit_distance, odd_rows, prose
 
 
@@ -182,3 +183,60 @@ def test_every_word_of_a_repeat_is_covered_in_texts_built_from_stock_phrases(spa
         source = texts[one.source_id].split()[one.source_start : one.source_end]
         assert one.source_id < one.doc_id and max(len(own), len(source)) >= 50
         assert one.edits > 0 or own == source
+
+
+def test_a_quotation_with_all_surviving_seeds_does_not_hide_the_source(spark):
+    passage = prose(1, 60).split()
+    # The edits are made up for the test. They leave no four words in a row before the quoted part.
+    changed = ["new" if place < 24 and place % 4 == 3 else w for place, w in enumerate(passage)]
+    texts = [f"{prose(2, 30)} {' '.join(passage[24:])}", " ".join(passage), " ".join(changed)]
+    found = find_repeated_passages(documents(spark, list(enumerate(texts))))
+    assert as_tuples(found) == [(2, 1, 0, 60, 0, 60, 6, 0.9)]
+
+
+def _links_by_brute_force(texts: list[list[str]]) -> set[tuple[int, int]]:
+    """The pairs in which some 50 words of the later text are within ten edits of the earlier."""
+    letters = {word: chr(0x10000 + n) for n, word in enumerate({w for text in texts for w in text})}
+    spelled = ["".join(map(letters.get, text)) for text in texts]
+    links = set()
+    for later, text in enumerate(spelled):
+        for earlier, known in enumerate(map(set, spelled[:later])):
+            # Each word that the other text lacks is an edit.
+            lacking = np.cumsum([0, *(letter not in known for letter in text)])
+            starts = np.flatnonzero(lacking[50:] - lacking[:-50] <= 10)
+            if any(distance_within(text[n : n + 50], spelled[earlier]) <= 10 for n in starts):
+                links.add((later, earlier))
+    return links
+
+
+def test_recall_against_brute_force_among_quotations_in_several_blocks(spark, monkeypatch):
+    draw, texts = random.Random(4), []
+    for n in range(120):
+        passage = prose(3000 + n, draw.randint(52, 90)).split()
+        # The edits are made up for the test. In every other passage they crowd into one half.
+        places = range(2, len(passage) // (1 + n % 2) - 2)
+        changed, edits = list(passage), len(passage) * (5, 10, 15)[n % 3] // 100
+        for place in sorted(draw.sample(places, edits), reverse=True):
+            changed[place : place + 1] = draw.choice([[], ["new"], ["new", changed[place]]])
+        quotations = [passage[start : start + 33] for start in range(0, len(passage) - 20, 12)]
+        for words in (*quotations, passage, draw.choice(quotations), changed):
+            texts.append([f"before{len(texts)}", *words, f"after{len(texts)}"])
+    docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    in_one_block = as_tuples(find_repeated_passages(docs))
+    expected = _links_by_brute_force(texts)
+    assert len(expected) >= 115
+    assert len(expected & {row[:2] for row in in_one_block}) >= 0.98 * len(expected)
+    monkeypatch.setattr(word_blocks, "BLOCK_TEXT_BYTES", 40_000)
+    assert as_tuples(find_repeated_passages(docs)) == in_one_block
+
+
+def test_an_alignment_goes_on_however_far_it_is_from_its_seeds(spark):
+    words = [f"w{place}" for place in range(1000)]
+    # The edits are made up for the test. Beyond 300 words, all seeds lead to the first text.
+    changed = ["new" if place % 20 == 10 else word for place, word in enumerate(words)]
+    texts = map(" ".join, (words[300:], words, changed))
+    assert as_tuples(find_repeated_passages(documents(spark, list(enumerate(texts))))) == [
+        (1, 0, 300, 1000, 0, 700, 0, 1.0),
+        (2, 0, 300, 1000, 0, 700, 35, 0.95),
+        (2, 1, 0, 1000, 0, 1000, 50, 0.95),
+    ]
