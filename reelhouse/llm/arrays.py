@@ -46,9 +46,19 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def group_equal(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that sorts the keys, and the bounds of the runs of equal keys in it."""
-    order = np.argsort(keys)
+    """An order that sorts 64-bit keys, none negative, and the bounds of the equal ones in it.
+
+    Sorting values is several times faster than sorting places, so each key first lends its lowest
+    bits to its place. For hashes, that leaves the second sort next to nothing to do.
+    """
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    labelled = keys.view(np.uint64) & ~low_bits | np.arange(len(keys), dtype=np.uint64)
+    labelled.sort()
+    order = (labelled & low_bits).view(np.int64)
     ranked, is_edge = keys[order], np.ones(len(keys) + 1, bool)
+    if (ranked[1:] < ranked[:-1]).any():
+        exact = np.argsort(ranked, kind="stable")
+        order, ranked = order[exact], ranked[exact]
     is_edge[1:-1] = ranked[1:] != ranked[:-1]
     return order, np.flatnonzero(is_edge)
 

@@ -154,19 +154,21 @@ def _ends(
     on each diagonal, and forget the diagonals that fall too far behind the best score.
     """
     front, edits, best_score = {x - y: x}, 0, float("-inf")
+    x_size, y_size, drop = len(first), len(second), penalty * drop_edits + 1e-9
     while front:
         following: dict[int, int] = {}
-        for diagonal, x in front.items():
-            y = x - diagonal
-            if x > len(first) or y > len(second):
+        for diagonal, start in front.items():
+            x, end = start, min(x_size, y_size + diagonal)
+            if x > end:
                 continue
-            while x < len(first) and y < len(second) and first[x] == second[y]:
-                x, y = x + 1, y + 1
-            score = (x + y) / 2 - penalty * edits
-            if x > front[diagonal] or not edits:
+            while x < end and first[x] == second[x - diagonal]:
+                x += 1
+            score = x - diagonal / 2 - penalty * edits
+            if x > start or not edits:
                 best_score = max(best_score, score)
-                yield x, y, edits, x - front[diagonal]
-            if score >= best_score - penalty * drop_edits - 1e-9:
+                yield x, x - diagonal, edits, x - start
+            if score >= best_score - drop:
                 for moved, reach in ((diagonal, x + 1), (diagonal + 1, x + 1), (diagonal - 1, x)):
-                    following[moved] = max(following.get(moved, 0), reach)
+                    if following.get(moved, -1) < reach:
+                        following[moved] = reach
         front, edits = following, edits + 1

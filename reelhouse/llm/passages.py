@@ -8,10 +8,12 @@
    A chain with too few equal pairs of words around it is not aligned.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from reelhouse.llm.batches import by_column, map_batches
 from reelhouse.llm.chaining import Alignment, align_chain, longest_through
 from reelhouse.llm.scratch import Scratch
 from reelhouse.llm.seeding import PassageRules
-from reelhouse.llm.verdicts import with_new_text
+from reelhouse.llm.verdicts import lookup_side, with_new_text
 from reelhouse.llm.word_blocks import WORD_HASH, WordBlocks
 from reelhouse.llm.words import WORD_PATTERN
 from reelhouse.operators.materialize import materialize, materialize_measuring
@@ -46,8 +48,8 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     copy, and of several sources for one span the smallest id is given.
 
     Wherever `min_words` words in a row stand in an earlier document too, each of them lies in some
-    passage. An edited passage is aligned with its source if that is the first to hold three of its
-    seeds, and else almost always by the further seeds.
+    passage. An edited passage is aligned with its source if that is the first to hold its seeds,
+    and where earlier quotations hold them, almost always by the further seeds.
 
     Null, empty and short texts have no passages, and long ones are searched whole. Rows without an
     id cannot be named and take no part. Rows that share an id are one document: they are not
@@ -103,8 +105,13 @@ def _aligned(leads: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFra
         length.alias("length"),
         F.substring("source_words", start * size + 1, (end - start) * size).alias("words"),
     )
+    sources = texts.toDF("source_id", "source_offset", "source_words")
+    sources, texts = (
+        words.join(lookup_side(leads.select(key).distinct()), key, "semi")
+        for words, key in ((sources, "source_id"), (texts, "doc_id"))
+    )
     fetched = (
-        leads.join(texts.toDF("source_id", "source_offset", "source_words"), "source_id")
+        leads.join(sources, "source_id")
         .where(start < end)
         .select("doc_id", lead.alias("lead"))
         .repartition("doc_id")
@@ -135,26 +142,20 @@ def _text_passages(rules: PassageRules, text: dict) -> Iterator[tuple[int, Align
     """
     words = np.frombuffer(text["words"], WORD_HASH)
     chains = [
-        (chain, lead)
+        (not is_direct, -weight, lead["source_id"], lead["source_offset"], fragments, lead)
         for lead in text["leads"]
         if lead["offset"] == text["offset"]
-        for chain in lead["chains"]
+        for is_direct, weight, fragments in json.loads(lead["chains"])
     ]
 
-    def rank(chain: dict, lead: dict) -> tuple:
-        source = lead["source_id"], lead["source_offset"]
-        return not chain["is_direct"], -chain["weight"], source, chain["fragments"]
-
     def bits(start: int, count: int) -> int:
         return (1 << count) - 1 << start
 
     covered, covered_by = 0, defaultdict(int)
-    for chain, lead in sorted(chains, key=lambda pair: rank(*pair)):
-        source_id, seeds = lead["source_id"], 0
-        for x, _, spread in chain["fragments"]:
-            seeds |= bits(x, spread + rules.seed_words)
-        if seeds & ~(covered_by[source_id] if chain["is_direct"] else covered):
-            for one, is_cut in _chain_passages(rules, words, lead, chain["fragments"]):
+    for is_indirect, _, source_id, _, fragments, lead in sorted(chains, key=lambda one: one[:-1]):
+        seeds = reduce(or_, (bits(x, spread + rules.seed_words) for x, _, spread in fragments))
+        if seeds & ~(covered if is_indirect else covered_by[source_id]):
+            for one, is_cut in _chain_passages(rules, words, lead, fragments):
                 span = bits(one.x, one.x_end - one.x)
                 if span & ~covered_by[source_id]:
                     covered, covered_by[source_id] = covered | span, covered_by[source_id] | span
@@ -172,7 +173,8 @@ def _chain_passages(
     fetched = np.frombuffer(lead["words"], WORD_HASH)[y - lead["start"] :]
     first = words[x : x_last + beyond].tolist()
     second = fetched[: max(y_last - origin + beyond - y, 0)].tolist()
-    if not (_may_repeat(rules, first, second) and _may_repeat(rules, second, first)):
+    is_thin = sum(spread + 1 for *_, spread in fragments) < rules.min_pairs
+    if is_thin and not (_may_repeat(rules, first, second) and _may_repeat(rules, second, first)):
         return
     chain = [[a - x, b - origin - y, spread] for a, b, spread in fragments if b >= origin]
     for one in _passages(rules, first, second, chain):

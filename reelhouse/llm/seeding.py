@@ -9,7 +9,7 @@ two kinds of further seeds are made, which no mere quotation holds:
   A passage keeps dozens of pairs unedited, so one in sixteen of these combinations is plenty.
 """
 
-from collections import Counter
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,19 +22,19 @@ from reelhouse.llm.batches import by_column
 from reelhouse.llm.chaining import Fragment, chain_fragments
 from reelhouse.llm.word_blocks import Block, Holders, Seeds, first_holders
 
-# Chains of one text with one source. `offset` names the text and x counts from there, while y and
-# `first` to `last`, the chains' words in the source, count in the source's block.
-LEADS = (
-    "doc_id long, offset int, source_id long, first int, last int,"
-    " chains array<struct<is_direct: boolean, weight: int, fragments: array<array<int>>>>"
-)
+# The chains of one text with one source, as a JSON list of (is_direct, weight, fragments). `offset`
+# names the text, and x counts from there. y counts in the source's block, as do `first` and `last`,
+# the bounds of the chains' words in the source.
+LEADS = "doc_id long, offset int, source_id long, first int, last int, chains string"
+
+Counts = np.ndarray | int
 
 _PAIR_CLASSES = 16
 # Distances between a seed and a pair of words are told apart in steps of so many words.
 _DISTANCE_STEP = 16
-# A run of words weighs 1 and a run with a pair 2. Chance alone rarely gives a chain more than that.
+# A run of words weighs 1 and a run with a pair 2. Chance alone rarely brings two that weigh 3.
 _PAIRED_WEIGHT = 2
-_CHAIN_WEIGHT = 3
+_SCATTERED_WEIGHT = 3
 
 
 @dataclass(frozen=True)
@@ -79,12 +79,17 @@ class PassageRules:
 
 
 class _Matches(NamedTuple):
-    """Fragments (x, y, spread) of a block's texts, each with its earlier `source`."""
+    """Fragments (x, y, spread) of a block's texts, each with its earlier `source`.
+
+    `weight` is that of all seeds that have led to a fragment, and `direct` that of the plain ones.
+    """
 
     source: np.ndarray
     x: np.ndarray
     y: np.ndarray
     spread: np.ndarray
+    weight: np.ndarray
+    direct: np.ndarray
 
     def take(self, chosen: np.ndarray) -> "_Matches":
         return _Matches(*(column[chosen] for column in self))
@@ -102,7 +107,7 @@ class _Echoes:
         seeds = word_seeds(rules, block)
         holders = first_holders(block, seeds, replies)
         slots, echoed = _held_earlier(block, seeds, holders)
-        self.matches = _joined(block, echoed, rules.seed_words)
+        self.matches = _joined(rules, block, echoed._replace(direct=echoed.weight))
         self.shared = seeds.places[holders.is_shared]
         x, span = echoed.x, rules.min_words
         is_dense = np.searchsorted(x, x + span) - np.searchsorted(x, x - span) >= rules.min_seeds
@@ -136,22 +141,22 @@ class _Echoes:
         numbers = np.repeat(np.arange(1, len(lengths) + 1), lengths)
         np.maximum.at(longest, ranges(by_length.x, lengths), numbers)
         explained_by = np.append(-1, np.unique(by_length.source, return_inverse=True)[1])[longest]
+        changes = np.flatnonzero((np.diff(explained_by) != 0) & (np.diff(rows) == 0))
+        before, after = (np.searchsorted(changes, self.anchors + side) for side in (-words, words))
+        anchors, anchor_keys = self.anchors[before < after], self.anchor_keys[before < after]
 
         pair_keys = _run_keys(self.block, 2)
-        classes, wanted = (
-            (keys % np.uint64(_PAIR_CLASSES)).astype(np.uint8)
-            for keys in (pair_keys, self.anchor_keys)
-        )
+        classes, wanted = (k.astype(np.uint8) & _PAIR_CLASSES - 1 for k in (pair_keys, anchor_keys))
         for distance in (*range(seed_words - words, -1), *range(seed_words, words - 1)):
-            chosen = np.flatnonzero(classes.take(self.anchors + distance, mode="clip") == wanted)
-            x = self.anchors[chosen]
+            chosen = np.flatnonzero(classes.take(anchors + distance, mode="clip") == wanted)
+            x = anchors[chosen]
             pair = np.clip(x + distance, 0, len(pair_keys) - 1)
             source = explained_by[x]
             is_new = (explained_by[pair] != source) | (explained_by[pair + 1] != source)
             is_inside = (pair == x + distance) & (rows[pair + (distance > 0)] == rows[x])
             chosen, x, pair = (values[is_new & is_inside] for values in (chosen, x, pair))
             step = np.uint64((distance + words) // _DISTANCE_STEP)
-            yield combine(self.anchor_keys[chosen] + step, pair_keys[pair]), x, pair
+            yield combine(anchor_keys[chosen] + step, pair_keys[pair]), x, pair
 
 
 def word_seeds(rules: PassageRules, block: Block) -> Seeds:
@@ -169,24 +174,21 @@ def further_seeds(rules: PassageRules, block: Block, replies: np.ndarray) -> See
 def leads(
     rules: PassageRules, block: Block, replies: np.ndarray, further_replies: np.ndarray
 ) -> Iterator[dict]:
-    """The `LEADS` of a block. A chain is direct if its runs of words alone weigh enough."""
-    echoes, least = _Echoes(rules, block, replies), min(_CHAIN_WEIGHT, rules.min_seeds)
-    stretches, paired = _further_matches(echoes, further_replies)
-    matches = _Matches(*map(np.concatenate, zip(echoes.matches, stretches, paired)))
-    weights = matches.spread + 1
-    weights[len(weights) - len(paired.x) :] = _PAIRED_WEIGHT
-    direct = weights * (np.arange(len(weights)) < len(echoes.matches.x))
+    """The `LEADS` of a block. A chain is direct if enough plain seeds lead to its source."""
+    echoes = _Echoes(rules, block, replies)
+    kinds = echoes.matches, *_further_matches(echoes, further_replies)
+    matches = _Matches(*map(np.concatenate, zip(*kinds)))
+    matches = _joined(rules, block, matches.take(np.argsort(matches.x)))
+    offsets = block.bounds[block.rows[matches.x]]
+    names = np.column_stack([block.ids_at(matches.x), offsets, matches.source])
+    weighed = np.column_stack([matches.x - offsets, *matches[2:]])
     rows = []
-    for group in _promising_groups(echoes, matches, weights, least):
-        found, text = matches.take(group), block.rows[matches.x[group[0]]]
-        places = np.column_stack([found.x - block.bounds[text], found.y, found.spread]).tolist()
-        chains = _chains(rules, places, weights[group].tolist(), direct[group].tolist(), least)
-        if chains:
+    for group in _promising_groups(echoes, matches):
+        if chains := _chains(rules, weighed[group].tolist()):
             first = min(chain[0].y for *_, chain in chains)
             last = max(chain[-1].y + chain[-1].spread for *_, chain in chains) + rules.seed_words
-            named = int(block.doc_ids[text]), int(block.bounds[text]), int(found.source[0])
-            rows.append((*named, first, last, chains))
-    yield from by_column(rows, "doc_id, offset, source_id, first, last, chains")
+            rows.append((*names[group[0]].tolist(), first, last, json.dumps(chains)))
+    yield from by_column(rows, LEADS)
 
 
 def _run_keys(block: Block, words: int) -> np.ndarray:
@@ -197,17 +199,31 @@ def _held_earlier(block: Block, seeds: Seeds, holders: Holders) -> tuple[np.ndar
     """Which seeds an earlier document has, and each of them as a match."""
     slots = np.flatnonzero(holders.doc_ids < block.ids_at(seeds.places))
     x, y = seeds.places[slots], holders.places[slots].astype(np.int64)
-    return slots, _Matches(holders.doc_ids[slots], x, y, np.zeros_like(x))
+    zeros = np.zeros_like(x)
+    return slots, _Matches(holders.doc_ids[slots], x, y, zeros, np.ones_like(x), zeros)
+
 
+def _stretch_starts(keys: np.ndarray, block: Block, matches: _Matches, gap: int) -> np.ndarray:
+    """Where matches, sorted by `keys` and then by x, begin a key or a text or leave a wide gap."""
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = (np.diff(keys) != 0) | (np.diff(block.rows[matches.x]) != 0)
+    shift = np.cumsum(is_first) * len(block.rows)
+    reached = np.maximum.accumulate(matches.x + matches.spread + shift) - shift
+    is_first[1:] |= matches.x[1:] - reached[:-1] > gap
+    return np.flatnonzero(is_first)
 
-def _joined(block: Block, seeds: _Matches, max_step: int) -> _Matches:
-    """Join single seeds, sorted by x, that follow each other closely on a diagonal of one source."""
-    diagonals = combine(seeds.source.view(np.uint64), (seeds.x - seeds.y).view(np.uint64))
+
+def _joined(rules: PassageRules, block: Block, matches: _Matches) -> _Matches:
+    """Join the matches, sorted by x, whose words touch on a diagonal of one source."""
+    diagonals = combine(matches.source.view(np.uint64), (matches.x - matches.y).view(np.uint64))
     order = np.argsort(diagonals, kind="stable")
-    x, is_edge = seeds.x[order], np.ones(len(order) + 1, bool)
-    is_edge[1:-1] = (np.diff(diagonals[order]) != 0) | (np.diff(block.rows[x]) != 0)
-    is_edge[1:-1] |= np.diff(x) > max_step
-    joined = seeds.take(order[is_edge[:-1]])._replace(spread=x[is_edge[1:]] - x[is_edge[:-1]])
+    matches = matches.take(order)
+    starts = _stretch_starts(diagonals[order], block, matches, rules.seed_words)
+    joined = matches.take(starts)._replace(
+        spread=np.maximum.reduceat(matches.x + matches.spread, starts) - matches.x[starts],
+        weight=np.add.reduceat(matches.weight, starts),
+        direct=np.add.reduceat(matches.direct, starts),
+    )
     return joined.take(np.argsort(joined.x))
 
 
@@ -218,46 +234,43 @@ def _further_matches(echoes: _Echoes, replies: np.ndarray) -> tuple[_Matches, _M
     slots, matches = _held_earlier(block, seeds, first_holders(block, seeds, replies))
     pairs = pairs[slots]
 
-    stretches = _joined(block, matches.take(pairs < 0), 1)
-    is_edge = np.diff(stretches.x // words, prepend=-1, append=-1) != 0
-    stretches = stretches.take(is_edge[:-1] | is_edge[1:])
-    stretches = stretches._replace(spread=stretches.spread + words - echoes.rules.seed_words)
+    whole, steps = matches.take(pairs < 0), words - echoes.rules.seed_words
+    is_edge = np.diff(whole.x // words, prepend=-1, append=-1) != 0
+    whole = whole.take(is_edge[:-1] | is_edge[1:])
 
     paired = matches.take(pairs >= 0)
     evidence = combine(paired.source.view(np.uint64), pairs[pairs >= 0].view(np.uint64))
-    return stretches, paired.take(np.unique(evidence, return_index=True)[1])
-
-
-def _promising_groups(
-    echoes: _Echoes, matches: _Matches, weights: np.ndarray, least: int
-) -> Iterator[np.ndarray]:
-    """The matches of a text with one source that lie close, weigh enough and hold an anchor."""
-    if not len(weights):
-        return
-    order = np.lexsort((matches.x, matches.source))
-    (source, x, _, spread), rows = matches.take(order), echoes.block.rows
-    is_first = np.append(True, (np.diff(source) != 0) | (np.diff(rows[x]) != 0))
-    shift = np.cumsum(is_first) * len(rows)
-    reached = np.maximum.accumulate(x + spread + shift) - shift
-    is_first[1:] |= x[1:] - reached[:-1] > echoes.rules.min_words
-    starts = np.flatnonzero(is_first)
-    anchors = np.searchsorted(echoes.anchors, x + spread + 1) - np.searchsorted(echoes.anchors, x)
-    is_kept = np.add.reduceat(weights[order], starts) >= least
-    is_kept &= np.add.reduceat(anchors, starts) > 0
-    for start, end in zip(starts[is_kept], np.append(starts[1:], len(order))[is_kept]):
-        yield order[start:end]
-
-
-def _chains(
-    rules: PassageRules, places: list[list[int]], weights: list[int], direct: list[int], least: int
-) -> list[tuple[bool, int, list[Fragment]]]:
-    """(is_direct, weight, fragments) of the collinear chains that weigh at least `least`."""
-    weight_of, direct_of = Counter(), Counter()
-    for fragment, weight, direct_weight in zip(map(Fragment._make, places), weights, direct):
-        weight_of[fragment] += weight
-        direct_of[fragment] += direct_weight
-    chains = (
-        (sum(map(direct_of.get, chain)) >= least, sum(map(weight_of.get, chain)), chain)
-        for chain in chain_fragments(sorted(weight_of), rules.seed_words)
+    paired = paired.take(np.unique(evidence, return_index=True)[1])
+    return (
+        whole._replace(spread=whole.spread + steps, weight=whole.weight + steps),
+        paired._replace(weight=paired.weight * _PAIRED_WEIGHT),
     )
-    return [chain for chain in chains if chain[1] >= least]
+
+
+def _is_evidence(rules: PassageRules, fragments: Counts, weight: Counts, direct: Counts) -> Counts:
+    """Whether matches have all the seeds of a passage, or a few that are no single short phrase."""
+    is_scattered = (fragments > 1) | (weight > direct)
+    return (weight >= rules.min_seeds) | is_scattered & (weight >= _SCATTERED_WEIGHT)
+
+
+def _promising_groups(echoes: _Echoes, matches: _Matches) -> Iterator[np.ndarray]:
+    """The matches of a text with one source that lie close, are evidence and hold an anchor."""
+    order = np.argsort(matches.source, kind="stable")
+    matches = matches.take(order)
+    starts = _stretch_starts(matches.source, echoes.block, matches, echoes.rules.min_words)
+    sizes = np.diff(starts, append=len(order))
+    before, after = np.searchsorted(echoes.anchors, [matches.x, matches.x + matches.spread + 1])
+    anchors, *weights = (np.add.reduceat(one, starts) for one in (after - before, *matches[-2:]))
+    is_kept = (anchors > 0) & _is_evidence(echoes.rules, sizes, *weights)
+    for start, size in zip(starts[is_kept], sizes[is_kept]):
+        yield order[start : start + size]
+
+
+def _chains(rules: PassageRules, weighed: list[list[int]]) -> list[tuple[bool, int, list]]:
+    """(is_direct, weight, fragments) of the collinear chains that are worth aligning."""
+    weights, chains = {Fragment(*row[:3]): row[3:] for row in weighed}, []
+    for chain in chain_fragments(sorted(weights), rules.seed_words):
+        weight, direct = map(sum, zip(*map(weights.get, chain)))
+        if _is_evidence(rules, len(chain), weight, direct):
+            chains.append((direct >= rules.min_seeds, weight, chain))
+    return chains
