@@ -17,14 +17,21 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.arrays import KeyIndex, bounds_of, combine, group_equal, run_numbers, run_sums
-from reelhouse.llm.batches import binary_slices, map_batches, map_tasks, map_texts, text_bytes
+from reelhouse.llm.arrays import (
+    KeyIndex,
+    bounds_of,
+    combine,
+    group_equal,
+    run_numbers,
+    run_sums,
+    scramble,
+)
+from reelhouse.llm.batches import map_batches, map_tasks, map_texts, text_bytes
 from reelhouse.llm.packs import (
     PACKS,
     bucket_of,
@@ -42,13 +49,17 @@ from reelhouse.operators.materialize import materialize
 
 _COUNTING_CHUNK_BYTES = 4 * 2**20
 # A bucket gets at most so many entries, or the different words of so much text.
-_BUCKET_ENTRIES = 2_000_000
+_BUCKET_ENTRIES = 1_500_000
 _BUCKET_TEXT_BYTES = 32 * 2**20
 
 _COUNT = np.dtype([("context", "<u8"), ("suffix", "<u8"), ("count", "<u4")])
 _COLD_RUN = np.dtype([("key", "<u8"), ("word_count", "<i8"), ("weight", "<f8")])
-_SUMS = ("n_known", "log_counts", "lift")
+_REQUEST = np.dtype([("key", "<u8"), ("digest", "<u8")])
+_ANSWER = np.dtype([("digest", "<u8"), ("n_known", "<i8"), ("log_counts", "<f8"), ("lift", "<f8")])
+_SUMS = _ANSWER.names[1:]
 _SHARE = "doc_id long, digest long, n_tokens long, n_known long, log_counts double, lift double"
+# A row has either a pack, of the model's runs or else of requests or answers, or a text's share.
+_MESSAGE = f"{PACKS}, is_model boolean, {_SHARE}"
 
 
 @dataclass(frozen=True)
@@ -141,11 +152,12 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         buckets_for(text_bytes(docs), 2 * _BUCKET_TEXT_BYTES),
     )
     walk = partial(_walk, broadcast(model.tree), broadcast(Sieve(model.cold_runs)), buckets)
-    requests = map_texts(docs, walk, f"bucket int, pack binary, {_SHARE}")
-    held = map_batches(model.cold_runs.fillna(0), partial(_deal_cold_runs, buckets), PACKS)
-    together = task_per_bucket(requests.unionByName(held, allowMissingColumns=True), buckets)
+    held = map_batches(model.cold_runs.fillna(0), partial(_deal_cold_runs, buckets), _MESSAGE)
+    asked = task_per_bucket(map_texts(docs, walk, _MESSAGE).union(held), buckets)
+    model_first = asked.sortWithinPartitions(F.desc("is_model"))
+    answers = task_per_bucket(map_tasks(model_first, partial(_look_up, buckets), _MESSAGE), buckets)
     with Scratch(docs.sparkSession):
-        shares = materialize(map_tasks(together.sortWithinPartitions("digest"), _look_up, _SHARE))
+        shares = materialize(map_batches(answers, _add_up, _SHARE))
 
     # Equal texts have one digest, and each of them has brought the same shares.
     is_row = F.col("n_tokens") > 0
@@ -169,7 +181,7 @@ def _listed_runs(
     """The runs that occur `least` times, given the `shorter` ones that do."""
     sieve = Sieve(shorter)
     # A candidate ends in a listed shorter run, or in one that passes the sieve by chance.
-    candidates = (shorter.agg(F.sum("count")).first()[0] or 0) + int(tokens * sieve.fill())
+    candidates = (shorter.agg(F.sum("count")).first()[0] or 0) + int(tokens * sieve.error_rate())
     find = partial(_candidates, docs.sparkSession.sparkContext.broadcast(sieve), length)
     return _counts(docs, find, buckets_for(min(candidates, tokens), _BUCKET_ENTRIES), least)
 
@@ -223,10 +235,19 @@ def _levels(runs: DataFrame, lengths: int) -> list[Runs]:
     ]
 
 
+def _messages(*parts: dict) -> dict:
+    """Parts that each have some columns of a `_MESSAGE`, end to end and with all of them."""
+    names = [column.split()[0] for column in _MESSAGE.split(",")]
+    tables = [table for table in map(pa.table, parts) if len(table)]
+    nothing = pa.table(dict.fromkeys(names, pa.nulls(0)))
+    table = pa.concat_tables([nothing, *tables], promote_options="permissive")
+    return {name: table[name].combine_chunks() for name in names}
+
+
 def _walk(
     tree: Broadcast, sieve: Broadcast, buckets: int, doc_ids: pa.Array, texts: pa.Array
 ) -> dict:
-    """Per text: a row with its sums by the hot runs, then one with its cold keys per bucket."""
+    """Each text's share by the hot runs, and the requests for the others."""
     tokens = tokenize(texts)
     levels, lift = tree.value.walk(tokens)
     row, rows, cold = run_numbers(np.diff(tokens.bounds)), [], []
@@ -234,48 +255,65 @@ def _walk(
         places = np.flatnonzero(inside & (found < 0) & sieve.value.may_hold(keys))
         rows.append(row[places])
         cold.append(keys[places])
-    cold = np.concatenate(cold)
-    cells = np.concatenate(rows) * buckets + bucket_of(cold, buckets)
-    order, bounds = group_equal(cells)
-    asking, asked = np.divmod(cells[order[bounds[:-1]]], buckets)
     spelled = texts.cast(pa.binary()).to_pylist()
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(texts))
-    hot = {
+    rows, cold = np.concatenate(rows), np.concatenate(cold)
+    by_text = np.argsort(rows, kind="stable")
+    requests = records_of(_REQUEST, cold[by_text], digests[rows[by_text]])
+    shares = {
+        "bucket": bucket_of(scramble(doc_ids.fill_null(0).to_numpy().view(np.uint64)), buckets),
+        "doc_id": doc_ids,
+        "digest": digests.view(np.int64),
         "n_tokens": np.diff(tokens.bounds),
         "n_known": run_sums(levels[0] >= 0, tokens.bounds),
         "log_counts": run_sums(tree.value.log_counts[levels[0]], tokens.bounds),
         "lift": run_sums(lift, tokens.bounds),
     }
-    return {
-        "bucket": np.append(bucket_of(digests, buckets), asked),
-        "pack": binary_slices(cold[order], np.pad(bounds, (len(texts), 0))),
-        "doc_id": pa.concat_arrays([doc_ids, pa.nulls(len(asked), doc_ids.type)]),
-        "digest": np.append(digests, digests[asking]).view(np.int64),
-        **{name: np.pad(values, (0, len(asked))) for name, values in hot.items()},
-    }
+    return _messages(shares, deal(requests, bucket_of(requests["key"], buckets)))
 
 
 def _deal_cold_runs(buckets: int, batch: pa.RecordBatch) -> Iterator[dict]:
     runs = records_of(_COLD_RUN, *(batch[name].to_numpy() for name in _COLD_RUN.names))
-    yield deal(runs, bucket_of(runs["key"], buckets))
+    packs = deal(runs, bucket_of(runs["key"], buckets))
+    yield _messages(packs | {"is_model": np.ones(len(packs["pack"]), bool)})
 
 
-def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Add to each row what its cold keys bring. The bucket's runs, without a digest, come first."""
-    packs, index = [], None
+def _look_up(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Answer the requests to one bucket of the model, whose runs come first. Shares pass on."""
+    held, index = [], None
     for batch in batches:
-        packs += batch["pack"][: batch["digest"].null_count]
-        batch = batch.slice(batch["digest"].null_count)
+        held += batch["pack"].filter(batch["is_model"])
+        batch = batch.filter(batch["is_model"].is_null())
         if not len(batch):
             continue
         if index is None:
-            runs = unpack(packs, _COLD_RUN)
-            runs = runs[np.argsort(runs["key"])]
+            runs = unpack(held, _COLD_RUN)
+            runs = runs.take(np.argsort(runs["key"]))
             index, counts = KeyIndex(runs["key"]), np.append(runs["word_count"], 0)
             values = counts > 0, np.log10(counts + 1), np.append(runs["weight"], 0)
-        found = index.find(np.frombuffer(b"".join(batch["pack"].to_pylist()), np.uint64))
-        bounds = bounds_of(pc.binary_length(batch["pack"]).to_numpy() // 8)
-        yield {name: batch[name] for name in ("doc_id", "digest", "n_tokens")} | {
-            name: batch[name].to_numpy() + run_sums(column[found], bounds)
-            for name, column in zip(_SUMS, values)
-        }
+        requests = unpack(batch["pack"].drop_null(), _REQUEST)
+        found = index.find(requests["key"].copy())
+        answers = _per_text(requests["digest"], [column[found] for column in values])
+        yield _messages(_shares(batch), deal(answers, bucket_of(answers["digest"], buckets)))
+
+
+def _add_up(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The texts' own shares, and the sums of their answers as shares without tokens."""
+    answers = unpack(batch["pack"].drop_null(), _ANSWER)
+    answers = answers.take(np.argsort(answers["digest"]))
+    sums = _per_text(answers["digest"], [answers[name] for name in _SUMS])
+    shares = {name: sums[name].copy() for name in _SUMS}
+    yield _messages(_shares(batch), shares | {"digest": sums["digest"].astype(np.int64)})
+
+
+def _shares(batch: pa.RecordBatch) -> dict:
+    rows = batch.filter(batch["pack"].is_null())
+    return dict(zip(rows.column_names, rows.columns))
+
+
+def _per_text(digests: np.ndarray, values: list[np.ndarray]) -> np.ndarray:
+    """An answer for each run of equal digests, with the sums of its `values`."""
+    is_first = np.ones(len(digests), bool)
+    is_first[1:] = digests[1:] != digests[:-1]
+    starts = np.flatnonzero(is_first)
+    return records_of(_ANSWER, digests[starts], *(np.add.reduceat(one, starts) for one in values))

@@ -10,25 +10,32 @@ _MAX_BITS = 26
 class Sieve:
     """Lets every `key` of a table pass, and some others. The keys are well-mixed 64-bit hashes.
 
-    A table that outgrows the bitmap lets more others pass, which costs time and nothing else.
+    Either half of a key sets a bit. A table that outgrows the bitmap lets more others pass, which
+    costs time and nothing else.
     """
 
     def __init__(self, rows: DataFrame):
         bits = min(rows.count().bit_length() + 6, _MAX_BITS)
-        slot = F.col("key").bitwiseAND(2**bits - 1)
+        halves = rows.select(F.explode(F.array("key", F.shiftright("key", 32))).alias("half"))
         filled = (
-            rows.groupBy(F.shiftright(slot, 6).alias("word"))
-            .agg(F.expr("bit_or(shiftleft(1L, CAST(key & 63 AS int)))").alias("bits"))
+            halves.groupBy(F.shiftright(F.col("half").bitwiseAND(2**bits - 1), 6).alias("word"))
+            .agg(F.expr("bit_or(shiftleft(1L, CAST(half & 63 AS int)))").alias("bits"))
             .toArrow()
         )
         words = np.zeros(2 ** (bits - 6), "<i8")
         words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
         self.bitmap = words.view(np.uint8)
 
-    def fill(self) -> float:
+    def error_rate(self) -> float:
         """The share of all other keys that pass."""
-        return int.from_bytes(self.bitmap.tobytes()).bit_count() / (8 * len(self.bitmap))
+        return (int.from_bytes(self.bitmap.tobytes()).bit_count() / (8 * len(self.bitmap))) ** 2
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        slots = keys.view(np.int64) & (8 * len(self.bitmap) - 1)
+        passes = self._is_set(keys.view(np.int64))
+        places = np.flatnonzero(passes)
+        passes[places] = self._is_set(keys[places].view(np.int64) >> 32)
+        return passes
+
+    def _is_set(self, halves: np.ndarray) -> np.ndarray:
+        slots = halves & (8 * len(self.bitmap) - 1)
         return (self.bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).view(bool)
