@@ -5,11 +5,14 @@ import inspect
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.functions.times import as_of_year
+from reelhouse.jobs.change_feed import read_changes
+from reelhouse.jobs.column_usage import column_usage
+from reelhouse.jobs.exports import export_rejects
 from reelhouse.jobs.lake import Lake
-from reelhouse.jobs.maintenance import backfill_years, compact_silver
+from reelhouse.jobs.maintenance import backfill_years, compact_silver, repair_silver
 from reelhouse.jobs.merges import apply_corrections, upsert_lake
 from reelhouse.jobs.quarantine import release_corrected, release_repaired
 from reelhouse.jobs.refresh import (
@@ -18,14 +21,14 @@ from reelhouse.jobs.refresh import (
     refresh_lake,
     refresh_lake_if_changed,
 )
-from reelhouse.jobs.rollback import retract_deliveries
+from reelhouse.jobs.rollback import retract_from_lake
 from reelhouse.learning.tasks import TASKS
 from reelhouse.queries import all_queries
 from reelhouse.schema import EVENT_SCHEMA, RAW_SCHEMA, UPLOAD_SCHEMA
 from reelhouse.session import build_session
 from reelhouse.sources.discovery import register_uniform_files
 from reelhouse.streaming import monitors, records
-from reelhouse.streaming.layers import ingest_files_on_arrival, run_chain, watch_raw_folder
+from reelhouse.streaming.layers import ingest_folder_on_arrival
 from reelhouse.streaming.markers import refresh_gold_on_marker
 from reelhouse.streaming.runner import await_all, watch_folder
 
@@ -64,13 +67,8 @@ def refresh(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def stream(lake: Lake, args: argparse.Namespace) -> None:
-    """Add newly arrived raw files to a streamed lake, and bring its Gold up to date."""
-    files = watch_raw_folder(lake.spark, args.raw)
-    run_chain(
-        ingest_files_on_arrival(files, lake, args.run_year, args.every, args.lossless),
-        lake,
-        args.every,
-    )
+    """Bring a lake up to date from just the raw files that were added, rewritten or deleted."""
+    await_all(ingest_folder_on_arrival(args.raw, lake, args.run_year, args.every, args.lossless))
 
 
 def follow(lake: Lake, args: argparse.Namespace) -> None:
@@ -104,8 +102,7 @@ def upsert(lake: Lake, args: argparse.Namespace) -> None:
 def retract(lake: Lake, args: argparse.Namespace) -> None:
     """Take deliveries back out of Silver. They must have been merged with --keep-history."""
     drops = lake.spark.createDataFrame([(drop,) for drop in args.drops], "drop_id long")
-    retract_deliveries(lake, drops)
-    refresh_gold_if_due(lake)
+    retract_from_lake(lake, drops)
 
 
 def backfill(lake: Lake, args: argparse.Namespace) -> None:
@@ -133,8 +130,38 @@ def compact(lake: Lake, args: argparse.Namespace) -> None:
     compact_silver(lake)
 
 
+def mend(lake: Lake, args: argparse.Namespace) -> None:
+    """Bring Silver's stored rows up to the current rules, and quarantine those that still fail."""
+    repair_silver(lake, args.run_year)
+
+
+def changes(lake: Lake, args: argparse.Namespace) -> None:
+    """List the rows that a range of Silver's commits removed and added."""
+    present(read_changes(lake.silver, args.first, args.last), args)
+
+
+def columns(lake: Lake, args: argparse.Namespace) -> None:
+    """List every column that a raw file has named, with its status and its values per table."""
+    present(column_usage(lake), args)
+
+
+def rejects(lake: Lake, args: argparse.Namespace) -> None:
+    """Write the failing rows of a Parquet table to the lake's `rejects/`, as CSV per provider."""
+    export_rejects(lake, lake.spark.read.parquet(args.raw), args.run_year)
+
+
+def superseded(lake: Lake, args: argparse.Namespace) -> None:
+    """Print the folders that only older commits need, for your retention job to expire."""
+    for table in lake.versioned_tables():
+        for folder in table.superseded_folders(args.keep):
+            print(folder)
+
+
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](spark, args.data)
+    present(all_queries()[args.name](spark, args.data), args)
+
+
+def present(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -149,8 +176,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     jobs = {}
-    changes = (upsert, retract, backfill, correct, repair, compact)
-    for job in (refresh, stream, follow, watch, *changes, suggest):
+    upkeep = (upsert, retract, backfill, correct, repair, mend, compact)
+    reports = (changes, columns, rejects, superseded)
+    for job in (refresh, stream, follow, watch, *upkeep, *reports, suggest):
         command = jobs[job] = commands.add_parser(
             job.__name__, help=job.__doc__, description=job.__doc__
         )
@@ -160,7 +188,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--run-year", type=int, default=as_of_year(), help="default: this year"
         )
-    for job in (refresh, stream, upsert, backfill):
+    for job in (refresh, stream, upsert, backfill, rejects):
         jobs[job].add_argument("--raw", required=True, help="where the raw input lies")
     for job in (refresh, stream):
         jobs[job].add_argument(
@@ -187,13 +215,17 @@ def build_parser() -> argparse.ArgumentParser:
         "--years", type=int, nargs=2, required=True, metavar=("FIRST", "LAST")
     )
     jobs[correct].add_argument("--corrections", required=True, help="where the corrections lie")
+    jobs[changes].add_argument("first", type=int, help="the first commit to report")
+    jobs[changes].add_argument("last", type=int, nargs="?", help="default: the latest")
+    jobs[superseded].add_argument("--keep", type=int, default=10, help="commits to keep readable")
 
     commands.add_parser("list", help="List the queries.")
     query = commands.add_parser("query", help="Run a query over a data folder.")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder with the input tables")
-    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
-    query.add_argument("--rows", type=int, default=20, help="rows to print if there is no --output")
+    for command in (query, jobs[changes], jobs[columns]):
+        command.add_argument("--output", help="a new folder for the whole result, as Parquet")
+        command.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     return parser
 
 

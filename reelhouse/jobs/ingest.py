@@ -1,95 +1,213 @@
-"""From raw files to a registered raw table. The files are read once."""
+"""From raw files to a registered raw table. A version of a file is parsed once.
 
-from collections.abc import Collection, Sequence
+The ledger of files is changed first, and its commits number the arrivals. Each table that is made
+from the files notes in its own commits which arrival it has come to, and catches up from there: the
+rows of files that have been replaced or deleted since go, and those of the new versions come. A run
+may therefore stop between any two tables.
+"""
+
+import dataclasses
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from reelhouse import storage
 from reelhouse.jobs.lake import Lake
 from reelhouse.operators.columns import conform
-from reelhouse.operators.materialize import materialize, materialized
-from reelhouse.schema import RECORD_KEY, TITLE_COLUMNS
+from reelhouse.operators.materialize import materialize, materialize_measuring, materialized
+from reelhouse.operators.parallelism import side_by_side
+from reelhouse.schema import ORIGIN_COLUMNS, TITLE_COLUMNS
 from reelhouse.sinks.layout import gather_into_files
-from reelhouse.sources.discovery import MAX_COLUMNS, evolve_schema, found_types, profile_columns
-from reelhouse.sources.records import (
-    SURPLUS_FIELDS,
-    malformed_records,
-    read_records,
-    records_as_table,
-)
+from reelhouse.sinks.versioned import Commit, VersionedTable
+from reelhouse.sources.arrivals import RawSource
+from reelhouse.sources.discovery import PROFILE_COLUMNS, profile_columns, profile_files
+from reelhouse.sources.records import malformed_records, read_records, records_as_table
+from reelhouse.sources.registry import ColumnRules, RawLayout, update_registry
+
+# The title columns stay text, so that an id like 007 is not mistaken for a number.
+INFERRED_TYPES = ColumnRules(required=TITLE_COLUMNS, as_text=TITLE_COLUMNS)
+ALL_TEXT = ColumnRules(required=TITLE_COLUMNS, as_text=None)
+
+
+@dataclasses.dataclass(frozen=True)
+class Intake:
+    """The `ledger` as of one `arrival`, and the last arrival that replaced or deleted any file."""
+
+    ledger: DataFrame
+    arrival: int
+    replaced_in: int
+
+    def stage(
+        self, table: VersionedTable, rows_since: Callable[[int], DataFrame], rebuild: bool = False
+    ) -> Commit | None:
+        """Stage what brings a table up to this arrival; None if it is there already.
+
+        `rows_since` gives the table's rows for the files that came after some arrival.
+        """
+        reached = arrival_of(table)
+        if rebuild:
+            return table.stage(rows_since(0))
+        if reached == self.arrival:
+            return None
+        if not reached or self.replaced_in <= reached:
+            return table.stage(rows_since(reached), ())
+        stale = self.ledger.where(F.col("replaced_in") > reached).select("object_key")
+        return table.stage_swap(materialize(stale), rows_since(reached))
+
+    def catch_up(self, table: VersionedTable, rows_since: Callable[[int], DataFrame]) -> None:
+        if staged := self.stage(table, rows_since):
+            table.publish(staged, arrival=self.arrival)
+
+
+@dataclasses.dataclass(frozen=True)
+class RawTable:
+    """The parsed `records` of the present files, and how they are laid out as raw rows.
+
+    `rebuilt_in` is the raw table's last commit that laid out all of them anew.
+    """
 
-RAW_TABLE = "raw_titles"
-MALFORMED_TABLE = "malformed_records"
-SURPLUS_TABLE = "files_with_surplus_fields"
+    records: DataFrame
+    layout: RawLayout
+    rebuilt_in: int = 0
 
+    def rows_since(self, arrival: int) -> DataFrame:
+        return self.layout.table_of(_since(self.records, arrival), _origin(self.records))
 
-def ingest_titles(lake: Lake, files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Store the files' records with just the title columns, and set malformed records aside.
 
-    Both tables carry the files' `keep` columns. Returns the titles as stored.
+def arrival_of(table: VersionedTable) -> int:
+    """The arrival that a table has come to; 0 if it was not made from the ledger's files."""
+    table.finish_interrupted_change()
+    return table.notes().get("arrival", 0)
+
+
+def take_in(lake: Lake, source: RawSource) -> Intake:
+    """Note in the ledger how the source has changed, and parse the new and the rewritten files."""
+    while True:
+        changed = _note_changes(lake.raw_files, source)
+        ledger = lake.raw_files.commit()
+        intake = Intake(lake.raw_files.read(), ledger.number, ledger.notes["replaced_in"])
+        intake.catch_up(lake.raw_records, partial(_parse, source, intake))
+        if changed != source.max_files:
+            return intake
+
+
+def update_raw_table(lake: Lake, intake: Intake, rules: ColumnRules = INFERRED_TYPES) -> RawTable:
+    """Bring the column registry, the registered raw table and the malformed records up to date.
+
+    Each row has its file's `object_key` and `drop_id`, and its `line_no`. New columns are added to
+    the table. If an arrival changes a column's type, all rows are laid out again from the records.
     """
-    with materialized(read_records(files, keep)) as records:
-        return _publish(lake, records, records_as_table(records, keep, TITLE_COLUMNS))
+    records = lake.raw_records.read()
+
+    def malformed_since(arrival: int) -> DataFrame:
+        return gather_into_files(malformed_records(_since(records, arrival)).drop("arrival"))
+
+    def columns_since(arrival: int) -> DataFrame:
+        return profile_files(_since(records, arrival), "object_key")
+
+    def store_raw() -> RawTable:
+        intake.catch_up(lake.raw_file_columns, columns_since)
+        profile = profile_columns(lake.raw_file_columns.read(), "object_key")
+        layout = update_registry(lake.column_registry, profile, rules)
+        reached = arrival_of(lake.raw)
+        rebuild = not reached or not layout.extends(lake.raw.stored_schema(), reached)
+        if staged := intake.stage(lake.raw, RawTable(records, layout).rows_since, rebuild):
+            _publish_raw(lake, staged, layout, arrival=intake.arrival)
+        lake.register(lake.raw)
+        return RawTable(records, layout, lake.raw.commit().replaced_in)
+
+    set_aside = partial(intake.catch_up, lake.malformed, malformed_since)
+    return side_by_side(lake.spark, store_raw, set_aside)[0]
 
 
 def discover_raw_table(
     lake: Lake,
     deliveries: DataFrame,
     file_key: str = "object_key",
-    *,
-    required: Sequence[str] = (),
-    as_text: Collection[str] | None = (),
-    keep_vanished: bool = True,
-    max_columns: int = MAX_COLUMNS,
+    rules: ColumnRules = ColumnRules(),
 ) -> DataFrame:
-    """Store all records as the raw table, and register it with the columns found.
+    """Replace the raw table with some files' records, without a ledger, and register it.
 
-    `deliveries` comes from `sources.folder.read_folder` or `sources.records.read_deliveries`.
+    `deliveries` comes from `sources.folder.read_folder` or `sources.records.read_deliveries`. The
+    columns of earlier runs stay. Malformed records go to a table of their own. Returns the
+    `column_name`, `data_type`, `files` and `filled_values` of the columns found.
+    """
+
+    def store_raw(records: DataFrame) -> None:
+        with materialized(profile_files(records, file_key)) as per_file:
+            profile = profile_columns(per_file, file_key)
+            layout = update_registry(lake.column_registry, profile, rules)
+        _publish_raw(lake, lake.raw.stage(layout.table_of(records, _origin(records))), layout)
 
-    The `required` columns exist even if no file has them, and with `keep_vanished` so do those of
-    earlier runs. Types are inferred, except for the columns kept `as_text`; None keeps them all as
-    text. Each row also gets its file's `file_key`, and a `drop_id` and a `line_no` unless the files
-    have such columns themselves. Malformed records go to a table of their own.
+    _store_apart(lake, deliveries, store_raw)
+    lake.register(lake.raw)
+    return lake.column_registry.read().where("files > 0").select(*PROFILE_COLUMNS)
 
-    Beyond `max_columns` names, those that the fewest files use get no column. Their fields are kept
-    in the map `_surplus_fields`, and their files are listed in `files_with_surplus_fields`.
 
-    Returns the profile of the columns found.
+def ingest_titles(lake: Lake, files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Store the files' records with just the title columns, and set malformed records aside.
+
+    Both tables carry the files' `keep` columns. Returns the titles as stored.
     """
-    known = [StructField(column, StringType()) for column in required]
-    if keep_vanished:
-        known += lake.table(RAW_TABLE, StructType()).stored_schema()
-    with materialized(deliveries) as records:
-        profile = materialize(profile_columns(records, file_key))
-        found, has_surplus = found_types(profile, max_columns)
-        schema = evolve_schema(known, found, found if as_text is None else as_text)
-
-        origin = [file_key, *(column for column in RECORD_KEY if column not in found)]
-        fields = [field for field in schema if field.name not in (*origin, SURPLUS_FIELDS)]
-        texts = records_as_table(records, origin, [field.name for field in fields], has_surplus)
-        carried = [*origin, *([SURPLUS_FIELDS] if has_surplus else [])]
-        typed = conform(texts, [*fields, *(texts.schema[column] for column in carried)])
-        stored = _publish(lake, records, typed)
-    if has_surplus or storage.exists(lake.spark, lake.path(SURPLUS_TABLE)):
-        affected = stored.where(F.isnotnull(SURPLUS_FIELDS) if has_surplus else F.lit(False))
-        lake.publish(SURPLUS_TABLE, affected.groupBy(file_key).agg(F.count("*").alias("records")))
-    lake.register(RAW_TABLE, lake.table(RAW_TABLE, typed.schema))
-    return profile
-
-
-def records_with_all_columns(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The files' well-formed records as text, with the title columns and any others found in them.
-
-    Each row also has its file's `keep` columns and its `line_no`; fields of those names give way.
+
+    def store_raw(records: DataFrame) -> None:
+        lake.raw.replace(records_as_table(records, keep, TITLE_COLUMNS))
+
+    _store_apart(lake, read_records(files, keep), store_raw)
+    return lake.raw.read()
+
+
+def records_with_all_columns(lake: Lake, files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The files' well-formed records as text, with the lake's columns and any new ones of theirs.
+
+    Each row also has its file's `keep` columns, the first of which names the file, and a `line_no`.
     """
-    records, origin = materialize(read_records(files, keep, with_headers=True)), [*keep, "line_no"]
-    found, has_surplus = found_types(profile_columns(records, keep[0]))
-    extra = [name for name in found if name not in (*TITLE_COLUMNS, *origin, SURPLUS_FIELDS)]
-    return records_as_table(records, origin, [*TITLE_COLUMNS, *extra], has_surplus)
+    records = materialize(read_records(files, keep, with_headers=True))
+    with materialized(profile_files(records, keep[0])) as per_file:
+        profile = profile_columns(per_file, keep[0])
+        layout = update_registry(lake.column_registry, profile, ALL_TEXT, complete=False)
+    return layout.table_of(records, [*keep, "line_no"])
+
+
+def _note_changes(ledger: VersionedTable, source: RawSource) -> int:
+    """Commit the changed files to the ledger, unless there are none, and return their number."""
+    ledger.finish_interrupted_change()
+    known, arrival = ledger.read(), (ledger.version() or 0) + 1
+    changes = source.changes(known)
+    if source.max_files:
+        changes = changes.limit(source.max_files)
+    replaced_in = F.when(F.isnotnull("drop_id"), arrival).otherwise(F.col("replaced_in"))
+    earlier = known.select("object_key", replaced_in.alias("replaced_in"))
+    entries = changes.join(earlier, "object_key", "left").withColumn("arrival", F.lit(arrival))
+    entries, (count, last_replaced) = materialize_measuring(
+        conform(entries, ledger.schema), F.array(F.count("*"), F.max("replaced_in"))
+    )
+    if count or arrival == 1:
+        last_replaced = max(last_replaced or 0, ledger.notes().get("replaced_in", 0))
+        others = known.join(entries, "object_key", "anti")
+        ledger.replace(others.unionByName(entries), replaced_in=last_replaced)
+    return count
+
+
+def _parse(source: RawSource, intake: Intake, since: int) -> DataFrame:
+    files = _since(intake.ledger, since).where(F.isnotnull("drop_id"))
+    return source.read(files).withColumn("arrival", F.lit(intake.arrival).cast("long"))
+
+
+def _since(rows: DataFrame, arrival: int) -> DataFrame:
+    return rows.where(F.col("arrival") > arrival)
+
+
+def _origin(records: DataFrame) -> list[str]:
+    return [name for name in records.columns if name in ORIGIN_COLUMNS]
+
+
+def _store_apart(lake: Lake, records: DataFrame, store_raw: Callable[[DataFrame], None]) -> None:
+    with materialized(records) as parsed:
+        set_aside = partial(lake.malformed.replace, gather_into_files(malformed_records(parsed)))
+        side_by_side(lake.spark, partial(store_raw, parsed), set_aside)
 
 
-def _publish(lake: Lake, records: DataFrame, titles: DataFrame) -> DataFrame:
-    lake.publish(MALFORMED_TABLE, gather_into_files(malformed_records(records)))
-    return lake.publish(RAW_TABLE, titles)
+def _publish_raw(lake: Lake, staged: Commit, layout: RawLayout, **notes: int) -> None:
+    lake.raw.publish(dataclasses.replace(staged, schema=layout.annotate(staged.schema)), **notes)

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from reelhouse import storage
+from reelhouse.plans.gold import DIMENSIONS
 from reelhouse.schema import PARTITION_COLUMNS, QUARANTINE_SCHEMA, SILVER_SCHEMA
 from reelhouse.sinks.gold import Gold
 from reelhouse.sinks.table import Table
+from reelhouse.sinks.versioned import VersionedTable
 from reelhouse.sources import catalog
-from reelhouse.storage import WorkFolder
+from reelhouse.sources.arrivals import LEDGER_SCHEMA
+from reelhouse.sources.registry import REGISTRY_SCHEMA
 
 # A folder name cannot tell an empty partition value from null, so this column does.
 EMPTY_TYPE = StructField("_type_part_is_empty", BooleanType())
@@ -28,11 +32,39 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, WorkFolder(spark, "lake").path)
+        return cls(spark, storage.WorkFolder(spark, "lake").path)
 
     @property
-    def silver(self) -> Table:
-        return self.table("silver", SILVER_SCHEMA, PARTITION_COLUMNS)
+    def raw_files(self) -> VersionedTable:
+        """The ledger of the raw files' versions; see `sources.arrivals`."""
+        return self.versioned("raw_files", StructType.fromDDL(LEDGER_SCHEMA))
+
+    @property
+    def raw_records(self) -> VersionedTable:
+        """The present files' records as they were parsed, each with its `arrival`."""
+        return self.versioned("raw_records", StructType())
+
+    @property
+    def raw_file_columns(self) -> VersionedTable:
+        """The columns that each present file names; see `discovery.profile_files`."""
+        return self.versioned("raw_file_columns", StructType())
+
+    @property
+    def column_registry(self) -> VersionedTable:
+        """Every name that a raw file has used; see `sources.registry`."""
+        return self.versioned("column_registry", StructType.fromDDL(REGISTRY_SCHEMA))
+
+    @property
+    def raw(self) -> VersionedTable:
+        return self.versioned("raw_titles", StructType())
+
+    @property
+    def malformed(self) -> VersionedTable:
+        return self.versioned("malformed_records", StructType())
+
+    @property
+    def silver(self) -> VersionedTable:
+        return self.versioned("silver", SILVER_SCHEMA, PARTITION_COLUMNS)
 
     @property
     def silver_history(self) -> Table:
@@ -40,8 +72,8 @@ class Lake:
         return self.table("silver_history", StructType.fromDDL("merge long"), ("merge",))
 
     @property
-    def quarantine(self) -> Table:
-        return self.table("quarantine", QUARANTINE_SCHEMA)
+    def quarantine(self) -> VersionedTable:
+        return self.versioned("quarantine", QUARANTINE_SCHEMA)
 
     @property
     def gold(self) -> Gold:
@@ -53,6 +85,18 @@ class Lake:
     def table(self, name: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> Table:
         return Table(self.spark, self.path(name), schema, partition_by)
 
+    def versioned(
+        self, name: str, schema: StructType, partition_by: tuple[str, ...] = ()
+    ) -> VersionedTable:
+        path, known_as = self.path(name), catalog.qualified(self._database, name)
+        return VersionedTable(self.spark, path, schema, partition_by, catalog_name=known_as)
+
+    def versioned_tables(self) -> list[VersionedTable]:
+        """Silver, and every other table that has a commit."""
+        names = storage.children(self.spark, self.silver.log_folder.rpartition("/")[0])
+        others = (self.versioned(name, StructType()) for name in names if name != "silver")
+        return [self.silver, *others]
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace an unpartitioned table, mark it complete and return it as stored."""
         table = self.table(name, rows.schema)
@@ -66,7 +110,6 @@ class Lake:
         An empty `type_part` is stored as null. With `keep_empty_types`, `as_delivered` restores it.
         """
         self.silver.replace(self.noting_empty_types(rows) if keep_empty_types else rows)
-        self.silver.mark_complete()
 
     @staticmethod
     def noting_empty_types(rows: DataFrame) -> DataFrame:
@@ -81,6 +124,11 @@ class Lake:
         type_part = F.when(F.col(EMPTY_TYPE.name), "").otherwise(F.col("type_part"))
         return stored.withColumn("type_part", type_part).drop(EMPTY_TYPE.name)
 
+    @classmethod
+    def for_gold(cls, stored: DataFrame) -> DataFrame:
+        """Just the id of stored Silver rows, and what Gold counts them by."""
+        return cls.as_delivered(stored).select("show_id", *DIMENSIONS)
+
     def ready_silver_for_change(self) -> None:
         """Complete an interrupted change, and refuse a Silver that no refresh has finished."""
         self.silver.finish_interrupted_change()
@@ -94,16 +142,18 @@ class Lake:
 
     def catalog_name(self, name: str) -> str:
         """A table's full name in the catalog. The database is created if it is missing."""
-        database = self.database or f"lake_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
-        catalog.create_database(self.spark, database, self.path("_database"))
-        return catalog.qualified(database, name)
+        catalog.create_database(self.spark, self._database, self.path("_database"))
+        return catalog.qualified(self._database, name)
 
-    def register(self, name: str, table: Table) -> str:
-        """Register a stored table and its partitions as they are now; return its full name."""
-        full_name = self.catalog_name(name)
-        schema = table.stored_schema()
-        catalog.register_table(self.spark, full_name, table.path, schema, table.partition_by)
-        return full_name
+    def register(self, table: VersionedTable) -> str:
+        """Register a table and its partitions, from now on; return its full name."""
+        catalog.create_database(self.spark, self._database, self.path("_database"))
+        table.register()
+        return table.catalog_name
 
     def register_silver(self) -> str:
-        return self.register("silver", self.silver)
+        return self.register(self.silver)
+
+    @property
+    def _database(self) -> str:
+        return self.database or f"lake_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"

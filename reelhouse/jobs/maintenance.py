@@ -1,14 +1,24 @@
 """Upkeep of the stored Silver table that leaves most of its files alone."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.jobs.decisions import honour_decisions
 from reelhouse.jobs.lake import Lake
+from reelhouse.jobs.refresh import commit_layers, refresh_gold_if_due
 from reelhouse.operators.columns import conform
+from reelhouse.operators.materialize import materialized
+from reelhouse.plans.repairs import KEPT, QUARANTINED, REPAIRED, as_quarantined, mend_rows
 from reelhouse.plans.silver import silver_rows
 from reelhouse.schema import PARTITION_COLUMNS
 from reelhouse.sinks.gold import MAX_ROWS_PER_FILE
-from reelhouse.sinks.layout import file_statistics
+from reelhouse.sinks.layout import file_statistics, gather_into_files, pack_into_files
+from reelhouse.sinks.versioned import Commit
+
+# True in the Silver rows that `repair_silver` has changed.
+WAS_REPAIRED = "_was_repaired"
 
 
 def backfill_years(lake: Lake, raw: DataFrame, first: int, last: int, run_year: int) -> None:
@@ -17,7 +27,7 @@ def backfill_years(lake: Lake, raw: DataFrame, first: int, last: int, run_year:
     stale = lake.silver.partitions_of(stored.where(F.col("year_part").between(first, last)))
     # A valid row's partition is its release year, which Spark can test before cleaning the row.
     rebuilt = silver_rows(raw, run_year).where(F.col("release_year").between(first, last))
-    lake.silver.rewrite(conform(rebuilt, stored.schema), stale)
+    lake.silver.rewrite(conform(honour_decisions(lake, rebuilt), stored.schema), stale)
 
 
 def compact_silver(lake: Lake, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
@@ -26,14 +36,52 @@ def compact_silver(lake: Lake, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> No
     Afterwards a partition has fewer than twice the files that it needs, and as a rule no spare one.
     """
     silver = lake.silver.capped(max_rows_per_file)
-    stored = lake.open_silver()
+    lake.ready_silver_for_change()
+    if not silver.commit().partitions:
+        return
     needed = F.ceil(F.col("row_count") / max_rows_per_file)
-    untidy = file_statistics(stored, PARTITION_COLUMNS).where(
+    untidy = file_statistics(silver.read_partitions(with_files=True), PARTITION_COLUMNS).where(
         (F.col("file_count") >= 2 * needed) | (F.col("largest_file_rows") > max_rows_per_file)
     )
-    partitions = silver.partitions_of(untidy)
-    if partitions:
-        silver.rewrite(stored.where(silver.in_partitions(partitions)))
+    if partitions := silver.partitions_of(untidy):
+        rows = silver.read_partitions(partitions, with_files=True)
+        packed = pack_into_files(rows, PARTITION_COLUMNS, max_rows_per_file).drop("_metadata")
+        silver.publish(silver.stage(packed, partitions, arranged=True))
+
+
+def repair_silver(lake: Lake, run_year: int) -> None:
+    """Bring the stored rows up to the current rules, quarantine those that fail, and update Gold.
+
+    This needs no raw files. Rows move to their right partitions, and only the partitions that held
+    a faulty row are written again. Quarantine gets its rows first and notes which Silver they came
+    from, so a run that stops halfway loses none and repeats none. A second run finds nothing to do.
+    """
+    silver, stored = lake.silver, lake.open_silver()
+    version = silver.version()
+
+    def mended(rows: DataFrame) -> DataFrame:
+        return mend_rows(lake.as_delivered(rows), run_year)
+
+    def stage_silver(faulty: DataFrame) -> Commit | None:
+        touched = silver.partitions_of(faulty.select("_stored_in.*"))
+        before = F.col(WAS_REPAIRED) if WAS_REPAIRED in stored.columns else F.lit(False)
+        rows = mended(silver.read_partitions(touched)).where(F.col("action") != QUARANTINED)
+        rows = rows.withColumn(WAS_REPAIRED, (F.col("action") == REPAIRED) | before)
+        rows = rows.drop("action", "validation_error", "_stored_in")
+        return silver.stage(rows, touched) if touched else None
+
+    def stage_quarantine(faulty: DataFrame) -> Commit | None:
+        quarantine, failing = lake.quarantine, faulty.where(F.col("action") == QUARANTINED)
+        quarantine.finish_interrupted_change()
+        is_done = quarantine.notes().get("repair_of") == version
+        if is_done or quarantine.version() and failing.isEmpty():
+            return None
+        return quarantine.stage(gather_into_files(as_quarantined(failing.drop(WAS_REPAIRED))), ())
+
+    with materialized(mended(stored).where(F.col("action") != KEPT)) as faulty:
+        stages = partial(stage_silver, faulty), partial(stage_quarantine, faulty)
+        commit_layers(lake, *stages, repair_of=version)
+    refresh_gold_if_due(lake)
 
 
 def partition_sizes(silver: DataFrame) -> DataFrame:

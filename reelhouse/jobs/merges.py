@@ -1,33 +1,42 @@
-"""Changing stored Silver by id. Only the partitions that hold or receive such ids are rewritten."""
+"""Changing stored Silver by id. Only the partitions that hold such ids are rewritten."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.jobs.decisions import record_corrections, with_corrections, without_retracted
 from reelhouse.jobs.ingest import records_with_all_columns
 from reelhouse.jobs.lake import Lake
-from reelhouse.jobs.refresh import refresh_gold_if_due
+from reelhouse.jobs.refresh import refresh_gold_if_due, shift_gold
 from reelhouse.operators.columns import conform, widened
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize
+from reelhouse.operators.parallelism import side_by_side
 from reelhouse.plans.corrections import correct_silver, silver_edits
-from reelhouse.plans.gold import DIMENSIONS
 from reelhouse.plans.silver import build_silver
 from reelhouse.plans.versions import merge_changes
 from reelhouse.schema import RECORD_KEY, VERSION_ORDER
 from reelhouse.sinks.layout import gather_into_files
+from reelhouse.sinks.versioned import Commit
 from reelhouse.sources.landing import UPLOAD_ORDER
 
+# Silver's note of the commits whose merges have their versions in `silver_history`.
+KEPT_MERGES = "merges_with_history"
+
 
 @dataclass(frozen=True)
-class Merge:
-    """The id and Gold dimensions of the rows that a merge removed, and the rows it added."""
+class Change:
+    """The id and Gold dimensions of the rows that a `commit` removed, and the rows it added."""
 
+    commit: int
     removed: DataFrame
     added: DataFrame
 
+
+class Merge(Change):
     def label(self, merged: DataFrame) -> DataFrame:
         """The merged table with each row's `action`: updated, inserted or kept."""
         actions = (
@@ -54,27 +63,30 @@ def upsert_silver(
     Columns that Silver or Quarantine lack are added, and those that the rows lack are null in them.
     With `keep_history` the merge can later be undone by `rollback.retract_deliveries`.
 
-    Merging the same rows again changes nothing. The result is what `Gold.update` needs.
+    Retracted deliveries and withdrawn titles stay out, and corrections hold. Merging the same rows
+    again changes nothing. Each row is written once, and a merge that fails leaves Silver as it was.
     """
     silver = lake.silver
     versions, rejects = build_silver(raw, run_year)
-    stored = lake.open_silver()
+    versions, stored = without_retracted(lake, versions), lake.open_silver()
     stored = conform(stored, widened(stored.schema, versions.schema))
-    replaced, added = merge_changes(stored, versions, order)
-    if keep_history:
-        delivered = conform(versions, stored.schema).withColumn("was_delivered", F.lit(True))
-        history = delivered.unionByName(replaced.withColumn("was_delivered", F.lit(False)))
-        merge = F.lit(silver.version()).cast("long")
-        lake.silver_history.replace_partitions(history.withColumn("merge", merge))
-    removed = materialize(replaced.select("show_id", *DIMENSIONS))
-    touched = silver.partitions_of(removed.unionByName(added.select(*removed.columns)))
-    kept = join_per_key(
-        stored.where(silver.in_partitions(touched)), added.select("show_id"), "show_id", "anti"
-    )
-    lake.quarantine.append_missing(gather_into_files(rejects), record_key)
-    lake.quarantine.mark_complete()
-    silver.rewrite(kept.unionByName(added), touched)
-    return Merge(removed, added)
+
+    def stage_merge() -> tuple[Commit, Merge]:
+        replaced, added = merge_changes(stored, with_corrections(lake, versions), order)
+        removed = materialize(lake.for_gold(replaced))
+        staged = silver.stage_swap(added.select("show_id"), added, silver.partitions_of(removed))
+        if keep_history:
+            delivered = conform(versions, stored.schema).withColumn("was_delivered", F.lit(True))
+            history = delivered.unionByName(replaced.withColumn("was_delivered", F.lit(False)))
+            number = F.lit(staged.number).cast("long")
+            lake.silver_history.replace_partitions(history.withColumn("merge", number))
+        return staged, Merge(staged.number, removed, added)
+
+    set_aside = partial(lake.quarantine.append_missing, gather_into_files(rejects), record_key)
+    (staged, merge), _ = side_by_side(lake.spark, stage_merge, set_aside)
+    kept = [*staged.notes.get(KEPT_MERGES, []), *[staged.number] * keep_history]
+    silver.publish(staged, **{KEPT_MERGES: kept})
+    return merge
 
 
 def upsert_uploads(lake: Lake, uploads: DataFrame, run_year: int) -> Merge:
@@ -82,7 +94,7 @@ def upsert_uploads(lake: Lake, uploads: DataFrame, run_year: int) -> Merge:
 
     Of an id's valid records the one uploaded last counts, and within a file the one written last.
     """
-    raw = records_with_all_columns(uploads, ["file_id", "uploaded_at"])
+    raw = records_with_all_columns(lake, uploads, ["file_id", "uploaded_at"])
     order, record_key = (*UPLOAD_ORDER, "line_no"), ("file_id", "line_no")
     merge = upsert_silver(lake, raw, run_year, order=order, record_key=record_key)
     lake.register_silver()
@@ -90,31 +102,31 @@ def upsert_uploads(lake: Lake, uploads: DataFrame, run_year: int) -> Merge:
 
 
 def upsert_lake(lake: Lake, raw: DataFrame, run_year: int, keep_history: bool = False) -> None:
-    """Merge deliveries into Silver, and bring Gold up to date from the changed rows alone.
+    """Merge deliveries into Silver, and bring Gold up to date from the changed rows alone."""
+    follow_with_gold(lake, upsert_silver(lake, raw, run_year, keep_history=keep_history))
 
-    That is sound only if Gold matched Silver before. If it did not, as after a run that stopped
-    between the two, Gold is counted afresh.
-    """
-    lake.ready_silver_for_change()
-    before = lake.silver.version()
-    merge = upsert_silver(lake, raw, run_year, keep_history=keep_history)
-    if lake.gold.silver_version() != before:
+
+def follow_with_gold(lake: Lake, change: Change) -> None:
+    """Shift Gold by just the rows of a change. If Gold was behind before it, catch up in full."""
+    lake.gold.finish_interrupted_update()
+    if lake.gold.silver_version() == change.commit - 1:
+        lake.register_silver()
+        shift_gold(lake, change.removed, change.added, change.commit)
+    else:
         refresh_gold_if_due(lake)
-        return
-    lake.register_silver()
-    lake.gold.update(f"after-{before}", merge.removed, merge.added)
-    lake.gold.record_silver_version(lake.silver.version())
 
 
 def apply_corrections(lake: Lake, corrections: DataFrame) -> DataFrame:
     """Withdraw titles and overwrite their optional text columns as the editors ask.
 
-    Applying the same corrections again changes nothing. Returns each corrected `show_id` with its
-    number of `corrected_fields`.
+    The corrections are kept in the lake. Of all that a field has had, the last issued counts, also
+    for rows that later merges, retractions and refreshes bring. Applying the same corrections again
+    changes nothing. Returns each corrected `show_id` with its number of `corrected_fields`.
     """
-    silver = lake.silver
-    edits = materialize(silver_edits(corrections))
-    stored = lake.open_silver()
+    silver, stored = lake.silver, lake.open_silver()
+    titles = corrections.select("show_id").distinct()
+    concerned = join_per_key(record_corrections(lake, corrections), titles, "show_id", "semi")
+    edits = materialize(silver_edits(concerned))
     touched = silver.partitions_of(join_per_key(stored, edits, "show_id", "semi"))
-    silver.rewrite(correct_silver(stored.where(silver.in_partitions(touched)), edits), touched)
+    silver.rewrite(correct_silver(silver.read_partitions(touched), edits), touched)
     return edits.select("show_id", F.col("fields_set").alias("corrected_fields"))

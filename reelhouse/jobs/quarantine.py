@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.jobs.decisions import honour_decisions
 from reelhouse.jobs.lake import Lake
 from reelhouse.jobs.refresh import publish_with_markers
 from reelhouse.operators.columns import conform, quoted
@@ -17,11 +18,13 @@ from reelhouse.plans.corrections import (
 )
 from reelhouse.plans.quality import rejected_drops
 from reelhouse.plans.silver import as_silver, judge_titles
-from reelhouse.schema import RECORD_KEY
+from reelhouse.schema import DEFAULTED_COLUMNS, RECORD_KEY, TITLE_COLUMNS
 
 # The reason given to every row of a delivery that is held back as a whole.
 REJECTED_DROP = "REJECTED_DROP"
 
+_UNCORRECTED = tuple(name for name in TITLE_COLUMNS if name not in DEFAULTED_COLUMNS)
+
 
 def publish_accepted_drops(
     lake: Lake, raw: DataFrame, run_year: int, max_invalid_percent: int = 20
@@ -120,7 +123,9 @@ def _release(lake: Lake, judged: DataFrame, untouched: DataFrame) -> None:
     """
     released = conform(judged.where("is_valid"), untouched.schema).drop("validation_error")
     lake.ready_silver_for_change()
-    lake.silver.append_missing(as_silver(released), RECORD_KEY)
-    lake.silver.mark_complete()
+    released = honour_decisions(lake, as_silver(released))
+    # Rows that a repair of Silver quarantined have no record key, and are known by their values.
+    key = [name for name in (*RECORD_KEY, *_UNCORRECTED) if name in released.columns]
+    lake.silver.append_missing(released, key)
     remaining = conform(judged.where("NOT is_valid"), untouched.schema)
-    lake.quarantine.rewrite(untouched.unionByName(remaining))
+    lake.quarantine.replace(untouched.unionByName(remaining))

@@ -1,18 +1,29 @@
-"""The full refresh: raw files, then Silver and Quarantine, then Gold."""
+"""Bringing the layers in step with the raw files: raw, then Silver and Quarantine, then Gold."""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse import storage
 from reelhouse.functions.times import as_of_year
-from reelhouse.jobs.ingest import RAW_TABLE, discover_raw_table
+from reelhouse.jobs.decisions import honour_decisions
+from reelhouse.jobs.ingest import (
+    INFERRED_TYPES,
+    Intake,
+    RawTable,
+    arrival_of,
+    take_in,
+    update_raw_table,
+)
 from reelhouse.jobs.lake import Lake
 from reelhouse.operators.materialize import materialized
+from reelhouse.operators.parallelism import side_by_side
 from reelhouse.plans.gold import gold_totals
-from reelhouse.plans.silver import rejected_titles, silver_rows
-from reelhouse.schema import TITLE_COLUMNS
+from reelhouse.plans.silver import build_silver, rejected_titles, silver_rows
 from reelhouse.sinks.layout import gather_into_files
-from reelhouse.sources.folder import folder_fingerprint, read_folder
-from reelhouse.sources.records import read_deliveries
+from reelhouse.sinks.versioned import Commit, VersionedTable
+from reelhouse.sources.arrivals import FileTable, RawFolder, RawSource
+from reelhouse.sources.registry import ColumnRules
 
 
 def refresh_lake(
@@ -24,20 +35,16 @@ def refresh_lake(
     database: str | None = None,
     lossless: bool = False,
 ) -> Lake:
-    """Rebuild the whole lake from the raw folder as it is now.
+    """Rebuild the lake from the raw folder as it is now.
 
-    `raw_folder` is the folder's path, or its files as a table of `object_key` and `body`. Every
-    table is replaced, so files that were rewritten or deleted leave no trace. A stage that fails
-    raises, and the later stages do not run.
+    `raw_folder` is the folder's path, or its files as a table of `object_key` and `body`. Only the
+    files that have changed since the last run are parsed. Silver, Quarantine and Gold are replaced,
+    so files that were rewritten or deleted leave no row, while their columns stay, deprecated. A
+    stage that fails raises, the later stages do not run, and every table stays readable.
     """
     lake = Lake(spark, lake_folder, database)
-    is_path = isinstance(raw_folder, str)
-    deliveries = read_folder(spark, raw_folder) if is_path else read_deliveries(raw_folder)
-    # The title columns stay text, so that an id like 007 is not mistaken for a number.
-    discover_raw_table(
-        lake, deliveries, required=TITLE_COLUMNS, as_text=TITLE_COLUMNS, keep_vanished=False
-    )
-    refresh_from_table(lake, lake.catalog_name(RAW_TABLE), run_year, lossless=lossless)
+    source = RawFolder(spark, raw_folder) if isinstance(raw_folder, str) else FileTable(raw_folder)
+    _rebuild(lake, take_in(lake, source), run_year or as_of_year(), lossless)
     return lake
 
 
@@ -46,18 +53,36 @@ def refresh_lake_if_changed(
 ) -> bool:
     """Rebuild the lake if files were added, rewritten or deleted since, and say whether it did.
 
-    The folder's state is noted only after a whole refresh, so one that failed is tried again.
+    A refresh that failed is taken up again at the stage where it stopped.
     """
-    seen_file, state = lake.path("_raw_folder_state"), folder_fingerprint(lake.spark, raw_folder)
-    if storage.read_text(lake.spark, seen_file) == state:
-        return False
-    refresh_lake(
-        lake.spark, raw_folder, lake.folder, run_year, database=lake.database, lossless=lossless
-    )
-    storage.write_text(lake.spark, seen_file, state)
+    intake = take_in(lake, RawFolder(lake.spark, raw_folder))
+    if arrival_of(lake.silver) == intake.arrival:
+        return refresh_gold_if_due(lake)
+    _rebuild(lake, intake, run_year or as_of_year(), lossless)
     return True
 
 
+def apply_file_changes(
+    lake: Lake,
+    source: RawSource,
+    run_year: int,
+    *,
+    lossless: bool = False,
+    columns: ColumnRules = INFERRED_TYPES,
+) -> None:
+    """Reach the tables that `refresh_lake` would make, from the changed files alone.
+
+    The records of new and rewritten files are judged and added. Only the partitions that hold rows
+    of replaced or deleted files are written again, and Gold is shifted by the difference. The
+    tables are made anew from the stored records only if the rules or a column's type have changed.
+    """
+    intake, rules = take_in(lake, source), [run_year, lossless]
+    if arrival_of(lake.silver) != intake.arrival or lake.silver.notes()["rules"] != rules:
+        raw = update_raw_table(lake, intake, columns)
+        _extend_layers(lake, intake, raw, run_year, lossless)
+    refresh_gold_if_due(lake)
+
+
 def refresh_from_table(
     lake: Lake, raw_table: str, run_year: int | None = None, *, lossless: bool = False
 ) -> None:
@@ -82,23 +107,40 @@ def refresh_silver(
     The raw table is scanned once for each, which costs less than caching it. `run_year` is by
     default the current year.
     """
-    raw, run_year = lake.spark.table(raw_table), run_year or as_of_year()
-    silver = silver_rows(raw, run_year)
-    publish_with_markers(lake, silver, rejected_titles(raw, run_year, lossless), quarantine_files)
+    layers = build_silver(lake.spark.table(raw_table), run_year or as_of_year(), lossless)
+    publish_with_markers(lake, *layers, quarantine_files)
 
 
 def publish_with_markers(
-    lake: Lake, silver: DataFrame, quarantine: DataFrame, quarantine_files: int | None = None
+    lake: Lake,
+    silver: DataFrame,
+    quarantine: DataFrame,
+    quarantine_files: int | None = None,
+    **notes: object,
 ) -> None:
-    """Replace both tables, then mark both.
+    """Replace both tables, then mark both."""
+    commit_layers(
+        lake,
+        partial(lake.silver.stage, honour_decisions(lake, silver)),
+        partial(lake.quarantine.stage, gather_into_files(quarantine, quarantine_files)),
+        **notes,
+    )
 
-    Silver's old marker goes with its old files, before anything else changes, and its new marker
-    comes last. So whenever that marker exists, both tables are whole and from the same run.
+
+def commit_layers(
+    lake: Lake,
+    stage_silver: Callable[[], Commit | None],
+    stage_quarantine: Callable[[], Commit | None],
+    **notes: object,
+) -> None:
+    """Write both tables side by side, and publish them only if both writes have succeeded.
+
+    Silver comes last, so its commit and its marker mean that Quarantine is complete too.
     """
-    lake.silver.replace(silver)
-    lake.quarantine.replace(gather_into_files(quarantine, quarantine_files))
-    lake.quarantine.mark_complete()
-    lake.silver.mark_complete()
+    staged = side_by_side(lake.spark, stage_quarantine, stage_silver)
+    for table, commit in zip((lake.quarantine, lake.silver), staged):
+        if commit:
+            table.publish(commit, **notes)
 
 
 def refresh_gold(lake: Lake, silver_table: str) -> None:
@@ -108,17 +150,62 @@ def refresh_gold(lake: Lake, silver_table: str) -> None:
 
 
 def refresh_gold_if_due(lake: Lake) -> bool:
-    """Refresh Gold if Silver has a marker that Gold has not seen yet, and say whether it did.
+    """Bring Gold up to Silver's last commit, and say whether there was anything to do.
 
-    Data files alone start nothing, so after a failed Silver run Gold keeps its last good state.
-    So it does if a run begins to replace Silver while it is being counted.
+    Data files alone start nothing, so after a failed Silver run Gold keeps its last good state. A
+    Silver that has been replaced is counted afresh. Otherwise the stored counts are shifted by the
+    files in which the two commits differ, and only the groups that this changes are emitted.
     """
-    version = lake.silver.version()
-    if version is None or lake.gold.silver_version() == version:
+    gold, commit = lake.gold, lake.silver.commit()
+    gold.finish_interrupted_update()
+    counted = gold.silver_version()
+    if commit is None or counted == commit.number:
         return False
-    with materialized(gold_totals(lake.spark.table(lake.register_silver()))) as totals:
-        if lake.silver.version() != version:
+    lake.register_silver()
+    if counted and counted >= commit.replaced_in:
+        shift_gold(lake, *lake.silver.differences(counted, commit.number), commit.number)
+        return True
+    with materialized(gold_totals(lake.as_delivered(lake.silver.read(commit.number)))) as totals:
+        # Another program overwrites the very files that have just been counted.
+        if not commit.folder and lake.silver.version() != commit.number:
             return False
-        lake.gold.publish(totals)
-    lake.gold.record_silver_version(version)
+        gold.publish(totals, commit.number)
     return True
+
+
+def shift_gold(lake: Lake, removed: DataFrame, added: DataFrame, silver_version: int) -> None:
+    """Move Gold on to a commit of Silver, by the stored rows that have gone and come since."""
+    rows = lake.as_delivered(removed), lake.as_delivered(added)
+    lake.gold.update(lake.gold.change_to(silver_version), *rows, silver_version)
+
+
+def _rebuild(lake: Lake, intake: Intake, run_year: int, lossless: bool) -> None:
+    notes = _progress(intake, update_raw_table(lake, intake), run_year, lossless)
+    layers = build_silver(lake.spark.table(lake.raw.catalog_name), run_year, lossless)
+    publish_with_markers(lake, *layers, **notes)
+    refresh_gold_if_due(lake)
+
+
+def _extend_layers(
+    lake: Lake, intake: Intake, raw: RawTable, run_year: int, lossless: bool
+) -> None:
+    notes = _progress(intake, raw, run_year, lossless)
+
+    def valid_since(arrival: int) -> DataFrame:
+        return honour_decisions(lake, silver_rows(raw.rows_since(arrival), run_year))
+
+    def failing_since(arrival: int) -> DataFrame:
+        return gather_into_files(rejected_titles(raw.rows_since(arrival), run_year, lossless))
+
+    def stage(table: VersionedTable, rows_since: Callable[[int], DataFrame]) -> Commit | None:
+        noted = table.notes() if arrival_of(table) else notes
+        is_outdated = any(noted[key] != notes[key] for key in ("rules", "raw_layout"))
+        return intake.stage(table, rows_since, is_outdated)
+
+    silver = partial(stage, lake.silver, valid_since)
+    commit_layers(lake, silver, partial(stage, lake.quarantine, failing_since), **notes)
+
+
+def _progress(intake: Intake, raw: RawTable, run_year: int, lossless: bool) -> dict[str, object]:
+    """What Silver and Quarantine note, so that `apply_file_changes` can go on from there."""
+    return {"arrival": intake.arrival, "rules": [run_year, lossless], "raw_layout": raw.rebuilt_in}

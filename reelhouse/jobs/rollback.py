@@ -2,46 +2,59 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from reelhouse.jobs.decisions import record_retractions, with_corrections
 from reelhouse.jobs.lake import Lake
+from reelhouse.jobs.merges import KEPT_MERGES, Change, follow_with_gold
 from reelhouse.operators.columns import conform
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize
 from reelhouse.operators.ranking import latest_per_key
-from reelhouse.schema import RAW_SCHEMA, VERSION_ORDER
+from reelhouse.schema import VERSION_ORDER
 
-RETRACTED_DROPS = "retracted_drops"
 
+class Retraction(Change):
+    """The rows that a retraction removed, and those it restored, each with its `outcome`."""
 
-def retract_deliveries(lake: Lake, drops: DataFrame) -> DataFrame:
+    def outcomes(self) -> DataFrame:
+        """Each `show_id` that fell back, with its `outcome`: other_delivery or restored."""
+        return self.added.select("show_id", "outcome").distinct()
+
+
+def retract_deliveries(lake: Lake, drops: DataFrame) -> Retraction:
     """Make Silver what it would be had the deliveries with these `drop_id`s never been merged.
 
     A title whose row came from one of them falls back to its newest version from another delivery,
-    or else to the rows that it had before its first merge, or else disappears. The merges must have
+    or else to the rows that it had before its first merge, or else disappears. Editors' corrections
+    are applied to what comes back, and later merges leave the deliveries out. The merges must have
     run with `keep_history`. Retractions add up, and repeating one changes nothing.
-
-    Returns each `show_id` that fell back, with its `outcome`: other_delivery or restored.
     """
     silver, stored = lake.silver, lake.open_silver()
-    if "drop_id" not in lake.silver_history.stored_schema().names:
+    merges = silver.notes().get(KEPT_MERGES)
+    if not merges:
         raise RuntimeError(f"No merge into {silver.path} has kept its history.")
-    ledger = lake.table(RETRACTED_DROPS, StructType([RAW_SCHEMA["drop_id"]]))
-    ledger.append_missing(drops.select("drop_id").dropna().distinct(), ["drop_id"])
-    retracted = ledger.read()
-
-    bad_rows = join_per_key(stored, retracted, "drop_id", "semi")
-    affected = materialize(bad_rows.select("show_id").distinct())
-    history = materialize(join_per_key(lake.silver_history.read(), affected, "show_id", "semi"))
-    fallbacks = materialize(_fallbacks(history, retracted))
-    outcomes = fallbacks.select("show_id", "outcome").distinct()
-
-    held = join_per_key(stored, affected, "show_id", "semi").select(*silver.partition_by)
-    touched = silver.partitions_of(held.union(fallbacks.select(*silver.partition_by)))
-    kept = join_per_key(stored.where(silver.in_partitions(touched)), retracted, "drop_id", "anti")
-    kept = join_per_key(kept, outcomes, "show_id", "anti")
-    silver.rewrite(kept.unionByName(conform(fallbacks, stored.schema)), touched)
-    return outcomes
+    retracted = record_retractions(lake, drops)
+
+    bad_rows = join_per_key(stored, retracted, "drop_id", "semi").select("show_id", "drop_id")
+    affected = materialize(bad_rows.distinct())
+    history = lake.silver_history.read().where(F.col("merge").isin(merges))
+    versions = materialize(join_per_key(history, affected.select("show_id"), "show_id", "semi"))
+    fallbacks = materialize(with_corrections(lake, _fallbacks(versions, retracted)))
+
+    # A title can still have the row that it falls back to, as after a release from Quarantine.
+    going = affected.union(fallbacks.select(*affected.columns))
+    removed = materialize(lake.for_gold(join_per_key(stored, going, going.columns, "semi")))
+    restored = conform(fallbacks, stored.schema)
+    staged = silver.stage_swap(going, restored, silver.partitions_of(removed))
+    silver.publish(staged)
+    return Retraction(staged.number, removed, fallbacks)
+
+
+def retract_from_lake(lake: Lake, drops: DataFrame) -> Retraction:
+    """Retract deliveries from Silver, and shift Gold by the removed and the restored rows alone."""
+    retraction = retract_deliveries(lake, drops)
+    follow_with_gold(lake, retraction)
+    return retraction
 
 
 def _fallbacks(history: DataFrame, retracted: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 
 def quoted(name: str) -> str:
@@ -12,11 +12,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def sql_text(value: str) -> str:
-    """An SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that filters are not pushed through.
 
@@ -31,19 +26,23 @@ def move_to_end(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     present = rows.columns
     last = [name for name in columns if name in present]
     first = [name for name in present if name not in last]
-    return rows.selectExpr(*map(quoted, first + last))
+    return rows.select(*map(quoted, first + last))
 
 
 def conform(rows: DataFrame, fields: Iterable[StructField]) -> DataFrame:
     """Exactly the given columns, in their order and types; null where the rows lack one."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({quoted(field.name) if field.name in present else 'NULL'}"
-            f" AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-            for field in fields
-        )
-    )
+    present = {field.name: field.dataType for field in rows.schema}
+    wanted = [(field.name, field.dataType) for field in fields]
+
+    def column(name: str, data_type: DataType) -> Column | str:
+        if present.get(name) == data_type:
+            return quoted(name)
+        value = F.col(quoted(name)) if name in present else F.lit(None)
+        return value.cast(data_type).alias(name)
+
+    if wanted == list(present.items()):
+        return rows
+    return rows.select(*(column(*field) for field in wanted))
 
 
 def widened(known: Iterable[StructField], more: Iterable[StructField]) -> StructType:

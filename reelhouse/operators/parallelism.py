@@ -1,8 +1,10 @@
-"""Sharing out work whose input is small but whose output is not, which Spark cannot foresee."""
+"""Sharing out work in ways that Spark cannot foresee."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import join_per_key
@@ -13,6 +15,13 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object], threads: int = 8) -> list:
+    """Run independent steps at once, and return their results or raise when all have ended."""
+    with ThreadPoolExecutor(threads) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256
 ) -> DataFrame:

@@ -80,15 +80,19 @@ def build_gold(silver: DataFrame) -> dict[str, DataFrame]:
 
 
 def shift_totals(totals: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """Each group's `total_before` and `total_after` some Silver rows are removed and added."""
-    changes = project_gold_input(removed).withColumn("_sign", F.lit(-1))
-    changes = changes.unionByName(project_gold_input(added).withColumn("_sign", F.lit(1)))
-    shifts = gold_totals(changes, F.col("_sign")).withColumn("_before", F.lit(0))
+    """Each group's `total_before`, its `removed_rows` and `added_rows`, and its `total_after`."""
+    counts = {
+        "total_before": totals,
+        "removed_rows": gold_totals(removed),
+        "added_rows": gold_totals(added),
+    }
+    parts = (rows.withColumnRenamed("total_titles", name) for name, rows in counts.items())
+    after = F.col("total_before") - F.col("removed_rows") + F.col("added_rows")
     return (
-        totals.withColumn("_before", F.col("total_titles"))
-        .unionByName(shifts)
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
         .groupBy(*TOTALS_KEY)
-        .agg(F.sum("_before").alias("total_before"), F.sum("total_titles").alias("total_after"))
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+        .withColumn("total_after", after)
     )
 
 

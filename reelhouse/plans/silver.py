@@ -164,6 +164,13 @@ def rejected_titles(raw: DataFrame, run_year: int, lossless: bool = False) -> Da
     return convert_other_columns(quarantine_rows(checked, title_rules(run_year), lossless))
 
 
+def rejects_as_delivered(raw: DataFrame, run_year: int) -> DataFrame:
+    """The rows that are not valid, unconverted, with all their reasons in `validation_error`."""
+    checked = convert_checked_columns(raw.withColumn("_delivered", F.struct("*")))
+    rejects = quarantine_rows(checked, title_rules(run_year))
+    return rejects.select("_delivered.*", "validation_error")
+
+
 def drop_helpers(rows: DataFrame) -> DataFrame:
     return rows.drop(*HELPER_COLUMNS)
 

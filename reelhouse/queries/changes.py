@@ -4,19 +4,26 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
+from reelhouse.jobs.change_feed import read_changes
+from reelhouse.jobs.exports import export_rejects, read_rejects
 from reelhouse.jobs.lake import Lake
-from reelhouse.jobs.maintenance import backfill_years, compare_partition_sizes, partition_sizes
-from reelhouse.jobs.merges import apply_corrections, upsert_silver, upsert_uploads
+from reelhouse.jobs.maintenance import (
+    WAS_REPAIRED,
+    backfill_years,
+    compare_partition_sizes,
+    partition_sizes,
+    repair_silver,
+)
+from reelhouse.jobs.merges import apply_corrections, upsert_lake, upsert_silver, upsert_uploads
 from reelhouse.jobs.quarantine import release_corrected, release_repaired
 from reelhouse.jobs.refresh import refresh_gold, refresh_silver
-from reelhouse.jobs.rollback import retract_deliveries
-from reelhouse.operators.columns import conform, widened
+from reelhouse.jobs.rollback import retract_deliveries, retract_from_lake
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize
 from reelhouse.plans.gold import DIMENSIONS
 from reelhouse.plans.quality import failing_drops
+from reelhouse.plans.repairs import KEPT, QUARANTINED, REPAIRED
 from reelhouse.plans.silver import silver_rows, valid_titles
 from reelhouse.plans.versions import (
     compare_catalogs,
@@ -35,6 +42,7 @@ from reelhouse.queries.inputs import (
 )
 from reelhouse.schema import RECORD_KEY, SILVER_COLUMNS, SILVER_SCHEMA, VERSION_ORDER
 from reelhouse.sources.datasets import load_table
+from reelhouse.sources.registry import field
 
 
 def latest_title_versions(
@@ -81,11 +89,61 @@ def silver_rollback(
     lake = lake_with_stored_silver(spark, data_folder, keep_empty_types=True)
     raw = raw_titles(spark, data_folder)
     upsert_silver(lake, raw, run_year, keep_history=True)
-    outcomes = retract_deliveries(lake, failing_drops(raw, run_year, max_invalid_percent))
+    drops = failing_drops(raw, run_year, max_invalid_percent)
+    outcomes = retract_deliveries(lake, drops).outcomes()
     stored = lake.as_delivered(lake.silver.read()).select(*SILVER_COLUMNS)
     return join_per_key(stored, outcomes, "show_id", "left").fillna({"outcome": "untouched"})
 
 
+def gold_after_rollback(
+    spark: SparkSession, data_folder: str, max_invalid_percent: int = 20, run_year: int = RUN_YEAR
+) -> DataFrame:
+    """Retract the merged deliveries with too many bad rows, and show how that shifts Gold."""
+    lake = lake_with_stored_silver(spark, data_folder, keep_empty_types=True)
+    raw = raw_titles(spark, data_folder)
+    upsert_lake(lake, raw, run_year, keep_history=True)
+    retract_from_lake(lake, failing_drops(raw, run_year, max_invalid_percent))
+    return lake.gold.last_update().withColumnRenamed("added_rows", "restored_rows")
+
+
+def silver_change_feed(
+    spark: SparkSession,
+    data_folder: str,
+    first_commit: int = 2,
+    last_commit: int | None = None,
+    max_invalid_percent: int = 20,
+    run_year: int = RUN_YEAR,
+) -> DataFrame:
+    """Merge, correct, retract and merge again, and list the rows that each commit changed."""
+    lake, raw = lake_with_stored_silver(spark, data_folder), raw_titles(spark, data_folder)
+    lake.register_silver()
+    upsert_silver(lake, raw, run_year, keep_history=True)
+    apply_corrections(lake, load_table(spark, data_folder, "title_corrections"))
+    retract_deliveries(lake, failing_drops(raw, run_year, max_invalid_percent))
+    upsert_silver(lake, raw, run_year, keep_history=True)
+    return read_changes(lake.silver, first_commit, last_commit, SILVER_SCHEMA)
+
+
+def silver_repair(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
+    """Bring the stored Silver up to the current rules, and return what became of each row."""
+    lake = lake_with_stored_silver(spark, data_folder)
+    repair_silver(lake, run_year)
+    stored = lake.silver.read().unionByName(lake.quarantine.read(), allowMissingColumns=True)
+    was_repaired = F.col(WAS_REPAIRED) if WAS_REPAIRED in stored.columns else F.lit(False)
+    action = F.when(F.isnotnull("validation_error"), QUARANTINED).when(was_repaired, REPAIRED)
+    action = action.otherwise(KEPT).alias("action")
+    return stored.select(*SILVER_COLUMNS, action, "validation_error")
+
+
+def provider_reject_export(
+    spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR
+) -> DataFrame:
+    """Write each provider's failing records as CSV files, and return them as read back."""
+    lake = Lake.scratch(spark)
+    export_rejects(lake, raw_titles(spark, data_folder), run_year)
+    return read_rejects(lake)
+
+
 def silver_schema_evolution(
     spark: SparkSession,
     data_folder: str,
@@ -98,8 +156,9 @@ def silver_schema_evolution(
     is_early = F.col("uploaded_at") < second_merge_from
     upsert_uploads(lake, uploads.where(is_early), run_year)
     merge = upsert_uploads(lake, uploads.where(~is_early), run_year)
-    shown = widened(SILVER_SCHEMA, (StructField(name, StringType()) for name in ADDED_COLUMNS))
-    return merge.label(conform(lake.as_delivered(spark.table(lake.catalog_name("silver"))), shown))
+    stored = lake.as_delivered(spark.table(lake.catalog_name("silver")))
+    added = (field(stored, name) for name in ADDED_COLUMNS)
+    return merge.label(stored.select(*SILVER_COLUMNS, *added))
 
 
 def gold_incremental_update(
@@ -110,7 +169,8 @@ def gold_incremental_update(
     refresh_gold(lake, registered(lake, data_folder, "silver_titles"))
     stored = silver_titles(spark, data_folder).select("show_id", *DIMENSIONS)
     removed, added = merge_changes(stored, silver_rows(raw_titles(spark, data_folder), run_year))
-    return lake.gold.update("merge of raw_titles", removed, added)
+    lake.gold.update("merge of raw_titles", removed, added)
+    return lake.gold.last_update().drop("removed_rows", "added_rows")
 
 
 def silver_apply_corrections(spark: SparkSession, data_folder: str) -> DataFrame:

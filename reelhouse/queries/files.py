@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.jobs.ingest import RAW_TABLE, discover_raw_table, ingest_titles
+from reelhouse.jobs.ingest import ALL_TEXT, discover_raw_table, ingest_titles
 from reelhouse.jobs.lake import Lake
 from reelhouse.plans.notices import creation_notices, publication_latency
 from reelhouse.plans.uploads import audit_uploads, column_changes, malformed_by_provider
@@ -10,6 +10,7 @@ from reelhouse.schema import TITLE_COLUMNS
 from reelhouse.sources.datasets import load_table
 from reelhouse.sources.landing import current_files
 from reelhouse.sources.records import is_csv, is_jsonl, read_deliveries
+from reelhouse.sources.registry import field
 
 # The columns that providers have added over time and that reports use.
 ADDED_COLUMNS = ("audio_language", "critic_score", "episodes")
@@ -42,10 +43,10 @@ def raw_table_discovery(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def schema_drift_union(spark: SparkSession, data_folder: str) -> DataFrame:
     """Register the current raw files as one table of text with the union of their columns."""
-    lake, shown = Lake.scratch(spark), (*TITLE_COLUMNS, *ADDED_COLUMNS)
-    records = _current_records(spark, data_folder)
-    discover_raw_table(lake, records, "file_id", required=shown, as_text=None)
-    return spark.table(lake.catalog_name(RAW_TABLE)).select("file_id", *shown)
+    lake = Lake.scratch(spark)
+    discover_raw_table(lake, _current_records(spark, data_folder), "file_id", ALL_TEXT)
+    raw = spark.table(lake.raw.catalog_name)
+    return raw.select("file_id", *(field(raw, name) for name in (*TITLE_COLUMNS, *ADDED_COLUMNS)))
 
 
 def schema_change_log(spark: SparkSession, data_folder: str) -> DataFrame:

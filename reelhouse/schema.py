@@ -50,6 +50,17 @@ DERIVED_COLUMNS = (
 # Names one delivered record. Rows that agree in it are the same record, delivered again.
 RECORD_KEY = ("drop_id", "line_no")
 
+# What the lake notes about where a record from a file came from.
+ORIGIN_COLUMNS = ("object_key", "file_id", "uploaded_at", *RECORD_KEY)
+
+# The names of the columns that the lake and its jobs add to a record. No provider can have them.
+RESERVED_COLUMNS = (
+    *ORIGIN_COLUMNS,
+    *DERIVED_COLUMNS,
+    *("audience_group", "is_valid", "error_before", "rejected", "withdrawn", "edits", "fields_set"),
+    *("place", "merge", "was_delivered", "action", "outcome", "commit_no", "row_change"),
+)
+
 # Decides which of a title's records is the newest; a null edit time is the oldest.
 VERSION_ORDER = ("updated_at", *RECORD_KEY)
 
@@ -76,7 +87,7 @@ RAW_SCHEMA = _schema(
     },
 )
 
-# The raw folder's upload history, and the storage notices.
+# The raw folder's upload history, the storage notices, and the editors' corrections.
 UPLOAD_SCHEMA = (
     "file_id bigint, object_key string, provider string, uploaded_at timestamp, body string"
 )
@@ -84,6 +95,10 @@ EVENT_SCHEMA = (
     "event_id bigint, event_time timestamp, event_source string, detail_type string, "
     "detail struct<bucket: struct<name: string>, object: struct<key: string, size: bigint>>"
 )
+CORRECTION_SCHEMA = (
+    "correction_id bigint, show_id string, op string, field_name string, new_value string, "
+    "issued_at timestamp"
+)
 
 SILVER_COLUMNS = (
     "rating",

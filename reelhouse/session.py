@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A partitioned write opens a file per folder, which is worth sharing out even for few bytes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # By default every folder that is listed gets a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # The JVM would interpret longer generated methods, which is slower than not fusing them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams with large state then upload what a batch changed, not a snapshot per batch.

@@ -1,18 +1,21 @@
 """The stored Gold layer: four summary tables and a status."""
 
-from concurrent.futures import ThreadPoolExecutor
+import json
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import quote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reelhouse import storage
+from reelhouse.operators.parallelism import side_by_side
 from reelhouse.plans.gold import (
     DIMENSIONS,
     SUMMARIES,
+    TOTALS_KEY,
     combine_summaries,
     shift_totals,
     split_totals,
@@ -26,7 +29,7 @@ GOLD_INCOMPLETE = "GOLD_INCOMPLETE"
 MAX_ROWS_PER_FILE = 500_000
 PARTITIONING = {"titles_by_year_type": ("year_part",)}
 
-_APPLIED_MARKER = "_APPLIED"
+_SHIFT_COUNTS = ("total_before", "removed_rows", "added_rows", "total_after")
 
 
 def write_status_text(spark: SparkSession, folder: str, status: str) -> None:
@@ -46,29 +49,76 @@ class Gold:
         partition_by = PARTITIONING.get(summary, ())
         return Table(self.spark, f"{self.path}/{summary}", schema, partition_by, MAX_ROWS_PER_FILE)
 
-    def publish(self, totals: DataFrame) -> None:
+    def publish(self, totals: DataFrame, silver_version: int | None = None) -> None:
         """Withdraw the status, replace the four summaries, and only then write the status again.
 
         After a failure in between, the status says GOLD_INCOMPLETE until a refresh has succeeded.
         The totals are read four times, so they should come from storage.
         """
-        self._finish_interrupted_update()
-        self._write(totals)
-
-    def update(self, change_id: str, removed: DataFrame, added: DataFrame) -> DataFrame:
+        self.finish_interrupted_update()
+        self._record_silver_version(None)
+        self._write(totals, SUMMARIES)
+        self._record_silver_version(silver_version)
+
+    def update(
+        self,
+        change_id: str,
+        removed: DataFrame,
+        added: DataFrame,
+        silver_version: int | None = None,
+    ) -> DataFrame:
         """Shift the stored counts by some removed and added Silver rows, once per `change_id`.
 
-        The new counts are recorded under that id before any summary is touched. An update that is
-        interrupted is completed from its record, and one that is repeated finds it applied.
-        Returns the record: each group's `total_before` and `total_after`.
+        The new counts are stored before any summary is touched. An update that is interrupted is
+        completed from them, and one that is repeated finds itself applied. Only the summaries in
+        which a count changes are written. Returns the update's `changes`.
         """
-        self._finish_interrupted_update()
-        record = self._update_record(change_id)
-        if not storage.exists(self.spark, f"{record.path}/{_APPLIED_MARKER}"):
-            record.replace(shift_totals(self.read(), removed, added))
-            storage.write_text(self.spark, self._last_update_file, change_id)
-            self._finish_interrupted_update()
-        return record.read(record.schema)
+        self.finish_interrupted_update()
+        if not self._is_applied(change_id):
+            self._shifts("next").replace(shift_totals(self.read(), removed, added))
+            update = json.dumps([change_id, silver_version])
+            storage.write_text(self.spark, self._last_update_file, update)
+            self.finish_interrupted_update()
+        return self.changes(change_id)
+
+    def finish_interrupted_update(self) -> None:
+        update = storage.read_text(self.spark, self._last_update_file)
+        change_id, silver_version = json.loads(update) if update else (None, None)
+        if change_id is None or self._is_applied(change_id):
+            return
+        staged, emitted = self._shifts("next"), self._changes(change_id)
+        shifts = staged.read(staged.schema)
+        changed = shifts.where("total_before != total_after")
+        names = [row.summary for row in changed.select("summary").distinct().collect()]
+        totals = shifts.withColumnRenamed("total_after", "total_titles").where("total_titles > 0")
+        side_by_side(
+            self.spark,
+            partial(self._write, totals, names if self.status() else SUMMARIES),
+            partial(emitted.replace, changed),
+        )
+        self._record_silver_version(silver_version)
+        emitted.mark_complete()
+
+    @staticmethod
+    def change_to(silver_version: int) -> str:
+        """The `change_id` of the update that brings Gold to a commit of Silver."""
+        return f"silver-{silver_version}"
+
+    def changes(self, change_id: str) -> DataFrame:
+        """Just the groups whose count an update changed, in the columns of `last_update`."""
+        table = self._changes(change_id)
+        return table.read(table.schema)
+
+    def last_update(self) -> DataFrame:
+        """Every group's `total_before`, `removed_rows`, `added_rows` and stored `total_after`."""
+        table = self._shifts("next")
+        stored = self.read().withColumnRenamed("total_titles", "total_after")
+        rows = table.read(table.schema).drop("total_after")
+        return (
+            rows.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*TOTALS_KEY)
+            .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _SHIFT_COUNTS))
+        )
 
     def read_summary(self, summary: str) -> DataFrame:
         table = self.table(summary)
@@ -84,16 +134,16 @@ class Gold:
         return status_file and storage.read_text(self.spark, status_file).strip()
 
     def silver_version(self) -> int | None:
-        """The version of Silver that the stored counts were last recorded to match."""
+        """The commit of Silver that the stored counts match, if that is known."""
         recorded = storage.read_text(self.spark, self._silver_version_file)
         return int(recorded) if recorded else None
 
-    def record_silver_version(self, version: int) -> None:
-        storage.write_text(self.spark, self._silver_version_file, str(version))
+    def _record_silver_version(self, version: int | None) -> None:
+        storage.write_text(self.spark, self._silver_version_file, str(version or ""))
 
     @property
     def _silver_version_file(self) -> str:
-        return f"{self.path}/_silver_version"
+        return f"{self.path}/_silver_commit"
 
     @property
     def _status_folder(self) -> str:
@@ -101,36 +151,29 @@ class Gold:
 
     @property
     def _last_update_file(self) -> str:
-        return f"{self.path}/_updates/last"
+        return f"{self.path}/_updates/last.json"
 
-    def _update_record(self, change_id: str) -> Table:
-        counts = [StructField(name, LongType()) for name in ("total_before", "total_after")]
-        dimensions = [SILVER_SCHEMA[name] for name in DIMENSIONS]
+    def _shifts(self, name: str) -> Table:
+        counts = [StructField(count, LongType()) for count in _SHIFT_COUNTS]
+        dimensions = [SILVER_SCHEMA[dimension] for dimension in DIMENSIONS]
         schema = StructType([StructField("summary", StringType()), *dimensions, *counts])
-        return Table(self.spark, f"{self.path}/_updates/change-{quote(change_id, safe='')}", schema)
+        return Table(self.spark, f"{self.path}/_updates/{name}", schema)
 
-    def _finish_interrupted_update(self) -> None:
-        change_id = storage.read_text(self.spark, self._last_update_file)
-        if not change_id:
-            return
-        record = self._update_record(change_id)
-        applied = f"{record.path}/{_APPLIED_MARKER}"
-        if not storage.exists(self.spark, applied):
-            totals = record.read(record.schema).withColumnRenamed("total_after", "total_titles")
-            self._write(totals.where(F.col("total_titles") > 0))
-            storage.write_text(self.spark, applied)
-
-    def _write(self, totals: DataFrame) -> None:
+    def _changes(self, change_id: str) -> Table:
+        return self._shifts(f"change-{quote(change_id, safe='')}")
+
+    def _is_applied(self, change_id: str) -> bool:
+        return storage.exists(self.spark, f"{self._changes(change_id).path}/{SUCCESS_MARKER}")
+
+    def _write(self, totals: DataFrame, names: Iterable[str]) -> None:
         summaries = split_totals(totals)
         if self.status():
             write_status_text(self.spark, self._status_folder, GOLD_INCOMPLETE)
 
-        @inheritable_thread_target(self.spark)
         def replace(summary: str) -> None:
             table = self.table(summary)
             table.replace(summaries[summary])
             table.mark_complete()
 
-        with ThreadPoolExecutor(len(summaries)) as pool:
-            list(pool.map(replace, summaries))
+        side_by_side(self.spark, *(partial(replace, name) for name in names))
         write_status_text(self.spark, self._status_folder, GOLD_STATUS)

@@ -2,18 +2,17 @@
 
 import dataclasses
 import json
-import re
 import secrets
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from reelhouse import storage
-from reelhouse.operators.columns import conform, quoted, widened
-from reelhouse.operators.joins import join_per_key
-from reelhouse.sinks.layout import cluster_by_keys, pack_into_files
+from reelhouse.operators.columns import conform, widened
+from reelhouse.sinks.layout import cluster_by_keys
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -21,20 +20,9 @@ SUCCESS_MARKER = "_SUCCESS"
 Partition = dict[str, object]
 
 
-def _folder_name(column: str, value: object) -> str:
-    """The name that Spark gives the folder of a partition value."""
-    text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-    escaped = re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", text)
-    return f"{column}={escaped}"
-
-
 @dataclasses.dataclass(frozen=True)
-class Table:
-    """A stored table. `schema` types its partition columns and describes it until it is written.
-
-    Only `rewrite` renews the completion marker by itself. After other writes the job calls
-    `mark_complete`, once everything that belongs together is written.
-    """
+class ParquetFolder:
+    """Where and how rows are stored. `schema` types the partition columns and an empty table."""
 
     spark: SparkSession
     path: str
@@ -42,15 +30,55 @@ class Table:
     partition_by: tuple[str, ...] = ()
     max_rows_per_file: int = 0
 
-    def capped(self, max_rows_per_file: int) -> "Table":
-        """The same table, with a cap on each file's rows. A rewrite fills its files up to it."""
+    def capped(self, max_rows_per_file: int) -> Self:
+        """The same table, with a cap on each file's rows."""
         return dataclasses.replace(self, max_rows_per_file=max_rows_per_file)
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows arranged to give few files per partition; as they are if there are none."""
+        return cluster_by_keys(rows, *self.partition_by) if self.partition_by else rows
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that the rows belong in: one small record per folder."""
+        if not self.partition_by:
+            return [] if rows.isEmpty() else [{}]
+        found = rows.select(*self.partition_by).distinct().collect()
+        return [
+            {name: None if value == "" else value for name, value in row.asDict().items()}
+            for row in found
+        ]
+
+    def in_partitions(self, partitions: Sequence[Partition]) -> Column:
+        """A filter that Spark answers from folder names, without opening other partitions."""
+        key_type = StructType([self.schema[name] for name in self.partition_by]).simpleString()
+        wanted = F.from_json(F.lit(json.dumps(list(partitions))), f"array<{key_type}>")
+        return F.array_contains(wanted, F.struct(*self.partition_by))
+
+    def _beside(self, kind: str) -> str:
+        """A folder for this table that an overwrite of the table's own does not touch."""
+        parent, _, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent or '.'}/{kind}/{name}"
+
+    def _partition_columns_last(self, schema: StructType) -> StructType:
+        data_fields = [field for field in schema if field.name not in self.partition_by]
+        return StructType(data_fields + [self.schema[name] for name in self.partition_by])
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.partitionBy(*self.partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        return writer.options(compression="snappy", maxRecordsPerFile=self.max_rows_per_file)
+
+
+class Table(ParquetFolder):
+    """A table that is changed in place, so that any Parquet reader can take its folder as it is.
+
+    Only `rewrite` renews the completion marker by itself. After other writes the job calls
+    `mark_complete`, once everything that belongs together is written.
+    """
+
     def stored_schema(self) -> StructType:
         """The columns of all stored files, extra ones included, then the partition columns."""
-        found = self._written_schema() or self.schema
-        data_fields = [field for field in found if field.name not in self.partition_by]
-        return StructType(data_fields + [self.schema[name] for name in self.partition_by])
+        return self._partition_columns_last(self._written_schema() or self.schema)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """All stored rows; none if nothing was written yet. A `schema` saves looking it up."""
@@ -62,134 +90,50 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table, and its marker, with rows that do not depend on it."""
         self.finish_interrupted_change()
-        self._overwrite(self.clustered(rows), "static")
+        self._overwrite(rows, "static")
 
     def append(self, rows: DataFrame) -> None:
         self.finish_interrupted_change()
         self._writer(self.clustered(self._admit(rows))).mode("append").parquet(self.path)
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet, so that doing it twice does no harm.
-
-        The keys are looked for only in the partitions that the rows belong in.
-        """
-        self.finish_interrupted_change()
-        if storage.any_data_file(self.spark, self.path):
-            stored = self.read()
-            if not set(key) <= set(stored.columns):
-                raise ValueError(f"{self.path} lacks the columns that identify a row: {key}.")
-            if self.partition_by:
-                stored = stored.where(self.in_partitions(self.partitions_of(rows)))
-            rows = join_per_key(rows, stored.select(*key).distinct(), key, "anti")
-        self.append(rows)
-
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows belong in, with rows that do not depend on them."""
         self.finish_interrupted_change()
-        self._overwrite(self.clustered(rows), "dynamic")
-
-    def rewrite(self, rows: DataFrame, partitions: Sequence[Partition] = ()) -> None:
-        """Replace part of the table with rows that may be derived from it.
+        self._overwrite(self._admit(rows), "dynamic")
 
-        Replaced are the partitions that `rows` has rows for, and the listed `partitions`, which
-        are gone afterwards if they get none. An unpartitioned table is replaced as a whole.
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the whole table with rows that may be derived from it.
 
         The rows are first staged in full beside the table. A run that stops before that has
         changed nothing, and one that stops later is completed by `finish_interrupted_change`,
         which a job must therefore call before it reads the rows that it means to rewrite.
         """
-        stage = storage.WorkFolder(self.spark, "change", parent=self._staging_folder)
+        stage = storage.WorkFolder(self.spark, "change", parent=self._beside("_staging"))
         rows.write.parquet(f"{stage.path}/rows")
-        plan = {"schema": rows.schema.jsonValue(), "partitions": list(partitions)}
-        storage.write_text(self.spark, f"{stage.path}/plan.json", json.dumps(plan))
         storage.write_text(self.spark, f"{stage.path}/_STAGED")
         self._publish(stage.path)
         stage.remove()
 
     def finish_interrupted_change(self) -> None:
         """Publish what an earlier run staged but did not get to publish, if anything."""
-        for stage in self._unpublished_stages():
-            self._publish(stage)
+        folder = self._beside("_staging")
+        for name in storage.children(self.spark, folder):
+            marks = storage.children(self.spark, f"{folder}/{name}")
+            if "_STAGED" in marks and "_PUBLISHED" not in marks:
+                self._publish(f"{folder}/{name}")
 
     def mark_complete(self) -> None:
         storage.write_text(self.spark, f"{self.path}/{SUCCESS_MARKER}")
 
-    def version(self) -> int | None:
-        """The time of the completion marker; None while the table is unmarked or half changed."""
-        if self._unpublished_stages():
-            return None
-        return storage.modified_at(self.spark, f"{self.path}/{SUCCESS_MARKER}")
-
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """The rows arranged to give few files per partition; as they are if there are none."""
-        return cluster_by_keys(rows, *self.partition_by) if self.partition_by else rows
-
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that the rows belong in: one small record per folder."""
-        found = rows.select(*self.partition_by).distinct().collect()
-        return [
-            {name: None if value == "" else value for name, value in row.asDict().items()}
-            for row in found
-        ]
-
-    def in_partitions(self, partitions: Sequence[Partition]) -> Column:
-        """A filter that Spark answers from folder names, without opening other partitions."""
-        key_type = StructType([self.schema[name] for name in self.partition_by]).simpleString()
-        wanted = F.from_json(F.lit(json.dumps(list(partitions))), f"array<{key_type}>")
-        return F.array_contains(wanted, F.struct(*self.partition_by))
-
     @property
     def _schema_file(self) -> str:
         return f"{self.path}/_schema.json"
 
-    @property
-    def _staging_folder(self) -> str:
-        parent, _, name = self.path.rstrip("/").rpartition("/")
-        return f"{parent or '.'}/_staging/{name}"
-
-    def _unpublished_stages(self) -> list[str]:
-        folder = self._staging_folder
-        stages = [f"{folder}/{name}" for name in storage.children(self.spark, folder)]
-        return [
-            stage
-            for stage in stages
-            if storage.exists(self.spark, f"{stage}/_STAGED")
-            and not storage.exists(self.spark, f"{stage}/_PUBLISHED")
-        ]
-
     def _publish(self, stage: str) -> None:
-        plan = json.loads(storage.read_text(self.spark, f"{stage}/plan.json"))
-        rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{stage}/rows")
-        if self.max_rows_per_file and self.partition_by:
-            arranged = pack_into_files(rows, self.partition_by, self.max_rows_per_file)
-        else:
-            arranged = self.clustered(rows)
-        self._overwrite(arranged, "dynamic" if self.partition_by else "static")
-        if plan["partitions"]:
-            filled = self.partitions_of(rows)
-            for partition in plan["partitions"]:
-                if partition not in filled:
-                    self._overwrite_with_nothing(partition, rows.schema)
+        self._overwrite(self.spark.read.parquet(f"{stage}/rows"), "static")
         self.mark_complete()
         storage.write_text(self.spark, f"{stage}/_PUBLISHED")
 
-    def _overwrite_with_nothing(self, partition: Partition, schema: StructType) -> None:
-        """Empty a whole partition, which a dynamic overwrite cannot do."""
-        *outer, last = self.partition_by
-        parent = "/".join([self.path, *(_folder_name(name, partition[name]) for name in outer)])
-        if not storage.any_data_file(self.spark, f"{parent}/{_folder_name(last, partition[last])}"):
-            return
-        # The statement runs on the parent folder alone, so that Spark lists no other folder, and
-        # takes the last level as text, the only type for which it can name a null value's folder.
-        data_fields = [field for field in schema if field.name not in self.partition_by]
-        reader = self.spark.read.schema(StructType([*data_fields, StructField(last, StringType())]))
-        self.spark.sql(
-            f"INSERT OVERWRITE {{target}} PARTITION ({quoted(last)} = :value) TABLE {{no_rows}}",
-            args={"value": partition[last]},
-            target=reader.options(**self._options).parquet(parent),
-            no_rows=conform(self.spark.range(0), data_fields),
-        )
-
     def _written_schema(self) -> StructType | None:
         """The recorded schema. Without a record, all files are from one write and any will do."""
         if recorded := storage.read_text(self.spark, self._schema_file):
@@ -204,23 +148,13 @@ class Table:
         return conform(rows, schema)
 
     def _overwrite(self, rows: DataFrame, partition_mode: str) -> None:
-        if partition_mode == "dynamic":
-            rows = self._admit(rows)
-        writer = self._writer(rows).option("partitionOverwriteMode", partition_mode)
+        writer = self._writer(self.clustered(rows)).option("partitionOverwriteMode", partition_mode)
         writer.mode("overwrite").parquet(self.path)
         # A partitioned table without rows has no file that would tell its columns.
         if self.partition_by and partition_mode == "static":
             storage.write_text(self.spark, self._schema_file, rows.schema.toNullable().json())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(*self.partition_by).options(**self._options)
-
-    @property
-    def _options(self) -> dict[str, object]:
-        return {
-            "compression": "snappy",
-            "maxRecordsPerFile": self.max_rows_per_file,
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
-            # With the usual id, a commit would also take in the files left by a write that died.
-            "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
-        }
+        # With the usual id, a commit would also take in the files left by a write that died.
+        attempt = secrets.randbelow(2**31)
+        return super()._writer(rows).option("mapreduce.job.application.attempt.id", attempt)

@@ -1,12 +1,29 @@
-"""Registering folders as external tables, so that jobs and people can read them by name."""
+"""Registering folders as external tables, so that jobs and people can read them by name.
 
-from collections.abc import Mapping, Sequence
+An entry that exists is altered, not dropped, so its readers never find it absent or empty. Column
+names come from providers' files and never become part of a statement, where Spark would substitute
+variables in them. Paths and partition values are passed as parameters.
+"""
+
+import json
+import re
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from reelhouse import storage
-from reelhouse.operators.columns import quoted, sql_text
+from reelhouse.operators.columns import quoted
+from reelhouse.operators.parallelism import side_by_side
+
+# What a folder name has in place of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_FORMAT_PROPERTY = "reelhouse.format"
+_COMMIT_PROPERTY = "reelhouse.commit"
+_PARTITIONS_PER_STATEMENT = 100
 
 
 def qualified(database: str, table: str) -> str:
@@ -15,7 +32,7 @@ def qualified(database: str, table: str) -> str:
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database if it is missing."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_text(location)}")
+    _execute(spark, f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION ?", [location])
 
 
 def register_table(
@@ -27,21 +44,100 @@ def register_table(
     file_format: str = "parquet",
     options: Mapping[str, object] | None = None,
 ) -> None:
-    """Register a folder under a name, replacing an earlier registration, and find its partitions.
+    """Register a folder under a name, or give an earlier registration its new folder and columns.
 
-    Only catalog entries change. The name of a managed table is refused, because dropping such a
-    table would delete its files.
+    Only a change of format, options or partition columns makes a new entry. The name of a managed
+    table is refused, since its files would be lost. Partitions are left to `set_partitions`.
     """
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+    options = {key: str(value) for key, value in (options or {}).items()}
+    form = json.dumps([file_format, list(partition_by), options], sort_keys=True)
+    location, entries = storage.qualified_path(spark, path), spark.catalog
+    if entries.tableExists(name):
+        if entries.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table.")
+        if _properties(spark, name).get(_FORMAT_PROPERTY) == form:
+            _set_columns(spark, name, schema)
+            _execute(spark, f"ALTER TABLE {name} SET LOCATION ?", [location])
+            entries.refreshTable(name)
+            return
         spark.sql(f"DROP TABLE {name}")
-    clauses = [f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING {file_format}"]
+
+    keys = StructType([schema[column] for column in partition_by]).toNullable()
+    clauses = [f"CREATE TABLE {name} (_undiscovered string) USING {file_format}"]
     if options:
-        pairs = (f"{sql_text(key)} = {sql_text(str(value))}" for key, value in options.items())
-        clauses.append(f"OPTIONS ({', '.join(pairs)})")
+        clauses.append(f"OPTIONS ({', '.join(f'{quoted(key)} = ?' for key in options)})")
     if partition_by:
-        clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
-    spark.sql(" ".join([*clauses, f"LOCATION {sql_text(path)}"]))
-    if partition_by and storage.exists(spark, path):
-        spark.catalog.recoverPartitions(name)
+        clauses.append(f"PARTITIONED BY ({keys.toDDL()})")
+    clauses.append(f"LOCATION ? TBLPROPERTIES ('{_FORMAT_PROPERTY}' = ?)")
+    _execute(spark, " ".join(clauses), [*options.values(), location, form])
+    _set_columns(spark, name, schema)
+
+
+def set_partitions(
+    spark: SparkSession,
+    name: str,
+    partition_by: Sequence[str],
+    locations: Mapping[str, str],
+    settled: Collection[str] = (),
+) -> None:
+    """Add, move and drop a table's partitions until they are the `locations`, by folder name.
+
+    The `settled` ones are known to be in place. New ones come first and vanished ones go last, so
+    the table is never empty on the way. Dropping a partition of an external table deletes no file.
+    """
+    listed = {partition_values(row[0]) for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    wanted = {partition_values(folder): location for folder, location in locations.items()}
+    moved = (wanted.keys() & listed) - set(map(partition_values, settled))
+    spec = f"PARTITION ({', '.join(f'{quoted(column)} = ?' for column in partition_by)})"
+
+    def placed(values: tuple) -> list:
+        return [*values, storage.qualified_path(spark, wanted[values])]
+
+    def alter(action: str, clause: str, separator: str, arguments: list[Sequence]) -> None:
+        for first in range(0, len(arguments), _PARTITIONS_PER_STATEMENT):
+            some = arguments[first : first + _PARTITIONS_PER_STATEMENT]
+            statement = f"ALTER TABLE {name} {action} {separator.join([clause] * len(some))}"
+            _execute(spark, statement, [value for values in some for value in values])
+
+    def move(values: tuple) -> None:
+        _execute(spark, f"ALTER TABLE {name} {spec} SET LOCATION ?", placed(values))
+
+    alter("ADD IF NOT EXISTS", f"{spec} LOCATION ?", " ", list(map(placed, wanted.keys() - listed)))
+    side_by_side(spark, *(partial(move, values) for values in moved))
+    alter("DROP IF EXISTS", spec, ", ", list(listed - wanted.keys()))
+    spark.catalog.refreshTable(name)
+
+
+def partition_values(folder: str) -> tuple[str | None, ...]:
+    """The values, as text, in a partition's name such as `year_part=2020/type_part=MOVIE`."""
+    values = (level.partition("=")[2] for level in folder.split("/") if level)
+    return tuple(None if value == NULL_PARTITION else unquote(value) for value in values)
+
+
+def registered_commit(spark: SparkSession, name: str) -> int | None:
+    """The commit that `note_commit` last noted for a table; None if there is none."""
+    noted = spark.catalog.tableExists(name) and _properties(spark, name).get(_COMMIT_PROPERTY)
+    return int(noted) if noted else None
+
+
+def note_commit(spark: SparkSession, name: str, number: int) -> None:
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_COMMIT_PROPERTY}' = '{number}')")
+
+
+def _execute(spark: SparkSession, statement: str, values: Sequence[str | None]) -> None:
+    """Fill in each `?` by name, since Spark does not bind those of DDL in their written order."""
+    parameters = {f"value_{place}": value for place, value in enumerate(values)}
+    names = iter(parameters)
+    named = re.sub(r"(`[^`]*`)|\?", lambda found: found[1] or f":{next(names)}", statement)
+    spark.sql(named, parameters)
+
+
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
+
+def _set_columns(spark: SparkSession, name: str, schema: StructType) -> None:
+    """PySpark has no call for this, and SQL cannot change the type of a file table's column."""
+    session = spark._jsparkSession
+    state, columns = session.sessionState(), session.parseDataType(schema.toNullable().json())
+    state.catalog().alterTableSchema(state.sqlParser().parseTableIdentifier(name), columns)

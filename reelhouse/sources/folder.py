@@ -6,6 +6,12 @@ both cases, a pass over the blocks' summaries settles which case holds and how m
 before, and the lines are then put together as records.
 """
 
+import json
+import re
+import uuid
+from collections.abc import Mapping
+from itertools import count, islice
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -13,10 +19,28 @@ from reelhouse import storage
 from reelhouse.functions.text import has_content
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize
-from reelhouse.sources.records import csv_header, ends_inside_quotes, is_csv, parse_records
-
-# The files that hold records. Spark also skips names that start with a dot or an underscore.
-RAW_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,jsonl}"}
+from reelhouse.sources.records import (
+    CSV_SUFFIX,
+    JSONL_SUFFIX,
+    csv_header,
+    ends_inside_quotes,
+    is_csv,
+    parse_records,
+)
+
+# The paths that Spark's readers pass over, even when they are named one by one.
+_HIDDEN = re.compile(r"(?:\A|/)[_.]|\._COPYING_/")
+
+_READER_OPTIONS = {
+    "lineSep": "\n",
+    "recursiveFileLookup": True,
+    "ignoreMissingFiles": True,
+    # Hadoop's checksums of local files fail on a colon in a name and on a file that was rewritten.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
+_LISTED_PER_PAGE = 100_000
 
 _FILE = ["object_key", "drop_id"]
 _BLOCK = [*_FILE, "_block"]
@@ -25,25 +49,34 @@ _BLOCK = [*_FILE, "_block"]
 _CASES = ("outside", "inside")
 
 
-def as_files(texts: DataFrame, folder: str) -> DataFrame:
-    """A whole-file text scan of a folder, batch or streaming, as `object_key` and `body`."""
-    return texts.select(_object_key(texts.sparkSession, folder), F.col("value").alias("body"))
-
-
-def folder_fingerprint(spark: SparkSession, folder: str) -> str:
-    """A text that changes when a raw file is added, rewritten or deleted. No file is opened."""
-    files = spark.read.options(**RAW_FILES).format("binaryFile").load(folder)
-    count, mixed = files.agg(F.count("*"), F.bit_xor(_file_version())).first()
-    return f"{count}:{mixed}"
-
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """As `records.read_deliveries`, for the CSV and JSON-lines files at any depth of a folder.
+def list_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CSV and JSON-lines file at any depth of a folder, whatever its name. None is opened.
 
     `object_key` is the file's path within the folder. `drop_id` stands for the file as it is now,
-    so a file that is rewritten under the same name is a new delivery.
+    so a file that is rewritten under the same name is a new delivery. The listing is stored a page
+    at a time.
     """
-    lines = materialize(_numbered_in_blocks(spark, folder))
+    pages = storage.WorkFolder(spark, "listing")
+    files = storage.walk_files(spark, folder, (CSV_SUFFIX, JSONL_SUFFIX))
+    for number in count():
+        page = [json.dumps(file._asdict()) for file in islice(files, _LISTED_PER_PAGE)]
+        storage.write_text(spark, f"{pages.path}/{number}.json", "\n".join(page))
+        if len(page) < _LISTED_PER_PAGE:
+            break
+    pages.remove_at_exit()
+    listed = spark.read.schema("key string, size long, modified_at long").json(pages.path)
+    version = _file_version(*map(F.col, listed.columns))
+    return listed.select(F.col("key").alias("object_key"), version.alias("drop_id"))
+
+
+def read_folder(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
+    """As `records.read_deliveries`, for all raw files of a folder or some of `list_raw_files`.
+
+    No other file is opened, nor is one that has changed again since it was listed.
+    """
+    files = list_raw_files(spark, folder) if files is None else files
+    versions = dict(files.select(*_FILE).collect())
+    lines = materialize(_numbered_in_blocks(_lines(spark, folder, versions)))
     placed = join_per_key(lines, materialize(_block_starts(lines)), _BLOCK)
     in_record = _in_case("_block_inside", "_begins") | ~_is_skipped()
     number = F.col("_records_before") + _in_case("_block_inside", "_records")
@@ -56,16 +89,47 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return parse_records(join_per_key(_as_texts(numbered), headers, _FILE, "left"), _FILE)
 
 
-def _object_key(spark: SparkSession, folder: str) -> Column:
+def _lines(spark: SparkSession, folder: str, versions: Mapping[str, int]) -> DataFrame:
+    """The lines of the files with these keys and versions."""
+    hidden = {key: version for key, version in versions.items() if _HIDDEN.search(key)}
+    visible = [f"{version}L" for key, version in versions.items() if key not in hidden]
+
     escaped = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    start = len(storage.absolute_path(spark, folder).rstrip("/")) + 2
-    return F.substr(path, F.lit(start)).alias("object_key")
+    key = F.substr(path, F.lit(len(storage.absolute_path(spark, folder).rstrip("/")) + 2))
+    modified_at = F.unix_millis("_metadata.file_modification_time")
+    version = _file_version(key, F.col("_metadata.file_size"), modified_at)
+    scan = spark.read.options(**_READER_OPTIONS).text(storage.literal_path(folder))
+    # Spark applies a filter on a file's own facts to its listing, before it opens the file.
+    lines = _placed(scan, key, version).where(f"drop_id IN ({', '.join(visible) or 'NULL'})")
+    return lines.union(_hidden_lines(spark, folder, hidden)) if hidden else lines
+
+
+def _hidden_lines(spark: SparkSession, folder: str, versions: Mapping[str, int]) -> DataFrame:
+    """Files are given plain names in a Hadoop mount table, and so are read where they lie."""
+    table = uuid.uuid4().hex
+    names = {f"{version}_{key.encode().hex()}": key for key, version in versions.items()}
+    links = {
+        f"fs.viewfs.mounttable.{table}.link./{name}": storage.uri(spark, f"{folder}/{key}")
+        for name, key in names.items()
+    }
+    reader = spark.read.options(**_READER_OPTIONS, **links)
+    scan = reader.text([f"viewfs://{table}/{name}" for name in names])
+    parts = F.split("_metadata.file_name", "_")
+    return _placed(scan, F.unhex(parts[1]).cast("string"), parts[0].cast("long"))
+
+
+def _placed(scan: DataFrame, key: Column, version: Column) -> DataFrame:
+    return scan.select(
+        key.alias("object_key"),
+        version.alias("drop_id"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.make_valid_utf8("value").alias("_line"),
+    )
 
 
-def _file_version() -> Column:
-    facts = ("file_path", "file_size", "file_modification_time")
-    return F.xxhash64(*(f"_metadata.{fact}" for fact in facts))
+def _file_version(key: Column, size: Column, modified_at: Column) -> Column:
+    return F.xxhash64(key, size, modified_at)
 
 
 def _in_case(is_inside: str, column: str) -> Column:
@@ -78,17 +142,11 @@ def _is_skipped() -> Column:
     return F.when(is_csv(), F.col("_line").isin("", "\r")).otherwise(~has_content("_line"))
 
 
-def _numbered_in_blocks(spark: SparkSession, folder: str) -> DataFrame:
+def _numbered_in_blocks(lines: DataFrame) -> DataFrame:
     """Each line with, for both cases of its block, the records that have begun up to it."""
-    lines = spark.read.text(folder, lineSep="\n", **RAW_FILES).select(
-        _object_key(spark, folder),
-        _file_version().alias("drop_id"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_place"),
-        F.col("value").alias("_line"),
-    )
     lines = lines.withColumns(
         {
+            "_place": F.monotonically_increasing_id(),
             "_ends_outside": is_csv() & ends_inside_quotes(F.col("_line")),
             "_ends_inside": is_csv() & ends_inside_quotes(F.concat(F.lit('"'), "_line")),
         }

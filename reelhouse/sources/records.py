@@ -14,11 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.columns import evaluate_once, quoted, sql_text
+from reelhouse.operators.columns import evaluate_once
 
 CSV_SUFFIX = ".csv"
 JSONL_SUFFIX = ".jsonl"
-SURPLUS_FIELDS = "_surplus_fields"
 
 # All quantifiers are possessive, so matching takes linear time and no stack, whatever the text.
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -101,28 +100,31 @@ def malformed_records(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("malformed_text")).drop("fields")
 
 
-def read_deliveries(files: DataFrame, file_key: str = "object_key") -> DataFrame:
-    """The files' records and headers, with each file as one delivery.
+def well_formed(records: DataFrame) -> DataFrame:
+    return records.where("malformed_text IS NULL AND line_no > 0")
 
-    `drop_id` is a hash of the file's key and text, so a rewritten file is a new delivery.
-    """
-    keyed = files.withColumn("drop_id", F.xxhash64(file_key, "body"))
-    return read_records(keyed, [file_key, "drop_id"], with_headers=True)
+
+def delivery_id(file_key: str = "object_key") -> Column:
+    """A hash of a file's key and text, so that a rewritten file is a new delivery."""
+    return F.xxhash64(file_key, "body")
 
 
-def records_as_table(
-    records: DataFrame, keep: Sequence[str], columns: Sequence[str], surplus: bool = False
+def read_deliveries(
+    files: DataFrame, file_key: str = "object_key", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The well-formed records as rows of untrimmed text; null where a field is absent or empty.
+    """The files' records and headers, with each file as one delivery, named by `drop_id`."""
+    keyed = files.withColumn("drop_id", delivery_id(file_key))
+    return read_records(keyed, [file_key, *keep, "drop_id"], with_headers=True)
 
-    With `surplus`, a record's other fields are kept in the map `SURPLUS_FIELDS`, null if none.
-    """
-    values = [f"nullif(fields[{sql_text(name)}], '') AS {quoted(name)}" for name in columns]
-    if surplus:
-        names = ", ".join(map(sql_text, columns))
-        others = f"map_filter(fields, (name, _) -> name NOT IN ({names}))"
-        values.append(f"if(size({others}) > 0, {others}, NULL) AS {SURPLUS_FIELDS}")
-    return records.where("malformed_text IS NULL AND line_no > 0").selectExpr(*keep, *values)
+
+def field_text(name: str, fields: str = "fields") -> Column:
+    """A field as untrimmed text; null where it is absent or empty."""
+    return F.nullif(F.col(fields)[name], F.lit(""))
+
+
+def records_as_table(records: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The well-formed records as rows, with some of their fields as columns of text."""
+    return well_formed(records).select(*keep, *(field_text(name).alias(name) for name in columns))
 
 
 def _without_byte_order_mark(body: Column | str) -> Column:

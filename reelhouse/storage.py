@@ -1,14 +1,33 @@
 """Markers and folders on any file system that Spark can reach: local, HDFS or an object store."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from functools import cache
+from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+class StoredFile(NamedTuple):
+    """A file's path within a folder, its bytes, and its modification time in epoch milliseconds."""
+
+    key: str
+    size: int
+    modified_at: int
+
+
+@cache
+def _hadoop(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, settings = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(settings), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -22,6 +41,23 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """As `qualified_path`, with special characters escaped."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
@@ -43,6 +79,21 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def walk_files(spark: SparkSession, folder: str, endings: tuple[str, ...]) -> Iterator[StoredFile]:
+    """The files with one of the endings at any depth, also those that Spark regards as hidden."""
+    file_system, root = _resolve(spark, folder)
+    unvisited = [("", root)]
+    while unvisited:
+        prefix, parent = unvisited.pop()
+        for status in file_system.listStatus(parent):
+            location = status.getPath()
+            key = prefix + location.getName()
+            if status.isDirectory():
+                unvisited.append((f"{key}/", location))
+            elif key.endswith(endings):
+                yield StoredFile(key, status.getLen(), status.getModificationTime())
+
+
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The first data file found under a folder, without listing the rest."""
     file_system, location = _resolve(spark, folder)
@@ -65,6 +116,27 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     write_bytes(spark, path, text.encode())
 
 
+def create_atomically(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that must not exist yet. No reader sees it half written."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    if not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
+def move_files(spark: SparkSession, folder: str, target: str, prefix: str) -> None:
+    """Let a folder's files join those of another, with a prefix to their names."""
+    for name in children(spark, folder):
+        rename(spark, f"{folder}/{name}", f"{target}/{prefix}{name}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace a small binary file."""
     file_system, location = _resolve(spark, path)

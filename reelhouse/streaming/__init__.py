@@ -3,7 +3,4 @@
 Each job starts its queries and returns them. Without an `every` interval they process what has
 arrived and stop, and a later call resumes from their checkpoints in the lake. No job uses a
 watermark, because no row may be dropped for being late.
-
-Streams only add. Give them a lake of their own, and use the full refresh where raw files are
-rewritten or deleted.
 """

@@ -1,97 +1,140 @@
-"""The event-driven chain: arriving raw rows feed Silver and Quarantine, and Silver feeds Gold."""
+"""The event-driven chain: arrivals feed Silver and Quarantine, and Silver's commits feed Gold.
 
-from pyspark.sql import DataFrame, SparkSession
+The streams commit to the same tables as the batch jobs, so a lake can pass from one to the other.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse import storage
-from reelhouse.jobs.ingest import MALFORMED_TABLE
-from reelhouse.jobs.lake import EMPTY_TYPE, Lake
-from reelhouse.operators.columns import widened
-from reelhouse.operators.materialize import materialized
-from reelhouse.plans.gold import gold_totals
-from reelhouse.plans.silver import build_silver
-from reelhouse.schema import RECORD_KEY, SILVER_SCHEMA, TITLE_COLUMNS
-from reelhouse.sources.folder import RAW_FILES, as_files
-from reelhouse.sources.records import malformed_records, read_deliveries, records_as_table
-from reelhouse.streaming.markers import refresh_gold_on_marker
+from reelhouse.jobs.decisions import honour_decisions
+from reelhouse.jobs.ingest import INFERRED_TYPES
+from reelhouse.jobs.lake import Lake
+from reelhouse.jobs.refresh import apply_file_changes, commit_layers, refresh_gold_if_due
+from reelhouse.plans.silver import as_silver, judge_titles
+from reelhouse.sinks.layout import gather_into_files
+from reelhouse.sinks.versioned import Commit, VersionedTable
+from reelhouse.sources.arrivals import RawFolder, Uploads
+from reelhouse.sources.registry import ColumnRules
 from reelhouse.streaming.runner import (
-    append_to,
     await_all,
-    few_state_stores,
+    clock_ticks,
     on_each_batch,
+    on_each_named_batch,
     watch_folder,
 )
 
-RECORDS_TABLE = "records"
 
-_COMMIT_LOG = "_spark_metadata"
+def ingest_on_arrival(
+    raw: DataFrame, lake: Lake, run_year: int, every: str | None = None, lossless: bool = False
+) -> list[StreamingQuery]:
+    """Add a stream of raw rows to Silver and Quarantine, as the batch job would split them.
 
+    A row is read and judged once. Each table notes the batch in the commit that adds it, so a batch
+    that is run again after a failure adds nothing twice.
+    """
 
-def watch_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV and JSON-lines files that appear under a folder, as a stream of whole files."""
-    texts = watch_folder(spark, folder, "value string", "text", wholetext=True, **RAW_FILES)
-    return as_files(texts, folder)
+    def ingest(batch: DataFrame, name: str) -> None:
+        judged = batch.persist()
+        try:
+            valid = judged.where("is_valid").drop("is_valid", "validation_error")
+            failing = judged.where("validation_error IS NOT NULL").drop("is_valid")
+            commit_layers(
+                lake,
+                partial(_stage_once, lake.silver, honour_decisions(lake, as_silver(valid)), name),
+                partial(_stage_once, lake.quarantine, gather_into_files(failing), name),
+                batch=name,
+            )
+        finally:
+            judged.unpersist()
+
+    rows = judge_titles(raw, run_year, lossless)
+    return [on_each_named_batch(rows, ingest, lake, "raw_rows", every)]
+
+
+def append_on_arrival(
+    rows: DataFrame, table: VersionedTable, lake: Lake, every: str | None = None
+) -> list[StreamingQuery]:
+    """Add a stream of finished rows to a table exactly once, with a commit per batch."""
 
+    def append(batch: DataFrame, name: str) -> None:
+        if staged := _stage_once(table, batch, name):
+            table.publish(staged, batch=name)
 
-def ingest_on_arrival(
-    raw: DataFrame, lake: Lake, run_year: int, every: str | None = None, lossless: bool = False
-) -> list[StreamingQuery]:
-    """Add a stream of raw rows to Silver and Quarantine, as the batch job would split them."""
-    silver, quarantine = build_silver(raw, run_year, lossless)
-    return [
-        append_to(silver, lake.silver, lake, every),
-        append_to(quarantine, lake.quarantine, lake, every),
-    ]
+    return [on_each_named_batch(rows, append, lake, table.path.rpartition("/")[2], every)]
 
 
 def ingest_files_on_arrival(
-    files: DataFrame, lake: Lake, run_year: int, every: str | None = None, lossless: bool = False
+    uploads: DataFrame,
+    lake: Lake,
+    run_year: int,
+    every: str | None = None,
+    lossless: bool = False,
+    columns: ColumnRules = INFERRED_TYPES,
 ) -> list[StreamingQuery]:
-    """As `ingest_on_arrival`, for a stream of raw files. Malformed records are set aside.
+    """Keep all layers in step with a stream of uploads and deletions, which may come in any order.
 
-    Each file is read and parsed once, into the table `records`, whose commits feed the other three.
+    After each batch the tables are those that a full refresh of the current files would make.
     """
-    parsed = read_deliveries(files)
-    table = lake.table(RECORDS_TABLE, parsed.schema)
-    parsing = [append_to(parsed, table, lake, every)]
-    if not every:
-        await_all(parsing)
-    storage.make_folder(lake.spark, f"{table.path}/{_COMMIT_LOG}")
-    records = watch_folder(lake.spark, table.path, table.schema)
-    malformed = malformed_records(records)
-    titles = records_as_table(records, ["object_key", *RECORD_KEY], TITLE_COLUMNS)
-    return [
-        *parsing,
-        *ingest_on_arrival(titles, lake, run_year, every, lossless),
-        append_to(malformed, lake.table(MALFORMED_TABLE, malformed.schema), lake, every),
-    ]
 
+    def ingest(batch: DataFrame) -> None:
+        apply_file_changes(lake, Uploads(batch), run_year, lossless=lossless, columns=columns)
 
-def refresh_gold_on_commit(lake: Lake, every: str | None = None) -> list[StreamingQuery]:
-    """Publish the four summaries and their status after every commit of a streamed Silver.
+    return [on_each_batch(uploads, ingest, lake, "uploads", every)]
+
+
+def ingest_folder_on_arrival(
+    folder: str,
+    lake: Lake,
+    run_year: int,
+    every: str | None = None,
+    lossless: bool = False,
+    columns: ColumnRules = INFERRED_TYPES,
+    notices: DataFrame | None = None,
+) -> list[StreamingQuery]:
+    """Keep all layers in step with a real folder, in which files are added, rewritten and deleted.
 
-    The stream follows Silver's commit log, so the files of an unfinished batch are never counted.
-    Its state is one counter per Gold row. A Silver without a log is followed by its markers
-    instead.
+    Spark's file source sees only new names. So each batch compares the folder with the lake's
+    ledger instead, and reads the changed files in blocks, never whole. A batch starts when the
+    stream of `notices` has rows, whatever they say, or without one by the clock.
     """
-    if not storage.exists(lake.spark, f"{lake.silver.path}/{_COMMIT_LOG}"):
-        return refresh_gold_on_marker(lake, every)
+    source = RawFolder(lake.spark, folder)
+
+    def ingest(_: DataFrame | None) -> None:
+        apply_file_changes(lake, source, run_year, lossless=lossless, columns=columns)
 
-    def publish(batch: DataFrame) -> None:
-        with materialized(batch) as totals:
-            lake.gold.publish(totals)
+    if notices is not None:
+        return [on_each_batch(notices, ingest, lake, "raw_notices", every)]
+    if every:
+        return [on_each_batch(clock_ticks(lake.spark), ingest, lake, "raw_folder", every)]
+    ingest(None)
+    return []
 
-    schema = widened(SILVER_SCHEMA, [EMPTY_TYPE])
-    committed = lake.as_delivered(watch_folder(lake.spark, lake.silver.path, schema))
-    with few_state_stores(lake.spark):
-        return [on_each_batch(gold_totals(committed), publish, lake, "gold", every, "complete")]
+
+def refresh_gold_on_commit(lake: Lake, every: str | None = None) -> list[StreamingQuery]:
+    """Bring the four summaries and their status up to date after every commit of Silver.
+
+    The stream is Silver's commit log, which it may start to follow before the first commit. Files
+    of an unfinished write are thus never counted. Its state is the stored Gold itself: a batch
+    shifts the counts by the rows that came and went, and emits only the groups that have changed.
+    """
+    storage.make_folder(lake.spark, lake.silver.log_folder)
+    commits = watch_folder(lake.spark, lake.silver.log_folder, "value string", "text")
+    return [on_each_batch(commits, lambda _: refresh_gold_if_due(lake), lake, "gold", every)]
 
 
 def run_chain(ingesting: list[StreamingQuery], lake: Lake, every: str | None = None) -> None:
-    """Follow started ingest queries with Gold, and wait. Each stage keeps its own progress.
+    """Follow the queries of `ingest_on_arrival` with Gold, and wait. Each keeps its own progress.
 
     Without `every`, Gold starts once the ingest has caught up. With it, all run side by side.
     """
     if not every:
         await_all(ingesting)
     await_all([*ingesting, *refresh_gold_on_commit(lake, every)])
+
+
+def _stage_once(table: VersionedTable, rows: DataFrame, batch: str) -> Commit | None:
+    table.finish_interrupted_change()
+    return None if table.notes().get("batch") == batch else table.stage(rows, ())

@@ -1,40 +1,25 @@
-"""Keeping Gold in step with a Silver that batch runs replace whole and then mark as complete.
+"""Keeping Gold in step with a Silver that other programs replace whole and then mark as complete.
 
-Spark's file source skips `_SUCCESS`, and any file that is rewritten under its old name. Each marker
-that is seen is therefore noted in a journal under its time, and the journal is read as the stream.
+Spark's file source skips `_SUCCESS`, and any file that is rewritten under its old name. Each marked
+Silver that is seen is therefore entered in the commit log, under the next number.
 """
 
 from pyspark.sql.streaming import StreamingQuery
 
-from reelhouse import storage
 from reelhouse.jobs.lake import Lake
 from reelhouse.jobs.refresh import refresh_gold_if_due
-from reelhouse.streaming.runner import on_each_batch, watch_folder
-
-_JOURNAL = "_silver_markers"
+from reelhouse.streaming.layers import refresh_gold_on_commit
+from reelhouse.streaming.runner import clock_ticks, on_each_batch
 
 
 def refresh_gold_on_marker(lake: Lake, every: str | None = None) -> list[StreamingQuery]:
     """Rebuild Gold once for each new marker of Silver. Data files and other markers start nothing.
 
     A marker that has been replaced or withdrawn by the time its turn comes is passed over, as its
-    Silver is gone. Gold records the marker that it has counted, so a restart repeats no refresh.
+    Silver is gone. Gold records the commit that it has counted, so a restart repeats no refresh.
     """
-    storage.make_folder(lake.spark, lake.path(_JOURNAL))
-    note_marker(lake)
-    markers = watch_folder(lake.spark, lake.path(_JOURNAL), "value string", "text")
-    queries = [
-        on_each_batch(markers, lambda _: refresh_gold_if_due(lake), lake, "marked_gold", every)
-    ]
     if every:
-        ticks = lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        queries.append(on_each_batch(ticks, lambda _: note_marker(lake), lake, "markers", every))
-    return queries
-
-
-def note_marker(lake: Lake) -> None:
-    """Add Silver's marker to the journal, if it has one and that is new."""
-    version = lake.silver.version()
-    entry = lake.path(f"{_JOURNAL}/{version}.txt")
-    if version is not None and not storage.exists(lake.spark, entry):
-        storage.write_text(lake.spark, entry, str(version))
+        ticks = clock_ticks(lake.spark)
+        return [on_each_batch(ticks, lambda _: refresh_gold_if_due(lake), lake, "markers", every)]
+    lake.silver.commit()
+    return refresh_gold_on_commit(lake)

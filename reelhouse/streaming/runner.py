@@ -39,6 +39,11 @@ def watch_folder(
     )
 
 
+def clock_ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row in every batch, for jobs that have to look for their work."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+
 def append_to(rows: DataFrame, table: Table, lake: Lake, every: str | None) -> StreamingQuery:
     """Append a stream to a table exactly once. Readers see only files in the table's commit log."""
     writer = (
@@ -63,6 +68,22 @@ def on_each_batch(
     return _start(writer, lake, name, every)
 
 
+def on_each_named_batch(
+    rows: DataFrame,
+    action: Callable[[DataFrame, str], object],
+    lake: Lake,
+    name: str,
+    every: str | None,
+) -> StreamingQuery:
+    """As `on_each_batch`, with a name for the batch that recurs only if the batch is run again."""
+
+    def act(batch: DataFrame, number: int) -> None:
+        query = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        action(batch, f"{query}/{number}")
+
+    return _start(rows.writeStream.foreachBatch(act), lake, name, every)
+
+
 def keep_published(
     aggregate: DataFrame, lake: Lake, name: str, every: str | None
 ) -> StreamingQuery:

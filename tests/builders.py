@@ -10,16 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelhouse.schema import RAW_SCHEMA, SILVER_SCHEMA
+from reelhouse.schema import CORRECTION_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
+from reelhouse.sinks.versioned import VersionedTable
 
 RUN_YEAR = 2025
 START = datetime(2025, 10, 1, tzinfo=UTC)
 
-CORRECTION_SCHEMA = (
-    "correction_id bigint, show_id string, op string, field_name string, new_value string, "
-    "issued_at timestamp"
-)
-
 RAW_ROW = {
     "show_id": "s1",
     "type": "Movie",
@@ -75,6 +71,12 @@ def silver_frame(spark: SparkSession, *changes: dict) -> DataFrame:
     return frame(spark, rows, SILVER_SCHEMA)
 
 
+def corrections(spark: SparkSession, *requests: tuple, first: int = 0) -> DataFrame:
+    """Requests `(show_id, op, field_name, new_value)`, issued in the given order."""
+    rows = [(n, *request, at(hours=n)) for n, request in enumerate(requests, first)]
+    return frame(spark, rows, CORRECTION_SCHEMA)
+
+
 def notice(event_id: int, time: datetime, key: str | None, size: int | None = 1, **changes) -> dict:
     """An event that tells of a new object in the lake's bucket."""
     detail = {"bucket": {"name": "title-lake"}, "object": {"key": key, "size": size}}
@@ -102,6 +104,16 @@ def data_files(folder: str) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
 
 
+def live_files(table: VersionedTable) -> set[str]:
+    """The files that a reader of the table's last commit opens."""
+    return set(table.read().inputFiles())
+
+
+def stop(*_: object, **__: object) -> None:
+    """Stands in for a step at which the whole application is lost."""
+    raise OSError("stopped")
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run the query, and return the physical plan that adaptive execution settled on."""
     rows.collect()

@@ -18,33 +18,22 @@ from reelhouse.plans.gold import gold_totals
 from reelhouse.plans.silver import build_silver
 from reelhouse.sinks.gold import Gold
 from reelhouse.sinks.layout import file_statistics
-from reelhouse.sinks.table import Table
+from reelhouse.sinks.versioned import VersionedTable
 from tests.builders import (
-    CORRECTION_SCHEMA,
     RUN_YEAR,
     at,
     bag,
+    corrections,
     data_files,
     frame,
+    live_files,
     raw_frame,
     silver_frame,
+    stop,
     tuples,
 )
 
 
-def corrections(spark, *requests):
-    """Requests `(show_id, op, field_name, new_value)`, issued in the given order."""
-    rows = [(n, *request, at(hours=n)) for n, request in enumerate(requests)]
-    return frame(spark, rows, CORRECTION_SCHEMA)
-
-
-def stop_while_publishing(table, *_):
-    """The worst moment to stop: the old files are gone, and the new ones are not yet in place."""
-    for folder in Path(table.path).glob("year_part=2020"):
-        shutil.rmtree(folder)
-    raise OSError("stopped")
-
-
 def test_a_backfill_replaces_only_its_years(spark, lake):
     years = [2014, 2015, 2016, None]
     lake.store_silver(
@@ -52,11 +41,7 @@ def test_a_backfill_replaces_only_its_years(spark, lake):
             spark, *({"year_part": y} for y in years), {"year_part": 2015, "type_part": None}
         )
     )
-    outside = {
-        f: t
-        for f, t in data_files(lake.silver.path).items()
-        if "=2015" not in str(f) and "=2016" not in str(f)
-    }
+    outside = {f for f in live_files(lake.silver) if "=2015" not in f and "=2016" not in f}
     raw = raw_frame(
         spark, *({"show_id": f"new{y}", "release_year": str(y)} for y in (2014, 2015, 2017))
     )
@@ -65,14 +50,14 @@ def test_a_backfill_replaces_only_its_years(spark, lake):
         assert bag(lake.silver.read(), "show_id") == {
             ("s1",): 1, ("s4",): 1, ("new2015",): 1, ("new2017",): 1
         }
-    assert outside.items() <= data_files(lake.silver.path).items()
-    assert not list(Path(lake.silver.path).glob("year_part=2016/*=*"))
+    assert len(outside) == 2 and outside <= live_files(lake.silver)
+    assert not any("=2016" in name for name in lake.silver.commit().partitions)
 
 
 def test_partitions_with_odd_values_can_be_emptied(spark, lake):
     odd = [("a/b=c%", 1), ("a/b=c%", None), (None, 1), ("it's [x]", 2), ("kept", 1)]
     rows = frame(spark, [("row", *partition) for partition in odd], "v string, a string, b int")
-    table = lake.table("odd", rows.schema, ("a", "b"))
+    table = lake.versioned("odd", rows.schema, ("a", "b"))
     table.replace(rows)
     table.rewrite(rows.limit(0), table.partitions_of(rows.where("a IS DISTINCT FROM 'kept'")))
     assert tuples(table.read()) == [("row", "kept", 1)]
@@ -80,14 +65,14 @@ def test_partitions_with_odd_values_can_be_emptied(spark, lake):
 
 def test_compaction_fills_files_up_to_the_cap(spark, lake):
     lake.store_silver(silver_frame(spark, {"year_part": 1999}))
-    tidy_files = data_files(lake.silver.path)
+    tidy_files = live_files(lake.silver)
     for _ in range(7):
         lake.silver.append(silver_frame(spark, *[{"show_id": "copy"}] * 30, {"year_part": None}))
     before = bag(lake.silver.read())
     compact_silver(lake, max_rows_per_file=100)
 
     assert bag(lake.silver.read()) == before
-    assert tidy_files.items() <= data_files(lake.silver.path).items()
+    assert tidy_files <= live_files(lake.silver)
     files = {
         year: rest for year, *rest in tuples(file_statistics(lake.silver.read(), ["year_part"]))
     }
@@ -106,7 +91,7 @@ def test_an_upsert_moves_ids_between_partitions_and_can_be_repeated(spark, lake)
             {},
         )
     )
-    untouched = data_files(f"{lake.silver.path}/year_part=1980")
+    (untouched,) = (file for file in live_files(lake.silver) if "=1980" in file)
     raw = raw_frame(
         spark,
         {"title": "newest", "updated_at": at(days=1)},
@@ -127,7 +112,7 @@ def test_an_upsert_moves_ids_between_partitions_and_can_be_repeated(spark, lake)
     upsert_silver(lake, raw, RUN_YEAR)
     assert bag(lake.silver.read()) == once
     assert tuples(lake.quarantine.read(), "line_no", "validation_error") == [(3, "MISSING_TITLE")]
-    assert data_files(f"{lake.silver.path}/year_part=1980") == untouched
+    assert [file for file in live_files(lake.silver) if "=1980" in file] == [untouched]
 
 
 @pytest.mark.parametrize("job", ["upsert", "compaction"])
@@ -138,18 +123,20 @@ def test_a_change_that_stops_halfway_is_finished_by_the_next_run(spark, lake, mo
         "upsert": lambda: upsert_silver(lake, raw_frame(spark, {}), RUN_YEAR),
         "compaction": lambda: compact_silver(lake),
     }[job]
+    assert refresh_gold_if_due(lake)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Table, "_publish", stop_while_publishing)
+        patch.setattr(VersionedTable, "_switch_to", stop)
         run()
     assert not refresh_gold_if_due(lake)
     run()
     assert bag(lake.silver.read(), "show_id") == {("s1",): 1, ("s2",): 1}
-    assert lake.silver.version() is not None
+    assert lake.silver.version() >= 3
 
 
 def test_an_append_ignores_what_a_killed_write_left_behind(spark, lake):
     lake.store_silver(silver_frame(spark, {}))
-    leftover = Path(lake.silver.path, "_temporary/0/task_1_0001_m_000000/year_part=1/type_part=X")
+    killed = lake.silver.stage(silver_frame(spark, {"show_id": "killed"}), ())
+    leftover = Path(lake.silver.path, killed.folder, "_temporary/0/task_1/year_part=1/type_part=X")
     leftover.mkdir(parents=True)
     shutil.copy(next(iter(data_files(lake.silver.path))), leftover / "part-killed.parquet")
     lake.silver.append(silver_frame(spark, {"show_id": "s2"}))
@@ -157,7 +144,7 @@ def test_an_append_ignores_what_a_killed_write_left_behind(spark, lake):
 
 
 def test_an_unmarked_silver_is_not_changed(spark, lake):
-    lake.silver.replace(silver_frame(spark, {}))
+    lake.silver.stage(silver_frame(spark, {}))
     with pytest.raises(RuntimeError, match="not marked complete"):
         compact_silver(lake)
 
@@ -195,7 +182,7 @@ def test_gold_takes_each_set_of_changes_once(spark, lake, monkeypatch):
     assert refresh_gold_if_due(lake)
     merge = upsert_silver(lake, raw_frame(spark, {}, {"show_id": "s9", "rating": "R"}), RUN_YEAR)
 
-    def stop_after_one_summary(gold, totals):
+    def stop_after_one_summary(gold, totals, _):
         gold.table("rating_summary").replace(totals.select("rating", "total_titles").limit(0))
         raise OSError("stopped")
 
@@ -239,7 +226,7 @@ def test_slipped_durations_are_released_once_even_after_a_stop(spark, lake, monk
     )
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Table, "rewrite", stop_while_publishing)
+        patch.setattr(VersionedTable, "replace", stop)
         release_repaired(lake, RUN_YEAR)
     assert bag(release_repaired(lake, RUN_YEAR), "line_no", "is_valid") == {
         (1, True): 2, (2, False): 1

@@ -1,7 +1,8 @@
 import pytest
 
 from reelhouse import cli
-from tests.builders import CORRECTION_SCHEMA, at, bag, frame, raw_frame, silver_frame, tuples
+from reelhouse.schema import CORRECTION_SCHEMA
+from tests.builders import at, bag, frame, raw_frame, silver_frame, tuples
 
 
 @pytest.fixture
@@ -32,6 +33,22 @@ def test_a_lake_made_from_files_can_be_repaired_and_corrected(spark, run, lake,
     }
 
 
+def test_a_streamed_lake_tells_its_columns_and_changes(spark, run, lake, tmp_path, capsys):
+    (tmp_path / "raw").mkdir()
+    for title in ("Draft", "Final cut"):
+        body = f"show_id,type,title,release_year,duration,dub\ns1,Movie,{title},2001,9 min,fr\n"
+        (tmp_path / "raw" / "a.csv").write_text(body)
+        run("stream", "--lake", lake.folder, "--raw", tmp_path / "raw")
+    run("mend", "--lake", lake.folder)
+    run("changes", 2, "--lake", lake.folder, "--output", tmp_path / "out")
+    changes = spark.read.parquet(str(tmp_path / "out"))
+    assert bag(changes, "title", "row_change") == {("Draft", -1): 1, ("Final cut", 1): 1}
+    run("columns", "--lake", lake.folder)
+    run("superseded", "--lake", lake.folder, "--keep", 1)
+    printed = capsys.readouterr().out
+    assert "dub" in printed and lake.silver.commit(1).folder in printed
+
+
 def test_a_parquet_export_is_refreshed_in_place(spark, run, lake, tmp_path):
     raw_frame(spark, {}, {"type": None}).write.parquet(str(tmp_path / "raw"))
     run(

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 
-from reelhouse.jobs.ingest import MALFORMED_TABLE, RAW_TABLE, discover_raw_table, ingest_titles
+from reelhouse.jobs.ingest import discover_raw_table, ingest_titles
 from reelhouse.schema import UPLOAD_SCHEMA
 from reelhouse.sources.datasets import load_table
 from reelhouse.sources.discovery import register_uniform_files
@@ -111,7 +111,7 @@ def test_ingest_matches_columns_by_name_and_keeps_malformed_records(spark, lake)
     )
     titles = ingest_titles(lake, files, ["object_key"])
     assert bag(titles, "show_id", "title") == {("s1", "A"): 1, ("s2", None): 1, ("3", None): 1}
-    malformed = spark.read.parquet(lake.path(MALFORMED_TABLE))
+    malformed = lake.malformed.read()
     assert sorted(tuples(malformed, "object_key", "malformed_text")) == [
         ("a.csv", "too,many,fields"), ("c.jsonl", "oops")
     ]
@@ -131,7 +131,7 @@ def test_discovery_infers_types_and_keeps_vanished_columns(spark, lake):
         ("unused", "string", 1, 0),
         ("x", "double", 2, 2),
     ]
-    name = lake.catalog_name(RAW_TABLE)
+    name = lake.raw.catalog_name
     assert bag(spark.table(name), "n", "x") == {(-1, 1.0): 1, (2, 1.5): 1}
 
     second = {"d.csv": "added,n\nnew,text\n"}

@@ -14,7 +14,7 @@ from reelhouse.jobs.refresh import (
     refresh_silver,
 )
 from reelhouse.sinks.layout import file_statistics
-from reelhouse.sinks.table import Table
+from reelhouse.sinks.versioned import VersionedTable
 from tests.builders import RUN_YEAR, bag, data_files, raw_frame, silver_frame, tuples
 
 HEADER = "show_id,type,title,release_year,duration"
@@ -26,10 +26,7 @@ def as_table(rows) -> str:
 
 
 def partition_folders(lake: Lake) -> list[str]:
-    return sorted(
-        str(folder.relative_to(lake.silver.path))
-        for folder in Path(lake.silver.path).glob("*=*/*=*")
-    )
+    return sorted(lake.silver.commit().partitions)
 
 
 def test_a_refresh_follows_added_rewritten_and_deleted_files(spark, tmp_path):
@@ -69,7 +66,7 @@ def test_a_refresh_follows_added_rewritten_and_deleted_files(spark, tmp_path):
     refresh_lake(spark, str(raw), folder, RUN_YEAR)
 
     assert partition_folders(lake) == ["year_part=2003/type_part=MOVIE"]
-    assert "episodes" not in lake.silver.read().columns
+    assert bag(lake.silver.read(), "episodes") == {(None,): 2}
     assert lake.quarantine.read().isEmpty()
     assert tuples(lake.gold.read_summary("titles_by_year_type")) == [(2003, "MOVIE", 2)]
     assert tuples(lake.gold.read_summary("country_summary")) == [("UNKNOWN", 2)]
@@ -82,25 +79,26 @@ def test_an_empty_raw_folder_gives_an_empty_lake(spark, tmp_path):
     assert lake.gold.status() == "GOLD_SUCCESS"
 
 
-@pytest.mark.parametrize("failing_step", ["replace", "mark_complete"])
+@pytest.mark.parametrize("failing_step", ["stage", "publish"])
 def test_gold_keeps_its_last_good_state_until_a_restart(spark, lake, monkeypatch, failing_step):
     refresh_from_table(lake, as_table(raw_frame(spark, {}, {"title": None})), RUN_YEAR)
     gold_files = data_files(lake.gold.path)
     assert not refresh_gold_if_due(lake)
 
-    original = getattr(Table, failing_step)
+    original = getattr(VersionedTable, failing_step)
 
     def fail_on_quarantine(table, *args):
         if table == lake.quarantine:
             raise OSError("stopped")
-        original(table, *args)
+        return original(table, *args)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Table, failing_step, fail_on_quarantine)
+        patch.setattr(VersionedTable, failing_step, fail_on_quarantine)
         refresh_from_table(
             lake, as_table(raw_frame(spark, {"release_year": "1999"}, {"type": "x"})), RUN_YEAR
         )
-    assert data_files(lake.silver.path) and lake.silver.version() is None
+    assert len(data_files(lake.silver.path)) == 2 and lake.silver.version() == 1
+    assert tuples(spark.table(lake.catalog_name("silver")), "year_part") == [(2020,)]
     assert not refresh_gold_if_due(lake)
     assert data_files(lake.gold.path) == gold_files and lake.gold.status() == "GOLD_SUCCESS"
 
@@ -148,7 +146,7 @@ def test_a_slice_opens_no_other_partition(spark, lake):
     lake.store_silver(silver_frame(spark, {}, {"year_part": 1999}))
     by_name, by_path = spark.table(lake.register_silver()), lake.silver.read()
     # Deliberately corrupted for the test: reading this file would raise.
-    for file in data_files(f"{lake.silver.path}/year_part=1999"):
+    for file in data_files(f"{lake.silver.path}/{lake.silver.commit().folder}/year_part=1999"):
         file.write_bytes(b"not parquet")
     wanted = lake.silver.in_partitions([{"year_part": 2020, "type_part": "MOVIE"}])
     assert tuples(by_name.where("year_part > 2000"), "show_id") == tuples(

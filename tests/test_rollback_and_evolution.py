@@ -6,20 +6,20 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.jobs.ingest import RAW_TABLE, SURPLUS_TABLE
-from reelhouse.jobs.merges import apply_corrections, upsert_silver, upsert_uploads
-from reelhouse.jobs.refresh import refresh_gold_if_due, refresh_lake_if_changed
-from reelhouse.jobs.rollback import retract_deliveries
+from reelhouse.jobs.merges import apply_corrections, upsert_lake, upsert_silver, upsert_uploads
+from reelhouse.jobs.refresh import publish_with_markers, refresh_gold_if_due, refresh_lake_if_changed
+from reelhouse.jobs.rollback import retract_deliveries, retract_from_lake
 from reelhouse.operators.parallelism import tiled_join
 from reelhouse.plans.gold import gold_totals, verify_totals
 from reelhouse.plans.quality import outcomes_by_run_date, rejection_backlog
-from reelhouse.schema import UPLOAD_SCHEMA
+from reelhouse.plans.silver import build_silver
+from reelhouse.schema import CORRECTION_SCHEMA, UPLOAD_SCHEMA
 from reelhouse.sinks.table import Table
 from tests.builders import (
-    CORRECTION_SCHEMA,
     RUN_YEAR,
     at,
     bag,
+    corrections,
     frame,
     raw_frame,
     silver_frame,
@@ -42,7 +42,7 @@ def test_retractions_add_up_and_end_at_the_rows_first_stored(spark, lake):
         upsert_silver(lake, delivery, RUN_YEAR, keep_history=True)
 
     def retract(drop: int):
-        outcomes = tuples(retract_deliveries(lake, drops(spark, drop)))
+        outcomes = tuples(retract_deliveries(lake, drops(spark, drop)).outcomes())
         return outcomes, bag(lake.as_delivered(lake.silver.read()), "show_id", "title", "type_part")
 
     after_one = {("s1", "one", "MOVIE"): 1, ("s2", "Night Train", "MOVIE"): 1}
@@ -51,6 +51,31 @@ def test_retractions_add_up_and_end_at_the_rows_first_stored(spark, lake):
     assert retract(1) == ([], {("s1", "old", ""): 2})
 
 
+def test_corrections_and_retractions_hold_through_each_other_and_later_runs(spark, lake):
+    lake.store_silver(silver_frame(spark, {"title": "old", "country": "Peru"}, {"title": "old"}))
+    raw = raw_frame(spark, {"title": "bad"}, {"show_id": "s2"}, {"show_id": "s3", "drop_id": 2})
+    upsert_lake(lake, raw, RUN_YEAR, keep_history=True)
+    edits = ("s1", "set", "rating", "r"), ("s2", "delete", None, None), ("s3", "set", "rating", "G")
+    apply_corrections(lake, corrections(spark, *edits, first=5))
+    apply_corrections(lake, corrections(spark, ("s3", "set", "rating", "issued earlier")))
+    refresh_gold_if_due(lake)
+
+    expected = {("s1", "old", "Adult"): 1, ("s3", "Night Train", "Kids"): 1}
+    for step in (
+        lambda: retract_from_lake(lake, drops(spark, 1)),
+        lambda: retract_from_lake(lake, drops(spark, 1)),
+        lambda: upsert_lake(lake, raw, RUN_YEAR),
+    ):
+        step()
+        assert bag(lake.silver.read(), "show_id", "title", "audience_group") == expected
+        assert bag(lake.gold.read()) == bag(gold_totals(lake.silver.read()))
+    shifted = lake.gold.changes(lake.gold.change_to(5))
+    assert bag(shifted, "country", "total_after") == {("France", 1): 1, ("Peru", 1): 1}
+
+    publish_with_markers(lake, *build_silver(raw, RUN_YEAR))
+    assert tuples(lake.silver.read(), "show_id", "rating") == [("s3", "G")]
+
+
 def test_a_merge_without_history_cannot_be_retracted(spark, lake):
     lake.store_silver(silver_frame(spark, {}))
     upsert_silver(lake, raw_frame(spark, {}), RUN_YEAR)
@@ -90,16 +115,16 @@ def test_a_file_with_data_as_names_stops_nothing_and_loses_nothing(spark, lake,
     (raw / "odd.jsonl").write_text(json.dumps(fields))
     assert refresh_lake_if_changed(lake, str(raw), RUN_YEAR)
     assert tuples(lake.gold.read_summary("rating_summary")) == [("UNKNOWN", 1)]
-    stored = spark.table(lake.catalog_name(RAW_TABLE))
+    stored = spark.table(lake.raw.catalog_name)
     odd = stored.where("object_key = 'odd.jsonl'").first().asDict()
     in_columns = {name: str(value) for name, value in odd.items() if name in fields}
     assert in_columns | odd["_surplus_fields"] == fields
-    assert tuples(spark.read.parquet(lake.path(SURPLUS_TABLE))) == [("odd.jsonl", 1)]
+    assert tuples(stored.where("_surplus_fields IS NOT NULL"), "object_key") == [("odd.jsonl",)]
 
     assert not refresh_lake_if_changed(lake, str(raw), RUN_YEAR)
     (raw / "odd.jsonl").write_text("")
     assert refresh_lake_if_changed(lake, str(raw), RUN_YEAR)
-    assert spark.read.parquet(lake.path(SURPLUS_TABLE)).isEmpty()
+    assert lake.raw.read().where("_surplus_fields IS NOT NULL").isEmpty()
     assert lake.quarantine.read().isEmpty()
 
 

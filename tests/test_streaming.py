@@ -1,6 +1,6 @@
 """Each stream, stopped and restarted between arrivals that come late, twice and out of order."""
 
-import shutil
+import os
 import time
 from datetime import date
 from pathlib import Path
@@ -12,6 +12,7 @@ from reelhouse.plans.gold import gold_totals
 from reelhouse.plans.silver import build_silver
 from reelhouse.schema import EVENT_SCHEMA, UPLOAD_SCHEMA
 from reelhouse.sinks.table import Table
+from reelhouse.sinks.versioned import VersionedTable
 from reelhouse.streaming import layers, markers, monitors, records
 from reelhouse.streaming.runner import await_all, watch_folder
 from tests.builders import (
@@ -23,6 +24,7 @@ from tests.builders import (
     notice,
     raw_frame,
     silver_frame,
+    stop,
     tuples,
 )
 
@@ -42,6 +44,11 @@ def stored(lake, name):
     return lake.spark.read.parquet(lake.path(name))
 
 
+def plain_silver(lake) -> Table:
+    """Silver's folder as another program writes it."""
+    return lake.table("silver", lake.silver.schema, lake.silver.partition_by)
+
+
 def test_the_chain_equals_one_batch_run(spark, lake, arrive):
     arrivals = [
         raw_frame(spark, {"title": None}),
@@ -52,9 +59,8 @@ def test_the_chain_equals_one_batch_run(spark, lake, arrive):
     await_all(layers.ingest_on_arrival(arrive(arrivals[1]), lake, RUN_YEAR))
     assert lake.gold.read().isEmpty()
 
-    # A file that no commit lists, as a task that was lost would leave it.
-    committed = next(iter(data_files(lake.silver.path)))
-    shutil.copy(committed, committed.with_name("part-uncommitted.parquet"))
+    # Files that no commit lists, as a run that was lost would leave them.
+    lake.silver.stage(lake.silver.read(), ())
     layers.run_chain(layers.ingest_on_arrival(arrive(arrivals[2]), lake, RUN_YEAR), lake)
 
     silver, quarantine = build_silver(arrivals[0].union(arrivals[1]).union(arrivals[2]), RUN_YEAR)
@@ -65,8 +71,11 @@ def test_the_chain_equals_one_batch_run(spark, lake, arrive):
 
 
 def test_data_files_alone_do_not_start_gold(spark, lake):
-    lake.silver.replace(build_silver(raw_frame(spark, {}), RUN_YEAR)[0])
-    lake.quarantine.mark_complete()
+    silver, quarantine = build_silver(raw_frame(spark, {}), RUN_YEAR)
+    plain_silver(lake).replace(silver)
+    lake.silver.stage(silver)
+    lake.quarantine.replace(quarantine)
+    await_all(markers.refresh_gold_on_marker(lake))
     await_all(layers.refresh_gold_on_commit(lake))
     assert lake.gold.status() is None
 
@@ -80,14 +89,51 @@ def test_gold_follows_each_batch_marker_once(spark, lake):
     assert follow() == [("PG-13", 2)]
     published = data_files(lake.gold.path)
     assert follow() == [("PG-13", 2)] and data_files(lake.gold.path) == published
-    lake.silver.replace(silver_frame(spark, {"rating": "R"}))
+    plain_silver(lake).replace(silver_frame(spark, {"rating": "R"}))
     assert follow() == [("PG-13", 2)]
-    lake.silver.mark_complete()
+    plain_silver(lake).mark_complete()
     assert follow() == [("R", 1)]
 
 
-def test_a_running_follower_sees_a_new_marker(spark, lake):
-    queries = markers.refresh_gold_on_marker(lake, every="1 second")
+def test_markers_with_equal_times_are_two_commits(spark, lake):
+    for number, rating in enumerate(("G", "R"), 1):
+        plain_silver(lake).replace(silver_frame(spark, {"rating": rating}))
+        plain_silver(lake).mark_complete()
+        os.utime(f"{lake.silver.path}/_SUCCESS", (1, 1))
+        await_all(markers.refresh_gold_on_marker(lake))
+        assert lake.gold.silver_version() == number
+        assert tuples(lake.gold.read_summary("rating_summary")) == [(rating, 1)]
+
+
+def test_a_commit_emits_only_the_groups_that_it_changes(spark, lake, arrive):
+    def commit(*rows: dict) -> None:
+        await_all(layers.append_on_arrival(arrive(silver_frame(spark, *rows)), lake.silver, lake))
+        await_all(layers.refresh_gold_on_commit(lake))
+
+    commit({}, {"rating": "R", "audience_group": "Adult", "country": "Peru", "year_part": 1999})
+    commit({})
+    changes = lake.gold.changes(lake.gold.change_to(2))
+    assert bag(changes, "total_before", "total_after") == {(1, 2): 4}
+    assert bag(lake.gold.read()) == bag(gold_totals(lake.silver.read()))
+
+
+def test_a_batch_that_is_run_again_adds_nothing_twice(spark, lake, arrive, monkeypatch):
+    raw, publish = arrive(raw_frame(spark, {}, {"title": None})), VersionedTable.publish
+
+    def stop_at_silver(table, staged, **notes):
+        (stop if table == lake.silver else publish)(table, staged, **notes)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(VersionedTable, "publish", stop_at_silver)
+        await_all(layers.ingest_on_arrival(raw, lake, RUN_YEAR))
+    await_all(layers.ingest_on_arrival(raw, lake, RUN_YEAR))
+    assert lake.silver.read().count() == lake.quarantine.read().count() == 1
+    assert not lake.silver.notes()["batch"].startswith("None")
+
+
+@pytest.mark.parametrize("follow", [markers.refresh_gold_on_marker, layers.refresh_gold_on_commit])
+def test_a_follower_that_starts_first_sees_the_first_commit(spark, lake, follow):
+    queries = follow(lake, every="1 second")
     try:
         lake.store_silver(silver_frame(spark, {}))
         deadline = time.monotonic() + 120
@@ -99,7 +145,7 @@ def test_a_running_follower_sees_a_new_marker(spark, lake):
     assert tuples(lake.gold.read_summary("rating_summary")) == [("PG-13", 1)]
 
 
-def test_raw_files_are_ingested_as_they_arrive(spark, lake, tmp_path):
+def test_raw_files_are_ingested_as_they_arrive(spark, lake, tmp_path, arrive):
     raw = tmp_path / "raw"
     (raw / "north").mkdir(parents=True)
     arrivals = {
@@ -110,15 +156,12 @@ def test_raw_files_are_ingested_as_they_arrive(spark, lake, tmp_path):
     }
     for name, body in arrivals.items():
         (raw / name).write_text(body)
-        await_all(
-            layers.ingest_files_on_arrival(layers.watch_raw_folder(spark, str(raw)), lake, RUN_YEAR)
-        )
+        notices = arrive(spark.range(1))
+        await_all(layers.ingest_folder_on_arrival(str(raw), lake, RUN_YEAR, notices=notices))
     assert tuples(lake.silver.read(), "show_id", "title", "year_part") == [("s1", "A", 2001)]
     assert tuples(lake.quarantine.read(), "show_id") == [("s2",)]
-    assert tuples(stored(lake, "malformed_records"), "malformed_text") == [("short line",)]
-    assert bag(stored(lake, layers.RECORDS_TABLE), "object_key") == {
-        ("north/a.csv",): 3, ("b.jsonl",): 1
-    }
+    assert tuples(lake.malformed.read(), "malformed_text") == [("short line",)]
+    assert bag(lake.raw_records.read(), "object_key") == {("north/a.csv",): 3, ("b.jsonl",): 1}
 
 
 def test_a_record_is_stored_once_however_late_it_returns(spark, lake, arrive):
