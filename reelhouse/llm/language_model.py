@@ -47,9 +47,8 @@ from reelhouse.llm.suffix_tree import Runs, SuffixTree, grow_level, tokenize
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize
 
-_COUNTING_CHUNK_BYTES = 4 * 2**20
 # A bucket gets at most so many entries, or the different words of so much text.
-_BUCKET_ENTRIES = 1_500_000
+_BUCKET_ENTRIES = 1_000_000
 _BUCKET_TEXT_BYTES = 32 * 2**20
 
 _COUNT = np.dtype([("context", "<u8"), ("suffix", "<u8"), ("count", "<u4")])
@@ -149,7 +148,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     broadcast = docs.sparkSession.sparkContext.broadcast
     buckets = max(
         buckets_for(model.cold_runs.count(), _BUCKET_ENTRIES),
-        buckets_for(text_bytes(docs), 2 * _BUCKET_TEXT_BYTES),
+        buckets_for(text_bytes(docs), _BUCKET_TEXT_BYTES),
     )
     walk = partial(_walk, broadcast(model.tree), broadcast(Sieve(model.cold_runs)), buckets)
     held = map_batches(model.cold_runs.fillna(0), partial(_deal_cold_runs, buckets), _MESSAGE)
@@ -206,7 +205,7 @@ def _counts(docs: DataFrame, occurrences: Callable, buckets: int, least: float)
         parts = {name: counts[name][listed].view(np.int64) for name in ("context", "suffix")}
         yield {"key": keys[listed].view(np.int64), "count": totals[totals >= least], **parts}
 
-    packs = task_per_bucket(map_texts(docs, count_chunk, PACKS, _COUNTING_CHUNK_BYTES), buckets)
+    packs = task_per_bucket(map_texts(docs, count_chunk, PACKS), buckets)
     return map_tasks(packs, count_bucket, "key long, count long, context long, suffix long")
 
 
