@@ -3,7 +3,7 @@
 Items are folded (see `folding`) and cut twice: into parts, which bear edits that lie close
 together, and into short overlapping windows, which find a quotation wherever it starts. Both are
 broadcast in blocks of whole items as a `QGramIndex`, and every text is searched where it lies: the
-corpus is never shuffled.
+corpus is never shuffled. Items too short to bear an edit are searched for as they are.
 """
 
 from bisect import bisect_right
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import map_texts, per_text
-from reelhouse.llm.folding import fold_text
+from reelhouse.llm.folding import SPACE, fold_text, fold_texts
 from reelhouse.llm.qgram_filter import QGramIndex, distance_within
 from reelhouse.operators.materialize import materialize_measuring
 
@@ -34,7 +34,9 @@ class LeakRules:
     - `part_chars`: an item is cut into as many equal parts as have this length at least.
     - `window_chars`, `stride`: a window starts every `stride` characters, and one ends the item. So
       any quotation of `window_chars + stride - 1` characters holds a whole window.
-    - `min_chars`: a shorter item is no evidence, as any text might contain it.
+    - `min_chars`: a shorter item must occur without any edit, and as whole words.
+    - `min_words`: a short item of fewer words, such as "yes", could stand in any text. It is a leak
+      only where it is the whole text.
     - `block_parts`: about how many parts are broadcast together. The corpus is read once per block.
     """
 
@@ -44,6 +46,7 @@ class LeakRules:
     block_parts: int = 4096
     window_chars: int = 64
     stride: int = 16
+    min_words: int = 3
 
     def __post_init__(self) -> None:
         lengths = self.part_chars, self.min_chars, self.window_chars, self.stride
@@ -60,7 +63,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     `benchmark` has an integer `item_id` and a `text`. Places count code points of the document's
     own text, and the end is exclusive. Null and empty texts, on either side, match nothing. Each
     row of `docs` is searched, whatever its id; repeated rows of `benchmark` count once. Items with
-    equal texts are all reported.
+    equal texts are all reported, and of equally close occurrences that overlap, the first counts.
+    Texts and items of any length are searched whole.
     """
     found = (
         map_texts(docs, partial(_chunk_leaks, block), _LEAK, _CHUNK_BYTES)
@@ -79,12 +83,16 @@ def drop_contaminated(
 
 
 class _ItemIndex:
-    """The parts and the windows of a table of folded items, in an index each."""
+    """The parts, the windows and the short phrases of folded items, in an index each."""
 
     def __init__(self, items: pa.Table, rules: LeakRules):
         self.item_ids, self.texts = items["item_id"].to_pylist(), items["text"].to_pylist()
-        parts, windows = [], []
+        parts, windows, self.phrases, self.answers = [], [], [], {}
         for item, text in enumerate(self.texts):
+            if len(text) < rules.min_chars:
+                is_phrase = len(text.split()) >= rules.min_words
+                (self.phrases if is_phrase else self.answers.setdefault(text, [])).append(item)
+                continue
             count = max(len(text) // rules.part_chars, 1)
             edges = [len(text) * part // count for part in range(count + 1)]
             parts += [(item, part, text[edges[part] : edges[part + 1]]) for part in range(count)]
@@ -97,6 +105,8 @@ class _ItemIndex:
             for cuts in (parts, windows)
             if cuts
         ]
+        spaced = [f" {self.texts[item]} " for item in self.phrases]
+        self.phrase_index = QGramIndex(spaced, 0) if spaced else None
 
     def search(self, texts: list[str]) -> list[list[int]]:
         """[row, item, start, end, part] per run of an item's occurrences that overlap."""
@@ -110,7 +120,28 @@ class _ItemIndex:
                 quotations[-1][3] = max(quotations[-1][3], end)
             else:
                 quotations.append([row, item, start, end, part])
-        return quotations
+        return [*quotations, *self._phrases_in(texts), *self._answers_in(texts)]
+
+    def _phrases_in(self, texts: list[str]) -> Iterator[list[int]]:
+        """A phrase is searched for with a space on either side, which its span then leaves out."""
+        if self.phrase_index:
+            spaced = [f" {text} " for text in texts]
+            for found in self.phrase_index.search(spaced):
+                start, end = _trimmed(spaced[found.row], found.start, found.end)
+                yield [found.row, self.phrases[found.pattern], start - 1, end - 1, 0]
+
+    def _answers_in(self, texts: list[str]) -> Iterator[list[int]]:
+        for row, text in enumerate(texts if self.answers else []):
+            for item in self.answers.get(fold_text(text), []):
+                yield [row, item, *_trimmed(text, 0, len(text)), 0]
+
+
+def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """A span from its first letter or digit to its last."""
+    folded = fold_texts([text[start:end]])
+    solid = np.flatnonzero(folded.codes > SPACE)
+    _, first, last = folded.source_span(solid[0], solid[-1] + 1)
+    return start + first, start + last
 
 
 def _blocks(benchmark: DataFrame, rules: LeakRules) -> Iterator[Broadcast]:
@@ -119,7 +150,7 @@ def _blocks(benchmark: DataFrame, rules: LeakRules) -> Iterator[Broadcast]:
     parts = F.greatest(F.floor(F.length("text") / rules.part_chars), F.lit(1))
     items, count = materialize_measuring(
         map_texts(named, _fold_items, "item_id long, text string")
-        .where(F.length("text") >= rules.min_chars)
+        .where(F.length("text") > 0)
         .distinct(),
         F.coalesce(F.sum(parts), F.lit(0)),
     )

@@ -100,6 +100,28 @@ def test_a_quotation_is_found_at_the_start_middle_and_end_of_an_item(spark):
     assert as_tuples(drop_contaminated(docs, benchmark(spark, items)), "doc_id") == [(-1,)]
 
 
+def test_short_items_are_found_exactly_and_as_whole_words(spark):
+    items = benchmark(spark, [(1, "Who wrote the opera Carmen?"), (2, "Yes."), (3, "ba de fi")])
+    texts = [
+        "😀 Quiz: “WHO wrote the opera, Carmen”? Go.",
+        "who wrote the opera carmen",
+        " (yes) ",
+        "Who wrote the opera Carmencita? Yes, who wrote the opera Carman?",
+    ]
+    docs = documents(spark, list(enumerate(texts)))
+    assert as_tuples(find_leaks(docs, items)) == [
+        (0, 1, 0, 9, 36, 0), (1, 1, 0, 0, 26, 0), (2, 2, 0, 2, 5, 0)
+    ]
+    assert as_tuples(drop_contaminated(docs, items), "doc_id") == [(3,)]
+
+    draw = random.Random(1)
+    texts = [" ".join(draw.choices(["ba", "de", "fi", "aba", "fie"], k=40)) for _ in range(200)]
+    found = find_leaks(documents(spark, list(enumerate(texts))), items).collect()
+    expected = {n for n, text in enumerate(texts) if " ba de fi " in f" {text} "}
+    assert {row.doc_id for row in found} == expected and 20 < len(expected) < 180
+    assert {texts[row.doc_id][row.start : row.end] for row in found} == {"ba de fi"}
+
+
 def test_either_table_may_be_empty(spark):
     docs = documents(spark, odd_rows())
     assert find_leaks(documents(spark, []), benchmark(spark)).count() == 0
