@@ -9,6 +9,7 @@ its task as a few hundred sums, and the estimates stay a table however many stra
 
 import math
 from collections.abc import Iterator, Mapping
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -17,9 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import map_batches
+from reelhouse.operators.columns import to_long
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import Iteration
+from reelhouse.operators.ranking import cumulative_histogram, exact_quantiles
 
+_BINS_PER_FLOOR = 4
 _RINGS_PER_DOUBLING = 16
 _ESTIMATE = "stratum string, center array<double>, whitening array<double>, log_determinant double"
 
@@ -92,9 +96,20 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
 
 def _start(rows: DataFrame, floors: Mapping[str, float]) -> DataFrame:
-    """Medians, and scales from the quartiles, which lie 1.349 standard deviations apart."""
-    quartiles = rows.groupBy("stratum").agg(
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in floors)
+    """Medians, and scales from the quartiles, which lie 1.349 standard deviations apart.
+
+    They are read off histograms, whose bins a large stratum spreads over many tasks.
+    """
+    widths = {name: floor / _BINS_PER_FLOOR for name, floor in floors.items()}
+    binned = rows.withColumns({n: F.rint(F.col(n) / width) * width for n, width in widths.items()})
+    keys, shares = ["stratum", "column_name"], {f"q{n}": Fraction(n, 4) for n in (1, 2, 3)}
+    quartiles = (
+        cumulative_histogram(to_long(binned, floors, ["stratum"]), keys, "value")
+        .groupBy(*keys)
+        .agg(*exact_quantiles("value", shares))
+        .groupBy("stratum")
+        .pivot("column_name", list(floors))
+        .agg(F.first(F.array(*shares)))
     )
     diagonal = (
         f"1 / hypot(({row}[2] - {row}[0]) / 1.349, {floors[row]}D)" if row == column else "0D"

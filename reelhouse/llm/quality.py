@@ -44,7 +44,8 @@ FEATURES = {
     "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.2),
 }
 
-_IDENTITY = ("text", "lang", "source")
+_ORIGIN = ("lang", "source")
+_IDENTITY = ("text", *_ORIGIN)
 _WHITESPACE, _SYMBOLS = string.whitespace.encode(), b"#*$%&|<>"
 _CAPITALS, _MARKS = string.ascii_uppercase.encode(), (string.punctuation + string.digits).encode()
 
@@ -57,7 +58,8 @@ class QualityRules:
     - `false_alarm`: the chance that a normally distributed vector lies beyond the cut-off.
     - `noise_words`: the length at which sampling noise doubles the variance of a text's shares.
       Distances are discounted for it, so that a short text is not rejected for one odd word.
-    - `min_rows`: sources with fewer different texts in a language are pooled within it.
+    - `min_rows`: the different texts that an estimate should have. A smaller source is judged by
+      its language's small sources together, else by its whole language, else by the whole corpus.
     """
 
     min_words: int = 10
@@ -73,7 +75,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     A null or empty text has no words and fails the fixed limits; such rows take no part in the
     estimates and have no distance. A null language or source is one like any other. Repeated rows
     count once and get equal verdicts, whatever their id. A document exactly on the cut-off is
-    kept, and so is one whose pooled stratum has too few texts for an estimate.
+    kept, and long texts are measured whole.
     """
     return _assessed(docs, rules).drop("digest")
 
@@ -126,36 +128,47 @@ def _assessed(docs: DataFrame, rules: QualityRules) -> DataFrame:
         .select("doc_id", "lang", "source", "digest", "counts.*")
         .withColumn("base_failed", base_failed)
     )
-    vectors = join_per_key(measured, _strata(measured, rules.min_rows), ["lang", "source"], "left")
-    vectors = materialize(
-        vectors.withColumns(
-            {
-                name: F.when(~F.col("base_failed"), F.expr(sql))
-                for name, (sql, _) in FEATURES.items()
-            }
-        )
+    vectors = measured.withColumns(
+        {name: F.when(~F.col("base_failed"), F.expr(sql)) for name, (sql, _) in FEATURES.items()}
     )
-    usable = vectors.where("NOT base_failed AND stratum IS NOT NULL")
+    strata = materialize(_strata(measured, rules.min_rows))
+    usable = join_per_key(vectors.where("NOT base_failed"), strata, _ORIGIN)
     estimates = fit_mcd(
         materialize(usable.select("stratum", "digest", *FEATURES).distinct()),
         {name: floor for name, (_, floor) in FEATURES.items()},
     )
+    judges = join_per_key(strata.where("judges"), estimates, "stratum")
     reliability = F.col("n_words") / F.greatest(F.col("n_words") + rules.noise_words, F.lit(1))
     distance = F.sqrt(squared_distance(list(FEATURES)) * reliability)
     cutoff = chi_square_quantile(1 - rules.false_alarm, len(FEATURES)) ** 0.5
     return (
-        join_per_key(vectors, estimates, "stratum", "left")
+        join_per_key(vectors, materialize(judges), _ORIGIN, "left")
         .select("doc_id", "digest", *STATISTICS, "base_failed", distance.alias("distance"))
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0)) <= cutoff))
     )
 
 
 def _strata(measured: DataFrame, min_rows: int) -> DataFrame:
-    """The `stratum` of each language and source that has one: its own, or its language's pool."""
-    texts = measured.where("NOT base_failed").select("lang", "source", "digest").distinct()
-    sizes = texts.groupBy("lang", "source").count()
-    own, pool = (F.to_json(F.array(*names)) for names in (("lang", "source"), ("lang",)))
-    named = sizes.withColumn("stratum", F.when(F.col("count") >= min_rows, own).otherwise(pool))
-    pooled = named.groupBy("stratum").agg(F.sum("count").alias("rows"))
-    large = pooled.where(F.col("rows") >= min_rows)
-    return join_per_key(named, large, "stratum").select("lang", "source", "stratum")
+    """Each `stratum` that a language and source is part of, and whether that one `judges` it.
+
+    The narrowest with enough texts judges. A stratum that judges nobody is left out.
+    """
+    texts = measured.where("NOT base_failed").select(*_ORIGIN, "digest").distinct()
+    own, pool, language, corpus = (
+        F.to_json(F.array(F.lit(kind), *names))
+        for kind, names in (("own", _ORIGIN), ("pool", ["lang"]), ("lang", ["lang"]), ("all", []))
+    )
+    widening = F.array(F.when(F.col("count") >= min_rows, own).otherwise(pool), language, corpus)
+    sources = texts.groupBy(*_ORIGIN).count()
+    members = materialize(sources.select("*", F.posexplode(widening).alias("width", "stratum")))
+    sizes = members.groupBy("stratum").agg(F.sum("count").alias("rows"))
+    large = sizes.where((F.col("rows") >= min_rows) | (F.col("stratum") == corpus))
+    chosen = (
+        join_per_key(members, large, "stratum")
+        .groupBy(*_ORIGIN)
+        .agg(F.min_by("stratum", "width").alias("chosen"))
+    )
+    used = join_per_key(members, chosen.selectExpr("chosen AS stratum").distinct(), "stratum")
+    return join_per_key(used, chosen, _ORIGIN).select(
+        *_ORIGIN, "stratum", (F.col("stratum") == F.col("chosen")).alias("judges")
+    )

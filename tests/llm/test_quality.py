@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +36,19 @@ def test_the_estimate_ignores_a_fifth_of_outliers(spark):
         assert found[0, 0] == pytest.approx(1, abs=0.1 if estimate.stratum == "clean" else 0.6)
 
 
+def test_the_estimate_is_that_of_an_exhaustive_search(spark):
+    draw, strata = np.random.default_rng(2), {}
+    for name in "abcdefghij":
+        bulk = draw.multivariate_normal([0, 0], [[1, 0.7], [0.7, 1]], 12)
+        strata[name] = np.vstack([bulk, draw.normal([6, -6], 1, (4, 2))])
+    points = [(name, *map(float, point)) for name, rows in strata.items() for point in rows]
+    rows = spark.createDataFrame(points, "stratum string, x double, y double")
+    for estimate in fit_mcd(rows, {"x": 0.01, "y": 0.01}, tolerance=1e-9).collect():
+        subsets = map(np.array, combinations(strata[estimate.stratum], 12))
+        best = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
+        assert estimate.center == pytest.approx(best.mean(axis=0))
+
+
 def test_what_is_odd_depends_on_the_source(spark):
     # Shouting is the rule in one source. A third of the other is copies of one text.
     rows = [(n, prose(n if n % 3 else 0, 200), "en", "books") for n in range(90)]
@@ -43,9 +58,12 @@ def test_what_is_odd_depends_on_the_source(spark):
         (300, prose(300, 200).upper(), "en", "books"),
         (301, prose(301, 200), "en", "telegrams"),
         (302, prose(302, 200).replace(" ", " | "), None, None),
+        (303, prose(303, 200).replace(" ", " | "), "fr", "books"),
+        (304, prose(304, 200).replace(" ", " | "), "en", "tiny"),
     ]
-    too_few_to_judge = (303, prose(303, 200).replace(" ", " | "), "fr", "books")
-    verdicts = assess_quality(documents(spark, [*rows, *odd, too_few_to_judge]))
+    rows += [(305, prose(305, 200), "fr", "books"), (306, prose(306, 200), "en", "tiny")]
+    verdicts = assess_quality(documents(spark, [*rows, *odd]))
+    assert verdicts.where("distance IS NULL").isEmpty()
     assert as_tuples(verdicts.where("NOT kept"), "doc_id", "base_failed") == [
         (doc_id, False) for doc_id, *_ in odd
     ]
