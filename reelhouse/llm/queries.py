@@ -62,6 +62,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
         "tokens",
+        "is_cut",
     )
 
 

@@ -30,15 +30,16 @@ def assign_shards(
     tokens: Column | None = None,
     bundles_per_shard: int = 256,
 ) -> DataFrame:
-    """Each row's `doc_id`, `size`, `tokens`, `shard`, `slot` and, if given, `payload`.
+    """Each row's `doc_id`, `size`, `tokens`, `shard`, `slot`, `is_cut` and, if given, `payload`.
 
     The size is the text's UTF-8 bytes plus 16; a null text is an empty one. `tokens` is an
     expression for a row's token count, by default its words. Slots count from 0 without gaps.
 
     Bytes are the hard constraint: shards come out near equal in size, and tokens and rows as equal
     as that allows. Equal texts share a shard, unless together they exceed a whole shard's size;
-    such a group is cut by id. Repeated rows and rows without an id each get a slot. Ties go to the
-    lowest shard, so the same rows always give the same shards.
+    such a group is cut by id, and `is_cut` flags its rows. Repeated rows and rows without an id
+    each get a slot, and a long text stays whole. Ties go to the lowest shard, so the same rows
+    always give the same shards.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -61,7 +62,7 @@ def assign_shards(
     placed = _plan(cells.toArrow().to_pandas(), totals / shards, shards)
     plan = docs.sparkSession.createDataFrame(
         pa.Table.from_pandas(placed, preserve_index=False),
-        "heavy boolean, item long, part long, shard int, first_slot long",
+        "heavy boolean, item long, part long, shard int, first_slot long, is_cut boolean",
     )
     rank = F.row_number().over(Window.partitionBy(*_CELL).orderBy("doc_id", "group"))
     return rows.join(F.broadcast(plan), _CELL).select(
@@ -70,6 +71,7 @@ def assign_shards(
         "tokens",
         "shard",
         (F.col("first_slot") + rank - 1).alias("slot"),
+        "is_cut",
         *carried,
     )
 
@@ -122,4 +124,4 @@ def _plan(cells: pd.DataFrame, capacity: np.ndarray, shards: int) -> pd.DataFram
     placement = place_items(items[_DIMENSIONS].sum().to_numpy(float) / capacity, shards)
     cells["shard"] = placement[items.ngroup().to_numpy(int)]
     cells["first_slot"] = cells.groupby("shard")["rows"].cumsum() - cells["rows"]
-    return cells[[*_CELL, "shard", "first_slot"]]
+    return cells[[*_CELL, "shard", "first_slot"]].assign(is_cut=oversized)

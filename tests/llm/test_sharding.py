@@ -43,8 +43,37 @@ def test_all_three_measures_are_balanced_and_equal_texts_stay_together(spark):
 
 def test_a_group_larger_than_a_shard_is_cut(spark):
     rows = [(n, prose(0 if n % 3 == 0 else n, 20)) for n in range(1500)]
-    sizes = loads(assign_shards(documents(spark, rows), 10).collect(), lambda row: row.size)
+    placed = assign_shards(documents(spark, rows), 10).collect()
+    sizes = loads(placed, lambda row: row.size)
     assert len(sizes) == 10 and sizes.max() <= 1.03 * sizes.mean()
+    assert all(row.is_cut == (row.doc_id % 3 == 0) for row in placed)
+
+
+def plain_loads(texts: list[str], shards: int) -> np.ndarray:
+    """Each shard's bytes, words and rows if every group of equal texts is placed on its own."""
+    groups = [
+        np.array([len(text.encode()) + 16, len(text.encode().split()), 1]) * copies
+        for text, copies in Counter(texts).items()
+    ]
+    capacity, sums = sum(groups) / shards, np.zeros((shards, 3), int)
+    for group in sorted(groups, key=lambda group: -group[0]):
+        fitting = [n for n in range(shards) if sums[n, 0] + group[0] <= capacity[0]]
+        scores = (1 - sums / capacity) @ (group / capacity)
+        sums[max(fitting, key=scores.__getitem__, default=sums[:, 0].argmin())] += group
+    return sums
+
+
+def test_bundling_balances_about_as_well_as_placing_every_group(spark):
+    def placed_loads(texts: list[str], bundles: int) -> np.ndarray:
+        docs = documents(spark, list(enumerate(texts)))
+        placed = assign_shards(docs, 4, bundles_per_shard=bundles).orderBy("shard").collect()
+        measures = (lambda row: row.size), (lambda row: row.tokens), (lambda row: 1)
+        return np.column_stack([loads(placed, measure) for measure in measures])
+
+    unbundled = [prose(n, 1 + n * 7 % 40).ljust(400 + 60 * n, "x") for n in range(60)]
+    assert (placed_loads(unbundled, 256) == plain_loads(unbundled, 4)).all()
+    texts = [prose(n % 5000, 3 + n % 5000 % 60) for n in range(6000)]
+    assert (placed_loads(texts, 64).max(axis=0) <= 1.01 * plain_loads(texts, 4).max(axis=0)).all()
 
 
 def test_odd_rows_are_written_once_each(spark, tmp_path):
