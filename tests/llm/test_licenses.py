@@ -1,8 +1,11 @@
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from reelhouse.llm import queries
+from reelhouse.llm.folding import fold_text
 from reelhouse.llm.license_templates import TEMPLATES, Template
 from reelhouse.llm.licenses import TemplateIndex, align_locally, find_licenses
 from tests.llm.corpus import as_tuples, documents, odd_rows, ordered, prose
@@ -37,6 +40,27 @@ def test_every_template_is_found_as_its_own_license():
     assert found == [(row, template.license, 1.0) for row, template in enumerate(TEMPLATES)]
 
 
+def test_fingerprints_miss_no_edited_template_that_full_alignment_accepts():
+    draw, accepted = random.Random(1), 0
+    for template in (one for one in TEMPLATES if len(one.text.split()) >= 30):
+        index = TemplateIndex([Template(template.license, template.text)], 0.6)
+        pattern = fold_text(template.text).split()
+        for rate in (0.1, 0.2, 0.3, 0.7):
+            # The edits are made up for the test.
+            edits = (draw.choice([[], ["new"], ["new", word]]) for word in pattern)
+            changed = (edit if draw.random() < rate else [w] for w, edit in zip(pattern, edits))
+            text = [*prose(1, 20).split(), *(word for words in changed for word in words)]
+            is_match = align_locally(pattern, text, -len(pattern), len(text))[1] >= 0.6 * len(pattern)
+            assert bool(index.search([" ".join(text)])) == is_match
+            accepted += is_match
+    assert accepted > 25
+
+
+def test_of_equally_good_matches_the_first_license_by_name_stands():
+    index = TemplateIndex([Template(name, TEMPLATES[0].text) for name in ("B", "A", "C")], 0.6)
+    assert [match.license for match in index.search([TEMPLATES[0].text])] == ["A"]
+
+
 def test_a_whole_license_text_is_spanned_with_its_disclaimer():
     text = f"""{TEMPLATES[0].text}
         THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
