@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import list_entries
-from reelhouse.learning.features import is_held_out, tokens_per_title, words
+from reelhouse.learning.features import is_held_out, words
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize_measuring, materialized
 from reelhouse.operators.ranking import top_per_group
@@ -32,28 +32,34 @@ class GenreModel:
 
 
 def genre_examples(silver: DataFrame) -> DataFrame:
-    """Per title: its `tokens`, `held_out`, and the sorted `genres` of all its rows."""
-    genres = (
+    """A row per title and different `token`, and one with a null token for the title itself.
+
+    Each has `held_out` and the sorted `genres` of all the title's rows. No row gathers the tokens
+    of an id, so one that holds a large share of the catalog loses none and burdens no single task.
+    """
+    titles = (
         silver.select("show_id", F.explode_outer(list_entries("listed_in")).alias("genre"))
         .groupBy("show_id")
         .agg(F.sort_array(F.collect_set("genre")).alias("genres"))
     )
-    titles = tokens_per_title(silver, words("title", "description")).join(genres, "show_id")
-    return titles.withColumn("held_out", is_held_out())
+    and_null = F.array_append(words("title", "description"), F.lit(None).cast("string"))
+    tokens = silver.select("show_id", F.explode(and_null).alias("token")).distinct()
+    return join_per_key(tokens, titles, "show_id").withColumn("held_out", is_held_out())
 
 
 def train_genre_model(examples: DataFrame, folder: str) -> GenreModel | None:
     """Learn from the titles that are not held out, and save the model; None if none has a genre."""
     # A title with several genres is an example of each, with a part of its weight.
     training = examples.where(~F.col("held_out") & (F.size("genres") > 0)).select(
-        "tokens", (1 / F.size("genres")).alias("weight"), F.explode("genres").alias("genre")
+        "token", (1 / F.size("genres")).alias("weight"), F.explode("genres").alias("genre")
     )
     weight = F.sum("weight").alias("weight")
-    weights, titles = materialize_measuring(training.groupBy("genre").agg(weight), weight)
+    per_genre = training.where(F.isnull("token")).groupBy("genre").agg(weight)
+    weights, titles = materialize_measuring(per_genre, weight)
     if not titles:
         return None
     priors = weights.select("genre", (F.col("weight") / titles).alias("share"))
-    pairs = training.withColumn("token", F.explode("tokens")).groupBy("token", "genre").agg(weight)
+    pairs = training.where(F.isnotnull("token")).groupBy("token", "genre").agg(weight)
     with materialized(join_per_key(pairs, priors, "genre")) as counts:
         _evidence(counts).write.parquet(f"{folder}/evidence")
     priors.write.parquet(f"{folder}/priors")
@@ -62,10 +68,11 @@ def train_genre_model(examples: DataFrame, folder: str) -> GenreModel | None:
 
 def suggest_genre(examples: DataFrame, model: GenreModel | None) -> DataFrame:
     """Per title: its listed `genres` as text, and the one `predicted`."""
+    titles = examples.where(F.isnull("token"))
     if model:
-        scored = examples.join(_likeliest(examples, model), "show_id")
+        scored = titles.join(_likeliest(examples, model), "show_id")
     else:
-        scored = examples.withColumn("predicted", F.lit(None).cast("string"))
+        scored = titles.withColumn("predicted", F.lit(None).cast("string"))
     listed = F.when(F.size("genres") > 0, F.array_join("genres", ", "))
     return scored.select("show_id", listed.alias("genres"), "held_out", "predicted")
 
@@ -88,10 +95,10 @@ def _evidence(counts: DataFrame) -> DataFrame:
 def _likeliest(examples: DataFrame, model: GenreModel) -> DataFrame:
     """Of the genres that no word speaks for, only the commonest can win, so only it is added."""
     commonest = model.priors.orderBy(F.desc("share"), "genre").first().genre
-    fallback = examples.select(
+    fallback = examples.where(F.isnull("token")).select(
         "show_id", F.lit(commonest).alias("genre"), F.lit(0.0).alias("log_odds")
     )
-    tokens = examples.select("show_id", F.explode("tokens").alias("token"))
+    tokens = examples.where(F.isnotnull("token")).select("show_id", "token")
     sums = (
         join_per_key(tokens, model.evidence, "token")
         .drop("token")
