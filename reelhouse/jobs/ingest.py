@@ -50,10 +50,11 @@ class Intake:
             return table.stage(rows_since(0))
         if reached == self.arrival:
             return None
-        if not reached or self.replaced_in <= reached:
+        if not table.version() or 0 < reached >= self.replaced_in:
             return table.stage(rows_since(reached), ())
-        stale = self.ledger.where(F.col("replaced_in") > reached).select("object_key")
-        return table.stage_swap(materialize(stale), rows_since(reached))
+        # A table that some other job has filled may hold rows of any file.
+        stale = self.ledger.where(F.col("replaced_in") > reached) if reached else self.ledger
+        return table.stage_swap(materialize(stale.select("object_key")), rows_since(reached))
 
     def catch_up(self, table: VersionedTable, rows_since: Callable[[int], DataFrame]) -> None:
         if staged := self.stage(table, rows_since):

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse import storage
 from reelhouse.functions.times import as_of_year
 from reelhouse.jobs.decisions import honour_decisions
 from reelhouse.jobs.ingest import (
@@ -26,6 +27,7 @@ from reelhouse.sources.arrivals import FileTable, RawFolder, RawSource
 from reelhouse.sources.registry import ColumnRules
 
 
+@storage.one_run()
 def refresh_lake(
     spark: SparkSession,
     raw_folder: str | DataFrame,
@@ -48,6 +50,7 @@ def refresh_lake(
     return lake
 
 
+@storage.one_run()
 def refresh_lake_if_changed(
     lake: Lake, raw_folder: str, run_year: int | None = None, *, lossless: bool = False
 ) -> bool:
@@ -62,6 +65,7 @@ def refresh_lake_if_changed(
     return True
 
 
+@storage.one_run()
 def apply_file_changes(
     lake: Lake,
     source: RawSource,

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ def shuffle_tasks(rows: DataFrame) -> int:
 def side_by_side(spark: SparkSession, *steps: Callable[[], object], threads: int = 8) -> list:
     """Run independent steps at once, and return their results or raise when all have ended."""
     with ThreadPoolExecutor(threads) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_session = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_session(step)) for step in steps]
     return [step.result() for step in running]
 
 

@@ -64,7 +64,7 @@ class ParquetFolder:
         return StructType(data_fields + [self.schema[name] for name in self.partition_by])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.partitionBy(*self.partition_by)
+        writer = rows.write.partitionBy(*self.partition_by).options(**storage.NO_CHECKSUM_FILES)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         return writer.options(compression="snappy", maxRecordsPerFile=self.max_rows_per_file)
 

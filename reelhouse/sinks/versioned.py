@@ -351,24 +351,30 @@ class VersionedTable(ParquetFolder):
                 storage.move_files(self.spark, *folders, _added_by(commit.number))
         with _REGISTERING:
             known_as = self.catalog_name
-            if known_as and catalog.registered_commit(self.spark, known_as) is not None:
+            if known_as and catalog.registered_commit(self.spark, known_as):
                 self._register(commit)
         storage.write_text(self.spark, self._number_file, str(commit.number))
         storage.write_text(self.spark, f"{self.path}/{SUCCESS_MARKER}")
 
     def _register(self, commit: Commit) -> None:
         spark, name = self.spark, self.catalog_name
-        known = catalog.registered_commit(spark, name)
-        is_ahead = known == commit.number + 1 and storage.exists(spark, self._pending_file)
-        if known == commit.number or is_ahead or known and not commit.number:
+        noted, pending = catalog.registered_commit(spark, name), self._load(self._pending_file)
+        is_current = any(noted == (one.number, one.folder) for one in (commit, pending) if one)
+        if is_current or noted and not commit.number:
             return
+        # The entry may stem from an earlier table in the same place, whose numbers mean nothing.
+        known = noted and self.commit(noted[0])
+        settled = commit.unmoved_since(known) if known and known.folder == noted[1] else ()
+        is_new = not spark.catalog.tableExists(name)
+
         folder = self._location(commit.partitions.get("", commit).folder)
         catalog.register_table(spark, name, folder, commit.schema, self.partition_by)
-        if self.partition_by:
-            settled = commit.unmoved_since(self.commit(known or 0) or self._state(0))
+        if self.partition_by and is_new and commit.replaced_in == commit.number > 0:
+            spark.catalog.recoverPartitions(name)
+        elif self.partition_by:
             places = {key: self._location(at.folder, key) for key, at in commit.partitions.items()}
             catalog.set_partitions(spark, name, self.partition_by, places, settled)
-        catalog.note_commit(spark, name, commit.number)
+        catalog.note_commit(spark, name, commit.number, commit.folder)
 
 
 def _added_by(number: int) -> str:

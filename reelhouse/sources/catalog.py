@@ -114,14 +114,15 @@ def partition_values(folder: str) -> tuple[str | None, ...]:
     return tuple(None if value == NULL_PARTITION else unquote(value) for value in values)
 
 
-def registered_commit(spark: SparkSession, name: str) -> int | None:
-    """The commit that `note_commit` last noted for a table; None if there is none."""
+def registered_commit(spark: SparkSession, name: str) -> tuple[int, str] | None:
+    """The number and folder that `note_commit` last noted for a table; None if there are none."""
     noted = spark.catalog.tableExists(name) and _properties(spark, name).get(_COMMIT_PROPERTY)
-    return int(noted) if noted else None
+    return tuple(json.loads(noted)) if noted else None
 
 
-def note_commit(spark: SparkSession, name: str, number: int) -> None:
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_COMMIT_PROPERTY}' = '{number}')")
+def note_commit(spark: SparkSession, name: str, number: int, folder: str) -> None:
+    statement = f"ALTER TABLE {name} SET TBLPROPERTIES ('{_COMMIT_PROPERTY}' = ?)"
+    _execute(spark, statement, [json.dumps([number, folder])])
 
 
 def _execute(spark: SparkSession, statement: str, values: Sequence[str | None]) -> None:

@@ -35,9 +35,7 @@ _READER_OPTIONS = {
     "lineSep": "\n",
     "recursiveFileLookup": True,
     "ignoreMissingFiles": True,
-    # Hadoop's checksums of local files fail on a colon in a name and on a file that was rewritten.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
+    **storage.NO_CHECKSUM_FILES,
 }
 
 _LISTED_PER_PAGE = 100_000

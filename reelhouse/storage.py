@@ -4,12 +4,23 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import NamedTuple
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+# Options that leave out the checksum file which Hadoop keeps beside each local file. That doubles
+# the files to write, and fails on a colon in a name and on a file that another program rewrote.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
+_RUN_FOLDERS: ContextVar[list["WorkFolder"] | None] = ContextVar("run_folders", default=None)
+
 
 class StoredFile(NamedTuple):
     """A file's path within a folder, its bytes, and its modification time in epoch milliseconds."""
@@ -189,6 +200,22 @@ class WorkFolder:
         file_system.delete(location, True)
 
     def remove_at_exit(self) -> None:
-        """Remove the folder, which must exist by now, when the application ends."""
+        """Remove the folder, which must exist by now, when `one_run` or the application ends."""
+        if (folders := _RUN_FOLDERS.get()) is not None:
+            folders.append(self)
+            return
         file_system, location = _resolve(self._spark, self.path)
         file_system.deleteOnExit(location)
+
+
+@contextmanager
+def one_run() -> Iterator[None]:
+    """For a job that may be run for ever, and returns no intermediate result: clean up after it."""
+    folders: list[WorkFolder] = []
+    token = _RUN_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _RUN_FOLDERS.reset(token)
+        for folder in folders:
+            folder.remove()

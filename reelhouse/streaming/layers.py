@@ -36,6 +36,7 @@ def ingest_on_arrival(
     that is run again after a failure adds nothing twice.
     """
 
+    @storage.one_run()
     def ingest(batch: DataFrame, name: str) -> None:
         judged = batch.persist()
         try:

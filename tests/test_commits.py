@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelhouse import storage
 from reelhouse.jobs.change_feed import read_changes
+from reelhouse.jobs.lake import Lake
 from reelhouse.jobs.merges import upsert_silver
 from tests.builders import RUN_YEAR, bag, data_files, frame, raw_frame, silver_frame, stop, tuples
 
@@ -99,6 +100,13 @@ def test_an_append_that_stops_between_partitions_is_unseen_until_finished(spark,
     assert (table.version(), table.read().count()) == (3, 6)
 
 
+def test_an_entry_left_by_an_earlier_lake_is_replaced(spark, tmp_path):
+    for title in ("earlier", "later"):
+        lake = Lake(spark, str(tmp_path / title), "reused_database")
+        lake.store_silver(silver_frame(spark, {"title": title}))
+        assert tuples(spark.table(lake.register_silver()), "title") == [(title,)]
+
+
 def test_a_commit_staged_before_another_is_refused(spark, lake):
     table, rows = table_of(lake), frame(spark, [(1, "a", "x")], COLUMNS)
     staged = table.stage(rows)

@@ -10,7 +10,7 @@ import pytest
 from reelhouse.jobs.column_usage import column_usage
 from reelhouse.jobs.ingest import ALL_TEXT, take_in, update_raw_table
 from reelhouse.jobs.lake import Lake
-from reelhouse.jobs.refresh import apply_file_changes, refresh_lake
+from reelhouse.jobs.refresh import apply_file_changes, refresh_from_table, refresh_lake
 from reelhouse.schema import UPLOAD_SCHEMA
 from reelhouse.sinks.versioned import VersionedTable
 from reelhouse.sources.arrivals import FileTable, RawFolder
@@ -98,7 +98,8 @@ def test_only_changed_files_are_parsed_and_any_number_of_them(spark, lake, tmp_p
 def test_a_run_may_stop_between_tables_while_files_change(spark, lake, monkeypatch, last_table):
     def apply(**bodies: str) -> None:
         rows = [(f"{key}.csv", body) for key, body in bodies.items()]
-        apply_file_changes(lake, FileTable(frame(spark, rows, "object_key string, body string")), 2025)
+        files = frame(spark, rows, "object_key string, body string")
+        apply_file_changes(lake, FileTable(files), RUN_YEAR)
 
     publish = VersionedTable.publish
 
@@ -116,6 +117,16 @@ def test_a_run_may_stop_between_tables_while_files_change(spark, lake, monkeypat
         assert bag(table.read(), "object_key") == {("a.csv",): 1, ("b.csv",): 1}
 
 
+def test_a_stream_takes_over_from_another_job_and_leaves_no_working_files(spark, lake, tmp_path):
+    source = RawFolder(spark, land(tmp_path, {"a.csv": titles("s1")}))
+    update_raw_table(lake, take_in(lake, source))
+    refresh_from_table(lake, lake.raw.catalog_name, RUN_YEAR)
+    working_files = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+    apply_file_changes(lake, source, RUN_YEAR)
+    assert lake.silver.read().count() == lake.quarantine.read().count() == 1
+    assert set(os.listdir(spark.conf.get("spark.checkpoint.dir"))) == working_files
+
+
 def test_no_file_name_and_no_header_stops_a_refresh_or_harms_a_key(spark, lake, tmp_path):
     names = ["line_no", "drop_id", "object_key", "source_line_no", "seasons", "_metadata", "place"]
     names += ["${x}", "${y}", "a.b`c", "it's", "*", "", "tıtle", "n" * 300]

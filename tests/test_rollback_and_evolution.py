@@ -7,7 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.jobs.merges import apply_corrections, upsert_lake, upsert_silver, upsert_uploads
-from reelhouse.jobs.refresh import publish_with_markers, refresh_gold_if_due, refresh_lake_if_changed
+from reelhouse.jobs.refresh import (
+    publish_with_markers,
+    refresh_gold_if_due,
+    refresh_lake_if_changed,
+)
 from reelhouse.jobs.rollback import retract_deliveries, retract_from_lake
 from reelhouse.operators.parallelism import tiled_join
 from reelhouse.plans.gold import gold_totals, verify_totals
