@@ -105,10 +105,11 @@ def expand_targets(
 ) -> DataFrame:
     """One example per assistant turn: `conv_id`, `n_turns`, `text`, `loss_start`, `loss_end`.
 
-    `text` holds the first `n_turns` turns, and the loss mask is the last one's escaped text, in code
-    points from 0 with the end exclusive. `train_on_closer` extends it over the string that ends the
-    reply. `is_last` flags a conversation's longest example. With `keep_unanswered`, a conversation
-    that does not end in a reply gets one more example, with all its turns and an empty mask.
+    `text` holds the first `n_turns` turns, and the loss mask is the last one's escaped text, in
+    code points from 0 with the end exclusive. `train_on_closer` extends it over the string that
+    ends the reply. `is_last` flags a conversation's longest example. With `keep_unanswered`, a
+    conversation that does not end in a reply gets one more example, with all its turns and an empty
+    mask.
 
     Turns are ordered by `turn`, null first, and ties by role and then text. A null role or text is
     an empty one, a repeated row is a further turn, and rows without an id form one conversation.

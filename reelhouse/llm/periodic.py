@@ -5,10 +5,10 @@ words are taken in order. Each one's earlier occurrences lengthen the diagonals
 diagonal that is not lengthened has ended, and is a run if it is long enough.
 
 Following every earlier occurrence would take quadratic time in just the texts that matter. It is
-enough to follow the nearest one that also repeats the last 16 words, the nearest that repeats 32, and
-so on. A unit that is no repetition itself does not occur inside its own square, so once a run has
-matched q words, no nearer occurrence repeats as many, and multiples of q are never the nearest. That
-leaves a few active diagonals, and none at all in ordinary prose. No hashes are compared.
+enough to follow the nearest one that also repeats the last 16 words, the nearest that repeats 32,
+and so on. A unit that is no repetition itself does not occur inside its own square, so once a run
+has matched q words, no nearer occurrence repeats as many, and multiples of q are never the nearest.
+That leaves a few active diagonals, and none at all in ordinary prose. No hashes are compared.
 """
 
 import re
@@ -57,13 +57,13 @@ class RunRules:
 def find_periodic_runs(docs: DataFrame, rules: RunRules = RunRules()) -> DataFrame:
     """Each row's `doc_id`, its `runs` (start, length, period) and its `collapsed` text.
 
-    Words are parted by ASCII whitespace and counted from 0, and case matters. A run has its smallest
-    period, and no neighbouring word extends it. Runs may overlap and nest; they are listed by start
-    and then by period. The collapsed text lacks every word that lies in a run beyond the run's first
-    unit, together with the whitespace before that word.
+    Words are parted by ASCII whitespace and counted from 0, and case matters. A run has its
+    smallest period, and no neighbouring word extends it. Runs may overlap and nest; they are listed
+    by start and then by period. The collapsed text lacks every word that lies in a run beyond the
+    run's first unit, together with the whitespace before that word.
 
-    A null or empty text has no runs and stays as it is. A text of n words is searched whole, in
-    n log n steps at worst. Every row gets its own result, also if it is repeated or has no id. Other
+    A null or empty text has no runs and stays as it is. A text of n words is searched whole, in n
+    log n steps at worst. Every row gets its own result, also if it is repeated or has no id. Other
     columns are ignored, and no rows give no rows.
     """
     found = docs.select("doc_id", "text", _found(docs, rules).alias("found"))
@@ -72,7 +72,7 @@ def find_periodic_runs(docs: DataFrame, rules: RunRules = RunRules()) -> DataFra
 
 
 def collapse_periodic_runs(docs: DataFrame, rules: RunRules = RunRules()) -> DataFrame:
-    """The same rows and columns, with collapsed texts. A column `n_chars` follows a changed text."""
+    """The same rows and columns, with collapsed texts. A column `n_chars` follows the text."""
     new_text = _found(docs, rules)["collapsed"]
     return with_new_text(docs.select(F.struct("*").alias("row"), new_text.alias("new_text")))
 

@@ -1,8 +1,9 @@
 """The trie of the prefixes that conversations share, and what storing each prefix once saves.
 
 A conversation is laid out in rows of a few positional columns of turn ids, and one ROLLUP over
-those columns aggregates the prefixes of all depths together; `grouping_id` tells the depth. A longer
-conversation continues in further rows, each keyed by the node at which the block before it ends.
+those columns aggregates the prefixes of all depths together; `grouping_id` tells the depth. A
+longer conversation continues in further rows, each keyed by the node at which the block before it
+ends.
 
 A node's key is the XOR of 128-bit hashes of its (depth, turn) pairs. A block's key is therefore a
 running total over the blocks before it, and all blocks are rolled up at once, with no loop over the
@@ -72,8 +73,9 @@ def build_prefix_trie(
 
     Turns are ordered by `turn`, null first, and ties by a digest of role and text. A null role or
     text is an empty one, and a repeated row is a further turn. Rows without an id form one
-    conversation, which names only the nodes that no other has. Texts and conversations of any length
-    are taken whole, and other columns are ignored. Without any conversation there is not even a root.
+    conversation, which names only the nodes that no other has. Texts and conversations of any
+    length are taken whole, and other columns are ignored. Without any conversation there is not
+    even a root.
     """
     if not 1 <= block_turns <= 32:
         raise ValueError("A block has from 1 to 32 turns.")

@@ -143,7 +143,7 @@ def run_report(docs: DataFrame) -> DataFrame:
     """Each document's strongest periodic run, and digests of all runs and of the words kept."""
     found = periodic.find_periodic_runs(docs)
     lines = F.transform(
-        "runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+        "runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run.length, run.period)
     )
     kept_words = F.trim(F.regexp_replace(F.coalesce("collapsed", F.lit("")), _UNEVEN_SPACE, " "))
     return found.withColumn("strongest", periodic.strongest_run(F.col("runs"))).select(

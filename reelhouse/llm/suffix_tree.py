@@ -1,7 +1,7 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, "The Power of Amnesia", 1996).
 
-Level n holds the recurring runs of n tokens, by hash. A run is both an entry, the probability of its
-last token after the others, and a context for the next level. A context is retained if its
+Level n holds the recurring runs of n tokens, by hash. A run is both an entry, the probability of
+its last token after the others, and a context for the next level. A context is retained if its
 next-token counts diverge from what its suffix predicts by more than the Bayesian information
 criterion allows. Retained counts are smoothed towards the suffix's distribution, and the tokens
 that are not listed share the remaining mass in its proportions, so every state's distribution sums

@@ -50,7 +50,8 @@ def test_fingerprints_miss_no_edited_template_that_full_alignment_accepts():
             edits = (draw.choice([[], ["new"], ["new", word]]) for word in pattern)
             changed = (edit if draw.random() < rate else [w] for w, edit in zip(pattern, edits))
             text = [*prose(1, 20).split(), *(word for words in changed for word in words)]
-            is_match = align_locally(pattern, text, -len(pattern), len(text))[1] >= 0.6 * len(pattern)
+            matched = align_locally(pattern, text, -len(pattern), len(text))[1]
+            is_match = matched >= 0.6 * len(pattern)
             assert bool(index.search([" ".join(text)])) == is_match
             accepted += is_match
     assert accepted > 25
