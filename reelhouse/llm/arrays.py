@@ -46,7 +46,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def group_equal(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that sorts 64-bit keys, none negative, and the bounds of the equal ones in it.
+    """The stable order that sorts 64-bit keys, none negative, and the bounds of equal ones in it.
 
     Sorting values is several times faster than sorting places, so each key first lends its lowest
     bits to its place. For hashes, that leaves the second sort next to nothing to do.

@@ -42,15 +42,19 @@ class FenwickMax:
         self._tree = [least] * (size + 1)
 
     def raise_to(self, place: int, value: tuple) -> None:
-        """Places count from 1."""
-        while place < len(self._tree):
-            self._tree[place] = max(self._tree[place], value)
+        """Places count from 1. Each node covers the one before, so none beyond a larger is less."""
+        tree = self._tree
+        while place < len(tree) and tree[place] < value:
+            tree[place] = value
             place += place & -place
 
     def up_to(self, place: int) -> tuple:
-        best = self._tree[0]
+        tree = self._tree
+        best = tree[0]
         while place:
-            best, place = max(best, self._tree[place]), place & place - 1
+            if best < tree[place]:
+                best = tree[place]
+            place &= place - 1
         return best
 
 
@@ -61,6 +65,8 @@ def chain_fragments(fragments: Sequence[Fragment], seed_words: int) -> list[list
     so it splits into a term for either end, and the best predecessor is a prefix maximum over y
     among the fragments that the sweep along x has passed (Abouelhoda and Ohlebusch, 2005).
     """
+    if len(fragments) == 1:
+        return [list(fragments)]
     y_ends = sorted({one.y + one.spread for one in fragments})
     passing = sorted(((one.x + one.spread, i) for i, one in enumerate(fragments)), reverse=True)
     passed = FenwickMax(len(y_ends), (float("-inf"), -1))
@@ -158,7 +164,7 @@ def _ends(
     while front:
         following: dict[int, int] = {}
         for diagonal, start in front.items():
-            x, end = start, min(x_size, y_size + diagonal)
+            x, end = start, y_size + diagonal if y_size + diagonal < x_size else x_size
             if x > end:
                 continue
             while x < end and first[x] == second[x - diagonal]:

@@ -68,7 +68,8 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         near = _aligned(leads.withColumn("reach", F.lit(rules.reach)), blocks.texts(), rules)
         found, any_cut = materialize_measuring(near, F.bool_or("is_cut"))
         if any_cut:
-            cut = found.where("is_cut").groupBy("doc_id").agg(F.collect_set("source_id").alias("of"))
+            sources = F.collect_set("source_id").alias("of")
+            cut = found.where("is_cut").groupBy("doc_id").agg(sources)
             reach = F.when(F.array_contains("of", F.col("source_id")), _WHOLE_TEXT)
             again = leads.join(cut, "doc_id").withColumn("reach", reach.otherwise(rules.reach))
             whole = materialize(_aligned(scratch.store(again.drop("of")), blocks.texts(), rules))

@@ -42,8 +42,8 @@ class PassageRules:
     """What counts as a repeated passage. Words are parted by ASCII whitespace; A to Z are folded.
 
     - `min_words`, `min_similarity`: the least length, and the least share of words not edited.
-    - `reach`: how many words beyond a chain are fetched at first. An alignment that gets that far is
-      made again with the whole source.
+    - `reach`: how many words beyond a chain are fetched at first. An alignment that gets that far
+      is made again with the whole source.
     """
 
     min_words: int = 50
@@ -108,7 +108,7 @@ class _Echoes:
         holders = first_holders(block, seeds, replies)
         slots, echoed = _held_earlier(block, seeds, holders)
         self.matches = _joined(rules, block, echoed._replace(direct=echoed.weight))
-        self.shared = seeds.places[holders.is_shared]
+        self.shared = seeds.places[holders.slots]
         x, span = echoed.x, rules.min_words
         is_dense = np.searchsorted(x, x + span) - np.searchsorted(x, x - span) >= rules.min_seeds
         self.anchors, self.anchor_keys = x[is_dense], seeds.keys[slots[is_dense]]
@@ -197,10 +197,10 @@ def _run_keys(block: Block, words: int) -> np.ndarray:
 
 def _held_earlier(block: Block, seeds: Seeds, holders: Holders) -> tuple[np.ndarray, _Matches]:
     """Which seeds an earlier document has, and each of them as a match."""
-    slots = np.flatnonzero(holders.doc_ids < block.ids_at(seeds.places))
-    x, y = seeds.places[slots], holders.places[slots].astype(np.int64)
-    zeros = np.zeros_like(x)
-    return slots, _Matches(holders.doc_ids[slots], x, y, zeros, np.ones_like(x), zeros)
+    is_earlier = holders.doc_ids < block.ids_at(seeds.places[holders.slots])
+    slots, sources, y = (column[is_earlier] for column in holders)
+    zeros = np.zeros_like(y)
+    return slots, _Matches(sources, seeds.places[slots], y, zeros, np.ones_like(y), zeros)
 
 
 def _stretch_starts(keys: np.ndarray, block: Block, matches: _Matches, gap: int) -> np.ndarray:
