@@ -1,7 +1,8 @@
 """Operators that turn a corpus of documents into training data for language models.
 
 A corpus is a DataFrame with an integer `doc_id` and a string `text`; the quality rules also read
-`lang` and `source`. Unless an operator says otherwise:
+`lang` and `source`. `chat` and `prefix_trie` take the turns of `conversations` instead. Unless an
+operator says otherwise:
 
 - a null text counts as an empty one, and a text of any length is processed whole;
 - every row is a document, also if it is repeated or its id is null or not unique;
