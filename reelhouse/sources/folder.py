@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelhouse import storage
 from reelhouse.functions.text import has_content
 from reelhouse.operators.joins import join_per_key
-from reelhouse.operators.materialize import materialize
+from reelhouse.operators.materialize import materialize, materialize_measuring
 from reelhouse.sources.records import (
     CSV_SUFFIX,
     JSONL_SUFFIX,
@@ -42,6 +42,7 @@ _LISTED_PER_PAGE = 100_000
 
 _FILE = ["object_key", "drop_id"]
 _BLOCK = [*_FILE, "_block"]
+_RECORD = [*_FILE, "line_no"]
 
 # The two cases: a stretch of lines begins outside quotes, or inside.
 _CASES = ("outside", "inside")
@@ -67,10 +68,19 @@ def list_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     return listed.select(F.col("key").alias("object_key"), version.alias("drop_id"))
 
 
-def read_folder(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
+def read_folder(
+    spark: SparkSession,
+    folder: str,
+    files: DataFrame | None = None,
+    max_quoted_bytes: int = 64 * 2**20,
+) -> DataFrame:
     """As `records.read_deliveries`, for all raw files of a folder or some of `list_raw_files`.
 
     No other file is opened, nor is one that has changed again since it was listed.
+
+    A quote that is never closed makes the rest of a file one record. A record with more than
+    `max_quoted_bytes` after its first line is therefore not put together in any task. Each of its
+    lines is set aside as malformed instead, under the record's number.
     """
     files = list_raw_files(spark, folder) if files is None else files
     versions = dict(files.select(*_FILE).collect())
@@ -81,6 +91,22 @@ def read_folder(spark: SparkSession, folder: str, files: DataFrame | None = None
     # A CSV file's first record is its header, which is line 0.
     line_no = (number - is_csv().cast("int")).cast("int")
     numbered = placed.where(in_record).withColumn("line_no", line_no)
+
+    quoted = numbered.where(_in_case("_block_inside", "_begins")).groupBy(*_RECORD)
+    sizes = quoted.agg(F.sum(F.octet_length("_line") + 1).alias("bytes"))
+    too_long, any_found = materialize_measuring(
+        sizes.where(F.col("bytes") > max_quoted_bytes), F.count("*") > 0
+    )
+    if not any_found:
+        return _parsed(numbered)
+    set_aside = join_per_key(numbered, too_long, _RECORD, "semi").select(
+        *_RECORD, F.col("_line").alias("malformed_text"), F.lit("RECORD_TOO_LONG").alias("fault")
+    )
+    records = _parsed(join_per_key(numbered, too_long, _RECORD, "anti"))
+    return records.unionByName(set_aside, allowMissingColumns=True)
+
+
+def _parsed(numbered: DataFrame) -> DataFrame:
     headers = _as_texts(numbered.where("line_no = 0")).select(
         *_FILE, csv_header("_text").alias("_header")
     )
@@ -199,7 +225,7 @@ def _block_starts(lines: DataFrame) -> DataFrame:
 def _as_texts(numbered: DataFrame) -> DataFrame:
     """One row per record, with its lines joined as `_text`. This also spreads a large file."""
     in_order = F.sort_array(F.collect_list(F.struct("_block", "_place", "_line")))["_line"]
-    records = numbered.groupBy(*_FILE, "line_no").agg(F.array_join(in_order, "\n").alias("_text"))
+    records = numbered.groupBy(*_RECORD).agg(F.array_join(in_order, "\n").alias("_text"))
     return records.withColumn(
         "_text", F.when(is_csv(), F.regexp_replace("_text", r"\r\z", "")).otherwise(F.col("_text"))
     )

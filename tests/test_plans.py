@@ -14,6 +14,7 @@ from reelhouse.plans.versions import current_versions
 from reelhouse.queries.layers import titles_by_year_type
 from reelhouse.schema import TITLE_COLUMNS
 from reelhouse.sinks.layout import cluster_by_keys
+from reelhouse.sources.arrivals import FileTable
 from reelhouse.sources.datasets import load_table
 from reelhouse.sources.records import read_records, records_as_table
 from tests.builders import RUN_YEAR, final_plan
@@ -80,6 +81,12 @@ def test_raw_files_are_scanned_and_parsed_once(spark, folder):
     assert plan.count("FileScan") == plan.count("from_json(") == 1
 
 
+def test_changed_files_are_picked_without_a_shuffle_and_their_records_take_one(spark, folder):
+    files = load_table(spark, folder, "landing_files")
+    plan = final_plan(FileTable(files).read(files.select("object_key")))
+    assert plan.count("ShuffleQueryStage") == plan.count("BroadcastHashJoin") == 1
+
+
 def test_gold_takes_one_narrow_scan_and_one_shuffle(spark, folder):
     plan = final_plan(gold_totals(load_table(spark, folder, "silver_titles")))
     assert plan.count("FileScan") == plan.count("Exchange") == 1

@@ -182,6 +182,16 @@ def test_files_give_the_same_records_and_keys_at_any_split_size(spark, data_root
     assert content(read_folder(splitting, str(tmp_path)), "drop_id") == content(whole, "drop_id")
 
 
+def test_the_rest_of_a_file_after_an_unclosed_quote_is_set_aside_line_by_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b\n1,"two\nlines"\n2,"never closed\n' + "3,4\n" * 500)
+    records = read_folder(spark, str(tmp_path), max_quoted_bytes=1000).where("line_no > 0")
+    assert bag(records.selectExpr("line_no", "fields.b", "malformed_text", "fault")) == {
+        (1, "two\nlines", None, None): 1,
+        (2, None, '2,"never closed', "RECORD_TOO_LONG"): 1,
+        (2, None, "3,4", "RECORD_TOO_LONG"): 500,
+    }
+
+
 def test_a_rewritten_file_is_a_new_delivery(spark, tmp_path):
     drops = set()
     for body in ("a\n1\n", "a\n22\n"):
