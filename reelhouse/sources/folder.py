@@ -1,9 +1,9 @@
 """The records of a raw folder, the same whatever the size of its files and of Spark's splits.
 
 Every file is read as lines, in blocks, by as many tasks as there are blocks. A CSV record may span
-lines, and a task cannot know whether its block begins inside quotes. So each block is numbered for
-both cases, a pass over the blocks' summaries settles which case holds and how many records came
-before, and the lines are then put together as records.
+lines, and a task cannot know whether its block begins inside quotes; `line_numbers` settles that
+without moving any text. A record of one line is then parsed where it lies, and only the lines of
+longer ones are brought together.
 """
 
 import json
@@ -12,21 +12,14 @@ import uuid
 from collections.abc import Mapping
 from itertools import count, islice
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import storage
-from reelhouse.functions.text import has_content
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize, materialize_measuring
-from reelhouse.sources.records import (
-    CSV_SUFFIX,
-    JSONL_SUFFIX,
-    csv_header,
-    ends_inside_quotes,
-    is_csv,
-    parse_records,
-)
+from reelhouse.sources.line_numbers import mark_lines, number_lines
+from reelhouse.sources.records import CSV_SUFFIX, JSONL_SUFFIX, csv_header, is_csv, parse_records
 
 # The paths that Spark's readers pass over, even when they are named one by one.
 _HIDDEN = re.compile(r"(?:\A|/)[_.]|\._COPYING_/")
@@ -41,12 +34,8 @@ _READER_OPTIONS = {
 _LISTED_PER_PAGE = 100_000
 
 _FILE = ["object_key", "drop_id"]
-_BLOCK = [*_FILE, "_block"]
 _RECORD = [*_FILE, "line_no"]
 
-# The two cases: a stretch of lines begins outside quotes, or inside.
-_CASES = ("outside", "inside")
-
 
 def list_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every CSV and JSON-lines file at any depth of a folder, whatever its name. None is opened.
@@ -84,33 +73,30 @@ def read_folder(
     """
     files = list_raw_files(spark, folder) if files is None else files
     versions = dict(files.select(*_FILE).collect())
-    lines = materialize(_numbered_in_blocks(_lines(spark, folder, versions)))
-    placed = join_per_key(lines, materialize(_block_starts(lines)), _BLOCK)
-    in_record = _in_case("_block_inside", "_begins") | ~_is_skipped()
-    number = F.col("_records_before") + _in_case("_block_inside", "_records")
-    # A CSV file's first record is its header, which is line 0.
-    line_no = (number - is_csv().cast("int")).cast("int")
-    numbered = placed.where(in_record).withColumn("line_no", line_no)
-
-    quoted = numbered.where(_in_case("_block_inside", "_begins")).groupBy(*_RECORD)
-    sizes = quoted.agg(F.sum(F.octet_length("_line") + 1).alias("bytes"))
-    too_long, any_found = materialize_measuring(
-        sizes.where(F.col("bytes") > max_quoted_bytes), F.count("*") > 0
-    )
-    if not any_found:
-        return _parsed(numbered)
-    set_aside = join_per_key(numbered, too_long, _RECORD, "semi").select(
+    numbered = number_lines(materialize(mark_lines(_lines(spark, folder, versions))))
+    is_piece = F.col("_continues") | F.col("_is_continued") | (F.col("line_no") == 0)
+    whole = numbered.where(~is_piece).select(*_RECORD, _record_text(F.col("_line")))
+
+    quoted_bytes = F.sum(F.when(F.col("_continues"), F.octet_length("_line") + 1))
+    pieces, in_all = materialize_measuring(numbered.where(is_piece), quoted_bytes)
+    if (in_all or 0) <= max_quoted_bytes:
+        return _parsed(whole, pieces)
+    sizes = pieces.groupBy(*_RECORD).agg(quoted_bytes.alias("bytes"))
+    too_long = materialize(sizes.where(F.col("bytes") > max_quoted_bytes))
+    set_aside = join_per_key(pieces, too_long, _RECORD, "semi").select(
         *_RECORD, F.col("_line").alias("malformed_text"), F.lit("RECORD_TOO_LONG").alias("fault")
     )
-    records = _parsed(join_per_key(numbered, too_long, _RECORD, "anti"))
+    records = _parsed(whole, join_per_key(pieces, too_long, _RECORD, "anti"))
     return records.unionByName(set_aside, allowMissingColumns=True)
 
 
-def _parsed(numbered: DataFrame) -> DataFrame:
-    headers = _as_texts(numbered.where("line_no = 0")).select(
+def _parsed(whole: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The headers are stored first, so that Spark sees when they are few, and shuffles no text."""
+    headers = _put_together(pieces.where("line_no = 0")).select(
         *_FILE, csv_header("_text").alias("_header")
     )
-    return parse_records(join_per_key(_as_texts(numbered), headers, _FILE, "left"), _FILE)
+    texts = whole.unionByName(_put_together(pieces))
+    return parse_records(join_per_key(texts, materialize(headers), _FILE, "left"), _FILE)
 
 
 def _lines(spark: SparkSession, folder: str, versions: Mapping[str, int]) -> DataFrame:
@@ -156,76 +142,14 @@ def _file_version(key: Column, size: Column, modified_at: Column) -> Column:
     return F.xxhash64(key, size, modified_at)
 
 
-def _in_case(is_inside: str, column: str) -> Column:
-    """Of a column's two cases, the one that the column `is_inside` says holds."""
-    return F.when(F.col(is_inside), F.col(f"{column}_inside")).otherwise(F.col(f"{column}_outside"))
-
-
-def _is_skipped() -> Column:
-    """True for a line that, outside quotes, is no record."""
-    return F.when(is_csv(), F.col("_line").isin("", "\r")).otherwise(~has_content("_line"))
-
-
-def _numbered_in_blocks(lines: DataFrame) -> DataFrame:
-    """Each line with, for both cases of its block, the records that have begun up to it."""
-    lines = lines.withColumns(
-        {
-            "_place": F.monotonically_increasing_id(),
-            "_ends_outside": is_csv() & ends_inside_quotes(F.col("_line")),
-            "_ends_inside": is_csv() & ends_inside_quotes(F.concat(F.lit('"'), "_line")),
-        }
-    )
-    in_block = Window.partitionBy(*_BLOCK).orderBy("_place")
-    return _with_beginnings(lines, in_block).withColumns(
-        {
-            f"_records_{case}": F.count_if(~F.col(f"_begins_{case}") & ~_is_skipped())
-            .over(in_block)
-            for case in _CASES
-        }
-    )
-
-
-def _with_beginnings(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add `_begins_<case>`: is a row in quotes at its start, if the window's first is in that case?
-
-    `_ends_<case>` says the same of a row's end, by its own start. A row thus keeps the state, flips
-    it or sets it, and the state is the one last set, flipped as often as has happened since.
-    """
-    flips = F.col("_ends_outside") & ~F.col("_ends_inside")
-    rows = rows.withColumn("_flipped", F.count_if(flips).over(in_order) % 2 == 1)
-    sets = F.col("_ends_outside") == F.col("_ends_inside")
-    last_set = F.last(F.when(sets, F.col("_ends_outside") != F.col("_flipped")), ignorenulls=True)
-    earlier = last_set.over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    flipped_before = F.col("_flipped") != flips
-    return rows.withColumns(
-        {
-            f"_begins_{case}": F.coalesce(earlier, F.lit(case == "inside")) != flipped_before
-            for case in _CASES
-        }
-    ).drop("_flipped")
-
-
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block: whether it begins inside quotes, and how many records its file has before it."""
-    ends = (
-        F.max_by(_in_case(f"_begins_{case}", "_ends"), "_place").alias(f"_ends_{case}")
-        for case in _CASES
-    )
-    counts = (F.max(f"_records_{case}").alias(f"_records_{case}") for case in _CASES)
-    in_file = Window.partitionBy(*_FILE).orderBy("_block")
-    blocks = _with_beginnings(lines.groupBy(*_BLOCK).agg(*ends, *counts), in_file)
-    records = _in_case("_begins_outside", "_records")
-    return blocks.select(
-        *_BLOCK,
-        F.col("_begins_outside").alias("_block_inside"),
-        (F.sum(records).over(in_file) - records).alias("_records_before"),
-    )
+def _put_together(pieces: DataFrame) -> DataFrame:
+    """One row per record, with its lines joined as `_text`."""
+    in_order = F.sort_array(F.collect_list(F.struct("_block", "_place", "_line")))["_line"]
+    records = pieces.groupBy(*_RECORD).agg(F.array_join(in_order, "\n").alias("_text"))
+    return records.select(*_RECORD, _record_text(F.col("_text")))
 
 
-def _as_texts(numbered: DataFrame) -> DataFrame:
-    """One row per record, with its lines joined as `_text`. This also spreads a large file."""
-    in_order = F.sort_array(F.collect_list(F.struct("_block", "_place", "_line")))["_line"]
-    records = numbered.groupBy(*_RECORD).agg(F.array_join(in_order, "\n").alias("_text"))
-    return records.withColumn(
-        "_text", F.when(is_csv(), F.regexp_replace("_text", r"\r\z", "")).otherwise(F.col("_text"))
-    )
+def _record_text(lines: Column) -> Column:
+    """A CSV record's last carriage return belongs to its line end."""
+    has_return = is_csv() & lines.endswith("\r")
+    return F.when(has_return, F.left(lines, F.length(lines) - 1)).otherwise(lines).alias("_text")

@@ -3,6 +3,8 @@
 import csv
 import io
 import json
+import random
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -18,7 +20,7 @@ from reelhouse.sources.discovery import register_uniform_files
 from reelhouse.sources.folder import read_folder
 from reelhouse.sources.landing import current_files
 from reelhouse.sources.records import read_deliveries, read_records
-from tests.builders import at, bag, frame, tuples
+from tests.builders import at, bag, final_plan, frame, tuples
 
 
 def files_of(spark, bodies: dict[str, str | None]):
@@ -218,3 +220,32 @@ def test_uniform_files_are_registered_where_they_lie(spark, lake, file_format):
         spark, lake.catalog_name("export"), lake.path("export"), file_format
     )
     assert tuples(found, "show_id", "title") == tuples(rows)
+
+
+@pytest.mark.parametrize("split_bytes", [700, 2**27])
+def test_random_quoting_is_numbered_as_when_a_file_is_read_whole(spark, tmp_path, split_bytes):
+    draw = random.Random(split_bytes)
+
+    def value() -> str:
+        pieces = draw.choices(["x", ",", '""', "\n", "\r\n"], k=draw.choice([0, 2, 5, 5, 400]))
+        return draw.choice(["", "plain", '5" disk', f'"{"".join(pieces)}"'])
+
+    def record() -> str:
+        return f"{value()},{value()}" + draw.choice(["\n", "\r\n", "\n\n"])
+
+    bodies = {f"{n}.csv": "a,b\n" + "".join(record() for _ in range(n)) for n in range(0, 200, 9)}
+    bodies |= {f"plain{n}.csv": "a,b\n" + "1,2\n" * n for n in (62, 63, 64, 65, 128)}
+    for name, body in bodies.items():
+        (tmp_path / name).write_text(body, encoding="utf-8", newline="")
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    splitting.conf.set("spark.sql.files.maxPartitionNum", 5)
+    columns = ("object_key", "line_no", "to_json(fields)", "malformed_text")
+    expected = bag(read_deliveries(files_of(spark, bodies)).selectExpr(*columns))
+    assert bag(read_folder(splitting, str(tmp_path)).selectExpr(*columns)) == expected
+
+
+def test_only_records_of_several_lines_are_shuffled(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b\n1,"two\nlines"\n' + "3,4\n" * 500)
+    shuffles = re.findall(r"- Exchange (.*)", final_plan(read_folder(spark, str(tmp_path))))
+    assert len(shuffles) == 1 and "line_no" in shuffles[0]
