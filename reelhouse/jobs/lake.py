@@ -11,6 +11,7 @@ from reelhouse import storage
 from reelhouse.plans.gold import DIMENSIONS
 from reelhouse.schema import PARTITION_COLUMNS, QUARANTINE_SCHEMA, SILVER_SCHEMA
 from reelhouse.sinks.gold import Gold
+from reelhouse.sinks.lots import FILES_PER_LOT, LotTable
 from reelhouse.sinks.table import Table
 from reelhouse.sinks.versioned import VersionedTable
 from reelhouse.sources import catalog
@@ -23,11 +24,15 @@ EMPTY_TYPE = StructField("_type_part_is_empty", BooleanType())
 
 @dataclass(frozen=True)
 class Lake:
-    """The tables under one folder. Without a `database`, the lake gets one of its own."""
+    """The tables under one folder. Without a `database`, the lake gets one of its own.
+
+    `files_per_lot` is how much of a raw table is written again for a raw file that has changed.
+    """
 
     spark: SparkSession
     folder: str
     database: str | None = None
+    files_per_lot: int = FILES_PER_LOT
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -42,12 +47,12 @@ class Lake:
     @property
     def raw_records(self) -> VersionedTable:
         """The present files' records as they were parsed, each with its `arrival`."""
-        return self.versioned("raw_records", StructType())
+        return self.in_lots("raw_records")
 
     @property
     def raw_file_columns(self) -> VersionedTable:
         """The columns that each present file names; see `discovery.profile_files`."""
-        return self.versioned("raw_file_columns", StructType())
+        return self.in_lots("raw_file_columns")
 
     @property
     def column_registry(self) -> VersionedTable:
@@ -56,11 +61,11 @@ class Lake:
 
     @property
     def raw(self) -> VersionedTable:
-        return self.versioned("raw_titles", StructType())
+        return self.in_lots("raw_titles")
 
     @property
     def malformed(self) -> VersionedTable:
-        return self.versioned("malformed_records", StructType())
+        return self.in_lots("malformed_records")
 
     @property
     def silver(self) -> VersionedTable:
@@ -91,6 +96,10 @@ class Lake:
         path, known_as = self.path(name), catalog.qualified(self._database, name)
         return VersionedTable(self.spark, path, schema, partition_by, catalog_name=known_as)
 
+    def in_lots(self, name: str) -> LotTable:
+        path, known_as = self.path(name), catalog.qualified(self._database, name)
+        return LotTable(self.spark, path, catalog_name=known_as, files_per_lot=self.files_per_lot)
+
     def versioned_tables(self) -> list[VersionedTable]:
         """Silver, and every other table that has a commit."""
         names = storage.children(self.spark, self.silver.log_folder.rpartition("/")[0])

@@ -22,6 +22,7 @@ from reelhouse.operators.parallelism import side_by_side
 from reelhouse.plans.gold import gold_totals
 from reelhouse.plans.silver import build_silver, rejected_titles, silver_rows
 from reelhouse.sinks.layout import gather_into_files
+from reelhouse.sinks.lots import LOT
 from reelhouse.sinks.versioned import Commit, VersionedTable
 from reelhouse.sources.arrivals import FileTable, RawFolder, RawSource
 from reelhouse.sources.registry import ColumnRules
@@ -111,7 +112,7 @@ def refresh_silver(
     The raw table is scanned once for each, which costs less than caching it. `run_year` is by
     default the current year.
     """
-    layers = build_silver(lake.spark.table(raw_table), run_year or as_of_year(), lossless)
+    layers = build_silver(_raw_rows(lake, raw_table), run_year or as_of_year(), lossless)
     publish_with_markers(lake, *layers, quarantine_files)
 
 
@@ -183,9 +184,13 @@ def shift_gold(lake: Lake, removed: DataFrame, added: DataFrame, silver_version:
     lake.gold.update(lake.gold.change_to(silver_version), *rows, silver_version)
 
 
+def _raw_rows(lake: Lake, raw_table: str) -> DataFrame:
+    return lake.spark.table(raw_table).drop(LOT)
+
+
 def _rebuild(lake: Lake, intake: Intake, run_year: int, lossless: bool) -> None:
     notes = _progress(intake, update_raw_table(lake, intake), run_year, lossless)
-    layers = build_silver(lake.spark.table(lake.raw.catalog_name), run_year, lossless)
+    layers = build_silver(_raw_rows(lake, lake.raw.catalog_name), run_year, lossless)
     publish_with_markers(lake, *layers, **notes)
     refresh_gold_if_due(lake)
 

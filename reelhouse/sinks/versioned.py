@@ -179,7 +179,7 @@ class VersionedTable(ParquetFolder):
         self.finish_interrupted_change()
         schema = widened(self.stored_schema(), added.schema)
         if holding is None:
-            stored = conform(self.read(), schema)
+            stored = conform(self.read_partitions(), schema)
             holding = self.partitions_of(join_per_key(stored, keys, keys.columns, "semi"))
         if not holding:
             return self.stage(added, ())
@@ -222,7 +222,8 @@ class VersionedTable(ParquetFolder):
         """
         self.finish_interrupted_change()
         if self.version():
-            stored = self.read_partitions(self.partitions_of(rows) if self.partition_by else None)
+            are_placed = set(self.partition_by) & set(rows.columns)
+            stored = self.read_partitions(self.partitions_of(rows) if are_placed else None)
             keys = conform(stored, [rows.schema[name] for name in key]).distinct()
             rows = join_per_key(rows, keys, key, "anti")
         self.append(rows)
