@@ -11,6 +11,7 @@ from reelhouse.functions.times import as_of_year
 from reelhouse.jobs.change_feed import read_changes
 from reelhouse.jobs.column_usage import column_usage
 from reelhouse.jobs.exports import export_rejects
+from reelhouse.jobs.file_accounts import account_for_files
 from reelhouse.jobs.lake import Lake
 from reelhouse.jobs.maintenance import backfill_years, compact_silver, repair_silver
 from reelhouse.jobs.merges import apply_corrections, upsert_lake
@@ -145,6 +146,11 @@ def columns(lake: Lake, args: argparse.Namespace) -> None:
     present(column_usage(lake), args)
 
 
+def files(lake: Lake, args: argparse.Namespace) -> None:
+    """List every raw file that the lake has seen, and what became of its records."""
+    present(account_for_files(lake), args)
+
+
 def rejects(lake: Lake, args: argparse.Namespace) -> None:
     """Write the failing rows of a Parquet table to the lake's `rejects/`, as CSV per provider."""
     export_rejects(lake, lake.spark.read.parquet(args.raw), args.run_year)
@@ -177,7 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     jobs = {}
     upkeep = (upsert, retract, backfill, correct, repair, mend, compact)
-    reports = (changes, columns, rejects, superseded)
+    reports = (changes, columns, files, rejects, superseded)
     for job in (refresh, stream, follow, watch, *upkeep, *reports, suggest):
         command = jobs[job] = commands.add_parser(
             job.__name__, help=job.__doc__, description=job.__doc__
@@ -223,7 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a query over a data folder.")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder with the input tables")
-    for command in (query, jobs[changes], jobs[columns]):
+    for command in (query, jobs[changes], jobs[columns], jobs[files]):
         command.add_argument("--output", help="a new folder for the whole result, as Parquet")
         command.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     return parser

@@ -1,12 +1,19 @@
 """Reading the raw files, and reports on their uploads."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelhouse.jobs.file_accounts import account_for_files
 from reelhouse.jobs.ingest import ALL_TEXT, discover_raw_table, ingest_titles
 from reelhouse.jobs.lake import Lake
+from reelhouse.jobs.refresh import apply_file_changes
 from reelhouse.plans.notices import creation_notices, publication_latency
 from reelhouse.plans.uploads import audit_uploads, column_changes, malformed_by_provider
+from reelhouse.queries.inputs import RUN_YEAR
 from reelhouse.schema import TITLE_COLUMNS
+from reelhouse.sources.arrivals import Uploads
 from reelhouse.sources.datasets import load_table
 from reelhouse.sources.landing import current_files
 from reelhouse.sources.records import is_csv, is_jsonl, read_deliveries
@@ -59,6 +66,20 @@ def landing_file_audit(spark: SparkSession, data_folder: str) -> DataFrame:
     return audit_uploads(_uploads(spark, data_folder))
 
 
+def raw_file_ledger(
+    spark: SparkSession,
+    data_folder: str,
+    second_arrival_from: datetime = datetime(2025, 11, 15, tzinfo=UTC),
+    run_year: int = RUN_YEAR,
+) -> DataFrame:
+    """Take in the earlier and then the later uploads, and account for every file's records."""
+    lake, uploads = Lake.scratch(spark), _uploads(spark, data_folder)
+    is_early = F.col("uploaded_at") < second_arrival_from
+    for arrived in (is_early, ~is_early):
+        apply_file_changes(lake, Uploads(uploads.where(arrived)), run_year)
+    return account_for_files(lake)
+
+
 def malformed_record_summary(spark: SparkSession, data_folder: str) -> DataFrame:
     """Show each provider why its records could not be read, and where to find an example."""
     return malformed_by_provider(_uploads(spark, data_folder))

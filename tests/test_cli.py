@@ -44,9 +44,10 @@ def test_a_streamed_lake_tells_its_columns_and_changes(spark, run, lake, tmp_pat
     changes = spark.read.parquet(str(tmp_path / "out"))
     assert bag(changes, "title", "row_change") == {("Draft", -1): 1, ("Final cut", 1): 1}
     run("columns", "--lake", lake.folder)
+    run("files", "--lake", lake.folder)
     run("superseded", "--lake", lake.folder, "--keep", 1)
     printed = capsys.readouterr().out
-    assert "dub" in printed and lake.silver.commit(1).folder in printed
+    assert "dub" in printed and "a.csv" in printed and lake.silver.commit(1).folder in printed
 
 
 def test_a_parquet_export_is_refreshed_in_place(spark, run, lake, tmp_path):

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from reelhouse.jobs.column_usage import column_usage
+from reelhouse.jobs.file_accounts import account_for_files
 from reelhouse.jobs.ingest import ALL_TEXT, take_in, update_raw_table
 from reelhouse.jobs.lake import Lake
 from reelhouse.jobs.refresh import apply_file_changes, refresh_from_table, refresh_lake
@@ -129,7 +130,7 @@ def test_a_stream_takes_over_from_another_job_and_leaves_no_working_files(spark,
 
 def test_no_file_name_and_no_header_stops_a_refresh_or_harms_a_key(spark, lake, tmp_path):
     names = ["line_no", "drop_id", "object_key", "source_line_no", "seasons", "_metadata", "place"]
-    names += ["${x}", "${y}", "a.b`c", "it's", "*", "", "tıtle", "n" * 300]
+    names += ["${x}", "${y}", "a.b`c", "it's", "*", "", "tıtle", "n" * 300, "_lot"]
     keys = ["_late.csv", ".dot.csv", "_in/x.csv", "k=v/12:30 [1]+%20{é}.csv", "_a ${b}:[c].csv"]
     bodies = {key: titles(f"s{n}") for n, key in enumerate(keys)}
     bodies["hostile.csv"] = titles("hostile", **{name: f"v{n}" for n, name in enumerate(names)})
@@ -175,3 +176,41 @@ def test_a_vanished_column_stays_readable_as_deprecated(spark, lake, tmp_path):
     assert (listed["episodes"].dataType, listed["episodes"].description) == ("bigint", "deprecated")
     for rows in (spark.table(lake.silver.catalog_name), lake.quarantine.read()):
         assert tuples(rows, "episodes") == [(None,)]
+
+
+def test_a_rewritten_file_leaves_the_raw_files_of_other_arrivals_alone(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), files_per_lot=1)
+    tables = (lake.raw_records, lake.raw_file_columns, lake.raw, lake.malformed)
+
+    def arrive(bodies: dict[str, str]) -> list[set[str]]:
+        update_raw_table(lake, take_in(lake, RawFolder(spark, land(tmp_path, bodies))))
+        return [live_files(table) for table in tables]
+
+    first = arrive({"a.csv": titles("kept")})
+    second = arrive({"b.csv": titles("old")})
+    third = arrive({"b.csv": titles("newer")})
+    assert all(first) and [old & new for old, new in zip(second, third)] == first
+    assert bag(spark.table(lake.raw.catalog_name), "show_id") == {
+        ("kept",): 1, ("newer",): 1, (None,): 2
+    }
+
+
+def test_the_accounts_of_files_show_a_run_that_stopped_halfway(spark, lake):
+    def source(**bodies: str) -> FileTable:
+        rows = [(f"{key}.csv", body) for key, body in bodies.items()]
+        return FileTable(frame(spark, rows, "object_key string, body string"))
+
+    def accounts() -> list[tuple]:
+        return sorted(tuples(account_for_files(lake).drop("file_id")))
+
+    assert accounts() == []
+    apply_file_changes(lake, source(a=titles("s1"), b=titles("s2")), RUN_YEAR)
+    changed = source(a=titles("s1") + "s3,,No type,2020,9 min\n")
+    update_raw_table(lake, take_in(lake, changed))
+    assert accounts() == [
+        ("a.csv", "present", 2, 2, 3, 1, 0, 0, 2, 3), ("b.csv", "deleted", 2, 2, 0, 0, 0, 0, 2, 0)
+    ]
+    apply_file_changes(lake, changed, RUN_YEAR)
+    assert accounts() == [
+        ("a.csv", "present", 2, 2, 3, 1, 1, 1, 0, 1), ("b.csv", "deleted", 2, 2, 0, 0, 0, 0, 0, 0)
+    ]
