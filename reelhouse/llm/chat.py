@@ -4,7 +4,7 @@ Only the reply is under the loss mask, so each reply is learned exactly once, an
 context in which it was given. Everything here is a Spark expression; no Python runs on executors.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from itertools import product
 
@@ -102,6 +102,7 @@ def expand_targets(
     keep_unanswered: bool = False,
     train_on_closer: bool = False,
     examples_per_task: int = 64,
+    per_conversation: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One example per assistant turn: `conv_id`, `n_turns`, `text`, `loss_start`, `loss_end`.
 
@@ -117,33 +118,18 @@ def expand_targets(
 
     A conversation is gathered once, as its last example has to hold it anyway. Its examples grow
     with the square of its length, so they are dealt to tasks in shares of `examples_per_task`.
+
+    `per_conversation` is a further step that treats each conversation's examples on their own, such
+    as `audit_examples`. It gives the same rows as when it is applied to the result, but can group
+    by `conv_id` without a shuffle, except for the conversations that were dealt out.
     """
     conversations = _marked_conversations(turns, template, keep_unanswered)
     is_long = F.size("targets") > examples_per_task
-    shares = conversations.where(~is_long).unionByName(
-        _dealt_out(conversations.where(is_long), examples_per_task)
-    )
-    examples = shares.select("conv_id", "marked", F.inline("targets")).select(
-        "conv_id",
-        "n_turns",
-        "is_reply",
-        "is_last",
-        F.concat_ws("", F.lit(template.begin), F.slice("marked", 1, "n_turns")).alias("text"),
-        F.length(F.get("marked", F.col("n_turns") - 1)).alias("turn_chars"),
-    )
-    opener, closer = map(len, template.roles[ASSISTANT])
-    end, is_reply = F.length("text").cast("long"), F.col("is_reply")
-    mask = {
-        "loss_start": end - F.col("turn_chars") + opener,
-        "loss_end": end if train_on_closer else end - closer,
-    }
-    return examples.select(
-        "conv_id",
-        "n_turns",
-        "text",
-        *(F.when(is_reply, place).otherwise(end).alias(name) for name, place in mask.items()),
-        "is_last",
-    )
+    short, long = conversations.where(~is_long), conversations.where(is_long)
+    parts = short, _dealt_out(long, examples_per_task)
+    examples = (_examples(shares, template, train_on_closer) for shares in parts)
+    in_place, dealt_out = map(per_conversation, examples) if per_conversation else examples
+    return in_place.unionByName(dealt_out)
 
 
 def trained_text(template: ChatTemplate = INSTRUCT) -> Column:
@@ -224,6 +210,31 @@ def _dealt_out(conversations: DataFrame, share: int) -> DataFrame:
     )
 
 
+def _examples(shares: DataFrame, template: ChatTemplate, train_on_closer: bool) -> DataFrame:
+    """An example for each of the `targets` of a row, from its `marked` turns."""
+    examples = shares.select("conv_id", "marked", F.inline("targets")).select(
+        "conv_id",
+        "n_turns",
+        "is_reply",
+        "is_last",
+        F.concat_ws("", F.lit(template.begin), F.slice("marked", 1, "n_turns")).alias("text"),
+        F.length(F.get("marked", F.col("n_turns") - 1)).alias("turn_chars"),
+    )
+    opener, closer = map(len, template.roles[ASSISTANT])
+    end, is_reply = F.length("text").cast("long"), F.col("is_reply")
+    mask = {
+        "loss_start": end - F.col("turn_chars") + opener,
+        "loss_end": end if train_on_closer else end - closer,
+    }
+    return examples.select(
+        "conv_id",
+        "n_turns",
+        "text",
+        *(F.when(is_reply, place).otherwise(end).alias(name) for name, place in mask.items()),
+        "is_last",
+    )
+
+
 def _after(text: Column, prefix: str) -> Column:
     return F.substr(text, F.lit(len(prefix) + 1))
 

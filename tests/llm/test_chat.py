@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,17 @@ def test_a_long_conversation_is_expanded_by_several_tasks_without_python(spark):
     assert not any(word in final_plan(audit_examples(examples)) for word in ("Python", "Arrow"))
 
 
+def test_a_step_per_conversation_gives_the_same_rows_as_afterwards(spark):
+    long = [(4242, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(41)]
+    rows = [*odd_turns(), *long]
+    expand = partial(
+        expand_targets, turn_table(spark, rows), keep_unanswered=True, examples_per_task=7
+    )
+    audit = expand(per_conversation=audit_examples)
+    assert as_tuples(audit) == as_tuples(audit_examples(expand()))
+    assert as_tuples(audit, *audit.columns[:5]) == plain_audit(in_order(rows))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert audit_examples(expand_targets(turn_table(spark, []), keep_unanswered=True)).count() == 0
 
