@@ -24,12 +24,13 @@ from reelhouse.jobs.refresh import (
 )
 from reelhouse.jobs.rollback import retract_from_lake
 from reelhouse.learning.tasks import TASKS
+from reelhouse.plans.notices import LAKE_BUCKET, RAW_PREFIX, noticed_keys
 from reelhouse.queries import all_queries
 from reelhouse.schema import EVENT_SCHEMA, RAW_SCHEMA, UPLOAD_SCHEMA
 from reelhouse.session import build_session
 from reelhouse.sources.discovery import register_uniform_files
 from reelhouse.streaming import monitors, records
-from reelhouse.streaming.layers import ingest_folder_on_arrival
+from reelhouse.streaming.layers import ingest_folder_on_arrival, ingest_noticed_files
 from reelhouse.streaming.markers import refresh_gold_on_marker
 from reelhouse.streaming.runner import await_all, watch_folder
 
@@ -69,7 +70,12 @@ def refresh(lake: Lake, args: argparse.Namespace) -> None:
 
 def stream(lake: Lake, args: argparse.Namespace) -> None:
     """Bring a lake up to date from just the raw files that were added, rewritten or deleted."""
-    await_all(ingest_folder_on_arrival(args.raw, lake, args.run_year, args.every, args.lossless))
+    settings = args.raw, lake, args.run_year, args.every, args.lossless
+    if args.events:
+        events = watch_folder(lake.spark, args.events, EVENT_SCHEMA)
+        await_all(ingest_noticed_files(noticed_keys(events, args.bucket, args.prefix), *settings))
+    else:
+        await_all(ingest_folder_on_arrival(*settings))
 
 
 def follow(lake: Lake, args: argparse.Namespace) -> None:
@@ -208,6 +214,9 @@ def build_parser() -> argparse.ArgumentParser:
     jobs[refresh].add_argument(
         "--watch", type=float, metavar="SECONDS", help="keep running, and refresh when files change"
     )
+    jobs[stream].add_argument("--events", help="where storage notices arrive; spares listing --raw")
+    jobs[stream].add_argument("--bucket", default=LAKE_BUCKET, help="the notices' bucket")
+    jobs[stream].add_argument("--prefix", default=RAW_PREFIX, help="the key prefix that is --raw")
     jobs[upsert].add_argument("--keep-history", action="store_true", help="allow a later retract")
     jobs[retract].add_argument("drops", type=int, nargs="+", metavar="DROP_ID")
     for job in (stream, follow, watch):

@@ -31,6 +31,19 @@ def creation_notices(events: DataFrame, bucket: str = LAKE_BUCKET) -> DataFrame:
     )
 
 
+def noticed_keys(
+    events: DataFrame, bucket: str = LAKE_BUCKET, prefix: str = RAW_PREFIX
+) -> DataFrame:
+    """The `object_key`, less the prefix, of each object created or deleted under it."""
+    key = F.col("detail.object.key")
+    return events.where(
+        (F.col("event_source") == "object_store")
+        & F.col("detail_type").isin("Object Created", "Object Deleted")
+        & (F.col("detail.bucket.name") == bucket)
+        & key.startswith(prefix)
+    ).select(F.substr(key, F.lit(len(prefix) + 1)).alias("object_key"))
+
+
 def hourly_triggers(notices: DataFrame) -> DataFrame:
     """Per stage and UTC hour: the notices that call for a run, each counted once.
 

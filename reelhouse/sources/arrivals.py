@@ -39,14 +39,20 @@ class RawSource(Protocol):
 
 @dataclass(frozen=True)
 class RawFolder:
-    """A real folder. A file has changed if its size or its modification time has."""
+    """A real folder. A file has changed if its size or its modification time has.
+
+    With `keys`, a table of `object_key`s, only those files are looked at, and none is listed.
+    """
 
     spark: SparkSession
     path: str
     max_files: int | None = 200_000
+    keys: DataFrame | None = None
 
     def changes(self, ledger: DataFrame) -> DataFrame:
-        return _differences(list_raw_files(self.spark, self.path), ledger)
+        if self.keys is not None:
+            ledger = ledger.join(self.keys, "object_key", "semi")
+        return _differences(list_raw_files(self.spark, self.path, self.keys), ledger)
 
     def read(self, files: DataFrame) -> DataFrame:
         return read_folder(self.spark, self.path, files)

@@ -9,9 +9,10 @@ longer ones are brought together.
 import json
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from itertools import count, islice
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +20,21 @@ from reelhouse import storage
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize, materialize_measuring
 from reelhouse.sources.line_numbers import mark_lines, number_lines
-from reelhouse.sources.records import CSV_SUFFIX, JSONL_SUFFIX, csv_header, is_csv, parse_records
+from reelhouse.sources.records import (
+    CSV_SUFFIX,
+    JSONL_SUFFIX,
+    csv_header,
+    is_csv,
+    is_jsonl,
+    parse_records,
+)
 
 # The paths that Spark's readers pass over, even when they are named one by one.
 _HIDDEN = re.compile(r"(?:\A|/)[_.]|\._COPYING_/")
 
+# A path with an empty step, `.` or `..` would give a file a second key, or lead out of the folder.
+_ROUNDABOUT = r"(?:\A|/)\.{0,2}/"
+
 _READER_OPTIONS = {
     "lineSep": "\n",
     "recursiveFileLookup": True,
@@ -32,20 +43,27 @@ _READER_OPTIONS = {
 }
 
 _LISTED_PER_PAGE = 100_000
+# Up to this many files, asking for each is cheaper than listing a large folder.
+_NAMED_FILES = 1_000
 
 _FILE = ["object_key", "drop_id"]
 _RECORD = [*_FILE, "line_no"]
 
 
-def list_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_raw_files(spark: SparkSession, folder: str, keys: DataFrame | None = None) -> DataFrame:
     """Every CSV and JSON-lines file at any depth of a folder, whatever its name. None is opened.
 
     `object_key` is the file's path within the folder. `drop_id` stands for the file as it is now,
     so a file that is rewritten under the same name is a new delivery. The listing is stored a page
-    at a time.
+    at a time. With a table of `keys`, only the files under those `object_key`s are asked for.
     """
     pages = storage.WorkFolder(spark, "listing")
-    files = storage.walk_files(spark, folder, (CSV_SUFFIX, JSONL_SUFFIX))
+    if keys is None:
+        files = storage.walk_files(spark, folder, (CSV_SUFFIX, JSONL_SUFFIX))
+    else:
+        is_raw_file = (is_csv() | is_jsonl()) & ~F.col("object_key").rlike(_ROUNDABOUT)
+        named = keys.where(is_raw_file).select("object_key").distinct().toLocalIterator()
+        files = storage.look_up_files(spark, folder, (key for (key,) in named))
     for number in count():
         page = [json.dumps(file._asdict()) for file in islice(files, _LISTED_PER_PAGE)]
         storage.write_text(spark, f"{pages.path}/{number}.json", "\n".join(page))
@@ -109,12 +127,28 @@ def _lines(spark: SparkSession, folder: str, versions: Mapping[str, int]) -> Dat
     key = F.substr(path, F.lit(len(storage.absolute_path(spark, folder).rstrip("/")) + 2))
     modified_at = F.unix_millis("_metadata.file_modification_time")
     version = _file_version(key, F.col("_metadata.file_size"), modified_at)
-    scan = spark.read.options(**_READER_OPTIONS).text(storage.literal_path(folder))
+    scan = _scan_covering(spark, folder, versions.keys() - hidden.keys())
     # Spark applies a filter on a file's own facts to its listing, before it opens the file.
     lines = _placed(scan, key, version).where(f"drop_id IN ({', '.join(visible) or 'NULL'})")
     return lines.union(_hidden_lines(spark, folder, hidden)) if hidden else lines
 
 
+def _scan_covering(spark: SparkSession, folder: str, keys: Collection[str]) -> DataFrame:
+    """A scan of just these files if they are few, and otherwise of the folder.
+
+    The folder also serves if a name looks like a pattern, or a file has vanished in the meantime.
+    """
+    reader = spark.read.options(**_READER_OPTIONS)
+    paths = [f"{folder}/{key}" for key in sorted(keys)]
+    if len(paths) <= _NAMED_FILES and all(path == storage.literal_path(path) for path in paths):
+        try:
+            return reader.text(paths)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return reader.text(storage.literal_path(folder))
+
+
 def _hidden_lines(spark: SparkSession, folder: str, versions: Mapping[str, int]) -> DataFrame:
     """Files are given plain names in a Hadoop mount table, and so are read where they lie."""
     table = uuid.uuid4().hex

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -105,6 +105,15 @@ def walk_files(spark: SparkSession, folder: str, endings: tuple[str, ...]) -> It
                 yield StoredFile(key, status.getLen(), status.getModificationTime())
 
 
+def look_up_files(spark: SparkSession, folder: str, keys: Iterable[str]) -> Iterator[StoredFile]:
+    """Those of some paths within a folder that are files. The folder is not listed."""
+    for key in keys:
+        file_system, location = _resolve(spark, f"{folder}/{key}")
+        if file_system.isFile(location):
+            status = file_system.getFileStatus(location)
+            yield StoredFile(key, status.getLen(), status.getModificationTime())
+
+
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The first data file found under a folder, without listing the rest."""
     file_system, location = _resolve(spark, folder)

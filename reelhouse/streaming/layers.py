@@ -6,6 +6,7 @@ The streams commit to the same tables as the batch jobs, so a lake can pass from
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse import storage
@@ -13,6 +14,7 @@ from reelhouse.jobs.decisions import honour_decisions
 from reelhouse.jobs.ingest import INFERRED_TYPES
 from reelhouse.jobs.lake import Lake
 from reelhouse.jobs.refresh import apply_file_changes, commit_layers, refresh_gold_if_due
+from reelhouse.operators.materialize import materialize_measuring
 from reelhouse.plans.silver import as_silver, judge_titles
 from reelhouse.sinks.layout import gather_into_files
 from reelhouse.sinks.versioned import Commit, VersionedTable
@@ -114,6 +116,35 @@ def ingest_folder_on_arrival(
     return []
 
 
+def ingest_noticed_files(
+    keys: DataFrame,
+    folder: str,
+    lake: Lake,
+    run_year: int,
+    every: str | None = None,
+    lossless: bool = False,
+    columns: ColumnRules = INFERRED_TYPES,
+    sweep_every: int = 100,
+) -> list[StreamingQuery]:
+    """As `ingest_folder_on_arrival`, for a folder with too many files to list for every batch.
+
+    `keys` is a stream of `object_key`s, such as `plans.notices.noticed_keys`. A notice only says
+    which file to look at; what is found there decides. So notices may be late, repeated or out of
+    order, and a batch without any starts nothing. Notices also get lost: the whole folder is
+    compared with the ledger for the lake's first arrival, and again after every `sweep_every`.
+    """
+
+    @storage.one_run()
+    def ingest(batch: DataFrame) -> None:
+        named, count = materialize_measuring(batch.select("object_key").distinct(), F.count("*"))
+        if count:
+            is_sweep = (lake.raw_files.version() or 0) % sweep_every == 0
+            source = RawFolder(lake.spark, folder, keys=None if is_sweep else named)
+            apply_file_changes(lake, source, run_year, lossless=lossless, columns=columns)
+
+    return [on_each_batch(keys, ingest, lake, "noticed_files", every)]
+
+
 def refresh_gold_on_commit(lake: Lake, every: str | None = None) -> list[StreamingQuery]:
     """Bring the four summaries and their status up to date after every commit of Silver.
 
