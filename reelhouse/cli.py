@@ -142,6 +142,11 @@ def mend(lake: Lake, args: argparse.Namespace) -> None:
     repair_silver(lake, args.run_year)
 
 
+def view(lake: Lake, args: argparse.Namespace) -> None:
+    """Register a view that shows one whole commit of Silver, and print its name."""
+    print(lake.serve(lake.silver, args.as_of))
+
+
 def changes(lake: Lake, args: argparse.Namespace) -> None:
     """List the rows that a range of Silver's commits removed and added."""
     present(read_changes(lake.silver, args.first, args.last), args)
@@ -188,7 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     jobs = {}
-    upkeep = (upsert, retract, backfill, correct, repair, mend, compact)
+    upkeep = (upsert, retract, backfill, correct, repair, mend, compact, view)
     reports = (changes, columns, files, rejects, superseded)
     for job in (refresh, stream, follow, watch, *upkeep, *reports, suggest):
         command = jobs[job] = commands.add_parser(
@@ -230,6 +235,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--years", type=int, nargs=2, required=True, metavar=("FIRST", "LAST")
     )
     jobs[correct].add_argument("--corrections", required=True, help="where the corrections lie")
+    jobs[view].add_argument("--as-of", type=int, help="a commit; default: always the latest")
     jobs[changes].add_argument("first", type=int, help="the first commit to report")
     jobs[changes].add_argument("last", type=int, nargs="?", help="default: the latest")
     jobs[superseded].add_argument("--keep", type=int, default=10, help="commits to keep readable")

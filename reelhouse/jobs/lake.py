@@ -93,12 +93,12 @@ class Lake:
     def versioned(
         self, name: str, schema: StructType, partition_by: tuple[str, ...] = ()
     ) -> VersionedTable:
-        path, known_as = self.path(name), catalog.qualified(self._database, name)
-        return VersionedTable(self.spark, path, schema, partition_by, catalog_name=known_as)
+        known_as = self._names(name)
+        return VersionedTable(self.spark, self.path(name), schema, partition_by, **known_as)
 
     def in_lots(self, name: str) -> LotTable:
-        path, known_as = self.path(name), catalog.qualified(self._database, name)
-        return LotTable(self.spark, path, catalog_name=known_as, files_per_lot=self.files_per_lot)
+        known_as = self._names(name)
+        return LotTable(self.spark, self.path(name), files_per_lot=self.files_per_lot, **known_as)
 
     def versioned_tables(self) -> list[VersionedTable]:
         """Silver, and every other table that has a commit."""
@@ -163,6 +163,20 @@ class Lake:
     def register_silver(self) -> str:
         return self.register(self.silver)
 
+    def serve(self, table: VersionedTable, as_of: int | None = None) -> str:
+        """Give a table a view that always shows one whole commit; return the view's full name.
+
+        That is `<table>_latest`, which follows every commit from now on, or `<table>_as_of_<n>`.
+        """
+        name = self.register(table)
+        view = table.view_name if as_of is None else catalog.with_suffix(name, f"_as_of_{as_of}")
+        table.serve(view, as_of)
+        return view
+
+    def _names(self, table: str) -> dict[str, str]:
+        name = catalog.qualified(self._database, table)
+        return {"catalog_name": name, "view_name": catalog.with_suffix(name, "_latest")}
+
     @property
     def _database(self) -> str:
         return self.database or f"lake_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"

@@ -124,6 +124,16 @@ def silver_change_feed(
     return read_changes(lake.silver, first_commit, last_commit, SILVER_SCHEMA)
 
 
+def silver_as_of_commit(
+    spark: SparkSession, data_folder: str, commit: int = 2, run_year: int = RUN_YEAR
+) -> DataFrame:
+    """Merge and then correct the stored Silver, and read it by name as the merge had left it."""
+    lake = lake_with_stored_silver(spark, data_folder, keep_empty_types=True)
+    upsert_silver(lake, raw_titles(spark, data_folder), run_year)
+    apply_corrections(lake, load_table(spark, data_folder, "title_corrections"))
+    return lake.as_delivered(spark.table(lake.serve(lake.silver, commit))).select(*SILVER_COLUMNS)
+
+
 def silver_repair(spark: SparkSession, data_folder: str, run_year: int = RUN_YEAR) -> DataFrame:
     """Bring the stored Silver up to the current rules, and return what became of each row."""
     lake = lake_with_stored_silver(spark, data_folder)

@@ -74,9 +74,14 @@ class Commit:
 
 @dataclasses.dataclass(frozen=True)
 class VersionedTable(ParquetFolder):
-    """A table with one writer at a time. Once registered, `catalog_name` follows every commit."""
+    """A table with one writer at a time. Once registered, `catalog_name` follows every commit.
+
+    That entry is switched a partition at a time. The view `view_name`, once it is served, follows
+    every commit too, but in one step.
+    """
 
     catalog_name: str | None = None
+    view_name: str | None = None
 
     @property
     def log_folder(self) -> str:
@@ -233,6 +238,12 @@ class VersionedTable(ParquetFolder):
         with _REGISTERING:
             self._register(self._state())
 
+    def serve(self, view: str, as_of: int | None = None) -> None:
+        """Make a view show exactly one commit, by default the last, to readers that use SQL."""
+        self.finish_interrupted_change()
+        with _REGISTERING:
+            self._serve(view, self._state(as_of))
+
     def superseded_folders(self, keep_commits: int = 1) -> list[str]:
         """The folders that none of the last `keep_commits` needs, and that may thus be expired."""
         last = self._next_number() - 1
@@ -354,9 +365,24 @@ class VersionedTable(ParquetFolder):
             known_as = self.catalog_name
             if known_as and catalog.registered_commit(self.spark, known_as):
                 self._register(commit)
+                if self.view_name and self.spark.catalog.tableExists(self.view_name):
+                    self._serve(self.view_name, commit)
         storage.write_text(self.spark, self._number_file, str(commit.number))
         storage.write_text(self.spark, f"{self.path}/{SUCCESS_MARKER}")
 
+    def _serve(self, view: str, commit: Commit) -> None:
+        """Two entries take turns behind a view. The idle one is made ready, then the view altered.
+
+        The view leaves out the files that later commits add to the folders of this one.
+        """
+        shown = catalog.view_text(self.spark, view) or ""
+        entries = (catalog.with_suffix(view, suffix) for suffix in ("__a", "__b"))
+        idle = next(entry for entry in entries if entry not in shown)
+        dataclasses.replace(self, catalog_name=idle)._register(commit)
+        file = "_metadata.file_name"
+        in_time = f"NOT startswith({file}, 'added-') OR {file} < '{_added_by(commit.number + 1)}'"
+        catalog.set_view(self.spark, view, f"SELECT * FROM {idle} WHERE {in_time}")
+
     def _register(self, commit: Commit) -> None:
         spark, name = self.spark, self.catalog_name
         noted, pending = catalog.registered_commit(spark, name), self._load(self._pending_file)

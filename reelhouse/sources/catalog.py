@@ -30,6 +30,11 @@ def qualified(database: str, table: str) -> str:
     return f"{quoted(database)}.{quoted(table)}"
 
 
+def with_suffix(name: str, suffix: str) -> str:
+    """A `qualified` name, with something added to the table's part."""
+    return name.removesuffix("`") + quoted(suffix).removeprefix("`")
+
+
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database if it is missing."""
     _execute(spark, f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION ?", [location])
@@ -125,6 +130,19 @@ def note_commit(spark: SparkSession, name: str, number: int, folder: str) -> Non
     _execute(spark, statement, [json.dumps([number, folder])])
 
 
+def view_text(spark: SparkSession, name: str) -> str | None:
+    """The query behind a view; None if there is no such view."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0]).get("view_text")
+
+
+def set_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create a view, or alter it in one step. Replacing it would drop it for a moment."""
+    action = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{action} VIEW {name} AS {query}")
+
+
 def _execute(spark: SparkSession, statement: str, values: Sequence[str | None]) -> None:
     """Fill in each `?` by name, since Spark does not bind those of DDL in their written order."""
     parameters = {f"value_{place}": value for place, value in enumerate(values)}
