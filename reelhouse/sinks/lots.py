@@ -45,7 +45,7 @@ class LotTable(VersionedTable):
         *,
         arranged: bool = True,
     ) -> Commit:
-        """As `VersionedTable.stage`. The write tasks fill up the last lot and then begin new ones."""
+        """As `VersionedTable.stage`. The write tasks fill up the last lot, then begin new ones."""
         self.finish_interrupted_change()
         first = 0 if replacing is None else self._next_place()
         lot = F.expr(f"({first}L + spark_partition_id()) DIV {self.files_per_lot}")

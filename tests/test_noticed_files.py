@@ -1,4 +1,4 @@
-"""Following a raw folder by its storage notices. The files and notices are made up for the tests."""
+"""Following a raw folder by its storage notices. Files and notices are made up for the tests."""
 
 from reelhouse import cli, storage
 from reelhouse.plans.notices import noticed_keys
@@ -12,7 +12,8 @@ from tests.test_file_changes import land, titles
 
 def test_only_raw_files_within_the_folder_are_looked_up(spark, tmp_path):
     odd = "k=v/12:30 [1].csv"
-    folder = land(tmp_path, dict.fromkeys(["a.csv", odd, "d.csv/e.csv", "f.txt", "../out.csv"], "x"))
+    keys = ["a.csv", odd, "d.csv/e.csv", "f.txt", "../out.csv"]
+    folder = land(tmp_path, dict.fromkeys(keys, "x"))
     named = ["a.csv", "a.csv", odd, "d.csv", "f.txt", "gone.csv", "", None]
     named += ["../out.csv", "./a.csv", "/a.csv", "d.csv//e.csv", "d.csv/../a.csv"]
     found = list_raw_files(spark, folder, frame(spark, zip(named), "object_key string"))
