@@ -15,6 +15,7 @@ from reelhouse.jobs.file_accounts import account_for_files
 from reelhouse.jobs.lake import Lake
 from reelhouse.jobs.maintenance import backfill_years, compact_silver, repair_silver
 from reelhouse.jobs.merges import apply_corrections, upsert_lake
+from reelhouse.jobs.preview import preview_file_changes
 from reelhouse.jobs.quarantine import release_corrected, release_repaired
 from reelhouse.jobs.refresh import (
     refresh_from_table,
@@ -28,7 +29,9 @@ from reelhouse.plans.notices import LAKE_BUCKET, RAW_PREFIX, noticed_keys
 from reelhouse.queries import all_queries
 from reelhouse.schema import EVENT_SCHEMA, RAW_SCHEMA, UPLOAD_SCHEMA
 from reelhouse.session import build_session
+from reelhouse.sources.arrivals import RawFolder
 from reelhouse.sources.discovery import register_uniform_files
+from reelhouse.sources.registry import column_history
 from reelhouse.streaming import monitors, records
 from reelhouse.streaming.layers import ingest_folder_on_arrival, ingest_noticed_files
 from reelhouse.streaming.markers import refresh_gold_on_marker
@@ -154,12 +157,18 @@ def changes(lake: Lake, args: argparse.Namespace) -> None:
 
 def columns(lake: Lake, args: argparse.Namespace) -> None:
     """List every column that a raw file has named, with its status and its values per table."""
-    present(column_usage(lake), args)
+    present(column_history(lake.column_registry) if args.history else column_usage(lake), args)
 
 
 def files(lake: Lake, args: argparse.Namespace) -> None:
     """List every raw file that the lake has seen, and what became of its records."""
-    present(account_for_files(lake), args)
+    present(lake.ledger.history() if args.history else account_for_files(lake), args)
+
+
+def preview(lake: Lake, args: argparse.Namespace) -> None:
+    """List the raw files that have changed and what each would do to the lake; change nothing."""
+    source = RawFolder(lake.spark, args.raw)
+    present(preview_file_changes(lake, source, args.run_year, lossless=args.lossless), args)
 
 
 def rejects(lake: Lake, args: argparse.Namespace) -> None:
@@ -194,7 +203,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     jobs = {}
     upkeep = (upsert, retract, backfill, correct, repair, mend, compact, view)
-    reports = (changes, columns, files, rejects, superseded)
+    reports = (changes, columns, files, preview, rejects, superseded)
     for job in (refresh, stream, follow, watch, *upkeep, *reports, suggest):
         command = jobs[job] = commands.add_parser(
             job.__name__, help=job.__doc__, description=job.__doc__
@@ -205,9 +214,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--run-year", type=int, default=as_of_year(), help="default: this year"
         )
-    for job in (refresh, stream, upsert, backfill, rejects):
+    for job in (refresh, stream, preview, upsert, backfill, rejects):
         jobs[job].add_argument("--raw", required=True, help="where the raw input lies")
-    for job in (refresh, stream):
+    for job in (refresh, stream, preview):
         jobs[job].add_argument(
             "--lossless", action="store_true", help="quarantine rows without a type"
         )
@@ -238,13 +247,15 @@ def build_parser() -> argparse.ArgumentParser:
     jobs[view].add_argument("--as-of", type=int, help="a commit; default: always the latest")
     jobs[changes].add_argument("first", type=int, help="the first commit to report")
     jobs[changes].add_argument("last", type=int, nargs="?", help="default: the latest")
+    for job in (columns, files):
+        jobs[job].add_argument("--history", action="store_true", help="list each arrival's changes")
     jobs[superseded].add_argument("--keep", type=int, default=10, help="commits to keep readable")
 
     commands.add_parser("list", help="List the queries.")
     query = commands.add_parser("query", help="Run a query over a data folder.")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder with the input tables")
-    for command in (query, jobs[changes], jobs[columns], jobs[files]):
+    for command in (query, jobs[changes], jobs[columns], jobs[files], jobs[preview]):
         command.add_argument("--output", help="a new folder for the whole result, as Parquet")
         command.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     return parser

@@ -42,7 +42,7 @@ def account_for_files(lake: Lake) -> DataFrame:
     is_present = F.col("version").eqNullSafe(F.col("drop_id"))
     state = F.when(F.isnull("drop_id"), "deleted").otherwise("present").alias("state")
     accounts = (
-        lake.raw_files.read()
+        lake.ledger.files()
         .join(per_version, "object_key", "left")
         .groupBy("object_key", state, "file_id", "arrival", "replaced_in")
         .agg(

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.jobs.lake import Lake
-from reelhouse.operators.columns import conform
-from reelhouse.operators.materialize import materialize, materialize_measuring, materialized
+from reelhouse.operators.materialize import materialize, materialized
 from reelhouse.operators.parallelism import side_by_side
 from reelhouse.schema import ORIGIN_COLUMNS, TITLE_COLUMNS
 from reelhouse.sinks.layout import gather_into_files
 from reelhouse.sinks.versioned import Commit, VersionedTable
 from reelhouse.sources.arrivals import RawSource
 from reelhouse.sources.discovery import PROFILE_COLUMNS, profile_columns, profile_files
+from reelhouse.sources.ledger import Ledger
 from reelhouse.sources.records import malformed_records, read_records, records_as_table
 from reelhouse.sources.registry import ColumnRules, RawLayout, update_registry
 
@@ -34,7 +34,7 @@ ALL_TEXT = ColumnRules(required=TITLE_COLUMNS, as_text=None)
 class Intake:
     """The `ledger` as of one `arrival`, and the last arrival that replaced or deleted any file."""
 
-    ledger: DataFrame
+    ledger: Ledger
     arrival: int
     replaced_in: int
 
@@ -52,8 +52,9 @@ class Intake:
             return None
         if not table.version() or 0 < reached >= self.replaced_in:
             return table.stage(rows_since(reached), ())
+        changed = self.ledger.files(reached, self.arrival)
         # A table that some other job has filled may hold rows of any file.
-        stale = self.ledger.where(F.col("replaced_in") > reached) if reached else self.ledger
+        stale = changed.where(F.col("replaced_in") > reached) if reached else changed
         return table.stage_swap(materialize(stale.select("object_key")), rows_since(reached))
 
     def catch_up(self, table: VersionedTable, rows_since: Callable[[int], DataFrame]) -> None:
@@ -84,10 +85,10 @@ def arrival_of(table: VersionedTable) -> int:
 
 def take_in(lake: Lake, source: RawSource) -> Intake:
     """Note in the ledger how the source has changed, and parse the new and the rewritten files."""
+    ledger = lake.ledger
     while True:
-        changed = _note_changes(lake.raw_files, source)
-        ledger = lake.raw_files.commit()
-        intake = Intake(lake.raw_files.read(), ledger.number, ledger.notes["replaced_in"])
+        changed = ledger.note_changes(source)
+        intake = Intake(ledger, ledger.arrival(), ledger.replaced_in())
         intake.catch_up(lake.raw_records, partial(_parse, source, intake))
         if changed != source.max_files:
             return intake
@@ -110,7 +111,7 @@ def update_raw_table(lake: Lake, intake: Intake, rules: ColumnRules = INFERRED_T
     def store_raw() -> RawTable:
         intake.catch_up(lake.raw_file_columns, columns_since)
         profile = profile_columns(lake.raw_file_columns.read(), "object_key")
-        layout = update_registry(lake.column_registry, profile, rules)
+        layout = update_registry(lake.column_registry, profile, rules, arrival=intake.arrival)
         reached = arrival_of(lake.raw)
         rebuild = not reached or not layout.extends(lake.raw.stored_schema(), reached)
         if staged := intake.stage(lake.raw, RawTable(records, layout).rows_since, rebuild):
@@ -171,28 +172,8 @@ def records_with_all_columns(lake: Lake, files: DataFrame, keep: Sequence[str])
     return layout.table_of(records, [*keep, "line_no"])
 
 
-def _note_changes(ledger: VersionedTable, source: RawSource) -> int:
-    """Commit the changed files to the ledger, unless there are none, and return their number."""
-    ledger.finish_interrupted_change()
-    known, arrival = ledger.read(), (ledger.version() or 0) + 1
-    changes = source.changes(known)
-    if source.max_files:
-        changes = changes.limit(source.max_files)
-    replaced_in = F.when(F.isnotnull("drop_id"), arrival).otherwise(F.col("replaced_in"))
-    earlier = known.select("object_key", replaced_in.alias("replaced_in"))
-    entries = changes.join(earlier, "object_key", "left").withColumn("arrival", F.lit(arrival))
-    entries, (count, last_replaced) = materialize_measuring(
-        conform(entries, ledger.schema), F.array(F.count("*"), F.max("replaced_in"))
-    )
-    if count or arrival == 1:
-        last_replaced = max(last_replaced or 0, ledger.notes().get("replaced_in", 0))
-        others = known.join(entries, "object_key", "anti")
-        ledger.replace(others.unionByName(entries), replaced_in=last_replaced)
-    return count
-
-
 def _parse(source: RawSource, intake: Intake, since: int) -> DataFrame:
-    files = _since(intake.ledger, since).where(F.isnotnull("drop_id"))
+    files = intake.ledger.files(since, intake.arrival).where(F.isnotnull("drop_id"))
     return source.read(files).withColumn("arrival", F.lit(intake.arrival).cast("long"))
 
 

@@ -15,7 +15,7 @@ from reelhouse.sinks.lots import FILES_PER_LOT, LotTable
 from reelhouse.sinks.table import Table
 from reelhouse.sinks.versioned import VersionedTable
 from reelhouse.sources import catalog
-from reelhouse.sources.arrivals import LEDGER_SCHEMA
+from reelhouse.sources.ledger import LEDGER_SCHEMA, Ledger
 from reelhouse.sources.registry import REGISTRY_SCHEMA
 
 # A folder name cannot tell an empty partition value from null, so this column does.
@@ -40,9 +40,9 @@ class Lake:
         return cls(spark, storage.WorkFolder(spark, "lake").path)
 
     @property
-    def raw_files(self) -> VersionedTable:
-        """The ledger of the raw files' versions; see `sources.arrivals`."""
-        return self.versioned("raw_files", StructType.fromDDL(LEDGER_SCHEMA))
+    def ledger(self) -> Ledger:
+        """Every version of every raw file; see `sources.ledger`."""
+        return Ledger(self.versioned("raw_files", StructType.fromDDL(LEDGER_SCHEMA)))
 
     @property
     def raw_records(self) -> VersionedTable:

@@ -1,13 +1,21 @@
 """Reading the raw files, and reports on their uploads."""
 
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.jobs.file_accounts import account_for_files
-from reelhouse.jobs.ingest import ALL_TEXT, discover_raw_table, ingest_titles
+from reelhouse.jobs.ingest import (
+    ALL_TEXT,
+    discover_raw_table,
+    ingest_titles,
+    take_in,
+    update_raw_table,
+)
 from reelhouse.jobs.lake import Lake
+from reelhouse.jobs.preview import preview_file_changes
 from reelhouse.jobs.refresh import apply_file_changes
 from reelhouse.plans.notices import creation_notices, publication_latency
 from reelhouse.plans.uploads import audit_uploads, column_changes, malformed_by_provider
@@ -17,16 +25,27 @@ from reelhouse.sources.arrivals import Uploads
 from reelhouse.sources.datasets import load_table
 from reelhouse.sources.landing import current_files
 from reelhouse.sources.records import is_csv, is_jsonl, read_deliveries
-from reelhouse.sources.registry import field
+from reelhouse.sources.registry import column_history, field
 
 # The columns that providers have added over time and that reports use.
 ADDED_COLUMNS = ("audio_language", "critic_score", "episodes")
 
+# Where the reports on arrivals divide the upload history, unless told otherwise.
+MID_NOVEMBER = datetime(2025, 11, 15, tzinfo=UTC)
+MONTH_STARTS = (datetime(2025, 11, 1, tzinfo=UTC), datetime(2025, 12, 1, tzinfo=UTC))
+
 
 def _uploads(spark: SparkSession, data_folder: str) -> DataFrame:
     return load_table(spark, data_folder, "landing_files")
 
 
+def _arrivals(spark: SparkSession, data_folder: str, cuts: Sequence[datetime]) -> Iterator[Uploads]:
+    """All uploads: those before the first cut, and those from each cut to the next."""
+    uploads = _uploads(spark, data_folder)
+    period = sum(((F.col("uploaded_at") >= cut).cast("int") for cut in cuts), F.lit(0))
+    return (Uploads(uploads.where(period == number)) for number in range(len(cuts) + 1))
+
+
 def _current_records(spark: SparkSession, data_folder: str) -> DataFrame:
     return read_deliveries(current_files(_uploads(spark, data_folder)), "file_id")
 
@@ -69,17 +88,49 @@ def landing_file_audit(spark: SparkSession, data_folder: str) -> DataFrame:
 def raw_file_ledger(
     spark: SparkSession,
     data_folder: str,
-    second_arrival_from: datetime = datetime(2025, 11, 15, tzinfo=UTC),
+    second_arrival_from: datetime = MID_NOVEMBER,
     run_year: int = RUN_YEAR,
 ) -> DataFrame:
     """Take in the earlier and then the later uploads, and account for every file's records."""
-    lake, uploads = Lake.scratch(spark), _uploads(spark, data_folder)
-    is_early = F.col("uploaded_at") < second_arrival_from
-    for arrived in (is_early, ~is_early):
-        apply_file_changes(lake, Uploads(uploads.where(arrived)), run_year)
+    lake = Lake.scratch(spark)
+    for uploads in _arrivals(spark, data_folder, [second_arrival_from]):
+        apply_file_changes(lake, uploads, run_year)
     return account_for_files(lake)
 
 
+def raw_file_history(
+    spark: SparkSession, data_folder: str, cuts: Sequence[datetime] = MONTH_STARTS
+) -> DataFrame:
+    """Enter the uploads in the ledger a month at a time, and list every version of every file."""
+    ledger = Lake.scratch(spark).ledger
+    for uploads in _arrivals(spark, data_folder, cuts):
+        ledger.note_changes(uploads)
+    return ledger.history().select("object_key", "arrival", "file_id", "change", "until_arrival")
+
+
+def raw_column_history(
+    spark: SparkSession, data_folder: str, cuts: Sequence[datetime] = MONTH_STARTS
+) -> DataFrame:
+    """Take in the uploads a month at a time, and list how the raw table's columns changed."""
+    lake = Lake.scratch(spark)
+    for uploads in _arrivals(spark, data_folder, cuts):
+        update_raw_table(lake, take_in(lake, uploads))
+    return column_history(lake.column_registry)
+
+
+def file_change_preview(
+    spark: SparkSession,
+    data_folder: str,
+    pending_from: datetime = MID_NOVEMBER,
+    run_year: int = RUN_YEAR,
+) -> DataFrame:
+    """Build a lake from the earlier uploads, and show what each later file would do to it."""
+    lake = Lake.scratch(spark)
+    taken_in, pending = _arrivals(spark, data_folder, [pending_from])
+    apply_file_changes(lake, taken_in, run_year)
+    return preview_file_changes(lake, pending, run_year)
+
+
 def malformed_record_summary(spark: SparkSession, data_folder: str) -> DataFrame:
     """Show each provider why its records could not be read, and where to find an example."""
     return malformed_by_provider(_uploads(spark, data_folder))

@@ -1,8 +1,8 @@
 """Where raw files come from, and which of them a lake has not seen in their present version.
 
-The lake's ledger has a row per `object_key`. Its `drop_id` stands for the version that was read,
-and is null for a file that has been deleted. A source compares itself with the ledger by small
-columns alone, and then reads just the files that differ.
+A source is handed what the `ledger` knows: a row per `object_key`, with the file's last entry as
+the struct `earlier`. It compares itself with that by small columns alone, and then reads just the
+files that differ.
 """
 
 from dataclasses import dataclass
@@ -17,13 +17,6 @@ from reelhouse.sources.folder import list_raw_files, read_folder
 from reelhouse.sources.landing import UPLOAD_ORDER
 from reelhouse.sources.records import delivery_id, read_deliveries
 
-# `arrival` is the ledger's commit that last changed the row, and `replaced_in` the last in which a
-# version of the file gave way. `uploaded_at` and `file_id` are null unless it came as an upload.
-LEDGER_SCHEMA = (
-    "object_key string, drop_id bigint, uploaded_at timestamp, file_id bigint, "
-    "arrival bigint, replaced_in bigint"
-)
-
 
 class RawSource(Protocol):
     """`max_files` bounds the files of one arrival; any further ones make the next arrival."""
@@ -31,7 +24,7 @@ class RawSource(Protocol):
     max_files: int | None
 
     def changes(self, ledger: DataFrame) -> DataFrame:
-        """The ledger's new rows for the files that were added, rewritten or deleted."""
+        """A new entry, beside the `earlier` one, for each added, rewritten or deleted file."""
 
     def read(self, files: DataFrame) -> DataFrame:
         """The records and headers of the files in some rows of the ledger."""
@@ -83,12 +76,11 @@ class Uploads:
     def changes(self, ledger: DataFrame) -> DataFrame:
         drop_id = F.when(F.isnotnull("body"), delivery_id()).alias("drop_id")
         uploads = self.history.select("object_key", drop_id, *UPLOAD_ORDER)
-        known = ledger.select("object_key", F.struct(*UPLOAD_ORDER).alias("known"))
+        known = F.struct(*(f"earlier.{name}" for name in UPLOAD_ORDER))
         return (
             latest_per_key(uploads, ["object_key"], UPLOAD_ORDER)
-            .join(known, "object_key", "left")
-            .where(F.isnull("known") | (F.struct(*UPLOAD_ORDER) > F.col("known")))
-            .drop("known")
+            .join(ledger, "object_key", "left")
+            .where(F.isnull("earlier") | (F.struct(*UPLOAD_ORDER) > known))
         )
 
     def read(self, files: DataFrame) -> DataFrame:
@@ -96,9 +88,8 @@ class Uploads:
 
 
 def _differences(present: DataFrame, ledger: DataFrame) -> DataFrame:
-    known = ledger.select("object_key", F.col("drop_id").alias("known"))
-    compared = present.select("object_key", "drop_id").join(known, "object_key", "full")
-    return compared.where(~F.col("drop_id").eqNullSafe(F.col("known"))).drop("known")
+    compared = present.select("object_key", "drop_id").join(ledger, "object_key", "full")
+    return compared.where(~F.col("drop_id").eqNullSafe(F.col("earlier.drop_id")))
 
 
 def _chosen(bodies: DataFrame, files: DataFrame, key: str) -> DataFrame:

@@ -15,19 +15,22 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelhouse.operators.columns import quoted
+from reelhouse.operators.columns import conform, quoted
 from reelhouse.operators.materialize import materialize_measuring
 from reelhouse.schema import RESERVED_COLUMNS
 from reelhouse.sinks.versioned import VersionedTable
+from reelhouse.sources.discovery import TYPES
 from reelhouse.sources.records import field_text, well_formed
 
 SURPLUS_FIELDS = "_surplus_fields"
 ACTIVE, DEPRECATED = "active", "deprecated"
 
-# `stored_as` and `position` are null for a name without a column.
+# `stored_as` and `position` are null for a name without a column. `history` has the name's first
+# type and status, and an element for each change of either.
 REGISTRY_SCHEMA = (
     "column_name string, stored_as string, position int, data_type string, status string, "
-    "files bigint, filled_values bigint"
+    "files bigint, filled_values bigint, "
+    "history array<struct<arrival:bigint,data_type:string,status:string>>"
 )
 
 _PROVIDER_PREFIX = "source_"
@@ -114,17 +117,22 @@ def field(rows: DataFrame, name: str) -> Column:
 
 
 def update_registry(
-    registry: VersionedTable, profile: DataFrame, rules: ColumnRules, complete: bool = True
+    registry: VersionedTable,
+    profile: DataFrame,
+    rules: ColumnRules,
+    complete: bool = True,
+    arrival: int | None = None,
 ) -> RawLayout:
     """Enter the columns of a `discovery.profile_columns`, and return the layout that results.
 
     If the profile is `complete`, that is of all files, the names that it lacks become deprecated.
     They keep their last type. At most `max_columns` names reach the driver, whatever their number.
+    What changes goes into the history under the ledger's `arrival`, if the files came through it.
     """
     registry.finish_interrupted_change()
     names = list(dict.fromkeys([*registry.notes().get("columns", []), *rules.required]))
-    entries = _entries(registry.read(), profile, complete)
-    entries, total = materialize_measuring(entries, F.count("*"))
+    entries = _entries(conform(registry.read(), registry.schema), profile, complete)
+    entries, total = materialize_measuring(_noting_changes(entries, arrival), F.count("*"))
 
     has_column = F.isnotnull("position") | F.col("column_name").isin(*rules.required)
     is_short = F.length("column_name") <= rules.max_name_chars
@@ -143,8 +151,42 @@ def update_registry(
     return RawLayout([_column(name, facts.get(name), rules) for name in names], has_surplus)
 
 
+def column_history(registry: VersionedTable) -> DataFrame:
+    """A row per name and `arrival` that changed it, with its `data_type` and `previous_type`.
+
+    The `change` is `added`, `deprecated` when the last file that named it went, `revived` when one
+    came again, or else `widened` or `narrowed`. The types are those that the values need, also for
+    a column that is stored as text.
+    """
+    states = registry.read().select("*", F.posexplode("history").alias("place", "state"))
+    state, before = F.col("state"), F.get("history", F.col("place") - 1)
+    rank, rank_before = (F.array_position(F.lit(list(TYPES)), s.data_type) for s in (state, before))
+    change = (
+        F.when(before.isNull(), "added")
+        .when(state.status == DEPRECATED, DEPRECATED)
+        .when(before.status == DEPRECATED, "revived")
+        .when(rank > rank_before, "widened")
+        .otherwise("narrowed")
+    )
+    return states.select(
+        "column_name",
+        "state.arrival",
+        change.alias("change"),
+        "state.data_type",
+        before.data_type.alias("previous_type"),
+    )
+
+
+def _noting_changes(entries: DataFrame, arrival: int | None) -> DataFrame:
+    last = F.try_element_at("history", F.lit(-1))
+    is_same = (last.data_type == F.col("data_type")) & (last.status == F.col("status"))
+    state = F.struct(F.lit(arrival).cast("long").alias("arrival"), "data_type", "status")
+    longer = F.coalesce(F.array_append("history", state), F.array(state))
+    return entries.withColumn("history", F.when(is_same, F.col("history")).otherwise(longer))
+
+
 def _entries(known: DataFrame, profile: DataFrame, complete: bool) -> DataFrame:
-    earlier = known.select("column_name", "position", F.struct("*").alias("earlier"))
+    earlier = known.select("column_name", "position", "history", F.struct("*").alias("earlier"))
     unnamed = {"status": F.lit(DEPRECATED), "files": F.lit(0), "filled_values": F.lit(0)}
     facts = {
         fact: F.coalesce(fact, default if complete else F.col(f"earlier.{fact}"))

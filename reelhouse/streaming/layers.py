@@ -138,7 +138,7 @@ def ingest_noticed_files(
     def ingest(batch: DataFrame) -> None:
         named, count = materialize_measuring(batch.select("object_key").distinct(), F.count("*"))
         if count:
-            is_sweep = (lake.raw_files.version() or 0) % sweep_every == 0
+            is_sweep = lake.ledger.arrival() % sweep_every == 0
             source = RawFolder(lake.spark, folder, keys=None if is_sweep else named)
             apply_file_changes(lake, source, run_year, lossless=lossless, columns=columns)
 
