@@ -119,18 +119,17 @@ def _parsed(whole: DataFrame, pieces: DataFrame) -> DataFrame:
 
 def _lines(spark: SparkSession, folder: str, versions: Mapping[str, int]) -> DataFrame:
     """The lines of the files with these keys and versions."""
-    hidden = {key: version for key, version in versions.items() if _HIDDEN.search(key)}
-    visible = [f"{version}L" for key, version in versions.items() if key not in hidden]
-
+    hidden = set(filter(_HIDDEN.search, versions))
     escaped = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     key = F.substr(path, F.lit(len(storage.absolute_path(spark, folder).rstrip("/")) + 2))
-    modified_at = F.unix_millis("_metadata.file_modification_time")
-    version = _file_version(key, F.col("_metadata.file_size"), modified_at)
-    scan = _scan_covering(spark, folder, versions.keys() - hidden.keys())
+    lines = _placed(_scan_covering(spark, folder, versions.keys() - hidden), key)
+    # Programs write under hidden names and then rename, so these files vanish most often.
+    if remaining := [file.key for file in storage.look_up_files(spark, folder, hidden)]:
+        lines = lines.union(_hidden_lines(spark, folder, remaining))
     # Spark applies a filter on a file's own facts to its listing, before it opens the file.
-    lines = _placed(scan, key, version).where(f"drop_id IN ({', '.join(visible) or 'NULL'})")
-    return lines.union(_hidden_lines(spark, folder, hidden)) if hidden else lines
+    listed = ", ".join(f"{version}L" for version in versions.values())
+    return lines.where(f"drop_id IN ({listed or 'NULL'})")
 
 
 def _scan_covering(spark: SparkSession, folder: str, keys: Collection[str]) -> DataFrame:
@@ -149,24 +148,24 @@ def _scan_covering(spark: SparkSession, folder: str, keys: Collection[str]) -> D
     return reader.text(storage.literal_path(folder))
 
 
-def _hidden_lines(spark: SparkSession, folder: str, versions: Mapping[str, int]) -> DataFrame:
+def _hidden_lines(spark: SparkSession, folder: str, keys: Collection[str]) -> DataFrame:
     """Files are given plain names in a Hadoop mount table, and so are read where they lie."""
     table = uuid.uuid4().hex
-    names = {f"{version}_{key.encode().hex()}": key for key, version in versions.items()}
+    names = {key.encode().hex(): key for key in keys}
     links = {
         f"fs.viewfs.mounttable.{table}.link./{name}": storage.uri(spark, f"{folder}/{key}")
         for name, key in names.items()
     }
     reader = spark.read.options(**_READER_OPTIONS, **links)
     scan = reader.text([f"viewfs://{table}/{name}" for name in names])
-    parts = F.split("_metadata.file_name", "_")
-    return _placed(scan, F.unhex(parts[1]).cast("string"), parts[0].cast("long"))
+    return _placed(scan, F.unhex("_metadata.file_name").cast("string"))
 
 
-def _placed(scan: DataFrame, key: Column, version: Column) -> DataFrame:
+def _placed(scan: DataFrame, key: Column) -> DataFrame:
+    modified_at = F.unix_millis("_metadata.file_modification_time")
     return scan.select(
         key.alias("object_key"),
-        version.alias("drop_id"),
+        _file_version(key, F.col("_metadata.file_size"), modified_at).alias("drop_id"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.make_valid_utf8("value").alias("_line"),
     )

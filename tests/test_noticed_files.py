@@ -31,6 +31,14 @@ def test_a_file_that_vanishes_or_changes_after_the_listing_is_left_for_later(spa
     assert read_folder(spark, folder, files.limit(0)).isEmpty()
 
 
+def test_a_hidden_file_that_vanishes_or_changes_stops_nothing_either(spark, tmp_path):
+    folder = land(tmp_path, {"_a.csv": "n\n1\n", "_temporary/b.csv": "n\n2\n", ".c.csv": "n\n3\n"})
+    files = list_raw_files(spark, folder)
+    land(tmp_path, {"_temporary/b.csv": None, ".c.csv": "n\nlonger\n"})
+    records = read_folder(spark, folder, files).where("line_no > 0")
+    assert tuples(records, "object_key", "fields.n") == [("_a.csv", "1")]
+
+
 def test_notices_spare_the_listing_and_a_sweep_finds_the_rest(spark, lake, tmp_path, monkeypatch):
     inbox, folder = str(tmp_path / "events"), str(tmp_path / "raw")
 
