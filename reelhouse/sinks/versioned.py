@@ -66,6 +66,12 @@ class Commit:
         saved["partitions"] = {name: Placement(*at) for name, at in saved["partitions"].items()}
         return cls(**saved)
 
+    def places_of(self, names: Collection[str]) -> list[tuple[str, str]]:
+        """The folder and name of each partition, or just one folder if they are all that it has."""
+        if self.folder and self.replaced_in == self.number and len(names) == len(self.partitions):
+            return [(self.folder, "")]
+        return [(self.partitions[name].folder, name) for name in sorted(names)]
+
     def unmoved_since(self, earlier: "Commit") -> set[str]:
         """The partitions that still lie in the folder in which an earlier commit had them."""
         common = self.partitions.keys() & earlier.partitions.keys()
@@ -306,15 +312,9 @@ class VersionedTable(ParquetFolder):
         return adopted
 
     def _partitions_in(self, folder: str) -> list[str]:
-        names = [""]
-        for column in self.partition_by:
-            names = [
-                f"{name}/{child}".lstrip("/")
-                for name in names
-                for child in storage.children(self.spark, f"{folder}/{name}")
-                if child.startswith(f"{column}=")
-            ]
-        return names
+        if not self.partition_by:
+            return [""]
+        return storage.partition_folders(self.spark, folder, self.partition_by)
 
     def _names(self, state: Commit, partitions: Sequence[Partition]) -> set[str]:
         wanted = {
@@ -332,7 +332,8 @@ class VersionedTable(ParquetFolder):
     ) -> DataFrame:
         """The named partitions as of a commit, or just the files added to them after another."""
         if not names:
-            return conform(self.spark.range(0), state.schema)
+            # The limit tells the optimizer that there are no rows, so it drops joins with them.
+            return conform(self.spark.range(0), state.schema).limit(0)
         file = F.col("_metadata.file_name")
         is_added, is_in_time = file.startswith("added-"), file < _added_by(state.number + 1)
         wanted = ~is_added | is_in_time
@@ -340,8 +341,7 @@ class VersionedTable(ParquetFolder):
             wanted = is_added & is_in_time & (file >= _added_by(added_after + 1))
 
         by_base: dict[str, list[str]] = {}
-        for name in sorted(names):
-            folder = state.partitions[name].folder
+        for folder, name in state.places_of(names):
             location = storage.literal_path(self._location(folder, name))
             by_base.setdefault(self._location(folder and _VERSIONS), []).append(location)
         scans = (

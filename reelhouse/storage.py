@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -90,6 +90,19 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def partition_folders(spark: SparkSession, folder: str, columns: Sequence[str]) -> list[str]:
+    """The sorted paths such as `year=2020/type=MOVIE` in a folder. Each level takes one call."""
+    jvm = spark.sparkContext._jvm
+    paths_of = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+    file_system, paths = _resolve(spark, folder)
+    for column in columns:
+        is_level = getattr(jvm, "org.apache.hadoop.fs.GlobFilter")(f"{literal_path(column)}=*")
+        paths = paths_of(file_system.listStatus(paths, is_level))
+    joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    steps = (path.split("/") for path in joined.split("\0") if path)
+    return sorted("/".join(path[-len(columns) :]) for path in steps)
+
+
 def walk_files(spark: SparkSession, folder: str, endings: tuple[str, ...]) -> Iterator[StoredFile]:
     """The files with one of the endings at any depth, also those that Spark regards as hidden."""
     file_system, root = _resolve(spark, folder)
