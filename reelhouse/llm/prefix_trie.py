@@ -8,6 +8,9 @@ ends.
 A node's key is the XOR of 128-bit hashes of its (depth, turn) pairs. A block's key is therefore a
 running total over the blocks before it, and all blocks are rolled up at once, with no loop over the
 depth. Texts are read once and never shuffled, and hot prefixes are summed in the map tasks.
+
+Most nodes have a single member, and below such a node lies just the rest of that conversation.
+Children and subtrees are therefore counted only for the nodes that several conversations share.
 """
 
 import hashlib
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm.batches import prepare_workers
 from reelhouse.llm.conversations import plain_turns
 from reelhouse.operators.joins import join_per_key
-from reelhouse.operators.materialize import materialize
+from reelhouse.operators.materialize import materialize, materialized
 
 # A window sorts at most 2^12 turn numbers of a conversation, and a row lists at most 2^16 ids.
 _STRETCH_BITS = 12
@@ -33,6 +36,7 @@ _ID_RANGE_BITS = 16
 _DIGESTS_PER_BATCH = 10_000
 
 _HALVES = ("high", "low")
+_SHARED, _UNSHARED = "n_convs > 1", "n_convs = 1"
 
 
 @dataclass(frozen=True)
@@ -82,10 +86,14 @@ def build_prefix_trie(
     slots = [f"turn_{slot}" for slot in range(block_turns)]
     tokens = F.octet_length("text") if tokens is None else tokens
     blocks = materialize(_keyed_by_prior_node(_blocks(turns, conv_ids, tokens, slots), slots))
-    nodes = materialize(_with_relatives(materialize(_nodes(blocks, slots))))
-    last_node = F.max_by(_node_key(slots, F.lit(block_turns)), "base")
-    ends = blocks.groupBy("conv_id").agg(last_node.alias("node"))
-    return PrefixTrie(_with_subtree_sums(nodes, blocks, slots), ends)
+    with materialized(_nodes(blocks, slots)) as prefixes:
+        nodes = materialize(_with_parents(prefixes))
+    chain = {"n_children": ~F.col("is_leaf"), "n_leaves": F.lit(1), "saved_tokens": F.lit(0)}
+    unshared = nodes.where(_UNSHARED).withColumns({n: c.cast("long") for n, c in chain.items()})
+    counted = unshared.unionByName(materialize(_shared_nodes(nodes, blocks, slots)))
+    last_blocks = blocks.where(F.col("reach") <= F.col("base") + block_turns)
+    ends = last_blocks.select("conv_id", _node_key(slots, F.lit(block_turns)).alias("node"))
+    return PrefixTrie(counted.drop("is_leaf", "has_shared_parent"), ends)
 
 
 def with_end_digests(trie: PrefixTrie) -> DataFrame:
@@ -95,22 +103,28 @@ def with_end_digests(trie: PrefixTrie) -> DataFrame:
     node's ranges are streamed through the hash, so no task holds all ids of a common conversation.
     """
     ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
+    shared = trie.nodes.where(_SHARED)
     ranges = (
-        trie.ends.where(F.isnotnull("conv_id"))
+        join_per_key(trie.ends.where(F.isnotnull("conv_id")), shared.select("node"), "node", "semi")
         .groupBy("node", F.shiftright("conv_id", _ID_RANGE_BITS).alias("range"))
         .agg(ids.alias("ids"))
     )
     prepare_workers(ranges.sparkSession)
     in_order = ranges.repartition("node").sortWithinPartitions("node", "range")
     digests = in_order.mapInArrow(_digest_ranges, "node binary, ends_sha256 string")
-    joined = trie.nodes.join(digests, "node", "left")
+    only_id = F.when(F.col("n_children") == 0, F.col("conv_id").cast("string"))
+    unshared = trie.nodes.where(_UNSHARED).withColumn("ends_sha256", F.sha2(only_id, 256))
+    joined = unshared.unionByName(shared.join(digests, "node", "left"))
     return joined.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
 def _blocks(
     turns: DataFrame, conv_ids: DataFrame | None, tokens: Column, slots: Sequence[str]
 ) -> DataFrame:
-    """Per `conv_id` and `base`, the depth before the block: its turn ids and their `sizes`."""
+    """Per `conv_id` and `base`, the depth before the block: its turn ids and their `sizes`.
+
+    `reach` is the conversation's length if it ends in this block, and one turn beyond it if not.
+    """
     content = F.concat_ws(":", F.length("role"), "role", "text")
     narrow = plain_turns(turns).select(
         "conv_id",
@@ -122,13 +136,19 @@ def _blocks(
     if conv_ids is not None:
         listed = conv_ids.select(F.col("conv_id").cast("long"), F.lit(0).alias("place"))
         placed = placed.unionByName(listed, allowMissingColumns=True)
-    slot = F.col("place") % len(slots)
+    place, width = F.col("place"), len(slots)
+    # A block's first turn also goes to the block before, to tell it that the conversation goes on.
+    bases = F.array(*(at - at % width for at in (place, F.greatest(place - 1, F.lit(0)))))
+    slot = place - F.col("base")
 
     def by_slot(column: str) -> list[Column]:
         return [F.max(F.when(slot == n, F.col(column))).alias(name) for n, name in enumerate(slots)]
 
-    return placed.groupBy("conv_id", (F.col("place") - slot).alias("base")).agg(
-        *by_slot("turn_id"), F.array(*by_slot("size")).alias("sizes")
+    reach = F.max(place + F.isnotnull("turn_id").cast("int")).alias("reach")
+    return (
+        placed.withColumn("base", F.explode(F.array_distinct(bases)))
+        .groupBy("conv_id", "base")
+        .agg(*by_slot("turn_id"), F.array(*by_slot("size")).alias("sizes"), reach)
     )
 
 
@@ -164,44 +184,58 @@ def _nodes(blocks: DataFrame, slots: Sequence[str]) -> DataFrame:
     sizes = ", ".join(f"max(sizes[{slot}])" for slot in range(len(slots)))
     members = "min(conv_id) AS conv_id", "count(*) AS n_convs", f"array(0L, {sizes}) AS sizes"
     level, depth = F.col("level"), F.col("base") + F.col("level")
-    return _rolled_up(blocks, slots, *members).select(
+    return _rolled_up(blocks, slots, *members, "max(reach) AS reach").select(
         "node",
         F.when(depth > 0, _node_key(slots, level - 1)).alias("parent"),
         depth.alias("depth"),
         "conv_id",
         "n_convs",
         F.get("sizes", level).alias("tokens"),
+        (F.col("reach") == depth).alias("is_leaf"),
     )
 
 
-def _with_relatives(nodes: DataFrame) -> DataFrame:
-    """Add `n_children` and `parent_conv_id`. A parent's smallest member may end at the parent."""
-    children = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    parents = nodes.selectExpr("node AS parent", "conv_id AS parent_conv_id")
-    counted = nodes.join(children, "node", "left").fillna({"n_children": 0})
-    return join_per_key(counted, parents, "parent", "left")
+def _with_parents(nodes: DataFrame) -> DataFrame:
+    """Add `parent_conv_id` and `has_shared_parent`. Any other parent has its child's one member."""
+    parents = nodes.where(_SHARED).selectExpr("node AS parent", "conv_id AS parent_conv_id")
+    own_id = F.when(F.col("depth") > 0, F.col("conv_id"))
+    return (
+        join_per_key(nodes, parents, "parent", "left")
+        .withColumn("has_shared_parent", F.isnotnull("parent_conv_id"))
+        .withColumn("parent_conv_id", F.coalesce("parent_conv_id", own_id))
+    )
 
 
-def _with_subtree_sums(nodes: DataFrame, blocks: DataFrame, slots: Sequence[str]) -> DataFrame:
-    """Add `n_leaves` and `saved_tokens`, without walking up the trie.
+def _shared_nodes(nodes: DataFrame, blocks: DataFrame, slots: Sequence[str]) -> DataFrame:
+    """The nodes of several members, with `n_children`, `n_leaves` and `saved_tokens`.
 
-    Each node's own share is booked to its smallest member, and a second ROLLUP sums the bookings of
-    all members. That covers the subtree, and beyond it only the ancestors with the same smallest
-    member, which are taken off again.
+    The trie is not walked. Each node's own share is booked to its smallest member, and the first
+    node that a conversation has to itself stands for the leaf below it. A second ROLLUP, of just
+    the shared turns, sums the bookings of all members. That covers the subtree, and beyond it only
+    the ancestors with the same smallest member, which are taken off again.
     """
-    shares = {
-        "n_leaves": (F.col("n_children") == 0).cast("long"),
-        "saved_tokens": (F.col("n_convs") - 1) * F.col("tokens"),
-    }
-    booked = nodes.groupBy("conv_id").agg(*(F.sum(own).alias(name) for name, own in shares.items()))
-    sums = (f"sum({name}) AS {name}" for name in shares)
-    of_members = _rolled_up(join_per_key(blocks, booked, "conv_id"), slots, *sums)
-    above = {f"{name}_above": _Total(own) for name, own in shares.items()}
+    is_unshared, saved = F.expr(_UNSHARED), (F.col("n_convs") - 1) * F.col("tokens")
+    booked = nodes.where(f"{_SHARED} OR has_shared_parent").groupBy("conv_id").agg(
+        F.count_if(is_unshared | F.col("is_leaf")).alias("n_leaves"),
+        F.sum(saved).alias("saved_tokens"),
+        F.min(F.when(is_unshared, F.col("depth") - 1)).alias("shared_turns"),
+    )
+    held = F.coalesce(F.col("shared_turns") - F.col("base"), F.lit(len(slots)))
+    members = (
+        join_per_key(blocks, booked, "conv_id")
+        .where(held >= 0)
+        .withColumns({name: F.when(held > slot, F.col(name)) for slot, name in enumerate(slots)})
+    )
+    sums = "n_leaves", "saved_tokens"
+    of_members = _rolled_up(members, slots, *(f"sum({name}) AS {name}" for name in sums))
+    children = nodes.where("has_shared_parent").groupBy(F.col("parent").alias("node"))
     return (
-        _totals_before(nodes, ["depth"], above)
-        .join(of_members.select("node", *shares), "node")
-        .withColumns({name: F.col(name) - F.col(f"{name}_above") for name in shares})
-        .drop(*above)
+        _totals_before(nodes.where(_SHARED), ["depth"], {"saved_above": _Total(saved)})
+        .join(of_members.select("node", *sums), "node")
+        .join(children.agg(F.count("*").alias("n_children")), "node", "left")
+        .fillna({"n_children": 0})
+        .withColumn("saved_tokens", F.col("saved_tokens") - F.col("saved_above"))
+        .drop("saved_above")
     )
 
 

@@ -96,5 +96,12 @@ def test_odd_rows_are_turns_like_any_other(spark):
     assert as_tuples(trie_report(turn_table(spark, odd_turns()))) == expected
 
 
+@pytest.mark.parametrize("texts", [["abcd"], ["ab", "ab", "abc", "abcde", "abxy", "z"]])
+def test_conversations_may_end_or_part_at_the_edge_of_a_block(spark, texts):
+    rows = [(c, n, "user", text) for c, said in enumerate(texts) for n, text in enumerate(said)]
+    trie = build_prefix_trie(turn_table(spark, rows), block_turns=2)
+    assert as_tuples(with_end_digests(trie), *REPORTED) == plain_trie(in_order(rows))
+
+
 def test_an_empty_table_has_no_root(spark):
     assert trie_report(turn_table(spark, [])).count() == 0
