@@ -118,6 +118,28 @@ def with_end_digests(trie: PrefixTrie) -> DataFrame:
     return joined.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Some or all nodes with the `role` and `text` of their last turn, from the trie's `turns`.
+
+    With all nodes, that is the corpus with each shared turn stored once: the way from a
+    conversation's end to the root gives its turns back. Both columns are null for the root alone.
+    This is the one step that shuffles texts, and it takes each from one conversation only.
+    """
+    named = plain_turns(turns).withColumn("turn_id", _turn_id())
+    depth = (F.col("place") + 1).alias("depth")
+    texts = _placed(named).select("conv_id", depth, "role", "text")
+    return join_per_key(nodes, texts, ["conv_id", "depth"], "left")
+
+
+def _turn_id() -> Column:
+    return F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text")))
+
+
+def _placed(turns: DataFrame) -> DataFrame:
+    """Add each turn's `place` in its conversation, from 0."""
+    return _totals_before(turns, ["turn", "turn_id"], {"place": _Total(F.lit(1))})
+
+
 def _blocks(
     turns: DataFrame, conv_ids: DataFrame | None, tokens: Column, slots: Sequence[str]
 ) -> DataFrame:
@@ -125,14 +147,13 @@ def _blocks(
 
     `reach` is the conversation's length if it ends in this block, and one turn beyond it if not.
     """
-    content = F.concat_ws(":", F.length("role"), "role", "text")
     narrow = plain_turns(turns).select(
         "conv_id",
         "turn",
-        F.unhex(F.md5(content)).alias("turn_id"),
+        _turn_id().alias("turn_id"),
         F.coalesce(tokens.cast("long"), F.lit(0)).alias("size"),
     )
-    placed = _totals_before(materialize(narrow), ["turn", "turn_id"], {"place": _Total(F.lit(1))})
+    placed = _placed(materialize(narrow))
     if conv_ids is not None:
         listed = conv_ids.select(F.col("conv_id").cast("long"), F.lit(0).alias("place"))
         placed = placed.unionByName(listed, allowMissingColumns=True)

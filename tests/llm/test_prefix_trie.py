@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.llm import prefix_trie
-from reelhouse.llm.prefix_trie import build_prefix_trie, with_end_digests
+from reelhouse.llm.prefix_trie import build_prefix_trie, with_end_digests, with_last_turns
 from reelhouse.llm.queries import trie_report
 from tests.llm.corpus import as_tuples, ordered
 from tests.llm.dialogues import in_order, odd_turns, turn_table
@@ -105,3 +105,20 @@ def test_conversations_may_end_or_part_at_the_edge_of_a_block(spark, texts):
 
 def test_an_empty_table_has_no_root(spark):
     assert trie_report(turn_table(spark, [])).count() == 0
+
+
+def test_the_nodes_texts_give_every_conversation_back_and_save_what_the_root_says(spark):
+    rows = odd_turns()
+    rows += [(c, n, "user", text) for c in (7, 8, 9) for n, text in enumerate(["hé", str(c % 2)])]
+    turns = turn_table(spark, rows)
+    trie = build_prefix_trie(turns)
+    stored = {row.node: row for row in with_last_turns(trie.nodes, turns).collect()}
+
+    def turns_up_to(key: bytes) -> list[tuple]:
+        node = stored[key]
+        return [*turns_up_to(node.parent), (node.role, node.text)] if node.depth else []
+
+    assert {conv_id: turns_up_to(end) for conv_id, end in trie.ends.collect()} == in_order(rows)
+    given = sum(len(text.encode()) for *_, text in rows if text)
+    kept = sum(len(node.text.encode()) for node in stored.values() if node.depth)
+    assert given - kept == trie.nodes.where("depth = 0").first().saved_tokens == 7
