@@ -1,5 +1,6 @@
 """A dry run: what the raw files that have changed would do to a lake, before anyone lets them."""
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.jobs.lake import Lake
 from reelhouse.operators.joins import join_per_key
-from reelhouse.operators.materialize import materialize
+from reelhouse.operators.materialize import materialize, materialize_measuring
 from reelhouse.plans.silver import judge_titles
 from reelhouse.schema import TITLE_COLUMNS
 from reelhouse.sources.arrivals import RawSource
@@ -38,8 +39,8 @@ def preview_file_changes(
 
     Only the changed files are parsed, and of the stored tables only `object_key` is read.
     """
-    changes = materialize(lake.ledger.changes(source))
-    records = materialize(source.read(changes.where(F.isnotnull("drop_id"))))
+    changes, count = materialize_measuring(lake.ledger.changes(source), F.count("drop_id"))
+    records = _parsed(source, changes.where(F.isnotnull("drop_id")), count)
     parts = (*_leaving(lake), *_coming(lake, records, run_year, lossless))
     counts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return (
@@ -49,6 +50,14 @@ def preview_file_changes(
     )
 
 
+def _parsed(source: RawSource, files: DataFrame, count: int) -> DataFrame:
+    """The records of all `count` files, read in shares of about the source's `max_files`."""
+    shares = math.ceil(count / source.max_files) if count and source.max_files else 1
+    share = F.pmod(F.xxhash64("object_key"), F.lit(shares))
+    parts = (materialize(source.read(files.where(share == number))) for number in range(shares))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _leaving(lake: Lake) -> Iterator[DataFrame]:
     for name, table in (("silver_removed", lake.silver), ("quarantine_removed", lake.quarantine)):
         rows = table.read()

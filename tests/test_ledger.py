@@ -67,7 +67,7 @@ def test_the_history_of_a_column_has_every_change_once(spark, lake):
 def test_a_preview_foretells_a_run_and_changes_nothing(spark, lake, tmp_path, monkeypatch):
     folder = land(tmp_path, {f"{name}.csv": titles(name) for name in ("kept", "old", "gone")})
     source = RawFolder(spark, folder)
-    first = preview_file_changes(lake, source, RUN_YEAR).drop("object_key")
+    first = preview_file_changes(lake, replace(source, max_files=2), RUN_YEAR).drop("object_key")
     assert bag(first) == {("added", 0, 1, 0, 1, 1, 5): 3}
     apply_file_changes(lake, source, RUN_YEAR)
     assert preview_file_changes(lake, source, RUN_YEAR).isEmpty()
