@@ -84,3 +84,6 @@ def test_a_preview_foretells_a_run_and_changes_nothing(spark, lake, tmp_path, mo
         ("gone.csv", "deleted", 1, 0, 1, 0, 0, 0),
         ("old.csv", "rewritten", 1, 2, 1, 2, 1, 1),
     ]
+    for report, added in (("files", 3), ("columns", 5)):
+        cli.main([report, "--history", "--lake", lake.folder, "--output", f"{output}-{report}"])
+        assert bag(spark.read.parquet(f"{output}-{report}"), "change") == {("added",): added}
