@@ -4,22 +4,18 @@ Nothing is recorded for this when a commit is made. The feed is worked out from
 commit differs from the one before, so it costs nothing unless it is read.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelhouse.functions.text import digest
-from reelhouse.operators.columns import conform
-from reelhouse.operators.joins import join_per_key
-from reelhouse.operators.materialize import materialize
+from reelhouse.functions.text import row_digest
+from reelhouse.operators.columns import conform, quoted
+from reelhouse.operators.parallelism import side_by_side
+from reelhouse.operators.places import PLACE, rows_at, with_places
 from reelhouse.sinks.versioned import VersionedTable
 
-# JSON that tells any two rows of one schema apart.
-_EXACT_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
 
 def read_changes(
     table: VersionedTable, first: int, last: int | None = None, schema: StructType | None = None
@@ -30,24 +26,26 @@ def read_changes(
     new values, and a row that was only written again, as by a compaction, does not appear. Rows are
     compared in the columns of `schema`, by default all. `last` is by default the latest commit.
 
-    Rows are first netted by their digests, so that only those which did change are grouped.
+    Only digests are shuffled. One copy of each row that did change is then read from its place.
     """
     last = (table.version() or 0) if last is None else last
     schema = schema or table.stored_schema()
-
-    def labelled(rows: DataFrame, number: int, sign: int) -> DataFrame:
-        labels = F.lit(number).alias("commit_no"), F.lit(sign).alias("sign")
-        return conform(rows, schema).select(*labels, F.struct("*").alias("row"))
-
-    def signed_rows() -> Iterator[DataFrame]:
-        yield labelled(table.spark.range(0), 0, 0)
-        for number in range(max(first, 1), last + 1):
-            removed, added = table.differences(number - 1, number)
-            yield from (labelled(removed, number, -1), labelled(added, number, 1))
-
-    key = ["commit_no", "digest"]
-    signed = reduce(DataFrame.union, signed_rows())
-    signed = signed.withColumn("digest", digest(F.to_json("row", _EXACT_JSON)))
-    net = signed.groupBy(*key).agg(F.sum("sign").alias("row_change")).where("row_change != 0")
-    changed = join_per_key(signed, materialize(net), key).dropDuplicates(key)
-    return changed.select("commit_no", "row.*", "row_change")
+    row = F.struct(*map(quoted, schema.names)).alias("row")
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        rows = with_places(conform(rows, [*schema, rows.schema["_metadata"]]))
+        return rows.select(row, F.lit(sign).alias("sign"), *PLACE)
+
+    def changes(number: int, removed: DataFrame, added: DataFrame) -> DataFrame:
+        rows = signed(removed, -1).union(signed(added, 1))
+        net = rows.groupBy(row_digest("row")).agg(
+            F.sum("sign").alias("row_change"), *(F.first(name).alias(name) for name in PLACE)
+        )
+        changed = rows_at(rows, net.where("row_change != 0"), ["row_change"])
+        return changed.select(F.lit(number).alias("commit_no"), "row.*", "row_change")
+
+    commits = [
+        partial(changes, number, *table.differences(number - 1, number, with_files=True))
+        for number in range(max(first, 1), last + 1)
+    ] or [partial(changes, 0, *table.differences(0, 0, with_files=True))]
+    return reduce(DataFrame.union, side_by_side(table.spark, *commits))

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.text import row_digest
 from reelhouse.jobs.decisions import record_corrections, with_corrections, without_retracted
 from reelhouse.jobs.ingest import records_with_all_columns
 from reelhouse.jobs.lake import Lake
@@ -15,9 +16,10 @@ from reelhouse.operators.columns import conform, widened
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize
 from reelhouse.operators.parallelism import side_by_side
+from reelhouse.operators.places import PLACE, rows_at, split_by_keys, with_places
 from reelhouse.plans.corrections import correct_silver, silver_edits
 from reelhouse.plans.silver import build_silver
-from reelhouse.plans.versions import merge_changes
+from reelhouse.plans.versions import current_versions
 from reelhouse.schema import RECORD_KEY, VERSION_ORDER
 from reelhouse.sinks.layout import gather_into_files
 from reelhouse.sinks.versioned import Commit
@@ -64,22 +66,28 @@ def upsert_silver(
     With `keep_history` the merge can later be undone by `rollback.retract_deliveries`.
 
     Retracted deliveries and withdrawn titles stay out, and corrections hold. Merging the same rows
-    again changes nothing. Each row is written once, and a merge that fails leaves Silver as it was.
+    again changes nothing and rewrites no file. A merge that fails leaves Silver as it was.
     """
     silver = lake.silver
     versions, rejects = build_silver(raw, run_year)
-    versions, stored = without_retracted(lake, versions), lake.open_silver()
-    stored = conform(stored, widened(stored.schema, versions.schema))
+    versions = without_retracted(lake, versions)
+    schema = widened(lake.open_silver().schema, versions.schema)
 
     def stage_merge() -> tuple[Commit, Merge]:
-        replaced, added = merge_changes(stored, with_corrections(lake, versions), order)
-        removed = materialize(lake.for_gold(replaced))
-        staged = silver.stage_swap(added.select("show_id"), added, silver.partitions_of(removed))
+        delivered = with_places(materialize(versions))
+        current = with_corrections(lake, rows_at(delivered, current_versions(delivered, order)))
+        replaced, _ = split_by_keys(_placed_silver(lake), current.select("show_id"))
+        replaced, added = conform(replaced, schema), conform(current, schema)
+        removed, changed = materialize(lake.for_gold(replaced)), _changed_ids(replaced, added)
+        holding = silver.partitions_of(join_per_key(removed, changed, "show_id", "semi"))
+        staged = silver.stage_swap(
+            changed, conform(split_by_keys(current, changed)[0], schema), holding
+        )
         if keep_history:
-            delivered = conform(versions, stored.schema).withColumn("was_delivered", F.lit(True))
-            history = delivered.unionByName(replaced.withColumn("was_delivered", F.lit(False)))
-            number = F.lit(staged.number).cast("long")
-            lake.silver_history.replace_partitions(history.withColumn("merge", number))
+            history = conform(delivered, schema).withColumn("was_delivered", F.lit(True))
+            history = history.unionByName(replaced.withColumn("was_delivered", F.lit(False)))
+            history = history.withColumn("merge", F.lit(staged.number).cast("long"))
+            lake.silver_history.replace_partitions(history, arranged=True)
         return staged, Merge(staged.number, removed, added)
 
     set_aside = partial(lake.quarantine.append_missing, gather_into_files(rejects), record_key)
@@ -123,10 +131,25 @@ def apply_corrections(lake: Lake, corrections: DataFrame) -> DataFrame:
     for rows that later merges, retractions and refreshes bring. Applying the same corrections again
     changes nothing. Returns each corrected `show_id` with its number of `corrected_fields`.
     """
-    silver, stored = lake.silver, lake.open_silver()
+    lake.ready_silver_for_change()
     titles = corrections.select("show_id").distinct()
     concerned = join_per_key(record_corrections(lake, corrections), titles, "show_id", "semi")
     edits = materialize(silver_edits(concerned))
-    touched = silver.partitions_of(join_per_key(stored, edits, "show_id", "semi"))
-    silver.rewrite(correct_silver(silver.read_partitions(touched), edits), touched)
+    silver, ids = lake.silver, edits.select("show_id")
+    edited = split_by_keys(_placed_silver(lake), ids)[0].drop(*PLACE)
+    corrected = correct_silver(edited, edits)
+    silver.publish(silver.stage_swap(ids, corrected, silver.partitions_of(edited)))
     return edits.select("show_id", F.col("fields_set").alias("corrected_fields"))
+
+
+def _placed_silver(lake: Lake) -> DataFrame:
+    return with_places(lake.silver.read_partitions(with_files=True))
+
+
+def _changed_ids(replaced: DataFrame, added: DataFrame) -> DataFrame:
+    """The ids of the added rows, but for those that replace just one row, equal in every column."""
+    digest = row_digest(F.struct("*")).alias("digest")
+    before = replaced.select("show_id", digest).groupBy("show_id")
+    before = before.agg(F.when(F.count("*") == 1, F.first("digest")).alias("digest"))
+    after = added.select("show_id", digest)
+    return materialize(join_per_key(after, before, after.columns, "anti").select("show_id"))

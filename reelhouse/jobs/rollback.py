@@ -9,6 +9,7 @@ from reelhouse.jobs.merges import KEPT_MERGES, Change, follow_with_gold
 from reelhouse.operators.columns import conform
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize
+from reelhouse.operators.places import PLACE, split_by_keys, with_places
 from reelhouse.operators.ranking import latest_per_key
 from reelhouse.schema import VERSION_ORDER
 
@@ -38,7 +39,8 @@ def retract_deliveries(lake: Lake, drops: DataFrame) -> Retraction:
     bad_rows = join_per_key(stored, retracted, "drop_id", "semi").select("show_id", "drop_id")
     affected = materialize(bad_rows.distinct())
     history = lake.silver_history.read().where(F.col("merge").isin(merges))
-    versions = materialize(join_per_key(history, affected.select("show_id"), "show_id", "semi"))
+    versions, _ = split_by_keys(with_places(history), affected.select("show_id"))
+    versions = materialize(versions.drop(*PLACE))
     fallbacks = materialize(with_corrections(lake, _fallbacks(versions, retracted)))
 
     # A title can still have the row that it falls back to, as after a release from Quarantine.

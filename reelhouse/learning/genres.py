@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 from reelhouse.functions.lists import list_entries
 from reelhouse.learning.features import is_held_out, words
 from reelhouse.operators.joins import join_per_key
-from reelhouse.operators.materialize import materialize_measuring, materialized
+from reelhouse.operators.materialize import materialize, materialize_measuring, materialized
+from reelhouse.operators.parallelism import tasks_for
 from reelhouse.operators.ranking import top_per_group
 
 # A word's genres are shrunk towards those of all titles, as if by this many further examples.
 SMOOTHING_TITLES = 40
 _UNTRUSTED_TITLES = 5
 
+# The commonest words' evidence, up to this many entries, is broadcast. The rest is joined by word.
+_BROADCAST_ENTRIES = 2_000_000
+# A task adds up the evidence for about this many combinations of a title and a genre.
+_SUMS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class GenreModel:
@@ -37,14 +43,20 @@ def genre_examples(silver: DataFrame) -> DataFrame:
     Each has `held_out` and the sorted `genres` of all the title's rows. No row gathers the tokens
     of an id, so one that holds a large share of the catalog loses none and burdens no single task.
     """
-    titles = (
-        silver.select("show_id", F.explode_outer(list_entries("listed_in")).alias("genre"))
+    titles = materialize(
+        silver.select("show_id", F.posexplode_outer(list_entries("listed_in")).alias("at", "genre"))
         .groupBy("show_id")
-        .agg(F.sort_array(F.collect_set("genre")).alias("genres"))
+        .agg(
+            F.sort_array(F.collect_set("genre")).alias("genres"),
+            (F.count_if(F.coalesce("at", F.lit(0)) == 0) > 1).alias("has_versions"),
+        )
     )
     and_null = F.array_append(words("title", "description"), F.lit(None).cast("string"))
-    tokens = silver.select("show_id", F.explode(and_null).alias("token")).distinct()
-    return join_per_key(tokens, titles, "show_id").withColumn("held_out", is_held_out())
+    tokens = join_per_key(silver.select("show_id", "title", "description"), titles, "show_id")
+    tokens = tokens.select("show_id", F.explode(and_null).alias("token"), "genres", "has_versions")
+    # One row's words are different already, so only those of ids with several rows are shuffled.
+    examples = tokens.where("NOT has_versions").union(tokens.where("has_versions").distinct())
+    return examples.drop("has_versions").withColumn("held_out", is_held_out())
 
 
 def train_genre_model(examples: DataFrame, folder: str) -> GenreModel | None:
@@ -93,19 +105,41 @@ def _evidence(counts: DataFrame) -> DataFrame:
 
 
 def _likeliest(examples: DataFrame, model: GenreModel) -> DataFrame:
-    """Of the genres that no word speaks for, only the commonest can win, so only it is added."""
-    commonest = model.priors.orderBy(F.desc("share"), "genre").first().genre
-    fallback = examples.where(F.isnull("token")).select(
-        "show_id", F.lit(commonest).alias("genre"), F.lit(0.0).alias("log_odds")
-    )
+    """Of the genres that no word speaks for, only the commonest can win, so only it is added.
+
+    A title's words meet in one task, and only there become a row per word and genre. That task gets
+    each word once, so even an id with a large share of the catalog brings at most the model to it.
+    """
+    numbered = model.priors.withColumn("genre_no", F.monotonically_increasing_id())
+    priors, genres = materialize_measuring(numbered, F.count("*"))
+    commonest = priors.orderBy(F.desc("share"), "genre").first().genre_no
     tokens = examples.where(F.isnotnull("token")).select("show_id", "token")
+    evidence = _per_token(model.evidence, priors, tokens)
+    common = materialize(
+        evidence.orderBy(F.desc("uses"), "token").limit(_BROADCAST_ENTRIES // genres).drop("uses")
+    )
+    is_common = F.broadcast(common.select("token"))
+    rare = join_per_key(tokens.join(is_common, "token", "anti"), evidence.drop("uses"), "token")
+    titles = examples.where(F.isnull("token"))
+    no_evidence = F.create_map(F.lit(commonest).cast("long"), F.lit(0.0)).alias("odds")
     sums = (
-        join_per_key(tokens, model.evidence, "token")
-        .drop("token")
-        .unionByName(fallback)
-        .groupBy("show_id", "genre")
-        .agg(F.sum("log_odds").alias("log_odds"))
+        tokens.join(is_common, "token", "semi")
+        .unionByName(rare.drop("token"), allowMissingColumns=True)
+        .unionByName(titles.select("show_id", no_evidence), allowMissingColumns=True)
+        .repartition(tasks_for(titles, titles.count() * genres, _SUMS_PER_TASK), "show_id")
+        .join(F.broadcast(common.withColumnRenamed("odds", "common_odds")), "token", "left")
+        .select("show_id", F.explode(F.coalesce("odds", "common_odds")).alias("genre_no", "odds"))
+        .groupBy("show_id", "genre_no")
+        .agg(F.sum("odds").alias("log_odds"))
     )
     order = [F.desc(F.round(F.col("log_odds") + F.log("share"), 9)), "genre"]
-    best = top_per_group(join_per_key(sums, model.priors, "genre"), ["show_id"], order, 1)
+    best = top_per_group(sums.join(priors, "genre_no"), ["show_id"], order, 1)
     return best.select("show_id", F.col("genre").alias("predicted"))
+
+
+def _per_token(evidence: DataFrame, priors: DataFrame, tokens: DataFrame) -> DataFrame:
+    """A row per known `token` that occurs: its number of `uses`, and its `odds` by `genre_no`."""
+    odds = F.map_from_entries(F.sort_array(F.collect_list(F.struct("genre_no", "log_odds"))))
+    packed = join_per_key(evidence, priors, "genre").groupBy("token").agg(odds.alias("odds"))
+    uses = tokens.groupBy("token").agg(F.count("*").alias("uses"))
+    return materialize(packed.join(uses, "token"))

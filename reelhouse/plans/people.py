@@ -76,10 +76,7 @@ def cast_centrality(silver: DataFrame) -> DataFrame:
     Two people's link weighs as much as the number of titles that have them in one cast.
     """
     cliques = materialize(_cast_cliques(silver))
-    partners = (
-        member_pairs(cliques).groupBy("node").agg(F.count_distinct("partner").alias("partners"))
-    )
-    return partners.join(clique_pagerank(cliques), "node").withColumnRenamed("node", "person")
+    return clique_pagerank(cliques, with_partners=True).withColumnRenamed("node", "person")
 
 
 def _cast_cliques(silver: DataFrame) -> DataFrame:
