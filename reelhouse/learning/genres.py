@@ -5,7 +5,7 @@ The model is two tables and scoring is a join, so there is no limit on genres or
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import list_entries
@@ -13,7 +13,6 @@ from reelhouse.learning.features import is_held_out, words
 from reelhouse.operators.joins import join_per_key
 from reelhouse.operators.materialize import materialize, materialize_measuring, materialized
 from reelhouse.operators.parallelism import tasks_for
-from reelhouse.operators.ranking import top_per_group
 
 # A word's genres are shrunk towards those of all titles, as if by this many further examples.
 SMOOTHING_TITLES = 40
@@ -23,6 +22,10 @@ _UNTRUSTED_TITLES = 5
 _BROADCAST_ENTRIES = 2_000_000
 # A task adds up the evidence for about this many combinations of a title and a genre.
 _SUMS_PER_TASK = 1_000_000
+# A task packs about this many entries of the evidence into blocks.
+_ENTRIES_PER_TASK = 250_000
+# The values for up to this many genres share a row, as one block.
+_GENRES_PER_BLOCK = 32
 
 
 @dataclass(frozen=True)
@@ -107,39 +110,60 @@ def _evidence(counts: DataFrame) -> DataFrame:
 def _likeliest(examples: DataFrame, model: GenreModel) -> DataFrame:
     """Of the genres that no word speaks for, only the commonest can win, so only it is added.
 
-    A title's words meet in one task, and only there become a row per word and genre. That task gets
-    each word once, so even an id with a large share of the catalog brings at most the model to it.
+    A title's words meet in one task, which adds up their evidence a block of genres at a time and
+    keeps just each block's best genre. No step has a row per title and genre. The task gets each
+    word once, so even an id with a large share of the catalog brings at most the model to it.
     """
-    numbered = model.priors.withColumn("genre_no", F.monotonically_increasing_id())
+    genre_no = F.row_number().over(Window.orderBy("genre")) - 1
+    numbered = model.priors.withColumn("genre_no", genre_no)
     priors, genres = materialize_measuring(numbered, F.count("*"))
-    commonest = priors.orderBy(F.desc("share"), "genre").first().genre_no
+    width = min(genres, _GENRES_PER_BLOCK)
+    block, slot = divmod(priors.orderBy(F.desc("share"), "genre").first().genre_no, width)
+    only_commonest = F.array_append(F.array_repeat(F.lit(None).cast("double"), slot), 0.0)
+    no_evidence = F.create_map(F.lit(block).cast("long"), only_commonest).alias("odds")
+
     tokens = examples.where(F.isnotnull("token")).select("show_id", "token")
-    evidence = _per_token(model.evidence, priors, tokens)
-    common = materialize(
-        evidence.orderBy(F.desc("uses"), "token").limit(_BROADCAST_ENTRIES // genres).drop("uses")
-    )
-    is_common = F.broadcast(common.select("token"))
-    rare = join_per_key(tokens.join(is_common, "token", "anti"), evidence.drop("uses"), "token")
+    evidence = _per_token(model.evidence, priors, tokens, width)
+    commonest = evidence.orderBy(F.desc("uses"), "token").limit(_BROADCAST_ENTRIES // genres)
+    is_common = F.broadcast(materialize(commonest.select("token")))
+    common = evidence.join(is_common, "token").select("token", F.col("odds").alias("common_odds"))
+    others = evidence.join(is_common, "token", "anti").drop("uses")
+    rare = join_per_key(tokens.join(is_common, "token", "anti"), others, "token")
     titles = examples.where(F.isnull("token"))
-    no_evidence = F.create_map(F.lit(commonest).cast("long"), F.lit(0.0)).alias("odds")
     sums = (
         tokens.join(is_common, "token", "semi")
         .unionByName(rare.drop("token"), allowMissingColumns=True)
         .unionByName(titles.select("show_id", no_evidence), allowMissingColumns=True)
         .repartition(tasks_for(titles, titles.count() * genres, _SUMS_PER_TASK), "show_id")
-        .join(F.broadcast(common.withColumnRenamed("odds", "common_odds")), "token", "left")
-        .select("show_id", F.explode(F.coalesce("odds", "common_odds")).alias("genre_no", "odds"))
-        .groupBy("show_id", "genre_no")
-        .agg(F.sum("odds").alias("log_odds"))
+        .join(F.broadcast(common), "token", "left")
+        .select("show_id", F.explode(F.coalesce("odds", "common_odds")).alias("block", "odds"))
+        .groupBy("show_id", "block")
+        .agg(F.array(*(F.sum(F.get("odds", at)) for at in range(width))).alias("log_odds"))
     )
-    order = [F.desc(F.round(F.col("log_odds") + F.log("share"), 9)), "genre"]
-    best = top_per_group(sums.join(priors, "genre_no"), ["show_id"], order, 1)
-    return best.select("show_id", F.col("genre").alias("predicted"))
+    shares = _in_blocks(priors.withColumn("prior", F.struct("share", "genre")), "prior", width)
+    best = F.array_min(F.zip_with("log_odds", "prior", _ranked)).alias("best")
+    per_block = sums.join(materialize(shares), "block").select("show_id", best)
+    return per_block.groupBy("show_id").agg(F.min("best")["genre"].alias("predicted"))
+
 
+def _ranked(log_odds: Column, prior: Column) -> Column:
+    """Least for the likeliest genre, to nine decimals and then by name; null without evidence."""
+    rank = -F.rint((log_odds + F.log(prior["share"])) * 1e9)
+    return F.when(log_odds.isNotNull(), F.struct(rank.alias("rank"), prior["genre"].alias("genre")))
 
-def _per_token(evidence: DataFrame, priors: DataFrame, tokens: DataFrame) -> DataFrame:
-    """A row per known `token` that occurs: its number of `uses`, and its `odds` by `genre_no`."""
-    odds = F.map_from_entries(F.sort_array(F.collect_list(F.struct("genre_no", "log_odds"))))
-    packed = join_per_key(evidence, priors, "genre").groupBy("token").agg(odds.alias("odds"))
+
+def _per_token(evidence: DataFrame, priors: DataFrame, tokens: DataFrame, width: int) -> DataFrame:
+    """A row per known `token` that occurs: its number of `uses`, and its `odds` by block."""
+    tasks = tasks_for(evidence, evidence.count(), _ENTRIES_PER_TASK)
+    numbered = join_per_key(evidence, priors, "genre").repartition(tasks, "token")
+    odds = F.map_from_entries(F.collect_list(F.struct("block", "log_odds"))).alias("odds")
+    packed = _in_blocks(numbered, "log_odds", width, "token").groupBy("token").agg(odds)
     uses = tokens.groupBy("token").agg(F.count("*").alias("uses"))
     return materialize(packed.join(uses, "token"))
+
+
+def _in_blocks(rows: DataFrame, value: str, width: int, *keys: str) -> DataFrame:
+    """Per key and `block` of `width` genres: an array of their `value`s, null where missing."""
+    slots = (F.max(F.when(F.col("genre_no") % width == at, F.col(value))) for at in range(width))
+    block = F.expr(f"genre_no DIV {width}").alias("block")
+    return rows.groupBy(*keys, block).agg(F.array(*slots).alias(value))
