@@ -12,10 +12,13 @@ from pyspark.sql.types import StructType
 
 from reelhouse.functions.text import row_digest
 from reelhouse.operators.columns import conform, quoted
-from reelhouse.operators.parallelism import side_by_side
+from reelhouse.operators.parallelism import side_by_side, tasks_for
 from reelhouse.operators.places import PLACE, rows_at, with_places
 from reelhouse.sinks.versioned import VersionedTable
 
+# A task compares about this many digests, which it holds in memory.
+_DIGESTS_PER_TASK = 500_000
+
 
 def read_changes(
     table: VersionedTable, first: int, last: int | None = None, schema: StructType | None = None
@@ -26,7 +29,8 @@ def read_changes(
     new values, and a row that was only written again, as by a compaction, does not appear. Rows are
     compared in the columns of `schema`, by default all. `last` is by default the latest commit.
 
-    Only digests are shuffled. One copy of each row that did change is then read from its place.
+    Only 128-bit digests are shuffled, before they are counted: a row and its copy in the other
+    commit are never in one scan task. One copy of each changed row is then read from its place.
     """
     last = (table.version() or 0) if last is None else last
     schema = schema or table.stored_schema()
@@ -38,7 +42,9 @@ def read_changes(
 
     def changes(number: int, removed: DataFrame, added: DataFrame) -> DataFrame:
         rows = signed(removed, -1).union(signed(added, 1))
-        net = rows.groupBy(row_digest("row")).agg(
+        digests = rows.select(F.substring(row_digest("row"), 1, 16).alias("digest"), "sign", *PLACE)
+        tasks = tasks_for(rows, rows.count(), _DIGESTS_PER_TASK)
+        net = digests.repartition(tasks, "digest").groupBy("digest").agg(
             F.sum("sign").alias("row_change"), *(F.first(name).alias(name) for name in PLACE)
         )
         changed = rows_at(rows, net.where("row_change != 0"), ["row_change"])

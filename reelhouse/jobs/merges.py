@@ -74,20 +74,21 @@ def upsert_silver(
     schema = widened(lake.open_silver().schema, versions.schema)
 
     def stage_merge() -> tuple[Commit, Merge]:
-        delivered = with_places(materialize(versions))
+        number = silver.version() + 1
+        if keep_history:
+            delivered = with_places(_keep(lake, number, conform(versions, schema), True))
+        else:
+            delivered = with_places(materialize(versions))
         current = with_corrections(lake, rows_at(delivered, current_versions(delivered, order)))
-        replaced, _ = split_by_keys(_placed_silver(lake), current.select("show_id"))
-        replaced, added = conform(replaced, schema), conform(current, schema)
+        placed, _ = split_by_keys(_placed_silver(lake), current.select("show_id"))
+        replaced, added = conform(placed, schema), conform(current, schema)
         removed, changed = materialize(lake.for_gold(replaced)), _changed_ids(replaced, added)
         holding = silver.partitions_of(join_per_key(removed, changed, "show_id", "semi"))
         staged = silver.stage_swap(
             changed, conform(split_by_keys(current, changed)[0], schema), holding
         )
         if keep_history:
-            history = conform(delivered, schema).withColumn("was_delivered", F.lit(True))
-            history = history.unionByName(replaced.withColumn("was_delivered", F.lit(False)))
-            history = history.withColumn("merge", F.lit(staged.number).cast("long"))
-            lake.silver_history.replace_partitions(history, arranged=True)
+            _keep(lake, number, conform(_without_history(lake, placed), schema), False)
         return staged, Merge(staged.number, removed, added)
 
     set_aside = partial(lake.quarantine.append_missing, gather_into_files(rejects), record_key)
@@ -142,13 +143,31 @@ def apply_corrections(lake: Lake, corrections: DataFrame) -> DataFrame:
     return edits.select("show_id", F.col("fields_set").alias("corrected_fields"))
 
 
+def _keep(lake: Lake, merge: int, rows: DataFrame, was_delivered: bool) -> DataFrame:
+    """Write rows to a merge's history, and return a scan of it. The delivered ones come first.
+
+    They replace what a failed attempt has left, and are the only copy that the merge works from.
+    """
+    marked = rows.withColumn("was_delivered", F.lit(was_delivered))
+    return lake.silver_history.write_partition(marked, [merge], overwrite=was_delivered)
+
+
+def _without_history(lake: Lake, placed: DataFrame) -> DataFrame:
+    """The rows of ids that are in no earlier merge's history; only those can be restored."""
+    merges = lake.silver.notes().get(KEPT_MERGES)
+    if not merges:
+        return placed
+    known = lake.silver_history.read().where(F.col("merge").isin(merges)).select("show_id")
+    return split_by_keys(placed, known.distinct())[1]
+
+
 def _placed_silver(lake: Lake) -> DataFrame:
     return with_places(lake.silver.read_partitions(with_files=True))
 
 
 def _changed_ids(replaced: DataFrame, added: DataFrame) -> DataFrame:
     """The ids of the added rows, but for those that replace just one row, equal in every column."""
-    digest = row_digest(F.struct("*")).alias("digest")
+    digest = F.substring(row_digest(F.struct("*")), 1, 16).alias("digest")
     before = replaced.select("show_id", digest).groupBy("show_id")
     before = before.agg(F.when(F.count("*") == 1, F.first("digest")).alias("digest"))
     after = added.select("show_id", digest)
