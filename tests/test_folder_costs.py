@@ -40,3 +40,12 @@ def test_small_files_share_scan_tasks(spark, raw, monkeypatch):
     assert folder.read_folder(spark, str(raw)).where("line_no = 1").count() == FILES
     assert tasks[0] <= spark.sparkContext.defaultParallelism + 1
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_files_are_looked_up_in_a_few_calls(spark, raw, monkeypatch):
+    present = [f"a b/é{number}.csv" for number in range(FILES)]
+    keys = ["gone.csv", "a b/empty.csv", "no\0file.csv", *present, "a b/é0.csv/below.csv"]
+    with jvm_calls(spark, monkeypatch) as calls:
+        found = list(storage.look_up_files(spark, str(raw), keys))
+    assert found == [on_disk(raw, key) for key in present]
+    assert len(calls) < FILES / 2
