@@ -21,6 +21,14 @@ class Retraction(Change):
         """Each `show_id` that fell back, with its `outcome`: other_delivery or restored."""
         return self.added.select("show_id", "outcome").distinct()
 
+    def label(self, lake: Lake) -> DataFrame:
+        """The stored Silver with each row's `outcome`. The untouched rows are not shuffled."""
+        outcomes = materialize(self.outcomes())
+        placed = with_places(lake.silver.read_partitions(with_files=True))
+        fallen_back, others = split_by_keys(placed, outcomes.select("show_id"))
+        untouched = others.withColumn("outcome", F.lit("untouched"))
+        return join_per_key(fallen_back, outcomes, "show_id").unionByName(untouched).drop(*PLACE)
+
 
 def retract_deliveries(lake: Lake, drops: DataFrame) -> Retraction:
     """Make Silver what it would be had the deliveries with these `drop_id`s never been merged.

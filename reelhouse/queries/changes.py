@@ -90,9 +90,8 @@ def silver_rollback(
     raw = raw_titles(spark, data_folder)
     upsert_silver(lake, raw, run_year, keep_history=True)
     drops = failing_drops(raw, run_year, max_invalid_percent)
-    outcomes = retract_deliveries(lake, drops).outcomes()
-    stored = lake.as_delivered(lake.silver.read()).select(*SILVER_COLUMNS)
-    return join_per_key(stored, outcomes, "show_id", "left").fillna({"outcome": "untouched"})
+    stored = retract_deliveries(lake, drops).label(lake)
+    return lake.as_delivered(stored).select(*SILVER_COLUMNS, "outcome")
 
 
 def gold_after_rollback(
